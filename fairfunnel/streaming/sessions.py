@@ -1,0 +1,67 @@
+"""Keep the session dimension current from the event feed."""
+
+from datetime import UTC, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event
+from fairfunnel.plans.frames import rows_per_day
+from fairfunnel.plans.skew import restrict
+from fairfunnel.sources.store import APPEND, Commit, Store
+from fairfunnel.streaming.runner import run_into
+
+SESSIONS = "dim_session"
+_COUNTED = "counted_events"
+
+
+def _upsert_sessions(store: Store, commit: Commit, deliveries: DataFrame) -> None:
+    days = rows_per_day(deliveries, "event_time")
+    n_rows = sum(days.values())
+    claim = [*FACT_KEY, "received_at", "user_id"]
+    claims = deliveries.select(*claim, F.lit(True).alias("is_new"))
+    if store.has(_COUNTED):
+        # Everything known about an instant is fetched, since a session's first instant decides its owner.
+        instants = deliveries.select("event_time", "session_uuid")
+        known = restrict(store.read(_COUNTED, days), instants, n_rows)
+        claims = claims.unionByName(known.select(*claim, F.lit(False).alias("is_new")))
+    settled = claims.groupBy(*FACT_KEY).agg(
+        F.min(F.struct("received_at", "user_id")).alias("first"), F.bool_and("is_new").alias("is_new")
+    )
+    events = commit.write(_COUNTED, settled.select(*FACT_KEY, "first.*", "is_new"), APPEND, by_day="event_time")
+    parts = events.select(
+        "session_uuid",
+        "user_id",
+        F.col("event_time").alias("started_at"),
+        F.col("event_time").alias("last_event_at"),
+        F.col("is_new").cast("bigint").alias("n_events"),
+        F.lit(False).alias("is_stored"),
+    )
+    if store.has(SESSIONS):
+        touched = partial(restrict, keys=events.select("session_uuid").distinct(), n_keys=n_rows)
+        parts = parts.unionByName(store.read(SESSIONS, narrow=touched).withColumn("is_stored", F.lit(True)))
+    sessions = parts.groupBy("session_uuid").agg(
+        F.min_by("user_id", F.struct("started_at", "is_stored", "user_id")).alias("user_id"),
+        F.min("started_at").alias("started_at"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.sum("n_events").alias("n_events"),
+    )
+    commit.upsert(SESSIONS, sessions, ["session_uuid"])
+
+
+def start_session_upsert(
+    feed: DataFrame, store: Store, as_of: datetime | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Upsert the sessions that each batch touches.
+
+    The keys of the events already counted are stored by day, so a redelivery in any later batch
+    adds nothing, while a late event can still move a session's start and change its owner.
+    """
+
+    def upsert(commit: Commit, batch: DataFrame) -> None:
+        valid = batch.where(is_valid_event(as_of or datetime.now(UTC)))
+        _upsert_sessions(store, commit, in_fact_terms(valid))
+
+    return run_into(store, feed, upsert, every)
