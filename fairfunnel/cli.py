@@ -15,6 +15,7 @@ from fairfunnel.jobs import (
     drills,
     fairness,
     governance,
+    maintenance,
     quality,
     recommender,
     streams,
@@ -26,7 +27,19 @@ from fairfunnel.session import build_session
 from fairfunnel.sources.csv_files import read_csv
 from fairfunnel.sources.store import Store
 
-_MODULES = (acquisition, analysis, fairness, quality, cleansing, drills, warehouse, recommender, governance, streams)
+_MODULES = (
+    acquisition,
+    analysis,
+    fairness,
+    quality,
+    cleansing,
+    drills,
+    warehouse,
+    recommender,
+    governance,
+    streams,
+    maintenance,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -40,6 +53,7 @@ GATES = {
     "model_deployment_gate": "blocked",
     "screen_geo_features": "model_blocked",
     "rule_catalogue_gate": "NOT passed",
+    "warehouse_integrity": "NOT passed",
 }
 GATE_FAILED = 3
 
@@ -52,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         accepted = inspect.signature(job).parameters
         command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--out", required="out_dir" in accepted, help="folder to publish to")
+        command.add_argument("--out", dest="out_dir", required="out_dir" in accepted, help="folder to publish to")
         if "as_of" in accepted:
             now = datetime.now(UTC)
             command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="UTC time; default now")
@@ -79,10 +93,10 @@ def _gate_fails(job: str, result: DataFrame, model: int | None) -> bool:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return the exit status, which is ``GATE_FAILED`` if a gate does not pass."""
     given = vars(_parser().parse_args(argv))
-    name, out_dir = given["job"], given["out"]
+    name, out_dir = given["job"], given["out_dir"]
     spark = spark or build_session(f"fairfunnel {name}")
     accepted = inspect.signature(JOBS[name]).parameters
-    options = {key: value for key, value in {**given, "out_dir": out_dir}.items() if key in accepted and value is not None}
+    options = {key: value for key, value in given.items() if key in accepted and value is not None}
     if "rules" in options:
         options["rules"] = Catalogue.from_table(read_csv(spark, options["rules"], RULE)).rules
     result = JOBS[name](spark, given["data"], **options)
@@ -92,6 +106,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     result.show(truncate=40)
     if out_dir and (commits := Store(spark, out_dir).commits):
         print(f"Latest outputs: {commits[-1].location}")
+        for subject, note in commits[-1].notes.items():
+            print(f"{subject}: {note}")
     if name in GATES and _gate_fails(name, result, given.get("model")):
         print(f"{name} failed")
         return GATE_FAILED

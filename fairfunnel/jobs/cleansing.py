@@ -10,6 +10,7 @@ from fairfunnel.operators import cleansing, duplicates, quality
 from fairfunnel.operators.constraints import Key, require_none
 from fairfunnel.operators.facts import first_deliveries, in_event_terms, in_fact_terms
 from fairfunnel.plans.frames import concurrently, literal_frame
+from fairfunnel.plans.layout import cluster_by_day, rows_per_day
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.inputs import Inputs
@@ -92,8 +93,9 @@ def cleansed_history_backfill(
             lambda: commit.write(cleansing.REJECTED, screened.where(~is_clean).hint("rebalance")),
         )
         described = cleansing.attach_catalogue(duplicates.debounce(distinct, ties=["user_session"]), catalogue)
-        columns = (*ACTION_COLUMNS, "price", "brand", "category_code")
-        history = commit.write(HISTORY, described.select(*columns), by_day="event_time")
+        cleansed = described.select(*ACTION_COLUMNS, "price", "brand", "category_code")
+        clustered = cluster_by_day(cleansed, "event_time", ACTION_COLUMNS, rows_per_day(distinct, "event_time"))
+        history = commit.write(HISTORY, clustered, by_day="event_time")
         require_none(remaining_defects(history, catalogue, as_of))
         n_raw, n_quarantined, n_distinct, n_kept = concurrently(
             spark, events.count, quarantined.count, distinct.count, history.count

@@ -81,12 +81,16 @@ def funnel_by_address_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_funnels(inputs.events, dimensions.stated_addresses(inputs.account_changes))
 
 
+def _census_counts(inputs: Inputs) -> DataFrame:
+    """Stored first, since Spark would otherwise take it to be as large as all landed responses."""
+    return materialize(dimensions.census_counts(current_census(inputs.responses)))
+
+
 def census_disparate_impact(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Audit weekly conversion by current address and census figures, leaving out unmatched users."""
     inputs = Inputs(spark, data_dir)
-    census = dimensions.census_counts(current_census(inputs.responses))
     homes = dimensions.current_homes(inputs.account_changes)
-    return fairness.weekly_census_impact(distinct_facts(inputs.events, as_of), homes, census)
+    return fairness.weekly_census_impact(distinct_facts(inputs.events, as_of), homes, _census_counts(inputs))
 
 
 def event_with_demographics(
@@ -94,7 +98,7 @@ def event_with_demographics(
 ) -> DataFrame:
     """Serve the audit-only view of facts with ZIP code and census figures, and log the access."""
     inputs = Inputs(spark, data_dir)
-    census = dimensions.census_profile(dimensions.census_counts(current_census(inputs.responses)))
+    census = dimensions.census_profile(_census_counts(inputs))
     facts = distinct_facts(inputs.events, as_of).select(*FACT_KEY, "user_id", "price_at_event")
     with Store(spark, out_dir).commit("demographic-view") as commit:
         record_demographic_join(commit, "v_event_with_demographics", "audit query")

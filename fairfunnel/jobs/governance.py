@@ -78,7 +78,7 @@ def subject_access_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Gather everything held about each user who asked for access, and count it per source table.
 
     The restricted export has one JSON record per stored row. It is clustered and sorted by user, so
-    that a filter on ``user_id`` hands out one person's data without reading everyone else's.
+    that :func:`subject_records` hands out one person's data without reading everyone else's.
     """
     inputs = Inputs(spark, data_dir)
     subjects = governance.Subjects(inputs.account_changes, "access_request", inputs.recommendations)
@@ -88,3 +88,8 @@ def subject_access_export(spark: SparkSession, data_dir: str, out_dir: str | Non
         exported = commit.write(SUBJECT_RECORDS, by_user, restricted=True)
     counts = (F.count_if(F.col("table_name") == name).alias(count) for name, count in DISCLOSED_TABLES.items())
     return subjects.requests.join(exported.groupBy("user_id").agg(*counts), "user_id")
+
+
+def subject_records(spark: SparkSession, out_dir: str, user_id: int) -> DataFrame:
+    """The part of a published access export that is to be handed to one user."""
+    return Store(spark, out_dir).read(SUBJECT_RECORDS).where(F.col("user_id") == user_id)

@@ -212,5 +212,6 @@ def violation_ledger(
         ledger = store.read(VIOLATIONS) if store.has(VIOLATIONS) else None
         with store.commit("quality-run") as commit:
             commit.upsert(VIOLATIONS, ledger_updates(ledger, offenders, run_at, commit.number), ["violation_id"])
-            commit.notes.update(run_at=run_at.isoformat(), rules=[vars(rule) for rule in catalogue.rules])
+            commit.write("dq_rule", catalogue.to_table(spark))
+            commit.notes["run_at"] = run_at.isoformat()
     return store.read(VIOLATIONS)

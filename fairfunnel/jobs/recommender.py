@@ -89,12 +89,13 @@ def recommendation_log_load(
 
     with store.commit("recommendation-load") as commit:
         screen = partial(provenance.screen_recommendations, models=inputs.models, catalogue=inputs.catalogue, as_of=as_of)
-        loaded, rejected = load(RECOMMENDATIONS, inputs.recommendations, "rec_id", screen)
+        log = inputs.recommendations.withColumn("session_uuid", F.lower("session_uuid"))
+        loaded, rejected = load(RECOMMENDATIONS, log, "rec_id", screen)
         screen = partial(provenance.screen_snapshots, loaded_recommendations=loaded)
         kept, refused = load(SNAPSHOTS, inputs.features, "snapshot_id", screen)
         geographic = refused.where(is_banned_feature("feature_name")).drop("reasons")
         judged = loaded.withColumn("reasons", F.lit("")).unionByName(rejected)
-        commit.write("deployment_blockers", geography.feature_usage(geographic, judged))
+        commit.write_all(deployment_blockers=geography.feature_usage(geographic, judged), dim_model_version=inputs.models)
     return provenance.load_outcomes(judged, kept.unionByName(geographic))
 
 
@@ -112,15 +113,16 @@ def replay_recommendations(
     features fail to explain. Publishes the replay and a fidelity summary per version.
     """
     inputs = Inputs(spark, data_dir)
-    served, encoded = concurrently(
-        spark,
-        lambda: materialize(inputs.recommendations.distinct()),
-        lambda: materialize(scoring.encode(provenance.effective_features(inputs.features))),
-    )
+    served = materialize(inputs.recommendations.distinct())
+    encoded = scoring.encode(inputs.features, served.select("rec_id", "model_version_id"))
+
+    def reconstruct(version: int) -> scoring.Model | None:
+        is_its_own = F.col("model_version_id") == version
+        return scoring.fit_surrogate(served.where(is_its_own), encoded.where(is_its_own))
+
     if models is None:
         versions = [version for (version,) in inputs.models.select("model_version_id").collect()]
-        samples = (served.where(F.col("model_version_id") == version) for version in versions)
-        fitted = concurrently(spark, *(partial(scoring.fit_surrogate, sample, encoded) for sample in samples))
+        fitted = concurrently(spark, *(partial(reconstruct, version) for version in versions))
         models = {version: model for version, model in zip(versions, fitted, strict=True) if model}
     with Store(spark, out_dir).commit("replay") as commit:
         replayed = commit.write("replayed_recommendations", scoring.replay(served, encoded, models))
@@ -139,14 +141,14 @@ def retrain_without_geo_features(
     inputs = Inputs(spark, data_dir)
     served = inputs.recommendations.drop("score", "rank", "model_version_id").distinct()
     permitted = inputs.features.where(~is_geographic_feature("feature_name"))
-    labelled, encoded = concurrently(
-        spark,
-        lambda: materialize(provenance.with_viewed(served, inputs.events).select("rec_id", "rec_timestamp", "viewed")),
-        lambda: materialize(scoring.encode(provenance.effective_features(permitted))),
+    dated = provenance.with_viewed(served, inputs.events).withColumn(
+        "held_out", F.col("rec_timestamp") >= instant(as_of - HOLDOUT)
     )
-    is_held_out = F.col("rec_timestamp") >= instant(as_of - HOLDOUT)
+    labelled, held_out = materialize(dated.select("rec_id", "held_out", "viewed")), F.col("held_out")
+    encoded = scoring.encode(permitted, labelled.drop("viewed"))
     with Store(spark, out_dir).commit("retraining") as commit:
-        commit.write_text(MODEL_FILE, scoring.fit_relevance(labelled.where(~is_held_out), encoded).to_json())
-    model = scoring.Model.from_json((commit.location / MODEL_FILE).read_text())
-    scored = scoring.score(labelled.where(is_held_out), encoded, {commit.number: model}, F.lit(commit.number))
+        trained = scoring.fit_relevance(labelled.where(~held_out), encoded.where(~held_out))
+        commit.write_text(MODEL_FILE, trained.to_json())
+    saved = {commit.number: scoring.Model.from_json((commit.location / MODEL_FILE).read_text())}
+    scored = scoring.score(labelled.where(held_out), encoded.where(held_out), saved, F.lit(commit.number))
     return scored.select("rec_id", "viewed", "probability")

@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.formats import CATEGORY_PATH, category_ancestry, category_or_unmapped, matches
 from fairfunnel.functions.validation import event_requirements, holds, refusal_reasons
 from fairfunnel.plans.ranking import most_frequent
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, lookup
 from fairfunnel.policy import UNMAPPED
+from fairfunnel.sources.scratch import materialize
 
 # The tables that a quarantine writes.
 ACCEPTED, REJECTED = "accepted_events", "rejected_events"
 
 
+def _with_free_tier(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A short list of free products is broadcast. A long one is only joined to events at price 0."""
+    free = catalogue.where(F.col("free_tier")).select("product_id", "free_tier")
+    if free.count() <= MAX_BROADCAST_KEYS:
+        return events.join(F.broadcast(free), "product_id", "left")
+    is_zero = F.col("price").eqNullSafe(0)
+    looked_up = lookup(events.where(is_zero), free, ["product_id"])
+    return looked_up.unionByName(events.where(~is_zero), allowMissingColumns=True)
+
+
 def screen_events(events: DataFrame, as_of: datetime, catalogue: DataFrame | None = None) -> DataFrame:
     """Add ``reasons``: everything that is wrong with each event, or the empty string.
 
     With a catalogue, a price of 0 is also refused unless the product is known to be free.
     """
-    requirements = event_requirements(as_of)
-    screened = events
+    screened, requirements = events, event_requirements(as_of)
     if catalogue is not None:
-        free = catalogue.where(F.col("free_tier")).select("product_id", "free_tier")
-        screened = lookup(events, free, ["product_id"])
+        screened = _with_free_tier(events, catalogue)
         requirements["zero_price"] = ~holds(F.col("price") == 0) | F.col("free_tier")
     return screened.select(*events.columns, refusal_reasons(requirements).alias("reasons"))
 
@@ -44,7 +53,8 @@ def backfill_codes(events: DataFrame, categories: DataFrame | None = None) -> Da
     seen = (events if categories is None else categories).groupBy("category_id", "category_code")
     well_formed = F.when(matches("category_code", CATEGORY_PATH), F.col("category_code"))
     counts = seen.agg(F.count("*").alias("n")).withColumn("_usual", well_formed)
-    filled = lookup(events, most_frequent(counts, "category_id", "_usual"), ["category_id"])
+    # Stored first: Spark would judge its size by the events it came from, and shuffle those to join it.
+    filled = lookup(events, materialize(most_frequent(counts, "category_id", "_usual")), ["category_id"])
     origin = F.when(F.isnotnull("category_code"), "source").when(F.isnotnull("_usual"), "backfilled")
     return filled.withColumns(
         {
@@ -77,7 +87,7 @@ def uncatalogued_codes(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The category codes on events that are no node of the catalogue's tree, with their reach."""
     well_formed = matches("category_code", CATEGORY_PATH)
     codes = catalogue.select("category_code").where(well_formed).distinct()
-    tree = codes.select(F.explode(category_ancestry("category_code")).alias("category_code"))
+    tree = materialize(codes.select(F.explode(category_ancestry("category_code")).alias("category_code")).distinct())
     return (
         lookup(events.where(F.isnotnull("category_code")), tree, ["category_code"], "left_anti")
         .groupBy("category_code")

@@ -22,11 +22,17 @@ class ConstraintError(Exception):
     """Written rows break a rule, so they must not be published."""
 
 
-def require_none(offenders: Mapping[str, DataFrame]) -> None:
-    """Raise :class:`ConstraintError`, naming every rule whose frame of offenders has a row."""
+def count_offenders(offenders: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count the offenders of several rules side by side."""
+    if not offenders:
+        return {}
     spark = next(iter(offenders.values())).sparkSession
-    counts = concurrently(spark, *(rows.count for rows in offenders.values()))
-    if broken := [f"{name}: {n}" for name, n in zip(offenders, counts, strict=True) if n]:
+    return dict(zip(offenders, concurrently(spark, *(rows.count for rows in offenders.values())), strict=True))
+
+
+def require_none(offenders: Mapping[str, DataFrame]) -> None:
+    """Raise :class:`ConstraintError`, naming every rule that has an offender."""
+    if broken := [f"{name}: {n}" for name, n in count_offenders(offenders).items() if n]:
         raise ConstraintError("; ".join(broken))
 
 

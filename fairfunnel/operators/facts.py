@@ -1,14 +1,15 @@
 """Turn raw events into facts: valid, counted once, and free of product attributes."""
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import utc_day
 from fairfunnel.functions.hashing import event_hash
 from fairfunnel.functions.validation import all_of, event_requirements
-from fairfunnel.plans.ranking import with_surrogate_key
+from fairfunnel.plans.layout import CELL, DAY, cluster_by_day
 from fairfunnel.plans.skew import lookup
 
 FACT_KEY = ("event_time", "session_uuid", "product_id", "event_type_code")
@@ -17,6 +18,9 @@ FACT_COLUMNS = ("event_time", "event_type_code", "user_id", "session_uuid", "pro
 # Event columns that the warehouse knows under another name.
 FACT_NAMES = {"event_type": "event_type_code", "user_session": "session_uuid", "price": "price_at_event"}
 
+# An event id has room for two million loads of three trillion facts each.
+_CELL_BITS, _ROW_BITS = 22, 20
+
 
 def is_valid_event(as_of: datetime) -> Column:
     """Whether a raw event meets every constraint of the fact table."""
@@ -45,10 +49,18 @@ def distinct_facts(events: DataFrame, as_of: datetime) -> DataFrame:
     return first_deliveries(in_fact_terms(events.where(is_valid_event(as_of))))
 
 
-def with_fact_keys(facts: DataFrame, load_number: int = 0) -> DataFrame:
-    """Prepend ``event_id`` and ``event_hash``. The hash is the same whichever load stores a fact."""
-    keyed = with_surrogate_key(facts, "event_id", FACT_KEY, load_number)
-    return keyed.select("event_id", event_hash(*FACT_KEY).alias("event_hash"), *FACT_COLUMNS)
+def with_fact_keys(facts: DataFrame, days: Mapping[date, int], load_number: int = 0) -> DataFrame:
+    """Prepend ``event_id`` and ``event_hash``, and cluster the facts for writing by day.
+
+    The id is the load, the file within it and the row within that. It is unique by construction,
+    which a 64-bit hash is not at this size, and it comes free with the shuffle that the layout needs
+    anyway. The hash is the same whichever load stores a fact.
+    """
+    row = F.row_number().over(Window.partitionBy(DAY, CELL).orderBy(*FACT_KEY))
+    file = F.col(CELL).cast("bigint") + (load_number << _CELL_BITS)
+    clustered = cluster_by_day(facts, "event_time", FACT_KEY, days)
+    numbered = clustered.withColumn("event_id", F.shiftleft(file, _ROW_BITS) + row)
+    return numbered.select("event_id", event_hash(*FACT_KEY).alias("event_hash"), *FACT_COLUMNS, DAY)
 
 
 def with_demographics(facts: DataFrame, homes: DataFrame, census_profile: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ Unless a function says otherwise, a funnel is a ratio of raw event counts. It kn
 or sessions, so a rate can exceed 1.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import ratio, rounded_ratio, total
 from fairfunnel.functions.clock import utc_day
 from fairfunnel.functions.cohorts import TIERS
 from fairfunnel.functions.conversion import STEPS, step_counts
-from fairfunnel.functions.formats import category_ancestry, category_or_unmapped, session_key
+from fairfunnel.functions.formats import category_ancestry, category_or_unmapped
 from fairfunnel.functions.validation import all_present
 from fairfunnel.operators.duplicates import BURST_KEY, starts_burst
 from fairfunnel.operators.enrichment import tier_weights
@@ -64,30 +64,29 @@ def session_funnels(events: DataFrame) -> DataFrame:
     A step only counts at or after the one before it.
     """
     kind, time = F.col("event_type"), F.col("event_time")
-    opening = [
-        F.min(F.when(kind == "view", time)).alias("viewed_at"),
-        (F.count_if(kind == "remove_from_cart") > 0).alias("removed"),
-    ]
-    later_steps = [("cart", "viewed_at", "carted_at"), ("purchase", "carted_at", "purchased_at")]
-
-    def in_one_pass(part: DataFrame) -> DataFrame:
-        times = (F.collect_set(F.when(kind == step, time)).alias(step) for step, _, _ in later_steps)
-        sessions = part.groupBy("user_session").agg(*opening, *times)
-        for step, since, reached in later_steps:
-            in_time = F.expr(f"filter({step}, at -> at >= {since})")
-            sessions = sessions.withColumn(reached, F.array_min(in_time)).drop(step)
-        return sessions
+    first_view = F.min(F.when(kind == "view", time))
+    opening = [first_view.alias("viewed_at"), (F.count_if(kind == "remove_from_cart") > 0).alias("removed")]
+
+    def first(step: str, since: str) -> Column:
+        return F.min(F.when((kind == step) & (time >= F.col(since)), time))
+
+    def in_one_window(part: DataFrame) -> DataFrame:
+        session = Window.partitionBy("user_session")
+        viewed = part.withColumn("_viewed", first_view.over(session))
+        carted = viewed.withColumn("carted_at", first("cart", "_viewed").over(session))
+        purchased = first("purchase", "carted_at").alias("purchased_at")
+        return carted.groupBy("user_session", "carted_at").agg(*opening, purchased)
 
     def step_by_step(part: DataFrame) -> DataFrame:
         sessions = part.groupBy("user_session").agg(*opening)
-        for step, since, reached in later_steps:
+        for step, since, reached in (("cart", "viewed_at", "carted_at"), ("purchase", "carted_at", "purchased_at")):
             candidates = lookup(part.where(kind == step), sessions, ["user_session"], "inner")
-            firsts = candidates.where(time >= F.col(since)).groupBy("user_session")
-            sessions = sessions.join(firsts.agg(F.min(time).alias(reached)), "user_session", "left")
+            firsts = candidates.groupBy("user_session").agg(first(step, since).alias(reached))
+            sessions = sessions.join(firsts, "user_session", "left")
         return sessions
 
     timed = events.where(time.isNotNull() & (F.col("user_session") != "")).select(
-        session_key("user_session").alias("user_session"), kind, time
+        F.lower("user_session").alias("user_session"), kind, time
     )
     stage = (
         F.when(F.isnotnull("purchased_at"), "purchase")
@@ -95,7 +94,7 @@ def session_funnels(events: DataFrame) -> DataFrame:
         .when(F.isnotnull("viewed_at"), "view")
         .otherwise("none")
     )
-    return route_by_load(timed, ["user_session"], ordinary=in_one_pass, hot=step_by_step).select(
+    return route_by_load(timed, ["user_session"], ordinary=in_one_window, hot=step_by_step).select(
         "user_session", "viewed_at", "carted_at", "purchased_at", stage.alias("stage"), "removed"
     )
 

@@ -9,6 +9,7 @@ from fairfunnel.functions.formats import is_banned_feature, is_geographic_featur
 from fairfunnel.functions.validation import holds
 from fairfunnel.operators.provenance import effective_features
 from fairfunnel.plans.skew import lookup
+from fairfunnel.policy import is_geographic_name
 
 ALLOWED = "allowed"
 PROXY_CORRELATION = 0.5
@@ -21,6 +22,11 @@ def feature_verdict(name: str = "feature_name") -> Column:
     return forbidden.when(is_geographic_feature(name), "suspect").otherwise(ALLOWED)
 
 
+def without_geographic_columns(feature_table: DataFrame) -> DataFrame:
+    """Apply the same screen to a wide table that has a column per feature."""
+    return feature_table.drop(*filter(is_geographic_name, feature_table.columns))
+
+
 def feature_usage(
     snapshots: DataFrame, recommendations: DataFrame, groups: Sequence[str] = ("model_version_id",)
 ) -> DataFrame:

@@ -1,19 +1,18 @@
 """Describe a table: size, completeness, cardinality, range and frequent values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairfunnel.functions.arithmetic import rounded_ratio, total
+from fairfunnel.functions.arithmetic import rounded_ratio
 from fairfunnel.functions.clock import week_start
-from fairfunnel.functions.validation import all_of
-from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.ranking import with_position
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
 _SKETCH_PRECISION = 14
+_FLOATING = T.FloatType | T.DoubleType
 
 
 def overview(events: DataFrame) -> DataFrame:
@@ -25,73 +24,58 @@ def overview(events: DataFrame) -> DataFrame:
     )
 
 
-def _value_frequencies(table: DataFrame, slots: dict[T.DataType, str]) -> DataFrame:
-    """Count every value of every column in one scan.
+def _per_column(table: DataFrame, measure: Callable[[Column, T.DataType], list[Column]]) -> DataFrame:
+    """Measure all columns in one aggregation, and return a row for each. NaN counts as null."""
 
-    Columns of the same type share a slot, which keeps the shuffled rows narrow and still compares
-    values in their own type.
-    """
-
-    def cell(number: int, column: T.StructField) -> Column:
-        value = table[f"`{column.name}`"]
-        if isinstance(column.dataType, T.FloatType | T.DoubleType):
+    def row(field: T.StructField) -> Column:
+        value = table[f"`{field.name}`"]
+        if isinstance(field.dataType, _FLOATING):
             value = F.when(~F.isnan(value), value)
-        values = (
-            (value if kind == column.dataType else F.lit(None).cast(kind)).alias(slot)
-            for kind, slot in slots.items()
-        )
-        return F.struct(F.lit(number).alias("column_no"), *values)
-
-    cells = F.array(*(cell(number, column) for number, column in enumerate(table.schema)))
-    stacked = table.select(F.inline(cells))
-    return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("n"))
-
-
-def _mean(slot: str, kind: T.DataType) -> Column:
-    n_values = F.sum(F.when(F.isnotnull(slot), F.col("n")))
-    if isinstance(kind, T.FloatType | T.DoubleType):
-        return F.bround(F.sum(F.col(slot).cast("double") * F.col("n")) / n_values, 2)
-    return rounded_ratio(F.sum(F.col(slot) * F.col("n").cast("decimal(15,0)")), n_values, 2)
+        return F.struct(F.lit(field.name).alias("column_name"), *measure(value, field.dataType))
+
+    return table.agg(F.array(*map(row, table.schema)).alias("columns")).select(F.inline("columns"))
+
+
+def _totals(value: Column, kind: T.DataType) -> list[Column]:
+    nothing = F.lit(None).cast("int")
+    number = value if isinstance(kind, T.NumericType) else nothing
+    exact, floating = (nothing, number) if isinstance(kind, _FLOATING) else (number, nothing)
+    summand = exact if isinstance(kind, T.DecimalType) else exact.cast("decimal(20,0)")
+    return [
+        F.lit(kind.simpleString()).alias("dtype"),
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        F.min(number).cast("double").alias("min_value"),
+        F.max(number).cast("double").alias("max_value"),
+        F.sum(summand).cast("decimal(38,4)").alias("exact_sum"),
+        F.avg(floating).alias("floating_mean"),
+    ]
 
 
 def profile(table: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: nulls, exact distinct values and, for numbers, range and mean."""
-    kinds = dict.fromkeys(column.dataType for column in table.schema)
-    slots = {kind: f"value_{number}" for number, kind in enumerate(kinds)}
-    numeric = {slot: kind for kind, slot in slots.items() if isinstance(kind, T.NumericType)}
-    is_null = all_of(map(F.isnull, slots.values()))
-    no_number = F.lit(None).cast("double")
-    number = F.coalesce(*(F.col(slot).cast("double") for slot in numeric), no_number)
-    measured = (
-        _value_frequencies(table, slots)
-        .groupBy("column_no")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            total("n", is_null).alias("n_null"),
-            F.count_if(~is_null).alias("n_unique"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            F.coalesce(*(_mean(*slot) for slot in numeric.items()), no_number).alias("mean_value"),
+    """One row per column: nulls, exact distinct values and, for numbers, range and mean.
+
+    The distinct counts get a pass of their own. Mixed with the other measures, every distinct value
+    would carry all their running totals through the shuffle.
+    """
+    cardinalities = _per_column(table, lambda value, _: [F.count_distinct(value).alias("n_unique")])
+    n_null = F.col("n_rows") - F.col("n_values")
+    return (
+        _per_column(table, _totals)
+        .join(cardinalities, "column_name")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            "dtype",
+            "n_rows",
+            n_null.alias("n_null"),
+            F.coalesce(rounded_ratio(n_null * 100, "n_rows", 2), F.lit(0.0)).alias("pct_null"),
+            "n_unique",
+            "min_value",
+            "max_value",
+            F.coalesce(rounded_ratio("exact_sum", "n_values", 2), F.bround("floating_mean", 2)).alias("mean_value"),
         )
     )
-    columns = literal_frame(
-        table.sparkSession,
-        [(column_no, name, dtype) for column_no, (name, dtype) in enumerate(table.dtypes)],
-        "column_no int, column_name string, dtype string",
-    )
-    described = columns.join(measured, "column_no", "left").select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "dtype",
-        "n_rows",
-        "n_null",
-        rounded_ratio(F.col("n_null") * 100, "n_rows", 2).alias("pct_null"),
-        "n_unique",
-        "min_value",
-        "max_value",
-        "mean_value",
-    )
-    return described.fillna(0, ["n_rows", "n_null", "pct_null", "n_unique"])
 
 
 def estimate_cardinality(table: DataFrame, columns: Sequence[str], time: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import ratio
 from fairfunnel.functions.clock import instant
+from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.ranking import with_surrogate_key
 from fairfunnel.policy import QUALITY_DIMENSIONS, SEVERITIES
 from fairfunnel.schemas import RULE
@@ -61,6 +62,10 @@ class Catalogue:
         """Load hand-written rules. A missing threshold allows no violations."""
         return cls(Rule(*row) for row in rules.select(*RULE.names).fillna({"threshold": 0}).collect())
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The rules as rows, to be stored beside their violations."""
+        return literal_frame(spark, map(astuple, self.rules), RULE).coalesce(1)
+
     def evaluate(self, rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """One row per group and rule with the violations, their ``pct`` and whether it ``passed``."""
 

@@ -18,11 +18,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairfunnel.operators.provenance import LIST_KEY, list_members
+from fairfunnel.functions.formats import parse_if
+from fairfunnel.operators.provenance import LIST_KEY, effective_features, list_members
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.ranking import with_position
 from fairfunnel.plans.skew import lookup, route_by_load
-from fairfunnel.policy import GEOGRAPHIC_FEATURES, GEOGRAPHIC_PREFIX
+from fairfunnel.policy import is_geographic_name
 from fairfunnel.sources.scratch import materialize
 
 # A term is only estimated if it has this share of the training snapshots, and this many of them.
@@ -32,6 +33,7 @@ MIN_TERM_COUNT = 20
 
 _PENALTY = 0.001
 _DECIMALS = 8
+_NUMBER = r"\s*[-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?\s*"
 _NUMERIC = "(number)"
 _TERM = ["feature_name", "level"]
 _TERM_SCHEMA = "feature_name string, level string, centre double, scale double, weight double"
@@ -47,11 +49,6 @@ class Term:
     scale: float = 1.0
     weight: float = 0.0
 
-    @property
-    def is_geographic(self) -> bool:
-        name = self.feature_name.lower()
-        return name in GEOGRAPHIC_FEATURES or name.startswith(GEOGRAPHIC_PREFIX)
-
 
 @dataclass(frozen=True)
 class Model:
@@ -62,9 +59,9 @@ class Model:
 
     def to_json(self) -> str:
         """Serialise the model for release. A model that uses geography is refused."""
-        if geographic := sorted({term.feature_name for term in self.terms if term.is_geographic}):
-            raise ValueError(f"refusing to save a model that uses {', '.join(geographic)}")
         names = sorted({term.feature_name for term in self.terms})
+        if geographic := list(filter(is_geographic_name, names)):
+            raise ValueError(f"refusing to save a model that uses {', '.join(geographic)}")
         return json.dumps({"feature_names": names, **asdict(self)}, indent=1)
 
     @classmethod
@@ -73,8 +70,8 @@ class Model:
         return cls(saved["intercept"], tuple(Term(**term) for term in saved["terms"]))
 
 
-def encode(features: DataFrame) -> DataFrame:
-    """Express one row per recommendation and name as ``rec_id, feature_name, level, amount``.
+def encode(features: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Store each recommendation's features as ``feature_name, level, amount``, with its own columns.
 
     Numbers stay nearly linear up to about ten and become logarithmic beyond, so that one absurd
     value cannot flatten all others when they are standardised.
@@ -82,13 +79,14 @@ def encode(features: DataFrame) -> DataFrame:
     number = F.col("number")
     is_finite = F.abs(number) < math.inf
     damped = F.signum(number) * F.asinh(F.least(F.abs(number), F.lit(1e15)) / 10)
-    logged = features.where(F.isnotnull("feature_value"))
-    return logged.withColumn("number", F.col("feature_value").try_cast("double")).select(
+    logged = effective_features(features).where(F.isnotnull("feature_value"))
+    encoded = logged.withColumn("number", parse_if("feature_value", _NUMBER, "double")).select(
         "rec_id",
         "feature_name",
         F.when(is_finite, _NUMERIC).otherwise(F.concat(F.lit("="), "feature_value")).alias("level"),
         F.when(is_finite, damped).otherwise(1.0).alias("amount"),
     )
+    return materialize(lookup(encoded, recommendations, ["rec_id"], "inner"))
 
 
 def _standardised() -> Column:
@@ -108,15 +106,14 @@ def _supported_terms(encoded: DataFrame) -> list[Term]:
 
 def _fit(estimator: Predictor, labelled: DataFrame, encoded: DataFrame, fallback: float) -> Model:
     """Fit ``label`` per ``rec_id``. Without usable terms the model is the constant ``fallback``."""
-    inputs = materialize(lookup(encoded, labelled, ["rec_id"], "left_semi"))
-    terms = _supported_terms(inputs)
+    terms = _supported_terms(encoded)
     if not terms:
         return Model(fallback)
     numbered = [(slot, *astuple(term)) for slot, term in enumerate(terms)]
     slots = literal_frame(labelled.sparkSession, numbered, f"slot int, {_TERM_SCHEMA}")
     values = [F.sum(F.when(F.col("slot") == slot, _standardised()).otherwise(0.0)) for slot in range(len(terms))]
     examples = (
-        inputs.join(F.broadcast(slots), _TERM)
+        encoded.join(F.broadcast(slots), _TERM)
         .unionByName(labelled, allowMissingColumns=True)
         .groupBy("rec_id")
         .agg(F.max("label").alias("label"), array_to_vector(F.array(*values)).alias("features"))
@@ -128,7 +125,7 @@ def _fit(estimator: Predictor, labelled: DataFrame, encoded: DataFrame, fallback
 
 
 def fit_relevance(recommendations: DataFrame, encoded: DataFrame) -> Model:
-    """Learn the chance that a recommendation is ``viewed`` by logistic regression."""
+    """Learn the chance that a recommendation is ``viewed``, from the features of just these ones."""
     viewed = F.col("viewed")
     n_viewed, n_passed = recommendations.agg(F.count_if(viewed), F.count_if(~viewed)).first()
     prior = math.log((n_viewed + 1) / (n_passed + 1))
@@ -162,18 +159,17 @@ def score(
     spark = recommendations.sparkSession
     terms = [(key, *astuple(term)) for key, model in models.items() for term in model.terms]
     weights = literal_frame(spark, terms, f"_model bigint, {_TERM_SCHEMA}")
-    intercepts = (F.when(F.col("_model") == key, model.intercept) for key, model in models.items())
+    intercepts = (F.when(model_id == key, model.intercept) for key, model in models.items())
     intercept = F.coalesce(*intercepts, F.lit(None).cast("double"))
-    assigned = recommendations.withColumn("_model", model_id.cast("bigint"))
     # Contributions are added as decimals, so that a score does not depend on their order.
     contribution = (F.col("weight") * _standardised()).cast("decimal(28,10)")
     sums = (
-        lookup(encoded, assigned.select("rec_id", "_model"), ["rec_id"], "inner")
+        encoded.withColumn("_model", model_id)
         .join(weights, ["_model", *_TERM])
         .groupBy("rec_id")
         .agg(F.sum(contribution).cast("double").alias("_sum"), F.count("*").alias("n_terms"))
     )
-    combined = assigned.join(sums, "rec_id", "left").fillna(0, ["_sum", "n_terms"])
+    combined = recommendations.join(sums, "rec_id", "left").fillna(0, ["_sum", "n_terms"])
     probability = 1 / (1 + F.exp(-intercept - F.col("_sum")))
     return combined.select(*recommendations.columns, probability.alias("probability"), "n_terms")
 

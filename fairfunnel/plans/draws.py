@@ -61,45 +61,50 @@ def uniform(seed: int, purpose: str) -> Column:
 
 @dataclass
 class _CutoffSearch:
-    """A draw's cutoff lies in the range that begins at ``start``, ``wanted`` draws into it."""
+    """The cutoff lies ``wanted`` draws into a range of ``in_doubt`` draws, ``2**bits`` wide from ``start``."""
 
     wanted: int
+    in_doubt: int
     start: int = 0
-
-    def narrow(self, cell_counts: Sequence[tuple[int, int]], cell_bits: int) -> None:
+    bits: int = _DRAW_BITS
+
+    @property
+    def cell_bits(self) -> int:
+        """The width of the cells that the next pass counts: single draws once there are few."""
+        if self.in_doubt <= 1 << _BITS_PER_PASS:
+            return 0
+        return max(0, self.bits - min(_BITS_PER_PASS, self.in_doubt.bit_length() // 2))
+
+    def cell_of(self, drawn: Column) -> Column:
+        in_range = F.shiftright(drawn, self.bits) == self.start >> self.bits
+        return F.when(in_range, F.shiftright(drawn, self.cell_bits))
+
+    def narrow(self, cell_counts: Sequence[tuple[int, int]]) -> None:
+        if self.bits == 0:
+            raise ValueError("two rows have the same draw at the cutoff; use another seed")
+        self.bits = self.cell_bits
         for cell, count in sorted(cell_counts):
-            self.start = cell << cell_bits
+            self.start, self.in_doubt = cell << self.bits, count
             if count > self.wanted:
                 return
             self.wanted -= count
-        self.start += 1 << cell_bits
+        self.start, self.wanted = self.start + (1 << self.bits), 0
 
 
 def _cutoffs(tickets: DataFrame, sizes: Mapping[str, int], seed: int) -> dict[str, int]:
     """For each purpose, a number that exactly the wanted count of draws falls below.
 
-    Each pass counts the draws in 4,096 cells of the range still in doubt and moves into one of
-    them, so a trillion rows need four passes and no sort.
+    Each pass counts the draws in at most 4,096 cells of the range still in doubt and moves into one
+    of them, so a trillion rows need four passes and no sort.
     """
-    searches = {purpose: _CutoffSearch(size) for purpose, size in sizes.items()}
-    for range_bits in range(_DRAW_BITS, 0, -_BITS_PER_PASS):
-        pending = {purpose: search for purpose, search in searches.items() if search.wanted}
-        if not pending:
-            break
-        cell_bits = range_bits - _BITS_PER_PASS
-        cells = [
-            F.when(
-                F.shiftright(draw(seed, purpose), range_bits) == search.start >> range_bits,
-                F.shiftright(draw(seed, purpose), cell_bits),
-            )
-            for purpose, search in pending.items()
-        ]
-        in_doubt = tickets.select(F.posexplode(F.array(*cells)).alias("search", "cell")).dropna()
+    n_tickets = tickets.count()
+    searches = {purpose: _CutoffSearch(size, n_tickets) for purpose, size in sizes.items()}
+    while pending := {purpose: search for purpose, search in searches.items() if search.wanted}:
+        cells = F.array(*(search.cell_of(draw(seed, purpose)) for purpose, search in pending.items()))
+        in_doubt = tickets.select(F.posexplode(cells).alias("search", "cell")).where(F.isnotnull("cell"))
         counts = in_doubt.groupBy("search", "cell").count().collect()
         for number, search in enumerate(pending.values()):
-            search.narrow([(cell, n) for owner, cell, n in counts if owner == number], cell_bits)
-    if any(search.wanted for search in searches.values()):
-        raise ValueError(f"seed {seed} gives two rows the same draw at the cutoff; use another")
+            search.narrow([(cell, n) for owner, cell, n in counts if owner == number])
     return {purpose: search.start for purpose, search in searches.items()}
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -13,9 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairfunnel.functions import ColumnOrName
-from fairfunnel.functions.clock import utc_day
-
 _MAX_CONCURRENT_STEPS = 8
 
 
@@ -46,11 +42,6 @@ def records(report: DataFrame) -> list[dict]:
     return [row.asDict() for row in report.collect()]
 
 
-def rows_per_day(rows: DataFrame, time: ColumnOrName) -> dict[date | None, int]:
-    """Count a batch by UTC day. The answer grows with the calendar and not with the data."""
-    return dict(rows.groupBy(utc_day(time)).count().collect())
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -24,10 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     a hash of the key as well rules out that sharing. Spark still broadcasts a table that it finds
     to be small.
     """
-    route = F.hash(*on)
-    joined = rows.withColumn("_route", route).join(
-        table.withColumn("_route", route), [*on, "_route"], how
-    )
+    same_types = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
+    routed = table.withColumn("_route", F.hash(*same_types))
+    joined = rows.withColumn("_route", F.hash(*on)).join(routed, [*on, "_route"], how)
     return joined.select(*rows.columns, *joined.drop("_route", *rows.columns).columns)
 
 

@@ -61,3 +61,9 @@ SEVERITIES = ("Critical", "High", "Medium", "Low")
 UNMAPPED = "unmapped"
 
 SEED = 42
+
+
+def is_geographic_name(feature_name: str) -> bool:
+    """The ban on geography, for a name that is known outside any table."""
+    name = feature_name.lower()
+    return name in GEOGRAPHIC_FEATURES or name.startswith(GEOGRAPHIC_PREFIX)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairfunnel.functions.clock import utc_day
 from fairfunnel.plans.frames import concurrently, literal_frame
+from fairfunnel.plans.layout import CELL, DAY, cluster_by_day, rows_per_day
 from fairfunnel.plans.ranking import latest_per_key
 from fairfunnel.plans.skew import Step
 from fairfunnel.sources.csv_files import write_csv
@@ -33,7 +33,6 @@ REPLACE, APPEND = "replace", "append"
 DELETED = "_deleted"
 
 _VERSION = "_version"
-_DAY = "utc_day"
 _RECORDS = "_commits"
 _RESTRICTED = "restricted"
 
@@ -52,7 +51,7 @@ class _Part:
     def folders(self, days: set[str] | None) -> list[str]:
         if self.by_day is None or days is None:
             return [self.folder]
-        return [f"{self.folder}/{_DAY}={day}" for day in self.days if day in days]
+        return [f"{self.folder}/{DAY}={day}" for day in self.days if day in days]
 
 
 def _scan(root: Location, parts: Sequence[_Part], days: set[str] | None = None) -> DataFrame:
@@ -85,25 +84,24 @@ class Commit:
     def write(
         self, table: str, rows: DataFrame, mode: str = REPLACE, by_day: str | None = None, restricted: bool = False
     ) -> DataFrame:
-        """Replace a table or append to it, optionally in a folder per UTC day of a time column.
+        """Replace a table or append to it.
 
-        A ``restricted`` table goes under ``restricted/``, which only the owner may enter. On an
-        object store, that one prefix is where to attach an access policy.
+        With ``by_day``, the rows must come from ``cluster_by_day`` on that time column, and each day
+        gets a folder. A ``restricted`` table goes under ``restricted/``, which only the owner may
+        enter; on an object store, that one prefix is where to attach an access policy.
         """
         folder = f"{self.folder}/{table}.parquet"
         if restricted:
             (self.root / _RESTRICTED).make_private_folder()
             folder = f"{_RESTRICTED}/{folder}"
-        part = _Part(folder, mode, rows.schema.jsonValue(), by_day=by_day)
-        target = self.root / part.folder
+        target = self.root / folder
         if by_day is None:
             rows.write.parquet(str(target))
+            self.tables[table] = _Part(folder, mode, rows.schema.jsonValue())
         else:
-            # Rebalancing merges quiet days into one task and splits busy days over several.
-            daily = rows.withColumn(_DAY, utc_day(by_day)).hint("rebalance", _DAY)
-            daily.write.partitionBy(_DAY).parquet(str(target))
-            part.days = [name.removeprefix(f"{_DAY}=") for name in target.names()]
-        self.tables[table] = part
+            rows.drop(CELL).write.partitionBy(DAY).parquet(str(target))
+            days = [name.removeprefix(f"{DAY}=") for name in target.names()]
+            self.tables[table] = _Part(folder, mode, rows.drop(DAY, CELL).schema.jsonValue(), (), by_day, days)
         return self.read(table)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -189,9 +187,13 @@ class Store:
         draft.move_to(self.root / f"{_RECORDS}/{number:08d}.json")
         self.commits.append(commit)
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        return sorted({table for commit in self.commits for table in commit.tables})
+
     def has(self, table: str) -> bool:
-        """Whether any commit has written the table."""
-        return any(table in commit.tables for commit in self.commits)
+        """Whether the table has been published."""
+        return table in self.tables()
 
     def _live_parts(self, table: str) -> list[_Part]:
         parts = [commit.tables[table] for commit in self.commits if table in commit.tables]
@@ -220,11 +222,22 @@ class Store:
         return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many batches have added to, so that it is read from few files."""
-        layout = self._live_parts(table)[-1]
+        """Rewrite a table that several batches have added to, so that it is read from few files."""
+        *older, layout = self._live_parts(table)
+        if not older:
+            return
+        rows = self.read(table)
+        if layout.by_day:
+            rows = cluster_by_day(rows, layout.by_day, rows.columns, rows_per_day(rows, layout.by_day))
         with self.commit(f"compact-{table}") as commit:
             if layout.keys:
-                commit.upsert(table, self.read(table), layout.keys, layout.by_day)
+                commit.upsert(table, rows, layout.keys, layout.by_day)
                 commit.tables[table].mode = REPLACE
             else:
-                commit.write(table, self.read(table), REPLACE, layout.by_day)
+                commit.write(table, rows, REPLACE, layout.by_day)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of table versions that a later commit has replaced."""
+        live = {part.folder for table in self.tables() for part in self._live_parts(table)}
+        written = (part.folder for commit in self.commits for part in commit.tables.values())
+        return [f"{self.root}/{folder}" for folder in written if folder not in live]

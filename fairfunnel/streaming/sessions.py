@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event
-from fairfunnel.plans.frames import rows_per_day
+from fairfunnel.plans.layout import cluster_by_day, rows_per_day
 from fairfunnel.plans.skew import restrict
 from fairfunnel.sources.store import APPEND, Commit, Store
 from fairfunnel.streaming.runner import run_into
@@ -30,7 +30,8 @@ def _upsert_sessions(store: Store, commit: Commit, deliveries: DataFrame) -> Non
     settled = claims.groupBy(*FACT_KEY).agg(
         F.min(F.struct("received_at", "user_id")).alias("first"), F.bool_and("is_new").alias("is_new")
     )
-    events = commit.write(_COUNTED, settled.select(*FACT_KEY, "first.*", "is_new"), APPEND, by_day="event_time")
+    clustered = cluster_by_day(settled.select(*FACT_KEY, "first.*", "is_new"), "event_time", FACT_KEY, days)
+    events = commit.write(_COUNTED, clustered, APPEND, by_day="event_time")
     parts = events.select(
         "session_uuid",
         "user_id",

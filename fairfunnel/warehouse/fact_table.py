@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fairfunnel.operators.cleansing import REJECTED, screen_events
 from fairfunnel.operators.facts import FACT_KEY, first_deliveries, in_fact_terms, is_valid_event, with_fact_keys
-from fairfunnel.plans.frames import concurrently, rows_per_day
+from fairfunnel.plans.frames import concurrently
+from fairfunnel.plans.layout import rows_per_day
 from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, restrict
 from fairfunnel.sources.store import APPEND, Commit, Store
 
@@ -43,10 +44,11 @@ def load_events(store: Store, commit: Commit, events: DataFrame, as_of: datetime
         if n_valid <= MAX_BROADCAST_KEYS:
             stored = restrict(stored, deliveries.select(*FACT_KEY), n_valid)
         facts = facts.join(stored, list(FACT_KEY), "left_anti")
+    keyed = with_fact_keys(facts, days, commit.number)
     rejected = screen_events(events.where(~is_valid.eqNullSafe(True)), as_of).hint("rebalance")
     n_inserted, n_rejected = concurrently(
         store.spark,
-        lambda: commit.write(FACTS, with_fact_keys(facts, commit.number), mode, by_day="event_time").count(),
+        lambda: commit.write(FACTS, keyed, mode, by_day="event_time").count(),
         lambda: commit.write(REJECTED, rejected, mode).count(),
     )
     counts = LoadCounts(n_invalid + n_valid, n_rejected, n_valid - n_inserted, n_inserted, n_before + n_inserted)

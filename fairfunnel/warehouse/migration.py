@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.validation import refusal_reasons
 from fairfunnel.operators import dimensions
+from fairfunnel.operators.constraints import require_none
 from fairfunnel.operators.enrichment import distinct_users
 from fairfunnel.operators.history import address_history, price_history
 from fairfunnel.plans.frames import concurrently
@@ -97,6 +98,6 @@ def migrate(inputs: Inputs, store: Store, as_of: datetime) -> None:
             lambda: _write_activity(store, commit, inputs, as_of),
             lambda: _write_people(commit, inputs, as_of),
             lambda: _write_products(commit, inputs, as_of),
-            lambda: commit.write("data_lineage", model.lineage(inputs.spark)),
+            lambda: commit.write("data_lineage", model.lineage(inputs.spark, as_of)),
         )
-        model.validate({table: commit.read(table) for table in {key.table for key in model.KEYS}}, as_of)
+        require_none(model.offenders({table: commit.read(table) for table in commit.tables}, as_of))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant
-from fairfunnel.functions.formats import EMAIL, ZIP5, matches
+from fairfunnel.functions.formats import EMAIL, ZIP5, is_banned_feature, matches
 from fairfunnel.functions.validation import all_present
-from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables, require_none
+from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables
 from fairfunnel.operators.facts import FACT_COLUMNS, with_demographics
 from fairfunnel.operators.funnels import user_funnels
 from fairfunnel.plans.frames import literal_frame
-from fairfunnel.policy import CLOCK_TOLERANCE, EVENT_TYPES
+from fairfunnel.policy import CLOCK_TOLERANCE, EVENT_TYPES, MAX_RANK, QUALITY_DIMENSIONS, SEVERITIES
 from fairfunnel.sources.store import Store
 
 KEYS = (
@@ -33,6 +33,16 @@ KEYS = (
     Key("dim_session", ["session_uuid"]),
     Key("fact_event", ["event_id"]),
     Key("fact_event", ["event_hash"], UNIQUE),
+    Key("dim_model_version", ["model_version_id"]),
+    Key("dim_model_version", ["version_string"], UNIQUE),
+    Key("recommendation_event", ["rec_id"]),
+    Key("ml_feature_snapshot", ["snapshot_id"]),
+    Key("consent_event", ["consent_id"]),
+    Key("dq_rule", ["name"]),
+    Key("dq_violation", ["violation_id"]),
+    Key("fairness_metric", ["metric_id"]),
+    Key("audit_log", ["event_id"]),
+    Key("data_lineage", ["lineage_id"]),
 )
 
 FOREIGN_KEYS = (
@@ -50,6 +60,12 @@ FOREIGN_KEYS = (
     ForeignKey("fact_event", "user_id", "user"),
     ForeignKey("fact_event", "session_uuid", "dim_session"),
     ForeignKey("fact_event", "product_id", "product"),
+    ForeignKey("recommendation_event", "user_id", "user"),
+    ForeignKey("recommendation_event", "session_uuid", "dim_session"),
+    ForeignKey("recommendation_event", "product_id", "product"),
+    ForeignKey("recommendation_event", "model_version_id", "dim_model_version"),
+    ForeignKey("ml_feature_snapshot", "rec_id", "recommendation_event"),
+    ForeignKey("dq_violation", "rule_name", "dq_rule", "name"),
 )
 
 # Per target table and the function that builds it: each column and the source columns behind it.
@@ -149,26 +165,48 @@ def checks(as_of: datetime) -> list[Checks]:
             "price_not_negative": F.col("price_at_event") >= 0,
             "event_not_future": F.col("event_time") <= instant(as_of + CLOCK_TOLERANCE),
         },
+        "dim_model_version": {"not_null": all_present("version_string", "deployed_at")},
+        "recommendation_event": {
+            "not_null": all_present("user_id", "session_uuid", "product_id", "model_version_id", "rec_timestamp", "rank"),
+            "rank_range": F.col("rank").between(1, MAX_RANK),
+            "rec_not_future": F.col("rec_timestamp") <= instant(as_of),
+        },
+        "ml_feature_snapshot": {
+            "not_null": all_present("rec_id", "feature_name"),
+            "no_geo_features": ~is_banned_feature("feature_name"),
+        },
+        "consent_event": {"not_null": all_present("user_id", "consent_type", "granted", "ts")},
+        "dq_rule": {
+            "dimension_enum": F.col("dimension").isin(*QUALITY_DIMENSIONS),
+            "severity_enum": F.col("severity").isin(*SEVERITIES),
+        },
+        "fairness_metric": {"not_null": all_present("model_version_id", "metric_value", "threshold", "passed")},
     }
     return [Checks(table, named) for table, named in conditions.items()]
 
 
-def validate(tables: Tables, as_of: datetime) -> None:
-    """Raise a ``ConstraintError`` unless the tables meet every key, foreign key and check."""
-    constraints = (*KEYS, *FOREIGN_KEYS, *checks(as_of))
-    require_none({constraint.name: constraint.offenders(tables) for constraint in constraints})
+def offenders(tables: Tables, as_of: datetime) -> dict[str, DataFrame]:
+    """The offending rows or keys of every constraint that concerns only the given tables."""
+    links = (key for key in FOREIGN_KEYS if key.parent in tables)
+    constraints = (*KEYS, *links, *checks(as_of))
+    return {constraint.name: constraint.offenders(tables) for constraint in constraints if constraint.table in tables}
 
 
-def lineage(spark: SparkSession) -> DataFrame:
+def lineage(spark: SparkSession, captured_at: datetime) -> DataFrame:
     """One row per source column and target column that it feeds."""
-    rows = [
+    links = [
         (source_table, source_column, target_table, target_column, transform)
         for (target_table, transform, source_table), columns in LINEAGE.items()
         for target_column, source_columns in columns.items()
         for source_column in source_columns.split()
     ]
-    names = ("source_table", "source_column", "target_table", "target_column", "transform_id")
-    return literal_frame(spark, rows, ", ".join(f"{name} string" for name in names)).coalesce(1)
+    table = literal_frame(
+        spark,
+        [(number, *link) for number, link in enumerate(links, start=1)],
+        "lineage_id bigint, source_table string, source_column string, "
+        "target_table string, target_column string, transform_id string",
+    )
+    return table.withColumn("captured_at", instant(captured_at)).coalesce(1)
 
 
 def views(warehouse: Store) -> dict[str, DataFrame]:
