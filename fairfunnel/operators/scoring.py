@@ -117,6 +117,7 @@ def _fit(estimator: Predictor, labelled: DataFrame, encoded: DataFrame, fallback
         .unionByName(labelled, allowMissingColumns=True)
         .groupBy("rec_id")
         .agg(F.max("label").alias("label"), array_to_vector(F.array(*values)).alias("features"))
+        .where(F.isnotnull("label"))
     )
     fitted = estimator.fit(examples)
     weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
