@@ -1,5 +1,6 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -17,11 +18,6 @@ def to_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def midnight(day: date) -> datetime:
-    """The first instant of a UTC day."""
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit((to_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
@@ -37,6 +33,11 @@ def utc_day(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(time, SECONDS_PER_DAY).cast("int"))
 
 
+def falls_on(time: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether an instant lies on one of some UTC days."""
+    return period_number(time, SECONDS_PER_DAY).isin(sorted((day - _EPOCH.date()).days for day in days))
+
+
 def week_start(time: ColumnOrName) -> Column:
     """The Monday that starts the UTC week of an instant."""
     return F.trunc(utc_day(time), "week")

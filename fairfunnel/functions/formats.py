@@ -7,7 +7,7 @@ from fairfunnel.functions import ColumnOrName, as_column
 from fairfunnel.policy import GEOGRAPHIC_FEATURES, GEOGRAPHIC_PREFIX, UNMAPPED
 
 # The formats that the warehouse accepts.
-UUID = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 ZIP5 = r"[0-9]{5}"
 CATEGORY_PATH = r"[a-z0-9_]+(?:\.[a-z0-9_]+){1,4}"

@@ -1,4 +1,6 @@
-"""The idempotency key of an event."""
+"""Hashes that stand for an event or for a row."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +23,8 @@ def event_hash(time: str, session: str, product: str, event_type: str) -> Column
         _delimited(event_type),
     )
     return F.sha2(F.concat_ws("|", *(F.coalesce(part, F.lit("~")) for part in parts)), 256)
+
+
+def fingerprint(columns: Iterable[str], salt: str = "") -> Column:
+    """64 bits that stand for the values of some columns. The hash skips nulls, hence the flags."""
+    return F.xxhash64(F.lit(salt), *(part for name in columns for part in (F.isnull(name), name)))

@@ -69,7 +69,8 @@ def flatten_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None =
 def sample_events(spark: SparkSession, data_dir: str, *, size: int | None = None, seed: int = SEED) -> DataFrame:
     """Draw a repeatable uniform sample: by default a quarter of the log, up to 500,000 events."""
     events = Inputs(spark, data_dir).events
-    return sample_exactly(events, min(SAMPLE_SIZE, events.count() // 4) if size is None else size, seed)
+    n_events = events.count()
+    return sample_exactly(events, n_events, min(SAMPLE_SIZE, n_events // 4) if size is None else size, seed)
 
 
 def assign_user_locations(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -96,7 +97,7 @@ def _downloaded_events(inputs: Inputs) -> DataFrame:
         folder = inputs.folder / EXPORT_FOLDER
         if not folder.exists():
             folder = work / EXPORT_FOLDER
-            land_lines(inputs.export_lines, folder)
+            land_lines(inputs.export_lines, str(folder))
         return materialize(read_exports(inputs.spark, str(folder)).select(*EVENT_COLUMNS))
 
 
@@ -112,7 +113,8 @@ def acquisition_run(
     inputs = Inputs(spark, data_dir)
 
     def write_events(commit: Commit) -> DataFrame:
-        sample = commit.write_csv("ecommerce_events", sample_exactly(_downloaded_events(inputs), size, seed))
+        events = _downloaded_events(inputs)
+        sample = commit.write_csv("ecommerce_events", sample_exactly(events, events.count(), size, seed))
         areas = inputs.areas.select("zip", "pct_minority")
         commit.write_csv("user_location", assign_areas(distinct_users(sample), areas, seed))
         return sample

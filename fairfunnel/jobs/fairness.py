@@ -105,12 +105,12 @@ def event_with_demographics(
     return with_demographics(facts, dimensions.current_homes(inputs.account_changes), census)
 
 
-def _conversion_facts(inputs: Inputs, as_of: datetime) -> DataFrame:
-    return assessment.conversion_facts(inputs.events, inputs.recommendations, inputs.locations, as_of)
+def _recommended_facts(inputs: Inputs, as_of: datetime) -> DataFrame:
+    return assessment.recommended_facts(inputs.events, inputs.recommendations, inputs.locations, as_of)
 
 
 def _weekly_impact(inputs: Inputs, as_of: datetime) -> DataFrame:
-    return fairness.weekly_model_impact(assessment.recommended(_conversion_facts(inputs, as_of)))
+    return fairness.weekly_model_impact(_recommended_facts(inputs, as_of))
 
 
 def _append_entries(commit: Commit, ledger: str, entries: DataFrame, as_of: datetime) -> None:
@@ -150,7 +150,9 @@ def fairness_scorecard(
     store, night = Store(spark, out_dir), f"{SCORECARD}-{to_utc(as_of).date()}"
     if not store.find(night):
         inputs = Inputs(spark, data_dir)
-        entries = assessment.scorecard(materialize(_conversion_facts(inputs, as_of)), inputs.recommendations)
+        facts = materialize(_recommended_facts(inputs, as_of))
+        purchases = assessment.purchase_facts(inputs.events, inputs.locations, as_of)
+        entries = assessment.scorecard(facts, purchases, inputs.recommendations)
         with store.commit(night) as commit:
             _append_entries(commit, SCORECARD, entries, as_of)
     return store.find(night).read(SCORECARD).drop("metric_id", "evaluated_at")
@@ -186,7 +188,7 @@ def quarterly_bias_audit(
     dated = past.withColumn("quarter_start", quarter_start("rec_timestamp"))
     facts, served = concurrently(
         spark,
-        lambda: materialize(assessment.recommended(_conversion_facts(inputs, as_of))),
+        lambda: materialize(_recommended_facts(inputs, as_of)),
         lambda: materialize(dated.select("rec_id", "user_id", "score", *MODEL_QUARTER).distinct()),
     )
     with Store(spark, out_dir).commit("bias-audit") as commit:

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant
-from fairfunnel.functions.formats import is_banned_feature, is_geographic_feature
+from fairfunnel.functions.formats import is_geographic_feature
 from fairfunnel.operators import geography, provenance, scoring
 from fairfunnel.plans.frames import concurrently
-from fairfunnel.plans.skew import Step
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import APPEND, REPLACE, Store
+from fairfunnel.sources.store import Store
+from fairfunnel.warehouse.provenance_tables import load_logs
 
-RECOMMENDATIONS, SNAPSHOTS = "recommendation_event", "ml_feature_snapshot"
 MODEL_FILE = "model.json"
 
 # Recommendations from this long before a run are scored; older ones are trained on.
@@ -78,25 +77,7 @@ def recommendation_log_load(
     quarantined, and are judged afresh by every load. Models that received geographic features are
     published as deployment blockers. Returns what became of each recommendation.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
-
-    def load(table: str, log: DataFrame, key: str, screen: Step) -> tuple[DataFrame, DataFrame]:
-        """Append the acceptable new rows; return the whole table and the refused rows."""
-        stored = store.read(table) if store.has(table) else log.limit(0)
-        new_rows = log.distinct().join(stored, key, "left_anti")
-        added, refused = commit.sift(screen(new_rows), table, f"quarantined_{table}", (APPEND, REPLACE))
-        return stored.unionByName(added), refused
-
-    with store.commit("recommendation-load") as commit:
-        screen = partial(provenance.screen_recommendations, models=inputs.models, catalogue=inputs.catalogue, as_of=as_of)
-        log = inputs.recommendations.withColumn("session_uuid", F.lower("session_uuid"))
-        loaded, rejected = load(RECOMMENDATIONS, log, "rec_id", screen)
-        screen = partial(provenance.screen_snapshots, loaded_recommendations=loaded)
-        kept, refused = load(SNAPSHOTS, inputs.features, "snapshot_id", screen)
-        geographic = refused.where(is_banned_feature("feature_name")).drop("reasons")
-        judged = loaded.withColumn("reasons", F.lit("")).unionByName(rejected)
-        commit.write_all(deployment_blockers=geography.feature_usage(geographic, judged), dim_model_version=inputs.models)
-    return provenance.load_outcomes(judged, kept.unionByName(geographic))
+    return load_logs(Inputs(spark, data_dir), Store(spark, out_dir), as_of)
 
 
 def replay_recommendations(

@@ -11,8 +11,10 @@ WITH cells AS (
         THEN cell::DECIMAL(30, 3) END AS number
     FROM cells
 )
-SELECT table_name, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_null,
-    round_even(10000 * n_null / n_rows, 0) / 100 AS pct_null, count(DISTINCT cell) AS n_unique,
+SELECT table_name, column_name, count(typed.column_name) AS n_rows, n_rows - count(cell) AS n_null,
+    if(n_rows = 0, 0, round_even(10000 * n_null / n_rows, 0) / 100) AS pct_null, count(DISTINCT cell) AS n_unique,
     min(number)::DOUBLE AS min_value, max(number)::DOUBLE AS max_value,
     round_even((sum(number) * 1000)::HUGEINT / (count(number) * 10), 0) / 100 AS mean_value
-FROM typed GROUP BY table_name, column_name
+FROM information_schema.columns LEFT JOIN typed USING (table_name, column_name)
+WHERE table_name IN ('ecommerce_events', 'user_location')
+GROUP BY table_name, column_name

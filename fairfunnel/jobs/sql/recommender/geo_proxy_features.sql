@@ -2,7 +2,7 @@
 -- uses: snapshots
 SELECT model_version_id, feature_name, count(*) AS n_pairs,
     if(count(DISTINCT number) > 1 AND count(DISTINCT share) > 1, corr(number, share), NULL) AS correlation,
-    coalesce(abs(correlation) >= 0.5, false) AS is_proxy
+    coalesce(round(abs(correlation), 12) >= 0.5, false) AS is_proxy
 FROM (SELECT *, try_cast(feature_value AS DOUBLE) AS number FROM snapshots)
 JOIN (SELECT DISTINCT * FROM recommendation_log) USING (rec_id)
 JOIN (SELECT user_id, max(pct_minority) AS share FROM user_location GROUP BY user_id) USING (user_id)

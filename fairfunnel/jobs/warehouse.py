@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import instant, seconds_between, week_start
 from fairfunnel.operators import dimensions, funnels, history
 from fairfunnel.operators.enrichment import distinct_users
-from fairfunnel.operators.facts import distinct_facts
+from fairfunnel.operators.facts import distinct_facts, first_deliveries, valid_deliveries
 from fairfunnel.plans.frames import count_tables, literal_frame
+from fairfunnel.plans.skew import in_one_shuffle
 from fairfunnel.policy import AS_OF, LATENESS
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.feeds import current_census
@@ -84,8 +85,9 @@ def build_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Build the session dimension, the parent of every fact."""
-    facts = distinct_facts(Inputs(spark, data_dir).events, as_of)
-    return _publish("dim_session", dimensions.sessions(facts), out_dir)
+    deliveries = valid_deliveries(Inputs(spark, data_dir).events, as_of)
+    sessions = in_one_shuffle(deliveries, ["session_uuid"], lambda rows: dimensions.sessions(first_deliveries(rows)))
+    return _publish("dim_session", sessions, out_dir)
 
 
 def build_address_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

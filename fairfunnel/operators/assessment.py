@@ -16,7 +16,7 @@ from fairfunnel.functions.conversion import (
 )
 from fairfunnel.operators.enrichment import user_cohorts, with_cohort
 from fairfunnel.operators.exposure import cohort_means, price_divergence
-from fairfunnel.operators.facts import distinct_facts, in_fact_terms
+from fairfunnel.operators.facts import FACT_COLUMNS, distinct_facts, first_deliveries, valid_deliveries
 from fairfunnel.operators.fairness import MODEL_WEEK, opportunity, weekly_model_impact
 from fairfunnel.operators.geography import ALLOWED
 from fairfunnel.operators.governance import DEPLOY_MODEL, is_recommender_join
@@ -41,18 +41,24 @@ FLOORS = {DISPARATE_IMPACT: DEPLOYMENT_THRESHOLD, EQUAL_OPPORTUNITY: DEPLOYMENT_
 CEILINGS = {EXPOSURE_DIVERGENCE: 0.10, EXPOSURE_RATIO: 1.15}
 
 
-def conversion_facts(
+def recommended_facts(
     events: DataFrame, recommendations: DataFrame, locations: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Located users' view and purchase facts, with ``is_high`` and any model that led to them."""
-    relevant = events.where(is_view_or_purchase())
-    attributed = attribute(distinct_facts(relevant, as_of), recommendations, "session_uuid", in_fact_terms(relevant))
-    return with_cohort(attributed.drop("rec_id", "rank", "lag_seconds"), locations)
+    """Located users' views and purchases that followed a recommendation, with ``is_high`` and the model.
+
+    Most events are of products that their session was never offered. All copies of a fact agree in
+    that, so those are dropped first and only the rest is deduplicated and put in time order.
+    """
+    offered = recommendations.select("product_id", F.lower("session_uuid").alias("session_uuid")).distinct()
+    deliveries = valid_deliveries(events.where(is_view_or_purchase()), as_of)
+    facts = first_deliveries(lookup(deliveries, offered, offered.columns, "left_semi")).select(*FACT_COLUMNS)
+    attributed = attribute(materialize(facts), recommendations, "session_uuid").where(F.isnotnull("rec_id"))
+    return with_cohort(attributed.select(*FACT_COLUMNS, "model_version_id"), locations)
 
 
-def recommended(facts: DataFrame) -> DataFrame:
-    """The :func:`conversion_facts` that followed a recommendation."""
-    return facts.where(F.isnotnull("model_version_id"))
+def purchase_facts(events: DataFrame, locations: DataFrame, as_of: datetime) -> DataFrame:
+    """All purchases of located users, recommended or not, with ``is_high``."""
+    return with_cohort(distinct_facts(events.where(F.col("event_type") == "purchase"), as_of), locations)
 
 
 def ledger_entries(metrics: DataFrame, metric_type: str) -> DataFrame:
@@ -70,13 +76,12 @@ def _viewed_price_ratio(facts: DataFrame, groups: tuple[str, ...]) -> DataFrame:
     return means.select(*groups, ratio("mean_high", "mean_low").alias("exposure_ratio"))
 
 
-def _weekly_opportunity(facts: DataFrame, recommendations: DataFrame) -> DataFrame:
+def _weekly_opportunity(purchases: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Hold each model to the purchases in the sessions that it served, recommended or not."""
     visit = ["user_id", "session_uuid"]
     served = recommendations.withColumn("session_uuid", F.lower("session_uuid"))
     bought = (
-        facts.where(F.col("event_type_code") == "purchase")
-        .groupBy(*visit, "product_id", "is_high")
+        purchases.groupBy(*visit, "product_id", "is_high")
         .agg(F.min("event_time").alias("bought_at"))
         .withColumn("week_start", week_start("bought_at"))
     )
@@ -84,15 +89,15 @@ def _weekly_opportunity(facts: DataFrame, recommendations: DataFrame) -> DataFra
     return opportunity(chances, served, [*visit, "product_id", "model_version_id"], MODEL_WEEK)
 
 
-def scorecard(facts: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Ledger entries of all four kinds per model and week, from stored :func:`conversion_facts`."""
-    weekly = recommended(facts).withColumns({"week_start": week_start("event_time"), "price": F.col("price_at_event")})
+def scorecard(facts: DataFrame, purchases: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Ledger entries of all four kinds per model and week, from stored :func:`recommended_facts`."""
+    weekly = facts.withColumns({"week_start": week_start("event_time"), "price": F.col("price_at_event")})
     views = weekly.where((F.col("event_type_code") == "view") & (F.col("price") > 0))
     measured = {
         DISPARATE_IMPACT: (weekly_model_impact(weekly), "metric_value"),
         EXPOSURE_DIVERGENCE: (price_divergence(views, MODEL_WEEK), "kl_divergence"),
         EXPOSURE_RATIO: (_viewed_price_ratio(weekly, MODEL_WEEK), "exposure_ratio"),
-        EQUAL_OPPORTUNITY: (_weekly_opportunity(facts, recommendations), "opportunity_ratio"),
+        EQUAL_OPPORTUNITY: (_weekly_opportunity(purchases, recommendations), "opportunity_ratio"),
     }
     return union_all(
         ledger_entries(table.select(*MODEL_WEEK, F.col(column).alias("metric_value")), metric_type)
@@ -102,7 +107,7 @@ def scorecard(facts: DataFrame, recommendations: DataFrame) -> DataFrame:
 
 def quarterly_outcomes(facts: DataFrame) -> DataFrame:
     """Per model and quarter: each cohort's selection rate, and how rates and viewed prices compare."""
-    dated = recommended(facts).withColumn("quarter_start", quarter_start("event_time"))
+    dated = facts.withColumn("quarter_start", quarter_start("event_time"))
     selection = dated.groupBy(*MODEL_QUARTER).agg(*cohort_counts("event_type_code"))
     return selection.join(_viewed_price_ratio(dated, MODEL_QUARTER), list(MODEL_QUARTER), "left").withColumns(
         {

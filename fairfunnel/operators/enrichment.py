@@ -86,6 +86,11 @@ def select_events(
     return events.select(*columns)
 
 
+def overlay_homes(locations: DataFrame) -> DataFrame:
+    """Each user's ``zip5`` according to the overlay; of several valid ones, the lowest."""
+    return locations.groupBy("user_id").agg(F.min(zip5("zip")).alias("zip5")).dropna()
+
+
 def main_counties(crosswalk: DataFrame) -> DataFrame:
     """Assign each ``zip`` to the county (``geoid``) that holds most of its homes."""
     preference = F.struct(F.isnull("res_ratio"), -F.col("res_ratio"), "geoid")
@@ -98,11 +103,10 @@ def county_activity(
 ) -> DataFrame:
     """Shoppers, their views and purchases, and consumer complaints per county.
 
-    A user with several ZIP codes lives in the lowest. Complaints count once per county, however
-    many pages repeat them.
+    Complaints count once per county, however many pages repeat them.
     """
     counties = main_counties(crosswalk)
-    homes = locations.dropna(subset="user_id").groupBy("user_id").agg(F.min(zip5("zip")).alias("zip"))
+    homes = overlay_homes(locations).withColumnRenamed("zip5", "zip")
     shopping = (
         homes.join(events.groupBy("user_id").agg(*step_counts()), "user_id", "left")
         .groupBy("zip")

@@ -14,7 +14,7 @@ from fairfunnel.functions.clock import week_start
 from fairfunnel.functions.cohorts import HIGH_TIER, LOW_TIER, TIERS
 from fairfunnel.functions.conversion import COHORT_COUNTS, cohort_counts, impact_ratio, is_view_or_purchase
 from fairfunnel.functions.formats import category_or_unmapped
-from fairfunnel.operators.enrichment import pair_with_locations, select_events, tier_weights, with_cohort
+from fairfunnel.operators.enrichment import select_events, tier_weights, with_cohort
 from fairfunnel.operators.funnels import ALL_CATEGORIES
 from fairfunnel.plans.quantiles import cumulate, discrete_quantile, interpolated_quantile, is_below_quantile
 from fairfunnel.plans.ranking import with_position
@@ -26,8 +26,8 @@ PRICE_BINS = 60
 OUTLIER_QUANTILE = 0.99
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# An estimated quantile is off by at most one part in this many of the views.
-_SKETCH_ACCURACY = 5_000
+# A sketch errs by one part in 5,000, and reading it at 1,000 places adds one part in 2,000.
+_SKETCH_ACCURACY, _SKETCH_POINTS = 5_000, 1_000
 
 
 def _priced_views(events: DataFrame) -> DataFrame:
@@ -114,14 +114,30 @@ def tier_histograms(
 def estimate_tier_quantiles(
     events: DataFrame, locations: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Approximate viewed-price percentiles per tier, from one pass with a mergeable sketch."""
-    pairs = pair_with_locations(_priced_views(events), locations).where(F.isnotnull("minority_tier"))
-    estimates = F.percentile_approx(cents("price"), [p / 100 for p in percentiles], _SKETCH_ACCURACY)
-    sketched = pairs.groupBy("minority_tier").agg(
-        F.count("*").alias("n_views"),
+    """Viewed-price percentiles per tier from one pass, each within 0.1% of the views of its place.
+
+    A view counts once per location row of its user, but sketches take no weights. Instead of
+    repeating views, those of each weight are sketched apart and read off as equally heavy points.
+    """
+    places = F.expr(f"array{tuple((point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS))}")
+    points = (
+        lookup(_priced_views(events), tier_weights(locations), ["user_id"], "inner")
+        .unpivot("price", list(TIERS), "minority_tier", "weight")
+        .where(F.col("weight") > 0)
+        .groupBy("minority_tier", "weight")
+        .agg(F.sum("weight").alias("n"), F.percentile_approx(cents("price"), places, _SKETCH_ACCURACY).alias("cents"))
+        .withColumn("cents", F.explode("cents"))
+    )
+    tier = Window.partitionBy("minority_tier")
+    cumulated = points.withColumns(
+        {"n_through": F.sum("n").over(tier.orderBy("cents")), "n_total": F.sum("n").over(tier)}
+    )
+    estimates = F.array(*(discrete_quantile("cents", percentile / 100) for percentile in percentiles))
+    per_tier = cumulated.groupBy("minority_tier").agg(
+        whole_quotient(F.sum("n"), F.lit(_SKETCH_POINTS)).alias("n_views"),
         F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"),
     )
-    return sketched.select("*", F.explode("estimates").alias("percentile", "cents")).select(
+    return per_tier.select("*", F.explode("estimates").alias("percentile", "cents")).select(
         "minority_tier",
         "percentile",
         "n_views",

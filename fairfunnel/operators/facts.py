@@ -1,6 +1,6 @@
 """Turn raw events into facts: valid, counted once, and free of product attributes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,8 @@ from fairfunnel.functions.clock import utc_day
 from fairfunnel.functions.hashing import event_hash
 from fairfunnel.functions.validation import all_of, event_requirements
 from fairfunnel.plans.layout import CELL, DAY, cluster_by_day
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.ranking import first_per_key
+from fairfunnel.plans.skew import hot_key_rows, lookup, route_by_load
 
 FACT_KEY = ("event_time", "session_uuid", "product_id", "event_type_code")
 FACT_COLUMNS = ("event_time", "event_type_code", "user_id", "session_uuid", "product_id", "price_at_event")
@@ -38,28 +39,39 @@ def in_event_terms(facts: DataFrame) -> DataFrame:
     return facts.withColumnsRenamed({fact_name: name for name, fact_name in FACT_NAMES.items()})
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per fact key: the first received, then the lowest user, then the lowest price."""
-    first = F.min(F.struct("received_at", "user_id", "price_at_event")).alias("first")
-    return deliveries.groupBy(*FACT_KEY).agg(first).select("*", "first.*").select(*FACT_COLUMNS)
+def valid_deliveries(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Every delivery of a fact in a raw log, copies included."""
+    return in_fact_terms(events.where(is_valid_event(as_of)))
+
+
+def first_deliveries(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per fact key: the first received, then the lowest user, then the lowest price.
+
+    ``within`` may name columns that follow from the key and by which the rows are already clustered.
+    """
+    return first_per_key(deliveries, [*within, *FACT_KEY], ["received_at", "user_id", "price_at_event"])
 
 
 def distinct_facts(events: DataFrame, as_of: datetime) -> DataFrame:
     """The facts in a raw log. Copies are only chosen among valid events."""
-    return first_deliveries(in_fact_terms(events.where(is_valid_event(as_of))))
+    return first_deliveries(valid_deliveries(events, as_of)).select(*FACT_COLUMNS)
+
 
+def keyed_facts(deliveries: DataFrame, days: Mapping[date, int], load_number: int = 0) -> DataFrame:
+    """The first deliveries with ``event_id`` and ``event_hash``, clustered for writing by day.
 
-def with_fact_keys(facts: DataFrame, days: Mapping[date, int], load_number: int = 0) -> DataFrame:
-    """Prepend ``event_id`` and ``event_hash``, and cluster the facts for writing by day.
+    One shuffle and one sort serve deduplication, numbering and layout. Only a flood of copies, which
+    shows as a hot instant, is thinned out beforehand.
 
     The id is the load, the file within it and the row within that. It is unique by construction,
-    which a 64-bit hash is not at this size, and it comes free with the shuffle that the layout needs
-    anyway. The hash is the same whichever load stores a fact.
+    which a 64-bit hash is not at this size. The hash is the same whichever load stores a fact.
     """
+    if sum(days.values()) > hot_key_rows(deliveries.sparkSession):
+        deliveries = route_by_load(deliveries, ["event_time"], ordinary=lambda rows: rows, hot=first_deliveries)
+    facts = first_deliveries(cluster_by_day(deliveries, "event_time", FACT_KEY, days), within=[DAY, CELL])
     row = F.row_number().over(Window.partitionBy(DAY, CELL).orderBy(*FACT_KEY))
     file = F.col(CELL).cast("bigint") + (load_number << _CELL_BITS)
-    clustered = cluster_by_day(facts, "event_time", FACT_KEY, days)
-    numbered = clustered.withColumn("event_id", F.shiftleft(file, _ROW_BITS) + row)
+    numbered = facts.withColumn("event_id", F.shiftleft(file, _ROW_BITS) + row)
     return numbered.select("event_id", event_hash(*FACT_KEY).alias("event_hash"), *FACT_COLUMNS, DAY)
 
 

@@ -13,11 +13,10 @@ from fairfunnel.functions.cohorts import TIERS
 from fairfunnel.functions.conversion import STEPS, step_counts
 from fairfunnel.functions.formats import category_ancestry, category_or_unmapped
 from fairfunnel.functions.validation import all_present
-from fairfunnel.operators.duplicates import BURST_KEY, starts_burst
+from fairfunnel.operators.duplicates import repeats, starts_burst
 from fairfunnel.operators.enrichment import tier_weights
 from fairfunnel.plans.skew import lookup, route_by_load
-from fairfunnel.plans.timeline import as_of_join, with_previous_time
-from fairfunnel.schemas import EVENT_COLUMNS
+from fairfunnel.plans.timeline import as_of_join
 
 ALL_CATEGORIES = "(all)"
 
@@ -101,23 +100,19 @@ def session_funnels(events: DataFrame) -> DataFrame:
 
 def duplicate_inflation(events: DataFrame) -> DataFrame:
     """The funnel at three stages: ``raw``, without exact copies, and also without double fires."""
-    distinct = (
-        events.where(F.col("event_type").isin(*STEPS.values()))
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.count("*").alias("n_copies"))
-        .select(*BURST_KEY, "event_time", "n_copies")
-    )
-    worth = {"raw": F.col("n_copies"), "deduplicated": F.lit(1), "debounced": starts_burst().cast("int")}
-    stages = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            *(total(n, F.col("event_type") == kind).alias(step) for step, kind in STEPS.items()),
-        )
-        for stage, n in worth.items()
-    ]
-    ordered = with_previous_time(distinct, BURST_KEY, "event_time", measure_on=events)
-    counts = ordered.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
-    return counts.withColumns(
+    kind, is_original = F.col("event_type"), ~F.col("is_copy")
+    counted = {
+        "raw": F.lit(True),
+        "deduplicated": is_original,
+        "debounced": is_original & starts_burst(F.col("gap_seconds")),
+    }
+
+    def funnel(stage: str) -> Column:
+        steps = (F.count_if(counted[stage] & (kind == step)).alias(name) for name, step in STEPS.items())
+        return F.struct(F.lit(stage).alias("stage"), *steps)
+
+    stages = repeats(events.where(kind.isin(*STEPS.values()))).agg(F.array(*map(funnel, counted)).alias("stages"))
+    return stages.select(F.inline("stages")).withColumns(
         {"view_to_cart": ratio("carts", "views"), "view_to_purchase": ratio("purchases", "views")}
     )
 

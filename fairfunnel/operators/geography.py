@@ -68,9 +68,11 @@ def proxy_features(
     both_vary = (F.min("value") < F.max("value")) & (F.min("share") < F.max("share"))
     spread = F.stddev_pop("value") * F.stddev_pop("share")
     pearson = F.when(both_vary, F.try_divide(F.covar_pop("value", "share"), spread))
+    # The last digits depend on the order of summation, and must not decide a case on the threshold.
+    strength = F.round(F.abs("correlation"), 12)
     return (
         lookup(numbers, located, ["rec_id"], "inner")
         .groupBy(*groups, "feature_name")
         .agg(F.count("*").alias("n_pairs"), pearson.alias("correlation"))
-        .withColumn("is_proxy", holds(F.abs("correlation") >= PROXY_CORRELATION))
+        .withColumn("is_proxy", holds(strength >= PROXY_CORRELATION))
     )

@@ -74,10 +74,15 @@ class Subjects:
         theirs = lookup(recommendations.select("rec_id", "user_id"), self.requests, ["user_id"], "left_semi")
         self._recommendations = materialize(theirs.distinct())
 
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        if "user_id" in rows.columns:
-            return lookup(rows, self.requests.select("user_id"), ["user_id"], how)
-        return lookup(rows, self._recommendations, ["rec_id"], how)
+    def _keys_in(self, table: DataFrame) -> tuple[str, DataFrame]:
+        """The column by which the subjects are found in a table, and their values of it."""
+        if "user_id" in table.columns:
+            return "user_id", self.requests.select("user_id")
+        return "rec_id", self._recommendations
+
+    def _match(self, table: DataFrame, how: str) -> DataFrame:
+        key, theirs = self._keys_in(table)
+        return lookup(table, theirs, [key], how)
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """The rows of a table that belong to the subjects, each with its ``user_id``."""
@@ -89,7 +94,9 @@ class Subjects:
 
     def tally(self, table: DataFrame) -> tuple[int, int]:
         """The number of rows in a table, and how many of them belong to the subjects."""
-        return table.count(), self.rows_in(table).count()
+        key, theirs = self._keys_in(table)
+        per_key = table.groupBy(key).count().join(theirs.select(key, F.lit(True).alias("_theirs")), key, "left")
+        return tuple(per_key.agg(total("count"), total("count", F.col("_theirs"))).first())
 
     def records(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Every row that the tables hold about the subjects, as ``user_id, table_name, record``."""

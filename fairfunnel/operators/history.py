@@ -44,10 +44,16 @@ ADDRESS = Tracked(key="user_id", time="changed_at", value="zip5", precedence="ch
 PRICE = Tracked(key="product_id", time="event_time", value="price", precedence="price")
 
 
-def address_history(stated_addresses: DataFrame) -> DataFrame:
-    """One keyed row per stay at an address. Moving away and back gives a new row."""
-    stays = ADDRESS.intervals(stated_addresses).withColumn("is_current", F.isnull("valid_to"))
-    return with_surrogate_key(stays, "address_id", ["user_id", "valid_from"])
+def address_history(stated_addresses: DataFrame, other_homes: DataFrame | None = None) -> DataFrame:
+    """One keyed row per stay at an address. Moving away and back gives a new row.
+
+    ``other_homes`` may add one open-ended ``user_id, zip5, valid_from`` for users who stated none.
+    """
+    stays = ADDRESS.intervals(stated_addresses)
+    if other_homes is not None:
+        stays = stays.unionByName(other_homes, allowMissingColumns=True)
+    current = stays.withColumn("is_current", F.isnull("valid_to"))
+    return with_surrogate_key(current, "address_id", ["user_id", "valid_from"])
 
 
 def offered_prices(events: DataFrame) -> DataFrame:

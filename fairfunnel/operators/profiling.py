@@ -1,13 +1,14 @@
 """Describe a table: size, completeness, cardinality, range and frequent values."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairfunnel.functions.arithmetic import rounded_ratio
+from fairfunnel.functions.arithmetic import rounded_ratio, total
 from fairfunnel.functions.clock import week_start
+from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.ranking import with_position
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
@@ -24,57 +25,54 @@ def overview(events: DataFrame) -> DataFrame:
     )
 
 
-def _per_column(table: DataFrame, measure: Callable[[Column, T.DataType], list[Column]]) -> DataFrame:
-    """Measure all columns in one aggregation, and return a row for each. NaN counts as null."""
-
-    def row(field: T.StructField) -> Column:
-        value = table[f"`{field.name}`"]
-        if isinstance(field.dataType, _FLOATING):
-            value = F.when(~F.isnan(value), value)
-        return F.struct(F.lit(field.name).alias("column_name"), *measure(value, field.dataType))
-
-    return table.agg(F.array(*map(row, table.schema)).alias("columns")).select(F.inline("columns"))
-
-
-def _totals(value: Column, kind: T.DataType) -> list[Column]:
-    nothing = F.lit(None).cast("int")
-    number = value if isinstance(kind, T.NumericType) else nothing
-    exact, floating = (nothing, number) if isinstance(kind, _FLOATING) else (number, nothing)
-    summand = exact if isinstance(kind, T.DecimalType) else exact.cast("decimal(20,0)")
-    return [
-        F.lit(kind.simpleString()).alias("dtype"),
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n_values"),
-        F.min(number).cast("double").alias("min_value"),
-        F.max(number).cast("double").alias("max_value"),
-        F.sum(summand).cast("decimal(38,4)").alias("exact_sum"),
-        F.avg(floating).alias("floating_mean"),
-    ]
+def _value_tally(table: DataFrame, field: T.StructField) -> DataFrame:
+    """One row per distinct value of a column, in terms that are the same for every type."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, _FLOATING):
+        value = F.when(~F.isnan(value), value)
+    tally = table.groupBy(value.alias("value")).count()
+    measures = {"column_name": F.lit(field.name), "is_null": F.isnull("value")}
+    if isinstance(field.dataType, T.NumericType):
+        measures["number"] = F.col("value").cast("double")
+        if not isinstance(field.dataType, _FLOATING):
+            exact = F.col("value") * F.col("count").cast("decimal(15,0)")
+            measures["exact_sum"] = exact.cast("decimal(38,4)")
+    return tally.withColumns(measures).drop("value")
 
 
 def profile(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column: nulls, exact distinct values and, for numbers, range and mean.
 
-    The distinct counts get a pass of their own. Mixed with the other measures, every distinct value
-    would carry all their running totals through the shuffle.
+    Each column is read once and on its own, and all measures follow from the counts of its values.
+    NaN counts as null.
     """
-    cardinalities = _per_column(table, lambda value, _: [F.count_distinct(value).alias("n_unique")])
-    n_null = F.col("n_rows") - F.col("n_values")
-    return (
-        _per_column(table, _totals)
-        .join(cardinalities, "column_name")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "dtype",
-            "n_rows",
-            n_null.alias("n_null"),
-            F.coalesce(rounded_ratio(n_null * 100, "n_rows", 2), F.lit(0.0)).alias("pct_null"),
-            "n_unique",
-            "min_value",
-            "max_value",
-            F.coalesce(rounded_ratio("exact_sum", "n_values", 2), F.bround("floating_mean", 2)).alias("mean_value"),
-        )
+    names = [(name, None, None) for name in table.columns]
+    columns = literal_frame(table.sparkSession, names, "column_name string, number double, exact_sum decimal(38,4)")
+    for field in table.schema:
+        columns = columns.unionByName(_value_tally(table, field), allowMissingColumns=True)
+    is_null, n_values = F.col("is_null"), F.col("n_rows") - F.col("n_null")
+    totals = columns.groupBy("column_name").agg(
+        total("count").alias("n_rows"),
+        total("count", is_null).alias("n_null"),
+        F.count_if(~is_null).alias("n_unique"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.sum("exact_sum").alias("exact_sum"),
+        F.sum(F.col("number") * F.col("count")).alias("floating_sum"),
+    )
+    dtypes = F.create_map(*(F.lit(part) for name_and_type in table.dtypes for part in name_and_type))
+    floating_mean = F.bround(F.try_divide("floating_sum", n_values), 2)
+    return totals.select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        dtypes[F.col("column_name")].alias("dtype"),
+        "n_rows",
+        "n_null",
+        F.coalesce(rounded_ratio(F.col("n_null") * 100, "n_rows", 2), F.lit(0.0)).alias("pct_null"),
+        "n_unique",
+        "min_value",
+        "max_value",
+        F.coalesce(rounded_ratio("exact_sum", n_values, 2), floating_mean).alias("mean_value"),
     )
 
 

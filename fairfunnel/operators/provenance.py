@@ -25,20 +25,12 @@ LIST_KEY = ("rec_timestamp", "user_id", "session_uuid", "model_version_id")
 _OCCASION = ("user_id", "product_id", "_session")
 
 
-def attribute(
-    events: DataFrame,
-    recommendations: DataFrame,
-    session: str = "user_session",
-    measure_on: DataFrame | None = None,
-) -> DataFrame:
+def attribute(events: DataFrame, recommendations: DataFrame, session: str = "user_session") -> DataFrame:
     """Add the latest recommendation of the same product to the same user in the same session.
 
-    It must be at or before the event, and ties go to the highest ``rec_id``. Every event is kept
-    once. ``measure_on`` may be a cheaper frame with the events' columns, to find hot keys in.
+    It must be at or before the event, and ties go to the highest ``rec_id``. Every event is kept once.
     """
     offers = recommendations.withColumn("_session", session_key("session_uuid"))
-    if measure_on is not None:
-        measure_on = measure_on.withColumn("_session", session_key(session))
     matched = as_of_join(
         events.withColumn("_session", session_key(session)),
         offers.select(*_OCCASION, "rec_timestamp", "rec_id", "model_version_id", "rank"),
@@ -46,7 +38,6 @@ def attribute(
         "event_time",
         "rec_timestamp",
         precedence=["rec_id"],
-        measure_on=measure_on,
     )
     lag = seconds_between("rec_timestamp", "event_time").alias("lag_seconds")
     return matched.select(*events.columns, "rec_id", "model_version_id", "rank", lag)

@@ -11,12 +11,11 @@ from fairfunnel.functions.arithmetic import rounded_ratio, total
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.formats import matches
 from fairfunnel.functions.validation import holds
-from fairfunnel.operators.duplicates import BURST_KEY, with_gaps
+from fairfunnel.operators.duplicates import repeats
 from fairfunnel.operators.fairness import paired_activity, with_impact_verdict
 from fairfunnel.plans.frames import literal_frame, union_all
 from fairfunnel.plans.skew import lookup
-from fairfunnel.policy import EVENT_TYPES, FOUR_FIFTHS, SEVERITIES
-from fairfunnel.schemas import EVENT_COLUMNS
+from fairfunnel.policy import EVENT_TYPES, FOUR_FIFTHS, NEAR_DUPLICATE_SECONDS, SEVERITIES
 from fairfunnel.sources.scratch import materialize
 
 # A dotted code of any depth from two; possessive, so that a very long one needs no deep recursion.
@@ -177,10 +176,8 @@ def value_findings(events: DataFrame, as_of: datetime) -> DataFrame:
 
 def repeat_findings(events: DataFrame) -> DataFrame:
     """Surplus exact copies, and events under a second after a like one."""
-    copies = events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("n"))
-    gaps = with_gaps(events.select(*BURST_KEY, "event_time"))
-    exact = _tally(copies, {"exact_duplicates": (total(F.col("n") - 1), total("n"))})
-    return exact.unionByName(_tally(gaps, {"near_duplicates": (F.count_if("near_duplicate"), F.count("*"))}))
+    faults = {"exact_duplicates": F.col("is_copy"), "near_duplicates": F.col("gap_seconds") < NEAR_DUPLICATE_SECONDS}
+    return _tally(repeats(events), {check: (F.count_if(fault), F.count("*")) for check, fault in faults.items()})
 
 
 def conflict_findings(events: DataFrame) -> DataFrame:

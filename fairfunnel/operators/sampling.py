@@ -51,7 +51,8 @@ def share_of(n_rows: int, share: float) -> int:
 
 def add_replays(events: DataFrame, share: float = REPLAY_SHARE, seed: int = REPLAY_SEED) -> DataFrame:
     """All events, plus a second delivery of an exact share of them marked ``is_replay``."""
-    replays = sample_exactly(events, share_of(events.count(), share), seed)
+    n_rows = events.count()
+    replays = sample_exactly(events, n_rows, share_of(n_rows, share), seed)
     originals = events.withColumn("is_replay", F.lit(False))
     return originals.unionByName(replays.withColumn("is_replay", F.lit(True)))
 
@@ -59,7 +60,7 @@ def add_replays(events: DataFrame, share: float = REPLAY_SHARE, seed: int = REPL
 def add_defects(events: DataFrame, defects: Sequence[Defect] = DEFECTS, seed: int = SEED) -> DataFrame:
     """Plant each defect in an exact, independently drawn share of the events."""
     n_rows = events.count()
-    damaged = flag_exactly(events, {defect.flag: share_of(n_rows, defect.share) for defect in defects}, seed)
+    damaged = flag_exactly(events, n_rows, {defect.flag: share_of(n_rows, defect.share) for defect in defects}, seed)
     for defect in defects:
         value = F.lit(defect.value).cast(events.schema[defect.column].dataType)
         planted = F.when(F.col(defect.flag), value).otherwise(F.col(defect.column))

@@ -4,25 +4,34 @@
 numbering identical rows first lets each copy draw on its own.
 """
 
-from collections.abc import Mapping, Sequence
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, restrict
+from fairfunnel.functions.arithmetic import whole_quotient
+from fairfunnel.functions.hashing import fingerprint
+from fairfunnel.plans.skew import restrict
 from fairfunnel.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 50_000
+CELLS_PER_PASS = 2**16
+
+# How far from its expected place a cutoff is first looked for, in standard deviations.
+SEARCH_MARGIN = 5
+
 _DRAW_BITS = 60
-_BITS_PER_PASS = 12
+_N_DRAWS = 2**_DRAW_BITS
 _FINGERPRINT = ("_print_a", "_print_b")
 
 
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
-    """Add 128 bits that identify a row's content. The hash skips nulls, hence the flags."""
-    content = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
-    return rows.withColumns({half: F.xxhash64(F.lit(half), *content) for half in _FINGERPRINT})
+    """Add 128 bits that identify a row's content."""
+    return rows.withColumns({half: fingerprint(rows.columns, salt=half) for half in _FINGERPRINT})
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:
@@ -48,6 +57,11 @@ def with_tickets(rows: DataFrame) -> DataFrame:
     return _number_copies(_with_fingerprint(rows))
 
 
+def _tickets_only(rows: DataFrame) -> DataFrame:
+    """The tickets without their rows, which makes for a far narrower shuffle."""
+    return _number_copies(_with_fingerprint(rows).select(*_FINGERPRINT))
+
+
 def draw(seed: int, purpose: str) -> Column:
     """A uniform 60-bit number for a row with a ticket. Different purposes are independent."""
     bits = F.xxhash64(F.lit(seed), F.lit(purpose), *_FINGERPRINT, "_copy")
@@ -59,79 +73,79 @@ def uniform(seed: int, purpose: str) -> Column:
     return F.shiftright(draw(seed, purpose), _DRAW_BITS - 53) / 2.0**53
 
 
-@dataclass
-class _CutoffSearch:
-    """The cutoff lies ``wanted`` draws into a range of ``in_doubt`` draws, ``2**bits`` wide from ``start``."""
+@dataclass(frozen=True)
+class _Range:
+    """The draws from ``low`` to ``high``, among which the ``place``-th lowest is looked for."""
 
-    wanted: int
-    in_doubt: int
-    start: int = 0
-    bits: int = _DRAW_BITS
+    place: int
+    low: int
+    high: int
 
-    @property
-    def cell_bits(self) -> int:
-        """The width of the cells that the next pass counts: single draws once there are few."""
-        if self.in_doubt <= 1 << _BITS_PER_PASS:
-            return 0
-        return max(0, self.bits - min(_BITS_PER_PASS, self.in_doubt.bit_length() // 2))
+    @classmethod
+    def likely(cls, place: int, n_rows: int) -> _Range:
+        margin = math.ceil(SEARCH_MARGIN * (math.sqrt(place) + SEARCH_MARGIN))
+        low, high = (_N_DRAWS * count // n_rows for count in (place - margin, place + margin))
+        return cls(place, max(low, 0), min(high, _N_DRAWS))
 
     def cell_of(self, drawn: Column) -> Column:
-        in_range = F.shiftright(drawn, self.bits) == self.start >> self.bits
-        return F.when(in_range, F.shiftright(drawn, self.cell_bits))
-
-    def narrow(self, cell_counts: Sequence[tuple[int, int]]) -> None:
-        if self.bits == 0:
-            raise ValueError("two rows have the same draw at the cutoff; use another seed")
-        self.bits = self.cell_bits
-        for cell, count in sorted(cell_counts):
-            self.start, self.in_doubt = cell << self.bits, count
-            if count > self.wanted:
-                return
-            self.wanted -= count
-        self.start, self.wanted = self.start + (1 << self.bits), 0
-
-
-def _cutoffs(tickets: DataFrame, sizes: Mapping[str, int], seed: int) -> dict[str, int]:
-    """For each purpose, a number that exactly the wanted count of draws falls below.
-
-    Each pass counts the draws in at most 4,096 cells of the range still in doubt and moves into one
-    of them, so a trillion rows need four passes and no sort.
+        """Equal cells within the range, and one on either side of it."""
+        inside = whole_quotient(drawn - self.low, F.lit((self.high - self.low) // CELLS_PER_PASS + 1))
+        return F.when(drawn < self.low, -1).when(drawn > self.high, CELLS_PER_PASS).otherwise(inside)
+
+    def narrowed(self, cells: Iterable[tuple[int, int, int]]) -> _Range:
+        """The range that is left, given each cell's lowest draw, highest draw and count."""
+        passed = 0
+        for lowest, highest, count in sorted(cells):
+            if passed + count >= self.place:
+                is_first, is_last = passed + 1 == self.place, passed + count == self.place
+                return _Range(self.place, highest if is_last else lowest, lowest if is_first else highest)
+            passed += count
+        raise ValueError(f"cannot draw {self.place} of {passed} rows")
+
+
+def _cutoffs(tickets: DataFrame, searches: Mapping[str, _Range], seed: int) -> dict[str, int]:
+    """For each purpose, the draw at the wanted place, found by counting and without a sort.
+
+    One pass settles samples of up to some ten million rows, and two settle any size.
     """
-    n_tickets = tickets.count()
-    searches = {purpose: _CutoffSearch(size, n_tickets) for purpose, size in sizes.items()}
-    while pending := {purpose: search for purpose, search in searches.items() if search.wanted}:
-        cells = F.array(*(search.cell_of(draw(seed, purpose)) for purpose, search in pending.items()))
-        in_doubt = tickets.select(F.posexplode(cells).alias("search", "cell")).where(F.isnotnull("cell"))
-        counts = in_doubt.groupBy("search", "cell").count().collect()
-        for number, search in enumerate(pending.values()):
-            search.narrow([(cell, n) for owner, cell, n in counts if owner == number])
-    return {purpose: search.start for purpose, search in searches.items()}
-
-
-def _stored_tickets(rows: DataFrame) -> DataFrame:
-    """The tickets alone, which are far narrower than the rows and are read several times."""
-    return materialize(_number_copies(_with_fingerprint(rows).select(*_FINGERPRINT)))
-
-
-def flag_exactly(rows: DataFrame, sizes: Mapping[str, int], seed: int) -> DataFrame:
-    """Add one independent flag per name in ``sizes``, true on exactly that many random rows."""
-    cutoffs = _cutoffs(_stored_tickets(rows), sizes, seed)
-    flags = [(draw(seed, name) < cutoff).alias(name) for name, cutoff in cutoffs.items()]
+    found = {}
+    while searches:
+        draws = F.posexplode(F.array(*(draw(seed, purpose) for purpose in searches))).alias("search", "draw")
+        cells = F.array(*(search.cell_of(F.col("draw")) for search in searches.values()))
+        by_cell = tickets.select(draws).groupBy("search", F.get(cells, "search"))
+        counts = by_cell.agg(F.min("draw"), F.max("draw"), F.count("*")).collect()
+        narrowed = {
+            purpose: search.narrowed(row[2:] for row in counts if row[0] == number)
+            for number, (purpose, search) in enumerate(searches.items())
+        }
+        found |= {purpose: search.low for purpose, search in narrowed.items() if search.low == search.high}
+        searches = {purpose: search for purpose, search in narrowed.items() if purpose not in found}
+    return found
+
+
+def flag_exactly(rows: DataFrame, n_rows: int, sizes: Mapping[str, int], seed: int) -> DataFrame:
+    """Add one independent flag per name in ``sizes``, true on exactly that many of the ``n_rows``."""
+    searches = {name: _Range.likely(size, n_rows) for name, size in sizes.items() if size}
+    cutoffs = _cutoffs(_tickets_only(rows), searches, seed)
+    flags = [(draw(seed, name) <= cutoffs.get(name, -1)).alias(name) for name in sizes]
     return with_tickets(rows).select(*rows.columns, *flags)
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows without replacement, or all if there are fewer.
+def sample_exactly(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
+    """A uniform sample of exactly ``size`` of the ``n_rows`` without replacement, or all if fewer.
 
-    A small sample is picked out by fingerprint, so the full rows of the table are never shuffled.
+    The sample is picked out by fingerprint, so a small one never shuffles the table's full rows.
     """
     if size < 0:
         raise ValueError(f"a sample cannot have {size} rows")
-    if size >= rows.count():
+    if size >= n_rows:
         return rows
-    tickets = _stored_tickets(rows)
-    chosen = draw(seed, "sample") < _cutoffs(tickets, {"sample": size}, seed)["sample"]
-    candidates = _with_fingerprint(rows)
-    if size <= MAX_BROADCAST_KEYS:
-        candidates = restrict(candidates, tickets.where(chosen).select(*_FINGERPRINT), size)
+    if size == 0:
+        return rows.limit(0)
+    search, drawn, tickets = _Range.likely(size, n_rows), draw(seed, "sample"), _tickets_only(rows)
+    shortlist = materialize(tickets.where(drawn <= search.high))
+    if shortlist.count() >= size:
+        tickets = shortlist
+    chosen = drawn <= _cutoffs(tickets, {"sample": search}, seed)["sample"]
+    candidates = restrict(_with_fingerprint(rows), tickets.where(chosen).select(*_FINGERPRINT), size)
     return _number_copies(candidates).where(chosen).select(*rows.columns)

@@ -12,11 +12,18 @@ _CELL_BITS = 28
 _RANK_BITS = 14
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The row of each key that comes first in ``order``.
+
+    Spark applies the limit before the shuffle too, so each task forwards just one row of a hot key.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is highest in ``order``. Each task forwards one row per key."""
-    candidate = F.struct(*order, *rows.drop(*keys, *order).columns)
-    latest = rows.groupBy(*keys).agg(F.max(candidate).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    """The row of each key that is highest in ``order``."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def most_frequent(counts: DataFrame, key: str, value: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
@@ -41,36 +41,53 @@ def restrict(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def exclude(rows: DataFrame, keys: DataFrame, suspects: Column, n_suspects: int) -> DataFrame:
+    """The rows that match none of many distinct ``keys``, given that only ``suspects`` can match.
+
+    A few suspects are sent to where the keys are, and no more keys than that can come back.
+    Otherwise they meet in a shuffle, which the other rows are spared.
+    """
+    if n_suspects <= MAX_BROADCAST_KEYS:
+        matched = restrict(keys, rows.where(suspects).select(*keys.columns), n_suspects)
+        return rows.join(F.broadcast(matched), keys.columns, "left_anti").select(*rows.columns)
+    return rows.where(~suspects).unionByName(lookup(rows.where(suspects), keys, keys.columns, "left_anti"))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never treated as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate that covers every key with more rows than a shuffle partition should hold.
 
     Rows are counted per hash cell instead of per key, so almost nothing is shuffled and the size
     of the answer is fixed by the partition count. Returns None when no key is hot.
     """
-    conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = F.pmod(F.xxhash64(*keys), F.lit(partitions * _CELLS_PER_PARTITION))
     loads = dict(rows.groupBy(cell).count().collect())
     fair_share = sum(loads.values()) / partitions
-    limit = max(fair_share, int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))))
+    limit = max(fair_share, hot_key_rows(rows.sparkSession))
     hot_cells = sorted(number for number, load in loads.items() if load > limit)
     return cell.isin(hot_cells) if hot_cells else None
 
 
-def route_by_load(
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    ordinary: Step,
-    hot: Step,
-    measure_on: DataFrame | None = None,
-) -> DataFrame:
+def route_by_load(rows: DataFrame, keys: Sequence[str], *, ordinary: Step, hot: Step) -> DataFrame:
     """Give ordinary keys a cheap plan, and hot keys one that spreads each over many tasks.
 
-    Both steps must compute the same result, so the routing only affects speed. ``measure_on`` can
-    name a cheaper frame with about the same keys, such as the raw log behind deduplicated rows.
+    Both steps must compute the same result, so the routing only affects speed. The keys are read
+    once more to find the hot ones, so ``rows`` should be stored or cheap.
     """
-    is_hot = hot_key_filter(rows if measure_on is None else measure_on, keys)
+    is_hot = hot_key_filter(rows, keys)
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def in_one_shuffle(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    """Run a step whose groupings all include ``keys``, shuffling ordinary keys only once.
+
+    Hot keys are not gathered; each grouping then reduces them before a shuffle of its own.
+    """
+    return route_by_load(rows, keys, ordinary=lambda part: step(part.repartition(*keys)), hot=step)

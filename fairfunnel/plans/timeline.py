@@ -51,30 +51,25 @@ def _sliced_lag(
     return rows.drop("_origin", "_edge")
 
 
-def with_previous_time(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    ties: Sequence[str] = (),
-    measure_on: DataFrame | None = None,
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = (), carry: str | None = None
 ) -> DataFrame:
-    """Add ``previous_time``: the time of the key's row before, ordered by ``time`` then ``ties``.
+    """Add ``previous``: the time, or else the column ``carry``, of the row before within its key.
 
-    It is null for a key's first row and for rows with a null key or time, which precede nothing.
+    Rows are ordered by ``time`` and then ``ties``, which must put equal values of ``carry`` next to
+    each other. Null keys are keys like any other.
     """
-    order = [F.asc_nulls_first(time), *map(F.asc_nulls_last, ties)]
+    order, carried = [F.asc_nulls_first(time), *map(F.asc_nulls_last, ties)], carry or time
 
     def in_one_window(part: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        return part.withColumn("previous_time", F.lag(time).over(in_order))
+        return part.withColumn("previous", F.lag(carried).over(Window.partitionBy(*keys).orderBy(*order)))
 
     def in_slices(part: DataFrame) -> DataFrame:
         # The first level thins out a flood of copies, which no time slice could divide.
-        levels = [[F.col(time), F.col("_origin")], [period_number(time, SLICE_SECONDS)]]
-        return _sliced_lag(part, keys, order, levels, time, "previous_time")
+        levels = [[F.col(carried), F.col("_origin")], [period_number(time, SLICE_SECONDS)]]
+        return _sliced_lag(part, keys, order, levels, carried, "previous")
 
-    ordered = route_by_load(rows, keys, ordinary=in_one_window, hot=in_slices, measure_on=measure_on)
-    return ordered.withColumn("previous_time", F.when(all_present(*keys), F.col("previous_time")))
+    return route_by_load(rows, keys, ordinary=in_one_window, hot=in_slices)
 
 
 def value_runs(
@@ -115,14 +110,12 @@ def as_of_join(
     entry_time: str,
     *,
     precedence: Sequence[str] = (),
-    measure_on: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of its key's latest entry at or before the row's ``time``.
 
     Entries at one instant are decided by the highest ``precedence``. Every row is kept exactly
     once; nulls never match. The two sides are merged in time order rather than paired, so the cost
-    is their sum and not their product. ``measure_on`` may stand in for ``rows`` when hot keys are
-    looked for.
+    is their sum and not their product.
     """
     leading = [entry_time, *precedence]
     entry = F.struct(*leading, *entries.drop(*keys, *leading).columns)
@@ -149,11 +142,7 @@ def as_of_join(
         return lookup(part.where(is_row), _fill_forward(instants, keys, time), [*keys, time])
 
     merged = rows.unionByName(marks, allowMissingColumns=True)
-    if measure_on is not None:
-        measure_on = measure_on.select(*keys).unionByName(marks.select(*keys))
-    matched = route_by_load(
-        merged, keys, ordinary=in_one_window, hot=in_slices, measure_on=measure_on
-    )
+    matched = route_by_load(merged, keys, ordinary=in_one_window, hot=in_slices)
     return matched.select(*rows.columns, "_match.*")
 
 

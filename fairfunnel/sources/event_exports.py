@@ -1,9 +1,12 @@
 """Raw CSV exports of the event log, as files, as a stream of files or as a table of lines.
 
 Exports hold one event per line, so large files are read in parallel. A bad value becomes null and
-never costs the row or its other fields.
+never costs the row or its other fields. An export is either one file, or a folder of part files
+that is called ``export=`` and its name, as :func:`land_lines` writes it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from fairfunnel.functions.arithmetic import whole_quotient
 from fairfunnel.functions.formats import INTEGER, matches, parse_if
 from fairfunnel.schemas import EVENT, EVENT_COLUMNS
 from fairfunnel.sources.filesystem import Location
-from fairfunnel.sources.scratch import materialize, scratch_folder
+from fairfunnel.sources.scratch import materialize
 
 # Words that exporters write for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -24,10 +27,10 @@ _SPELLINGS = {
     "bigint": INTEGER,
     "decimal(12,2)": r"-?[0-9]+(?:\.[0-9]+)?",
 }
-_HEADER = ",".join(EVENT_COLUMNS)
+_HEADER = ",".join(EVENT_COLUMNS) + "\n"
 _FIELDS = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-_PLAIN_FILE_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv"
+_PLAIN_NAME = r"[A-Za-z0-9_.-]+"
 
 
 def _typed_fields() -> list[Column]:
@@ -39,9 +42,20 @@ def _typed_fields() -> list[Column]:
     return [typed(field.name, field.dataType.simpleString()).alias(field.name) for field in EVENT]
 
 
-def _source_file_name() -> Column:
-    """Spark reports file names percent-encoded, with plus signs left as they are."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _folder_name() -> Column:
+    """A name from the data only goes into a path as it is if it is harmless; others are spelt in hex."""
+    spelt_out = F.concat(F.lit("~"), F.hex("file_name"))
+    return F.when(matches("file_name", _PLAIN_NAME), F.col("file_name")).otherwise(spelt_out)
+
+
+def _export_name() -> Column:
+    """The export that a row was read from. Spark percent-encodes file names, except for plus signs."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return (
+        F.when(folder.startswith("export=~"), F.unhex(F.substring_index(folder, "~", -1)).cast("string"))
+        .when(folder.startswith("export="), F.substring_index(folder, "=", -1))
+        .otherwise(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+    )
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -59,14 +73,14 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The typed events of every export under a folder, each with its ``file_name``."""
     reader = spark.read.options(**_DIALECT, header=True, recursiveFileLookup=True)
     fields = reader.csv(folder, _FIELDS)
-    return fields.select(_source_file_name().alias("file_name"), *_typed_fields())
+    return fields.select(_export_name().alias("file_name"), *_typed_fields())
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_exports`, as a stream that picks up each new file once."""
     reader = spark.readStream.options(**_DIALECT, header=True, recursiveFileLookup=True)
     fields = reader.csv(folder, _FIELDS)
-    return fields.select(_source_file_name().alias("file_name"), *_typed_fields())
+    return fields.select(_export_name().alias("file_name"), *_typed_fields())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +91,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     split = ["_path", "_split"]
     lines = materialize(
         spark.read.text(folder, recursiveFileLookup=True).select(
-            _source_file_name().alias("file_name"),
+            _export_name().alias("file_name"),
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
@@ -94,42 +108,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(offsets, split).select("file_name", line_no, "line")
 
 
-def land_lines(lines: DataFrame, folder: Location) -> list[str]:
-    """Write a table of lines back into one CSV file per export, and return the relative paths.
+def land_lines(lines: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
+    """Write a table of lines back into one CSV file per export, in subfolders by the columns ``under``.
 
-    An export of over a million lines continues under the same name in the next numbered
-    subfolder, so that no task writes all of it. Each file is moved into place whole, as a folder
-    that is being watched requires.
+    An export of over a million lines continues in further volumes, so that no task writes all of it.
     """
-    file = ["file_name", "volume"]
-    volume = whole_quotient("line_no", F.lit(LINES_PER_VOLUME))
-    body = _data_lines(lines).withColumns({"file_name": _landed_name(), "volume": volume})
-    header = {"line_no": F.lit(1), "line": F.lit(_HEADER)}
-    with_headers = body.unionByName(body.select(*file).distinct().withColumns(header))
-    in_order = with_headers.repartition(*file).sortWithinPartitions(*file, "line_no")
-    landed = []
-    with scratch_folder(lines.sparkSession) as work:
-        staging = work / "files"
-        in_order.select(*file, "line").write.partitionBy(*file).text(str(staging))
-        for export in staging.names():
-            for part in (staging / export).names():
-                staged = staging / f"{export}/{part}"
-                landed.append(f"{part.removeprefix('volume=')}/{export.removeprefix('file_name=')}")
-                (staged / staged.names()[0]).move_to(folder / landed[-1])
-    if not landed:
-        landed.append("0/empty.csv")
-        (folder / landed[-1]).write_text(f"{_HEADER}\n")
-    return landed
-
-
-def _landed_name() -> Column:
-    """A name from the data is only used as a path if it is harmless; others are spelt in hex."""
-    is_plain = matches("file_name", _PLAIN_FILE_NAME)
-    return F.when(is_plain, F.col("file_name")).otherwise(F.concat(F.lit("x"), F.hex("file_name")))
-
-
-def original_name(landed_name: str) -> Column:
-    """The name that an export had before :func:`land_lines` made it safe."""
-    name = F.col(landed_name)
-    spelt_out = F.unhex(F.substr(name, F.lit(2))).cast("string")
-    return F.when(name.endswith(".csv"), name).otherwise(spelt_out)
+    file = [*under, "volume", "export"]
+    places = {"volume": whole_quotient("line_no", F.lit(LINES_PER_VOLUME)), "export": _folder_name()}
+    opens_file = F.row_number().over(Window.partitionBy(*file).orderBy("line_no")) == 1
+    text = F.when(opens_file, F.concat(F.lit(_HEADER), "line")).otherwise(F.col("line"))
+    _data_lines(lines).withColumns(places).select(*file, text.alias("text")).write.partitionBy(*file).text(folder)
+    if not (landed := Location(lines.sparkSession, folder)).names():
+        (landed / "no_events.csv").write_text(_HEADER)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from os import PathLike
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,10 +14,16 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._text = str(path).rstrip("/")
 
+    @cached_property
+    def hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def __str__(self) -> str:
         return self._text
 

@@ -7,7 +7,8 @@ from fairfunnel.sources.csv_files import read_csv, read_mixed_csv
 from fairfunnel.sources.event_exports import read_lines
 from fairfunnel.sources.store import Store
 
-EXPORT_FOLDER = "event_files"
+# Where raw CSV exports and the Parquet files of the live feed land, within a data folder.
+EXPORT_FOLDER, FEED_FOLDER = "event_files", "event_feed"
 
 
 class Inputs:
@@ -21,8 +22,15 @@ class Inputs:
         self.spark = spark
         store = Store(spark, data_dir)
         self.folder = store.commits[-1].location if store.commits else store.root
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        """Listing the files of a large table takes a while, so each is opened once."""
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
+        return self._tables[name]
+
+    def _open(self, name: str) -> DataFrame:
         schema = TABLES[name]
         if (parquet := self.folder / f"{name}.parquet").exists():
             return self.spark.read.schema(schema).parquet(str(parquet))

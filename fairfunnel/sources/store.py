@@ -202,6 +202,10 @@ class Store:
         start = max((at for at, part in enumerate(parts) if part.mode == REPLACE), default=0)
         return parts[start:]
 
+    def days(self, table: str) -> set[date]:
+        """The days that have rows in a table that is laid out by day."""
+        return {date.fromisoformat(day) for part in self._live_parts(table) for day in part.days}
+
     def read(
         self, table: str, days: Iterable[date] | None = None, narrow: Step | None = None
     ) -> DataFrame:

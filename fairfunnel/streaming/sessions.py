@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event
+from fairfunnel.operators.facts import FACT_KEY, valid_deliveries
 from fairfunnel.plans.layout import cluster_by_day, rows_per_day
 from fairfunnel.plans.skew import restrict
 from fairfunnel.sources.store import APPEND, Commit, Store
@@ -62,7 +62,6 @@ def start_session_upsert(
     """
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        valid = batch.where(is_valid_event(as_of or datetime.now(UTC)))
-        _upsert_sessions(store, commit, in_fact_terms(valid))
+        _upsert_sessions(store, commit, valid_deliveries(batch, as_of or datetime.now(UTC)))
 
     return run_into(store, feed, upsert, every)

@@ -1,16 +1,19 @@
 """Load raw events into the fact table so that each fact is stored exactly once."""
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.clock import falls_on
+from fairfunnel.functions.validation import holds
 from fairfunnel.operators.cleansing import REJECTED, screen_events
-from fairfunnel.operators.facts import FACT_KEY, first_deliveries, in_fact_terms, is_valid_event, with_fact_keys
+from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event, keyed_facts
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import rows_per_day
-from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, restrict
+from fairfunnel.plans.skew import exclude
 from fairfunnel.sources.store import APPEND, Commit, Store
 
 FACTS = "fact_event"
@@ -27,30 +30,37 @@ class LoadCounts:
     n_facts_after: int
 
 
-def load_events(store: Store, commit: Commit, events: DataFrame, as_of: datetime, mode: str = APPEND) -> LoadCounts:
-    """Write the new facts among ``events``, quarantine the invalid rows, and note the counts.
+def _not_yet_stored(store: Store, deliveries: DataFrame, days: Mapping[date, int]) -> DataFrame:
+    """A redelivery has the event time of its original, however late it comes.
 
-    A redelivery has the event time of its original, however late it comes. An append therefore
-    only has to compare with the stored days that the batch touches, and needs no watermark.
+    A batch therefore only has to be compared with the stored days that it touches.
     """
+    shared = store.days(FACTS) & days.keys()
+    if not shared:
+        return deliveries
+    stored = store.read(FACTS, shared).select(*FACT_KEY)
+    return exclude(deliveries, stored, falls_on("event_time", shared), sum(days[day] for day in shared))
+
+
+def load_events(store: Store, commit: Commit, events: DataFrame, as_of: datetime, mode: str = APPEND) -> LoadCounts:
+    """Write the new facts among ``events``, quarantine the invalid rows, and note the counts."""
     is_valid = is_valid_event(as_of)
-    days = rows_per_day(events, F.when(is_valid, F.col("event_time")))
-    n_invalid, n_valid = days.pop(None, 0), sum(days.values())
-    deliveries = in_fact_terms(events.where(is_valid))
-    facts, n_before = first_deliveries(deliveries), 0
-    if mode == APPEND and store.has(FACTS):
-        n_before = store.noted("load")[-1]["n_facts_after"]
-        stored = store.read(FACTS, days).select(*FACT_KEY)
-        if n_valid <= MAX_BROADCAST_KEYS:
-            stored = restrict(stored, deliveries.select(*FACT_KEY), n_valid)
-        facts = facts.join(stored, list(FACT_KEY), "left_anti")
-    keyed = with_fact_keys(facts, days, commit.number)
-    rejected = screen_events(events.where(~is_valid.eqNullSafe(True)), as_of).hint("rebalance")
-    n_inserted, n_rejected = concurrently(
-        store.spark,
-        lambda: commit.write(FACTS, keyed, mode, by_day="event_time").count(),
-        lambda: commit.write(REJECTED, rejected, mode).count(),
-    )
+    adds_to_table = mode == APPEND and store.has(FACTS)
+
+    def write_facts() -> tuple[int, int, int]:
+        days = rows_per_day(events, F.when(is_valid, F.col("event_time")))
+        n_invalid, deliveries = days.pop(None, 0), in_fact_terms(events.where(is_valid))
+        if adds_to_table:
+            deliveries = _not_yet_stored(store, deliveries, days)
+        written = commit.write(FACTS, keyed_facts(deliveries, days, commit.number), mode, by_day="event_time")
+        return n_invalid, sum(days.values()), written.count()
+
+    def write_rejected() -> int:
+        rejected = screen_events(events.where(~holds(is_valid)), as_of)
+        return commit.write(REJECTED, rejected.hint("rebalance"), mode).count()
+
+    (n_invalid, n_valid, n_inserted), n_rejected = concurrently(store.spark, write_facts, write_rejected)
+    n_before = store.noted("load")[-1]["n_facts_after"] if adds_to_table else 0
     counts = LoadCounts(n_invalid + n_valid, n_rejected, n_valid - n_inserted, n_inserted, n_before + n_inserted)
     if n_rejected != n_invalid or n_inserted > n_valid:
         raise RuntimeError(f"the written rows do not add up to the input: {counts}")

@@ -13,7 +13,7 @@ from fairfunnel.functions.clock import instant
 from fairfunnel.functions.validation import refusal_reasons
 from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import require_none
-from fairfunnel.operators.enrichment import distinct_users
+from fairfunnel.operators.enrichment import distinct_users, overlay_homes
 from fairfunnel.operators.history import address_history, price_history
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.skew import lookup
@@ -54,13 +54,20 @@ def _with_known_zip(rows: DataFrame, dim_zip: DataFrame) -> DataFrame:
     return checked.select(*rows.columns, refusal_reasons({"unknown_zip": F.col("_known")}).alias("reasons"))
 
 
+def _addresses(inputs: Inputs, as_of: datetime) -> DataFrame:
+    """The overlay has no dates, so it only places users whose account does not, from ``as_of`` on."""
+    stated = dimensions.stated_addresses(inputs.account_changes)
+    unstated = overlay_homes(inputs.locations).join(distinct_users(stated), "user_id", "left_anti")
+    return address_history(stated, unstated.withColumn("valid_from", instant(as_of)))
+
+
 def _write_people(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
     changes = inputs.account_changes
     dim_zip, user_pii, stays = concurrently(
         inputs.spark,
         lambda: write_zip_codes(commit, inputs.areas),
         lambda: write_personal_data(commit, changes),
-        lambda: address_history(dimensions.stated_addresses(changes)),
+        lambda: _addresses(inputs, as_of),
     )
     census = dimensions.census_profile(dimensions.census_counts(current_census(inputs.responses)))
     concurrently(

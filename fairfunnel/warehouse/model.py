@@ -11,6 +11,7 @@ from fairfunnel.functions.validation import all_present
 from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables
 from fairfunnel.operators.facts import FACT_COLUMNS, with_demographics
 from fairfunnel.operators.funnels import user_funnels
+from fairfunnel.operators.provenance import LIST_KEY
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.policy import CLOCK_TOLERANCE, EVENT_TYPES, MAX_RANK, QUALITY_DIMENSIONS, SEVERITIES
 from fairfunnel.sources.store import Store
@@ -124,6 +125,7 @@ LINEAGE = {
         "valid_to": "changed_at",
         "is_current": "changed_at",
     },
+    ("user_address", "overlay_homes", "user_location"): {"user_id": "user_id", "zip5": "zip"},
     ("dim_session", "sessions", "ecommerce_events"): {
         "session_uuid": "user_session",
         "user_id": "user_id",
@@ -167,7 +169,7 @@ def checks(as_of: datetime) -> list[Checks]:
         },
         "dim_model_version": {"not_null": all_present("version_string", "deployed_at")},
         "recommendation_event": {
-            "not_null": all_present("user_id", "session_uuid", "product_id", "model_version_id", "rec_timestamp", "rank"),
+            "not_null": all_present(*LIST_KEY, "product_id", "rank"),
             "rank_range": F.col("rank").between(1, MAX_RANK),
             "rec_not_future": F.col("rec_timestamp") <= instant(as_of),
         },
