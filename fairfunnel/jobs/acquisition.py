@@ -22,13 +22,18 @@ SAMPLE_SIZE = 500_000
 def read_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read raw CSV exports into typed rows, each with its file name and line number.
 
-    The exports may be a table of lines or a folder of files. No row is lost to a bad value.
+    The exports may be a table of lines or a folder of files. A field that is missing, misspelt or too
+    large for its type becomes null while its row stays, so that the quality checks can still count it.
     """
     return parse_lines(Inputs(spark, data_dir).export_lines)
 
 
 def export_events_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the event log as header CSV and return it as read back."""
+    """Export the event log as header CSV and return it as read back.
+
+    This is the hand-off format for tools that cannot read Parquet. It leaves out the arrival time, cuts
+    event times to whole seconds and turns empty text into null. Everything else survives.
+    """
     with Store(spark, out_dir).commit("export") as commit:
         return commit.write_csv("ecommerce_events", Inputs(spark, data_dir).events.select(*EVENT_COLUMNS))
 
@@ -52,22 +57,37 @@ def _flatten(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str)
 
 
 def flatten_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten complaint search responses into CSV records, and list the unusable responses."""
+    """Flatten complaint search responses into CSV records, and list the unusable responses.
+
+    A record is known by its response and its place in it. Pages overlap, so one complaint can appear
+    several times.
+    """
     return _flatten(spark, data_dir, out_dir, "complaints")
 
 
 def flatten_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten census responses into one CSV record per area, and list the unusable responses."""
+    """Flatten census responses into one CSV record per area, and list the unusable responses.
+
+    Each response names its own columns in its first array. Figures stay text as delivered and every
+    fetch is kept; ``build_census_profile`` picks the latest and types them.
+    """
     return _flatten(spark, data_dir, out_dir, "census")
 
 
 def flatten_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten ZIP-to-county responses into CSV records, and list the unusable responses."""
+    """Flatten ZIP-to-county responses into CSV records, and list the unusable responses.
+
+    A ZIP code that spans counties has a record for each, with the share of its homes that lie there.
+    """
     return _flatten(spark, data_dir, out_dir, "crosswalk")
 
 
 def sample_events(spark: SparkSession, data_dir: str, *, size: int | None = None, seed: int = SEED) -> DataFrame:
-    """Draw a repeatable uniform sample: by default a quarter of the log, up to 500,000 events."""
+    """Draw a repeatable uniform sample: by default a quarter of the log, up to 500,000 events.
+
+    Every row of the whole log has the same chance, copies included, and the size is exact. The same
+    rows and seed give the same sample however the files are ordered.
+    """
     events = Inputs(spark, data_dir).events
     n_events = events.count()
     return sample_exactly(events, n_events, min(SAMPLE_SIZE, n_events // 4) if size is None else size, seed)
@@ -84,7 +104,11 @@ def assign_user_locations(spark: SparkSession, data_dir: str, *, seed: int = SEE
 
 
 def county_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count shoppers, views, purchases and consumer complaints per county."""
+    """Count shoppers, views, purchases and consumer complaints per county.
+
+    It sets the shop's own figures beside an outside signal of how customers are treated. A ZIP code
+    counts towards the county that holds most of its homes in the latest usable crosswalk.
+    """
     inputs = Inputs(spark, data_dir)
     responses = inputs.responses
     crosswalk, complaints = feeds.current_crosswalk(responses), feeds.flatten_complaints(responses)

@@ -30,46 +30,77 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile completeness, cardinality and range of every event and location column."""
+    """Profile completeness, cardinality and range of every event and location column.
+
+    Returns one row per column with its nulls and exact number of distinct values and, for numbers, the
+    minimum, maximum and mean. It is the first look at a log that has not been cleaned.
+    """
     inputs = Inputs(spark, data_dir)
-    events, locations = (profiling.profile(inputs[name], name) for name in _PROFILED_TABLES)
-    return events.unionByName(locations)
+    return profiling.profile({name: inputs[name] for name in _PROFILED_TABLES})
 
 
 def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the cardinality of every event column, per arrival week and overall."""
+    """Estimate the cardinality of every event column, per arrival week and overall.
+
+    Row and null counts are exact, and distinct counts typically within 1%. Unlike ``profile_columns``
+    it shuffles only sketches, so it is cheap enough to watch for drift on a log of any size.
+    """
     return profiling.estimate_cardinality(Inputs(spark, data_dir).events, EVENT_COLUMNS, "received_at")
 
 
 def event_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the event types, brands and category codes by how often they occur."""
+    """Rank the event types, brands and category codes by how often they occur.
+
+    Values are compared exactly, so stray spellings show up as rare values of their own. ``position``
+    starts at 1 for each column, and equal counts are ordered by value.
+    """
     return profiling.value_counts(Inputs(spark, data_dir).events, ["event_type", "brand", "category_code"])
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair events with their user's locations, and label each pair by tier, tier index and cohort."""
+    """Pair events with their user's locations, and label each pair by tier, tier index and cohort.
+
+    An event appears once per location row of its user, and not at all without one. The three labels are
+    the three ways in which reports, drills and audits divide minority share.
+    """
     inputs = Inputs(spark, data_dir)
     return enrichment.pair_with_locations(inputs.events.select(*ACTION_COLUMNS, "price"), inputs.locations)
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events per day without gaps, so that an outage shows as a zero."""
+    """Count events per day without gaps, so that an outage shows as a zero.
+
+    The series runs in UTC from the earliest event time to the latest, future ones included. Events
+    without a time are left out.
+    """
     return funnels.daily_counts(Inputs(spark, data_dir).events)
 
 
 def funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count views, carts and purchases over the whole log, with the rates between them."""
+    """Count views, carts and purchases over the whole log, with the rates between them.
+
+    Rates are ratios of raw counts at four decimals. They know nothing of order, so one can exceed 1.
+    """
     return funnels.overall_funnel(Inputs(spark, data_dir).events)
 
 
 def funnel_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether users in high-minority areas convert less: the tier funnels and their ratio."""
+    """Show whether users in high-minority areas convert less: the tier funnels and their ratio.
+
+    An event counts once per location row of its user. ``di_ratio`` is the high tier's reported
+    view-to-purchase rate over the low tier's, and ``passed`` holds it to the four-fifths rule.
+    """
     inputs = Inputs(spark, data_dir)
     return with_tier_impact(funnels.tier_funnels(inputs.events, inputs.locations))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each session through view, cart and purchase in time order."""
+    """Follow each session through view, cart and purchase in time order.
+
+    Returns when each step was first reached after the one before, the last ``stage``, and whether
+    anything was removed from the cart. Unlike the count-based funnels, this shows where shoppers drop
+    out.
+    """
     return funnels.session_funnels(Inputs(spark, data_dir).events)
 
 
@@ -78,29 +109,48 @@ def _tier_prices(inputs: Inputs) -> DataFrame:
 
 
 def exposure_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean and exact median of the prices viewed in each tier."""
+    """Give the count, mean and exact median of the prices viewed in each tier.
+
+    If the recommender steers some areas towards dearer products, it shows here first. Zero and negative
+    prices count, since the log is taken as it is.
+    """
     summary = exposure.price_summary(_tier_prices(Inputs(spark, data_dir)))
     return summary.withColumnRenamed("segment", "minority_tier")
 
 
 def trimmed_view_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each tier's views per price, without non-positive prices and the top percentile."""
+    """Count each tier's views per price, without non-positive prices and the top percentile.
+
+    This is the distribution behind ``price_histogram``, for those who want to bin it differently.
+    """
     return exposure.trim_prices(_tier_prices(Inputs(spark, data_dir))).toDF("minority_tier", "price", "n_views")
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin the prices viewed in the low and the high tier, with outliers trimmed."""
+    """Bin the prices viewed in the low and the high tier, with outliers trimmed.
+
+    Each tier keeps its positive prices below its own 99th percentile, in 60 equal bins over its own
+    range. ``density`` makes tiers of different size comparable.
+    """
     return exposure.tier_histograms(_tier_prices(Inputs(spark, data_dir)))
 
 
 def exposure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the viewed price per tier in a single pass."""
+    """Estimate percentiles of the viewed price per tier in a single pass.
+
+    Each estimate is a price that was really viewed, within 0.1% of the views of its true place. Use it
+    where the exact median of ``exposure_by_tier`` costs too much.
+    """
     inputs = Inputs(spark, data_dir)
     return exposure.estimate_tier_quantiles(inputs.events, inputs.locations)
 
 
 def product_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole catalogue by price on a scale from 0 to 1."""
+    """Rank the whole catalogue by price on a scale from 0 to 1.
+
+    Ranks are evenly spaced, and equal prices are ordered by product id. Products without a list price
+    are left out.
+    """
     ranks = exposure.price_ranks(Inputs(spark, data_dir).catalogue)
     return ranks.select("product_id", "base_price", "price_rank")
 

@@ -21,29 +21,50 @@ HISTORY = "cleansed_events"
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one event per idempotency key, so that redeliveries count once."""
+    """Keep one event per idempotency key, so that redeliveries count once.
+
+    The key is time, session, product and type, exactly as they came. The first received row survives,
+    with the key's hash and the number of copies. Nothing is validated.
+    """
     return duplicates.deduplicate(Inputs(spark, data_dir).events)
 
 
 def debounce_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop repeats of the same user, product and event type within two seconds."""
+    """Drop repeats of the same user, product and event type within two seconds.
+
+    Devices report some actions twice with different times, which no idempotency key catches. Only the
+    first event of each chain is kept. Events that lack one of the four values cannot be compared and
+    all stay.
+    """
     return duplicates.debounce(Inputs(spark, data_dir).events.select(*ACTION_COLUMNS, "price", "received_at"))
 
 
 def backfill_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing category codes from the category id, and mark the rest as unmapped."""
+    """Fill missing category codes from the category id, and mark the rest as unmapped.
+
+    An id stands for the well-formed code that it carries most often in the log. Codes that are present
+    stay as they are, and ``origin`` says where each came from.
+    """
     events = Inputs(spark, data_dir).events
     return cleansing.backfill_codes(events.select(*ACTION_COLUMNS, "category_id", "category_code"))
 
 
 def canonicalize_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the untrusted product attributes on events with those of the product master."""
+    """Replace the untrusted product attributes on events with those of the product master.
+
+    Brand and category on events drift and go missing. Afterwards all events of a product agree, a
+    steward's brand override wins, and unknown products are kept as unmapped.
+    """
     inputs = Inputs(spark, data_dir)
     return cleansing.attach_catalogue(inputs.events.select(*ACTION_COLUMNS, "price"), inputs.catalogue)
 
 
 def taxonomy_curation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue the category codes that are not in the catalogue's tree for a steward."""
+    """Queue the category codes that are not in the catalogue's tree for a steward.
+
+    Each comes with its events, products and time span, and says whether it is well-formed: those are
+    candidates for new categories, the others are more likely typing errors.
+    """
     inputs = Inputs(spark, data_dir)
     return cleansing.uncatalogued_codes(inputs.events, inputs.catalogue)
 
@@ -51,7 +72,12 @@ def taxonomy_curation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Split the events into an accepted and a rejected table, keeping every reason for rejection."""
+    """Split the events into an accepted and a rejected table, keeping every reason for rejection.
+
+    An event is rejected for a missing field, an unknown type, a session that is no UUID, a time over
+    five minutes ahead, a negative price, or a price of 0 on a product that is not free. Returns every
+    event with its ``status`` and ``reasons``.
+    """
     inputs = Inputs(spark, data_dir)
     screened = cleansing.screen_events(inputs.events, as_of, inputs.catalogue)
     with Store(spark, out_dir).commit("quarantine") as commit:

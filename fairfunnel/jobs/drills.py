@@ -10,17 +10,28 @@ from fairfunnel.sources.inputs import Inputs
 
 
 def append_replays(spark: SparkSession, data_dir: str, *, seed: int = sampling.REPLAY_SEED) -> DataFrame:
-    """Add a second delivery of exactly 0.5% of the events, to test deduplication."""
+    """Add a second delivery of exactly 0.5% of the events, to test deduplication.
+
+    Returns every event once, followed by the copies with ``is_replay`` set.
+    """
     return sampling.add_replays(Inputs(spark, data_dir).events, seed=seed)
 
 
 def inject_defects(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Plant exact amounts of five defects, each marked by a flag, to test the quality checks."""
+    """Plant exact amounts of five defects, each marked by a flag, to test the quality checks.
+
+    30% of the events lose their category code and 15% their brand, 0.2% cost 0, 0.05% cost -1 and 0.1%
+    get an empty session. The five draws are independent.
+    """
     return sampling.add_defects(Inputs(spark, data_dir).events, seed=seed)
 
 
 def suppress_conversions(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Turn a known share of high-minority carts and purchases into views, to test the audits."""
+    """Turn a known share of high-minority carts and purchases into views, to test the audits.
+
+    Returns each event-location pair with a ``new_event_type``. From a minority share of 0.60, a
+    purchase becomes a view with probability 0.25 and a cart with 0.20.
+    """
     inputs = Inputs(spark, data_dir)
     pairs = pair_with_locations(inputs.events, inputs.locations)
     suppressed = sampling.suppress_steps(pairs.select(*ACTION_COLUMNS, "pct_minority", "tier_index"), seed=seed)
@@ -28,7 +39,11 @@ def suppress_conversions(spark: SparkSession, data_dir: str, *, seed: int = SEED
 
 
 def weighted_exposure_sample(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Redraw each event's product with a known tilt towards dear items, to test exposure metrics."""
+    """Redraw each event's product with a known tilt towards dear items, to test exposure metrics.
+
+    Returns each event-location pair with a product drawn from the whole priced catalogue. The higher
+    the area's minority share, the more the draw favours high price ranks.
+    """
     inputs = Inputs(spark, data_dir)
     pairs = pair_with_locations(inputs.events, inputs.locations)
     return sampling.redraw_products(pairs.select(*ACTION_COLUMNS, "tier_index"), inputs.catalogue, seed)

@@ -27,56 +27,92 @@ SCORECARD = "fairness_scorecard"
 
 
 def disparate_impact_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare view-to-purchase rates above and at or below half minority share."""
+    """Compare view-to-purchase rates above and at or below half minority share.
+
+    Returns one row over all event-location pairs: the counts, the ratio of the unrounded rates, the
+    shortfall in percent, and whether the ratio meets the four-fifths rule.
+    """
     inputs = Inputs(spark, data_dir)
     return fairness.binary_impact(inputs.events, inputs.locations)
 
 
 def disparate_impact_interval(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Put a 95% bootstrap interval around the disparate-impact ratio."""
+    """Put a 95% bootstrap interval around the disparate-impact ratio.
+
+    A ratio below the threshold means little if a few heavy users produced it. Whole users are therefore
+    resampled, not events. An interval that excludes 1 shows a real gap.
+    """
     inputs = Inputs(spark, data_dir)
     return inference.impact_interval(inputs.events, inputs.locations, seed=seed)
 
 
 def conversion_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the effects of price and of cohort on conversion by logistic regression."""
+    """Separate the effects of price and of cohort on conversion by logistic regression.
+
+    Every view and purchase with a positive price is an observation. Returns the odds ratios of the
+    intercept, the log price and the high cohort; the last is the gap that price does not explain.
+    """
     inputs = Inputs(spark, data_dir)
     return inference.conversion_odds(inputs.events, inputs.locations)
 
 
 def conversion_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the cohorts' conversion within price deciles, to see whether price explains the gap."""
+    """Compare the cohorts' conversion within price deciles, to see whether price explains the gap.
+
+    The bands each hold a tenth of all views. If the high cohort only converted less because it sees
+    dearer products, ``di_ratio`` would be near 1 in every band.
+    """
     inputs = Inputs(spark, data_dir)
     return exposure.price_band_conversion(inputs.events, inputs.locations)
 
 
 def exposure_kl_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure week by week how far the cohorts' viewed-price distributions diverge."""
+    """Measure week by week how far the cohorts' viewed-price distributions diverge.
+
+    Equal means can hide different distributions. This is the Kullback-Leibler divergence of the high
+    cohort from the low one, in nats, over 60 bins that all weeks share; 0 means no difference.
+    """
     inputs = Inputs(spark, data_dir)
     return exposure.weekly_price_divergence(inputs.events, inputs.locations)
 
 
 def price_exposure_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the cohorts' mean viewed price, overall and within each top-level category."""
+    """Compare the cohorts' mean viewed price, overall and within each top-level category.
+
+    Categories come from the catalogue. A ratio above 1 overall but near 1 within categories means that
+    the cohorts see different kinds of product, and not dearer ones of the same kind.
+    """
     inputs = Inputs(spark, data_dir)
     return exposure.category_exposure(inputs.events, inputs.locations, inputs.catalogue)
 
 
 def recommended_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each model version whether it recommends dearer products to the high cohort."""
+    """Show for each model version whether it recommends dearer products to the high cohort.
+
+    It looks at list prices of what the model offered, whatever the user did next, and so isolates the
+    model's part in exposure. Returns each cohort's count, mean and median, and the ratio of the means.
+    """
     inputs = Inputs(spark, data_dir)
     served = inputs.recommendations.select("rec_id", "user_id", "product_id", "model_version_id").distinct()
     return exposure.recommended_exposure(served, inputs.locations, inputs.catalogue)
 
 
 def equal_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether both cohorts are equally often recommended what they go on to buy."""
+    """Check whether both cohorts are equally often recommended what they go on to buy.
+
+    Of each cohort's distinct user-product purchases, it counts those that any model recommended before
+    the first purchase. Returns one row with the counts and the ratio of the two shares.
+    """
     inputs = Inputs(spark, data_dir)
     return fairness.opportunity(fairness.first_purchases(inputs.events, inputs.locations), inputs.recommendations)
 
 
 def funnel_by_address_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the funnel by where users lived at the time, and what today's address would misplace."""
+    """Count the funnel by where users lived at the time, and what today's address would misplace.
+
+    Returns one row per ZIP code. ``n_moved_since`` counts the events whose user now lives elsewhere,
+    and so measures the error of audits that use current addresses.
+    """
     inputs = Inputs(spark, data_dir)
     return address_funnels(inputs.events, dimensions.stated_addresses(inputs.account_changes))
 
@@ -87,7 +123,11 @@ def _census_counts(inputs: Inputs) -> DataFrame:
 
 
 def census_disparate_impact(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Audit weekly conversion by current address and census figures, leaving out unmatched users."""
+    """Audit weekly conversion by current address and census figures, leaving out unmatched users.
+
+    This audit does not depend on the location overlay. An area is high if its Black and Hispanic
+    residents are more than half of its population in the census of the fact's year.
+    """
     inputs = Inputs(spark, data_dir)
     homes = dimensions.current_homes(inputs.account_changes)
     return fairness.weekly_census_impact(distinct_facts(inputs.events, as_of), homes, _census_counts(inputs))
@@ -96,7 +136,12 @@ def census_disparate_impact(spark: SparkSession, data_dir: str, *, as_of: dateti
 def event_with_demographics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Serve the audit-only view of facts with ZIP code and census figures, and log the access."""
+    """Serve the audit-only view of facts with ZIP code and census figures, and log the access.
+
+    Each fact gets its user's current ZIP code and that year's income and minority share, from 0 to 100.
+    The share is 0 without a census match, so do not form cohorts from it unfiltered. The recommender
+    must never read this view.
+    """
     inputs = Inputs(spark, data_dir)
     census = dimensions.census_profile(_census_counts(inputs))
     facts = distinct_facts(inputs.events, as_of).select(*FACT_KEY, "user_id", "price_at_event")

@@ -11,6 +11,7 @@ from fairfunnel.plans.frames import concurrently, literal_frame
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Commit, Store
+from fairfunnel.warehouse.consent_table import CONSENTS, load_consents
 
 SUBJECT_RECORDS = "subject_records"
 
@@ -29,10 +30,25 @@ DISCLOSED_TABLES = {
 
 
 def current_consent(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Reduce the log of grants and revocations to each user's present consent."""
+    """Reduce the log of grants and revocations to each user's present consent.
+
+    Returns the latest answer up to ``as_of`` per user and consent type; of simultaneous ones, that with
+    the highest id. Whoever has no row has not consented.
+    """
     return governance.consent_at(Inputs(spark, data_dir).consents, as_of)
 
 
+def consent_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append new grants and revocations to the warehouse's immutable consent table, and return it.
+
+    The table proves what each user agreed to. A row that the source has since altered or dropped
+    stays as first stored, and altered ones are published separately for review.
+    """
+    store = Store(spark, out_dir)
+    load_consents(store, Inputs(spark, data_dir).consents)
+    return store.read(CONSENTS)
+
+
 def consented_events(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Keep the events that may feed personalisation: those of users whose consent to it stands."""
     inputs = Inputs(spark, data_dir)
@@ -40,14 +56,22 @@ def consented_events(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
 
 
 def recommendations_without_consent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the recommendations served to users who had not consented at that moment."""
+    """List the recommendations served to users who had not consented at that moment.
+
+    The ``reason`` is that no answer was on record or that the last one was a revocation. A later grant
+    excuses nothing.
+    """
     inputs = Inputs(spark, data_dir)
     served = inputs.recommendations.select("rec_id", "user_id", "model_version_id", "rec_timestamp")
     return governance.unconsented(served, inputs.consents).distinct()
 
 
 def audit_weekly_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the audit log per week, and flag demographic joins by the recommender."""
+    """Summarise the audit log per week, and flag demographic joins by the recommender.
+
+    Returns entries, distinct objects and rows touched per actor, action and object type. The
+    recommender must never see demographics, so its joins are marked ``needs_review``.
+    """
     return governance.weekly_activity(Inputs(spark, data_dir).audit_log)
 
 

@@ -90,7 +90,12 @@ def event_rules(as_of: datetime) -> list[Rule]:
 def data_quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Run the fourteen quality checks and publish them, ranked by severity, as CSV and ``report.md``."""
+    """Run the fourteen quality checks and publish them, ranked by severity, as CSV and ``report.md``.
+
+    The checks cover completeness, duplicates, validity, timeliness, consistency and fairness. Each has
+    a row even if it finds nothing, with its violations, their percentage and the remedy. Returns those
+    rows.
+    """
     inputs = Inputs(spark, data_dir)
     with Store(spark, out_dir).commit("quality") as commit:
         issues = commit.write("issues", quality.quality_issues(inputs.events, inputs.locations, as_of))
@@ -102,22 +107,38 @@ def data_quality_report(
 
 
 def exact_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events that were delivered more than once."""
+    """List the events that were delivered more than once.
+
+    Copies agree in all nine event columns. The span between their first and last arrival shows how long
+    a deduplication has to remember.
+    """
     return duplicates.exact_duplicates(Inputs(spark, data_dir).events)
 
 
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each event the time since the last of its user, product and type, and flag double fires."""
+    """Give each event the time since the last of its user, product and type, and flag double fires.
+
+    A gap under one second is a ``near_duplicate``, which includes exact copies. The first event of its
+    kind has no gap, and neither has one that lacks any of the four values.
+    """
     return duplicates.with_gaps(Inputs(spark, data_dir).events.select(*duplicates.BURST_KEY, "event_time"))
 
 
 def funnel_before_after_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much redeliveries and double fires inflate the funnel."""
+    """Show how much redeliveries and double fires inflate the funnel.
+
+    Returns the counts and rates three times: ``raw``, ``deduplicated`` without exact copies, and
+    ``debounced`` with one event per burst.
+    """
     return duplicate_inflation(Inputs(spark, data_dir).events)
 
 
 def flag_orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every event, and flag those whose user has no location."""
+    """Keep every event, and flag those whose user has no location.
+
+    Fairness figures leave such events out, while volumes and revenue still count them. An event without
+    a user is an orphan too.
+    """
     inputs = Inputs(spark, data_dir)
     return enrichment.flag_orphans(inputs.events.select(*ACTION_COLUMNS), inputs.locations)
 
@@ -129,19 +150,31 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products whose events disagree on category code or brand, with each competing value."""
+    """List the products whose events disagree on category code or brand, with each competing value.
+
+    The count and time span of each value let a steward tell a product that was re-tagged from one that
+    is occasionally misspelt.
+    """
     return quality.attribute_conflicts(Inputs(spark, data_dir).events)
 
 
 def shared_session_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of user ids tied together by shared sessions, which should have one user each."""
+    """Find groups of user ids tied together by shared sessions, which should have one user each.
+
+    Kiosks and shared devices link users, and links chain. Returns each linked user with their group,
+    which is named after its lowest id, its size, and the number of sessions that they share.
+    """
     return linked_users(Inputs(spark, data_dir).events)
 
 
 def check_constraint_violations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Test the raw inputs against the CHECK and NOT NULL constraints, and publish the offending rows."""
+    """Test the raw inputs against the CHECK and NOT NULL constraints, and publish the offending rows.
+
+    It shows before a load what the warehouse would refuse. Returns one row per constraint. As in SQL, a
+    null passes every CHECK.
+    """
     inputs = Inputs(spark, data_dir)
 
     def test(commit: Commit, checks: Checks) -> DataFrame:
@@ -155,7 +188,10 @@ def check_constraint_violations(
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Test the raw inputs against the primary and unique keys, and publish each repeated or null key."""
+    """Test the raw inputs against the primary and unique keys, and publish each repeated or null key.
+
+    Returns one row per table. A null breaks a primary key but not a unique one.
+    """
     inputs = Inputs(spark, data_dir)
 
     def test(commit: Commit, key: Key) -> DataFrame:
@@ -166,7 +202,11 @@ def unique_key_violations(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find rows that refer to something missing, and publish each missing key with its row count."""
+    """Find rows that refer to something missing, and publish each missing key with its row count.
+
+    It checks products, users, areas, sessions, models and recommendations on their raw values, and
+    returns one row per foreign key. A null refers to nothing and passes.
+    """
     inputs = Inputs(spark, data_dir)
 
     def test(commit: Commit, name: str, key: ForeignKey) -> DataFrame:
@@ -183,7 +223,9 @@ def rule_catalogue_gate(
 ) -> DataFrame:
     """Evaluate a catalogue of quality rules against each day's arrivals.
 
-    On the command line a failed rule makes the job fail.
+    A rule is a SQL condition that is true of a violating event, with the percentage that is tolerated.
+    Returns one row per rule and UTC day of arrival. On the command line a failed rule makes the job
+    fail.
     """
     catalogue = Catalogue(event_rules(as_of) if rules is None else rules)
     return catalogue.evaluate(Inputs(spark, data_dir).events.withColumn("day", utc_day("received_at")), ["day"])

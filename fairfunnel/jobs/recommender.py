@@ -25,13 +25,21 @@ HOLDOUT = timedelta(weeks=2)
 
 
 def attribute_events_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each event to the recommendation and model version that led to it."""
+    """Link each event to the recommendation and model version that led to it.
+
+    That is the latest recommendation of the same product to the same user in the same session, at or
+    before the event. Every event is returned once, with nulls if there is none.
+    """
     inputs = Inputs(spark, data_dir)
     return provenance.attribute(inputs.events.select(*ACTION_COLUMNS), inputs.recommendations)
 
 
 def recommendation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every recommendation with its model version and the exact features it received."""
+    """Rebuild every recommendation with its model version and the exact features it received.
+
+    This is what an auditor needs to explain one prediction. Features come as parallel lists ordered by
+    name, and ``model_was_live`` exposes versions that served outside their deployment.
+    """
     inputs = Inputs(spark, data_dir)
     columns = ("rec_id", "user_id", "product_id", "rec_timestamp", "rank", "score", "model_version_id")
     served = inputs.recommendations.select(*columns).distinct()
@@ -39,13 +47,21 @@ def recommendation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_above_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for each recommendation that the user went on to view, what was ranked above it."""
+    """Show, for each recommendation that the user went on to view, what was ranked above it.
+
+    ``products_above`` lists the better-placed members of its list, and ``n_skipped`` counts those that
+    the user passed over, which is evidence that the model's order was wrong.
+    """
     inputs = Inputs(spark, data_dir)
     return provenance.outranking_products(inputs.recommendations.drop("score").distinct(), inputs.events)
 
 
 def geo_proxy_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find permitted features that still reveal an area's minority share."""
+    """Find permitted features that still reveal an area's minority share.
+
+    A ban on names is useless if another feature carries the same information. Per model version, each
+    numeric feature is correlated with its user's minority share; from 0.5 either way it ``is_proxy``.
+    """
     inputs = Inputs(spark, data_dir)
     served = inputs.recommendations.select("rec_id", "user_id", "model_version_id").distinct()
     return geography.proxy_features(inputs.features, served, inputs.locations)

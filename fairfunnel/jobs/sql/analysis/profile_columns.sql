@@ -7,7 +7,8 @@ WITH cells AS (
     SELECT 'user_location', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM user_location) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), typed AS (
-    SELECT *, CASE WHEN column_name IN ('product_id', 'category_id', 'price', 'user_id', 'pct_minority', 'median_income')
+    SELECT *,
+        CASE WHEN column_name IN ('product_id', 'category_id', 'price', 'user_id', 'pct_minority', 'median_income')
         THEN cell::DECIMAL(30, 3) END AS number
     FROM cells
 )

@@ -4,7 +4,8 @@ WITH viewed AS (
         min(event_time) FILTER (event_type = 'view') OVER (PARTITION BY lower(user_session)) AS viewed_at
     FROM ecommerce_events WHERE event_time IS NOT NULL AND user_session <> ''
 ), carted AS (
-    SELECT *, min(event_time) FILTER (event_type = 'cart' AND event_time >= viewed_at) OVER (PARTITION BY visit) AS carted_at
+    SELECT *, min(event_time) FILTER (event_type = 'cart' AND event_time >= viewed_at)
+        OVER (PARTITION BY visit) AS carted_at
     FROM viewed
 )
 SELECT visit AS user_session, viewed_at, carted_at,

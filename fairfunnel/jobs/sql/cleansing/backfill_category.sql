@@ -6,5 +6,6 @@ WITH usual AS (
 )
 SELECT event_time, event_type, product_id, user_id, user_session, category_id,
     coalesce(e.category_code, code, 'unmapped') AS category_code,
-    CASE WHEN e.category_code IS NOT NULL THEN 'source' WHEN code IS NOT NULL THEN 'backfilled' ELSE 'unmapped' END AS origin
+    CASE WHEN e.category_code IS NOT NULL THEN 'source' WHEN code IS NOT NULL THEN 'backfilled'
+        ELSE 'unmapped' END AS origin
 FROM ecommerce_events e LEFT JOIN usual USING (category_id)

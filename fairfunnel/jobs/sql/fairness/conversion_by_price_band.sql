@@ -7,7 +7,8 @@ WITH priced AS (
     SELECT [prices[(len(prices) * k + 9) // 10] FOR k IN range(1, 10)] AS cuts
     FROM (SELECT list(price ORDER BY price) AS prices FROM priced WHERE event_type = 'view')
 )
-SELECT (1 + len([cut FOR cut IN cuts IF cut < price]))::INTEGER AS band, min(price) AS min_price, max(price) AS max_price,
+SELECT (1 + len([cut FOR cut IN cuts IF cut < price]))::INTEGER AS band, min(price) AS min_price,
+    max(price) AS max_price,
     count(*) FILTER (high AND event_type = 'view') AS views_high,
     count(*) FILTER (high AND event_type = 'purchase') AS purchases_high,
     count(*) FILTER (NOT high AND event_type = 'view') AS views_low,

@@ -5,7 +5,8 @@ WITH views AS (
     FROM ecommerce_events JOIN cohorts USING (user_id)
     WHERE event_type = 'view' AND event_time IS NOT NULL AND price > 0
 ), binned AS (
-    SELECT *, least(59, 60 * cents // (SELECT list(cents ORDER BY cents)[(count(*) * 99 + 99) // 100] FROM views)) AS bin
+    SELECT *, least(59, 60 * cents // (SELECT list(cents ORDER BY cents)[(count(*) * 99 + 99) // 100] FROM views))
+        AS bin
     FROM views
 ), shares AS (
     SELECT week_start, count(*) FILTER (high) AS in_high, count(*) FILTER (NOT high) AS in_low,

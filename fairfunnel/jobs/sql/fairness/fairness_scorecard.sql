@@ -1,7 +1,8 @@
 -- Four fairness metrics per model and week, each against its threshold.
 -- uses: model_weeks
 WITH views AS (
-    SELECT model_version_id, week_start, high, (price * 100)::BIGINT AS cents FROM attributed_facts WHERE event_type = 'view'
+    SELECT model_version_id, week_start, high, (price * 100)::BIGINT AS cents FROM attributed_facts
+    WHERE event_type = 'view'
 ), binned AS (
     SELECT *, least(59, 60 * cents // (
         SELECT list(cents ORDER BY cents)[(count(*) * 99 + 99) // 100] FROM views WHERE cents > 0
@@ -27,7 +28,8 @@ WITH views AS (
     SELECT model_version_id, week_start, metric_value, 'disparate_impact_v2p' AS metric_type, 0.85::DOUBLE AS threshold
     FROM model_weeks
     UNION ALL
-    SELECT model_version_id, week_start, if(sum(in_high) * sum(in_low) > 0, sum(p * ln(p / q)), NULL), 'exposure_kl_div', 0.10
+    SELECT model_version_id, week_start, if(sum(in_high) * sum(in_low) > 0, sum(p * ln(p / q)), NULL),
+        'exposure_kl_div', 0.10
     FROM shares GROUP BY model_version_id, week_start
     UNION ALL
     SELECT model_version_id, week_start, avg(cents) FILTER (high) / nullif(avg(cents) FILTER (NOT high), 0),

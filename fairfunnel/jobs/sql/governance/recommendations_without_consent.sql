@@ -1,5 +1,6 @@
 -- Recommendations served without a standing consent.
-SELECT rec_id, r.user_id, model_version_id, rec_timestamp, if(ts IS NULL, 'no_record', 'revoked') AS reason, ts AS revoked_at
+SELECT rec_id, r.user_id, model_version_id, rec_timestamp, if(ts IS NULL, 'no_record', 'revoked') AS reason,
+    ts AS revoked_at
 FROM (SELECT DISTINCT * FROM recommendation_log WHERE user_id IS NOT NULL) r
 ASOF LEFT JOIN (
     SELECT user_id, ts, arg_max(granted, consent_id) AS granted

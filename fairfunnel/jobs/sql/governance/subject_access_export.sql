@@ -8,6 +8,7 @@ SELECT user_id, requested_at,
     count(*) FILTER (table_name = 'recommendation_log') AS n_recommendations,
     count(*) FILTER (table_name = 'feature_log') AS n_features
 FROM owned_rows JOIN (
-    SELECT user_id, max(changed_at) AS requested_at FROM account_changes WHERE change_type = 'access_request' GROUP BY user_id
+    SELECT user_id, max(changed_at) AS requested_at FROM account_changes WHERE change_type = 'access_request'
+    GROUP BY user_id
 ) USING (user_id)
 GROUP BY user_id, requested_at

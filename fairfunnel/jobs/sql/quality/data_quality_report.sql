@@ -7,7 +7,8 @@ WITH products AS (
 ), measured (rule_no, dimension, severity, n_violations, n_total) AS (
     SELECT 1, 'Completeness', 'High', count(*) - count(category_code), count(*) FROM ecommerce_events
     UNION ALL SELECT 2, 'Completeness', 'Medium', count(*) - count(brand), count(*) FROM ecommerce_events
-    UNION ALL SELECT 3, 'Completeness', 'High', count(*) - count(nullif(user_session, '')), count(*) FROM ecommerce_events
+    UNION ALL SELECT 3, 'Completeness', 'High', count(*) - count(nullif(user_session, '')), count(*)
+        FROM ecommerce_events
     UNION ALL SELECT 4, 'Uniqueness / Idempotency', 'High',
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM ecommerce_events)), count(*)
         FROM ecommerce_events
@@ -30,6 +31,7 @@ WITH products AS (
         count(*) - count(*) FILTER (user_id IN (SELECT user_id FROM user_location)), count(*) FROM ecommerce_events
 )
 SELECT rule_no,
-    row_number() OVER (ORDER BY list_position(['Critical', 'High', 'Medium', 'Low'], severity), pct DESC, rule_no)::INTEGER AS position,
+    row_number() OVER (ORDER BY list_position(['Critical', 'High', 'Medium', 'Low'], severity), pct DESC, rule_no)
+        ::INTEGER AS position,
     dimension, severity, n_violations, n_total, pct
 FROM (SELECT *, coalesce(round_even(1000000 * n_violations / nullif(n_total, 0), 0) / 10000, 0) AS pct FROM measured)

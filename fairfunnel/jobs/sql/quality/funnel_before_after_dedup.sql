@@ -4,7 +4,8 @@ WITH deduplicated AS (SELECT DISTINCT * EXCLUDE (received_at) FROM ecommerce_eve
     UNION ALL SELECT 'deduplicated', event_type FROM deduplicated
     UNION ALL SELECT 'debounced', event_type FROM deduplicated
     QUALIFY user_id IS NULL OR product_id IS NULL OR coalesce(
-        epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY user_id, product_id, event_type ORDER BY event_time)
+        epoch_us(event_time) - lag(epoch_us(event_time))
+            OVER (PARTITION BY user_id, product_id, event_type ORDER BY event_time)
         > 2000000, true
     )
     UNION ALL SELECT unnest(['raw', 'deduplicated', 'debounced']), NULL

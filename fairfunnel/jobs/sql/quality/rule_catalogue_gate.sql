@@ -8,10 +8,12 @@ WITH tested AS (
             broken: event_type IS NULL OR event_type NOT IN ('view', 'cart', 'remove_from_cart', 'purchase')},
         {rule_name: 'negative_price', severity: 'Critical', allowed: 0.0, broken: price < 0},
         {rule_name: 'zero_price', severity: 'High', allowed: 0.2, broken: price = 0},
-        {rule_name: 'future_time', severity: 'Medium', allowed: 0.0, broken: event_time > TIMESTAMPTZ '2025-01-13 00:00:00+00'}
+        {rule_name: 'future_time', severity: 'Medium', allowed: 0.0,
+            broken: event_time > TIMESTAMPTZ '2025-01-13 00:00:00+00'}
     ], recursive := true)
     FROM ecommerce_events
 )
-SELECT day, rule_name, severity, allowed::DOUBLE AS threshold, count(*) AS n_total, count(*) FILTER (broken) AS n_violations,
+SELECT day, rule_name, severity, allowed::DOUBLE AS threshold, count(*) AS n_total,
+    count(*) FILTER (broken) AS n_violations,
     100 * n_violations / n_total AS pct, 100 * n_violations <= allowed * n_total AS passed
 FROM tested GROUP BY day, rule_name, severity, allowed

@@ -4,12 +4,14 @@ WITH keys (table_name, key) AS (
     UNION ALL SELECT 'zip_reference', [zip] FROM zip_reference
     UNION ALL SELECT 'recommendation_log', [rec_id::VARCHAR] FROM recommendation_log
     UNION ALL SELECT 'feature_log', [snapshot_id::VARCHAR] FROM feature_log
-    UNION ALL SELECT 'ecommerce_events', [event_time::VARCHAR, user_session, product_id::VARCHAR, event_type] FROM ecommerce_events
+    UNION ALL SELECT 'ecommerce_events', [event_time::VARCHAR, user_session, product_id::VARCHAR, event_type]
+        FROM ecommerce_events
     UNION ALL SELECT 'product_catalogue', [sku] FROM product_catalogue
     UNION ALL SELECT 'account_changes', [user_id::VARCHAR, changed_at::VARCHAR] FROM account_changes
     UNION ALL SELECT 'model_versions', [version_string] FROM model_versions
 ), kinds AS (
-    SELECT unnest(['user_location', 'zip_reference', 'recommendation_log', 'feature_log']) AS table_name, 'primary' AS kind
+    SELECT unnest(['user_location', 'zip_reference', 'recommendation_log', 'feature_log']) AS table_name,
+        'primary' AS kind
     UNION ALL SELECT unnest(['ecommerce_events', 'product_catalogue', 'account_changes', 'model_versions']), 'unique'
 )
 SELECT table_name, kind, coalesce(sum(n) FILTER (NOT complete), 0)::BIGINT AS n_null_keys,

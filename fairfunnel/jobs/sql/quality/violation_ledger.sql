@@ -1,7 +1,8 @@
 -- Each unbroken series of runs at which an account failed a rule.
 -- omits: violation_id
 WITH runs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2024-12-02', TIMESTAMP '2025-01-13', INTERVAL 14 DAY)) AT TIME ZONE 'UTC' AS run_at
+    SELECT unnest(generate_series(TIMESTAMP '2024-12-02', TIMESTAMP '2025-01-13', INTERVAL 14 DAY))
+        AT TIME ZONE 'UTC' AS run_at
 ), accounts AS (
     SELECT run_at, user_id,
         coalesce(NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false) AS email_format,

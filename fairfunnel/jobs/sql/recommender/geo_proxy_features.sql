@@ -6,5 +6,6 @@ SELECT model_version_id, feature_name, count(*) AS n_pairs,
 FROM (SELECT *, try_cast(feature_value AS DOUBLE) AS number FROM snapshots)
 JOIN (SELECT DISTINCT * FROM recommendation_log) USING (rec_id)
 JOIN (SELECT user_id, max(pct_minority) AS share FROM user_location GROUP BY user_id) USING (user_id)
-WHERE is_last AND verdict = 'allowed' AND share IS NOT NULL AND regexp_full_match(feature_value, '-?[0-9]{1,15}(\.[0-9]+)?')
+WHERE is_last AND verdict = 'allowed' AND share IS NOT NULL
+    AND regexp_full_match(feature_value, '-?[0-9]{1,15}(\.[0-9]+)?')
 GROUP BY model_version_id, feature_name

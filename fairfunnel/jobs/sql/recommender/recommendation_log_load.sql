@@ -11,7 +11,8 @@ WITH judged AS (
     ) AS reasons
     FROM recommendation_log
 )
-SELECT rec_id, reasons = '' AS loaded, reasons, count(*) FILTER (reasons = '' AND verdict <> 'blocked') AS n_features_loaded,
+SELECT rec_id, reasons = '' AS loaded, reasons,
+    count(*) FILTER (reasons = '' AND verdict <> 'blocked') AS n_features_loaded,
     count(*) FILTER (verdict = 'blocked') AS n_geo_features
 FROM judged LEFT JOIN snapshots USING (rec_id)
 GROUP BY rec_id, reasons

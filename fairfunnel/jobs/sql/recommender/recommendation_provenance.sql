@@ -1,7 +1,8 @@
 -- Each recommendation with its model and features.
 -- uses: snapshots
 SELECT rec_id, user_id, product_id, rec_timestamp, rank, score, model_version_id, version_string,
-    coalesce(deployed_at <= rec_timestamp AND (retired_at IS NULL OR retired_at > rec_timestamp), false) AS model_was_live,
+    coalesce(deployed_at <= rec_timestamp AND (retired_at IS NULL OR retired_at > rec_timestamp), false)
+        AS model_was_live,
     coalesce(names, []) AS feature_names, coalesce(texts, []) AS feature_values
 FROM (SELECT DISTINCT * FROM recommendation_log)
 LEFT JOIN model_versions USING (model_version_id)

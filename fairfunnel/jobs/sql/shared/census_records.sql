@@ -15,5 +15,6 @@ SELECT response_id, position::INTEGER AS position, data_year,
     cells[list_position(header, 'B02001_003E')] AS n_black,
     cells[list_position(header, 'B03003_003E')] AS n_hispanic,
     is_latest
-FROM (SELECT * EXCLUDE (grid), grid[1] AS header, unnest(grid) AS cells, generate_subscripts(grid, 1) - 1 AS position FROM grids)
+FROM (SELECT * EXCLUDE (grid), grid[1] AS header, unnest(grid) AS cells, generate_subscripts(grid, 1) - 1 AS position
+    FROM grids)
 WHERE position > 0

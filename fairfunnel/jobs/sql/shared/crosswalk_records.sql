@@ -5,6 +5,7 @@ SELECT response_id, position::INTEGER AS position, data_year, record ->> 'zip' A
     fetched_at
 FROM (
     SELECT response_id, data_year, fetched_at, unnest(results) AS record, generate_subscripts(results, 1) AS position
-    FROM (SELECT *, json_extract(document, '$.data.results[*]') AS results FROM documents_received WHERE feed = 'crosswalk')
+    FROM (SELECT *, json_extract(document, '$.data.results[*]') AS results FROM documents_received
+        WHERE feed = 'crosswalk')
 )
 WHERE json_type(record) = 'OBJECT'

@@ -11,7 +11,8 @@ WITH split AS (
     WHERE line_no > 1 AND trim(line, ' ') <> ''
 )
 SELECT file_name, line_no,
-    try_strptime(regexp_extract(f[1], '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d UTC$'), '%Y-%m-%d %H:%M:%S UTC') AT TIME ZONE 'UTC' AS event_time,
+    try_strptime(regexp_extract(f[1], '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d UTC$'), '%Y-%m-%d %H:%M:%S UTC')
+        AT TIME ZONE 'UTC' AS event_time,
     f[2] AS event_type,
     try_cast(regexp_extract(f[3], '^-?\d+$') AS BIGINT) AS product_id,
     try_cast(regexp_extract(f[4], '^-?\d+$') AS BIGINT) AS category_id,

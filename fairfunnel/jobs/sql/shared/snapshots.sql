@@ -7,6 +7,7 @@ SELECT *, snapshot_id = max(snapshot_id) OVER (PARTITION BY rec_id, feature_name
     END AS verdict
 FROM (
     SELECT DISTINCT *,
-        list_value('zip', 'zip5', 'zip_code', 'city', 'state', 'lat', 'lng', 'longitude', 'latitude', 'region_id', 'neighborhood') AS banned
+        list_value('zip', 'zip5', 'zip_code', 'city', 'state', 'lat', 'lng', 'longitude', 'latitude', 'region_id',
+            'neighborhood') AS banned
     FROM feature_log
 )

@@ -1,6 +1,7 @@
 -- Each event's price against the one in force and the list price.
 SELECT e.event_time, event_type, e.product_id, user_id, user_session, price, price_in_force, base_price AS list_price,
-    CASE WHEN price_in_force IS NULL THEN 'no_history' WHEN price = price_in_force THEN 'match' ELSE 'mismatch' END AS status,
+    CASE WHEN price_in_force IS NULL THEN 'no_history' WHEN price = price_in_force THEN 'match'
+        ELSE 'mismatch' END AS status,
     price_in_force < base_price AS on_sale
 FROM ecommerce_events e
 ASOF LEFT JOIN (

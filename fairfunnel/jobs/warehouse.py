@@ -1,7 +1,7 @@
 """Build, update and query the normalised warehouse."""
 
 from dataclasses import asdict, fields
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,29 +43,50 @@ def _publish(table: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def build_dim_brand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the brand dimension from the event log."""
+    """Build the brand dimension from the event log.
+
+    Every distinct spelling is a brand, since merging them is a steward's decision. Keys depend on the
+    names and not on the order of the events.
+    """
     return _publish("dim_brand", dimensions.brands(Inputs(spark, data_dir).events), out_dir)
 
 
 def build_dim_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn dotted category codes into a parent-child hierarchy."""
+    """Turn dotted category codes into a parent-child hierarchy.
+
+    Every well-formed code and each of its ancestors is a node, with its parent's key and the lowest
+    source id seen for it. The extra node ``unmapped`` takes the products that have no usable code.
+    """
     return _publish("dim_category", dimensions.categories(Inputs(spark, data_dir).events), out_dir)
 
 
 def build_dim_zip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the ZIP dimension with five-digit codes, and set aside the unusable rows."""
+    """Build the ZIP dimension with five-digit codes, and set aside the unusable rows.
+
+    Lost leading zeros are restored and suffixes dropped. A row needs a city and a two-letter state; of
+    several for one code, the alphabetically first wins.
+    """
     with Store(spark, out_dir).commit("dim_zip") as commit:
         return migration.write_zip_codes(commit, Inputs(spark, data_dir).areas)
 
 
 def build_census_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build population, income and population shares per ZIP code and year from the latest fetches."""
+    """Build population, income and population shares per ZIP code and year from the latest fetches.
+
+    Only the last usable response of each year counts. Shares are percentages, and figures that the
+    service marks as unavailable or that are impossible become null.
+    """
     counts = dimensions.census_counts(current_census(Inputs(spark, data_dir).responses))
     return _publish("ref_census_acs", dimensions.census_profile(counts), out_dir)
 
 
 def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the pseudonymous user master, with raw personal data in a separate restricted table."""
+    """Build the pseudonymous user master, with raw personal data in a separate restricted table.
+
+    Every user of the log, the overlay or the accounts gets a row with email hash, signup date and
+    current ZIP code. Malformed emails get no hash, a shared one stays with the lowest id, and both are
+    reported.
+    """
     inputs = Inputs(spark, data_dir)
     changes = inputs.account_changes
     user_ids = distinct_users(inputs.events, inputs.locations, changes)
@@ -76,7 +97,11 @@ def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def build_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive one master row per product, together with the dimensions that its keys refer to."""
+    """Derive one master row per product, together with the dimensions that its keys refer to.
+
+    A product gets the brand and the well-formed category that its events show most often, the
+    alphabetically first on ties.
+    """
     with Store(spark, out_dir).commit("product") as commit:
         return commit.write("product", migration.product_master(commit, Inputs(spark, data_dir).events))
 
@@ -84,20 +109,32 @@ def build_products(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def build_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Build the session dimension, the parent of every fact."""
+    """Build the session dimension, the parent of every fact.
+
+    Returns each session's time span and number of facts. It belongs to the user of its first fact;
+    ``n_users`` above 1 shows that it was shared.
+    """
     deliveries = valid_deliveries(Inputs(spark, data_dir).events, as_of)
     sessions = in_one_shuffle(deliveries, ["session_uuid"], lambda rows: dimensions.sessions(first_deliveries(rows)))
     return _publish("dim_session", sessions, out_dir)
 
 
 def build_address_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build each user's address history, with a new row for every move."""
+    """Build each user's address history, with a new row for every move.
+
+    Stays follow each other without gap or overlap, and the last is open-ended. They depend on when
+    changes took effect and not on when they arrived. Invalid ZIP codes are ignored.
+    """
     stated = dimensions.stated_addresses(Inputs(spark, data_dir).account_changes)
     return _publish("user_address", history.address_history(stated), out_dir)
 
 
 def build_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the prices on events into a versioned price history per product."""
+    """Turn the prices on events into a versioned price history per product.
+
+    A price holds from the first event that shows it until one shows another; at one instant the highest
+    counts. Negative prices are ignored. ``list_price`` is filled where the catalogue's differs.
+    """
     inputs = Inputs(spark, data_dir)
     return _publish("product_price_history", history.price_history(inputs.events, inputs.catalogue), out_dir)
 
@@ -132,19 +169,30 @@ def merge_late_prices(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each event's price with the price history, and say whether the item was on sale."""
+    """Compare each event's price with the price history, and say whether the item was on sale.
+
+    Facts keep their own copy of the price, and this proves it against the one in force at that moment.
+    ``status`` is match, mismatch or no_history; a product is on sale below its list price.
+    """
     inputs = Inputs(spark, data_dir)
     events = inputs.events.select(*ACTION_COLUMNS, "price")
     return history.reconcile(events, materialize(history.price_history(events)), inputs.catalogue)
 
 
 def user_funnel(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Count each user's views, carts and purchases over the facts."""
+    """Count each user's views, carts and purchases over the facts.
+
+    This is the warehouse's funnel view, so invalid events and redeliveries do not count.
+    """
     return funnels.user_funnels(distinct_facts(Inputs(spark, data_dir).events, as_of))
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Total the purchase revenue at every level of the category hierarchy."""
+    """Total the purchase revenue at every level of the category hierarchy.
+
+    A purchase fact counts towards its product's catalogue category, each ancestor of it, and the total
+    ``(all)`` at level 0.
+    """
     inputs = Inputs(spark, data_dir)
     return funnels.category_revenue(distinct_facts(inputs.events, as_of), inputs.catalogue)
 
@@ -169,22 +217,28 @@ def fact_event_incremental_load(
 
     A batch's facts, quarantined rows and record are one commit, so a run that stops resumes cleanly
     and a replayed batch adds nothing. A week that was loaded before it ended is continued from its
-    last recorded arrival.
+    last recorded arrival. Rows that turn up behind that point stop the job; load those afresh with
+    :func:`fact_event_load`.
     """
     events, store = Inputs(spark, data_dir).events, Store(spark, out_dir)
     arrival = F.unix_micros("received_at")
-    weeks = events.groupBy(week_start("received_at")).agg(F.min(arrival), F.max(arrival))
-    for week, first, last in sorted(weeks.collect()):
-        recorded = (batch["last_arrival"] + 1 for batch in store.noted("batch") if batch["week"] == str(week))
-        resume_at = max(recorded, default=first)
+    weeks = events.groupBy(week_start("received_at")).agg(F.min(arrival), F.max(arrival), F.count("*"))
+    for week, first, last, n_rows in sorted(weeks.collect()):
+        resume_at = max((batch["last_arrival"] + 1 for batch in _batches_of(store, week)), default=first)
         if resume_at <= last:
             in_batch = F.col("received_at").between(*(F.timestamp_micros(F.lit(at)) for at in (resume_at, last)))
             with store.commit(f"week-{week}") as commit:
                 counts = load_events(store, commit, events.where(in_batch), as_of)
                 commit.notes["batch"] = {"week": str(week), "last_arrival": last, **asdict(counts)}
+        if sum(batch["n_received"] for batch in _batches_of(store, week)) < n_rows:
+            raise RuntimeError(f"the week of {week} has gained rows with arrival times that were already loaded")
     return _batch_report(store)
 
 
+def _batches_of(store: Store, week: date) -> list[dict]:
+    return [batch for batch in store.noted("batch") if batch["week"] == str(week)]
+
+
 def _batch_report(store: Store) -> DataFrame:
     *flows, size = counts = [field.name for field in fields(LoadCounts)]
     loads = literal_frame(

@@ -105,6 +105,14 @@ def products(sightings: DataFrame, dim_brand: DataFrame, dim_category: DataFrame
     )
 
 
+def screen_skus(catalogue: DataFrame) -> DataFrame:
+    """Each product's ``sku`` with ``reasons``. Of several products with one, only the lowest id keeps it."""
+    skus = catalogue.select("product_id", "sku").where(F.isnotnull("sku"))
+    owned = lookup(skus, skus.groupBy("sku").agg(F.min("product_id").alias("_owner")), ["sku"])
+    reasons = refusal_reasons({"shared_sku": F.col("product_id") == F.col("_owner")})
+    return owned.select(*skus.columns, reasons.alias("reasons"))
+
+
 def sessions(facts: DataFrame) -> DataFrame:
     """One row per session id. A shared session belongs to the user of its earliest fact."""
     visits = facts.groupBy("session_uuid", "user_id").agg(

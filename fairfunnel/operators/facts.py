@@ -11,7 +11,7 @@ from fairfunnel.functions.hashing import event_hash
 from fairfunnel.functions.validation import all_of, event_requirements
 from fairfunnel.plans.layout import CELL, DAY, cluster_by_day
 from fairfunnel.plans.ranking import first_per_key
-from fairfunnel.plans.skew import hot_key_rows, lookup, route_by_load
+from fairfunnel.plans.skew import hot_key_filter, lookup
 
 FACT_KEY = ("event_time", "session_uuid", "product_id", "event_type_code")
 FACT_COLUMNS = ("event_time", "event_type_code", "user_id", "session_uuid", "product_id", "price_at_event")
@@ -57,17 +57,23 @@ def distinct_facts(events: DataFrame, as_of: datetime) -> DataFrame:
     return first_deliveries(valid_deliveries(events, as_of)).select(*FACT_COLUMNS)
 
 
+def thin_floods(deliveries: DataFrame, events: DataFrame) -> DataFrame:
+    """Drop the copies of facts that were delivered in masses, which show as hot instants in the raw log."""
+    is_hot = hot_key_filter(events, ["event_time"])
+    if is_hot is None:
+        return deliveries
+    return deliveries.where(~is_hot).unionByName(first_deliveries(deliveries.where(is_hot)))
+
+
 def keyed_facts(deliveries: DataFrame, days: Mapping[date, int], load_number: int = 0) -> DataFrame:
     """The first deliveries with ``event_id`` and ``event_hash``, clustered for writing by day.
 
-    One shuffle and one sort serve deduplication, numbering and layout. Only a flood of copies, which
-    shows as a hot instant, is thinned out beforehand.
+    One shuffle and one sort serve deduplication, numbering and layout. All copies of a fact meet in
+    one task, so pass the deliveries through :func:`thin_floods` first.
 
     The id is the load, the file within it and the row within that. It is unique by construction,
     which a 64-bit hash is not at this size. The hash is the same whichever load stores a fact.
     """
-    if sum(days.values()) > hot_key_rows(deliveries.sparkSession):
-        deliveries = route_by_load(deliveries, ["event_time"], ordinary=lambda rows: rows, hot=first_deliveries)
     facts = first_deliveries(cluster_by_day(deliveries, "event_time", FACT_KEY, days), within=[DAY, CELL])
     row = F.row_number().over(Window.partitionBy(DAY, CELL).orderBy(*FACT_KEY))
     file = F.col(CELL).cast("bigint") + (load_number << _CELL_BITS)

@@ -1,19 +1,18 @@
 """Describe a table: size, completeness, cardinality, range and frequent values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fairfunnel.functions.arithmetic import rounded_ratio, total
+from fairfunnel.functions.arithmetic import rounded_ratio
 from fairfunnel.functions.clock import week_start
-from fairfunnel.plans.frames import literal_frame
+from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.ranking import with_position
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
 _SKETCH_PRECISION = 14
-_FLOATING = T.FloatType | T.DoubleType
 
 
 def overview(events: DataFrame) -> DataFrame:
@@ -25,47 +24,42 @@ def overview(events: DataFrame) -> DataFrame:
     )
 
 
-def _value_tally(table: DataFrame, field: T.StructField) -> DataFrame:
-    """One row per distinct value of a column, in terms that are the same for every type."""
+def _column_totals(table: DataFrame, field: T.StructField) -> DataFrame:
+    """One row of totals for a column, in terms that are the same for every type."""
     value = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, _FLOATING):
-        value = F.when(~F.isnan(value), value)
-    tally = table.groupBy(value.alias("value")).count()
-    measures = {"column_name": F.lit(field.name), "is_null": F.isnull("value")}
-    if isinstance(field.dataType, T.NumericType):
-        measures["number"] = F.col("value").cast("double")
-        if not isinstance(field.dataType, _FLOATING):
-            exact = F.col("value") * F.col("count").cast("decimal(15,0)")
-            measures["exact_sum"] = exact.cast("decimal(38,4)")
-    return tally.withColumns(measures).drop("value")
+    is_floating = isinstance(field.dataType, T.FloatType | T.DoubleType)
+    tally = table.groupBy((F.nanvl(value, F.lit(None)) if is_floating else value).alias("value")).count()
+    number = "value" if isinstance(field.dataType, T.NumericType) else "int(NULL)"
+    exact, floating = ("int(NULL)", number) if is_floating else (number, "int(NULL)")
+    totals = tally.selectExpr(
+        "coalesce(sum(count), 0) AS n_rows",
+        "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS n_null",
+        "count(value) AS n_unique",
+        f"double(min({number})) AS min_value",
+        f"double(max({number})) AS max_value",
+        f"sum({exact} * count::decimal(15,0))::decimal(38,4) AS exact_sum",
+        f"sum(double({floating}) * count) AS floating_sum",
+    )
+    return totals.withColumns({"column_name": F.lit(field.name), "dtype": F.lit(field.dataType.simpleString())})
 
 
-def profile(table: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: nulls, exact distinct values and, for numbers, range and mean.
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: nulls, exact distinct values and, for numbers, range and mean.
 
     Each column is read once and on its own, and all measures follow from the counts of its values.
     NaN counts as null.
     """
-    names = [(name, None, None) for name in table.columns]
-    columns = literal_frame(table.sparkSession, names, "column_name string, number double, exact_sum decimal(38,4)")
-    for field in table.schema:
-        columns = columns.unionByName(_value_tally(table, field), allowMissingColumns=True)
-    is_null, n_values = F.col("is_null"), F.col("n_rows") - F.col("n_null")
-    totals = columns.groupBy("column_name").agg(
-        total("count").alias("n_rows"),
-        total("count", is_null).alias("n_null"),
-        F.count_if(~is_null).alias("n_unique"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-        F.sum("exact_sum").alias("exact_sum"),
-        F.sum(F.col("number") * F.col("count")).alias("floating_sum"),
+    totals = union_all(
+        _column_totals(table, field).withColumn("table_name", F.lit(name))
+        for name, table in tables.items()
+        for field in table.schema
     )
-    dtypes = F.create_map(*(F.lit(part) for name_and_type in table.dtypes for part in name_and_type))
+    n_values = F.col("n_rows") - F.col("n_null")
     floating_mean = F.bround(F.try_divide("floating_sum", n_values), 2)
     return totals.select(
-        F.lit(table_name).alias("table_name"),
+        "table_name",
         "column_name",
-        dtypes[F.col("column_name")].alias("dtype"),
+        "dtype",
         "n_rows",
         "n_null",
         F.coalesce(rounded_ratio(F.col("n_null") * 100, "n_rows", 2), F.lit(0.0)).alias("pct_null"),

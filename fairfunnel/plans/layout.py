@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions import ColumnOrName
 from fairfunnel.functions.clock import utc_day
+from fairfunnel.plans.frames import literal_frame
+from fairfunnel.plans.skew import shuffle_partitions
 
 DAY, CELL = "utc_day", "_cell"
 ROWS_PER_CELL = 750_000
@@ -29,11 +31,9 @@ def cluster_by_day(rows: DataFrame, time: str, spread_by: Sequence[str], days: M
     """
     calendar = sorted(days)
     widths = [math.ceil(days[day] / ROWS_PER_CELL) for day in calendar]
-    entries = (
-        f"DATE '{day}', named_struct('first', {first}, 'width', {width})"
-        for day, width, first in zip(calendar, widths, accumulate(widths, initial=0), strict=False)
-    )
-    cells = F.expr(f"try_element_at(map({', '.join(entries)}), {DAY})")
-    cell = cells["first"] + F.pmod(F.hash(*spread_by), cells["width"]) if calendar else F.lit(0)
-    n_tasks = min(sum(widths), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn(DAY, utc_day(time)).withColumn(CELL, cell).repartitionById(max(n_tasks, 1), CELL)
+    entries = zip(calendar, widths, accumulate(widths, initial=0), strict=False)
+    cells = literal_frame(rows.sparkSession, entries, f"{DAY} date, _width int, _first int")
+    cell = F.col("_first") + F.pmod(F.hash(*spread_by), "_width")
+    placed = rows.join(F.broadcast(cells), utc_day(time) == F.col(DAY)).select(*rows.columns, DAY, cell.alias(CELL))
+    n_tasks = min(sum(widths), shuffle_partitions(rows.sparkSession))
+    return placed.repartitionById(max(n_tasks, 1), CELL)

@@ -53,6 +53,11 @@ def exclude(rows: DataFrame, keys: DataFrame, suspects: Column, n_suspects: int)
     return rows.where(~suspects).unionByName(lookup(rows.where(suspects), keys, keys.columns, "left_anti"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never treated as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -64,7 +69,7 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Rows are counted per hash cell instead of per key, so almost nothing is shuffled and the size
     of the answer is fixed by the partition count. Returns None when no key is hot.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     cell = F.pmod(F.xxhash64(*keys), F.lit(partitions * _CELLS_PER_PARTITION))
     loads = dict(rows.groupBy(cell).count().collect())
     fair_share = sum(loads.values()) / partitions

@@ -1,26 +1,38 @@
 """Work on the rows of each key in time order: predecessors, runs and as-of joins.
 
 A window over a key sorts all its rows in one task. Ordinary keys get just that. Hot keys are cut
-into time slices that are sorted in parallel, and only a row or two per slice meet in one task.
+into time slices of equal load that are sorted in parallel, and only a row or two per slice meet in
+one task.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.clock import period_number
 from fairfunnel.functions.validation import all_present
-from fairfunnel.plans.skew import lookup, route_by_load
+from fairfunnel.plans.skew import lookup, route_by_load, shuffle_partitions
 
-SLICE_SECONDS = 600
+_SLICES_PER_PARTITION = 4
+_BEFORE_ALL_TIME = -1e19
+
+
+def _with_slice(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``_slice`` to rows that are not empty. It rises with time, and a busy minute gets many."""
+    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    timed = rows.withColumn("_micros", F.coalesce(F.unix_micros(time).cast("double"), F.lit(_BEFORE_ALL_TIME)))
+    slicer = QuantileDiscretizer(
+        inputCol="_micros", outputCol="_slice", numBuckets=n_slices, relativeError=0.2 / n_slices
+    )
+    return slicer.fit(timed).transform(timed).drop("_micros")
 
 
 def _sliced_lag(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    levels: Sequence[Sequence[Column]],
+    levels: Sequence[Sequence[str]],
     value: str,
     name: str,
 ) -> DataFrame:
@@ -39,7 +51,7 @@ def _sliced_lag(
         }
     )
     for level in [*levels, []]:
-        part = [*(F.when(edge, column) for column in level), F.when(~edge, F.col("_origin"))]
+        part = [*(F.when(edge, F.col(column)) for column in level), F.when(~edge, F.col("_origin"))]
         in_order = Window.partitionBy(*keys, *part).orderBy(*order, F.asc_nulls_first(name))
         is_outermost = F.lag(edge).over(in_order).isNull() | F.lead(edge).over(in_order).isNull()
         rows = rows.withColumns(
@@ -66,8 +78,8 @@ def with_previous(
 
     def in_slices(part: DataFrame) -> DataFrame:
         # The first level thins out a flood of copies, which no time slice could divide.
-        levels = [[F.col(carried), F.col("_origin")], [period_number(time, SLICE_SECONDS)]]
-        return _sliced_lag(part, keys, order, levels, carried, "previous")
+        levels = [[carried, "_origin"], ["_slice"]]
+        return _sliced_lag(_with_slice(part, time), keys, order, levels, carried, "previous").drop("_slice")
 
     return route_by_load(rows, keys, ordinary=in_one_window, hot=in_slices)
 
@@ -93,10 +105,9 @@ def value_runs(
         )
 
     def in_slices(part: DataFrame) -> DataFrame:
-        levels = [[period_number(time, SLICE_SECONDS)]]
-        instants = part.groupBy(key, time).agg(F.max_by(value, precedence).alias(value))
-        starts = _sliced_lag(instants, [key], [F.asc(time)], levels, value, "_before").where(changed)
-        return _sliced_lag(starts.drop("_before"), [key], [F.desc(time)], levels, time, "valid_to")
+        instants = _with_slice(part, time).groupBy(key, time, "_slice").agg(F.max_by(value, precedence).alias(value))
+        starts = _sliced_lag(instants, [key], [F.asc(time)], [["_slice"]], value, "_before").where(changed)
+        return _sliced_lag(starts, [key], [F.desc(time)], [["_slice"]], time, "valid_to").drop("_before", "_slice")
 
     runs = route_by_load(observations, [key], ordinary=in_one_window, hot=in_slices)
     return runs.withColumnRenamed(time, "valid_from")
@@ -135,8 +146,9 @@ def as_of_join(
 
     def in_slices(part: DataFrame) -> DataFrame:
         instants = (
-            part.where(all_present(*keys, time))
-            .groupBy(*keys, time)
+            _with_slice(part, time)
+            .where(all_present(*keys, time))
+            .groupBy(*keys, time, "_slice")
             .agg(F.max("_entry").alias("_entry"))
         )
         return lookup(part.where(is_row), _fill_forward(instants, keys, time), [*keys, time])
@@ -149,10 +161,9 @@ def as_of_join(
 def _fill_forward(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """For each distinct instant, the last ``_entry`` in its own slice or else in earlier ones."""
     latest = F.last("_entry", ignorenulls=True)
-    sliced = instants.withColumn("_slice", period_number(time, SLICE_SECONDS))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
-        sliced.groupBy(*keys, "_slice")
+        instants.groupBy(*keys, "_slice")
         .agg(F.max("_entry").alias("_entry"))
         .select(*keys, "_slice", latest.over(earlier).alias("_inherited"))
     )
@@ -161,6 +172,6 @@ def _fill_forward(instants: DataFrame, keys: Sequence[str], time: str) -> DataFr
         .orderBy(time)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return sliced.join(inherited, [*keys, "_slice"], "left").select(
+    return instants.join(inherited, [*keys, "_slice"], "left").select(
         *keys, time, F.coalesce(latest.over(so_far), "_inherited").alias("_match")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairfunnel.plans.frames import literal_frame
 from fairfunnel.schemas import TABLES
 from fairfunnel.sources.csv_files import read_csv, read_mixed_csv
 from fairfunnel.sources.event_exports import read_lines
@@ -30,6 +31,13 @@ class Inputs:
             self._tables[name] = self._open(name)
         return self._tables[name]
 
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that a job can do without."""
+        try:
+            return self[name]
+        except FileNotFoundError:
+            return literal_frame(self.spark, [], TABLES[name])
+
     def _open(self, name: str) -> DataFrame:
         schema = TABLES[name]
         if (parquet := self.folder / f"{name}.parquet").exists():

@@ -152,8 +152,8 @@ class Store:
     """An output folder. Without a path it is a temporary one on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.root = scratch_location(spark) if path is None else Location(spark, path)
+        self.spark, self.is_temporary = spark, path is None
+        self.root = scratch_location(spark) if self.is_temporary else Location(spark, path)
         self.commits = [self._load(name) for name in (self.root / _RECORDS).names()]
 
     def _load(self, record_name: str) -> Commit:

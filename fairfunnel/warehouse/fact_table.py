@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import falls_on
 from fairfunnel.functions.validation import holds
 from fairfunnel.operators.cleansing import REJECTED, screen_events
-from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event, keyed_facts
+from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event, keyed_facts, thin_floods
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import rows_per_day
-from fairfunnel.plans.skew import exclude
+from fairfunnel.plans.skew import exclude, hot_key_rows
 from fairfunnel.sources.store import APPEND, Commit, Store
 
 FACTS = "fact_event"
@@ -49,11 +49,14 @@ def load_events(store: Store, commit: Commit, events: DataFrame, as_of: datetime
 
     def write_facts() -> tuple[int, int, int]:
         days = rows_per_day(events, F.when(is_valid, F.col("event_time")))
-        n_invalid, deliveries = days.pop(None, 0), in_fact_terms(events.where(is_valid))
+        n_invalid, n_valid = days.pop(None, 0), sum(days.values())
+        deliveries = in_fact_terms(events.where(is_valid))
+        if n_valid > hot_key_rows(store.spark):
+            deliveries = thin_floods(deliveries, events)
         if adds_to_table:
             deliveries = _not_yet_stored(store, deliveries, days)
         written = commit.write(FACTS, keyed_facts(deliveries, days, commit.number), mode, by_day="event_time")
-        return n_invalid, sum(days.values()), written.count()
+        return n_invalid, n_valid, written.count()
 
     def write_rejected() -> int:
         rejected = screen_events(events.where(~holds(is_valid)), as_of)

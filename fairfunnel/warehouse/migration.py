@@ -82,11 +82,15 @@ def _write_people(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
 
 
 def _write_products(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
-    products = product_master(commit, inputs.events).drop("brand_name", "category_path")
-    commit.write_all(
-        product=products.withColumn("created_at", instant(as_of)),
-        product_price_history=price_history(inputs.events),
+    """The events say which products there are. A catalogue only adds SKUs and list prices."""
+    catalogue = inputs.or_empty("product_catalogue")
+    products, (skus, _), _ = concurrently(
+        inputs.spark,
+        lambda: product_master(commit, inputs.events).drop("brand_name", "category_path"),
+        lambda: commit.sift(dimensions.screen_skus(catalogue), "catalogue_skus", "set_aside_skus"),
+        lambda: commit.write("product_price_history", price_history(inputs.events, catalogue)),
     )
+    commit.write("product", products.join(skus, "product_id", "left").withColumn("created_at", instant(as_of)))
 
 
 def _write_activity(store: Store, commit: Commit, inputs: Inputs, as_of: datetime) -> None:

@@ -30,6 +30,7 @@ KEYS = (
     Key("user_address", ["address_id"]),
     Key("user_address", ["user_id", "valid_from"], UNIQUE),
     Key("product", ["product_id"]),
+    Key("product", ["sku"], UNIQUE),
     Key("product_price_history", ["product_id", "valid_from"]),
     Key("dim_session", ["session_uuid"]),
     Key("fact_event", ["event_id"]),
@@ -97,6 +98,8 @@ LINEAGE = {
         "category_id": "category_code",
         "is_unbranded": "brand",
     },
+    ("product", "screen_skus", "product_catalogue"): {"sku": "sku"},
+    ("product_price_history", "price_history", "product_catalogue"): {"list_price": "base_price"},
     ("product_price_history", "price_history", "ecommerce_events"): {
         "product_id": "product_id",
         "price": "price",

@@ -26,9 +26,9 @@ PRICES = ["0.01", "1.00", "1.01", "2.67", "2.68", "10.00", "10.00", "59.99", "60
 ODD_PRICES = [None, "0", "0", "-0.01", "-1", "9999999999.99", "-9999999999.99"]
 CODES = ["a.b", "a.b.c", "a.c", "b.a", "a.b.c.d.e", "a_1.b", "unmapped.x"]
 BAD_CODES = [None, None, "", "a", "unmapped", "A.b", "a..b", "a.b.", "a.b\n", "a.b.c.d.e.f", "é.b", "a." * 900 + "a"]
-BRANDS = ["acme", "acme", "Acme", "acme ", None, None, "", "NA", 'say "hi", twice', "two\nlines", "back\\", "ｚ", "😀"]
+BRANDS = ["acme", "acme", "Acme", " acme ", None, None, "", "NA", '"hi", ""', "a\nb", "a\r\nb", "a\r", "\\", "ｚ", "😀"]
 ZIPS = ["01234", "1234", " 01234 ", "01234-5678", "501", "90210", "90210-0001", "77777"]
-BAD_ZIPS = [None, "", "12", "123456", "1234-56", "902XX", "90210\n", "\t90210", "١٢٣٤٥"]
+BAD_ZIPS = [None, "", "12", "123456", "1234-56", "902XX", "90210\n", "\t90210", "9\r", "user_id", "١٢٣٤٥"]
 STATES = ["ZZ", "ZY", "é😀", "Z", "ZZZ", None]
 SHARES = ["0", "0.1", "0.3", "0.301", "0.5", "0.501", "0.6", "0.601", "0.9", "1.01", "1.011", "-0.01", "-0.009", None]
 EMAILS = ["ada@example.org", "ADA@example.org", "bo@example.org", "cy@example.org", "bo@example.org\n", "x", "", None]

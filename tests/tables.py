@@ -100,11 +100,12 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(_to_arrow(table, rows), path)
 
 
-def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write a data folder in which the tables that are not given are empty."""
+def write_tables(folder: Path, **tables: Iterable[Mapping] | None) -> str:
+    """Write a data folder. Tables that are not given are empty, and those given as None are absent."""
     assert tables.keys() <= TABLES.keys()
     for table in TABLES:
-        write_table(folder / f"{table}.parquet", table, tables.get(table, []))
+        if (rows := tables.get(table, [])) is not None:
+            write_table(folder / f"{table}.parquet", table, rows)
     return str(folder)
 
 

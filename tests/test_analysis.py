@@ -132,7 +132,7 @@ def test_estimated_cardinalities_are_within_five_percent(spark, request, data):
 def test_any_table_can_be_profiled(spark):
     rows = [(1.5, None, 2**63 - 1), (float("nan"), None, 2**63 - 1), (2.0, None, None)]
     table = literal_frame(spark, rows, "`a.b` double, value string, count bigint")
-    assert tuples(profiling.profile(table, "odd").drop("table_name")) == [
+    assert tuples(profiling.profile({"odd": table}).drop("table_name")) == [
         ("a.b", "double", 3, 1, 33.33, 2, 1.5, 2.0, 1.75),
         ("count", "bigint", 3, 1, 33.33, 1, 2.0**63, 2.0**63, 2.0**63),
         ("value", "string", 3, 3, 100.0, 0, None, None, None),

@@ -9,6 +9,7 @@ from fairfunnel.jobs import governance
 from fairfunnel.operators.governance import Subjects
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Store
+from fairfunnel.warehouse.consent_table import REWRITTEN
 from tests.faults import crash_at_commit
 from tests.tables import at, bag, change, column, event, location, recommendation, snapshots, tuples
 
@@ -33,6 +34,15 @@ def test_only_events_of_users_whose_consent_stands_are_kept(spark, make_shop):
     assert column(governance.consented_events(spark, shop, as_of=at(4)), "user_id") == [1, 1, 2]
 
 
+def test_a_stored_answer_can_be_neither_altered_nor_dropped(spark, make_shop, out):
+    first = [answer(1, 1, False, at()), answer(2, 1, False, at(1)), answer(3, 2, True, at())]
+    later = [first[0], first[1] | {"granted": True}, answer(4, 2, False, at(5))]
+    for log in (first, later, later):
+        stored = governance.consent_log_load(spark, make_shop(consent_log=log), out)
+    assert tuples(stored, "consent_id", "granted") == [(1, False), (2, False), (3, True), (4, False)]
+    assert tuples(Store(spark, out).read(REWRITTEN), "consent_id", "granted") == [(2, True)]
+
+
 @pytest.fixture
 def shop_with_requests(make_shop):
     """User 1 has asked for both erasure and access."""

@@ -19,9 +19,9 @@ SCHEMA = "key bigint, time timestamp, value int, id bigint"
 
 
 def observations(seed, size=300):
-    """Rows that tie often, lie on both sides of slice edges and leave some slices empty."""
+    """Rows of which half tie at a few instants, and half lie far apart."""
     dice = Random(seed)
-    seconds = [part * timeline.SLICE_SECONDS + offset for part in (-1, 0, 1, 5, 90) for offset in (-1, 0, 0.5, 7)]
+    seconds = [-1, 0, 0.000001, 7] * 50 + [*range(-1_000, 99_000, 500)]
     keys = [0] * 30 + [*range(1, 30), None]
     return [(dice.choice(keys), at(dice.choice(seconds)), dice.randrange(3), number) for number in range(size)]
 
@@ -69,7 +69,7 @@ def test_an_as_of_join_finds_the_latest_entry_and_keeps_every_row(either_session
     assert bag(result, "id", "entry") == Counter((number, latest(key, time)) for key, time, _, number in rows)
 
 
-@pytest.mark.parametrize("seconds_apart", [0, 7], ids=["copies", "one_key"])
+@pytest.mark.parametrize("seconds_apart", [0, 0.0001, 7], ids=["copies", "one_burst", "one_key"])
 def test_no_task_sorts_the_whole_of_a_hot_key(strained, seconds_apart):
     session = strained.newSession()
     session.conf.set(skew.HOT_KEY_ROWS, "1")

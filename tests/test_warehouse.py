@@ -90,6 +90,8 @@ def test_a_week_that_was_loaded_before_it_ended_is_continued(spark, make_shop, o
     warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS[:1]), out)
     report = warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS), out)
     assert tuples(report) == WEEKLY_REPORT
+    with pytest.raises(RuntimeError, match="2024-12-02 has gained rows"):
+        warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=[*WEEKLY_ARRIVALS, event()]), out)
 
 
 def test_a_late_price_splits_an_interval_and_a_stop_leaves_the_old_history(spark, make_shop, out):
@@ -174,16 +176,19 @@ def test_drift_between_separately_loaded_tables_is_reported(spark, migrated, out
 def test_a_migration_that_breaks_a_key_publishes_nothing(spark, make_shop, out, monkeypatch):
     build = dimensions.sessions
     monkeypatch.setattr(dimensions, "sessions", lambda facts: build(facts).limit(0))
+    shop = make_shop(ecommerce_events=[event()], product_catalogue=None)
     with pytest.raises(ConstraintError, match=r"foreign key of fact_event \(session_uuid\): 1"):
-        warehouse.warehouse_migration(spark, make_shop(ecommerce_events=[event()]), out)
+        warehouse.warehouse_migration(spark, shop, out)
     assert Store(spark, out).tables() == []
 
 
-def test_the_overlay_only_places_users_whose_account_does_not(spark, make_shop, out):
+def test_the_migration_fills_in_from_side_inputs_and_sets_aside_what_breaks_the_model(spark, make_shop, out):
     shop = make_shop(
         account_changes=[change(1, 1, at(), zip="90210"), change(2, 3, at(), zip="77777")],
         user_location=[location(1, 0, "1234"), location(2, 0, "1234")],
         zip_reference=[{"zip": code, "city": "Exampleton", "state_code": "ZZ"} for code in ("01234", "90210", "junk")],
+        ecommerce_events=[event(product_id=product) for product in (1, 2, 3)],
+        product_catalogue=[{"product_id": product, "sku": "A", "base_price": 10 * product} for product in (1, 2)],
     )
     warehouse.warehouse_migration(spark, shop, out, as_of=AS_OF + timedelta(days=1))
     store = Store(spark, out)
@@ -191,3 +196,6 @@ def test_the_overlay_only_places_users_whose_account_does_not(spark, make_shop,
     assert addresses == [(1, "90210", at()), (2, "01234", AS_OF + timedelta(days=1))]
     assert tuples(store.read("set_aside_addresses"), "user_id", "reasons") == [(3, "unknown_zip")]
     assert tuples(store.read("set_aside_zips"), "zip", "reasons") == [("junk", "bad_zip")]
+    assert tuples(store.read("product"), "product_id", "sku") == [(1, "A"), (2, None), (3, None)]
+    assert tuples(store.read("set_aside_skus")) == [(2, "A", "shared_sku")]
+    assert tuples(store.read("product_price_history"), "product_id", "list_price") == [(1, None), (2, 20), (3, None)]
