@@ -55,7 +55,7 @@ def category_or_unmapped(code: ColumnOrName) -> Column:
 
 def category_level(path: ColumnOrName) -> Column:
     """The number of segments in a category path."""
-    return F.size(F.split(path, r"\."))
+    return F.array_size(F.split(path, r"\."))
 
 
 def category_ancestry(path: ColumnOrName) -> Column:

@@ -13,6 +13,7 @@ from fairfunnel.operators.assessment import MODEL_QUARTER
 from fairfunnel.operators.facts import FACT_KEY, distinct_facts, with_demographics
 from fairfunnel.operators.fairness import MODEL_WEEK
 from fairfunnel.operators.funnels import address_funnels
+from fairfunnel.operators.provenance import served_once
 from fairfunnel.plans.frames import concurrently, records
 from fairfunnel.plans.ranking import with_surrogate_key
 from fairfunnel.policy import AS_OF, SEED
@@ -93,8 +94,7 @@ def recommended_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     model's part in exposure. Returns each cohort's count, mean and median, and the ratio of the means.
     """
     inputs = Inputs(spark, data_dir)
-    served = inputs.recommendations.select("rec_id", "user_id", "product_id", "model_version_id").distinct()
-    return exposure.recommended_exposure(served, inputs.locations, inputs.catalogue)
+    return exposure.recommended_exposure(served_once(inputs.recommendations), inputs.locations, inputs.catalogue)
 
 
 def equal_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def quarterly_bias_audit(
     facts, served = concurrently(
         spark,
         lambda: materialize(_recommended_facts(inputs, as_of)),
-        lambda: materialize(dated.select("rec_id", "user_id", "score", *MODEL_QUARTER).distinct()),
+        lambda: materialize(served_once(dated).select("rec_id", "user_id", "score", *MODEL_QUARTER)),
     )
     with Store(spark, out_dir).commit("bias-audit") as commit:
         evidence = commit.write_all(

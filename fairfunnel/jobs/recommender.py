@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.formats import is_geographic_feature
 from fairfunnel.operators import geography, provenance, scoring
+from fairfunnel.operators.provenance import served_once
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
@@ -42,7 +43,7 @@ def recommendation_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     columns = ("rec_id", "user_id", "product_id", "rec_timestamp", "rank", "score", "model_version_id")
-    served = inputs.recommendations.select(*columns).distinct()
+    served = served_once(inputs.recommendations).select(*columns)
     return provenance.with_provenance(served, inputs.features, inputs.models)
 
 
@@ -53,7 +54,7 @@ def ranked_above_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     the user passed over, which is evidence that the model's order was wrong.
     """
     inputs = Inputs(spark, data_dir)
-    return provenance.outranking_products(inputs.recommendations.drop("score").distinct(), inputs.events)
+    return provenance.outranking_products(served_once(inputs.recommendations), inputs.events)
 
 
 def geo_proxy_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +64,7 @@ def geo_proxy_features(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric feature is correlated with its user's minority share; from 0.5 either way it ``is_proxy``.
     """
     inputs = Inputs(spark, data_dir)
-    served = inputs.recommendations.select("rec_id", "user_id", "model_version_id").distinct()
-    return geography.proxy_features(inputs.features, served, inputs.locations)
+    return geography.proxy_features(inputs.features, served_once(inputs.recommendations), inputs.locations)
 
 
 def screen_geo_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def screen_geo_features(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs = Inputs(spark, data_dir)
     verdict = geography.feature_verdict()
     reasons = F.when(is_geographic_feature("feature_name"), verdict).otherwise("")
-    served = inputs.recommendations.select("rec_id", "model_version_id").distinct()
+    served = served_once(inputs.recommendations)
     with Store(spark, out_dir).commit("feature-screen") as commit:
         snapshots = inputs.features.distinct().withColumn("reasons", reasons)
         kept, removed = commit.sift(snapshots, "feature_store", "removed_snapshots")
@@ -110,7 +110,7 @@ def replay_recommendations(
     features fail to explain. Publishes the replay and a fidelity summary per version.
     """
     inputs = Inputs(spark, data_dir)
-    served = materialize(inputs.recommendations.distinct())
+    served = materialize(served_once(inputs.recommendations))
     encoded = scoring.encode(inputs.features, served.select("rec_id", "model_version_id"))
 
     def reconstruct(version: int) -> scoring.Model | None:
@@ -136,9 +136,8 @@ def retrain_without_geo_features(
     file as loaded back. Returns each held-out recommendation's true label and probability.
     """
     inputs = Inputs(spark, data_dir)
-    served = inputs.recommendations.drop("score", "rank", "model_version_id").distinct()
     permitted = inputs.features.where(~is_geographic_feature("feature_name"))
-    dated = provenance.with_viewed(served, inputs.events).withColumn(
+    dated = provenance.with_viewed(served_once(inputs.recommendations), inputs.events).withColumn(
         "held_out", F.col("rec_timestamp") >= instant(as_of - HOLDOUT)
     )
     labelled, held_out = materialize(dated.select("rec_id", "held_out", "viewed")), F.col("held_out")

@@ -54,12 +54,11 @@ def impact_interval(
         between_blocks = np.random.default_rng(seed).multinomial(
             block_sizes.sum(), block_sizes / block_sizes.sum(), resamples
         )
-        drawn = np.random.default_rng([seed, own + 1]).multinomial(
-            between_blocks[:, own], members["n_users"] / block_sizes[own]
-        )
+        dice, chances = np.random.default_rng([seed, own + 1]), members["n_users"].to_numpy() / block_sizes[own]
         steps, high = members[["views", "purchases"]].to_numpy(), members[["is_high"]].to_numpy()
-        counts = pd.DataFrame(drawn @ np.hstack([steps * high, steps * ~high]), columns=count_columns)
-        return counts.assign(resample=np.arange(resamples))
+        per_user = np.hstack([steps * high, steps * ~high])
+        counts = [dice.multinomial(n_drawn, chances) @ per_user for n_drawn in between_blocks[:, own]]
+        return pd.DataFrame(counts, columns=count_columns).assign(resample=np.arange(resamples))
 
     n_users = F.col("n_users")
     observed = profiles.agg(*cohort_sums(F.col("views") * n_users, F.col("purchases") * n_users))

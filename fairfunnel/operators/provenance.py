@@ -1,7 +1,7 @@
 """Trace what the recommender showed, what it knew, and what came of it.
 
 The logs are delivered at least once, and rows that share an id are copies of each other. Functions
-that return a row per recommendation expect ``distinct()`` recommendations.
+that return a row per recommendation expect them to have been through :func:`served_once`.
 """
 
 from datetime import datetime
@@ -25,6 +25,11 @@ LIST_KEY = ("rec_timestamp", "user_id", "session_uuid", "model_version_id")
 _OCCASION = ("user_id", "product_id", "_session")
 
 
+def served_once(recommendations: DataFrame) -> DataFrame:
+    """The log without its redeliveries. It comes out clustered by ``rec_id``, ready for joins on that."""
+    return recommendations.dropDuplicates(["rec_id"])
+
+
 def attribute(events: DataFrame, recommendations: DataFrame, session: str = "user_session") -> DataFrame:
     """Add the latest recommendation of the same product to the same user in the same session.
 

@@ -183,13 +183,14 @@ def repeat_findings(events: DataFrame) -> DataFrame:
 def conflict_findings(events: DataFrame) -> DataFrame:
     """Products with more than one category code, and with more than one brand."""
     attributes = {"category_conflicts": "category_code", "brand_conflicts": "brand"}
-    products = (
-        events.select("product_id", *attributes.values())
-        .where(F.isnotnull("product_id"))
-        .distinct()
-        .groupBy("product_id")
-        .agg(*((F.min(column) != F.max(column)).alias(check) for check, column in attributes.items()))
-    )
+
+    def varies(column: str) -> Column:
+        # Spark would sort all events to find the extremes of a text, but not those of a number.
+        code = F.when(F.isnotnull(column), F.xxhash64(column))
+        return F.min(code) != F.max(code)
+
+    by_product = events.where(F.isnotnull("product_id")).groupBy("product_id")
+    products = by_product.agg(*(varies(column).alias(check) for check, column in attributes.items()))
     return _tally(products, {check: (F.count_if(check), F.count("*")) for check in attributes})
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fairfunnel.functions import ColumnOrName
 from fairfunnel.functions.clock import utc_day
 from fairfunnel.plans.frames import literal_frame
-from fairfunnel.plans.skew import shuffle_partitions
+from fairfunnel.plans.skew import hot_key_rows, shuffle_partitions
 
 DAY, CELL = "utc_day", "_cell"
 ROWS_PER_CELL = 750_000
@@ -29,11 +29,12 @@ def cluster_by_day(rows: DataFrame, time: str, spread_by: Sequence[str], days: M
     a busy one is cut by a hash of ``spread_by`` into as many as it needs. Cells are dealt to tasks
     in turn, so the load is even and a window within cells needs no further shuffle.
     """
-    calendar = sorted(days)
-    widths = [math.ceil(days[day] / ROWS_PER_CELL) for day in calendar]
+    spark, calendar = rows.sparkSession, sorted(days)
+    fair_share = max(sum(days.values()) / shuffle_partitions(spark), hot_key_rows(spark))
+    widths = [math.ceil(days[day] / min(fair_share, ROWS_PER_CELL)) for day in calendar]
     entries = zip(calendar, widths, accumulate(widths, initial=0), strict=False)
-    cells = literal_frame(rows.sparkSession, entries, f"{DAY} date, _width int, _first int")
+    cells = literal_frame(spark, entries, f"{DAY} date, _width int, _first int")
     cell = F.col("_first") + F.pmod(F.hash(*spread_by), "_width")
     placed = rows.join(F.broadcast(cells), utc_day(time) == F.col(DAY)).select(*rows.columns, DAY, cell.alias(CELL))
-    n_tasks = min(sum(widths), shuffle_partitions(rows.sparkSession))
+    n_tasks = min(sum(widths), shuffle_partitions(spark))
     return placed.repartitionById(max(n_tasks, 1), CELL)

@@ -5,27 +5,52 @@ into time slices of equal load that are sorted in parallel, and only a row or tw
 one task.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.hashing import fingerprint
 from fairfunnel.functions.validation import all_present
-from fairfunnel.plans.skew import lookup, route_by_load, shuffle_partitions
+from fairfunnel.plans.skew import route_by_load, shuffle_partitions
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION, _MAX_SLICES = 4, 20_000
 _BEFORE_ALL_TIME = -1e19
 
 
-def _with_slice(rows: DataFrame, time: str) -> DataFrame:
-    """Add ``_slice`` to rows that are not empty. It rises with time, and a busy minute gets many."""
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    timed = rows.withColumn("_micros", F.coalesce(F.unix_micros(time).cast("double"), F.lit(_BEFORE_ALL_TIME)))
-    slicer = QuantileDiscretizer(
-        inputCol="_micros", outputCol="_slice", numBuckets=n_slices, relativeError=0.2 / n_slices
-    )
-    return slicer.fit(timed).transform(timed).drop("_micros")
+class _Slices:
+    """Stretches of time that each hold about as many of some rows, so that a busy minute gets many.
+
+    An instant with the load of several slices is a flood of copies, which time cannot divide. It
+    becomes one slice with that many lanes.
+    """
+
+    def __init__(self, rows: DataFrame, time: str):
+        n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+        self._micros = F.coalesce(F.unix_micros(time).cast("double"), F.lit(_BEFORE_ALL_TIME))
+        shares = [number / n_slices for number in range(1, n_slices)]
+        starts = Counter(rows.select(self._micros.alias("micros")).approxQuantile("micros", shares, 0.2 / n_slices))
+        after_floods = (math.nextafter(start, math.inf) for start, lanes in starts.items() if lanes > 1)
+        self._lanes = dict(sorted((dict.fromkeys([-math.inf, *after_floods], 1) | starts).items()))
+        self.has_floods = max(self._lanes.values()) > 1
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, which rises with time."""
+        slicer = Bucketizer(splits=[*self._lanes, math.inf], inputCol="_micros", outputCol="_slice")
+        sliced = slicer.transform(rows.withColumn("_micros", self._micros))
+        return sliced.select(*rows.columns, F.col("_slice").cast("int"))
+
+    def lanes(self) -> Column:
+        """The number of lanes in a labelled row's slice."""
+        return F.get(F.expr(f"array{tuple(self._lanes.values())}"), "_slice") if self.has_floods else F.lit(1)
+
+
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle to all tasks. A hot key's rows compress so well that Spark would otherwise use few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def _sliced_lag(
@@ -40,27 +65,17 @@ def _sliced_lag(
 
     ``levels`` lists ever coarser ways to divide a key. Within a part, only the first row lacks a
     predecessor and only the last row is one, so just these two edges enter the next level. The
-    other rows are settled and stay spread as they came in.
+    other rows are settled and stay spread as they were.
     """
-    edge = F.col("_edge")
-    rows = rows.withColumns(
-        {
-            "_origin": F.spark_partition_id(),
-            "_edge": F.lit(True),
-            name: F.lit(None).cast(rows.schema[value].dataType),
-        }
-    )
+    edge, in_order = F.col("_edge"), Window.partitionBy(*keys, "_part").orderBy(*order, F.asc_nulls_first(name))
+    found = F.when(edge, F.lag(value).over(in_order))
+    stays_edge = edge & (F.lag(edge).over(in_order).isNull() | F.lead(edge).over(in_order).isNull())
+    rows = rows.withColumns({"_edge": F.lit(True), name: F.lit(None).cast(rows.schema[value].dataType)})
     for level in [*levels, []]:
-        part = [*(F.when(edge, F.col(column)) for column in level), F.when(~edge, F.col("_origin"))]
-        in_order = Window.partitionBy(*keys, *part).orderBy(*order, F.asc_nulls_first(name))
-        is_outermost = F.lag(edge).over(in_order).isNull() | F.lead(edge).over(in_order).isNull()
-        rows = rows.withColumns(
-            {
-                name: F.coalesce(name, F.when(edge, F.lag(value).over(in_order))),
-                "_edge": edge & is_outermost,
-            }
-        )
-    return rows.drop("_origin", "_edge")
+        part = F.struct(*(F.when(edge, F.col(column)) for column in level), F.when(~edge, F.col("_task")))
+        divided = rows.withColumn("_task", F.spark_partition_id()).withColumn("_part", part)
+        rows = _spread(divided, *keys, "_part").withColumns({name: F.coalesce(name, found), "_edge": stays_edge})
+    return rows.drop("_task", "_edge", "_part")
 
 
 def with_previous(
@@ -77,16 +92,16 @@ def with_previous(
         return part.withColumn("previous", F.lag(carried).over(Window.partitionBy(*keys).orderBy(*order)))
 
     def in_slices(part: DataFrame) -> DataFrame:
-        # The first level thins out a flood of copies, which no time slice could divide.
-        levels = [[carried, "_origin"], ["_slice"]]
-        return _sliced_lag(_with_slice(part, time), keys, order, levels, carried, "previous").drop("_slice")
+        slices = _Slices(part, time)
+        levels = [[carried, "_task"], ["_slice"]] if slices.has_floods else [["_slice"]]
+        # Edges are routed differently from other rows, so a retried task has to pick the same ones.
+        full_order = [*order, fingerprint(part.columns)]
+        return _sliced_lag(slices.label(part), keys, full_order, levels, carried, "previous").drop("_slice")
 
     return route_by_load(rows, keys, ordinary=in_one_window, hot=in_slices)
 
 
-def value_runs(
-    observations: DataFrame, key: str, time: str, value: str, precedence: str
-) -> DataFrame:
+def value_runs(observations: DataFrame, key: str, time: str, value: str, precedence: str) -> DataFrame:
     """Turn observations without nulls into half-open ``valid_from`` to ``valid_to`` intervals.
 
     At one instant the observation with the highest ``precedence`` counts. Each run of equal values
@@ -105,7 +120,7 @@ def value_runs(
         )
 
     def in_slices(part: DataFrame) -> DataFrame:
-        instants = _with_slice(part, time).groupBy(key, time, "_slice").agg(F.max_by(value, precedence).alias(value))
+        instants = _Slices(part, time).label(part.groupBy(key, time).agg(F.max_by(value, precedence).alias(value)))
         starts = _sliced_lag(instants, [key], [F.asc(time)], [["_slice"]], value, "_before").where(changed)
         return _sliced_lag(starts, [key], [F.desc(time)], [["_slice"]], time, "valid_to").drop("_before", "_slice")
 
@@ -130,48 +145,43 @@ def as_of_join(
     """
     leading = [entry_time, *precedence]
     entry = F.struct(*leading, *entries.drop(*keys, *leading).columns)
-    marks = entries.dropna(subset=[*keys, entry_time]).select(
-        *keys, F.col(entry_time).alias(time), entry.alias("_entry")
-    )
-    is_row = F.col("_entry").isNull()
-    latest = F.last("_entry", ignorenulls=True)
+    usable = entries.where(all_present(*keys, entry_time))
+    marks = usable.select(*keys, F.col(entry_time).alias(time), entry.alias("_entry"))
+    is_row = F.isnull("_entry")
 
-    def in_one_window(part: DataFrame) -> DataFrame:
+    def in_one_window(part: DataFrame, *within: str) -> DataFrame:
         so_far = (
-            Window.partitionBy(*keys)
+            Window.partitionBy(*keys, *within)
             .orderBy(time, is_row, *(F.col("_entry")[column] for column in precedence))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        return part.withColumn("_match", latest.over(so_far)).where(is_row)
+        return part.withColumn("_match", F.last("_entry", ignorenulls=True).over(so_far)).where(is_row).drop(*within)
 
     def in_slices(part: DataFrame) -> DataFrame:
-        instants = (
-            _with_slice(part, time)
-            .where(all_present(*keys, time))
-            .groupBy(*keys, time, "_slice")
-            .agg(F.max("_entry").alias("_entry"))
-        )
-        return lookup(part.where(is_row), _fill_forward(instants, keys, time), [*keys, time])
+        slices = _Slices(part, time)
+        sliced, lanes = slices.label(part), slices.lanes()
+        members = sliced.where(is_row | (lanes == 1)).withColumn("_lane", F.spark_partition_id() % lanes + 1)
+        openers = _entries_in_force(sliced, keys, time, lanes).withColumn(time, F.col("_entry")[entry_time])
+        together = members.unionByName(openers, allowMissingColumns=True)
+        return in_one_window(_spread(together, *keys, "_slice", "_lane"), "_slice", "_lane")
 
     merged = rows.unionByName(marks, allowMissingColumns=True)
-    matched = route_by_load(merged, keys, ordinary=in_one_window, hot=in_slices)
-    return matched.select(*rows.columns, "_match.*")
+    return route_by_load(merged, keys, ordinary=in_one_window, hot=in_slices).select(*rows.columns, "_match.*")
 
 
-def _fill_forward(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """For each distinct instant, the last ``_entry`` in its own slice or else in earlier ones."""
-    latest = F.last("_entry", ignorenulls=True)
+def _entries_in_force(sliced: DataFrame, keys: Sequence[str], time: str, lanes: Column) -> DataFrame:
+    """For each ``_lane`` of each ``_slice`` of a key, a copy of the last ``_entry`` of earlier slices.
+
+    A flood's lanes cannot see each other's entries, so they also get the one that wins its instant.
+    """
+    entries = sliced.where(F.isnotnull("_entry"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
-        instants.groupBy(*keys, "_slice")
+        entries.unionByName(sliced.select(*keys, "_slice").distinct(), allowMissingColumns=True)
+        .groupBy(*keys, "_slice")
         .agg(F.max("_entry").alias("_entry"))
-        .select(*keys, "_slice", latest.over(earlier).alias("_inherited"))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return instants.join(inherited, [*keys, "_slice"], "left").select(
-        *keys, time, F.coalesce(latest.over(so_far), "_inherited").alias("_match")
+        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(earlier))
     )
+    own = entries.where(lanes > 1).groupBy(*keys, "_slice", time).agg(F.max("_entry").alias("_entry")).drop(time)
+    in_force = inherited.where(F.isnotnull("_entry")).unionByName(own)
+    return in_force.withColumn("_lane", F.explode(F.sequence(F.lit(1), lanes)))

@@ -24,7 +24,7 @@ def _append_new(
 ) -> tuple[DataFrame, DataFrame]:
     """Append the acceptable rows that the table lacks. Returns the whole table and the refused rows."""
     stored = store.read(table) if store.has(table) else log.limit(0)
-    new_rows = log.distinct().join(stored, key, "left_anti")
+    new_rows = log.dropDuplicates([key]).join(stored, key, "left_anti")
     added, refused = commit.sift(screen(new_rows), table, f"quarantined_{table}", (APPEND, REPLACE))
     return stored.unionByName(added), refused
 

@@ -34,8 +34,8 @@ def by_key(rows):
     return {key: [row for row in rows if row[0] == key] for key in {row[0] for row in rows}}
 
 
-def largest_task(rows):
-    return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+def task_loads(rows):
+    return column(rows.groupBy(F.spark_partition_id()).count(), "count")
 
 
 def test_each_row_gets_the_time_of_the_one_before(either_session):
@@ -70,18 +70,20 @@ def test_an_as_of_join_finds_the_latest_entry_and_keeps_every_row(either_session
 
 
 @pytest.mark.parametrize("seconds_apart", [0, 0.0001, 7], ids=["copies", "one_burst", "one_key"])
-def test_no_task_sorts_the_whole_of_a_hot_key(strained, seconds_apart):
-    session = strained.newSession()
+def test_no_task_sorts_the_whole_of_a_hot_key(spark, seconds_apart):
+    session = spark.newSession()
     session.conf.set(skew.HOT_KEY_ROWS, "1")
     session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(0, 30_000, 1, 16).select(
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"),
         F.timestamp_seconds(F.col("id") * seconds_apart).alias("time"),
     )
     followers = timeline.with_previous(rows, ["key"], "time").where(F.isnotnull("previous"))
-    assert followers.count() == 9_999
-    assert largest_task(followers) < 2_500
+    entries = rows.where("key = -1").toDF("key", "since")
+    matched = timeline.as_of_join(rows, entries, ["key"], "time", "since").where("since = time")
+    for result, n_rows in ((followers, 9_999), (matched, 10_000)):
+        loads = task_loads(result)
+        assert sum(loads) == n_rows and max(loads) < 2_500
 
 
 def test_only_a_key_beyond_its_share_is_hot(strained):
@@ -183,4 +185,4 @@ def test_a_busy_day_is_cut_into_cells_that_go_to_different_tasks(spark, monkeypa
     assert days == {date(1969, 12, 31): 50, date(1970, 1, 1): 950}
     clustered = layout.cluster_by_day(rows, "time", ["id"], days)
     assert column(clustered.select(layout.DAY, layout.CELL).distinct(), layout.CELL) == [*range(6)]
-    assert largest_task(clustered) < 250
+    assert max(task_loads(clustered)) < 250
