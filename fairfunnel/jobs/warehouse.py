@@ -1,16 +1,15 @@
 """Build, update and query the normalised warehouse."""
 
-from dataclasses import asdict, fields
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.clock import instant, seconds_between, week_start
+from fairfunnel.functions.clock import instant, seconds_between
 from fairfunnel.operators import dimensions, funnels, history
 from fairfunnel.operators.enrichment import distinct_users
 from fairfunnel.operators.facts import distinct_facts, first_deliveries, valid_deliveries
-from fairfunnel.plans.frames import count_tables, literal_frame
+from fairfunnel.plans.frames import count_tables
 from fairfunnel.plans.skew import in_one_shuffle
 from fairfunnel.policy import AS_OF, LATENESS
 from fairfunnel.schemas import ACTION_COLUMNS
@@ -19,10 +18,10 @@ from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import REPLACE, Store
 from fairfunnel.warehouse import migration, model
-from fairfunnel.warehouse.fact_table import FACTS, LoadCounts, load_events
+from fairfunnel.warehouse.fact_table import FACTS, FactTable
 from fairfunnel.warehouse.history_table import HistoryTable
 
-# Account changes received within this time before a run make up its batch.
+# Account changes received within this time before the first merge make up its batch.
 ADDRESS_BATCH_AGE = timedelta(weeks=4)
 
 CORE_TABLES = (
@@ -142,30 +141,25 @@ def build_price_history(spark: SparkSession, data_dir: str, out_dir: str | None
 def merge_address_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge the last four weeks' account changes into the stored address history; return what changed.
+    """Merge newly received account changes into the stored address history, and return what changed.
 
-    Backdated changes may split or remove stored rows. If there is no history yet, it is first built
-    from the older changes.
+    A backdated change can split, shift or remove stays, so each returned row is an insert, an update
+    or a delete. The first run builds the history as it stood four weeks before ``as_of``.
     """
-    changes = Inputs(spark, data_dir).account_changes
-    is_recent = F.col("received_at") >= instant(as_of - ADDRESS_BATCH_AGE)
     table = HistoryTable(Store(spark, out_dir), "address_history", history.ADDRESS)
-    if not table.exists():
-        table.merge(dimensions.stated_addresses(changes.where(~is_recent)))
-    return table.merge(dimensions.stated_addresses(changes.where(is_recent)))
+    is_recent = F.col("received_at") >= instant(as_of - ADDRESS_BATCH_AGE)
+    return table.catch_up(Inputs(spark, data_dir).account_changes, dimensions.stated_addresses, is_recent)
 
 
 def merge_late_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair the stored price history with the events that came late, and return what changed.
+    """Repair the stored price history with late events, and return its inserts, updates and deletes.
 
-    If there is no history yet, it is first built from the punctual events.
+    The first run builds the history from the events that arrived within ten minutes and merges the
+    rest. Later runs merge whatever has arrived since.
     """
-    events = Inputs(spark, data_dir).events
-    is_late = seconds_between("event_time", "received_at") > LATENESS.total_seconds()
     table = HistoryTable(Store(spark, out_dir), "price_history", history.PRICE)
-    if not table.exists():
-        table.merge(history.offered_prices(events.where(~is_late)))
-    return table.merge(history.offered_prices(events.where(is_late)))
+    is_late = seconds_between("event_time", "received_at") > LATENESS.total_seconds()
+    return table.catch_up(Inputs(spark, data_dir).events, history.offered_prices, is_late)
 
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +200,7 @@ def fact_event_load(
     """
     store = Store(spark, out_dir)
     with store.commit("full-load") as commit:
-        load_events(store, commit, Inputs(spark, data_dir).events, as_of, REPLACE)
+        FactTable(store, as_of).load(commit, Inputs(spark, data_dir).events, REPLACE)
     return store.read(FACTS)
 
 
@@ -217,37 +211,11 @@ def fact_event_incremental_load(
 
     A batch's facts, quarantined rows and record are one commit, so a run that stops resumes cleanly
     and a replayed batch adds nothing. A week that was loaded before it ended is continued from its
-    last recorded arrival. Rows that turn up behind that point stop the job; load those afresh with
-    :func:`fact_event_load`.
+    last recorded arrival. Rows that turn up behind that point stop the job instead of being missed.
     """
-    events, store = Inputs(spark, data_dir).events, Store(spark, out_dir)
-    arrival = F.unix_micros("received_at")
-    weeks = events.groupBy(week_start("received_at")).agg(F.min(arrival), F.max(arrival), F.count("*"))
-    for week, first, last, n_rows in sorted(weeks.collect()):
-        resume_at = max((batch["last_arrival"] + 1 for batch in _batches_of(store, week)), default=first)
-        if resume_at <= last:
-            in_batch = F.col("received_at").between(*(F.timestamp_micros(F.lit(at)) for at in (resume_at, last)))
-            with store.commit(f"week-{week}") as commit:
-                counts = load_events(store, commit, events.where(in_batch), as_of)
-                commit.notes["batch"] = {"week": str(week), "last_arrival": last, **asdict(counts)}
-        if sum(batch["n_received"] for batch in _batches_of(store, week)) < n_rows:
-            raise RuntimeError(f"the week of {week} has gained rows with arrival times that were already loaded")
-    return _batch_report(store)
-
-
-def _batches_of(store: Store, week: date) -> list[dict]:
-    return [batch for batch in store.noted("batch") if batch["week"] == str(week)]
-
-
-def _batch_report(store: Store) -> DataFrame:
-    *flows, size = counts = [field.name for field in fields(LoadCounts)]
-    loads = literal_frame(
-        store.spark,
-        [[batch[name] for name in ("week", *counts)] for batch in store.noted("batch")],
-        ", ".join(["week string", *(f"{name} bigint" for name in counts)]),
-    )
-    weeks = loads.groupBy(F.to_date("week").alias("batch_week"))
-    return weeks.agg(*(F.sum(name).alias(name) for name in flows), F.max(size).alias(size))
+    table = FactTable(Store(spark, out_dir), as_of)
+    table.load_weekly(Inputs(spark, data_dir).events)
+    return table.weekly_report()
 
 
 def warehouse_migration(

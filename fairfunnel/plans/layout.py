@@ -34,7 +34,8 @@ def cluster_by_day(rows: DataFrame, time: str, spread_by: Sequence[str], days: M
     widths = [math.ceil(days[day] / min(fair_share, ROWS_PER_CELL)) for day in calendar]
     entries = zip(calendar, widths, accumulate(widths, initial=0), strict=False)
     cells = literal_frame(spark, entries, f"{DAY} date, _width int, _first int")
-    cell = F.col("_first") + F.pmod(F.hash(*spread_by), "_width")
-    placed = rows.join(F.broadcast(cells), utc_day(time) == F.col(DAY)).select(*rows.columns, DAY, cell.alias(CELL))
+    cell = F.coalesce(F.col("_first") + F.pmod(F.hash(*spread_by), "_width"), F.raise_error("a day was not counted"))
+    dated = rows.withColumn(DAY, utc_day(time))
+    placed = dated.join(F.broadcast(cells), DAY, "left").select(*dated.columns, cell.alias(CELL))
     n_tasks = min(sum(widths), shuffle_partitions(spark))
     return placed.repartitionById(max(n_tasks, 1), CELL)

@@ -1,8 +1,8 @@
 """The hand-off format between jobs: header CSV with UTC times and nulls as empty fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fairfunnel.plans.skew import lookup
 
@@ -31,6 +31,13 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, schema=rows.schema, lineSep="\n")
 
 
+def _typed(text: Column, field: StructField) -> Column:
+    """A time without a zone is in UTC, whatever the session's zone."""
+    if isinstance(field.dataType, TimestampType):
+        text = F.regexp_replace(text, r"^([0-9-]+[ T][0-9:.]+)$", "$1Z")
+    return text.try_cast(field.dataType).alias(field.name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files that share one header into the declared types, matching columns by name.
 
@@ -38,9 +45,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     file with a different header is an error rather than being misread.
     """
     text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    absent = {name: F.lit(None) for name in schema.names if name not in text.columns}
-    typed = (F.col(field.name).try_cast(field.dataType) for field in schema)
-    return text.withColumns(absent).select(*typed)
+    present = {name: F.col(name) for name in text.columns}
+    return text.select(*(_typed(present.get(field.name, F.lit(None)), field) for field in schema))
 
 
 def read_mixed_csv(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
@@ -60,10 +66,7 @@ def read_mixed_csv(spark: SparkSession, path: str, schema: StructType, key: str)
         F.max_by("fields", F.size(F.array_compact("fields"))).alias("header")
     )
     values = (
-        F.get("fields", (F.array_position("header", field.name) - 1).cast("int"))
-        .try_cast(field.dataType)
-        .alias(field.name)
-        for field in schema
+        _typed(F.get("fields", (F.array_position("header", field.name) - 1).cast("int")), field) for field in schema
     )
     unreadable = F.raise_error(F.concat(F.lit("no usable header in "), "file"))
     labelled = lookup(rows, headers, ["file"])

@@ -203,8 +203,9 @@ class Store:
         return parts[start:]
 
     def days(self, table: str) -> set[date]:
-        """The days that have rows in a table that is laid out by day."""
-        return {date.fromisoformat(day) for part in self._live_parts(table) for day in part.days}
+        """The days that have rows in a table that is laid out by day; none before its first commit."""
+        parts = self._live_parts(table) if self.has(table) else []
+        return {date.fromisoformat(day) for part in parts for day in part.days}
 
     def read(
         self, table: str, days: Iterable[date] | None = None, narrow: Step | None = None

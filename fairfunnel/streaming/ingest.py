@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fairfunnel.operators.cleansing import ACCEPTED, REJECTED, screen_events
 from fairfunnel.sources.store import APPEND, Commit, Store
 from fairfunnel.streaming.runner import run_into
-from fairfunnel.warehouse.fact_table import load_events
+from fairfunnel.warehouse.fact_table import FACTS, FactTable
 
 LANDED = "landed_events"
 
@@ -26,9 +26,9 @@ def start_fact_load(
     """
 
     def load(commit: Commit, batch: DataFrame) -> None:
-        load_events(store, commit, batch, as_of or datetime.now(UTC))
+        FactTable(store, as_of or datetime.now(UTC)).load(commit, batch)
 
-    return run_into(store, feed, load, every)
+    return run_into(store, FACTS, feed, load, every)
 
 
 def start_quarantine(
@@ -40,9 +40,9 @@ def start_quarantine(
         screened = screen_events(batch, as_of or datetime.now(UTC), catalogue)
         commit.sift(screened, ACCEPTED, REJECTED, (APPEND, APPEND))
 
-    return run_into(store, feed, route, every)
+    return run_into(store, ACCEPTED, feed, route, every)
 
 
 def start_export_load(exports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append the typed rows of each new export file."""
-    return run_into(store, exports, lambda commit, batch: commit.write(LANDED, batch, APPEND), every)
+    return run_into(store, LANDED, exports, lambda commit, batch: commit.write(LANDED, batch, APPEND), every)

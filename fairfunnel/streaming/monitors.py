@@ -29,7 +29,10 @@ WINDOW_DAYS = 7
 
 
 def start_hourly_funnel(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep event and funnel counts per hour of event time, upserting the hours that changed."""
+    """Keep event and funnel counts per hour of event time, upserting the hours that changed.
+
+    Spark keeps a state store per shuffle partition, so start it in a session that has few.
+    """
     hours = feed.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("n_events"), *step_counts())
     rows = hours.select(
         F.col("window.start").alias("hour_start"),
@@ -40,7 +43,7 @@ def start_hourly_funnel(feed: DataFrame, store: Store, every: str | None = None)
     def upsert(commit: Commit, changed: DataFrame) -> None:
         commit.upsert(HOURLY_FUNNEL, changed.repartition(1), ["hour_start"])
 
-    return run_into(store, rows, upsert, every, output_mode="update")
+    return run_into(store, HOURLY_FUNNEL, rows, upsert, every, output_mode="update")
 
 
 def start_fairness_monitor(
@@ -67,4 +70,4 @@ def start_fairness_monitor(
         commit.write(ALERTS, commit.write(WINDOWS, judged).where(F.col("alert")))
 
     relevant = feed.where(is_view_or_purchase() & F.isnotnull("event_time"))
-    return run_into(store, relevant.select("user_id", "event_type", "event_time"), add, every)
+    return run_into(store, WINDOWS, relevant.select("user_id", "event_type", "event_time"), add, every)

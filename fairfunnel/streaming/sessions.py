@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairfunnel.operators.facts import FACT_KEY, valid_deliveries
-from fairfunnel.plans.layout import cluster_by_day, rows_per_day
+from fairfunnel.functions.clock import falls_on
+from fairfunnel.operators.facts import FACT_KEY, thin_floods, valid_deliveries
+from fairfunnel.plans.layout import CELL, DAY, cluster_by_day, rows_per_day
 from fairfunnel.plans.skew import restrict
 from fairfunnel.sources.store import APPEND, Commit, Store
 from fairfunnel.streaming.runner import run_into
@@ -17,21 +18,31 @@ SESSIONS = "dim_session"
 _COUNTED = "counted_events"
 
 
-def _upsert_sessions(store: Store, commit: Commit, deliveries: DataFrame) -> None:
+def _count_once(store: Store, commit: Commit, batch: DataFrame, as_of: datetime) -> tuple[DataFrame, int]:
+    """Record who first delivered each event of a batch, and whether it ``is_new``.
+
+    Returns those rows, and the number of deliveries as a bound on the sessions among them.
+    """
+    deliveries = valid_deliveries(batch, as_of)
     days = rows_per_day(deliveries, "event_time")
-    n_rows = sum(days.values())
-    claim = [*FACT_KEY, "received_at", "user_id"]
-    claims = deliveries.select(*claim, F.lit(True).alias("is_new"))
-    if store.has(_COUNTED):
+    n_deliveries, claim = sum(days.values()), [*FACT_KEY, "received_at", "user_id"]
+    claims = thin_floods(deliveries, batch, n_deliveries).select(*claim, F.lit(True).alias("is_new"))
+    if shared := store.days(_COUNTED) & days.keys():
         # Everything known about an instant is fetched, since a session's first instant decides its owner.
-        instants = deliveries.select("event_time", "session_uuid")
-        known = restrict(store.read(_COUNTED, days), instants, n_rows)
+        instants = deliveries.where(falls_on("event_time", shared)).select("event_time", "session_uuid")
+        known = restrict(store.read(_COUNTED, shared), instants, sum(days[day] for day in shared))
         claims = claims.unionByName(known.select(*claim, F.lit(False).alias("is_new")))
-    settled = claims.groupBy(*FACT_KEY).agg(
-        F.min(F.struct("received_at", "user_id")).alias("first"), F.bool_and("is_new").alias("is_new")
+    settled = (
+        cluster_by_day(claims, "event_time", FACT_KEY, days)
+        .groupBy(DAY, CELL, *FACT_KEY)
+        .agg(F.min(F.struct("received_at", "user_id")).alias("first"), F.bool_and("is_new").alias("is_new"))
+        .select(DAY, *FACT_KEY, "first.*", "is_new")
     )
-    clustered = cluster_by_day(settled.select(*FACT_KEY, "first.*", "is_new"), "event_time", FACT_KEY, days)
-    events = commit.write(_COUNTED, clustered, APPEND, by_day="event_time")
+    return commit.write(_COUNTED, settled, APPEND, by_day="event_time"), n_deliveries
+
+
+def _upsert_sessions(store: Store, commit: Commit, events: DataFrame, max_sessions: int) -> None:
+    """Merge counted events into their stored sessions. At the same start, the batch knows the owner best."""
     parts = events.select(
         "session_uuid",
         "user_id",
@@ -41,7 +52,7 @@ def _upsert_sessions(store: Store, commit: Commit, deliveries: DataFrame) -> Non
         F.lit(False).alias("is_stored"),
     )
     if store.has(SESSIONS):
-        touched = partial(restrict, keys=events.select("session_uuid").distinct(), n_keys=n_rows)
+        touched = partial(restrict, keys=events.select("session_uuid").distinct(), n_keys=max_sessions)
         parts = parts.unionByName(store.read(SESSIONS, narrow=touched).withColumn("is_stored", F.lit(True)))
     sessions = parts.groupBy("session_uuid").agg(
         F.min_by("user_id", F.struct("started_at", "is_stored", "user_id")).alias("user_id"),
@@ -62,6 +73,6 @@ def start_session_upsert(
     """
 
     def upsert(commit: Commit, batch: DataFrame) -> None:
-        _upsert_sessions(store, commit, valid_deliveries(batch, as_of or datetime.now(UTC)))
+        _upsert_sessions(store, commit, *_count_once(store, commit, batch, as_of or datetime.now(UTC)))
 
-    return run_into(store, feed, upsert, every)
+    return run_into(store, SESSIONS, feed, upsert, every)

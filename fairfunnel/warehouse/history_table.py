@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.operators.history import Tracked
-from fairfunnel.plans.skew import restrict
+from fairfunnel.plans.skew import Step, restrict
 from fairfunnel.sources.store import APPEND, DELETED, Store
 
 
@@ -20,20 +20,18 @@ class HistoryTable:
     def __init__(self, store: Store, name: str, tracked: Tracked):
         self.store, self.name, self.tracked = store, name, tracked
         self._observations = f"{name}_observations"
-
-    def exists(self) -> bool:
-        return self.store.has(self.name)
+        self._last_arrival = f"{name}_last_arrival"
 
     def read(self) -> DataFrame:
-        """The complete history as of the last finished merge."""
-        return self.store.read(self.name).drop("action")
+        """The complete history as of the last finished merge. Each key has one row that ``is_current``."""
+        return self.store.read(self.name).drop("action").withColumn("is_current", F.isnull("valid_to"))
 
-    def merge(self, observations: DataFrame) -> DataFrame:
+    def merge(self, observations: DataFrame, last_arrival: int | None = None) -> DataFrame:
         """Rebuild the keys that the observations concern; store and return only what changed."""
         key = self.tracked.key
         with self.store.commit(f"merge-{self.name}") as commit:
             batch = commit.write(self._observations, observations, APPEND)
-            if self.exists():
+            if self.store.has(self.name):
                 concerned = partial(restrict, keys=batch.select(key).distinct(), n_keys=batch.count())
                 everything = concerned(self.store.read(self._observations)).unionByName(batch)
                 before = self.store.read(self.name, narrow=concerned)
@@ -41,5 +39,20 @@ class HistoryTable:
             else:
                 intervals = self.tracked.intervals(batch).withColumn("action", F.lit("insert"))
                 changes = intervals.select(key, "valid_from", "action", self.tracked.value, "valid_to")
+            if last_arrival is not None:
+                commit.notes[self._last_arrival] = last_arrival
             marked = changes.withColumn(DELETED, F.col("action") == "delete")
             return commit.upsert(self.name, marked, [key, "valid_from"]).drop(DELETED)
+
+    def catch_up(self, log: DataFrame, observe: Step, first_batch: Column) -> DataFrame:
+        """Merge the rows of a log that were received since the last call, and return what changed.
+
+        A new history is first built without the rows of ``first_batch``, which are then merged in.
+        """
+        (last_arrival,) = log.agg(F.max(F.unix_micros("received_at"))).first()
+        if merged_until := self.store.noted(self._last_arrival):
+            is_new = F.col("received_at") > F.timestamp_micros(F.lit(max(merged_until)))
+            return self.merge(observe(log.where(is_new)), last_arrival)
+        if not self.store.has(self.name):
+            self.merge(observe(log.where(~first_batch)))
+        return self.merge(observe(log.where(first_batch)), last_arrival)

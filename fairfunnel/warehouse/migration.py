@@ -22,7 +22,7 @@ from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import REPLACE, Commit, Store
 from fairfunnel.warehouse import model
-from fairfunnel.warehouse.fact_table import FACTS, load_events
+from fairfunnel.warehouse.fact_table import FACTS, FactTable
 
 
 def write_zip_codes(commit: Commit, areas: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _write_products(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
 
 
 def _write_activity(store: Store, commit: Commit, inputs: Inputs, as_of: datetime) -> None:
-    load_events(store, commit, inputs.events, as_of, REPLACE)
+    FactTable(store, as_of).load(commit, inputs.events, REPLACE)
     commit.write_all(
         dim_session=dimensions.sessions(commit.read(FACTS)),
         dim_event_type=dimensions.event_types(inputs.spark).coalesce(1),

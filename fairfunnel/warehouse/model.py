@@ -137,7 +137,7 @@ LINEAGE = {
         "n_events": _EVENT_KEY,
         "n_users": "user_id",
     },
-    ("fact_event", "load_events", "ecommerce_events"): {
+    ("fact_event", "keyed_facts", "ecommerce_events"): {
         "event_id": _EVENT_KEY,
         "event_hash": _EVENT_KEY,
         "event_time": "event_time",

@@ -186,3 +186,5 @@ def test_a_busy_day_is_cut_into_cells_that_go_to_different_tasks(spark, monkeypa
     clustered = layout.cluster_by_day(rows, "time", ["id"], days)
     assert column(clustered.select(layout.DAY, layout.CELL).distinct(), layout.CELL) == [*range(6)]
     assert max(task_loads(clustered)) < 250
+    with pytest.raises(Exception, match="a day was not counted"):
+        layout.cluster_by_day(rows, "time", ["id"], {date(1970, 1, 1): 950}).collect()

@@ -73,6 +73,12 @@ def test_the_export_format_has_a_header_utc_times_and_empty_nulls(strained, make
     assert written == [HEADER, '2024-12-02 00:00:01 UTC,view,1,10,home.audio,,10.00,1,"a,b"']
 
 
+def test_csv_times_are_utc_unless_they_say_otherwise(strained, tmp_path):
+    times = ["2024-12-02 00:00:01", "2024-12-02 00:00:01 UTC", "2024-12-02T02:00:01+02:00", "soon"]
+    (tmp_path / "ecommerce_events.csv").write_text("user_id,event_time\n" + "".join(f"1,{time}\n" for time in times))
+    assert column(Inputs(strained, str(tmp_path)).events, "event_time") == [None, at(1), at(1), at(1)]
+
+
 def test_location_files_may_differ_in_columns_and_their_order(spark, tmp_path):
     files = {
         "three.csv": "user_id,zip,pct_minority\n1,01234,0.5\n,,\n",

@@ -9,14 +9,13 @@ import pytest
 
 from fairfunnel.jobs import maintenance, warehouse
 from fairfunnel.operators import dimensions, history
-from fairfunnel.operators.cleansing import REJECTED
 from fairfunnel.operators.constraints import ConstraintError, count_offenders
 from fairfunnel.plans import layout, skew
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import TABLES
 from fairfunnel.sources.store import APPEND, Store
 from fairfunnel.warehouse import model
-from fairfunnel.warehouse.fact_table import FACTS
+from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS
 from fairfunnel.warehouse.history_table import HistoryTable
 from tests.faults import crash_at_commit
 from tests.tables import at, bag, change, column, dicts, event, location, read_table, tuples
@@ -56,9 +55,9 @@ def test_facts_are_unique_and_add_up_with_the_rest_to_the_input(strained, odd_sh
     assert len(bag(facts, "event_id")) == len(bag(facts, "event_hash")) == len(facts)
     store = Store(strained, out)
     (counts,) = store.noted("load")
-    assert (counts["n_inserted"], counts["n_rejected"]) == (len(facts), store.read(REJECTED).count())
+    assert (counts["n_inserted"], counts["n_rejected"]) == (len(facts), store.read(INVALID_EVENTS).count())
     assert len(facts) + counts["n_duplicates"] + counts["n_rejected"] == len(read_table(odd_shop, "ecommerce_events"))
-    assert "" not in column(store.read(REJECTED), "reasons")
+    assert "" not in column(store.read(INVALID_EVENTS), "reasons")
 
 
 WEEKLY_ARRIVALS = [
@@ -83,14 +82,14 @@ def test_an_incremental_load_resumes_after_a_stop(spark, make_shop, out, monkeyp
     facts = Store(spark, out).read(FACTS)
     assert tuples(facts, "event_time", "user_id") == [(at(), 1), (at(1), 1), (at(days=8), 1)]
     assert len(bag(facts, "event_id")) == 3
-    assert column(Store(spark, out).read(REJECTED), "reasons") == ["negative_price"]
+    assert column(Store(spark, out).read(INVALID_EVENTS), "reasons") == ["negative_price"]
 
 
 def test_a_week_that_was_loaded_before_it_ended_is_continued(spark, make_shop, out):
     warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS[:1]), out)
     report = warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS), out)
     assert tuples(report) == WEEKLY_REPORT
-    with pytest.raises(RuntimeError, match="2024-12-02 has gained rows"):
+    with pytest.raises(RuntimeError, match="has gained rows"):
         warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=[*WEEKLY_ARRIVALS, event()]), out)
 
 
@@ -114,6 +113,9 @@ def test_a_late_price_splits_an_interval_and_a_stop_leaves_the_old_history(spark
     ]
     assert warehouse.merge_late_prices(spark, shop, out).isEmpty()
     assert stored() == [(at(0), 5), (at(10), 6), (at(20), 5), (at(30), 7)]
+    next_day = [event(event_time=at(days=2), price=8), *(row | {"received_at": at(days=2)} for row in late)]
+    changes = warehouse.merge_late_prices(spark, make_shop(ecommerce_events=next_day), out)
+    assert tuples(changes, "valid_from", "action") == [(at(30), "update"), (at(days=2), "insert")]
 
 
 def test_merged_addresses_equal_a_rebuild_and_leave_one_current_per_user(spark, odd_shop, out):
@@ -121,7 +123,7 @@ def test_merged_addresses_equal_a_rebuild_and_leave_one_current_per_user(spark,
     merged = HistoryTable(Store(spark, out), "address_history", history.ADDRESS).read()
     rebuilt = warehouse.build_address_history(spark, odd_shop)
     assert bag(merged) == bag(rebuilt, *merged.columns)
-    assert column(merged.where("valid_to IS NULL"), "user_id") == sorted(set(column(merged, "user_id")))
+    assert column(merged.where("is_current"), "user_id") == sorted(set(column(merged, "user_id")))
     assert len(bag(rebuilt, "address_id")) == rebuilt.count()
 
 
