@@ -41,6 +41,7 @@ _MODULES = (
     maintenance,
 )
 
+# A job is a public function of these modules that starts with a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
@@ -63,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        command = commands.add_parser(
+            name, help=summary, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         accepted = inspect.signature(job).parameters
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--out", dest="out_dir", required="out_dir" in accepted, help="folder to publish to")
@@ -92,14 +95,18 @@ def _gate_fails(job: str, result: DataFrame, model: int | None) -> bool:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return the exit status, which is ``GATE_FAILED`` if a gate does not pass."""
-    given = vars(_parser().parse_args(argv))
+    parser = _parser()
+    given = vars(parser.parse_args(argv))
     name, out_dir = given["job"], given["out_dir"]
     spark = spark or build_session(f"fairfunnel {name}")
     accepted = inspect.signature(JOBS[name]).parameters
     options = {key: value for key, value in given.items() if key in accepted and value is not None}
     if "rules" in options:
         options["rules"] = Catalogue.from_table(read_csv(spark, options["rules"], RULE)).rules
-    result = JOBS[name](spark, given["data"], **options)
+    try:
+        result = JOBS[name](spark, given["data"], **options)
+    except FileNotFoundError as missing_input:
+        parser.error(str(missing_input))
     if out_dir and "out_dir" not in accepted:
         with Store(spark, out_dir).commit(name) as commit:
             result = commit.write(name, result)

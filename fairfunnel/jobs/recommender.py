@@ -110,8 +110,8 @@ def replay_recommendations(
     features fail to explain. Publishes the replay and a fidelity summary per version.
     """
     inputs = Inputs(spark, data_dir)
-    served = materialize(served_once(inputs.recommendations))
-    encoded = scoring.encode(inputs.features, served.select("rec_id", "model_version_id"))
+    served = materialize(served_once(inputs.recommendations), split_by=["model_version_id"])
+    encoded = scoring.encode(inputs.features, served, "model_version_id")
 
     def reconstruct(version: int) -> scoring.Model | None:
         is_its_own = F.col("model_version_id") == version
@@ -141,7 +141,7 @@ def retrain_without_geo_features(
         "held_out", F.col("rec_timestamp") >= instant(as_of - HOLDOUT)
     )
     labelled, held_out = materialize(dated.select("rec_id", "held_out", "viewed")), F.col("held_out")
-    encoded = scoring.encode(permitted, labelled.drop("viewed"))
+    encoded = scoring.encode(permitted, labelled, "held_out")
     with Store(spark, out_dir).commit("retraining") as commit:
         trained = scoring.fit_relevance(labelled.where(~held_out), encoded.where(~held_out))
         commit.write_text(MODEL_FILE, trained.to_json())

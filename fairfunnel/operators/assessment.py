@@ -40,6 +40,9 @@ EQUAL_OPPORTUNITY = "equal_opportunity"
 FLOORS = {DISPARATE_IMPACT: DEPLOYMENT_THRESHOLD, EQUAL_OPPORTUNITY: DEPLOYMENT_THRESHOLD}
 CEILINGS = {EXPOSURE_DIVERGENCE: 0.10, EXPOSURE_RATIO: 1.15}
 
+# With fewer users in either cohort, an audit still gives its ratios but marks them as weak evidence.
+MIN_COHORT_USERS = 30
+
 
 def recommended_facts(
     events: DataFrame, recommendations: DataFrame, locations: DataFrame, as_of: datetime
@@ -212,4 +215,10 @@ def audit_summary(models: DataFrame, evidence: dict[str, DataFrame]) -> DataFram
         .join(joins, "quarter_start", "left")
     )
     counts = [name for name in summary.columns if name.startswith(("n_", "users_", "weeks_"))]
-    return summary.fillna(0, [*counts, *COHORT_COUNTS]).withColumn("findings", _findings())
+    identity = [*MODEL_QUARTER, "version_string"]
+    return summary.fillna(0, [*counts, *COHORT_COUNTS]).select(
+        *identity,
+        _findings().alias("findings"),
+        (F.least("users_high", "users_low") < MIN_COHORT_USERS).alias("small_sample"),
+        *summary.drop(*identity).columns,
+    )

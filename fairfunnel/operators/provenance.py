@@ -50,13 +50,15 @@ def attribute(events: DataFrame, recommendations: DataFrame, session: str = "use
 
 def with_viewed(recommendations: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``viewed``: whether the user went on to view the product in that session."""
+    offers = recommendations.withColumn("_session", session_key("session_uuid"))
     last_views = (
         events.where(F.col("event_type") == "view")
         .withColumn("_session", session_key("user_session"))
         .groupBy(*_OCCASION)
         .agg(F.max("event_time").alias("_last_view"))
+        # Most views were never offered, and are spared the second shuffle.
+        .join(offers.select(*_OCCASION).distinct(), list(_OCCASION), "left_semi")
     )
-    offers = recommendations.withColumn("_session", session_key("session_uuid"))
     viewed = holds(F.col("_last_view") >= F.col("rec_timestamp")).alias("viewed")
     return lookup(offers, last_views, _OCCASION).select(*recommendations.columns, viewed)
 

@@ -70,8 +70,8 @@ class Model:
         return cls(saved["intercept"], tuple(Term(**term) for term in saved["terms"]))
 
 
-def encode(features: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Store each recommendation's features as ``feature_name, level, amount``, with its own columns.
+def encode(features: DataFrame, recommendations: DataFrame, group: str) -> DataFrame:
+    """Store each recommendation's features as ``feature_name, level, amount``, split by its ``group``.
 
     Numbers stay nearly linear up to about ten and become logarithmic beyond, so that one absurd
     value cannot flatten all others when they are standardised.
@@ -86,7 +86,7 @@ def encode(features: DataFrame, recommendations: DataFrame) -> DataFrame:
         F.when(is_finite, _NUMERIC).otherwise(F.concat(F.lit("="), "feature_value")).alias("level"),
         F.when(is_finite, damped).otherwise(1.0).alias("amount"),
     )
-    return materialize(lookup(encoded, recommendations, ["rec_id"], "inner"))
+    return materialize(lookup(encoded, recommendations.select("rec_id", group), ["rec_id"], "inner"), split_by=[group])
 
 
 def _standardised() -> Column:

@@ -63,9 +63,9 @@ def _sliced_lag(
 ) -> DataFrame:
     """Add the ``value`` of the row before as ``name``, without sorting a whole key in one task.
 
-    ``levels`` lists ever coarser ways to divide a key. Within a part, only the first row lacks a
-    predecessor and only the last row is one, so just these two edges enter the next level. The
-    other rows are settled and stay spread as they were.
+    ``levels`` lists ever coarser ways to divide a key, by columns or by the ``_task`` that holds a row.
+    Within a part, only the first row lacks a predecessor and only the last row is one, so just these
+    two edges enter the next level. The other rows are settled and stay spread as they were.
     """
     edge, in_order = F.col("_edge"), Window.partitionBy(*keys, "_part").orderBy(*order, F.asc_nulls_first(name))
     found = F.when(edge, F.lag(value).over(in_order))

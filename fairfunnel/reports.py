@@ -76,7 +76,8 @@ def audit_report(assessments: Records) -> str:
     lead = (
         "Users count as high if an area of theirs is more than half minority. Every ratio is high over low. "
         "The selection rate is purchases per view of recommended products, and an impact ratio below "
-        f"{FOUR_FIFTHS:.2f} is adverse. The tables beside this document hold the full evidence."
+        f"{FOUR_FIFTHS:.2f} is adverse. Ratios and proxies from a small sample may be chance. "
+        "The tables beside this document hold the full evidence."
     )
     columns = (
         "model_version_id",
@@ -89,6 +90,7 @@ def audit_report(assessments: Records) -> str:
         "impact_ratio",
         "scoring_rate_ratio",
         "exposure_ratio",
+        "small_sample",
         "findings",
     )
     sections = {

@@ -1,7 +1,7 @@
 """Working space on shared storage, where intermediate tables outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -46,8 +46,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[Location]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, by writing it out and reading it back."""
+def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once and cut its lineage, by writing it out and reading it back.
+
+    A later filter on the few-valued columns ``split_by`` reads only its own part.
+    """
     path = str(scratch_location(rows.sparkSession))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(split_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -14,6 +14,12 @@ def test_the_help_lists_every_job(capsys):
     assert all(name in listed for name in JOBS)
 
 
+def test_a_missing_input_is_reported_as_a_usage_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["daily_volume", "--data", str(tmp_path)], spark)
+    assert "has neither ecommerce_events.parquet" in capsys.readouterr().err
+
+
 def test_a_result_is_published_under_the_name_of_its_job(spark, make_shop, out):
     shop = make_shop(ecommerce_events=[event()] * 5)
     assert main(["sample_events", "--data", shop, "--out", out, "--size", "3", "--seed", "1"], spark) == 0

@@ -102,6 +102,7 @@ def test_the_quarterly_audit_gathers_the_evidence_on_each_model(spark, two_model
     parity = {"impact_ratio": 1.0, "scoring_rate_ratio": 1.0, "exposure_ratio": 1.0, "n_deployments": 0}
     bias = {"impact_ratio": 0.5, "selection_rate_high": 0.25, "exposure_ratio": 3.0, "n_deployments": 1}
     assert fair.items() >= (reach | parity).items() and biased.items() >= (reach | bias).items()
+    assert fair["small_sample"] and biased["small_sample"]
     assert [row["findings"] for row in (fair, biased, idle)] == [
         "",
         "adverse_impact,adverse_scoring,dearer_exposure,failed_weeks,geographic_features,proxy_features",
