@@ -105,7 +105,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tier_prices(inputs: Inputs) -> DataFrame:
-    return exposure.viewed_prices(inputs.events, inputs.locations).where(F.col("segment").isin(*TIERS))
+    return exposure.tier_prices(inputs.events, inputs.locations)
 
 
 def exposure_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,21 +156,19 @@ def product_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_segments(commit: Commit, inputs: Inputs) -> DataFrame:
-    """Write the funnel and prices of the whole log and of each tier, and the chart data drawn from them."""
-    events, locations = inputs.events, inputs.locations
-    prices = exposure.viewed_prices(events, locations)
-    overall = funnels.overall_funnel(events).withColumn("segment", F.lit(exposure.ALL_EVENTS))
-    tiers = funnels.tier_funnels(events, locations).withColumnRenamed("minority_tier", "segment")
-    priced = tiers.unionByName(overall).join(exposure.price_summary(prices), "segment", "left")
-    segments, _ = concurrently(
+    """Write the funnel and prices of the whole log and of each tier, and their charts, from one scan."""
+    counts = exposure.segment_counts(inputs.events, inputs.locations)
+    rates, prices = exposure.segment_funnels(counts), exposure.viewed_prices(counts)
+    priced = rates.join(exposure.price_summary(prices), "segment", "left").fillna({"n_priced_views": 0})
+    is_tier = F.col("segment").isin(*TIERS)
+    steps = rates.where(~is_tier).unpivot([], ["views", "carts", "purchases"], "step", "n_events")
+    segments, *_ = concurrently(
         inputs.spark,
-        lambda: commit.write("segments", with_tier_impact(priced.fillna({"n_priced_views": 0}), "segment")),
+        lambda: commit.write("segments", with_tier_impact(priced, "segment")),
         lambda: commit.write_csv("charts/price_histogram", exposure.tier_histograms(prices)),
+        lambda: commit.write_csv("charts/funnel", steps),
+        lambda: commit.write_csv("charts/tier_conversion", rates.where(is_tier).select("segment", "view_to_purchase")),
     )
-    is_tier = F.col("segment").isin(*TIERS)
-    steps = segments.where(~is_tier).unpivot([], ["views", "carts", "purchases"], "step", "n_events")
-    commit.write_csv("charts/funnel", steps)
-    commit.write_csv("charts/tier_conversion", segments.where(is_tier).select("segment", "view_to_purchase"))
     return segments
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.arithmetic import cents, ratio, rounded_ratio, total, whole_quotient
 from fairfunnel.functions.clock import week_start
 from fairfunnel.functions.cohorts import HIGH_TIER, LOW_TIER, TIERS
-from fairfunnel.functions.conversion import COHORT_COUNTS, cohort_counts, impact_ratio, is_view_or_purchase
+from fairfunnel.functions.conversion import COHORT_COUNTS, STEPS, cohort_counts, impact_ratio, is_view_or_purchase
 from fairfunnel.functions.formats import category_or_unmapped
 from fairfunnel.operators.enrichment import select_events, tier_weights, with_cohort
-from fairfunnel.operators.funnels import ALL_CATEGORIES
+from fairfunnel.operators.funnels import ALL_CATEGORIES, with_rates
+from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.quantiles import cumulate, discrete_quantile, interpolated_quantile, is_below_quantile
 from fairfunnel.plans.ranking import with_position
 from fairfunnel.plans.skew import lookup
@@ -38,19 +39,36 @@ def _amount() -> Column:
     return F.sum(F.col("price") * F.col("n"))
 
 
-def viewed_prices(events: DataFrame, locations: DataFrame) -> DataFrame:
-    """Cumulated view counts per ``segment`` and ``price``.
+def segment_counts(events: DataFrame, locations: DataFrame) -> DataFrame:
+    """Store the number ``n`` of events per ``segment`` and ``event_type``, and of views per ``price``.
 
     The segment ``all`` covers every event, and each tier covers its event-location pairs.
     """
-    counts = (
-        lookup(_priced_views(events), tier_weights(locations), ["user_id"])
-        .groupBy("price")
+    viewed_price = F.when(F.col("event_type") == "view", F.col("price")).alias("price")
+    return materialize(
+        lookup(events, tier_weights(locations), ["user_id"])
+        .groupBy("event_type", viewed_price)
         .agg(F.count("*").alias(ALL_EVENTS), *(F.sum(tier).alias(tier) for tier in TIERS))
-        .unpivot("price", [ALL_EVENTS, *TIERS], "segment", "n")
+        .unpivot(["event_type", "price"], [ALL_EVENTS, *TIERS], "segment", "n")
         .where(F.col("n") > 0)
     )
-    return cumulate(materialize(counts), ["segment"], "price")
+
+
+def segment_funnels(counts: DataFrame) -> DataFrame:
+    """The funnel of each segment of :func:`segment_counts`. That of all events exists even without any."""
+    whole = literal_frame(counts.sparkSession, [(ALL_EVENTS,)], "segment string")
+    steps = (total("n", F.col("event_type") == kind).alias(step) for step, kind in STEPS.items())
+    return with_rates(counts.unionByName(whole, allowMissingColumns=True).groupBy("segment").agg(*steps))
+
+
+def viewed_prices(counts: DataFrame) -> DataFrame:
+    """The priced views among :func:`segment_counts`, cumulated per segment."""
+    return cumulate(counts.where(F.isnotnull("price")).drop("event_type"), ["segment"], "price")
+
+
+def tier_prices(events: DataFrame, locations: DataFrame) -> DataFrame:
+    """The :func:`viewed_prices` of the tiers alone."""
+    return viewed_prices(segment_counts(_priced_views(events), locations).where(F.col("segment") != ALL_EVENTS))
 
 
 def price_summary(prices: DataFrame) -> DataFrame:

@@ -56,8 +56,6 @@ def with_viewed(recommendations: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("_session", session_key("user_session"))
         .groupBy(*_OCCASION)
         .agg(F.max("event_time").alias("_last_view"))
-        # Most views were never offered, and are spared the second shuffle.
-        .join(offers.select(*_OCCASION).distinct(), list(_OCCASION), "left_semi")
     )
     viewed = holds(F.col("_last_view") >= F.col("rec_timestamp")).alias("viewed")
     return lookup(offers, last_views, _OCCASION).select(*recommendations.columns, viewed)

@@ -23,3 +23,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session that splits skewed joins and shows times in UTC."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like the given one but for its shuffle width. The given one is not changed."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session

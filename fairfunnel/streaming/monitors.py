@@ -27,11 +27,14 @@ HOURLY_FUNNEL = "hourly_funnel"
 WINDOWS, ALERTS = "fairness_windows", "fairness_alerts"
 WINDOW_DAYS = 7
 
+# Spark keeps a state store per shuffle partition, and a row per hour does not need thousands.
+STATE_PARTITIONS = 4
+
 
 def start_hourly_funnel(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep event and funnel counts per hour of event time, upserting the hours that changed.
 
-    Spark keeps a state store per shuffle partition, so start it in a session that has few.
+    The feed should come from a session with ``STATE_PARTITIONS`` shuffle partitions.
     """
     hours = feed.groupBy(F.window("event_time", "1 hour")).agg(F.count("*").alias("n_events"), *step_counts())
     rows = hours.select(

@@ -34,8 +34,10 @@ def test_the_report_from_csv_files(spark, ten_events, out):
     assert [tier["segment"] for tier in metrics["tier_funnels"]] == [LOW_TIER, MID_TIER, HIGH_TIER]
     assert (metrics["funnel"]["views"], metrics["exposure"][2]["median_price"], metrics["di_ratio"]) == (6, 49.5, 0)
     assert "falls short of the four-fifths threshold" in (published / "summary.md").read_text()
-    charts = {chart.stem for chart in (published / "charts").glob("*.csv")}
-    assert charts == {"funnel", "price_histogram", "tier_conversion", "daily_volume"}
+    charts = {part.parent.stem: part.read_text().splitlines() for part in published.glob("charts/*/*.csv")}
+    assert charts.keys() == {"funnel", "price_histogram", "tier_conversion", "daily_volume"}
+    assert charts["funnel"] == ["step,n_events", "views,6", "carts,1", "purchases,2"]
+    assert f"{LOW_TIER},0.3333" in charts["tier_conversion"] and "2023-11-02,0" in charts["daily_volume"]
 
 
 def test_rounded_and_unrounded_rates_give_different_ratios(spark):
