@@ -19,7 +19,7 @@ from fairfunnel.operators.funnels import ALL_CATEGORIES, with_rates
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.quantiles import cumulate, discrete_quantile, interpolated_quantile, is_below_quantile
 from fairfunnel.plans.ranking import with_position
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.skew import lookup, task_group
 from fairfunnel.sources.scratch import materialize
 
 ALL_EVENTS = "all"
@@ -142,7 +142,7 @@ def estimate_tier_quantiles(
         lookup(_priced_views(events), tier_weights(locations), ["user_id"], "inner")
         .unpivot("price", list(TIERS), "minority_tier", "weight")
         .where(F.col("weight") > 0)
-        .groupBy("minority_tier", "weight")
+        .groupBy("minority_tier", "weight", task_group())
         .agg(F.sum("weight").alias("n"), F.percentile_approx(cents("price"), places, _SKETCH_ACCURACY).alias("cents"))
         .withColumn("cents", F.explode("cents"))
     )

@@ -11,7 +11,7 @@ from fairfunnel.functions.hashing import event_hash
 from fairfunnel.functions.validation import all_of, event_requirements
 from fairfunnel.plans.layout import CELL, DAY, cluster_by_day
 from fairfunnel.plans.ranking import first_per_key
-from fairfunnel.plans.skew import hot_key_filter, hot_key_rows, lookup
+from fairfunnel.plans.skew import find_hot_keys, hot_key_rows, lookup
 
 FACT_KEY = ("event_time", "session_uuid", "product_id", "event_type_code")
 FACT_COLUMNS = ("event_time", "event_type_code", "user_id", "session_uuid", "product_id", "price_at_event")
@@ -60,9 +60,9 @@ def distinct_facts(events: DataFrame, as_of: datetime) -> DataFrame:
 def thin_floods(deliveries: DataFrame, events: DataFrame, n_deliveries: int) -> DataFrame:
     """Drop the copies of facts that were delivered in masses, which show as hot instants in the raw log."""
     could_flood = n_deliveries > hot_key_rows(events.sparkSession)
-    if not could_flood or (is_hot := hot_key_filter(events, ["event_time"])) is None:
-        return deliveries
-    return deliveries.where(~is_hot).unionByName(first_deliveries(deliveries.where(is_hot)))
+    if could_flood and (hot := find_hot_keys(events, ["event_time"])):
+        return deliveries.where(~hot.covers).unionByName(first_deliveries(deliveries.where(hot.covers)))
+    return deliveries
 
 
 def keyed_facts(deliveries: DataFrame, days: Mapping[date, int], load_number: int = 0) -> DataFrame:

@@ -76,7 +76,7 @@ def session_funnels(events: DataFrame) -> DataFrame:
         purchased = first("purchase", "carted_at").alias("purchased_at")
         return carted.groupBy("user_session", "carted_at").agg(*opening, purchased)
 
-    def step_by_step(part: DataFrame) -> DataFrame:
+    def step_by_step(part: DataFrame, _: int) -> DataFrame:
         sessions = part.groupBy("user_session").agg(*opening)
         for step, since, reached in (("cart", "viewed_at", "carted_at"), ("purchase", "carted_at", "purchased_at")):
             candidates = lookup(part.where(kind == step), sessions, ["user_session"], "inner")

@@ -10,6 +10,7 @@ from fairfunnel.functions.arithmetic import rounded_ratio
 from fairfunnel.functions.clock import week_start
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.ranking import with_position
+from fairfunnel.plans.skew import task_group
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
 _SKETCH_PRECISION = 14
@@ -85,7 +86,7 @@ def estimate_cardinality(table: DataFrame, columns: Sequence[str], time: str) ->
         for name in columns
     ]
     weekly = (
-        table.groupBy(week_start(time).alias("week"))
+        table.groupBy(week_start(time).alias("week"), task_group())
         .agg(F.count("*").alias("n_rows"), F.array(*measures).alias("measures"))
         .select("week", "n_rows", F.inline("measures"))
     )

@@ -195,7 +195,7 @@ def replay(recommendations: DataFrame, encoded: DataFrame, models: Mapping[int,
         list_members(rescored.where(F.isnotnull("probability"))),
         LIST_KEY,
         ordinary=lambda part: part.select("rec_id", in_list.cast("bigint").alias("position")),
-        hot=lambda part: with_position(part, best_first, LIST_KEY).select("rec_id", "position"),
+        hot=lambda part, _: with_position(part, best_first, LIST_KEY).select("rec_id", "position"),
     )
     replayed_rank = F.when(F.isnotnull("replayed_score"), F.col("position"))
     return rescored.join(ranks, "rec_id", "left").select(

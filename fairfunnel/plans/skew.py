@@ -1,6 +1,7 @@
 """Joins and per-key work that survive a hot key."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.fairfunnel.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
-_CELLS_PER_PARTITION = 16
+_CELLS_PER_PARTITION, _SAMPLES_PER_HOT_KEY = 16, 500
+_TASK_GROUPS = 256
 
 # A set of short keys up to this size is sent to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -63,31 +65,40 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that covers every key with more rows than a shuffle partition should hold.
+@dataclass(frozen=True)
+class HotKeys:
+    """A predicate that covers every hot key and a few others, and about how many rows it picks."""
 
-    Rows are counted per hash cell instead of per key, so almost nothing is shuffled and the size
-    of the answer is fixed by the partition count. Returns None when no key is hot.
+    covers: Column
+    n_rows: int
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than a shuffle partition should hold, if there are any.
+
+    Loads are estimated from a sample, and per hash cell instead of per key, so little is shuffled and
+    the size of the answer is fixed by the partition count. The estimate only ever picks a plan.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions, floor = shuffle_partitions(rows.sparkSession), hot_key_rows(rows.sparkSession)
+    share = min(_SAMPLES_PER_HOT_KEY / floor, 1.0)
     cell = F.pmod(F.xxhash64(*keys), F.lit(partitions * _CELLS_PER_PARTITION))
-    loads = dict(rows.groupBy(cell).count().collect())
-    fair_share = sum(loads.values()) / partitions
-    limit = max(fair_share, hot_key_rows(rows.sparkSession))
-    hot_cells = sorted(number for number, load in loads.items() if load > limit)
-    return cell.isin(hot_cells) if hot_cells else None
+    loads = {number: round(n / share) for number, n in rows.sample(share, 0).groupBy(cell).count().collect()}
+    limit = max(sum(loads.values()) / partitions, floor)
+    hot = {number: load for number, load in loads.items() if load > limit}
+    return HotKeys(cell.isin(sorted(hot)), sum(hot.values())) if hot else None
 
 
-def route_by_load(rows: DataFrame, keys: Sequence[str], *, ordinary: Step, hot: Step) -> DataFrame:
+def route_by_load(
+    rows: DataFrame, keys: Sequence[str], *, ordinary: Step, hot: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
     """Give ordinary keys a cheap plan, and hot keys one that spreads each over many tasks.
 
-    Both steps must compute the same result, so the routing only affects speed. The keys are read
-    once more to find the hot ones, so ``rows`` should be stored or cheap.
+    ``hot`` is also told about how many rows it gets. Both steps must compute the same result, so the
+    routing only affects speed. The keys are read once more for it, so ``rows`` should be stored or cheap.
     """
-    is_hot = hot_key_filter(rows, keys)
-    if is_hot is None:
+    if not (found := find_hot_keys(rows, keys)):
         return ordinary(rows)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(rows.where(~found.covers)).unionByName(hot(rows.where(found.covers), found.n_rows))
 
 
 def in_one_shuffle(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
@@ -95,4 +106,11 @@ def in_one_shuffle(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFram
 
     Hot keys are not gathered; each grouping then reduces them before a shuffle of its own.
     """
-    return route_by_load(rows, keys, ordinary=lambda part: step(part.repartition(*keys)), hot=step)
+    return route_by_load(
+        rows, keys, ordinary=lambda part: step(part.repartition(*keys)), hot=lambda part, _: step(part)
+    )
+
+
+def task_group() -> Column:
+    """An extra grouping key by which the sketches of very many tasks are merged in two steps, not one."""
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("_task_group")

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.hashing import fingerprint
 from fairfunnel.functions.validation import all_present
-from fairfunnel.plans.skew import route_by_load, shuffle_partitions
+from fairfunnel.plans.skew import hot_key_rows, route_by_load, shuffle_partitions
 
-_SLICES_PER_PARTITION, _MAX_SLICES = 4, 20_000
+# The smallest hot key gets this many tasks, and larger ones more in proportion.
+_MIN_TASKS = 4
+_SLICES_PER_TASK, _MAX_SLICES, _SAMPLES_PER_SLICE = 4, 20_000, 100
 _BEFORE_ALL_TIME = -1e19
 
 
@@ -25,14 +27,18 @@ class _Slices:
     """Stretches of time that each hold about as many of some rows, so that a busy minute gets many.
 
     An instant with the load of several slices is a flood of copies, which time cannot divide. It
-    becomes one slice with that many lanes.
+    becomes one slice with that many lanes. The boundaries come from a sample of fixed size; they
+    decide where rows are processed, and never what comes out.
     """
 
-    def __init__(self, rows: DataFrame, time: str):
-        n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    def __init__(self, rows: DataFrame, n_rows: int, time: str):
+        spark = rows.sparkSession
+        self._n_tasks = min(math.ceil(_MIN_TASKS * n_rows / hot_key_rows(spark)), shuffle_partitions(spark))
         self._micros = F.coalesce(F.unix_micros(time).cast("double"), F.lit(_BEFORE_ALL_TIME))
+        n_slices = min(_SLICES_PER_TASK * self._n_tasks, _MAX_SLICES)
+        sample = rows.select(self._micros.alias("micros")).sample(min(_SAMPLES_PER_SLICE * n_slices / n_rows, 1.0), 1)
         shares = [number / n_slices for number in range(1, n_slices)]
-        starts = Counter(rows.select(self._micros.alias("micros")).approxQuantile("micros", shares, 0.2 / n_slices))
+        starts = Counter(sample.approxQuantile("micros", shares, 0.2 / n_slices))
         after_floods = (math.nextafter(start, math.inf) for start, lanes in starts.items() if lanes > 1)
         self._lanes = dict(sorted((dict.fromkeys([-math.inf, *after_floods], 1) | starts).items()))
         self.has_floods = max(self._lanes.values()) > 1
@@ -47,19 +53,19 @@ class _Slices:
         """The number of lanes in a labelled row's slice."""
         return F.get(F.expr(f"array{tuple(self._lanes.values())}"), "_slice") if self.has_floods else F.lit(1)
 
-
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle to all tasks. A hot key's rows compress so well that Spark would otherwise use few."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    def spread(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Shuffle to enough tasks. A hot key's rows compress so well that Spark would use too few."""
+        return rows.repartition(self._n_tasks, *columns)
 
 
 def _sliced_lag(
     rows: DataFrame,
+    slices: _Slices,
     keys: Sequence[str],
     order: Sequence[Column],
-    levels: Sequence[Sequence[str]],
     value: str,
     name: str,
+    levels: Sequence[Sequence[str]] = (["_slice"],),
 ) -> DataFrame:
     """Add the ``value`` of the row before as ``name``, without sorting a whole key in one task.
 
@@ -74,7 +80,7 @@ def _sliced_lag(
     for level in [*levels, []]:
         part = F.struct(*(F.when(edge, F.col(column)) for column in level), F.when(~edge, F.col("_task")))
         divided = rows.withColumn("_task", F.spark_partition_id()).withColumn("_part", part)
-        rows = _spread(divided, *keys, "_part").withColumns({name: F.coalesce(name, found), "_edge": stays_edge})
+        rows = slices.spread(divided, *keys, "_part").withColumns({name: F.coalesce(name, found), "_edge": stays_edge})
     return rows.drop("_task", "_edge", "_part")
 
 
@@ -91,12 +97,12 @@ def with_previous(
     def in_one_window(part: DataFrame) -> DataFrame:
         return part.withColumn("previous", F.lag(carried).over(Window.partitionBy(*keys).orderBy(*order)))
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        slices = _Slices(part, time)
+    def in_slices(part: DataFrame, n_rows: int) -> DataFrame:
+        slices = _Slices(part, n_rows, time)
         levels = [[carried, "_task"], ["_slice"]] if slices.has_floods else [["_slice"]]
         # Edges are routed differently from other rows, so a retried task has to pick the same ones.
         full_order = [*order, fingerprint(part.columns)]
-        return _sliced_lag(slices.label(part), keys, full_order, levels, carried, "previous").drop("_slice")
+        return _sliced_lag(slices.label(part), slices, keys, full_order, carried, "previous", levels).drop("_slice")
 
     return route_by_load(rows, keys, ordinary=in_one_window, hot=in_slices)
 
@@ -119,10 +125,11 @@ def value_runs(observations: DataFrame, key: str, time: str, value: str, precede
             .select(key, value, time, F.lead(time).over(in_order).alias("valid_to"))
         )
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        instants = _Slices(part, time).label(part.groupBy(key, time).agg(F.max_by(value, precedence).alias(value)))
-        starts = _sliced_lag(instants, [key], [F.asc(time)], [["_slice"]], value, "_before").where(changed)
-        return _sliced_lag(starts, [key], [F.desc(time)], [["_slice"]], time, "valid_to").drop("_before", "_slice")
+    def in_slices(part: DataFrame, n_rows: int) -> DataFrame:
+        slices = _Slices(part, n_rows, time)
+        instants = slices.label(part.groupBy(key, time).agg(F.max_by(value, precedence).alias(value)))
+        starts = _sliced_lag(instants, slices, [key], [F.asc(time)], value, "_before").where(changed)
+        return _sliced_lag(starts, slices, [key], [F.desc(time)], time, "valid_to").drop("_before", "_slice")
 
     runs = route_by_load(observations, [key], ordinary=in_one_window, hot=in_slices)
     return runs.withColumnRenamed(time, "valid_from")
@@ -157,13 +164,13 @@ def as_of_join(
         )
         return part.withColumn("_match", F.last("_entry", ignorenulls=True).over(so_far)).where(is_row).drop(*within)
 
-    def in_slices(part: DataFrame) -> DataFrame:
-        slices = _Slices(part, time)
+    def in_slices(part: DataFrame, n_rows: int) -> DataFrame:
+        slices = _Slices(part, n_rows, time)
         sliced, lanes = slices.label(part), slices.lanes()
         members = sliced.where(is_row | (lanes == 1)).withColumn("_lane", F.spark_partition_id() % lanes + 1)
         openers = _entries_in_force(sliced, keys, time, lanes).withColumn(time, F.col("_entry")[entry_time])
         together = members.unionByName(openers, allowMissingColumns=True)
-        return in_one_window(_spread(together, *keys, "_slice", "_lane"), "_slice", "_lane")
+        return in_one_window(slices.spread(together, *keys, "_slice", "_lane"), "_slice", "_lane")
 
     merged = rows.unionByName(marks, allowMissingColumns=True)
     return route_by_load(merged, keys, ordinary=in_one_window, hot=in_slices).select(*rows.columns, "_match.*")

@@ -88,11 +88,17 @@ def test_no_task_sorts_the_whole_of_a_hot_key(spark, seconds_apart):
 
 def test_only_a_key_beyond_its_share_is_hot(strained):
     even = strained.range(5_000)
-    assert skew.hot_key_filter(even, ["id"]) is None
+    assert skew.find_hot_keys(even, ["id"]) is None
     skewed = even.select(F.when(F.col("id") < 2_000, None).otherwise(F.col("id")).alias("id"))
-    hot = skewed.where(skew.hot_key_filter(skewed, ["id"]))
-    assert hot.where("id IS NULL").count() == 2_000
-    assert hot.count() < 2_100
+    hot = skew.find_hot_keys(skewed, ["id"])
+    assert skewed.where(hot.covers & F.isnull("id")).count() == 2_000
+    assert skewed.where(hot.covers).count() == hot.n_rows < 2_100
+
+
+def test_a_sample_finds_a_key_with_a_third_of_a_large_table(spark):
+    rows = spark.range(900_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("id"))
+    hot = skew.find_hot_keys(rows, ["id"])
+    assert rows.where(hot.covers & (F.col("id") == -1)).count() == 300_000 == pytest.approx(hot.n_rows, rel=0.1)
 
 
 def test_spark_can_split_a_lookup_in_a_table_that_was_just_aggregated(strained):
