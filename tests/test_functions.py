@@ -79,6 +79,12 @@ def test_a_category_lists_its_ancestors_or_is_unmapped(spark):
     assert_maps(spark, formats.category_ancestry(formats.category_or_unmapped("x")), "string", cases)
 
 
+def test_a_missing_category_has_no_ancestors_even_with_ansi_mode_off(spark):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    assert_maps(lenient, formats.category_ancestry("x"), "string", {None: None})
+
+
 def test_geography_is_recognised_in_any_case_but_not_by_a_shared_beginning(spark):
     cases = {"city": True, "City": True, "ZIP_prefix": True, "latency_ms": False, " city": False, "gzip": False}
     assert_maps(spark, formats.is_geographic_feature("x"), "string", cases)
