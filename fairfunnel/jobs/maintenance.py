@@ -14,7 +14,8 @@ from fairfunnel.warehouse import model
 def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Test every key, foreign key and check of the model on the tables that a warehouse holds.
 
-    Loads validate their own rows; this finds what has drifted between tables that load separately.
+    Loads validate their own rows; this finds what has drifted between tables that load separately,
+    such as recommendations in a session that never produced a valid event.
     """
     store = Store(spark, data_dir)
     counts = count_offenders(model.offenders({table: store.read(table) for table in store.tables()}, as_of))
