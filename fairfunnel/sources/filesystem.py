@@ -24,6 +24,11 @@ class Location:
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def __str__(self) -> str:
         return self._text
 
@@ -58,13 +63,20 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. An existing one is an error."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Delete this folder with all that is in it. Only for what the running job has made itself."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is an error."""
         if target.exists():

@@ -43,7 +43,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[Location]:
     try:
         yield folder
     finally:
-        folder.file_system.delete(folder.hadoop_path, True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
