@@ -7,16 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fairfunnel.schemas import TABLES
-
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with a view per table of the folder."""
     db = duckdb.connect()
     db.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        if (path := Path(data_dir) / f"{table}.parquet").exists():
-            db.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        db.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return db
 
 
