@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from fairfunnel.functions import ColumnOrName
-from fairfunnel.llm.arrays import bounds_of, changes, from_binary, from_lists, owners, ranges, to_binary, to_lists
+from fairfunnel.llm.arrays import bounds_of, changes, from_binary, from_lists, owners, to_binary, to_lists
 from fairfunnel.llm.execution import map_slices, map_texts
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -86,7 +86,9 @@ class BytePairCodec:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        spelled = {number: bytes(map(alphabet.get, token)) for token, number in vocabulary.items() if token not in special_ids}
+        spelled = {
+            number: bytes(map(alphabet.get, token)) for token, number in vocabulary.items() if token not in special_ids
+        }
         spelled |= {number: token.encode() for token, number in special_ids.items()}
         return cls(
             byte_ids=np.array([vocabulary[character] for character in alphabet], np.int64),
@@ -120,7 +122,9 @@ class BytePairCodec:
         texts = to_binary(data, offsets[bounds]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _word_starts(self, data: np.ndarray, offsets: np.ndarray, match_special: bool) -> tuple[np.ndarray, dict[int, int]]:
+    def _word_starts(
+        self, data: np.ndarray, offsets: np.ndarray, match_special: bool
+    ) -> tuple[np.ndarray, dict[int, int]]:
         """The byte at which each word starts, and the ids of the special tokens by their start."""
         text = data.tobytes().decode()
         first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
@@ -128,7 +132,9 @@ class BytePairCodec:
         specials = []
         if match_special and self.special_ids:
             pattern = re.compile("|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))))
-            specials = [found for edge in zip(edges, edges[1:], strict=False) for found in pattern.finditer(text, *edge)]
+            specials = [
+                found for edge in zip(edges, edges[1:], strict=False) for found in pattern.finditer(text, *edge)
+            ]
         is_edge = np.zeros(len(text) + 1, bool)
         is_edge[[*edges, *(end for found in specials for end in found.span())]] = True
         points = _code_points(text)
@@ -231,5 +237,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     """
     coded = docs.select("doc_id", Tokenizer(docs.sparkSession, tokenizer_path).round_trip().alias("coded"))
     return coded.select(
-        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), F.col("coded.ids").alias("token_ids"), "coded.decoded"
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        "coded.decoded",
     )

@@ -137,7 +137,9 @@ def _positioned(pieces: DataFrame) -> DataFrame:
     before = F.when(piece_no == 0, F.col("opening")).otherwise("\n")
     after = F.when(piece_no + 1 >= F.col("n_pieces"), END).otherwise("")
     so_far = Window.partitionBy("conv_id", "segment").orderBy("place", "piece_no")
-    framed = pieces.withColumns({"framed": F.concat(before, rendered, after), "length": F.length(rendered).cast("long")})
+    framed = pieces.withColumns(
+        {"framed": F.concat(before, rendered, after), "length": F.length(rendered).cast("long")}
+    )
     end = F.sum(F.length("framed")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     return framed.withColumn("start", end - F.length(after) - F.col("length"))
 
@@ -168,7 +170,9 @@ def parse_turns(text: Column) -> Column:
 
 def trained_text(text: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and with nothing between the spans."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span.length))), "")
+    return F.array_join(
+        F.transform(loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span.length))), ""
+    )
 
 
 def read_back_digests(turns: DataFrame) -> DataFrame:

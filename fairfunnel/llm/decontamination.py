@@ -64,7 +64,9 @@ class _Windows:
         firsts = np.flatnonzero(changes(texts))
         for text, own in zip(texts[firsts], np.split(windows, firsts[1:]), strict=False):
             own = np.unique(own)
-            items = np.unique(self.items[ranges(self.item_bounds[own], self.item_bounds[own + 1] - self.item_bounds[own])])
+            items = np.unique(
+                self.items[ranges(self.item_bounds[own], self.item_bounds[own + 1] - self.item_bounds[own])]
+            )
             found.append(np.stack([np.full(len(items), text), items]))
         return np.hstack(found)
 
@@ -101,13 +103,17 @@ class BenchmarkIndex:
         places = [hit - words.bounds[text[hit]], words.starts[hit], words.starts[hit] + words.lengths[hit]]
         columns = [
             np.diff(words.bounds),
-            to_lists(pa.StructArray.from_arrays(places, ["number", "start", "stop"]), np.searchsorted(hit, words.bounds)),
+            to_lists(
+                pa.StructArray.from_arrays(places, ["number", "start", "stop"]), np.searchsorted(hit, words.bounds)
+            ),
             to_lists(self.item_ids.take(item), np.searchsorted(holder, np.arange(len(texts) + 1))),
         ]
         return pa.StructArray.from_arrays(columns, ["n_words", "words", "item_ids"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """Give each row ``n_words``, ``n_hit``, the sorted ``item_ids`` that it quotes, and ``contaminated``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. ``spans`` has the

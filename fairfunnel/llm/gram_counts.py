@@ -170,7 +170,9 @@ def join_counts(
         explode = partial(_explode, grams_of=grams_of, parts=parts, n_parts=per_sweep * n_sweeps)
         runs = explode(docs.blocks)
         table = _count_table(runs if docs is counted else explode(counted.blocks), unlisted + 1)
-        return checkpoint(runs.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(_merge_join, _ANSWERS), folder)
+        return checkpoint(
+            runs.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(_merge_join, _ANSWERS), folder
+        )
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         counts, _ = from_binary(answers.sort_by("part")["counts"], np.int64)

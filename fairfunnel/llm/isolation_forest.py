@@ -24,7 +24,9 @@ class IsolationForest:
     path_lengths: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, n_trees: int = 100, points_per_tree: int = 256, seed: int = 0) -> "IsolationForest":
+    def fit(
+        cls, points: np.ndarray, n_trees: int = 100, points_per_tree: int = 256, seed: int = 0
+    ) -> "IsolationForest":
         """Grow each tree on its own sample of at least two points."""
         random, n_points = np.random.default_rng(seed), min(points_per_tree, len(points))
         height = math.ceil(math.log2(n_points))

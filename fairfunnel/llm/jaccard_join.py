@@ -219,7 +219,9 @@ def _tile_pairs(tiles: DataFrame, candidates: DataFrame) -> DataFrame:
     others = tiles.toDF("other", "other_place", "other_tile")
     pairs = lookup(lookup(families, tiles, ["family"], "inner"), others, ["other"], "inner")
     needed = pairs.where("family != other OR (NOT place.in_core AND place <= other_place)")
-    return needed.select("tile", "other_tile", F.expr("family = other AND place = other_place AS same")).hint("rebalance")
+    return needed.select(
+        "tile", "other_tile", F.expr("family = other AND place = other_place AS same")
+    ).hint("rebalance")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
@@ -238,5 +240,7 @@ def _links_between(one: Tile, other: Tile, same: bool, threshold: Threshold) ->
         linked = np.triu(linked, 1)
     n_links = np.concatenate([linked @ other.n_copies, one.n_copies @ linked])
     doc_ids = np.concatenate([one.doc_ids, other.doc_ids])
-    findings = np.stack([np.concatenate([one.set_ids, other.set_ids]), doc_ids, doc_ids[spanning_labels(linked)], n_links])
+    findings = np.stack(
+        [np.concatenate([one.set_ids, other.set_ids]), doc_ids, doc_ids[spanning_labels(linked)], n_links]
+    )
     return findings[:, n_links > 0]

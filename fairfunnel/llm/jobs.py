@@ -54,7 +54,9 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     n_items, items = F.size("item_ids").cast("long"), _list_digest("item_ids")
-    return found.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), items.alias("items_sha256"), "contaminated")
+    return found.select(
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), items.alias("items_sha256"), "contaminated"
+    )
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +71,9 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule statistics of each document, and whether it is kept."""
-    return judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly_score"
-    )
+    judged = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "anomaly_score")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -84,9 +86,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document. A fifth are ``held_out``: their labels are not used, to measure accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out)
+    )
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
+    )
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

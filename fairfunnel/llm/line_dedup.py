@@ -201,4 +201,6 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 def _rewritten(deduplicated: DataFrame, docs: DataFrame) -> DataFrame:
     shortened = with_text(F.col("doc"), F.col("kept_text"), docs.columns)
-    return deduplicated.select(F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    return deduplicated.select(
+        F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("doc")).alias("doc")
+    ).select("doc.*")

@@ -49,7 +49,10 @@ class ForestSettings:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, features: Mapping[str, str] = FEATURES, settings: ForestSettings = ForestSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    features: Mapping[str, str] = FEATURES,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Give each row its statistics, ``base_failed``, ``anomaly_score`` and the verdict ``kept``.
 
@@ -62,11 +65,16 @@ def judge_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, features: Mapping[str, str] = FEATURES, settings: ForestSettings = ForestSettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    features: Mapping[str, str] = FEATURES,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps."""
     rejected = _verdicts(docs, labels, features, settings).where("NOT kept").select("version").distinct()
-    return attach(wrapped(docs).withColumn("version", _version("doc.text")), rejected, ["version"], "left_anti").select("doc.*")
+    return attach(
+        wrapped(docs).withColumn("version", _version("doc.text")), rejected, ["version"], "left_anti"
+    ).select("doc.*")
 
 
 def _version(text: str) -> Column:
@@ -76,8 +84,14 @@ def _version(text: str) -> Column:
 
 def _verdicts(docs: DataFrame, labels: DataFrame, features: Mapping[str, str], settings: ForestSettings) -> DataFrame:
     spark = docs.sparkSession
-    counted = docs.select("doc_id", _version("text").alias("version"), map_texts(spark, count_statistics, _STATISTICS_TYPE).alias("counts"))
-    statistics = checkpoint(counted.select("doc_id", "version", "counts.*")).withColumn("base_failed", F.expr(BASE_RULE))
+    counted = docs.select(
+        "doc_id",
+        _version("text").alias("version"),
+        map_texts(spark, count_statistics, _STATISTICS_TYPE).alias("counts"),
+    )
+    statistics = checkpoint(
+        counted.select("doc_id", "version", "counts.*")
+    ).withColumn("base_failed", F.expr(BASE_RULE))
     point = F.array(*(F.zeroifnull(F.expr(feature)).cast("double") for feature in features.values()))
     labelled = statistics.where("NOT base_failed").join(binary_labels(labels, "quality"), "doc_id")
     labelled = checkpoint(labelled.select("doc_id", F.col("label").alias("good"), point.alias("point")))
@@ -85,7 +99,9 @@ def _verdicts(docs: DataFrame, labels: DataFrame, features: Mapping[str, str], s
     score, threshold = F.lit(None).cast("double"), float("inf")
     if forest := _grow_forest(labelled.where("good"), settings):
         score = _anomaly_score(spark, forest, point)
-        examples = labelled.select(_anomaly_score(spark, forest, F.col("point")).alias("score"), F.expr("NOT good AS label"))
+        examples = labelled.select(
+            _anomaly_score(spark, forest, F.col("point")).alias("score"), F.expr("NOT good AS label")
+        )
         if calibrated := best_thresholds(examples).first():
             threshold = calibrated.threshold
     scored = statistics.withColumn("anomaly_score", score)

@@ -25,7 +25,8 @@ WITH texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), grams AS (
     SELECT * FROM (
-        SELECT doc_id, place, unnest([1, 2, 3]) AS n, unnest([word, second || ' ' || word, third || ' ' || second || ' ' || word]) AS gram
+        SELECT doc_id, place, unnest([1, 2, 3]) AS n,
+            unnest([word, second || ' ' || word, third || ' ' || second || ' ' || word]) AS gram
         FROM (
             SELECT *, lag(word) OVER before AS second, lag(word, 2) OVER before AS third
             FROM places WINDOW before AS (PARTITION BY doc_id ORDER BY place)
@@ -37,8 +38,9 @@ WITH texts AS (
     FROM grams
 ), scored AS (
     SELECT g.doc_id, coalesce(max(g.n) FILTER (g.elsewhere > 0), 0) AS matched, max(g.n) - matched AS steps,
-        coalesce(arg_max(g.elsewhere / coalesce(context.elsewhere, g.total), g.n) FILTER (g.elsewhere > 0), 1 / max(g.total))
-            AS frequency
+        coalesce(
+            arg_max(g.elsewhere / coalesce(context.elsewhere, g.total), g.n) FILTER (g.elsewhere > 0), 1 / max(g.total)
+        ) AS frequency
     FROM counted g
     LEFT JOIN counted context ON context.doc_id = g.doc_id AND context.place = g.place - 1 AND context.n = g.n - 1
     GROUP BY g.doc_id, g.place

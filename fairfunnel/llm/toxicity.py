@@ -42,7 +42,9 @@ def score_toxicity(
     known = checkpoint(binary_labels(labels, "toxic"))
     texts, is_toxic = _training_sample(docs, known, settings)
     if 0 < is_toxic.sum() < len(is_toxic):
-        hashed = HashedTexts.concatenate([HashedTexts.of(chunk[part]) for chunk in texts.chunks for part in slices(chunk)])
+        hashed = HashedTexts.concatenate(
+            [HashedTexts.of(chunk[part]) for chunk in texts.chunks for part in slices(chunk)]
+        )
         score = toxicity_score(docs.sparkSession, train(hashed, is_toxic, settings.epochs, settings.seed))
     else:
         score = F.lit(float(is_toxic.any()))
@@ -60,7 +62,9 @@ def toxicity_score(spark: SparkSession, model: TextCnn, text: str = "text") -> C
     return map_texts(spark, lambda texts: pa.array(shared.value.scores(HashedTexts.of(texts))), "double", text)
 
 
-def _training_sample(docs: DataFrame, known: DataFrame, settings: TrainingSettings) -> tuple[pa.ChunkedArray, np.ndarray]:
+def _training_sample(
+    docs: DataFrame, known: DataFrame, settings: TrainingSettings
+) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The sample is chosen from ids and sizes alone, so that only its own texts are ever moved."""
     sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length(text_of()) + 1).alias("size")).join(known, "doc_id")
     candidates = sizes.orderBy(F.xxhash64("doc_id", F.lit(settings.seed))).limit(settings.max_fit_rows).collect()

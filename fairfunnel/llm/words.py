@@ -52,7 +52,9 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = F
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
-    encoded = to_binary(np.frombuffer(raw.translate(None, separators), np.uint8), bounds_of(lengths)).dictionary_encode()
+    encoded = to_binary(
+        np.frombuffer(raw.translate(None, separators), np.uint8), bounds_of(lengths)
+    ).dictionary_encode()
     bounds = np.searchsorted(starts, offsets)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts - offsets[owners(bounds)], lengths)
 

@@ -16,7 +16,28 @@ from fairfunnel.plans.frames import literal_frame
 from tests.llm.corpus import documents
 from tests.tables import column, read_table, tuples
 
-TRICKY = ["'", "s", "t", "re", "ll", "S", "a", "aa", "1", "²", " ", "\n", "\t", "\xa0", "\x1c", "\x85", "!", "語", "😀", "\x00"]
+TRICKY = [
+    "'",
+    "s",
+    "t",
+    "re",
+    "ll",
+    "S",
+    "a",
+    "aa",
+    "1",
+    "²",
+    " ",
+    "\n",
+    "\t",
+    "\xa0",
+    "\x1c",
+    "\x85",
+    "!",
+    "語",
+    "😀",
+    "\x00",
+]
 SPECIAL = "<|endoftext|>"
 
 
@@ -35,7 +56,9 @@ def ids_of(library, texts):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from([*TRICKY, SPECIAL, "<|endof", "text|>"])).map("".join), min_size=1))
+@given(
+    st.lists(st.text() | st.lists(st.sampled_from([*TRICKY, SPECIAL, "<|endof", "text|>"])).map("".join), min_size=1)
+)
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(codec, library, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == ids_of(library, texts)

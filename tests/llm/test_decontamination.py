@@ -70,7 +70,13 @@ def test_colliding_hashes_cause_no_false_hit(monkeypatch):
 
 def test_either_documents_or_spans_are_removed(spark):
     items = benchmark(spark, [(1, "Secret answer")])
-    texts = ["é: secret, ANSWER! ü secret answer", "secret answer" + " x" * 38, "secret answer" + " x" * 39, "clean", None]
+    texts = [
+        "é: secret, ANSWER! ü secret answer",
+        "secret answer" + " x" * 38,
+        "secret answer" + " x" * 39,
+        "clean",
+        None,
+    ]
     docs = documents(spark, enumerate(texts))
     kept, cut = (decontaminate(docs, items, remove) for remove in ("documents", "spans"))
     assert tuples(kept, "doc_id", "text") == list(enumerate(texts))[2:]

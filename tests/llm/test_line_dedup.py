@@ -47,7 +47,12 @@ def test_rewritten_documents_keep_their_columns_and_get_a_new_length(spark):
     rows = [*((doc_id, f"{COMMON}\nrest") for doc_id in range(3)), (3, None)]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     kept = drop_common_lines(docs, n_batches=1)
-    assert tuples(kept, "doc_id", "text", "n_chars") == [(0, "rest", 4), (1, "rest", 4), (*rows[2], 25), (3, None, None)]
+    assert tuples(kept, "doc_id", "text", "n_chars") == [
+        (0, "rest", 4),
+        (1, "rest", 4),
+        (*rows[2], 25),
+        (3, None, None),
+    ]
     assert_same_columns(kept, docs)
 
 

@@ -36,7 +36,9 @@ def brute_force(text):
     }
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a ", "A\n", "\n", " ", "#😀", "\r", "\xa0"])).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(["a ", "a a a ", "A\n", "\n", " ", "#😀", "\r", "\xa0"])).map("".join), min_size=1)
+)
 def test_statistics_equal_brute_force(texts):
     for text, counted in zip(texts, count_statistics(pa.array(texts)).to_pylist(), strict=True):
         assert brute_force(text).items() <= counted.items()
@@ -50,7 +52,14 @@ def test_the_forest_scores_outliers_highest_and_cannot_tell_equal_points_apart()
 
 
 def test_thresholds_lie_in_the_gap_with_the_fewest_errors(spark):
-    rows = [("a", 0.1, False), ("a", 0.299, False), ("a", 0.7, True), ("a", 0.71, True), ("a", 0.8, False), ("a", 1.0, True)]
+    rows = [
+        ("a", 0.1, False),
+        ("a", 0.299, False),
+        ("a", 0.7, True),
+        ("a", 0.71, True),
+        ("a", 0.8, False),
+        ("a", 1.0, True),
+    ]
     rows += [("b", 0.9, False), ("b", 0.2, True), ("c", 0.5, False)]
     scored = literal_frame(spark, rows, "group string, score double, label boolean")
     assert tuples(best_thresholds(scored, ["group"])) == [("a", 0.5)]
@@ -85,5 +94,7 @@ def test_junk_goes_and_odd_rows_are_judged_by_their_own_text(strained):
 def test_without_labels_the_base_rule_decides(spark):
     docs = documents(spark, [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i")])
     judged = judge_quality(docs, labels(spark, []))
-    assert tuples(judged, "doc_id", "base_failed", "anomaly_score", "kept") == [(1, False, None, True), (2, True, None, False)]
+    assert tuples(
+        judged, "doc_id", "base_failed", "anomaly_score", "kept"
+    ) == [(1, False, None, True), (2, True, None, False)]
     assert judge_quality(documents(spark, []), labels(spark, [(1, 1)])).collect() == []

@@ -53,7 +53,10 @@ def test_wide_filters_learn_word_order():
     dice = Random(1)
     is_toxic = np.arange(400) % 2
     fillers = (" ".join(dice.choices("ab cd ef gh".split(), k=2)) for _ in is_toxic)
-    texts = [f"{filler} {'you fool' if toxic else 'fool you'} {filler}" for filler, toxic in zip(fillers, is_toxic, strict=True)]
+    texts = [
+        f"{filler} {'you fool' if toxic else 'fool you'} {filler}"
+        for filler, toxic in zip(fillers, is_toxic, strict=True)
+    ]
     hashed = HashedTexts.of(pa.array(texts))
     model = train(hashed.take(np.arange(300)), is_toxic[:300], epochs=200)
     assert ((model.scores(hashed) >= 0.5) == is_toxic)[300:].all()
@@ -62,7 +65,14 @@ def test_wide_filters_learn_word_order():
 def test_unseen_forms_are_found_anywhere_and_each_language_gets_its_threshold(spark):
     texts, is_toxic = zip(*examples(400), strict=True)
     long_text = " ".join(texts[1::4] * 20)
-    odd = [(400, None), (401, ""), (402, long_text), (403, f"{long_text} blockheadedly"), (None, texts[0]), (0, texts[0])]
+    odd = [
+        (400, None),
+        (401, ""),
+        (402, long_text),
+        (403, f"{long_text} blockheadedly"),
+        (None, texts[0]),
+        (0, texts[0]),
+    ]
     lang = F.when(F.col("doc_id") < 200, "en").when(F.col("doc_id") < 210, "de")
     docs = documents(spark, [*enumerate(texts), *odd]).withColumn("lang", lang)
     known = labels(spark, [*enumerate(is_toxic[:300]), (None, 1), (400, None)])
@@ -76,12 +86,16 @@ def test_unseen_forms_are_found_anywhere_and_each_language_gets_its_threshold(sp
 
 def test_the_job_is_accurate_on_held_out_documents(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    held_out = jobs.toxicity(spark, data_dir).where("held_out").join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+    held_out = jobs.toxicity(spark, data_dir).where("held_out").join(
+        jobs.read_table(spark, data_dir, "labels"), "doc_id"
+    )
     outcomes = bag(held_out, "toxic", "predicted")
     assert max(outcomes[0, 1], outcomes[1, 0]) < 0.1 * outcomes[1, 1]
 
 
-@pytest.mark.parametrize(("rows", "known", "scores"), [([], [(1, 1)], []), ([(1, "a")], [], [0]), ([(1, "a")], [(1, 1)], [1])])
+@pytest.mark.parametrize(
+    ("rows", "known", "scores"), [([], [(1, 1)], []), ([(1, "a")], [], [0]), ([(1, "a")], [(1, 1)], [1])]
+)
 def test_with_nothing_to_learn_the_score_is_constant(spark, rows, known, scores):
     scored = score_toxicity(documents(spark, rows).withColumn("lang", F.lit("en")), labels(spark, known))
     assert tuples(scored, "score") == list(zip(scores))
