@@ -30,6 +30,16 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable argsort of 64-bit hashes, but faster.
+
+    A plain sort with each position in the low bits of its hash leaves next to nothing for the real one to do.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """A mask of ``size`` elements that is true within ``width`` elements from each start."""
     mask = np.zeros(size, bool)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.llm.arrays import changes, owners
+from fairfunnel.llm.arrays import changes, hash_order, owners
 from fairfunnel.llm.execution import checkpoint
 from fairfunnel.llm.gram_counts import Block, join_counts, store_corpus
 from fairfunnel.llm.words import growing_grams, words_left
@@ -54,7 +54,7 @@ def _counts_by_start(block: Block, counts: np.ndarray, order: int, leave_out: bo
     """Row ``n - 1`` has the count of the n-gram that starts at each word, and 0 where its text ends before."""
     fits = words_left(block.bounds) > np.arange(order)[:, None]
     grams = _grams(block, order)
-    by_gram = np.argsort(grams, kind="stable")
+    by_gram = hash_order(grams)
     new_gram = changes(grams[by_gram])
     found = counts[np.cumsum(new_gram) - 1]
     if leave_out:

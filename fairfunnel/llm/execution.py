@@ -92,7 +92,7 @@ def checkpoint(
     spark = rows.sparkSession
     path = str(folder / uuid4().hex if folder else scratch_location(spark))
     with releasing_shuffles(spark):
-        rows.write.options(**options).parquet(path, partitionBy=list(split_by) or None, compression="zstd")
+        rows.write.option("compression", "zstd").options(**options).parquet(path, partitionBy=list(split_by) or None)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +32,15 @@ from fairfunnel.sources.filesystem import Location
 GRAMS_PER_PARTITION = 1_500_000
 
 _BLOCKS = "n_words long, doc_ids array<long>, bounds binary, vocabulary binary, word_ids binary"
-_RUNS = "part long, block long, grams binary, counts binary"
-_COUNTS = "part long, grams binary, counts binary"
-_ANSWERS = "block long, part long, counts binary"
+_RUNS = "part long, block long, grams binary, counts binary, large_counts binary"
+_COUNTS = "part long, grams binary, counts binary, large_counts binary"
+_ANSWERS = "block long, part long, counts binary, large_counts binary"
 
-# A block is a row of megabytes, so Parquet must check its row group's size after every row.
-_SMALL_ROW_GROUPS = {
+_LARGE = 255
+
+# A block is a compressed row of about a megabyte, so Parquet must check its row group's size after every row.
+_BLOCK_FILES = {
+    "compression": "none",
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
@@ -68,7 +72,7 @@ def store_corpus(docs: DataFrame, folder: Location) -> Corpus:
     """Split the texts at white space once, so that every later pass sees the same blocks."""
     ship_package(docs.sparkSession)
     packed = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(_pack, _BLOCKS)
-    blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()), folder, **_SMALL_ROW_GROUPS)
+    blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()), folder, **_BLOCK_FILES)
     return Corpus(blocks, blocks.agg(F.sum("n_words")).first()[0] or 0)
 
 
@@ -81,7 +85,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                 "bounds": [words.bounds.tobytes()],
                 "vocabulary": [words.vocabulary_hashes().tobytes()],
-                "word_ids": [words.ids.tobytes()],
+                # The high bytes of the ids compress far better if they are stored apart from the low ones.
+                "word_ids": [zstandard.compress(words.ids.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
             }
             yield pa.record_batch(block)
 
@@ -90,10 +95,26 @@ def _unpack(rows: pa.RecordBatch | pa.Table, at: int) -> Block:
     def field(name: str, dtype: type) -> np.ndarray:
         return np.frombuffer(rows[name][at].as_py(), dtype)
 
-    words = field("vocabulary", np.uint64)[field("word_ids", np.int32)]
+    id_bytes = np.frombuffer(zstandard.decompress(rows["word_ids"][at].as_py()), np.uint8)
+    words = field("vocabulary", np.uint64)[np.stack(np.split(id_bytes, 4), axis=1).ravel().view(np.int32)]
     return Block(rows["doc_ids"][at].values, field("bounds", np.int64), words)
 
 
+def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """The counts of some runs in one byte each. The few that do not fit follow in a column of their own."""
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": to_binary(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large_counts": to_binary(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _counts_in(runs: pa.Table) -> np.ndarray:
+    counts = from_binary(runs["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(runs["large_counts"], np.int64)[0]
+    return counts
+
+
 def _explode(blocks: DataFrame, grams_of: GramsOf, parts: range, n_parts: int) -> DataFrame:
     """One run per block for each of the given partitions, which are equal ranges of the hash space."""
     width = np.uint64((1 << 63) // n_parts + 1)
@@ -110,7 +131,7 @@ def _explode(blocks: DataFrame, grams_of: GramsOf, parts: range, n_parts: int) -
                     "part": part[bounds[:-1]],
                     "block": pa.repeat(batch["block"][at], len(bounds) - 1),
                     "grams": to_binary(grams, bounds),
-                    "counts": to_binary(counts.astype(np.uint32), bounds),
+                    **_count_columns(counts, bounds),
                 }
                 yield pa.record_batch(columns)
 
@@ -121,13 +142,14 @@ def _count_table(runs: DataFrame, min_count: int) -> DataFrame:
     """One sorted run per partition, with the total of each n-gram that reaches ``min_count``."""
 
     def add_up(group: pa.Table) -> pa.Table:
-        grams, counts = from_binary(group["grams"], np.uint64)[0], from_binary(group["counts"], np.uint32)[0]
+        grams, counts = from_binary(group["grams"], np.uint64)[0], _counts_in(group)
         order = np.argsort(grams, kind="stable")
         grams = grams[order]
         firsts = np.flatnonzero(changes(grams))
-        totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        totals = np.add.reduceat(counts[order], firsts)
         listed = totals >= min_count
-        run = {"grams": [grams[firsts[listed]].tobytes()], "counts": [totals[listed].tobytes()]}
+        bounds = np.array([0, listed.sum()])
+        run = {"grams": to_binary(grams[firsts[listed]], bounds), **_count_columns(totals[listed], bounds)}
         return pa.table({"part": group["part"][:1], **run})
 
     return runs.groupBy("part").applyInArrow(add_up, _COUNTS)
@@ -136,12 +158,12 @@ def _count_table(runs: DataFrame, min_count: int) -> DataFrame:
 def _merge_join(runs: pa.Table, table: pa.Table) -> pa.Table:
     """For each run, the totals of its n-grams in the same order; 0 for those that the table lacks."""
     asked, bounds = from_binary(runs["grams"], np.uint64)
-    grams, counts = from_binary(table["grams"], np.uint64)[0], from_binary(table["counts"], np.int64)[0]
+    grams, counts = from_binary(table["grams"], np.uint64)[0], _counts_in(table)
     found = np.zeros(len(asked), np.int64)
     if len(grams):
         at = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
         found = np.where(grams[at] == asked, counts[at], 0)
-    return pa.table({"block": runs["block"], "part": runs["part"], "counts": to_binary(found, bounds)})
+    return pa.table({"block": runs["block"], "part": runs["part"], **_count_columns(found, bounds)})
 
 
 def join_counts(
@@ -157,11 +179,10 @@ def join_counts(
     """Call ``summarise`` on each block of ``docs`` with how often its n-grams occur in ``counted``.
 
     The counts belong to the distinct values of ``grams_of(block)`` in ascending order. The hash space is
-    covered in several sweeps, each of which frees its shuffle, so that the disk in use stays near the
-    size of the text whatever ``grams_per_word`` is.
+    covered in ``grams_per_word`` sweeps, each of which frees its shuffle, so that no more than about one
+    n-gram per word is on disk at a time.
     """
-    n_sweeps = grams_per_word + 1
-    per_sweep = math.ceil(max(docs.n_words, counted.n_words, 1) * grams_per_word / GRAMS_PER_PARTITION / n_sweeps)
+    n_sweeps, per_sweep = grams_per_word, math.ceil(max(docs.n_words, counted.n_words, 1) / GRAMS_PER_PARTITION)
     # Most n-grams occur once. If a corpus is joined with its own counts, those need not be listed.
     unlisted = int(docs is counted)
 
@@ -175,8 +196,7 @@ def join_counts(
         )
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        counts, _ = from_binary(answers.sort_by("part")["counts"], np.int64)
-        return summarise(_unpack(block, 0), np.maximum(counts, unlisted))
+        return summarise(_unpack(block, 0), np.maximum(_counts_in(answers.sort_by("part")), unlisted))
 
     answers = union_all([sweep(number) for number in range(n_sweeps)])
     return docs.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from fairfunnel.llm.arrays import bounds_of, changes, owners, to_lists
+from fairfunnel.llm.arrays import bounds_of, changes, hash_order, owners, to_lists
 from fairfunnel.llm.gram_counts import Block, join_counts, store_corpus
 from fairfunnel.llm.words import growing_grams, words_left
 from fairfunnel.sources.filesystem import Location
@@ -63,7 +63,7 @@ def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     for n, grams in enumerate(growing_grams(block.words, width), 1):
         np.copyto(shingles, grams, where=length == n)
     starts = np.flatnonzero(left >= length)
-    starts = starts[np.argsort(shingles[starts], kind="stable")]
+    starts = starts[hash_order(shingles[starts])]
     starts = starts[changes(shingles[starts], doc[starts])]
     return shingles[starts], doc[starts]
 

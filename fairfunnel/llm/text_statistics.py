@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fairfunnel.llm.arrays import changes, covered, from_binary, owners
+from fairfunnel.llm.arrays import changes, covered, from_binary, hash_order, owners
 from fairfunnel.llm.words import WHITESPACE, Words, growing_grams, split_words, words_left
 
 REPEAT_WINDOW, SHORT_WORD_BYTES = 5, 3
@@ -62,6 +62,6 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     *_, windows = growing_grams(words.hashes(), REPEAT_WINDOW)
     starts = np.flatnonzero(words_left(words.bounds) >= REPEAT_WINDOW)
     keys = (windows + owners(words.bounds).astype(np.uint64))[starts]
-    order = np.argsort(keys)
+    order = hash_order(keys)
     is_first = np.append(changes(keys[order]), True)
     return covered(starts[order[~(is_first[:-1] & is_first[1:])]], REPEAT_WINDOW, len(windows))
