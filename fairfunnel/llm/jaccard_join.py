@@ -32,7 +32,7 @@ BLOCK_ENTRIES = 256
 # A family is compared in tiles of about this many sets, or of this many differing shingles.
 TILE_SETS, TILE_SHINGLES = 512, 250_000
 
-_FINDINGS = "set_id long, doc_id long, linked_doc_id long, n_links long"
+_FINDINGS = "set_id long, linked_set_id long, n_links long"
 
 
 def similarity_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8, count_links: bool = True) -> DataFrame:
@@ -55,16 +55,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8,
         described = described.withColumn("digest", F.when(F.isnotnull("doc_id"), F.col("digest")))
         sets = checkpoint(_distinct_sets(described), folder)
         findings = checkpoint(_find_links(sets, threshold, count_links, folder), folder)
-        components = connected_components(findings, "doc_id", "linked_doc_id").withColumnRenamed("node", "doc_id")
-        classes = (
-            sets.join(findings.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-            .join(components, "doc_id", "left")
-            .select(
-                "digest",
-                F.coalesce("component", "doc_id").alias("component"),
-                (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
-            )
-        )
+        classes = _classes(sets, findings)
         result = lookup(described.select("doc_id", "size", "digest"), classes, ["digest"]).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
@@ -77,11 +68,11 @@ def similarity_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8,
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one row of each of the ``similarity_classes``, the one with the lowest ``doc_id``.
 
-    Of a repeated row one stays. Rows without words or without an id all stay.
+    Of rows that share an id, at most one stays. Rows without words or without an id all stay.
     """
     classes = similarity_classes(docs, width, similarity, count_links=False).where("n_shingles > 0")
     verdicts = classes.groupBy("doc_id").agg(
-        F.bool_or(F.col("component_id") != F.col("doc_id")).alias("is_copy"), F.count("*").alias("n_rows")
+        F.bool_and(F.col("component_id") != F.col("doc_id")).alias("is_copy"), F.count("*").alias("n_rows")
     )
     judged = attach(wrapped(docs), verdicts.where("is_copy OR n_rows > 1"), ["doc_id"])
     repeated = first_per_key(judged.where("NOT is_copy"), ["doc_id"], [F.desc("doc.text")])
@@ -96,16 +87,26 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
+def _classes(sets: DataFrame, findings: DataFrame) -> DataFrame:
+    """For each set's ``digest``, the lowest document of its ``component`` and the ``n_links`` of each copy."""
+    roots = connected_components(findings, "set_id", "linked_set_id").toDF("set_id", "root")
+    degrees = findings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
+    n_links = (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links")
+    return lookup(rooted.join(degrees, "set_id", "left"), lowest, ["root"]).select("digest", "component", n_links)
+
+
 def _find_links(sets: DataFrame, threshold: Threshold, count_links: bool, folder: Location) -> DataFrame:
-    """Rows whose pairs of ids span every component, and whose ``n_links`` add up to each set's links."""
+    """Rows whose pairs of sets span every component, and whose ``n_links`` add up to each set's links."""
     members = checkpoint(_join_families(sets, threshold, count_links), folder)
     weight = F.greatest(F.count("*") / TILE_SETS, F.sum(F.size("added") + F.size("removed")) / TILE_SHINGLES)
     groups = members.groupBy("family", "in_core").agg(
-        F.ceil(weight).alias("n_tiles"), F.min("doc_id").alias("linked_doc_id"), F.sum("n_copies").alias("n_rows")
+        F.ceil(weight).alias("n_tiles"), F.min("set_id").alias("linked_set_id"), F.sum("n_copies").alias("n_rows")
     )
     placed = attach(members.drop("prefix"), groups, ["family", "in_core"])
     within_cores = placed.where("in_core").select(
-        "set_id", "doc_id", "linked_doc_id", (F.col("n_rows") - F.col("n_copies")).alias("n_links")
+        "set_id", "linked_set_id", (F.col("n_rows") - F.col("n_copies")).alias("n_links")
     )
     tiles = checkpoint(_tiles(placed, sets), folder)
     pairs = _tile_pairs(tiles, _candidate_families(members, threshold))
@@ -159,7 +160,6 @@ def _join_families(sets: DataFrame, threshold: Threshold, count_links: bool) ->
     least_overlap = F.ceil(size * threshold.numerator / threshold.denominator)
     return _followers(sets, threshold).select(
         "set_id",
-        "doc_id",
         "n_copies",
         "size",
         "family",
@@ -204,7 +204,7 @@ def _candidate_families(members: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows of bounded size, each with some members of a family and its anchor."""
-    member = F.struct("set_id", "doc_id", "n_copies", "size", "added", "removed")
+    member = F.struct("set_id", "n_copies", "size", "added", "removed")
     number = F.pmod(F.xxhash64("set_id"), "n_tiles").alias("number")
     tiles = placed.groupBy("family", "in_core", number).agg(F.collect_list(member).alias("members"))
     return lookup(tiles, _anchors(sets), ["family"], "inner").select(
@@ -231,7 +231,7 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator
             _links_between(Tile.of(one), Tile.of(other), same.as_py(), threshold)
             for one, other, same in zip(*batch.columns, strict=True)
         ]
-        yield pa.record_batch(list(np.hstack(found)), ["set_id", "doc_id", "linked_doc_id", "n_links"])
+        yield pa.record_batch(list(np.hstack(found)), ["set_id", "linked_set_id", "n_links"])
 
 
 def _links_between(one: Tile, other: Tile, same: bool, threshold: Threshold) -> np.ndarray:
@@ -239,8 +239,5 @@ def _links_between(one: Tile, other: Tile, same: bool, threshold: Threshold) ->
     if same:
         linked = np.triu(linked, 1)
     n_links = np.concatenate([linked @ other.n_copies, one.n_copies @ linked])
-    doc_ids = np.concatenate([one.doc_ids, other.doc_ids])
-    findings = np.stack(
-        [np.concatenate([one.set_ids, other.set_ids]), doc_ids, doc_ids[spanning_labels(linked)], n_links]
-    )
-    return findings[:, n_links > 0]
+    set_ids = np.concatenate([one.set_ids, other.set_ids])
+    return np.stack([set_ids, set_ids[spanning_labels(linked)], n_links])[:, n_links > 0]

@@ -16,7 +16,6 @@ class Tile:
 
     anchor: np.ndarray
     set_ids: np.ndarray
-    doc_ids: np.ndarray
     n_copies: np.ndarray
     sizes: np.ndarray
     rows: np.ndarray
@@ -30,7 +29,7 @@ class Tile:
         removed, removed_bounds = from_lists(members.field("removed"))
         return cls(
             row["anchor"].values.to_numpy(),
-            *(members.field(name).to_numpy() for name in ("set_id", "doc_id", "n_copies", "size")),
+            *(members.field(name).to_numpy() for name in ("set_id", "n_copies", "size")),
             rows=np.concatenate([owners(added_bounds), owners(removed_bounds)]),
             elements=np.concatenate([added, removed]),
             signs=np.repeat([1, -1], [len(added), len(removed)]),

@@ -16,17 +16,18 @@ def brute_force(rows, width, similarity):
     """Each row's id, set size, component and number of links."""
     texts = [words_of(ascii_lower(text)) for _, text in rows]
     sets = [set(map(hash, windows(words, min(width, len(words))))) if words else set() for words in texts]
-    n_links, members = [0] * len(rows), {doc_id: {doc_id} for doc_id, _ in rows}
+    n_links, members = [0] * len(rows), {at: {at} for at in range(len(rows))}
     least = Fraction(str(similarity))
     for one, other in combinations([at for at, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[at]], 2):
         overlap = len(sets[one] & sets[other])
         if overlap and overlap >= least * (len(sets[one]) + len(sets[other]) - overlap):
             n_links[one] += 1
             n_links[other] += 1
-            united = members[rows[one][0]] | members[rows[other][0]]
+            united = members[one] | members[other]
             members.update(dict.fromkeys(united, united))
+    lowest = [min(rows[member][0] for member in members[at]) for at in range(len(rows))]
     return [
-        {"doc_id": doc_id, "n_shingles": len(sets[at]), "component_id": min(members[doc_id]), "n_links": n_links[at]}
+        {"doc_id": doc_id, "n_shingles": len(sets[at]), "component_id": lowest[at], "n_links": n_links[at]}
         for at, (doc_id, _) in enumerate(rows)
     ]
 
