@@ -29,12 +29,12 @@ def parse_if(text: ColumnOrName, pattern: str, data_type: str) -> Column:
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """Parse text that is exactly one valid JSON value; anything else becomes null.
 
-    Spark keeps the readable part of a cut-off document and ignores trailing text. Wrapping the
-    value exposes both, since the member that follows it is then never reached.
+    Spark keeps the readable part of a cut-off document and ignores trailing text. So the text is first
+    parsed as a list with its own digest after it, which it cannot forge: only one whole value puts that second.
     """
-    wrapped = F.concat(F.lit('{"value":'), as_column(text), F.lit(',"reached_end":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, reached_end boolean", _STRICT_JSON)
-    return F.get(F.transform(F.array(parsed), lambda it: F.when(it.reached_end, it.value)), 0)
+    seal = F.md5(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.from_json(F.when(F.get(listed, 1) == seal, as_column(text)), data_type, _STRICT_JSON)
 
 
 def zip5(text: ColumnOrName) -> Column:

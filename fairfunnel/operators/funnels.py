@@ -152,15 +152,12 @@ def daily_counts(events: DataFrame) -> DataFrame:
         .groupBy(utc_day("event_time").alias("day"))
         .agg(F.count("*").alias("n_events"))
     )
-    # One entry per calendar day, so the map stays small however many events there are.
-    calendar = counts.agg(
-        F.sequence(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).alias("days"),
-        F.map_from_entries(F.collect_list(F.struct("day", "n_events"))).alias("counts"),
-    )
-    day = F.date_from_unix_date("day")
-    n_events = F.coalesce(F.try_element_at("counts", day), F.lit(0))
-    every_day = calendar.select(F.explode("days").alias("day"), "counts")
-    return every_day.select(day.alias("day"), n_events.alias("n_events"))
+    # The window sees one row per calendar day, however many events there are.
+    number = F.unix_date("day")
+    until = F.coalesce(F.lead(number).over(Window.orderBy("day")) - 1, number)
+    filled = counts.withColumn("until", until).withColumn("number", F.explode(F.sequence(number, "until")))
+    n_events = F.when(F.col("number") == number, F.col("n_events")).otherwise(0)
+    return filled.select(F.date_from_unix_date("number").alias("day"), n_events.alias("n_events"))
 
 
 def category_revenue(facts: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ LATENESS = timedelta(minutes=10)
 NEAR_DUPLICATE_SECONDS = 1
 DEBOUNCE_SECONDS = 2
 
+# A stream works off a backlog in batches of about this much input.
+MAX_BATCH_BYTES = 256 << 30
+
 # The event types that the warehouse accepts.
 EVENT_TYPES = ("view", "cart", "remove_from_cart", "purchase")
 

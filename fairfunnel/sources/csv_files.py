@@ -8,6 +8,9 @@ from fairfunnel.plans.skew import lookup
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
 
+# Session setting: "true" if values in input files may hold line breaks, "false" if none does.
+MULTI_LINE = "spark.fairfunnel.csvMultiLine"
+
 # Values may hold line breaks, which makes a file unsplittable, so files are kept small instead.
 _ROWS_PER_FILE = 1_000_000
 _DIALECT = {
@@ -27,8 +30,23 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path, lineSep="\n")
-    reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True)
-    return reader.csv(path, schema=rows.schema, lineSep="\n")
+    return read_written_csv(rows.sparkSession, [path], rows.schema)
+
+
+def read_written_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(paths, schema=schema, lineSep="\n")
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a value may hold a line break. Only files in which none does can be read in parallel splits.
+
+    The session setting decides. If it is unset, a parallel scan looks for a line that leaves a quote open.
+    """
+    if stated := spark.conf.get(MULTI_LINE, None):
+        return stated.lower() == "true"
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path, recursiveFileLookup=True).where(n_quotes % 2 == 1).count() > 0
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -44,7 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     A value that does not fit its type becomes null, and so does a column that the files lack. A
     file with a different header is an error rather than being misread.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    text = spark.read.options(**_DIALECT, multiLine=_spans_lines(spark, path), enforceSchema=False).csv(path)
     present = {name: F.col(name) for name in text.columns}
     return text.select(*(_typed(present.get(field.name, F.lit(None)), field) for field in schema))
 
@@ -56,7 +74,7 @@ def read_mixed_csv(spark: SparkSession, path: str, schema: StructType, key: str)
     that names the numeric ``key`` column and nothing undeclared, and joined to the file's rows.
     """
     places = [f"field_{place}" for place in range(len(schema))]
-    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    reader = spark.read.options(**_DIALECT, multiLine=_spans_lines(spark, path), recursiveFileLookup=True)
     rows = reader.csv(path, ", ".join(f"{place} string" for place in places), header=False).select(
         F.col("_metadata.file_path").alias("file"), F.array(*places).alias("fields")
     )

@@ -7,11 +7,14 @@ that is called ``export=`` and its name, as :func:`land_lines` writes it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from fairfunnel.functions import ColumnOrName
 from fairfunnel.functions.arithmetic import whole_quotient
 from fairfunnel.functions.formats import INTEGER, matches, parse_if
+from fairfunnel.policy import MAX_BATCH_BYTES
 from fairfunnel.schemas import EVENT, EVENT_COLUMNS
 from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import materialize
@@ -62,25 +65,36 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.trim("line") != ""))
 
 
+def _fields(line: ColumnOrName) -> Column:
+    return F.inline(F.array(F.from_csv(line, _FIELDS, _DIALECT)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn ``file_name, line_no, line`` into typed events, skipping headers and blank lines."""
-    fields = F.inline(F.array(F.from_csv("line", _FIELDS, _DIALECT)))
-    split = _data_lines(lines).select("file_name", "line_no", fields)
+    split = _data_lines(lines).select("file_name", "line_no", _fields("line"))
     return split.select("file_name", "line_no", *_typed_fields())
 
 
+def _line() -> Column:
+    """Only a line feed ends a line. A carriage return belongs to the text unless it comes right before one."""
+    return F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+
+
+def _parse_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    # With a delimiter that no line holds and without quoting, the CSV reader only drops each file's header.
+    whole_lines = reader.options(header=True, lineSep="\n", sep="\uffff\ufffe", quote="", recursiveFileLookup=True)
+    lines = whole_lines.csv(folder, "value string").where(F.trim(_line()) != "")
+    return lines.select(_export_name().alias("file_name"), _fields(_line())).select("file_name", *_typed_fields())
+
+
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The typed events of every export under a folder, each with its ``file_name``."""
-    reader = spark.read.options(**_DIALECT, header=True, recursiveFileLookup=True)
-    fields = reader.csv(folder, _FIELDS)
-    return fields.select(_export_name().alias("file_name"), *_typed_fields())
+    return _parse_files(spark.read, folder)
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_exports`, as a stream that picks up each new file once."""
-    reader = spark.readStream.options(**_DIALECT, header=True, recursiveFileLookup=True)
-    fields = reader.csv(folder, _FIELDS)
-    return fields.select(_export_name().alias("file_name"), *_typed_fields())
+    return _parse_files(spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +104,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     split = ["_path", "_split"]
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
             _export_name().alias("file_name"),
-            F.col("value").alias("line"),
+            _line().alias("line"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_row"),

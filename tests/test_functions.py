@@ -92,6 +92,7 @@ def test_geography_is_recognised_in_any_case_but_not_by_a_shared_beginning(spark
 
 def test_only_one_complete_json_value_parses(spark):
     cases = {' {"a": 1} ': 1} | dict.fromkeys([None, "", '{"a": 1', '{"a": 1} x', "{'a': 1}", '{"a": 1}{"a": 2}'])
+    cases |= dict.fromkeys(['{"a": 1},"x":1', '{"a": 1},"x"]', '{"a": 1},"reached_end":true}'])
     assert_maps(spark, formats.parse_json("x", "struct<a: int>")["a"], "string", cases)
 
 
