@@ -25,7 +25,7 @@ from fairfunnel.operators.rules import Catalogue
 from fairfunnel.schemas import RULE
 from fairfunnel.session import build_session
 from fairfunnel.sources.csv_files import read_csv
-from fairfunnel.sources.store import Store
+from fairfunnel.sources.store import SUPERSEDED, Store
 
 _MODULES = (
     acquisition,
@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # Jobs that guard a release or a load, and the result rows that make them fail.
 GATES = {
     "model_deployment_gate": "blocked",
+    "fairness_ledger_gate": "blocked",
     "screen_geo_features": "model_blocked",
     "rule_catalogue_gate": "NOT passed",
     "warehouse_integrity": "NOT passed",
@@ -79,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--size", type=int, help="number of events to sample")
         if "rules" in accepted:
             command.add_argument("--rules", help=f"CSV file with the columns {', '.join(RULE.names)}")
-        if name in ("model_deployment_gate", "screen_geo_features"):
+        if "weights" in accepted:
+            command.add_argument("--weights", help="Parquet table of saved terms; default model_weights in --data")
+        if name in ("model_deployment_gate", "fairness_ledger_gate", "screen_geo_features"):
             command.add_argument("--model", type=int, help="fail only if this model version is not cleared")
     return parser
 
@@ -108,13 +111,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except FileNotFoundError as missing_input:
         parser.error(str(missing_input))
     if out_dir and "out_dir" not in accepted:
-        with Store(spark, out_dir).commit(name) as commit:
-            result = commit.write(name, result)
+        result = Store(spark, out_dir).publish(name, result)
     result.show(truncate=40)
-    if out_dir and (commits := Store(spark, out_dir).commits):
-        print(f"Latest outputs: {commits[-1].location}")
-        for subject, note in commits[-1].notes.items():
-            print(f"{subject}: {note}")
+    if out_dir:
+        store = Store(spark, out_dir)
+        print(f"Tables in {store.root}: {', '.join(store.tables())}")
+        if (store.root / SUPERSEDED).names():
+            print(f"Outputs of earlier runs can be deleted: {store.root / SUPERSEDED}")
     if name in GATES and _gate_fails(name, result, given.get("model")):
         print(f"{name} failed")
         return GATE_FAILED

@@ -35,17 +35,17 @@ def export_events_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     event times to whole seconds and turns empty text into null. Everything else survives.
     """
     with Store(spark, out_dir).commit("export") as commit:
-        return commit.write_csv("ecommerce_events", Inputs(spark, data_dir).events.select(*EVENT_COLUMNS))
+        commit.write_csv("ecommerce_events", Inputs(spark, data_dir).events.select(*EVENT_COLUMNS))
+    return commit.store.read("ecommerce_events.csv")
 
 
-def _write_feed(commit: Commit, responses: DataFrame, feed: str) -> DataFrame:
-    """Write a feed's records and its skipped responses, and return the records as read back."""
-    written, _ = concurrently(
+def _write_feed(commit: Commit, responses: DataFrame, feed: str) -> None:
+    """Write a feed's records and its skipped responses."""
+    concurrently(
         responses.sparkSession,
         lambda: commit.write_csv(feed, feeds.FLATTENERS[feed](responses)),
         lambda: commit.write_csv(f"skipped_{feed}", feeds.skipped_responses(responses, feed)),
     )
-    return written
 
 
 def _flatten(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str) -> DataFrame:
@@ -136,12 +136,11 @@ def acquisition_run(
     """
     inputs = Inputs(spark, data_dir)
 
-    def write_events(commit: Commit) -> DataFrame:
+    def write_events(commit: Commit) -> None:
         events = _downloaded_events(inputs)
         sample = commit.write_csv("ecommerce_events", sample_exactly(events, events.count(), size, seed))
         areas = inputs.areas.select("zip", "pct_minority")
         commit.write_csv("user_location", assign_areas(distinct_users(sample), areas, seed))
-        return sample
 
     with Store(spark, out_dir).commit("acquisition") as commit:
         outputs = {
@@ -149,5 +148,5 @@ def acquisition_run(
             "zip_reference": partial(commit.write_csv, "zip_reference", inputs.areas),
             **{feed: partial(_write_feed, commit, inputs.responses, feed) for feed in feeds.FLATTENERS},
         }
-        written = concurrently(spark, *outputs.values())
-    return count_tables(dict(zip(outputs, written, strict=True))).toDF("output_name", "n_rows")
+        concurrently(spark, *outputs.values())
+    return count_tables({name: commit.store.read(f"{name}.csv") for name in outputs}).toDF("output_name", "n_rows")

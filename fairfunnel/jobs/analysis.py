@@ -212,4 +212,4 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         metrics = _metrics_document(records(segments), records(profile))
         commit.write_text("metrics.json", json.dumps(metrics, indent=1))
         commit.write_text("summary.md", reports.analysis_summary(metrics))
-    return segments
+    return commit.store.read("segments")

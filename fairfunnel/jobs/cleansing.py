@@ -14,7 +14,7 @@ from fairfunnel.plans.layout import cluster_by_day, rows_per_day
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.inputs import Inputs
-from fairfunnel.sources.scratch import materialize
+from fairfunnel.sources.scratch import materialize, scratch_folder
 from fairfunnel.sources.store import Store
 
 HISTORY = "cleansed_events"
@@ -81,7 +81,8 @@ def quarantine_events(
     inputs = Inputs(spark, data_dir)
     screened = cleansing.screen_events(inputs.events, as_of, inputs.catalogue)
     with Store(spark, out_dir).commit("quarantine") as commit:
-        accepted, rejected = commit.sift(screened, cleansing.ACCEPTED, cleansing.REJECTED)
+        commit.sift(screened, cleansing.ACCEPTED, cleansing.REJECTED)
+    accepted, rejected = map(commit.store.read, (cleansing.ACCEPTED, cleansing.REJECTED))
     return cleansing.with_status(accepted, rejected).select(*ACTION_COLUMNS, "price", "status", "reasons")
 
 
@@ -112,16 +113,16 @@ def cleansed_history_backfill(
     inputs = Inputs(spark, data_dir)
     events, catalogue = inputs.events, inputs.catalogue
     screened, is_clean = cleansing.screen_events(events, as_of, catalogue), F.col("reasons") == ""
-    with Store(spark, out_dir).commit("cleansed-history") as commit:
+    with scratch_folder(spark) as work, Store(spark, out_dir).commit("cleansed-history") as commit:
         distinct, quarantined = concurrently(
             spark,
-            lambda: materialize(in_event_terms(first_deliveries(in_fact_terms(screened.where(is_clean))))),
+            lambda: materialize(in_event_terms(first_deliveries(in_fact_terms(screened.where(is_clean)))), into=work),
             lambda: commit.write(cleansing.REJECTED, screened.where(~is_clean).hint("rebalance")),
         )
         described = cleansing.attach_catalogue(duplicates.debounce(distinct, ties=["user_session"]), catalogue)
         cleansed = described.select(*ACTION_COLUMNS, "price", "brand", "category_code")
         clustered = cluster_by_day(cleansed, "event_time", ACTION_COLUMNS, rows_per_day(distinct, "event_time"))
-        history = commit.write(HISTORY, clustered, by_day="event_time")
+        history = commit.write(HISTORY, clustered)
         require_none(remaining_defects(history, catalogue, as_of))
         n_raw, n_quarantined, n_distinct, n_kept = concurrently(
             spark, events.count, quarantined.count, distinct.count, history.count
@@ -133,4 +134,4 @@ def cleansed_history_backfill(
         ]
         report = literal_frame(spark, stages, "stage string, n_removed bigint, n_left bigint")
         commit.write("stages", report.coalesce(1))
-    return history
+    return commit.store.read(HISTORY)

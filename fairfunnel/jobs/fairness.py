@@ -1,30 +1,33 @@
 """Audit whether shoppers in high-minority areas see dearer products or convert less often."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel import reports
-from fairfunnel.functions.clock import instant, quarter_start, to_utc
+from fairfunnel.functions.clock import instant, quarter_start, to_utc, utc_day
 from fairfunnel.functions.conversion import COHORT_COUNTS
 from fairfunnel.operators import assessment, dimensions, exposure, fairness, geography, inference
 from fairfunnel.operators.assessment import MODEL_QUARTER
 from fairfunnel.operators.facts import FACT_KEY, distinct_facts, with_demographics
 from fairfunnel.operators.fairness import MODEL_WEEK
 from fairfunnel.operators.funnels import address_funnels
+from fairfunnel.operators.governance import JOIN_DEMOGRAPHIC
 from fairfunnel.operators.provenance import served_once
-from fairfunnel.plans.frames import concurrently, records
+from fairfunnel.plans.frames import concurrently, records, union_all
 from fairfunnel.plans.ranking import with_surrogate_key
 from fairfunnel.policy import AS_OF, SEED
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import APPEND, Commit, Store
-from fairfunnel.warehouse.audit_trail import record_demographic_join
+from fairfunnel.sources.store import APPEND, Store
+from fairfunnel.warehouse.audit_trail import record_access
 
 LEDGER = "fairness_metric"
 SCORECARD = "fairness_scorecard"
+_ENTRY = ("metric_id", *MODEL_WEEK, "metric_type", "metric_value", "threshold", "evaluated_at")
 
 
 def disparate_impact_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +149,7 @@ def event_with_demographics(
     census = dimensions.census_profile(_census_counts(inputs))
     facts = distinct_facts(inputs.events, as_of).select(*FACT_KEY, "user_id", "price_at_event")
     with Store(spark, out_dir).commit("demographic-view") as commit:
-        record_demographic_join(commit, "v_event_with_demographics", "audit query")
+        record_access(commit, JOIN_DEMOGRAPHIC, "v_event_with_demographics", "audit query")
     return with_demographics(facts, dimensions.current_homes(inputs.account_changes), census)
 
 
@@ -158,16 +161,23 @@ def _weekly_impact(inputs: Inputs, as_of: datetime) -> DataFrame:
     return fairness.weekly_model_impact(_recommended_facts(inputs, as_of))
 
 
-def _append_entries(commit: Commit, ledger: str, entries: DataFrame, as_of: datetime) -> None:
-    """Append judged metrics to a ledger, an alert for each that failed, and the audit entry."""
-    keyed = with_surrogate_key(entries, "metric_id", [*MODEL_WEEK, "metric_type"], commit.number)
-    written, _ = concurrently(
-        entries.sparkSession,
-        lambda: commit.write(ledger, keyed.withColumn("evaluated_at", instant(as_of)), APPEND),
-        lambda: record_demographic_join(commit, "user_location", f"evaluation of {ledger}"),
-    )
-    alert = ("metric_id", *MODEL_WEEK, "metric_type", "metric_value", "threshold", "evaluated_at")
-    commit.write(f"{ledger}_alerts", written.where(~F.col("passed")).select(*alert), APPEND)
+def _record_once(store: Store, ledger: str, evaluate: Callable[[], DataFrame], as_of: datetime) -> DataFrame:
+    """Append a night's judged metrics to a ledger unless it has them, and return them as recorded.
+
+    An alert for each metric that failed, and the audit entry, are part of the same commit.
+    """
+    night, nights = to_utc(as_of).date(), store.notes.get(f"{ledger}_nights", [])
+    if str(night) not in nights:
+        with store.commit(f"{ledger}-{night}") as commit:
+            keyed = with_surrogate_key(evaluate(), "metric_id", [*MODEL_WEEK, "metric_type"], commit.number)
+            written, _ = concurrently(
+                store.spark,
+                lambda: commit.write(ledger, keyed.withColumn("evaluated_at", instant(as_of)), APPEND),
+                lambda: record_access(commit, JOIN_DEMOGRAPHIC, "user_location", f"evaluation of {ledger}"),
+            )
+            commit.write(f"{ledger}_alerts", written.where(~F.col("passed")).select(*_ENTRY), APPEND)
+            commit.notes[f"{ledger}_nights"] = [*nights, str(night)]
+    return store.read(ledger).where(utc_day("evaluated_at") == night)
 
 
 def nightly_fairness_ledger(
@@ -177,12 +187,22 @@ def nightly_fairness_ledger(
 
     Each UTC date of ``as_of`` is evaluated once. Running it again returns the recorded rows.
     """
-    store, night = Store(spark, out_dir), f"{LEDGER}-{to_utc(as_of).date()}"
-    if not store.find(night):
-        metrics = _weekly_impact(Inputs(spark, data_dir), as_of)
-        with store.commit(night) as commit:
-            _append_entries(commit, LEDGER, assessment.ledger_entries(metrics, assessment.DISPARATE_IMPACT), as_of)
-    return store.find(night).read(LEDGER).select(*MODEL_WEEK, *COHORT_COUNTS, "metric_value", "passed")
+
+    def evaluate() -> DataFrame:
+        defined = _weekly_impact(Inputs(spark, data_dir), as_of).where(F.isnotnull("metric_value"))
+        return assessment.ledger_entries(defined, assessment.DISPARATE_IMPACT)
+
+    recorded = _record_once(Store(spark, out_dir), LEDGER, evaluate, as_of)
+    return recorded.select(*MODEL_WEEK, *COHORT_COUNTS, "metric_value", "passed")
+
+
+def _record_scorecard(store: Store, inputs: Inputs, as_of: datetime) -> DataFrame:
+    def evaluate() -> DataFrame:
+        facts = materialize(_recommended_facts(inputs, as_of))
+        purchases = assessment.purchase_facts(inputs.events, inputs.locations, as_of)
+        return assessment.scorecard(facts, purchases, inputs.recommendations)
+
+    return _record_once(store, SCORECARD, evaluate, as_of)
 
 
 def fairness_scorecard(
@@ -191,16 +211,30 @@ def fairness_scorecard(
     """Record conversion, price divergence, price ratio and opportunity per model version and week.
 
     Each metric is judged against its own threshold, and each UTC date of ``as_of`` is evaluated once.
+    Undefined metrics are recorded as such, but not returned.
     """
-    store, night = Store(spark, out_dir), f"{SCORECARD}-{to_utc(as_of).date()}"
-    if not store.find(night):
-        inputs = Inputs(spark, data_dir)
-        facts = materialize(_recommended_facts(inputs, as_of))
-        purchases = assessment.purchase_facts(inputs.events, inputs.locations, as_of)
-        entries = assessment.scorecard(facts, purchases, inputs.recommendations)
-        with store.commit(night) as commit:
-            _append_entries(commit, SCORECARD, entries, as_of)
-    return store.find(night).read(SCORECARD).drop("metric_id", "evaluated_at")
+    recorded = _record_scorecard(Store(spark, out_dir), Inputs(spark, data_dir), as_of)
+    return recorded.where(F.isnotnull("metric_value")).drop("metric_id", "evaluated_at")
+
+
+def fairness_ledger_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Block model versions for any failed or missing metric in the stored ledgers, and name the causes.
+
+    If the data folder has events, the night's scorecard is recorded first. The decision itself needs only the
+    ledgers and ``model_versions``; of several evaluations of a metric the latest counts. ``gate_causes`` lists
+    each value and threshold that blocks. On the command line a blocked model makes the job fail.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    if inputs.has("ecommerce_events") or not (store.has(SCORECARD) or store.has(LEDGER)):
+        _record_scorecard(store, inputs, as_of)
+    ledger = union_all(store.read(table).select(*_ENTRY, "passed") for table in (SCORECARD, LEDGER) if store.has(table))
+    evidence = assessment.gate_evidence(ledger, inputs.models, as_of)
+    with store.commit("ledger-gate") as commit:
+        causes = evidence.where("passed IS NOT TRUE").drop("passed")
+        commit.write_all(gate_decisions=assessment.gate_decisions(evidence), gate_causes=causes)
+    return store.read("gate_decisions")
 
 
 def model_deployment_gate(
@@ -248,6 +282,12 @@ def quarterly_bias_audit(
         )
         summary = commit.write("assessment", assessment.audit_summary(inputs.models, evidence))
         registered = summary.where(F.isnotnull("version_string")).orderBy(*MODEL_QUARTER)
-        commit.write_text("audit.md", reports.audit_report(records(registered)))
-        record_demographic_join(commit, "user_location", "quarterly bias audit")
-    return summary
+        unregistered = (
+            summary.where(F.isnull("version_string"))
+            .groupBy("quarter_start")
+            .agg(F.count("*").alias("n_models"), F.sum("n_recommendations").alias("n_recommendations"))
+            .orderBy("quarter_start")
+        )
+        commit.write_text("audit.md", reports.audit_report(records(registered), records(unregistered)))
+        record_access(commit, JOIN_DEMOGRAPHIC, "user_location", "quarterly bias audit")
+    return commit.store.read("assessment")

@@ -11,9 +11,9 @@ from fairfunnel.plans.frames import concurrently, literal_frame
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Commit, Store
+from fairfunnel.warehouse import migration, privacy
 from fairfunnel.warehouse.consent_table import CONSENTS, load_consents
-
-SUBJECT_RECORDS = "subject_records"
+from fairfunnel.warehouse.provenance_tables import RECOMMENDATIONS, load_logs
 
 # The consent and audit logs are immutable evidence and are never erased from.
 ERASABLE_TABLES = ("ecommerce_events", "user_location", "account_changes", "recommendation_log", "feature_log")
@@ -78,16 +78,17 @@ def audit_weekly_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish copies of all tables with user data, without the users who asked to be erased.
 
-    The copies are published together, and only once none of them holds a row of an erased user and
-    every other row is accounted for. The inputs, and so the requests, are left as they are: a
-    stopped run can simply be repeated, and retiring the originals is up to their owner.
+    The copies are restricted. They are published together, and only once none of them holds a row of an
+    erased user and every other row is accounted for. The inputs, and so the requests, are left as they
+    are: a stopped run can simply be repeated, and retiring the originals is up to their owner. If copies
+    that an earlier run left in the folder hold erased users, the job fails until those are deleted too.
     """
     inputs = Inputs(spark, data_dir)
-    subjects = governance.Subjects(inputs.account_changes, "erase_request", inputs.recommendations)
+    subjects = governance.Subjects(inputs.account_changes, governance.ERASE_REQUEST, inputs.recommendations)
 
     def erase(commit: Commit, name: str) -> tuple:
         original = inputs[name]
-        copy = commit.write(name, subjects.erased_from(original))
+        copy = commit.write(name, subjects.erased_from(original), restricted=True)
         (n_before, n_erased), (n_after, n_missed) = subjects.tally(original), subjects.tally(copy)
         if n_missed or n_before != n_erased + n_after:
             raise RuntimeError(f"erasure from {name} left {n_after} of {n_before} rows, {n_missed} of them wrongly")
@@ -95,6 +96,7 @@ def erase_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     with Store(spark, out_dir).commit("erasure") as commit:
         counts = concurrently(spark, *(partial(erase, commit, name) for name in ERASABLE_TABLES))
+    privacy.require_no_leftovers(commit.store, ERASABLE_TABLES, subjects)
     return literal_frame(spark, counts, "table_name string, n_before bigint, n_erased bigint, n_after bigint")
 
 
@@ -105,15 +107,36 @@ def subject_access_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     that :func:`subject_records` hands out one person's data without reading everyone else's.
     """
     inputs = Inputs(spark, data_dir)
-    subjects = governance.Subjects(inputs.account_changes, "access_request", inputs.recommendations)
-    held = subjects.records({name: inputs[name] for name in DISCLOSED_TABLES})
-    by_user = held.hint("rebalance", "user_id").sortWithinPartitions("user_id", "table_name")
+    subjects = governance.Subjects(inputs.account_changes, governance.ACCESS_REQUEST, inputs.recommendations)
     with Store(spark, out_dir).commit("subject-access") as commit:
-        exported = commit.write(SUBJECT_RECORDS, by_user, restricted=True)
+        privacy.write_subject_records(commit, subjects.records({name: inputs[name] for name in DISCLOSED_TABLES}))
+    exported = commit.store.read(privacy.SUBJECT_RECORDS)
     counts = (F.count_if(F.col("table_name") == name).alias(count) for name, count in DISCLOSED_TABLES.items())
     return subjects.requests.join(exported.groupBy("user_id").agg(*counts), "user_id")
 
 
+def warehouse_privacy_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Serve the access requests and then the erasure requests on the warehouse itself.
+
+    A folder that lacks the warehouse, its recommendations or its consents gets them first. Shared sessions
+    are restated from the facts that remain, and recommendations whose session vanishes are set aside. Nothing
+    is published if a foreign key dangles or a row of an erased user remains. If copies that an earlier run
+    wrote still hold such rows, the job fails until they are deleted. Returns one row per user.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    if not migration.is_migrated(store):
+        with store.commit("migration") as commit:
+            migration.migrate(commit, inputs, inputs.events, inputs.account_changes, as_of)
+    if not store.has(RECOMMENDATIONS):
+        load_logs(inputs, store, as_of)
+    if not store.has(CONSENTS):
+        load_consents(store, inputs.consents)
+    privacy.serve_requests(store, inputs.account_changes, as_of)
+    return privacy.outcomes(store)
+
+
 def subject_records(spark: SparkSession, out_dir: str, user_id: int) -> DataFrame:
     """The part of a published access export that is to be handed to one user."""
-    return Store(spark, out_dir).read(SUBJECT_RECORDS).where(F.col("user_id") == user_id)
+    return Store(spark, out_dir).read(privacy.SUBJECT_RECORDS).where(F.col("user_id") == user_id)

@@ -15,20 +15,9 @@ def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime =
     """Test every key, foreign key and check of the model on the tables that a warehouse holds.
 
     Loads validate their own rows; this finds what has drifted between tables that load separately,
-    such as recommendations in a session that never produced a valid event.
+    such as recommendations that were loaded before the warehouse was migrated from other input.
     """
     store = Store(spark, data_dir)
     counts = count_offenders(model.offenders({table: store.read(table) for table in store.tables()}, as_of))
     rows = [(name, n_offenders, n_offenders == 0) for name, n_offenders in counts.items()]
     return literal_frame(spark, rows, "constraint_name string, n_offenders bigint, passed boolean")
-
-
-def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the tables that grew batch by batch, and list the folders that are no longer read.
-
-    Nothing is deleted: when to remove those folders is for their owner's retention policy.
-    """
-    store = Store(spark, data_dir)
-    for table in store.tables():
-        store.compact(table)
-    return literal_frame(spark, [(folder,) for folder in store.superseded_folders()], "superseded_folder string")

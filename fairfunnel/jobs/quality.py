@@ -1,6 +1,7 @@
 """Measure the quality of the raw inputs and keep track of what is wrong with them."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,18 +13,18 @@ from fairfunnel.functions.clock import instant, to_utc, utc_day
 from fairfunnel.functions.formats import EMAIL, ZIP5, is_banned_feature, matches
 from fairfunnel.functions.validation import all_present
 from fairfunnel.operators import duplicates, enrichment, quality
-from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key
+from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables
 from fairfunnel.operators.dimensions import current_profiles
 from fairfunnel.operators.funnels import duplicate_inflation
 from fairfunnel.operators.identity import linked_users
-from fairfunnel.operators.rules import Catalogue, Rule, ledger_updates
+from fairfunnel.operators.rules import Catalogue, Rule
 from fairfunnel.plans.frames import concurrently, records, union_all
 from fairfunnel.policy import AS_OF, CLOCK_TOLERANCE, EVENT_TYPES, MAX_RANK
-from fairfunnel.schemas import ACTION_COLUMNS
+from fairfunnel.schemas import ACTION_COLUMNS, TABLES
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Commit, Store
+from fairfunnel.warehouse.violation_ledger import record_runs
 
-VIOLATIONS = "dq_violation"
 LEDGER_RUNS, LEDGER_INTERVAL = 4, timedelta(weeks=2)
 
 # The warehouse's keys, in terms of the raw columns that will fill them.
@@ -52,6 +53,9 @@ ACCOUNT_RULES = (
     Rule("zip5_format", "Validity", "Medium", rf"zip NOT RLIKE r'\A{ZIP5}\z'"),
 )
 
+# The column that says from when on a quality run sees a row. Other tables are always seen whole.
+SEEN_FROM = {"ecommerce_events": "received_at", "account_changes": "received_at", "recommendation_log": "rec_timestamp"}
+
 
 def raw_checks(as_of: datetime) -> list[Checks]:
     """The warehouse's CHECK and NOT NULL constraints, in terms of the raw columns."""
@@ -87,6 +91,38 @@ def event_rules(as_of: datetime) -> list[Rule]:
     ]
 
 
+def ledger_rules() -> list[Rule]:
+    """The standard rules for events and recommendations. ``run_at`` is the time of the run that tests them."""
+    event_key = (
+        "array_join(array(string(unix_micros(event_time)), user_session, string(product_id), event_type), '|', '')"
+    )
+    unknown_user = (
+        "user_id IS NOT NULL AND NOT EXISTS "
+        "(SELECT * FROM (SELECT DISTINCT user_id AS known FROM account_changes) WHERE known = user_id)"
+    )
+    unknown_session = (
+        "session_uuid IS NOT NULL AND NOT EXISTS (SELECT * FROM "
+        "(SELECT DISTINCT lower(user_session) AS known FROM ecommerce_events) WHERE known = lower(session_uuid))"
+    )
+    on_events = [
+        *(rule for rule in event_rules(AS_OF) if rule.name != "future_time"),
+        Rule("future_time", "Timeliness", "Medium", "event_time > run_at"),
+        Rule("unknown_user", "Consistency", "Medium", unknown_user),
+    ]
+    on_recommendations = [
+        Rule("rank_range", "Validity", "High", f"rank NOT BETWEEN 1 AND {MAX_RANK}"),
+        Rule("unknown_session", "Consistency", "Medium", unknown_session),
+    ]
+    return [
+        *(replace(rule, table_name="ecommerce_events", row_key=event_key) for rule in on_events),
+        *(replace(rule, table_name="recommendation_log", row_key="rec_id") for rule in on_recommendations),
+    ]
+
+
+def _backfill_runs(as_of: datetime) -> list[datetime]:
+    return [as_of - age * LEDGER_INTERVAL for age in range(LEDGER_RUNS)]
+
+
 def data_quality_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -103,7 +139,7 @@ def data_quality_report(
         ranked = sorted(records(issues), key=lambda issue: issue["position"])
         commit.write_text("report.md", reports.quality_summary(ranked))
         commit.notes["rules_per_severity"] = reports.rules_per_severity(ranked)
-    return issues
+    return commit.store.read("issues")
 
 
 def exact_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,15 +281,40 @@ def violation_ledger(
     Each run sees only the changes received by then. By default a new ledger is backfilled with four
     fortnightly runs up to ``as_of``. A run at or before the last recorded one is skipped.
     """
-    changes, catalogue, store = Inputs(spark, data_dir).account_changes, Catalogue(rules), Store(spark, out_dir)
-    for run_at in sorted(map(to_utc, runs or (as_of - age * LEDGER_INTERVAL for age in range(LEDGER_RUNS)))):
-        if any(datetime.fromisoformat(recorded) >= run_at for recorded in store.noted("run_at")):
-            continue
+    changes = Inputs(spark, data_dir).account_changes
+    catalogue = Catalogue(replace(rule, table_name="account", row_key="user_id") for rule in rules)
+
+    def seen_at(run_at: datetime) -> Tables:
         known = changes.where(F.col("received_at") <= instant(run_at))
-        offenders = catalogue.offenders(current_profiles(known, "email", "full_name", "phone", "zip"), "user_id")
-        ledger = store.read(VIOLATIONS) if store.has(VIOLATIONS) else None
-        with store.commit("quality-run") as commit:
-            commit.upsert(VIOLATIONS, ledger_updates(ledger, offenders, run_at, commit.number), ["violation_id"])
-            commit.write("dq_rule", catalogue.to_table(spark))
-            commit.notes["run_at"] = run_at.isoformat()
-    return store.read(VIOLATIONS)
+        return {"account": current_profiles(known, "email", "full_name", "phone", "zip")}
+
+    ledger = record_runs(Store(spark, out_dir), catalogue, runs or _backfill_runs(as_of), seen_at)
+    user_id = F.col("row_pk").cast("bigint").alias("user_id")
+    return ledger.select("violation_id", "rule_name", user_id, "captured_at", "resolved_at")
+
+
+def cross_table_violation_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    rules: Iterable[Rule] | None = None,
+    runs: Sequence[datetime] | None = None,
+) -> DataFrame:
+    """Keep one ledger of the offending records of any input table, by table name and row key.
+
+    Each rule names its table and row key, so another table takes a new rule and no new code. A record fails
+    if any of its rows does, and its entry is closed by the first run that it passes. Runs are scheduled and
+    skipped as in ``violation_ledger``, with which the stored ledger can be shared.
+    """
+    inputs, catalogue = Inputs(spark, data_dir), Catalogue(ledger_rules() if rules is None else rules)
+    named = [name for name in TABLES if any(name in f"{rule.table_name} {rule.sql_test}" for rule in catalogue.rules)]
+
+    def seen_at(run_at: datetime) -> Tables:
+        tables = {name: inputs[name].withColumn("run_at", instant(run_at)) for name in named}
+        return {
+            name: rows.where(F.col(SEEN_FROM.get(name, "run_at")) <= F.col("run_at")) for name, rows in tables.items()
+        }
+
+    return record_runs(Store(spark, out_dir), catalogue, runs or _backfill_runs(as_of), seen_at)

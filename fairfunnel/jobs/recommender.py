@@ -1,6 +1,5 @@
 """Make the recommender accountable: provenance, the ban on geography, replay and retraining."""
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,7 +10,7 @@ from fairfunnel.functions.clock import instant
 from fairfunnel.functions.formats import is_geographic_feature
 from fairfunnel.operators import geography, provenance, scoring
 from fairfunnel.operators.provenance import served_once
-from fairfunnel.plans.frames import concurrently
+from fairfunnel.plans.frames import concurrently, literal_frame, union_all
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.inputs import Inputs
@@ -19,11 +18,14 @@ from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import Store
 from fairfunnel.warehouse.provenance_tables import load_logs
 
-MODEL_FILE = "model.json"
+MODEL_TERMS, MODEL_FEATURES = "model_terms", "model_features"
 
 # Recommendations from this long before a run are scored; older ones are trained on.
 HOLDOUT = timedelta(weeks=2)
 
+# One in this many lists is kept from a stand-in model, to measure it on.
+STAND_IN_FOLDS = 5
+
 
 def attribute_events_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each event to the recommendation and model version that led to it.
@@ -79,9 +81,10 @@ def screen_geo_features(spark: SparkSession, data_dir: str, out_dir: str | None
     served = served_once(inputs.recommendations)
     with Store(spark, out_dir).commit("feature-screen") as commit:
         snapshots = inputs.features.distinct().withColumn("reasons", reasons)
-        kept, removed = commit.sift(snapshots, "feature_store", "removed_snapshots")
-        everything = kept.unionByName(removed.drop("reasons"))
-        return geography.with_model_blocked(commit.write("feature_usage", geography.feature_usage(everything, served)))
+        commit.sift(snapshots, "feature_store", "removed_snapshots")
+        everything = commit.read("feature_store").unionByName(commit.read("removed_snapshots").drop("reasons"))
+        commit.write("feature_usage", geography.feature_usage(everything, served))
+    return geography.with_model_blocked(commit.store.read("feature_usage"))
 
 
 def recommendation_log_load(
@@ -89,42 +92,46 @@ def recommendation_log_load(
 ) -> DataFrame:
     """Load the recommender's raw logs into the provenance tables, each id once.
 
-    Invalid recommendations, geographic snapshots and snapshots without a loaded recommendation are
-    quarantined, and are judged afresh by every load. Models that received geographic features are
-    published as deployment blockers. Returns what became of each recommendation.
+    Recommendations that are invalid or lack a parent in the warehouse are quarantined, and so are geographic
+    snapshots and those without a loaded recommendation. Every load judges them afresh. Models that received
+    geographic features are published as deployment blockers. Returns what became of each recommendation.
     """
     return load_logs(Inputs(spark, data_dir), Store(spark, out_dir), as_of)
 
 
 def replay_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    models: Mapping[int, scoring.Model] | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, weights: str | None = None
 ) -> DataFrame:
     """Replay past predictions from their logged features, and compare scores and ranks with those served.
 
-    Pass the saved ``models`` by version id if they exist. Otherwise each registered version is
-    reconstructed from its own scores, and the error then shows how much of its behaviour the logged
-    features fail to explain. Publishes the replay and a fidelity summary per version.
+    The saved models are the table ``model_weights``, or the Parquet table of terms at the path ``weights``. The
+    offsets in ``exploration_log`` are added back. A registered version without weights gets a stand-in that is
+    fitted to most of its own scores: those rows are marked ``stand_in_fitted``, and only the others, marked
+    ``stand_in``, show how much the logged features explain. Publishes the replay and its fidelity.
     """
-    inputs = Inputs(spark, data_dir)
-    served = materialize(served_once(inputs.recommendations), split_by=["model_version_id"])
+    inputs, version = Inputs(spark, data_dir), F.col("model_version_id")
+    saved = spark.read.parquet(weights) if weights else inputs.or_empty("model_weights")
+    no_terms = literal_frame(spark, [], f"model_version_id bigint, {scoring.TERM_SCHEMA}")
+    saved = no_terms.unionByName(saved, allowMissingColumns=True).select(*no_terms.columns)
+    unsaved = [row.model_version_id for row in inputs.models.join(saved, "model_version_id", "left_anti").collect()]
+    is_held_out = F.pmod(F.xxhash64("rec_timestamp", F.lower("session_uuid")), F.lit(STAND_IN_FOLDS)) == 0
+    basis = F.when(~version.isin(unsaved), "replayed").when(is_held_out, "stand_in").otherwise("stand_in_fitted")
+    explored = served_once(inputs.recommendations).join(
+        served_once(inputs.or_empty("exploration_log")), "rec_id", "left"
+    )
+    served = materialize(explored.withColumn("basis", basis), split_by=["model_version_id"])
     encoded = scoring.encode(inputs.features, served, "model_version_id")
 
-    def reconstruct(version: int) -> scoring.Model | None:
-        is_its_own = F.col("model_version_id") == version
-        return scoring.fit_surrogate(served.where(is_its_own), encoded.where(is_its_own))
+    def stand_in(number: int) -> DataFrame:
+        fitted_to = served.where((version == number) & (F.col("basis") == "stand_in_fitted"))
+        terms = scoring.fit_stand_in(fitted_to, encoded.where(version == number))
+        return terms.withColumn("model_version_id", F.lit(number))
 
-    if models is None:
-        versions = [version for (version,) in inputs.models.select("model_version_id").collect()]
-        fitted = concurrently(spark, *(partial(reconstruct, version) for version in versions))
-        models = {version: model for version, model in zip(versions, fitted, strict=True) if model}
+    terms = union_all([saved, *concurrently(spark, *(partial(stand_in, number) for number in unsaved))])
     with Store(spark, out_dir).commit("replay") as commit:
-        replayed = commit.write("replayed_recommendations", scoring.replay(served, encoded, models))
+        replayed = commit.write("replayed_recommendations", scoring.replay(served, encoded, terms))
         commit.write("replay_fidelity", scoring.replay_fidelity(replayed))
-    return replayed
+    return commit.store.read("replayed_recommendations")
 
 
 def retrain_without_geo_features(
@@ -132,8 +139,8 @@ def retrain_without_geo_features(
 ) -> DataFrame:
     """Retrain the relevance model without geography, and score the last two weeks with it.
 
-    The model is published as ``model.json`` with its feature names, and the scores come from that
-    file as loaded back. Returns each held-out recommendation's true label and probability.
+    The model is published as the table ``model_terms``, with its feature names in ``model_features``, and the
+    scores come from it as loaded back. Returns each held-out recommendation's true label and probability.
     """
     inputs = Inputs(spark, data_dir)
     permitted = inputs.features.where(~is_geographic_feature("feature_name"))
@@ -142,9 +149,10 @@ def retrain_without_geo_features(
     )
     labelled, held_out = materialize(dated.select("rec_id", "held_out", "viewed")), F.col("held_out")
     encoded = scoring.encode(permitted, labelled, "held_out")
+    terms = scoring.fit_relevance(labelled.where(~held_out), encoded.where(~held_out))
+    scoring.require_no_geography(terms)
     with Store(spark, out_dir).commit("retraining") as commit:
-        trained = scoring.fit_relevance(labelled.where(~held_out), encoded.where(~held_out))
-        commit.write_text(MODEL_FILE, trained.to_json())
-    saved = {commit.number: scoring.Model.from_json((commit.location / MODEL_FILE).read_text())}
-    scored = scoring.score(labelled.where(held_out), encoded.where(held_out), saved, F.lit(commit.number))
-    return scored.select("rec_id", "viewed", "probability")
+        commit.write(MODEL_FEATURES, commit.write(MODEL_TERMS, terms).select("feature_name").dropna().distinct())
+    saved = materialize(commit.store.read(MODEL_TERMS).withColumn("held_out", F.lit(True)))
+    scored = scoring.score(labelled.where(held_out), encoded.where(held_out), saved, "held_out")
+    return scored.select("rec_id", "viewed", scoring.probability(F.col("log_odds")).alias("probability"))

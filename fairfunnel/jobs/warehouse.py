@@ -1,11 +1,13 @@
 """Build, update and query the normalised warehouse."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant, seconds_between
+from fairfunnel.functions.validation import holds
 from fairfunnel.operators import dimensions, funnels, history
 from fairfunnel.operators.enrichment import distinct_users
 from fairfunnel.operators.facts import distinct_facts, first_deliveries, valid_deliveries
@@ -16,29 +18,21 @@ from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import REPLACE, Store
-from fairfunnel.warehouse import migration, model
-from fairfunnel.warehouse.fact_table import FACTS, FactTable
+from fairfunnel.sources.store import Store
+from fairfunnel.warehouse import batches, migration, model
+from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS, load_facts
 from fairfunnel.warehouse.history_table import HistoryTable
 
 # Account changes received within this time before the first merge make up its batch.
 ADDRESS_BATCH_AGE = timedelta(weeks=4)
 
-CORE_TABLES = (
-    "fact_event",
-    "dim_session",
-    "dim_event_type",
-    "dim_brand",
-    "dim_category",
-    "product",
-    "product_price_history",
-    "user",
-)
+# By default the last two weeks of arrivals are loaded after the migration, one at a time.
+LOAD_AGES = (timedelta(weeks=2), timedelta(weeks=1))
 
+CORE_TABLES = (*batches.GROWING_TABLES, "dim_event_type")
 
-def _publish(table: str, rows: DataFrame, out_dir: str | None) -> DataFrame:
-    with Store(rows.sparkSession, out_dir).commit(table) as commit:
-        return commit.write(table, rows)
+ADDRESS_HISTORY = HistoryTable("address_history", history.ADDRESS, "year", history.with_is_current)
+PRICE_HISTORY = HistoryTable("price_history", history.PRICE, "week", history.with_is_current)
 
 
 def build_dim_brand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +41,7 @@ def build_dim_brand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Every distinct spelling is a brand, since merging them is a steward's decision. Keys depend on the
     names and not on the order of the events.
     """
-    return _publish("dim_brand", dimensions.brands(Inputs(spark, data_dir).events), out_dir)
+    return Store(spark, out_dir).publish("dim_brand", dimensions.brands(Inputs(spark, data_dir).events))
 
 
 def build_dim_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +50,7 @@ def build_dim_category(spark: SparkSession, data_dir: str, out_dir: str | None =
     Every well-formed code and each of its ancestors is a node, with its parent's key and the lowest
     source id seen for it. The extra node ``unmapped`` takes the products that have no usable code.
     """
-    return _publish("dim_category", dimensions.categories(Inputs(spark, data_dir).events), out_dir)
+    return Store(spark, out_dir).publish("dim_category", dimensions.categories(Inputs(spark, data_dir).events))
 
 
 def build_dim_zip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +60,8 @@ def build_dim_zip(spark: SparkSession, data_dir: str, out_dir: str | None = None
     several for one code, the alphabetically first wins.
     """
     with Store(spark, out_dir).commit("dim_zip") as commit:
-        return migration.write_zip_codes(commit, Inputs(spark, data_dir).areas)
+        migration.write_zip_codes(commit, Inputs(spark, data_dir).areas)
+    return commit.store.read("dim_zip")
 
 
 def build_census_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,7 +71,7 @@ def build_census_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     service marks as unavailable or that are impossible become null.
     """
     counts = dimensions.census_counts(current_census(Inputs(spark, data_dir).responses))
-    return _publish("ref_census_acs", dimensions.census_profile(counts), out_dir)
+    return Store(spark, out_dir).publish("ref_census_acs", dimensions.census_profile(counts))
 
 
 def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +87,8 @@ def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     homes = dimensions.current_homes(changes).withColumnRenamed("zip5", "current_zip5")
     with Store(spark, out_dir).commit("user") as commit:
         users = dimensions.users(user_ids, migration.write_personal_data(commit, changes), changes)
-        return commit.write("user", users.join(homes, "user_id", "left"))
+        commit.write("user", users.join(homes, "user_id", "left"))
+    return commit.store.read("user")
 
 
 def build_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,8 +97,10 @@ def build_products(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A product gets the brand and the well-formed category that its events show most often, the
     alphabetically first on ties.
     """
+    sightings = materialize(dimensions.product_sightings(Inputs(spark, data_dir).events))
     with Store(spark, out_dir).commit("product") as commit:
-        return commit.write("product", migration.product_master(commit, Inputs(spark, data_dir).events))
+        commit.write("product", migration.product_master(commit, sightings))
+    return commit.store.read("product")
 
 
 def build_sessions(
@@ -115,7 +113,7 @@ def build_sessions(
     """
     deliveries = valid_deliveries(Inputs(spark, data_dir).events, as_of)
     sessions = in_one_shuffle(deliveries, ["session_uuid"], lambda rows: dimensions.sessions(first_deliveries(rows)))
-    return _publish("dim_session", sessions, out_dir)
+    return Store(spark, out_dir).publish("dim_session", sessions)
 
 
 def build_address_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +123,7 @@ def build_address_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     changes took effect and not on when they arrived. Invalid ZIP codes are ignored.
     """
     stated = dimensions.stated_addresses(Inputs(spark, data_dir).account_changes)
-    return _publish("user_address", history.address_history(stated), out_dir)
+    return Store(spark, out_dir).publish("user_address", history.address_history(stated))
 
 
 def build_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,31 +133,32 @@ def build_price_history(spark: SparkSession, data_dir: str, out_dir: str | None
     counts. Negative prices are ignored. ``list_price`` is filled where the catalogue's differs.
     """
     inputs = Inputs(spark, data_dir)
-    return _publish("product_price_history", history.price_history(inputs.events, inputs.catalogue), out_dir)
+    prices = history.with_list_price(history.price_history(inputs.events), inputs.catalogue)
+    return Store(spark, out_dir).publish("product_price_history", prices)
 
 
 def merge_address_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge newly received account changes into the stored address history, and return what changed.
+    """Merge new account changes into the stored address history, and return what changed.
 
     A backdated change can split, shift or remove stays, so each returned row is an insert, an update
     or a delete. The first run builds the history as it stood four weeks before ``as_of``.
     """
-    table = HistoryTable(Store(spark, out_dir), "address_history", history.ADDRESS)
-    is_recent = F.col("received_at") >= instant(as_of - ADDRESS_BATCH_AGE)
-    return table.catch_up(Inputs(spark, data_dir).account_changes, dimensions.stated_addresses, is_recent)
+    changes = Inputs(spark, data_dir).account_changes
+    is_recent = holds(F.col("received_at") >= instant(as_of - ADDRESS_BATCH_AGE))
+    return ADDRESS_HISTORY.catch_up(Store(spark, out_dir), changes, dimensions.stated_addresses, is_recent)
 
 
 def merge_late_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair the stored price history with late events, and return its inserts, updates and deletes.
 
     The first run builds the history from the events that arrived within ten minutes and merges the
-    rest. Later runs merge whatever has arrived since.
+    rest. Later runs merge every price that the history has not seen, whenever it arrived.
     """
-    table = HistoryTable(Store(spark, out_dir), "price_history", history.PRICE)
-    is_late = seconds_between("event_time", "received_at") > LATENESS.total_seconds()
-    return table.catch_up(Inputs(spark, data_dir).events, history.offered_prices, is_late)
+    events = Inputs(spark, data_dir).events
+    is_late = holds(seconds_between("event_time", "received_at") > LATENESS.total_seconds())
+    return PRICE_HISTORY.catch_up(Store(spark, out_dir), events, history.offered_prices, is_late)
 
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +195,14 @@ def fact_event_load(
 ) -> DataFrame:
     """Rebuild the keyed, duplicate-free fact table from the whole log, and quarantine invalid rows.
 
-    The commit's notes show that facts, dropped copies and quarantined rows add up to the input.
+    The ids follow from the facts alone. The folder's notes show that facts, dropped copies and
+    quarantined rows add up to the input.
     """
     store = Store(spark, out_dir)
     with store.commit("full-load") as commit:
-        FactTable(store, as_of).load(commit, Inputs(spark, data_dir).events, REPLACE)
-    return store.read(FACTS)
+        commit.drop(FACTS, INVALID_EVENTS, migration.EVENT_ARRIVALS.table)
+        load_facts(commit, Inputs(spark, data_dir).events, as_of)
+    return store.read(FACTS).drop("received_at")
 
 
 def fact_event_incremental_load(
@@ -210,12 +211,10 @@ def fact_event_incremental_load(
     """Append each week's arrivals to the fact table, oldest first, and report where their rows went.
 
     A batch's facts, quarantined rows and record are one commit, so a run that stops resumes cleanly
-    and a replayed batch adds nothing. A week that was loaded before it ended is continued from its
-    last recorded arrival. Rows that turn up behind that point stop the job instead of being missed.
+    and a replayed batch adds nothing. New rows are recognised by their content, so a week can still grow
+    after it was loaded. In a migrated warehouse the facts' parent tables are kept complete as well.
     """
-    table = FactTable(Store(spark, out_dir), as_of)
-    table.load_weekly(Inputs(spark, data_dir).events)
-    return table.weekly_report()
+    return batches.load_weekly(Store(spark, out_dir), Inputs(spark, data_dir).events, as_of)
 
 
 def warehouse_migration(
@@ -227,7 +226,27 @@ def warehouse_migration(
     then published together with their lineage. The views ``v_user_funnel`` and
     ``v_event_with_demographics`` are registered in the session. Returns the core tables' sizes.
     """
-    store = Store(spark, out_dir)
-    migration.migrate(Inputs(spark, data_dir), store, as_of)
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    with store.commit("migration") as commit:
+        migration.migrate(commit, inputs, inputs.events, inputs.account_changes, as_of)
     model.register_views(store)
     return count_tables({table: store.read(table) for table in CORE_TABLES})
+
+
+def warehouse_incremental_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    cutoffs: Sequence[datetime] | None = None,
+) -> DataFrame:
+    """Apply new events and account changes to a warehouse, so that it equals a migration of all input so far.
+
+    The input is cut into batches at the arrival times ``cutoffs``, by default two weeks and one week before
+    ``as_of``. If the folder has no warehouse yet, the first batch is migrated. Each batch is validated and
+    published as a whole, and rows that stay keep their surrogate ids. Returns, per load and table, the rows
+    after the load and how many it added and removed.
+    """
+    cutoffs = [as_of - age for age in LOAD_AGES] if cutoffs is None else cutoffs
+    return batches.load_warehouse(Store(spark, out_dir), Inputs(spark, data_dir), cutoffs, as_of)

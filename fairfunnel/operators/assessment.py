@@ -1,8 +1,9 @@
 """Put the separate fairness measures together: a weekly scorecard and a quarterly audit file."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import ratio, total
@@ -14,15 +15,17 @@ from fairfunnel.functions.conversion import (
     is_view_or_purchase,
     rate_ratio,
 )
+from fairfunnel.functions.validation import holds
 from fairfunnel.operators.enrichment import user_cohorts, with_cohort
 from fairfunnel.operators.exposure import cohort_means, price_divergence
 from fairfunnel.operators.facts import FACT_COLUMNS, distinct_facts, first_deliveries, valid_deliveries
-from fairfunnel.operators.fairness import MODEL_WEEK, opportunity, weekly_model_impact
+from fairfunnel.operators.fairness import MODEL_WEEK, deployed_weeks, opportunity, weekly_model_impact
 from fairfunnel.operators.geography import ALLOWED
 from fairfunnel.operators.governance import DEPLOY_MODEL, is_recommender_join
 from fairfunnel.operators.provenance import attribute
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.quantiles import cumulate
+from fairfunnel.plans.ranking import latest_per_key
 from fairfunnel.plans.skew import lookup
 from fairfunnel.policy import DEPLOYMENT_THRESHOLD, FOUR_FIFTHS
 from fairfunnel.sources.scratch import materialize
@@ -39,6 +42,7 @@ EQUAL_OPPORTUNITY = "equal_opportunity"
 # Metrics that must reach a threshold, and metrics that must not exceed one.
 FLOORS = {DISPARATE_IMPACT: DEPLOYMENT_THRESHOLD, EQUAL_OPPORTUNITY: DEPLOYMENT_THRESHOLD}
 CEILINGS = {EXPOSURE_DIVERGENCE: 0.10, EXPOSURE_RATIO: 1.15}
+METRIC_TYPES = (DISPARATE_IMPACT, EXPOSURE_RATIO, EXPOSURE_DIVERGENCE, EQUAL_OPPORTUNITY)
 
 # With fewer users in either cohort, an audit still gives its ratios but marks them as weak evidence.
 MIN_COHORT_USERS = 30
@@ -65,11 +69,11 @@ def purchase_facts(events: DataFrame, locations: DataFrame, as_of: datetime) ->
 
 
 def ledger_entries(metrics: DataFrame, metric_type: str) -> DataFrame:
-    """Label and judge the rows that have a ``metric_value``."""
+    """Label and judge each ``metric_value``. One that is undefined gets no verdict."""
     value = F.col("metric_value")
     threshold = {**FLOORS, **CEILINGS}[metric_type]
     labels = {"metric_type": metric_type, "group_a": GROUP_A, "group_b": GROUP_B, "threshold": threshold}
-    labelled = metrics.where(value.isNotNull()).withColumns({name: F.lit(label) for name, label in labels.items()})
+    labelled = metrics.withColumns({name: F.lit(label) for name, label in labels.items()})
     return labelled.withColumn("passed", value >= threshold if metric_type in FLOORS else value <= threshold)
 
 
@@ -108,6 +112,31 @@ def scorecard(facts: DataFrame, purchases: DataFrame, recommendations: DataFrame
     )
 
 
+def gate_evidence(ledger: DataFrame, models: DataFrame, as_of: datetime) -> DataFrame:
+    """The latest entry of every kind, or nulls, for each week in which a model was live or had facts.
+
+    Opportunity is also measured on purchases that no recommendation led to, so it does not show such facts.
+    """
+    with_facts = ledger.where(F.col("metric_type") != EQUAL_OPPORTUNITY).select(*MODEL_WEEK)
+    weeks = with_facts.unionByName(deployed_weeks(models, as_of)).distinct()
+    metric = [*MODEL_WEEK, "metric_type"]
+    latest = latest_per_key(ledger, metric, ["evaluated_at", "metric_id"])
+    return weeks.withColumn("metric_type", F.explode(F.lit(list(METRIC_TYPES)))).join(latest, metric, "left")
+
+
+def gate_decisions(evidence: DataFrame) -> DataFrame:
+    """Per model and week, the four values, the failed or missing ones as ``causes``, and ``blocked``.
+
+    A cause in any week blocks the model in all of them.
+    """
+    kind = F.col("metric_type")
+    weeks = evidence.groupBy(*MODEL_WEEK).agg(
+        *(F.max(F.when(kind == name, F.col("metric_value"))).alias(name) for name in METRIC_TYPES),
+        F.sort_array(F.collect_list(F.when(~holds(F.col("passed")), kind))).alias("causes"),
+    )
+    return weeks.withColumn("blocked", F.bool_or(F.size("causes") > 0).over(Window.partitionBy("model_version_id")))
+
+
 def quarterly_outcomes(facts: DataFrame) -> DataFrame:
     """Per model and quarter: each cohort's selection rate, and how rates and viewed prices compare."""
     dated = facts.withColumn("quarter_start", quarter_start("event_time"))
@@ -138,13 +167,13 @@ def quarterly_reach(served: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def quarterly_scoring(served: DataFrame, locations: DataFrame) -> DataFrame:
-    """How often each cohort's recommendations scored above the model's median, to four decimals."""
+    """How often each cohort's recommendations scored above the model's median."""
     high = F.col("is_high")
     counts = materialize(
         with_cohort(served, locations)
-        .groupBy(*MODEL_QUARTER, F.col("score").try_cast("decimal(18,4)").alias("score"))
+        .where(F.abs("score") < math.inf)
+        .groupBy(*MODEL_QUARTER, F.col("score").cast("double").alias("score"))
         .agg(F.count("*").alias("n"), F.count_if(high).alias("high"), F.count_if(~high).alias("low"))
-        .where(F.isnotnull("score"))
     )
     is_above_median = (F.col("n_through") - F.col("n")) * 2 >= F.col("n_total")
     tallies = cumulate(counts, MODEL_QUARTER, "score").groupBy(*MODEL_QUARTER).agg(

@@ -17,7 +17,7 @@ from fairfunnel.functions.formats import (
 )
 from fairfunnel.functions.validation import holds, refusal_reasons
 from fairfunnel.plans.frames import literal_frame, union_all
-from fairfunnel.plans.ranking import latest_per_key, most_frequent, with_surrogate_key
+from fairfunnel.plans.ranking import KeyAssigner, latest_per_key, most_frequent, with_surrogate_key
 from fairfunnel.plans.skew import lookup
 from fairfunnel.policy import UNMAPPED
 from fairfunnel.sources.scratch import materialize
@@ -46,17 +46,17 @@ def product_sightings(events: DataFrame) -> DataFrame:
     return attributes.agg(F.count("*").alias("n"))
 
 
-def brands(rows: DataFrame) -> DataFrame:
+def brands(rows: DataFrame, keyed: KeyAssigner = with_surrogate_key) -> DataFrame:
     """One keyed row per distinct ``brand`` of events or sightings, spelt exactly as it came."""
     names = rows.select(F.col("brand").alias("brand_name")).where(F.isnotnull("brand_name"))
-    return with_surrogate_key(names.distinct(), "brand_id", ["brand_name"])
+    return keyed(names.distinct(), "brand_id", ["brand_name"])
 
 
 def _well_formed_code() -> Column:
     return F.when(matches("category_code", CATEGORY_PATH), F.col("category_code"))
 
 
-def categories(rows: DataFrame) -> DataFrame:
+def categories(rows: DataFrame, keyed: KeyAssigner = with_surrogate_key) -> DataFrame:
     """The tree spanned by the well-formed codes of events or sightings, plus the unmapped node.
 
     Nodes are keyed by their full path, because the same name recurs in different branches.
@@ -70,7 +70,7 @@ def categories(rows: DataFrame) -> DataFrame:
         .groupBy("full_path")
         .agg(F.min(own_id).alias("source_category_id"))
     )
-    nodes = materialize(with_surrogate_key(paths, "category_id", ["full_path"]))
+    nodes = materialize(keyed(paths, "category_id", ["full_path"]))
     parents = nodes.select(F.col("full_path").alias("parent_path"), F.col("category_id").alias("parent_id"))
     parent_path = F.nullif(F.regexp_extract("full_path", r"^(.*)\.", 1), F.lit(""))
     return lookup(nodes.withColumn("parent_path", parent_path), parents, ["parent_path"]).select(

@@ -182,7 +182,7 @@ def price_divergence(views: DataFrame, groups: Sequence[str], bins: int = PRICE_
         return p * F.ln(p / q)
 
     empty_bins = (bins - F.count("*")) * term(F.lit(0), F.lit(0))
-    divergence = F.sum(term(high, low)) + empty_bins
+    divergence = F.greatest(F.sum(term(high, low)) + empty_bins, F.lit(0.0))
     group = Window.partitionBy(*groups)
     return (
         binned.withColumns({"n_high": F.sum(high).over(group), "n_low": F.sum(low).over(group)})

@@ -1,6 +1,6 @@
 """Turn raw events into facts: valid, counted once, and free of product attributes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from fairfunnel.functions.clock import utc_day
 from fairfunnel.functions.hashing import event_hash
 from fairfunnel.functions.validation import all_of, event_requirements
 from fairfunnel.plans.layout import CELL, DAY, cluster_by_day
-from fairfunnel.plans.ranking import first_per_key
+from fairfunnel.plans.ranking import first_per_key, key_cell, key_in_cell
 from fairfunnel.plans.skew import find_hot_keys, hot_key_rows, lookup
 
 FACT_KEY = ("event_time", "session_uuid", "product_id", "event_type_code")
@@ -19,8 +19,8 @@ FACT_COLUMNS = ("event_time", "event_type_code", "user_id", "session_uuid", "pro
 # Event columns that the warehouse knows under another name.
 FACT_NAMES = {"event_type": "event_type_code", "user_session": "session_uuid", "price": "price_at_event"}
 
-# An event id has room for two million loads of three trillion facts each.
-_CELL_BITS, _ROW_BITS = 22, 20
+# Which copy of a fact counts.
+_PREFERENCE = ("received_at", "user_id", "price_at_event")
 
 
 def is_valid_event(as_of: datetime) -> Column:
@@ -44,12 +44,9 @@ def valid_deliveries(events: DataFrame, as_of: datetime) -> DataFrame:
     return in_fact_terms(events.where(is_valid_event(as_of)))
 
 
-def first_deliveries(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per fact key: the first received, then the lowest user, then the lowest price.
-
-    ``within`` may name columns that follow from the key and by which the rows are already clustered.
-    """
-    return first_per_key(deliveries, [*within, *FACT_KEY], ["received_at", "user_id", "price_at_event"])
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per fact key: the first received, then the lowest user, then the lowest price."""
+    return first_per_key(deliveries, FACT_KEY, _PREFERENCE)
 
 
 def distinct_facts(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -65,20 +62,39 @@ def thin_floods(deliveries: DataFrame, events: DataFrame, n_deliveries: int) ->
     return deliveries
 
 
-def keyed_facts(deliveries: DataFrame, days: Mapping[date, int], load_number: int = 0) -> DataFrame:
+def id_cell() -> Column:
+    """Where the ids of a fact and of the few others with the same day and hash begin."""
+    return key_cell(FACT_KEY, F.unix_date(utc_day("event_time")))
+
+
+def keyed_facts(deliveries: DataFrame, days: Mapping[date, int], stored: DataFrame | None = None) -> DataFrame:
     """The first deliveries with ``event_id`` and ``event_hash``, clustered for writing by day.
 
     One shuffle and one sort serve deduplication, numbering and layout. All copies of a fact meet in
     one task, so pass the deliveries through :func:`thin_floods` first.
 
-    The id is the load, the file within it and the row within that. It is unique by construction,
-    which a 64-bit hash is not at this size. The hash is the same whichever load stores a fact.
+    The id is the fact's :func:`id_cell` plus its rank there. It follows from the keys alone, and is unique
+    by construction, which a 64-bit hash is not at this size. ``stored`` may have the facts that are already
+    in these cells. New ones are numbered after them, and a delivery that displaces one gets its id and is
+    not ``is_new``.
     """
-    facts = first_deliveries(cluster_by_day(deliveries, "event_time", FACT_KEY, days), within=[DAY, CELL])
-    row = F.row_number().over(Window.partitionBy(DAY, CELL).orderBy(*FACT_KEY))
-    file = F.col(CELL).cast("bigint") + (load_number << _CELL_BITS)
-    numbered = facts.withColumn("event_id", F.shiftleft(file, _ROW_BITS) + row)
-    return numbered.select("event_id", event_hash(*FACT_KEY).alias("event_hash"), *FACT_COLUMNS, DAY)
+    rows = deliveries.withColumn("event_id", F.lit(None).cast("bigint"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*rows.columns))
+    clustered = cluster_by_day(rows.withColumn("_id_cell", id_cell()), "event_time", ["_id_cell"], days)
+    cell = Window.partitionBy(DAY, CELL, "_id_cell")
+    copies = Window.partitionBy(DAY, CELL, "_id_cell", *FACT_KEY).orderBy(*_PREFERENCE, F.desc("event_id"))
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    compared = clustered.withColumns(
+        {"_place": F.row_number().over(copies), "_own_id": F.max("event_id").over(copies.rowsBetween(*everything))}
+    ).withColumn("_last_id", F.max("event_id").over(cell))
+    winners = compared.where("_place = 1 AND event_id IS NULL").withColumn("is_new", F.isnull("_own_id"))
+    n_taken = F.zeroifnull(F.col("_last_id") - F.col("_id_cell"))
+    rank = n_taken + F.count_if("is_new").over(cell.orderBy(*FACT_KEY).rowsBetween(Window.unboundedPreceding, 0))
+    event_id = F.coalesce("_own_id", key_in_cell(F.col("_id_cell"), F.col("_rank"))).alias("event_id")
+    return winners.withColumn("_rank", rank).select(
+        event_id, event_hash(*FACT_KEY).alias("event_hash"), *FACT_COLUMNS, "received_at", "is_new", DAY
+    )
 
 
 def with_demographics(facts: DataFrame, homes: DataFrame, census_profile: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from fairfunnel.sources.scratch import materialize
 
 PERSONALISATION = "personalised_recs"
 RECOMMENDER_ACCOUNT = "svc_recommender"
-JOIN_DEMOGRAPHIC = "JOIN_DEMOGRAPHIC"
-DEPLOY_MODEL = "DEPLOY_MODEL"
+ACCESS_REQUEST, ERASE_REQUEST = "access_request", "erase_request"
+READ_PII, JOIN_DEMOGRAPHIC, DEPLOY_MODEL = "READ_PII", "JOIN_DEMOGRAPHIC", "DEPLOY_MODEL"
 
 _MAX_PLAUSIBLE_ROWS = 10**12 - 1
 _RECORD_FORMAT = {

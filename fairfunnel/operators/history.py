@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.validation import all_present
-from fairfunnel.plans.ranking import with_surrogate_key
+from fairfunnel.plans.ranking import KeyAssigner, with_surrogate_key
 from fairfunnel.plans.skew import lookup
 from fairfunnel.plans.timeline import as_of_join, value_runs
 
@@ -25,7 +25,10 @@ class Tracked:
         return value_runs(observations, self.key, self.time, self.value, self.precedence)
 
     def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """The inserts, updates and deletes (``action``) that turn one history into another."""
+        """The inserts, updates and deletes (``action``) that turn one history into another.
+
+        A row has its new values, or the old ones if it is deleted, and the ``old_valid_to``.
+        """
         identity = [self.key, "valid_from"]
         content = F.struct(self.value, "valid_to")
         old, new = F.col("old"), F.col("new")
@@ -35,8 +38,8 @@ class Tracked:
         action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
         return (
             compared.where(~old.eqNullSafe(new))
-            .select(*identity, action.alias("action"), F.coalesce(new, old).alias("row"))
-            .select(*identity, "action", "row.*")
+            .select(*identity, action.alias("action"), F.coalesce(new, old).alias("row"), "old")
+            .select(*identity, "action", "row.*", old.valid_to.alias("old_valid_to"))
         )
 
 
@@ -44,7 +47,14 @@ ADDRESS = Tracked(key="user_id", time="changed_at", value="zip5", precedence="ch
 PRICE = Tracked(key="product_id", time="event_time", value="price", precedence="price")
 
 
-def address_history(stated_addresses: DataFrame, other_homes: DataFrame | None = None) -> DataFrame:
+def with_is_current(intervals: DataFrame) -> DataFrame:
+    """Flag the open-ended interval, of which each key has one."""
+    return intervals.withColumn("is_current", F.isnull("valid_to"))
+
+
+def address_history(
+    stated_addresses: DataFrame, other_homes: DataFrame | None = None, keyed: KeyAssigner = with_surrogate_key
+) -> DataFrame:
     """One keyed row per stay at an address. Moving away and back gives a new row.
 
     ``other_homes`` may add one open-ended ``user_id, zip5, valid_from`` for users who stated none.
@@ -52,8 +62,7 @@ def address_history(stated_addresses: DataFrame, other_homes: DataFrame | None =
     stays = ADDRESS.intervals(stated_addresses)
     if other_homes is not None:
         stays = stays.unionByName(other_homes, allowMissingColumns=True)
-    current = stays.withColumn("is_current", F.isnull("valid_to"))
-    return with_surrogate_key(current, "address_id", ["user_id", "valid_from"])
+    return keyed(with_is_current(stays), "address_id", ["user_id", "valid_from"])
 
 
 def offered_prices(events: DataFrame) -> DataFrame:
@@ -66,15 +75,16 @@ def _list_prices(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("product_id", F.col("base_price").alias("list_price"))
 
 
-def price_history(events: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """One row per run of a product's price, with the ``list_price`` where that differs."""
-    runs = PRICE.intervals(offered_prices(events))
-    if catalogue is None:
-        runs = runs.withColumn("list_price", F.col("price"))
-    else:
-        runs = lookup(runs, _list_prices(catalogue), ["product_id"])
+def with_list_price(intervals: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the ``list_price`` to the price intervals in which it differs."""
     differing = F.nullif("list_price", "price").alias("list_price")
-    return runs.select("product_id", "price", differing, "valid_from", "valid_to")
+    listed = lookup(intervals, _list_prices(catalogue), ["product_id"])
+    return listed.select("product_id", "price", differing, "valid_from", "valid_to")
+
+
+def price_history(events: DataFrame) -> DataFrame:
+    """One row per run of a product's price."""
+    return PRICE.intervals(offered_prices(events))
 
 
 def reconcile(events: DataFrame, history: DataFrame, catalogue: DataFrame) -> DataFrame:

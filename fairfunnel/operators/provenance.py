@@ -4,6 +4,7 @@ The logs are delivered at least once, and rows that share an id are copies of ea
 that return a row per recommendation expect them to have been through :func:`served_once`.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -114,20 +115,23 @@ def outranking_products(recommendations: DataFrame, events: DataFrame) -> DataFr
     )
 
 
-def screen_recommendations(
-    recommendations: DataFrame, models: DataFrame, catalogue: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Add ``reasons``: why each recommendation cannot enter the provenance table."""
-    known_models = models.select("model_version_id", F.lit(True).alias("_model"))
-    known_products = catalogue.select("product_id", F.lit(True).alias("_product"))
-    checked = lookup(lookup(recommendations, known_models, ["model_version_id"]), known_products, ["product_id"])
+def screen_recommendations(recommendations: DataFrame, parents: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """Add ``reasons``: why each recommendation cannot enter the provenance table.
+
+    ``parents`` has the distinct known values of the model, product, session and user columns, by column name.
+    """
+    checked = recommendations
+    for key, parent in parents.items():
+        checked = lookup(checked, parent.select(key, F.lit(True).alias(f"_known_{key}")), [key])
     requirements = {
         "bad_rank": F.col("rank").between(1, MAX_RANK),
         "bad_session": matches("session_uuid", UUID),
         "future_time": F.col("rec_timestamp") <= instant(as_of),
         "missing_user": F.isnotnull("user_id"),
-        "unknown_model": F.col("_model"),
-        "unknown_product": F.col("_product"),
+        "unknown_model": F.col("_known_model_version_id"),
+        "unknown_product": F.col("_known_product_id"),
+        "unknown_session": F.col("_known_session_uuid") | ~holds(matches("session_uuid", UUID)),
+        "unknown_user": F.col("_known_user_id") | F.isnull("user_id"),
     }
     return checked.select(*recommendations.columns, refusal_reasons(requirements).alias("reasons"))
 

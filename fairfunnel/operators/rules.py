@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import ratio
 from fairfunnel.functions.clock import instant
-from fairfunnel.plans.frames import literal_frame
+from fairfunnel.operators.constraints import Tables
+from fairfunnel.plans.frames import literal_frame, union_all
 from fairfunnel.plans.ranking import with_surrogate_key
 from fairfunnel.policy import QUALITY_DIMENSIONS, SEVERITIES
 from fairfunnel.schemas import RULE
@@ -23,6 +25,9 @@ from fairfunnel.schemas import RULE
 class Rule:
     """``sql_test`` is true of a violating row; ``threshold`` is the highest percentage allowed.
 
+    For the ledger, a rule also names its table and the SQL expression ``row_key`` that identifies a record
+    there, and its test may have subqueries on other tables.
+
     The test is Spark SQL and runs with the job's privileges, so a catalogue is trusted like code.
     """
 
@@ -31,6 +36,8 @@ class Rule:
     severity: str
     sql_test: str
     threshold: float = 0.0
+    table_name: str | None = None
+    row_key: str | None = None
 
 
 class Catalogue:
@@ -84,27 +91,47 @@ class Catalogue:
         outcomes = rows.groupBy(*groups).agg(F.array(*map(outcome, self.rules)).alias("outcomes"))
         return outcomes.select(*groups, F.inline("outcomes"))
 
-    def offenders(self, rows: DataFrame, key: str) -> DataFrame:
-        """One row per ``rule_name`` and violating row, which ``key`` identifies."""
-        failed = F.array(*(F.when(F.expr(rule.sql_test), rule.name) for rule in self.rules))
-        return rows.select(F.explode(failed).alias("rule_name"), key).dropna(subset="rule_name")
+    def offenders(self, tables: Tables) -> DataFrame:
+        """One row per ``rule_name`` and violating record, with its ``table_name`` and ``row_pk``.
+
+        A table's rules share one scan, but one with a subquery gets its own, which Spark can plan as a join.
+        """
+        if unplaced := [rule.name for rule in self.rules if rule.table_name not in tables or not rule.row_key]:
+            raise ValueError(f"these rules lack a known table or a row key: {', '.join(unplaced)}")
+        scans = defaultdict(list)
+        for rule in self.rules:
+            has_subquery = re.search(r"\bSELECT\b", rule.sql_test, re.IGNORECASE)
+            scans[rule.table_name, rule.row_key, has_subquery and rule.name].append(rule)
+        return union_all(_scan_for_offenders(rules, tables) for rules in scans.values()).distinct()
+
+
+def _scan_for_offenders(rules: Sequence[Rule], tables: Tables) -> DataFrame:
+    """Test rules of one table and row key, with every table visible under its name."""
+    first, tests = rules[0], [f"({rule.sql_test})" for rule in rules]
+    verdicts = ", ".join(tests) if len(rules) > 1 else "true"
+    scan = f"SELECT string({first.row_key}), array({verdicts}) FROM {first.table_name} WHERE {' OR '.join(tests)}"
+    relations = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    statement = f"WITH {relations} {scan.replace('{', '{{').replace('}', '}}')}"
+    judged = tables[first.table_name].sparkSession.sql(statement, **tables).toDF("row_pk", "verdicts")
+    failed = F.filter(F.lit([rule.name for rule in rules]), lambda _, at: F.col("verdicts")[at])
+    return judged.select(F.explode(failed).alias("rule_name"), F.lit(first.table_name).alias("table_name"), "row_pk")
 
 
-def ledger_updates(ledger: DataFrame | None, offenders: DataFrame, run_at: datetime, run_number: int) -> DataFrame:
-    """The entries that a run opens or closes.
+def advance_ledger(
+    open_entries: DataFrame | None, offenders: DataFrame, run_at: datetime, run_number: int
+) -> DataFrame:
+    """The open entries after a run, together with those that it opens.
 
-    An offender without an open entry gets a new one, and an open entry whose record now passes is
-    resolved. Entries that stay open or closed are not returned.
+    An offender without an open entry gets a new one, and an open entry whose record now passes is resolved.
     """
-    identity = offenders.columns
+    identity, offenders = offenders.columns, offenders.fillna("")
     still_open = {"captured_at": instant(run_at), "resolved_at": F.lit(None).cast("timestamp")}
 
     def opened(new_offenders: DataFrame) -> DataFrame:
         return with_surrogate_key(new_offenders, "violation_id", identity, run_number).withColumns(still_open)
 
-    if ledger is None:
+    if open_entries is None:
         return opened(offenders)
-    open_entries = ledger.where(F.isnull("resolved_at"))
-    fixed = open_entries.join(offenders, identity, "left_anti")
-    new_entries = opened(offenders.join(open_entries, identity, "left_anti"))
-    return new_entries.unionByName(fixed.withColumn("resolved_at", instant(run_at)))
+    retested = open_entries.join(offenders.withColumn("_fails", F.lit(True)), identity, "left")
+    carried = retested.withColumn("resolved_at", F.when(F.isnull("_fails"), instant(run_at))).drop("_fails")
+    return opened(offenders.join(open_entries, identity, "left_anti")).unionByName(carried)

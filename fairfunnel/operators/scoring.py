@@ -1,198 +1,194 @@
 """Linear models over logged features: retrain one, or replay the scores that were served.
 
-Features are logged as name and text. A value that is a finite number enters the model as a
-standardised number, and any other as an indicator of that exact text.
+A model is a table of terms, so it can be as wide as the feature log. A term with a ``feature_value``
+applies where a feature has exactly that text. One without multiplies the feature's number, which is first
+damped and standardised if the term has a ``centre`` and ``scale``. The term without a name is the intercept.
 """
 
-from __future__ import annotations
-
-import json
 import math
-from collections.abc import Mapping
-from dataclasses import asdict, astuple, dataclass, replace
-
-from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fairfunnel.functions.formats import parse_if
+from fairfunnel.functions.formats import is_geographic_feature, parse_if
 from fairfunnel.operators.provenance import LIST_KEY, effective_features, list_members
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.ranking import with_position
 from fairfunnel.plans.skew import lookup, route_by_load
-from fairfunnel.policy import is_geographic_name
 from fairfunnel.sources.scratch import materialize
 
-# A term is only estimated if it has this share of the training snapshots, and this many of them.
-# The share also bounds a model at 500 terms.
-MIN_TERM_SHARE = 0.002
-MIN_TERM_COUNT = 20
+TERM_SCHEMA = "feature_name string, feature_value string, centre double, scale double, weight double"
 
-_PENALTY = 0.001
+# The optimiser holds one weight per slot. Beyond this many terms, the rarer ones share slots; none is dropped.
+MAX_SLOTS = 1 << 20
+
+_RIDGE_PENALTY, _PENALTY_HALVINGS = 0.001, 3
 _DECIMALS = 8
 _NUMBER = r"\s*[-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?\s*"
-_NUMERIC = "(number)"
-_TERM = ["feature_name", "level"]
-_TERM_SCHEMA = "feature_name string, level string, centre double, scale double, weight double"
-
+_TERM = ["feature_name", "_level"]
 
-@dataclass(frozen=True)
-class Term:
-    """One input of a model: a numeric feature, or one text value (``level``) of a feature."""
-
-    feature_name: str
-    level: str
-    centre: float = 0.0
-    scale: float = 1.0
-    weight: float = 0.0
 
+def encode(features: DataFrame, recommendations: DataFrame, group: str) -> DataFrame:
+    """Store each recommendation's features with their finite ``number``, if any, split by its ``group``."""
+    number = parse_if("feature_value", _NUMBER, "double")
+    logged = effective_features(features).where(F.isnotnull("feature_value")).drop("snapshot_id")
+    encoded = logged.withColumn("number", F.when(F.abs(number) < math.inf, number))
+    return materialize(lookup(encoded, recommendations.select("rec_id", group), ["rec_id"], "inner"), split_by=[group])
 
-@dataclass(frozen=True)
-class Model:
-    """A logistic score: the sigmoid of the intercept plus the weighted terms that are present."""
 
-    intercept: float
-    terms: tuple[Term, ...] = ()
+def _damped() -> Column:
+    """Nearly linear near zero and logarithmic far from it, so that one absurd value cannot flatten all others."""
+    return F.signum("number") * F.log1p(F.abs("number") / 100)
 
-    def to_json(self) -> str:
-        """Serialise the model for release. A model that uses geography is refused."""
-        names = sorted({term.feature_name for term in self.terms})
-        if geographic := list(filter(is_geographic_name, names)):
-            raise ValueError(f"refusing to save a model that uses {', '.join(geographic)}")
-        return json.dumps({"feature_names": names, **asdict(self)}, indent=1)
 
-    @classmethod
-    def from_json(cls, text: str) -> Model:
-        saved = json.loads(text)
-        return cls(saved["intercept"], tuple(Term(**term) for term in saved["terms"]))
+def _standardised() -> Column:
+    return (_damped() - F.col("centre")) / F.col("scale")
 
 
-def encode(features: DataFrame, recommendations: DataFrame, group: str) -> DataFrame:
-    """Store each recommendation's features as ``feature_name, level, amount``, split by its ``group``.
+def _level(value: Column) -> Column:
+    """A term's value as a join key, in which a numeric term has the empty text."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
 
-    Numbers stay nearly linear up to about ten and become logarithmic beyond, so that one absurd
-    value cannot flatten all others when they are standardised.
-    """
-    number = F.col("number")
-    is_finite = F.abs(number) < math.inf
-    damped = F.signum(number) * F.asinh(F.least(F.abs(number), F.lit(1e15)) / 10)
-    logged = effective_features(features).where(F.isnotnull("feature_value"))
-    encoded = logged.withColumn("number", parse_if("feature_value", _NUMBER, "double")).select(
-        "rec_id",
-        "feature_name",
-        F.when(is_finite, _NUMERIC).otherwise(F.concat(F.lit("="), "feature_value")).alias("level"),
-        F.when(is_finite, damped).otherwise(1.0).alias("amount"),
-    )
-    return materialize(lookup(encoded, recommendations.select("rec_id", group), ["rec_id"], "inner"), split_by=[group])
 
+def _constant(spark: SparkSession, intercept: float) -> DataFrame:
+    return literal_frame(spark, [(None, None, None, None, round(intercept, _DECIMALS))], TERM_SCHEMA)
 
-def _standardised() -> Column:
-    return (F.col("amount") - F.col("centre")) / F.col("scale")
 
+class _Design:
+    """Labelled recommendations as sparse vectors over every term that occurs in them."""
 
-def _supported_terms(encoded: DataFrame) -> list[Term]:
-    support = max(MIN_TERM_COUNT, MIN_TERM_SHARE * encoded.count())
-    moments = encoded.groupBy(*_TERM).agg(
-        F.round(F.avg("amount"), _DECIMALS), F.round(F.stddev_pop("amount"), _DECIMALS), F.count("*").alias("n")
-    )
-    return [
-        Term(name, level, mean, spread or 1.0) if level == _NUMERIC else Term(name, level)
-        for name, level, mean, spread, _ in sorted(moments.where(F.col("n") >= support).collect())
-    ]
-
-
-def _fit(estimator: Predictor, labelled: DataFrame, encoded: DataFrame, fallback: float) -> Model:
-    """Fit ``label`` per ``rec_id``. Without usable terms the model is the constant ``fallback``."""
-    terms = _supported_terms(encoded)
-    if not terms:
-        return Model(fallback)
-    numbered = [(slot, *astuple(term)) for slot, term in enumerate(terms)]
-    slots = literal_frame(labelled.sparkSession, numbered, f"slot int, {_TERM_SCHEMA}")
-    values = [F.sum(F.when(F.col("slot") == slot, _standardised()).otherwise(0.0)) for slot in range(len(terms))]
-    examples = (
-        encoded.join(F.broadcast(slots), _TERM)
-        .unionByName(labelled, allowMissingColumns=True)
-        .groupBy("rec_id")
-        .agg(F.max("label").alias("label"), array_to_vector(F.array(*values)).alias("features"))
-        .where(F.isnotnull("label"))
-    )
-    fitted = estimator.fit(examples)
-    weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
-    weighted = (replace(term, weight=weight) for term, weight in zip(terms, weights, strict=True))
-    return Model(round(fitted.intercept, _DECIMALS), tuple(weighted))
+    def __init__(self, labelled: DataFrame, encoded: DataFrame):
+        value = F.when(F.isnull("number"), F.col("feature_value"))
+        rows = lookup(encoded, labelled, ["rec_id"], "left_semi").withColumn("feature_value", value)
+        rows = rows.withColumn("_level", _level(F.col("feature_value")))
+        spread = F.round(F.stddev_pop(_damped()), 2 * _DECIMALS)
+        terms = rows.groupBy(*_TERM, "feature_value").agg(
+            F.count("*").alias("n"),
+            F.avg(_damped()).cast("float").cast("double").alias("centre"),
+            F.when(spread == 0, 1.0).otherwise(spread).cast("float").cast("double").alias("scale"),
+        )
+        slot = ((F.col("position") - 1) % MAX_SLOTS).cast("int")
+        self.terms = materialize(with_position(terms, [F.desc("n"), *_TERM]).withColumn("slot", slot))
+        self.n_slots = min(self.terms.count(), MAX_SLOTS)
+        entries = (
+            lookup(rows.drop("feature_value"), self.terms, _TERM, "inner")
+            .groupBy("rec_id", "slot")
+            .agg(F.sum(F.coalesce(_standardised(), F.lit(1.0))).alias("amount"))
+            .groupBy("rec_id")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "amount"))).alias("entries"))
+        )
+        stored = materialize(labelled.join(entries, "rec_id", "left"))
+        self.examples = stored.select("label", self._vector(F.coalesce("entries", F.array())).alias("features"))
 
+    def _vector(self, entries: Column) -> Column:
+        """JSON is the one way to make a sparse vector without leaving the JVM."""
+        fields = {"type": F.lit(0), "size": F.lit(self.n_slots), "indices": entries.slot, "values": entries.amount}
+        vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+        return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
-def fit_relevance(recommendations: DataFrame, encoded: DataFrame) -> Model:
-    """Learn the chance that a recommendation is ``viewed``, from the features of just these ones."""
-    viewed = F.col("viewed")
-    n_viewed, n_passed = recommendations.agg(F.count_if(viewed), F.count_if(~viewed)).first()
-    prior = math.log((n_viewed + 1) / (n_passed + 1))
-    if not (n_viewed and n_passed):
-        return Model(prior)
-    labelled = recommendations.select("rec_id", viewed.cast("double").alias("label"))
-    return _fit(LogisticRegression(regParam=_PENALTY), labelled, encoded, prior)
+    def terms_of(self, fitted: LogisticRegressionModel | LinearRegressionModel) -> DataFrame:
+        spark, weights = self.terms.sparkSession, fitted.coefficients.toArray().round(_DECIMALS)
+        by_slot = spark.createDataFrame(pa.table({"slot": np.arange(self.n_slots, dtype=np.int32), "weight": weights}))
+        intercept = _constant(spark, fitted.intercept)
+        return self.terms.join(by_slot, "slot").select(*intercept.columns).unionByName(intercept)
 
 
-def fit_surrogate(recommendations: DataFrame, encoded: DataFrame) -> Model | None:
-    """Reconstruct a model from the scores it served, by least squares on their log odds.
+def fit_relevance(recommendations: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Learn the chance that a recommendation is ``viewed``, from the features of just these ones.
 
-    Returns None if it served no score between 0 and 1.
+    The lasso penalty is the correlation with the label that the luckiest of so many useless terms would show,
+    so those get no weight however many there are. It is eased if it leaves no term at all.
     """
-    served = F.col("score").cast("double")
+    viewed, spark = F.col("viewed"), recommendations.sparkSession
+    n_viewed, n_passed = recommendations.agg(F.count_if(viewed), F.count_if(~viewed)).first()
+    design = _Design(recommendations.select("rec_id", viewed.cast("double").alias("label")), encoded)
+    if not (n_viewed and n_passed and design.n_slots):
+        return _constant(spark, math.log((n_viewed + 1) / (n_passed + 1)))
+    by_chance = math.sqrt(2 * math.log(design.n_slots + 1) * n_viewed * n_passed / (n_viewed + n_passed) ** 3)
+    for halvings in range(_PENALTY_HALVINGS + 1):
+        lasso = LogisticRegression(regParam=by_chance / 2**halvings, elasticNetParam=1.0, standardization=False)
+        if (fitted := lasso.fit(design.examples)).coefficients.numNonzeros():
+            break
+    return design.terms_of(fitted)
+
+
+def fit_stand_in(recommendations: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Reconstruct a model by least squares on the log odds of its scores. Without scores it has no terms."""
+    served, spark = F.col("score").cast("double"), recommendations.sparkSession
     scored = recommendations.where((served > 0) & (served < 1))
-    labelled = scored.select("rec_id", F.ln(served / (1 - served)).alias("label"))
+    labelled = scored.select("rec_id", (F.ln(served / (1 - served)) - F.zeroifnull("noise")).alias("label"))
     (mean,) = labelled.agg(F.avg("label")).first()
     if mean is None:
-        return None
-    return _fit(LinearRegression(solver="normal", regParam=_PENALTY), labelled, encoded, mean)
+        return literal_frame(spark, [], TERM_SCHEMA)
+    design = _Design(labelled, encoded)
+    if not design.n_slots:
+        return _constant(spark, mean)
+    return design.terms_of(LinearRegression(solver="l-bfgs", regParam=_RIDGE_PENALTY).fit(design.examples))
+
+
+def require_no_geography(terms: DataFrame) -> None:
+    """Refuse a model that has a geographic feature."""
+    if found := terms.where(is_geographic_feature("feature_name")).first():
+        raise ValueError(f"refusing to save a model that uses {found.feature_name}")
 
 
-def score(
-    recommendations: DataFrame, encoded: DataFrame, models: Mapping[int, Model], model_id: Column
-) -> DataFrame:
-    """Add ``probability`` from the model that ``model_id`` picks, and the ``n_terms`` that it used.
+def score(recommendations: DataFrame, encoded: DataFrame, terms: DataFrame, model: str) -> DataFrame:
+    """Add ``log_odds`` and the ``n_terms`` behind them. The column ``model`` says whose terms apply.
 
-    A missing feature counts as average. The probability is null where there is no such model.
+    A missing feature adds nothing, which for a standardised term means that it counts as average. The log odds
+    are null where the model has no terms.
     """
-    spark = recommendations.sparkSession
-    terms = [(key, *astuple(term)) for key, model in models.items() for term in model.terms]
-    weights = literal_frame(spark, terms, f"_model bigint, {_TERM_SCHEMA}")
-    intercepts = (F.when(model_id == key, model.intercept) for key, model in models.items())
-    intercept = F.coalesce(*intercepts, F.lit(None).cast("double"))
-    # Contributions are added as decimals, so that a score does not depend on their order.
-    contribution = (F.col("weight") * _standardised()).cast("decimal(28,10)")
+    is_intercept, is_numeric = F.isnull("feature_name"), F.col("_level") == ""
+    weights = terms.where(~is_intercept).withColumn("_level", _level(F.col("feature_value"))).drop("feature_value")
+    readings = F.array_compact(F.array(_level(F.col("feature_value")), F.when(F.isnotnull("number"), "")))
+    contribution = F.col("weight") * F.when(is_numeric, F.coalesce(_standardised(), "number")).otherwise(1.0)
+    # Contributions are added as decimals where they fit, so that a score does not depend on their order.
+    exact = contribution.try_cast("decimal(28,10)")
+    total = F.zeroifnull(F.sum(exact).cast("double")) + F.zeroifnull(F.sum(F.when(exact.isNull(), contribution)))
     sums = (
-        encoded.withColumn("_model", model_id)
-        .join(weights, ["_model", *_TERM])
+        lookup(encoded.withColumn("_level", F.explode(readings)), weights, [model, *_TERM], "inner")
         .groupBy("rec_id")
-        .agg(F.sum(contribution).cast("double").alias("_sum"), F.count("*").alias("n_terms"))
+        .agg(total.alias("_sum"), F.count("*").alias("n_terms"))
     )
-    combined = recommendations.join(sums, "rec_id", "left").fillna(0, ["_sum", "n_terms"])
-    probability = 1 / (1 + F.exp(-intercept - F.col("_sum")))
-    return combined.select(*recommendations.columns, probability.alias("probability"), "n_terms")
+    intercepts = terms.groupBy(model).agg(
+        F.zeroifnull(F.sum(F.when(is_intercept, F.col("weight")))).alias("_intercept")
+    )
+    combined = lookup(recommendations.join(sums, "rec_id", "left").fillna(0, ["_sum", "n_terms"]), intercepts, [model])
+    return combined.select(*recommendations.columns, (F.col("_intercept") + F.col("_sum")).alias("log_odds"), "n_terms")
+
+
+def probability(log_odds: Column) -> Column:
+    """The logistic function."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def replay(recommendations: DataFrame, encoded: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    """Score each recommendation again from its logged features, and rank each list again.
+def replay(recommendations: DataFrame, encoded: DataFrame, terms: DataFrame) -> DataFrame:
+    """Score each recommendation again from its logged features and ``noise``, and rank each list again.
 
-    ``status`` says why a recommendation could not be replayed; it then has no replayed values.
+    ``status`` is the recommendation's ``basis``, or says why it could not be replayed; it then has no replayed
+    values.
     """
-    obstacle = F.when(F.isnull("probability"), "no_model").when(F.col("n_terms") == 0, "no_features")
+    obstacle = F.when(F.isnull("log_odds"), "no_model").when(F.col("n_terms") == 0, "no_features")
+    explored = F.col("log_odds") + F.zeroifnull("noise")
     rescored = materialize(
-        score(recommendations, encoded, models, F.col("model_version_id")).withColumns(
+        score(recommendations, encoded, terms, "model_version_id").withColumns(
             {
-                "status": obstacle.otherwise("replayed"),
-                "replayed_score": F.when(obstacle.isNull(), F.col("probability")),
+                "status": obstacle.otherwise(F.col("basis")),
+                "replayed_score": F.when(obstacle.isNull(), probability(explored)),
+                "log_odds": explored,
             }
         )
     )
-    best_first = [F.desc("probability"), "rank", "rec_id"]
+    best_first = [F.desc("log_odds"), "rank", "rec_id"]
     in_list = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy(*best_first))
     ranks = route_by_load(
-        list_members(rescored.where(F.isnotnull("probability"))),
+        list_members(rescored.where(F.isnotnull("log_odds"))),
         LIST_KEY,
         ordinary=lambda part: part.select("rec_id", in_list.cast("bigint").alias("position")),
         hot=lambda part, _: with_position(part, best_first, LIST_KEY).select("rec_id", "position"),
@@ -212,10 +208,9 @@ def replay(recommendations: DataFrame, encoded: DataFrame, models: Mapping[int,
 
 
 def replay_fidelity(replayed: DataFrame) -> DataFrame:
-    """Per model, how much of what it served its logged features account for."""
-    return replayed.groupBy("model_version_id").agg(
+    """Per model and status, how much of what was served the logs account for."""
+    return replayed.groupBy("model_version_id", "status").agg(
         F.count("*").alias("n_recommendations"),
-        F.count("replayed_score").alias("n_replayed"),
         F.avg(F.abs("score_error")).alias("mean_score_error"),
         F.avg(F.abs("rank_shift")).alias("mean_rank_shift"),
         F.avg((F.col("rank_shift") == 0).cast("int")).alias("same_rank_share"),

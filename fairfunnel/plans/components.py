@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.plans.skew import lookup
-from fairfunnel.sources.scratch import materialize
+from fairfunnel.sources.scratch import materialize, scratch_folder
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -37,14 +37,10 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give every ``node`` that is linked to another its ``component``: the lowest node in it."""
-    edges = materialize(
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(
-            F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-        )
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    members = F.explode(F.array("high", "low")).alias("node")
-    return edges.select(members, F.col("low").alias("component")).distinct()
+    ends = F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
+    with scratch_folder(links.sparkSession) as work:
+        edges = materialize(links.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct(), into=work)
+        while not _only_stars(edges):
+            edges = materialize(_small_star(_large_star(edges)), into=work)
+        members = F.explode(F.array("high", "low")).alias("node")
+        return materialize(edges.select(members, F.col("low").alias("component")).distinct())

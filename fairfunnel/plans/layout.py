@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions import ColumnOrName
@@ -22,6 +22,17 @@ def rows_per_day(rows: DataFrame, time: ColumnOrName) -> dict[date | None, int]:
     return dict(rows.groupBy(utc_day(time)).count().collect())
 
 
+def period_start(time: ColumnOrName, period: str) -> Column:
+    """The first day of the UTC week, month or year of an instant; ``date.max`` for null, which is open-ended."""
+    first_day = F.greatest(F.trunc(utc_day(time), period), F.lit(str(date.min)).cast("date"))
+    return F.least(F.when(F.isnotnull(time), first_day), F.lit(str(date.max)).cast("date"))
+
+
+def in_day_folders(rows: DataFrame, day: Column) -> DataFrame:
+    """Add ``DAY``, and let Spark bring each day's rows into as few files as their size allows."""
+    return rows.withColumn(DAY, day).hint("rebalance", DAY)
+
+
 def cluster_by_day(rows: DataFrame, time: str, spread_by: Sequence[str], days: Mapping[date, int]) -> DataFrame:
     """Add ``DAY`` and ``CELL``, and bring each cell's rows together so that they become one file.
 

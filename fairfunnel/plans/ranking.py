@@ -1,6 +1,6 @@
 """Pick, number and key rows without sorting a table or a hot group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from fairfunnel.sources.scratch import materialize
 _CELL_BITS = 28
 _RANK_BITS = 14
 
+# Prepends to rows a surrogate key of the given name for their natural key.
+KeyAssigner = Callable[[DataFrame, str, Sequence[str]], DataFrame]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row of each key that comes first in ``order``.
@@ -72,13 +75,19 @@ def with_surrogate_key(
     row's rank among the few that share the cell, which is unique up to four trillion rows. Loads
     into the same table keep apart by passing different values of ``generation``.
     """
-    cell = F.shiftrightunsigned(F.xxhash64(*natural_key), 64 - _CELL_BITS)
     rank = F.row_number().over(Window.partitionBy("_cell").orderBy(*natural_key))
-    ranked = rows.withColumn("_cell", cell).withColumn("_rank", rank)
-    prefix = F.shiftleft(F.col("_cell") + (generation << _CELL_BITS), _RANK_BITS)
-    return ranked.select((prefix + _checked_rank(name)).alias(name), *rows.columns)
+    ranked = rows.withColumn("_cell", key_cell(natural_key, F.lit(generation))).withColumn("_rank", rank)
+    return ranked.select(key_in_cell(F.col("_cell"), F.col("_rank")).alias(name), *rows.columns)
+
+
+def key_cell(natural_key: Sequence[str], group: Column) -> Column:
+    """The first surrogate key of a hash cell. Each of two million groups has cells of its own."""
+    cell = F.shiftrightunsigned(F.xxhash64(*natural_key), 64 - _CELL_BITS)
+    group = F.pmod(group.cast("bigint"), F.lit(1 << 63 - _CELL_BITS - _RANK_BITS))
+    return F.shiftleft(F.shiftleft(group, _CELL_BITS) + cell, _RANK_BITS)
 
 
-def _checked_rank(name: str) -> Column:
-    overflow = F.raise_error(F.lit(f"too many rows in one load to keep {name} unique"))
-    return F.when(F.col("_rank") < 1 << _RANK_BITS, F.col("_rank")).otherwise(overflow)
+def key_in_cell(cell: Column, rank: Column) -> Column:
+    """The surrogate key of the row that has this rank in its cell."""
+    overflow = F.raise_error(F.lit("too many rows in one load to keep their surrogate keys unique"))
+    return cell + F.when(rank < 1 << _RANK_BITS, rank).otherwise(overflow)

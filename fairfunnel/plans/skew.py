@@ -43,16 +43,11 @@ def restrict(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 
-def exclude(rows: DataFrame, keys: DataFrame, suspects: Column, n_suspects: int) -> DataFrame:
-    """The rows that match none of many distinct ``keys``, given that only ``suspects`` can match.
-
-    A few suspects are sent to where the keys are, and no more keys than that can come back.
-    Otherwise they meet in a shuffle, which the other rows are spared.
-    """
-    if n_suspects <= MAX_BROADCAST_KEYS:
-        matched = restrict(keys, rows.where(suspects).select(*keys.columns), n_suspects)
-        return rows.join(F.broadcast(matched), keys.columns, "left_anti").select(*rows.columns)
-    return rows.where(~suspects).unionByName(lookup(rows.where(suspects), keys, keys.columns, "left_anti"))
+def without(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that :func:`restrict` leaves out."""
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(*rows.columns)
+    return lookup(rows, keys.distinct(), keys.columns, "left_anti")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -71,8 +71,8 @@ def quality_summary(issues: Records) -> str:
     return _document("Data quality", f"{n_violated} of {len(issues)} rules found something.", sections)
 
 
-def audit_report(assessments: Records) -> str:
-    """The quarterly bias audit, with a section per quarter."""
+def audit_report(assessments: Records, unregistered: Records) -> str:
+    """The quarterly bias audit: a section per quarter, and the totals of models that were never registered."""
     lead = (
         "Users count as high if an area of theirs is more than half minority. Every ratio is high over low. "
         "The selection rate is purchases per view of recommended products, and an impact ratio below "
@@ -97,4 +97,10 @@ def audit_report(assessments: Records) -> str:
         f"Quarter from {quarter}": table([row for row in assessments if row["quarter_start"] == quarter], columns)
         for quarter in sorted({row["quarter_start"] for row in assessments})
     }
+    sections["Unregistered models"] = (
+        "These models served without being registered. The table `assessment` lists each of them with its "
+        f"figures and the finding `unregistered_model`.\n\n{table(unregistered)}"
+        if unregistered
+        else "Every model that served was registered."
+    )
     return _document("Bias audit", lead, sections)

@@ -33,7 +33,9 @@ EVENT_COLUMNS = tuple(EVENT.names)
 ACTION_COLUMNS = ("event_time", "event_type", "product_id", "user_id", "user_session")
 
 # One user-written quality rule.
-RULE = _schema(name=TEXT, dimension=TEXT, severity=TEXT, sql_test=TEXT, threshold=T.DoubleType())
+RULE = _schema(
+    name=TEXT, dimension=TEXT, severity=TEXT, sql_test=TEXT, threshold=T.DoubleType(), table_name=TEXT, row_key=TEXT
+)
 
 TABLES = {
     "ecommerce_events": T.StructType([*EVENT, T.StructField("received_at", TIMESTAMP)]),
@@ -91,6 +93,10 @@ TABLES = {
         retired_at=TIMESTAMP,
         notes=TEXT,
     ),
+    "model_weights": _schema(
+        weight_id=BIGINT, model_version_id=BIGINT, feature_name=TEXT, feature_value=TEXT, weight=T.DecimalType(9, 6)
+    ),
+    "exploration_log": _schema(rec_id=BIGINT, noise=T.DecimalType(9, 6)),
     "consent_log": _schema(
         consent_id=BIGINT,
         user_id=BIGINT,

@@ -6,7 +6,8 @@ from fairfunnel.plans.frames import literal_frame
 from fairfunnel.schemas import TABLES
 from fairfunnel.sources.csv_files import read_csv, read_mixed_csv
 from fairfunnel.sources.event_exports import read_lines
-from fairfunnel.sources.store import Store
+from fairfunnel.sources.scratch import materialize
+from fairfunnel.sources.store import RESTRICTED, Store
 
 # Where raw CSV exports and the Parquet files of the live feed land, within a data folder.
 EXPORT_FOLDER, FEED_FOLDER = "event_files", "event_feed"
@@ -15,14 +16,13 @@ EXPORT_FOLDER, FEED_FOLDER = "event_files", "event_feed"
 class Inputs:
     """Finds each table as ``<name>.parquet`` or ``<name>.csv`` and reads it in its declared types.
 
-    Raw exports may also be given as files in ``event_files``. If the folder is the output of
-    another job, the tables of its latest commit are read.
+    Raw exports may also be given as files in ``event_files``. The folder may be the output of another
+    job, whose restricted tables are found too. CSV is parsed once, into Parquet on shared storage.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        store = Store(spark, data_dir)
-        self.folder = store.commits[-1].location if store.commits else store.root
+        self.folder = Store(spark, data_dir).root
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -31,21 +31,26 @@ class Inputs:
             self._tables[name] = self._open(name)
         return self._tables[name]
 
-    def or_empty(self, name: str) -> DataFrame:
-        """A table that a job can do without."""
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table in any form."""
         try:
-            return self[name]
+            return self[name] is not None
         except FileNotFoundError:
-            return literal_frame(self.spark, [], TABLES[name])
+            return False
+
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that a job can do without."""
+        return self[name] if self.has(name) else literal_frame(self.spark, [], TABLES[name])
 
     def _open(self, name: str) -> DataFrame:
         schema = TABLES[name]
-        if (parquet := self.folder / f"{name}.parquet").exists():
-            return self.spark.read.schema(schema).parquet(str(parquet))
+        for parquet in (self.folder / f"{name}.parquet", self.folder / f"{RESTRICTED}/{name}.parquet"):
+            if parquet.exists():
+                return self.spark.read.schema(schema).parquet(str(parquet))
         if (csv := self.folder / f"{name}.csv").exists():
             if name == "user_location":
-                return read_mixed_csv(self.spark, str(csv), schema, key="user_id")
-            return read_csv(self.spark, str(csv), schema)
+                return materialize(read_mixed_csv(self.spark, str(csv), schema, key="user_id"))
+            return materialize(read_csv(self.spark, str(csv), schema))
         if name == "event_file_lines" and (exports := self.folder / EXPORT_FOLDER).exists():
             return read_lines(self.spark, str(exports))
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")

@@ -46,11 +46,12 @@ def scratch_folder(spark: SparkSession) -> Iterator[Location]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, split_by: Sequence[str] = (), into: Location | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it out and reading it back.
 
-    A later filter on the few-valued columns ``split_by`` reads only its own part.
+    A later filter on the few-valued columns ``split_by`` reads only its own part. The files last as long
+    as the :func:`scratch_folder` that they are written ``into``, or else as long as the application.
     """
-    path = str(scratch_location(rows.sparkSession))
+    path = str(into / uuid4().hex if into else scratch_location(rows.sparkSession))
     rows.write.parquet(path, partitionBy=list(split_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -1,16 +1,19 @@
-"""A job's output folder, which changes only by whole commits.
+"""A job's output folder: plain Parquet, CSV and text at fixed paths, which change together or not at all.
 
-A run writes plain Parquet, CSV and text files into a new subfolder and then publishes a small JSON
-record of them. Readers follow the records, so a run that stops half way is invisible, a batch can
-be recognised as done, and nothing is ever overwritten or deleted. One writer at a time is assumed.
+A commit writes into ``_staged``, then publishes one small marker that lists the renames which put its
+outputs in place. Whoever opens the folder next finishes those renames, so a stop at any point leaves
+either the old state or the new one. One writer at a time is assumed.
+
+What a commit replaces is deleted only if the running application wrote it. The outputs of earlier runs
+are kept under ``_superseded`` until their owner deletes them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from copy import deepcopy
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -20,132 +23,141 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairfunnel.plans.frames import concurrently, literal_frame
-from fairfunnel.plans.layout import CELL, DAY, cluster_by_day, rows_per_day
-from fairfunnel.plans.ranking import latest_per_key
-from fairfunnel.plans.skew import Step
-from fairfunnel.sources.csv_files import write_csv
+from fairfunnel.plans.layout import CELL, DAY
+from fairfunnel.sources.csv_files import read_written_csv, write_csv
 from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import scratch_location
 
 REPLACE, APPEND = "replace", "append"
+RESTRICTED, STAGED, SUPERSEDED = "restricted", "_staged", "_superseded"
 
-# An upserted row with this column set removes its key from the table.
-DELETED = "_deleted"
-
-_VERSION = "_version"
-_RECORDS = "_commits"
-_RESTRICTED = "restricted"
+# By the id of a folder's latest commit, if this process made it: the paths that, before the commit, held
+# nothing from other runs.
+_made_here: dict[str, set[str]] = {}
 
 
-@dataclass
-class _Part:
-    """What one commit wrote to one table."""
+def _day_folder(path: str, day: date) -> str:
+    return f"{path}/{DAY}={day}"
 
-    folder: str
-    mode: str
-    schema: dict
-    keys: Sequence[str] = ()
-    by_day: str | None = None
-    days: Sequence[str] = ()
 
-    def folders(self, days: set[str] | None) -> list[str]:
-        if self.by_day is None or days is None:
-            return [self.folder]
-        return [f"{self.folder}/{DAY}={day}" for day in self.days if day in days]
+def _days_in(folder: Location) -> set[date]:
+    return {date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folder.names() if name.startswith(DAY)}
 
 
-def _scan(root: Location, parts: Sequence[_Part], days: set[str] | None = None) -> DataFrame:
-    schema = StructType.fromJson(parts[-1].schema)
-    paths = [f"{root}/{folder}" for part in parts for folder in part.folders(days)]
+def _scan(spark: SparkSession, table: dict, folders: Iterable[Location]) -> DataFrame:
+    schema, paths = StructType.fromJson(table["schema"]), [str(folder) for folder in folders if folder.exists()]
     if not paths:
-        return literal_frame(root.spark, [], schema)
-    return root.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return literal_frame(spark, [], schema)
+    if table["path"].endswith(".csv"):
+        return read_written_csv(spark, paths, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-@dataclass
 class Commit:
-    """The outputs of one run or batch. Every write returns the rows as read back."""
+    """The outputs of one run or batch, and the folder's ``notes`` as they will be afterwards.
 
-    root: Location
-    number: int
-    label: str
-    folder: str
-    tables: dict[str, _Part] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
+    A write returns its rows as read back from where they are staged, so they are of use only until the
+    commit ends. From then on, read them from the store.
+    """
 
-    @property
-    def location(self) -> Location:
-        return self.root / self.folder
+    def __init__(self, store: Store, label: str):
+        self.store, self.label, self.number, self.id = store, label, store.n_commits, uuid4().hex
+        self.staging = store.root / f"{STAGED}/{self.id}"
+        self.tables, self.notes = dict(store.catalogue), deepcopy(store.notes)
+        self.written: set[str] = set()
+        self.retired: set[str] = set()
+
+    def has(self, table: str) -> bool:
+        """Whether the table is stored or has been written."""
+        return table in self.tables
+
+    def _stored_days(self, path: str) -> set[date]:
+        kept = set() if path in self.retired else _days_in(self.store.root / path)
+        return {day for day in kept if _day_folder(path, day) not in self.retired}
+
+    def days(self, table: str) -> set[date]:
+        """The days that a table which is laid out by day will have; none if there is no such table."""
+        if not self.has(table):
+            return set()
+        path = self.tables[table]["path"]
+        return self._stored_days(path) | _days_in(self.staging / path)
+
+    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
+        """A table as it will be after this commit, or only some of its ``days``."""
+        root, path = self.store.root, self.tables[table]["path"]
+        if self.tables[table]["by_day"] and not (path in self.retired and days is None):
+            wanted = self.days(table) if days is None else set(days)
+            folders = [root / _day_folder(path, day) for day in sorted(wanted & self._stored_days(path))]
+            folders += [self.staging / _day_folder(path, day) for day in sorted(wanted & _days_in(self.staging / path))]
+        else:
+            folders = [self.staging / path, *([] if path in self.retired else [root / path])]
+        return _scan(root.spark, self.tables[table], folders)
+
+    def drop(self, *tables: str) -> None:
+        """Let these tables start anew, if there are any."""
+        self.retired.update(self.tables.pop(table)["path"] for table in tables if self.has(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The rows that this commit wrote to a table."""
-        return _scan(self.root, [self.tables[table]])
+    def _claim(self, table: str, path: str, schema: StructType, mode: str, by_day: bool = False) -> Location:
+        if mode == REPLACE or not self.has(table):
+            self.drop(table)
+            self.retired.add(path)
+        self.tables[table] = {"path": path, "schema": schema.jsonValue(), "by_day": by_day}
+        self.written.add(path)
+        return self.staging / path
 
     def write(
-        self, table: str, rows: DataFrame, mode: str = REPLACE, by_day: str | None = None, restricted: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        mode: str = REPLACE,
+        *,
+        replacing: Iterable[date] = (),
+        restricted: bool = False,
     ) -> DataFrame:
         """Replace a table or append to it.
 
-        With ``by_day``, the rows must come from ``cluster_by_day`` on that time column, and each day
-        gets a folder. A ``restricted`` table goes under ``restricted/``, which only the owner may
-        enter; on an object store, that one prefix is where to attach an access policy.
+        Rows that have the column ``DAY`` get a folder per day, and an append can be ``replacing`` some of the
+        stored days. A table that was once ``restricted`` stays under ``restricted/``, which only the owner
+        may enter; on an object store, attach an access policy to that prefix and to the hidden ones.
         """
-        folder = f"{self.folder}/{table}.parquet"
-        if restricted:
-            (self.root / _RESTRICTED).make_private_folder()
-            folder = f"{_RESTRICTED}/{folder}"
-        target = self.root / folder
-        if by_day is None:
-            rows.write.parquet(str(target))
-            self.tables[table] = _Part(folder, mode, rows.schema.jsonValue())
-        else:
-            rows.drop(CELL).write.partitionBy(DAY).parquet(str(target))
-            days = [name.removeprefix(f"{DAY}=") for name in target.names()]
-            self.tables[table] = _Part(folder, mode, rows.drop(DAY, CELL).schema.jsonValue(), (), by_day, days)
-        return self.read(table)
+        restricted = restricted or self.has(table) and self.tables[table]["path"].startswith(f"{RESTRICTED}/")
+        path, by_day = f"{RESTRICTED}/{table}.parquet" if restricted else f"{table}.parquet", DAY in rows.columns
+        target = self._claim(table, path, rows.drop(DAY, CELL).schema, mode, by_day)
+        rows.drop(CELL).write.parquet(str(target), mode="append", partitionBy=DAY if by_day else None)
+        self.retired.update([_day_folder(path, day) for day in replacing])
+        return _scan(rows.sparkSession, self.tables[table], [target])
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
-        written = concurrently(self.root.spark, *(partial(self.write, *table) for table in tables.items()))
+        written = concurrently(self.store.spark, *(partial(self.write, *table) for table in tables.items()))
         return dict(zip(tables, written, strict=True))
 
-    def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], by_day: str | None = None
-    ) -> DataFrame:
-        """Write new versions of some keys, leaving the rest of the table untouched."""
-        if by_day is not None and by_day not in keys:
-            raise ValueError("all versions of a key must fall on one day, so by_day must be a key")
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        versions = rows.withColumns({DELETED: deleted, _VERSION: F.lit(self.number)})
-        written = self.write(table, versions, APPEND, by_day)
-        self.tables[table].keys = list(keys)
-        return written.drop(_VERSION)
-
-    def sift(
-        self,
-        rows: DataFrame,
-        accepted: str,
-        refused: str,
-        modes: tuple[str, str] = (REPLACE, REPLACE),
-    ) -> tuple[DataFrame, DataFrame]:
+    def sift(self, rows: DataFrame, accepted: str, refused: str, modes: tuple[str, str] = (REPLACE, REPLACE)) -> None:
         """In one pass, write rows with empty ``reasons`` to one table and the rest to another."""
-        folder = f"{self.folder}/{accepted}"
+        sifted = self.staging / f"sifted-{accepted}"
         destination = F.when(F.col("reasons") == "", accepted).otherwise(refused)
-        routed = rows.withColumn("table", destination)
-        routed.write.partitionBy("table").parquet(str(self.root / folder))
+        rows.withColumn("table", destination).write.parquet(str(sifted), partitionBy="table")
         schemas = (rows.drop("reasons").schema, rows.schema)
         for table, mode, schema in zip((accepted, refused), modes, schemas, strict=True):
-            self.tables[table] = _Part(f"{folder}/table={table}", mode, schema.jsonValue())
-            (self.root / self.tables[table].folder).make_folder()
-        return self.read(accepted), self.read(refused)
+            (sifted / f"table={table}").make_folder().move_to(self._claim(table, f"{table}.parquet", schema, mode))
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a folder of CSV files in the hand-off format."""
-        return write_csv(rows, f"{self.location}/{name}.csv")
+        """Replace the table ``NAME.csv``, a folder of files in the hand-off format."""
+        return write_csv(rows, str(self._claim(f"{name}.csv", f"{name}.csv", rows.schema, REPLACE)))
 
     def write_text(self, file_name: str, text: str) -> None:
-        """Write a report or another small document."""
-        (self.location / file_name).write_text(text)
+        """Replace a report or another small document."""
+        (self.staging / file_name).write_text(text)
+        self.retired.add(file_name)
+        self.written.add(file_name)
+
+    def arrivals(self, path: str) -> Iterator[str]:
+        """The staged files and folders under a path that have to be renamed into place."""
+        if path in self.retired or not (self.store.root / path).exists():
+            yield path
+        else:
+            for name in (self.staging / path).names():
+                yield from self.arrivals(f"{path}/{name}")
 
 
 class Store:
@@ -154,95 +166,106 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark, self.is_temporary = spark, path is None
         self.root = scratch_location(spark) if self.is_temporary else Location(spark, path)
-        self.commits = [self._load(name) for name in (self.root / _RECORDS).names()]
+        self.n_commits = self._count_markers()
+        self._state = {"id": "", "tables": {}, "notes": {}}
+        if self.n_commits:
+            self._adopt(json.loads(self._marker(self.n_commits - 1).read_text()))
+
+    def _marker(self, number: int) -> Location:
+        return self.root / f"_commits/{number:08d}.json"
+
+    def _count_markers(self) -> int:
+        """They are numbered without gaps, so a few probes do what a listing of all of them would."""
+        count, step = 0, 1
+        while step:
+            if self._marker(count + step - 1).exists():
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        return count
 
-    def _load(self, record_name: str) -> Commit:
-        record = json.loads((self.root / f"{_RECORDS}/{record_name}").read_text())
-        record["tables"] = {table: _Part(**part) for table, part in record["tables"].items()}
-        return Commit(self.root, **record)
+    def _adopt(self, state: dict) -> None:
+        """Take on a published state, and finish its renames. Each can be seen to be done or not."""
+        self._state, staging = state, self.root / f"{STAGED}/{state['id']}"
+        if not staging.exists():
+            return
+        for path in state["leaving"]:
+            if not (kept := (self.root / SUPERSEDED).make_private_folder() / f"{state['id']}/{path}").exists():
+                (self.root / path).move_to(kept)
+        for path in state["arriving"]:
+            if path.startswith(f"{RESTRICTED}/"):
+                (self.root / RESTRICTED).make_private_folder()
+            if (staging / path).exists():
+                (staging / path).move_to(self.root / path)
+        if (owned := _made_here.get(state["id"])) is not None:
+            own = [path for path in state["leaving"] if path in owned or path.rpartition("/")[0] in owned]
+            staging.remove()
+            for path in [""] if own == state["leaving"] else own:
+                (self.root / f"{SUPERSEDED}/{state['id']}/{path}").remove()
 
-    def find(self, label: str) -> Commit | None:
-        """The commit with this label, which shows that its batch is already done."""
-        return next((commit for commit in self.commits if commit.label == label), None)
+    @property
+    def catalogue(self) -> dict[str, dict]:
+        """The path, schema and layout of each published table."""
+        return self._state["tables"]
 
-    def noted(self, subject: str) -> list:
-        """What the commits have noted on a subject, oldest first."""
-        return [commit.notes[subject] for commit in self.commits if subject in commit.notes]
+    @property
+    def notes(self) -> dict:
+        """What the jobs have noted about their progress."""
+        return self._state["notes"]
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Collect writes and publish them together, unless the block raises."""
-        number = self.commits[-1].number + 1 if self.commits else 0
-        commit = Commit(self.root, number, label, f"{number:08d}-{uuid4().hex[:8]}")
-        yield commit
-        record = {
-            "number": number,
+        commit = Commit(self, label)
+        (self.root / STAGED).make_private_folder()
+        try:
+            yield commit
+        except Exception:
+            commit.staging.remove()
+            raise
+        marker = {
+            "id": commit.id,
             "label": label,
-            "folder": commit.folder,
-            "tables": {table: asdict(part) for table, part in commit.tables.items()},
+            "renewed": sorted(commit.retired),
+            "leaving": sorted(path for path in commit.retired if (self.root / path).exists()),
+            "arriving": [found for path in sorted(commit.written) for found in commit.arrivals(path)],
             "notes": commit.notes,
+            "tables": commit.tables,
         }
-        draft = commit.location / "_record.json"
-        draft.write_text(json.dumps(record, indent=1))
-        draft.move_to(self.root / f"{_RECORDS}/{number:08d}.json")
-        self.commits.append(commit)
+        draft = commit.staging / "_marker.json"
+        draft.write_text(json.dumps(marker))
+        owned = _made_here.get(self._state["id"])
+        _made_here[commit.id] = set() if owned is None else owned | set(self._state["renewed"])
+        draft.move_to(self._marker(commit.number))
+        _made_here.pop(self._state["id"], None)
+        self.n_commits += 1
+        self._adopt(marker)
+
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace one table, and return it as read back."""
+        with self.commit(table) as commit:
+            commit.write(table, rows)
+        return self.read(table)
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return sorted({table for commit in self.commits for table in commit.tables})
+        return sorted(self.catalogue)
 
     def has(self, table: str) -> bool:
         """Whether the table has been published."""
-        return table in self.tables()
-
-    def _live_parts(self, table: str) -> list[_Part]:
-        parts = [commit.tables[table] for commit in self.commits if table in commit.tables]
-        if not parts:
-            raise KeyError(f"{self.root} has no table {table}")
-        start = max((at for at, part in enumerate(parts) if part.mode == REPLACE), default=0)
-        return parts[start:]
+        return table in self.catalogue
 
     def days(self, table: str) -> set[date]:
-        """The days that have rows in a table that is laid out by day; none before its first commit."""
-        parts = self._live_parts(table) if self.has(table) else []
-        return {date.fromisoformat(day) for part in parts for day in part.days}
-
-    def read(
-        self, table: str, days: Iterable[date] | None = None, narrow: Step | None = None
-    ) -> DataFrame:
-        """The current rows of a table.
-
-        ``days`` limits a table that is laid out by day to those folders. ``narrow`` is applied
-        before the versions of an upserted table are resolved, so that picking a few keys does not
-        shuffle the rest; it must select by key columns only.
-        """
-        parts = self._live_parts(table)
-        rows = _scan(self.root, parts, None if days is None else {str(day) for day in days})
-        if narrow is not None:
-            rows = narrow(rows)
-        if not parts[-1].keys:
-            return rows
-        if len(parts) > 1:
-            rows = latest_per_key(rows, parts[-1].keys, [_VERSION])
-        return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that several batches have added to, so that it is read from few files."""
-        *older, layout = self._live_parts(table)
-        if not older:
-            return
-        rows = self.read(table)
-        if layout.by_day:
-            rows = cluster_by_day(rows, layout.by_day, rows.columns, rows_per_day(rows, layout.by_day))
-        with self.commit(f"compact-{table}") as commit:
-            if layout.keys:
-                commit.upsert(table, rows, layout.keys, layout.by_day)
-                commit.tables[table].mode = REPLACE
-            else:
-                commit.write(table, rows, REPLACE, layout.by_day)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of table versions that a later commit has replaced."""
-        live = {part.folder for table in self.tables() for part in self._live_parts(table)}
-        written = (part.folder for commit in self.commits for part in commit.tables.values())
-        return [f"{self.root}/{folder}" for folder in written if folder not in live]
+        """The days of a table that is laid out by day; none if there is no such table."""
+        return _days_in(self.root / self.catalogue[table]["path"]) if self.has(table) else set()
+
+    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of a table or of some of its ``days``. The result is good until those files are replaced."""
+        path = self.catalogue[table]["path"]
+        folders = [path] if days is None else [_day_folder(path, day) for day in sorted(days)]
+        return _scan(self.spark, self.catalogue[table], (self.root / folder for folder in folders))
+
+    def read_leftovers(self, table: str) -> DataFrame:
+        """The rows of a table that earlier runs wrote and that were superseded or never published."""
+        commits = (self.root / f"{area}/{name}" for area in (SUPERSEDED, STAGED) for name in (self.root / area).names())
+        return _scan(self.spark, self.catalogue[table], (folder / self.catalogue[table]["path"] for folder in commits))

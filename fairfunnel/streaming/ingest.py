@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fairfunnel.operators.cleansing import ACCEPTED, REJECTED, screen_events
 from fairfunnel.sources.store import APPEND, Commit, Store
 from fairfunnel.streaming.runner import run_into
-from fairfunnel.warehouse.fact_table import FACTS, FactTable
+from fairfunnel.warehouse.fact_table import FACTS
+from fairfunnel.warehouse.migration import load_events
+from fairfunnel.warehouse.session_table import SESSIONS
 
 LANDED = "landed_events"
 
@@ -26,11 +28,26 @@ def start_fact_load(
     """
 
     def load(commit: Commit, batch: DataFrame) -> None:
-        FactTable(store, as_of or datetime.now(UTC)).load(commit, batch)
+        load_events(commit, batch, as_of or datetime.now(UTC))
 
     return run_into(store, FACTS, feed, load, every)
 
 
+def start_session_upsert(
+    feed: DataFrame, store: Store, as_of: datetime | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Load the facts as :func:`start_fact_load` does, and restate the sessions that each batch touches.
+
+    Sessions are computed from the facts, so a redelivery in any later batch adds nothing, while a late event
+    can still move a session's start and change its owner. A folder needs only one of the two queries.
+    """
+
+    def load(commit: Commit, batch: DataFrame) -> None:
+        load_events(commit, batch, as_of or datetime.now(UTC), sessions=True)
+
+    return run_into(store, SESSIONS, feed, load, every)
+
+
 def start_quarantine(
     feed: DataFrame, store: Store, catalogue: DataFrame, as_of: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:

@@ -19,6 +19,7 @@ from fairfunnel.functions.conversion import (
 )
 from fairfunnel.functions.validation import holds
 from fairfunnel.operators.enrichment import with_cohort
+from fairfunnel.plans.ranking import latest_per_key
 from fairfunnel.policy import DEPLOYMENT_THRESHOLD
 from fairfunnel.sources.store import Commit, Store
 from fairfunnel.streaming.runner import run_into
@@ -44,7 +45,8 @@ def start_hourly_funnel(feed: DataFrame, store: Store, every: str | None = None)
     )
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(HOURLY_FUNNEL, changed.repartition(1), ["hour_start"])
+        known = changed.unionByName(commit.read(HOURLY_FUNNEL)) if commit.has(HOURLY_FUNNEL) else changed
+        commit.write(HOURLY_FUNNEL, latest_per_key(known, ["hour_start"], ["n_events"]))
 
     return run_into(store, HOURLY_FUNNEL, rows, upsert, every, output_mode="update")
 

@@ -1,9 +1,8 @@
-"""Jobs that join behaviour to demographics leave a trace of having done so."""
+"""Jobs that read personal data or join behaviour to demographics leave a trace of having done so."""
 
 import json
 from datetime import UTC, datetime
 
-from fairfunnel.operators.governance import JOIN_DEMOGRAPHIC
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.schemas import TABLES
 from fairfunnel.sources.store import APPEND, Commit
@@ -11,10 +10,10 @@ from fairfunnel.sources.store import APPEND, Commit
 AUDIT_LOG = "audit_log"
 
 
-def record_demographic_join(commit: Commit, object_type: str, reason: str) -> None:
+def record_access(commit: Commit, action: str, object_type: str, reason: str) -> None:
     """Append an entry, in the name of the Spark user, to the output's own audit log."""
-    spark = commit.root.spark
+    spark = commit.store.spark
     payload = json.dumps({"reason": reason, "application": spark.sparkContext.applicationId})
     actor = spark.sparkContext.sparkUser()
-    entry = (commit.number, actor, JOIN_DEMOGRAPHIC, object_type, commit.label, payload, datetime.now(UTC))
+    entry = (commit.number, actor, action, object_type, commit.label, payload, datetime.now(UTC))
     commit.write(AUDIT_LOG, literal_frame(spark, [entry], TABLES[AUDIT_LOG]), APPEND)

@@ -1,26 +1,23 @@
 """Load raw events into the fact table so that each fact is stored exactly once."""
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields
-from datetime import UTC, date, datetime, time
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.clock import falls_on, instant, utc_day, week_start
+from fairfunnel.functions.clock import falls_on, utc_day
 from fairfunnel.functions.validation import holds
 from fairfunnel.operators.cleansing import screen_events
-from fairfunnel.operators.facts import FACT_KEY, in_fact_terms, is_valid_event, keyed_facts, thin_floods
-from fairfunnel.plans.frames import concurrently, literal_frame
-from fairfunnel.plans.layout import rows_per_day
-from fairfunnel.plans.skew import exclude
-from fairfunnel.sources.store import APPEND, Commit, Store
+from fairfunnel.operators.facts import FACT_KEY, id_cell, in_fact_terms, is_valid_event, keyed_facts, thin_floods
+from fairfunnel.plans.frames import concurrently
+from fairfunnel.plans.layout import DAY, in_day_folders, rows_per_day
+from fairfunnel.plans.skew import restrict
+from fairfunnel.sources.store import APPEND, Commit
 
 FACTS, INVALID_EVENTS = "fact_event", "invalid_events"
 
-# The number of valid events per day of event time, and that of invalid ones under None.
-DayCounts = Mapping[date | None, int]
-
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -33,78 +30,59 @@ class LoadCounts:
     n_facts_after: int
 
 
-class FactTable:
-    """The stored facts, with the quarantine and the record of loads that go with them."""
-
-    def __init__(self, store: Store, as_of: datetime):
-        self.store, self.as_of = store, as_of
-        self._is_valid = is_valid_event(as_of)
-
-    def load(self, commit: Commit, events: DataFrame, mode: str = APPEND) -> LoadCounts:
-        """Write the new facts among ``events``, quarantine the invalid rows, and note the counts."""
-        return self._load(commit, events, rows_per_day(events, self._valid_time()), mode)
-
-    def load_weekly(self, log: DataFrame) -> None:
-        """Load what a log has received since the last call, with one commit per week of arrival."""
-        pending = self._since_last_week_loaded(log)
-        by_day = pending.groupBy(week_start("received_at").alias("week"), utc_day(self._valid_time()).alias("day"))
-        tallies = by_day.agg(F.count("*").alias("n"), F.max(F.unix_micros("received_at")).alias("last")).collect()
-        for week in sorted({tally.week for tally in tallies}):
-            days = {tally.day: tally.n for tally in tallies if tally.week == week}
-            last = max(tally.last for tally in tallies if tally.week == week)
-            span = instant(datetime.combine(week, time(), UTC)), F.timestamp_micros(F.lit(last))
-            with self.store.commit(f"week-{week}") as commit:
-                counts = self._load(commit, pending.where(F.col("received_at").between(*span)), days, APPEND)
-                commit.notes["batch"] = {"week": str(week), "last_arrival": last, **asdict(counts)}
-
-    def weekly_report(self) -> DataFrame:
-        """The :class:`LoadCounts` of each ``batch_week`` that :meth:`load_weekly` has finished."""
-        *flows, size = counts = [field.name for field in fields(LoadCounts)]
-        loads = literal_frame(
-            self.store.spark,
-            [[batch[name] for name in ("week", *counts)] for batch in self.store.noted("batch")],
-            ", ".join(["week string", *(f"{name} bigint" for name in counts)]),
-        )
-        weeks = loads.groupBy(F.to_date("week").alias("batch_week"))
-        return weeks.agg(*(F.sum(name).alias(name) for name in flows), F.max(size).alias(size))
-
-    def _valid_time(self) -> Column:
-        return F.when(self._is_valid, F.col("event_time"))
-
-    def _since_last_week_loaded(self, log: DataFrame) -> DataFrame:
-        if not (batches := self.store.noted("batch")):
-            return log
-        is_new = F.col("received_at") > F.timestamp_micros(F.lit(batches[-1]["last_arrival"]))
-        if log.where(~is_new).count() > sum(batch["n_received"] for batch in batches):
-            raise RuntimeError("the log has gained rows with arrival times that were already loaded")
-        return log.where(is_new)
-
-    def _not_yet_stored(self, deliveries: DataFrame, days: Mapping[date, int]) -> DataFrame:
-        """A redelivery has the event time of its original, however late it comes.
-
-        A batch therefore only has to be compared with the stored days that it touches.
-        """
-        shared = self.store.days(FACTS) & days.keys()
-        if not shared:
-            return deliveries
-        stored = self.store.read(FACTS, shared).select(*FACT_KEY)
-        return exclude(deliveries, stored, falls_on("event_time", shared), sum(days[day] for day in shared))
-
-    def _load(self, commit: Commit, events: DataFrame, expected: DayCounts, mode: str) -> LoadCounts:
-        days = {day: n for day, n in expected.items() if day is not None}
-        n_received, n_valid, n_before = sum(expected.values()), sum(days.values()), 0
-        deliveries = thin_floods(in_fact_terms(events.where(self._is_valid)), events, n_valid)
-        if mode == APPEND and self.store.has(FACTS):
-            n_before = self.store.noted("load")[-1]["n_facts_after"]
-            deliveries = self._not_yet_stored(deliveries, days)
-        invalid = events.where(~holds(self._is_valid))
-        n_inserted, n_rejected = concurrently(
-            self.store.spark,
-            lambda: commit.write(FACTS, keyed_facts(deliveries, days, commit.number), mode, "event_time").count(),
-            lambda: commit.write(INVALID_EVENTS, screen_events(invalid, self.as_of).hint("rebalance"), mode).count(),
-        )
-        counts = LoadCounts(n_received, n_rejected, n_valid - n_inserted, n_inserted, n_before + n_inserted)
-        if counts.n_duplicates < 0 or n_inserted + counts.n_duplicates + n_rejected != n_received:
-            raise RuntimeError(f"the written rows do not add up to the input: {counts}")
-        commit.notes["load"] = asdict(counts)
-        return counts
+def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> set[date]:
+    """Append the new facts among ``events``, quarantine the invalid rows, and return the days touched.
+
+    A copy that was received before the stored one takes its place and keeps its id, so the table does not
+    depend on the order of the batches. The :class:`LoadCounts` are noted under ``load``.
+    """
+    is_valid, arrival = is_valid_event(as_of), F.unix_micros("received_at")
+    tallies = (
+        events.groupBy(utc_day(F.when(is_valid, F.col("event_time"))).alias("day"))
+        .agg(F.count("*").alias("n"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .fillna(0)
+        .collect()
+    )
+    days = {tally.day: tally.n for tally in tallies if tally.day is not None}
+    n_received, n_valid = sum(tally.n for tally in tallies), sum(days.values())
+    before = commit.notes["load"] if commit.has(FACTS) else {"n_facts_after": 0, "last_arrival": 0}
+
+    deliveries = thin_floods(in_fact_terms(events.where(is_valid)), events, n_valid)
+    # A redelivery has the event time of its original, however late it comes, so no other day is read.
+    shared = commit.days(FACTS) & days.keys()
+    facts = keyed_facts(deliveries, days, _stored_neighbours(commit, deliveries, days, shared) if shared else None)
+    out_of_order = any(tally.day in shared and tally.first <= before["last_arrival"] for tally in tallies)
+    n_inserted, n_rejected = concurrently(
+        events.sparkSession,
+        lambda: _write_facts(commit, facts, out_of_order),
+        lambda: commit.write(
+            INVALID_EVENTS, screen_events(events.where(~holds(is_valid)), as_of).hint("rebalance"), APPEND
+        ).count(),
+    )
+    counts = LoadCounts(n_received, n_rejected, n_valid - n_inserted, n_inserted, before["n_facts_after"] + n_inserted)
+    if counts.n_duplicates < 0 or n_valid + n_rejected != n_received:
+        raise RuntimeError(f"the written rows do not add up to the input: {counts}")
+    last_arrival = max([before["last_arrival"], *(tally.last for tally in tallies)])
+    commit.notes["load"] = asdict(counts) | {"last_arrival": last_arrival}
+    return set(days)
+
+
+def _stored_neighbours(
+    commit: Commit, deliveries: DataFrame, days: Mapping[date, int], shared: Iterable[date]
+) -> DataFrame:
+    """The stored facts that a delivery could be a copy of, or could compete with for an id."""
+    cells = deliveries.where(falls_on("event_time", shared)).select(id_cell().alias("id_cell"))
+    stored = commit.read(FACTS, shared).withColumn("id_cell", id_cell())
+    return restrict(stored, cells, sum(days[day] for day in shared)).drop("id_cell")
+
+
+def _write_facts(commit: Commit, facts: DataFrame, out_of_order: bool) -> int:
+    """Append the new facts, rewrite the days on which a stored one is displaced, and count the new ones."""
+    displacing = facts.where(~F.col("is_new"))
+    rewritten = rows_per_day(displacing, "event_time") if out_of_order else {}
+    rows, n_rewritten = facts.drop("is_new"), 0
+    if rewritten:
+        stored = commit.read(FACTS, rewritten)
+        staying = stored.join(displacing.drop(DAY), list(FACT_KEY), "left_anti")
+        rows, n_rewritten = rows.unionByName(in_day_folders(staying, utc_day("event_time"))), stored.count()
+    return commit.write(FACTS, rows, APPEND, replacing=rewritten).count() - n_rewritten

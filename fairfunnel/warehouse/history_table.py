@@ -1,58 +1,97 @@
 """A stored history that can absorb backdated observations."""
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.operators.history import Tracked
-from fairfunnel.plans.skew import Step, restrict
-from fairfunnel.sources.store import APPEND, DELETED, Store
+from fairfunnel.plans.layout import DAY, in_day_folders, period_start
+from fairfunnel.plans.ranking import latest_per_key
+from fairfunnel.plans.skew import Step, lookup
+from fairfunnel.sources.scratch import materialize, scratch_folder
+from fairfunnel.sources.store import APPEND, Commit, Store
 
 
+@dataclass(frozen=True)
 class HistoryTable:
-    """The validity intervals of one tracked attribute.
+    """The validity intervals of one tracked attribute, in a folder per ``period`` in which they end.
 
     Intervals forget the observations inside them, yet a late one that splits an interval must know
-    whether the old value was seen again afterwards. The observations are therefore stored too.
+    whether the old value was seen again afterwards. The observations are therefore stored too, in a folder
+    per period. A merge reads neither of them from before its earliest observation. ``describe`` adds the
+    columns that the table has beside key, value and validity.
     """
 
-    def __init__(self, store: Store, name: str, tracked: Tracked):
-        self.store, self.name, self.tracked = store, name, tracked
-        self._observations = f"{name}_observations"
-        self._last_arrival = f"{name}_last_arrival"
-
-    def read(self) -> DataFrame:
-        """The complete history as of the last finished merge. Each key has one row that ``is_current``."""
-        return self.store.read(self.name).drop("action").withColumn("is_current", F.isnull("valid_to"))
-
-    def merge(self, observations: DataFrame, last_arrival: int | None = None) -> DataFrame:
-        """Rebuild the keys that the observations concern; store and return only what changed."""
-        key = self.tracked.key
-        with self.store.commit(f"merge-{self.name}") as commit:
-            batch = commit.write(self._observations, observations, APPEND)
-            if self.store.has(self.name):
-                concerned = partial(restrict, keys=batch.select(key).distinct(), n_keys=batch.count())
-                everything = concerned(self.store.read(self._observations)).unionByName(batch)
-                before = self.store.read(self.name, narrow=concerned)
-                changes = self.tracked.changes(before, self.tracked.intervals(everything))
-            else:
-                intervals = self.tracked.intervals(batch).withColumn("action", F.lit("insert"))
-                changes = intervals.select(key, "valid_from", "action", self.tracked.value, "valid_to")
-            if last_arrival is not None:
-                commit.notes[self._last_arrival] = last_arrival
-            marked = changes.withColumn(DELETED, F.col("action") == "delete")
-            return commit.upsert(self.name, marked, [key, "valid_from"]).drop(DELETED)
-
-    def catch_up(self, log: DataFrame, observe: Step, first_batch: Column) -> DataFrame:
-        """Merge the rows of a log that were received since the last call, and return what changed.
+    name: str
+    tracked: Tracked
+    period: str
+    describe: Step
+
+    @property
+    def observations(self) -> str:
+        return f"{self.name}_observations"
+
+    def merge(self, commit: Commit, observations: DataFrame) -> DataFrame:
+        """Take in observations, and return the intervals that change. Those that are stored change nothing."""
+        key, time = self.tracked.key, self.tracked.time
+        with scratch_folder(observations.sparkSession) as work:
+            batch = materialize(
+                self._news(commit, latest_per_key(observations, [key, time], [self.tracked.precedence])), into=work
+            )
+            changes = materialize(self._changes(commit, batch))
+            commit.write(self.observations, in_day_folders(batch, period_start(time, self.period)), APPEND)
+        folder = period_start("valid_to", self.period)
+        rows = self.describe(
+            changes.where("action != 'delete'").select(key, self.tracked.value, "valid_from", "valid_to")
+        )
+        stale = changes.where("action != 'insert'")
+        if rewritten := [
+            day for (day,) in stale.select(period_start("old_valid_to", self.period)).distinct().collect()
+        ]:
+            rows = rows.unionByName(commit.read(self.name, rewritten).join(stale, [key, "valid_from"], "left_anti"))
+        commit.write(self.name, in_day_folders(rows, folder), APPEND, replacing=rewritten)
+        return changes.drop("old_valid_to")
+
+    def catch_up(self, store: Store, log: DataFrame, observe: Step, first_batch: Column) -> DataFrame:
+        """Merge whatever a log has that the history lacks, whenever it arrived, and return what changed.
 
         A new history is first built without the rows of ``first_batch``, which are then merged in.
         """
-        (last_arrival,) = log.agg(F.max(F.unix_micros("received_at"))).first()
-        if merged_until := self.store.noted(self._last_arrival):
-            is_new = F.col("received_at") > F.timestamp_micros(F.lit(max(merged_until)))
-            return self.merge(observe(log.where(is_new)), last_arrival)
-        if not self.store.has(self.name):
-            self.merge(observe(log.where(~first_batch)))
-        return self.merge(observe(log.where(first_batch)), last_arrival)
+        if not store.has(self.name):
+            with store.commit(f"build-{self.name}") as commit:
+                self.merge(commit, observe(log.where(~first_batch)))
+            log = log.where(first_batch)
+        with store.commit(f"merge-{self.name}") as commit:
+            return self.merge(commit, observe(log))
+
+    def _periods(self, observations: DataFrame) -> set:
+        periods = observations.select(period_start(self.tracked.time, self.period).alias(DAY)).distinct()
+        return {period for (period,) in periods.collect()}
+
+    def _news(self, commit: Commit, observations: DataFrame) -> DataFrame:
+        """The observations that no stored one of the same key and instant equals or outranks."""
+        if not commit.has(self.name):
+            return observations
+        key, time, precedence = self.tracked.key, self.tracked.time, self.tracked.precedence
+        stored = commit.read(self.observations, self._periods(observations)).select(key, time, precedence)
+        known = (F.col(key) == F.col("_key")) & (F.col(time) == F.col("_time")) & (F.col(precedence) <= F.col("_rank"))
+        return observations.join(stored.toDF("_key", "_time", "_rank"), known, "left_anti")
+
+    def _changes(self, commit: Commit, batch: DataFrame) -> DataFrame:
+        """Rebuild each key from the interval that was in force before its earliest new observation."""
+        key, time = self.tracked.key, self.tracked.time
+        if not commit.has(self.name):
+            first = self.tracked.intervals(batch)
+            return self.tracked.changes(first.limit(0), first)
+        since, touched = batch.groupBy(key).agg(F.min(time).alias("_since")), self._periods(batch)
+
+        def from_then_on(table: str, column: str) -> DataFrame:
+            recent = commit.read(table, [day for day in commit.days(table) if touched and day >= min(touched)])
+            return lookup(recent, since, [key], "inner").where(F.isnull(column) | (F.col(column) >= F.col("_since")))
+
+        before = from_then_on(self.name, "valid_to")
+        in_force = before.where("valid_from < _since").select(key, self.tracked.value, F.col("valid_from").alias(time))
+        everything = batch.unionByName(from_then_on(self.observations, time).drop("_since"))
+        seeded = everything.unionByName(in_force, allowMissingColumns=True).fillna(0, [self.tracked.precedence])
+        return self.tracked.changes(before, self.tracked.intervals(seeded))

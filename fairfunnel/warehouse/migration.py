@@ -1,28 +1,70 @@
-"""Build every table of the normalised model from the raw inputs.
+"""Build the normalised model from the raw inputs, and keep it complete as further batches arrive.
+
+A migration is the first batch applied to empty tables. Facts, sessions and prices, which are as large
+as the event log, change only where a batch touches them. The product and user tables are derived anew
+from two summaries that grow with each batch: attribute counts per product, and the account changes.
 
 The three subject areas do not depend on each other and are built side by side. Within an area each
 table is built from the written copy of its parents, so nothing is computed twice.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.validation import refusal_reasons
-from fairfunnel.operators import dimensions
+from fairfunnel.operators import dimensions, history
 from fairfunnel.operators.constraints import require_none
 from fairfunnel.operators.enrichment import distinct_users, overlay_homes
-from fairfunnel.operators.history import address_history, price_history
+from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.plans.frames import concurrently
+from fairfunnel.plans.ranking import with_surrogate_key
 from fairfunnel.plans.skew import lookup
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
-from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import REPLACE, Commit, Store
+from fairfunnel.sources.store import APPEND, Commit, Store
 from fairfunnel.warehouse import model
-from fairfunnel.warehouse.fact_table import FACTS, FactTable
+from fairfunnel.warehouse.arrivals import Arrivals
+from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS, load_facts
+from fairfunnel.warehouse.history_table import HistoryTable
+from fairfunnel.warehouse.session_table import SESSIONS, restate_sessions
+
+PRICES, ACCOUNT_LOG, SIGHTINGS = "product_price_history", "account_log", "product_sightings"
+EVENT_ARRIVALS, CHANGE_ARRIVALS = Arrivals("event_arrivals", "week"), Arrivals("change_arrivals", "year")
+
+# The tables that a load builds on, and that a migration therefore starts anew.
+_CUMULATIVE = (
+    *(FACTS, INVALID_EVENTS, SESSIONS, EVENT_ARRIVALS.table),
+    *("dim_brand", "dim_category", "product", SIGHTINGS, PRICES, f"{PRICES}_observations"),
+    *("user", "user_address", ACCOUNT_LOG, CHANGE_ARRIVALS.table),
+)
+
+
+def is_migrated(tables: Store | Commit) -> bool:
+    """Whether a folder holds the whole model, and not just some tables that were loaded on their own."""
+    return tables.has(SIGHTINGS)
+
+
+def _keeping_ids(commit: Commit, table: str, rows: DataFrame, name: str, natural_key: Sequence[str]) -> DataFrame:
+    """Prepend a surrogate key. Rows that the table has already keep theirs."""
+    if not commit.has(table):
+        return with_surrogate_key(rows, name, natural_key)
+    keyed = with_surrogate_key(rows, name, natural_key, commit.number)
+    return _keeping(name, keyed, commit.read(table), natural_key)
+
+
+def _keeping(column: str, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    earlier = rows.join(stored.select(*key, F.col(column).alias("_stored")), list(key), "left")
+    return earlier.withColumn(column, F.coalesce("_stored", column)).select(*rows.columns)
+
+
+def _write_master(commit: Commit, table: str, rows: DataFrame, key: str, as_of: datetime) -> None:
+    dated = rows.withColumn("created_at", instant(as_of))
+    commit.write(table, _keeping("created_at", dated, commit.read(table), [key]) if commit.has(table) else dated)
 
 
 def write_zip_codes(commit: Commit, areas: DataFrame) -> DataFrame:
@@ -38,13 +80,15 @@ def write_personal_data(commit: Commit, account_changes: DataFrame) -> DataFrame
     return user_pii
 
 
-def product_master(commit: Commit, events: DataFrame) -> DataFrame:
-    """Write ``dim_brand`` and ``dim_category``, and return the products keyed by them."""
-    sightings = materialize(dimensions.product_sightings(events))
+def product_master(commit: Commit, sightings: DataFrame) -> DataFrame:
+    """Write ``dim_brand`` and ``dim_category`` from stored sightings, and return the products keyed by them."""
     dim_brand, dim_category = concurrently(
-        events.sparkSession,
-        lambda: commit.write("dim_brand", dimensions.brands(sightings)),
-        lambda: commit.write("dim_category", dimensions.categories(sightings).drop("parent_path")),
+        sightings.sparkSession,
+        lambda: commit.write("dim_brand", dimensions.brands(sightings, partial(_keeping_ids, commit, "dim_brand"))),
+        lambda: commit.write(
+            "dim_category",
+            dimensions.categories(sightings, partial(_keeping_ids, commit, "dim_category")).drop("parent_path"),
+        ),
     )
     return dimensions.products(sightings, dim_brand, dim_category)
 
@@ -54,61 +98,103 @@ def _with_known_zip(rows: DataFrame, dim_zip: DataFrame) -> DataFrame:
     return checked.select(*rows.columns, refusal_reasons({"unknown_zip": F.col("_known")}).alias("reasons"))
 
 
-def _addresses(inputs: Inputs, as_of: datetime) -> DataFrame:
-    """The overlay has no dates, so it only places users whose account does not, from ``as_of`` on."""
-    stated = dimensions.stated_addresses(inputs.account_changes)
-    unstated = overlay_homes(inputs.locations).join(distinct_users(stated), "user_id", "left_anti")
-    return address_history(stated, unstated.withColumn("valid_from", instant(as_of)))
-
-
-def _write_people(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
-    changes = inputs.account_changes
-    dim_zip, user_pii, stays = concurrently(
-        inputs.spark,
-        lambda: write_zip_codes(commit, inputs.areas),
-        lambda: write_personal_data(commit, changes),
-        lambda: _addresses(inputs, as_of),
-    )
+def _write_references(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
+    """Write what comes from the side inputs. Later batches are judged against these copies."""
+    catalogue = inputs.or_empty("product_catalogue")
     census = dimensions.census_profile(dimensions.census_counts(current_census(inputs.responses)))
+    # The overlay has no dates, so it places its users from the day of the migration on.
+    homes = distinct_users(inputs.locations).join(overlay_homes(inputs.locations), "user_id", "left")
     concurrently(
         inputs.spark,
-        lambda: commit.sift(_with_known_zip(census, dim_zip), "ref_census_acs", "set_aside_census"),
-        lambda: commit.sift(_with_known_zip(stays, dim_zip), "user_address", "set_aside_addresses"),
+        lambda: commit.sift(
+            _with_known_zip(census, write_zip_codes(commit, inputs.areas)), "ref_census_acs", "set_aside_census"
+        ),
+        lambda: commit.sift(dimensions.screen_skus(catalogue), "catalogue_skus", "set_aside_skus"),
+        lambda: commit.write("catalogue_prices", catalogue.select("product_id", "base_price")),
+        lambda: commit.write("overlay_homes", homes.withColumn("valid_from", instant(as_of))),
+        lambda: commit.write("dim_event_type", dimensions.event_types(inputs.spark).coalesce(1)),
+        lambda: commit.write("data_lineage", model.lineage(inputs.spark, as_of)),
     )
-    current = commit.read("user_address").where(F.col("is_current"))
-    users = dimensions.users(distinct_users(inputs.events, inputs.locations, changes), user_pii, changes)
-    housed = users.join(current.select("user_id", F.col("address_id").alias("current_address_id")), "user_id", "left")
-    commit.write("user", housed.withColumn("created_at", instant(as_of)))
 
 
-def _write_products(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
+def _write_addresses(commit: Commit, changes: DataFrame) -> None:
+    """The overlay only places the users whose account does not."""
+    stated = dimensions.stated_addresses(changes)
+    unstated = commit.read("overlay_homes").dropna().join(distinct_users(stated), "user_id", "left_anti")
+    stays = history.address_history(stated, unstated, partial(_keeping_ids, commit, "user_address"))
+    commit.sift(_with_known_zip(stays, commit.read("dim_zip")), "user_address", "set_aside_addresses")
+
+
+def _update_people(commit: Commit, events: DataFrame, new_changes: DataFrame | None, as_of: datetime) -> None:
+    if new_changes is not None:
+        commit.write(ACCOUNT_LOG, new_changes, APPEND, restricted=True)
+        concurrently(
+            events.sparkSession,
+            lambda: CHANGE_ARRIVALS.record(commit, new_changes),
+            lambda: write_personal_data(commit, commit.read(ACCOUNT_LOG)),
+            lambda: _write_addresses(commit, commit.read(ACCOUNT_LOG)),
+        )
+    changes = commit.read(ACCOUNT_LOG)
+    user_ids = distinct_users(events, changes, commit.read("user" if commit.has("user") else "overlay_homes"))
+    current = commit.read("user_address").where("is_current").selectExpr("user_id", "address_id AS current_address_id")
+    users = dimensions.users(user_ids, commit.read("user_pii"), changes).join(current, "user_id", "left")
+    _write_master(commit, "user", users, "user_id", as_of)
+
+
+def _update_products(commit: Commit, events: DataFrame, as_of: datetime) -> None:
     """The events say which products there are. A catalogue only adds SKUs and list prices."""
-    catalogue = inputs.or_empty("product_catalogue")
-    products, (skus, _), _ = concurrently(
-        inputs.spark,
-        lambda: product_master(commit, inputs.events).drop("brand_name", "category_path"),
-        lambda: commit.sift(dimensions.screen_skus(catalogue), "catalogue_skus", "set_aside_skus"),
-        lambda: commit.write("product_price_history", price_history(inputs.events, catalogue)),
-    )
-    commit.write("product", products.join(skus, "product_id", "left").withColumn("created_at", instant(as_of)))
+    sightings = dimensions.product_sightings(events)
+    if commit.has(SIGHTINGS):
+        together = sightings.unionByName(commit.read(SIGHTINGS))
+        sightings = together.groupBy(*sightings.drop("n").columns).agg(F.sum("n").alias("n"))
+    products = product_master(commit, commit.write(SIGHTINGS, sightings)).drop("brand_name", "category_path")
+    with_skus = products.join(commit.read("catalogue_skus"), "product_id", "left")
+    _write_master(commit, "product", with_skus, "product_id", as_of)
+
 
+def _update_prices(commit: Commit, events: DataFrame) -> DataFrame:
+    describe = partial(history.with_list_price, catalogue=commit.read("catalogue_prices"))
+    return HistoryTable(PRICES, history.PRICE, "week", describe).merge(commit, history.offered_prices(events))
 
-def _write_activity(store: Store, commit: Commit, inputs: Inputs, as_of: datetime) -> None:
-    FactTable(store, as_of).load(commit, inputs.events, REPLACE)
-    commit.write_all(
-        dim_session=dimensions.sessions(commit.read(FACTS)),
-        dim_event_type=dimensions.event_types(inputs.spark).coalesce(1),
+
+def _update_activity(commit: Commit, events: DataFrame, as_of: datetime, sessions: bool = True) -> set[date]:
+    days, _ = concurrently(
+        events.sparkSession, lambda: load_facts(commit, events, as_of), lambda: EVENT_ARRIVALS.record(commit, events)
     )
+    if sessions:
+        restate_sessions(commit, valid_deliveries(events, as_of), days)
+    return days
 
 
-def migrate(inputs: Inputs, store: Store, as_of: datetime) -> None:
-    """Write the whole model, and publish it only if it meets every key and check."""
-    with store.commit("migration") as commit:
-        concurrently(
-            inputs.spark,
-            lambda: _write_activity(store, commit, inputs, as_of),
-            lambda: _write_people(commit, inputs, as_of),
-            lambda: _write_products(commit, inputs, as_of),
-            lambda: commit.write("data_lineage", model.lineage(inputs.spark, as_of)),
-        )
-        require_none(model.offenders({table: commit.read(table) for table in commit.tables}, as_of))
+def apply_batch(commit: Commit, events: DataFrame, changes: DataFrame | None, as_of: datetime) -> DataFrame:
+    """Bring every table of the model up to date with new events and account changes, and validate it.
+
+    Of the facts only the days that the batch touches are validated. Returns the changes of the price history.
+    """
+    days, price_changes, *_ = concurrently(
+        events.sparkSession,
+        lambda: _update_activity(commit, events, as_of),
+        lambda: _update_prices(commit, events),
+        lambda: _update_people(commit, events, changes, as_of),
+        lambda: _update_products(commit, events, as_of),
+    )
+    tables = {table: commit.read(table) for table in model.CORE_MODEL} | {FACTS: commit.read(FACTS, days)}
+    require_none(model.offenders(tables, as_of))
+    return price_changes
+
+
+def load_events(commit: Commit, events: DataFrame, as_of: datetime, sessions: bool = False) -> None:
+    """Add events to the facts, and to whatever else in the folder has to agree with the facts."""
+    if is_migrated(commit):
+        apply_batch(commit, events, None, as_of)
+    else:
+        _update_activity(commit, events, as_of, sessions or commit.has(SESSIONS))
+
+
+def migrate(commit: Commit, inputs: Inputs, events: DataFrame, changes: DataFrame, as_of: datetime) -> None:
+    """Write the whole model anew from these events and account changes and the side inputs."""
+    commit.drop(*_CUMULATIVE)
+    for progress in ("warehouse_loads", "weekly_loads"):
+        commit.notes.pop(progress, None)
+    _write_references(commit, inputs, as_of)
+    apply_batch(commit, events, changes, as_of)

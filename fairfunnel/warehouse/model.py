@@ -16,6 +16,13 @@ from fairfunnel.plans.frames import literal_frame
 from fairfunnel.policy import CLOCK_TOLERANCE, EVENT_TYPES, MAX_RANK, QUALITY_DIMENSIONS, SEVERITIES
 from fairfunnel.sources.store import Store
 
+# The tables that a migration builds from the event log and its side inputs.
+CORE_MODEL = (
+    *("dim_zip", "ref_census_acs", "user", "user_pii", "user_address"),
+    *("dim_brand", "dim_category", "product", "product_price_history"),
+    *("dim_event_type", "dim_session", "fact_event"),
+)
+
 KEYS = (
     Key("dim_zip", ["zip5"]),
     Key("ref_census_acs", ["zip5", "year"]),
@@ -99,7 +106,7 @@ LINEAGE = {
         "is_unbranded": "brand",
     },
     ("product", "screen_skus", "product_catalogue"): {"sku": "sku"},
-    ("product_price_history", "price_history", "product_catalogue"): {"list_price": "base_price"},
+    ("product_price_history", "with_list_price", "product_catalogue"): {"list_price": "base_price"},
     ("product_price_history", "price_history", "ecommerce_events"): {
         "product_id": "product_id",
         "price": "price",
@@ -146,6 +153,7 @@ LINEAGE = {
         "session_uuid": "user_session",
         "product_id": "product_id",
         "price_at_event": "price",
+        "received_at": "received_at",
     },
 }
 
@@ -190,11 +198,15 @@ def checks(as_of: datetime) -> list[Checks]:
     return [Checks(table, named) for table, named in conditions.items()]
 
 
+def dangling_keys(tables: Tables) -> dict[str, DataFrame]:
+    """The missing parents of every foreign key between the given tables."""
+    return {key.name: key.offenders(tables) for key in FOREIGN_KEYS if key.table in tables and key.parent in tables}
+
+
 def offenders(tables: Tables, as_of: datetime) -> dict[str, DataFrame]:
     """The offending rows or keys of every constraint that concerns only the given tables."""
-    links = (key for key in FOREIGN_KEYS if key.parent in tables)
-    constraints = (*KEYS, *links, *checks(as_of))
-    return {constraint.name: constraint.offenders(tables) for constraint in constraints if constraint.table in tables}
+    within = (constraint for constraint in (*KEYS, *checks(as_of)) if constraint.table in tables)
+    return {constraint.name: constraint.offenders(tables) for constraint in within} | dangling_keys(tables)
 
 
 def lineage(spark: SparkSession, captured_at: datetime) -> DataFrame:
@@ -221,7 +233,7 @@ def views(warehouse: Store) -> dict[str, DataFrame]:
     overlaid = with_demographics(facts, homes, warehouse.read("ref_census_acs"))
     return {
         "v_user_funnel": user_funnels(facts),
-        "v_event_with_demographics": overlaid.drop("event_hash", "session_uuid"),
+        "v_event_with_demographics": overlaid.drop("event_hash", "session_uuid", "received_at"),
     }
 
 

@@ -1,49 +1,64 @@
 """Load the recommender's raw logs so that each recommendation and snapshot is stored exactly once.
 
 Refused rows are not remembered. Every load judges them afresh, so a recommendation gets in as soon
-as its model or product has been registered.
+as its model, product, user and session are known.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.formats import is_banned_feature
+from fairfunnel.operators.enrichment import distinct_users
+from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.operators.geography import feature_usage
 from fairfunnel.operators.provenance import load_outcomes, screen_recommendations, screen_snapshots
 from fairfunnel.plans.skew import Step
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import APPEND, REPLACE, Commit, Store
+from fairfunnel.warehouse.migration import is_migrated
+from fairfunnel.warehouse.session_table import SESSIONS
 
 RECOMMENDATIONS, SNAPSHOTS, BLOCKERS = "recommendation_event", "ml_feature_snapshot", "deployment_blockers"
 
 
-def _append_new(
-    store: Store, commit: Commit, table: str, log: DataFrame, key: str, screen: Step
-) -> tuple[DataFrame, DataFrame]:
-    """Append the acceptable rows that the table lacks. Returns the whole table and the refused rows."""
-    stored = store.read(table) if store.has(table) else log.limit(0)
+def _parents(inputs: Inputs, store: Store, as_of: datetime) -> dict[str, DataFrame]:
+    """The keys of the folder's warehouse, or of one migrated from the input. Products must be catalogued too."""
+    if is_migrated(store):
+        products, sessions, users = map(store.read, ("product", SESSIONS, "user"))
+    else:
+        products, sessions = inputs.events, valid_deliveries(inputs.events, as_of).select("session_uuid").distinct()
+        users = distinct_users(inputs.events, inputs.locations, inputs.account_changes)
+    catalogued = products.select("product_id").distinct().join(inputs.catalogue.select("product_id"), "product_id")
+    return {"model_version_id": inputs.models, "product_id": catalogued, "session_uuid": sessions, "user_id": users}
+
+
+def _append_new(commit: Commit, table: str, log: DataFrame, key: str, screen: Step) -> None:
+    """Append the acceptable rows that the table lacks. Quarantine the others."""
+    stored = commit.read(table) if commit.has(table) else log.limit(0)
     new_rows = log.dropDuplicates([key]).join(stored, key, "left_anti")
-    added, refused = commit.sift(screen(new_rows), table, f"quarantined_{table}", (APPEND, REPLACE))
-    return stored.unionByName(added), refused
+    commit.sift(screen(new_rows), table, f"quarantined_{table}", (APPEND, REPLACE))
+
+
+def _judged(tables: Store | Commit) -> DataFrame:
+    loaded = tables.read(RECOMMENDATIONS).withColumn("reasons", F.lit(""))
+    return loaded.unionByName(tables.read(f"quarantined_{RECOMMENDATIONS}"))
+
+
+def _geographic(tables: Store | Commit) -> DataFrame:
+    return tables.read(f"quarantined_{SNAPSHOTS}").where(is_banned_feature("feature_name")).drop("reasons")
 
 
 def load_logs(inputs: Inputs, store: Store, as_of: datetime) -> DataFrame:
     """Load both logs in one commit, and return what became of each recommendation."""
+    served = inputs.recommendations.withColumn("session_uuid", F.lower("session_uuid"))
+    screen = partial(screen_recommendations, parents=_parents(inputs, store, as_of), as_of=as_of)
     with store.commit("recommendation-load") as commit:
-        loaded, rejected = _append_new(
-            store,
-            commit,
-            RECOMMENDATIONS,
-            inputs.recommendations.withColumn("session_uuid", F.lower("session_uuid")),
-            "rec_id",
-            lambda rows: screen_recommendations(rows, inputs.models, inputs.catalogue, as_of),
-        )
-        kept, refused = _append_new(
-            store, commit, SNAPSHOTS, inputs.features, "snapshot_id", lambda rows: screen_snapshots(rows, loaded)
-        )
-        geographic = refused.where(is_banned_feature("feature_name")).drop("reasons")
-        judged = loaded.withColumn("reasons", F.lit("")).unionByName(rejected)
-        commit.write_all(**{BLOCKERS: feature_usage(geographic, judged), "dim_model_version": inputs.models})
-    return load_outcomes(judged, kept.unionByName(geographic))
+        _append_new(commit, RECOMMENDATIONS, served, "rec_id", screen)
+        screen = partial(screen_snapshots, loaded_recommendations=commit.read(RECOMMENDATIONS))
+        _append_new(commit, SNAPSHOTS, inputs.features, "snapshot_id", screen)
+        blockers = feature_usage(_geographic(commit), _judged(commit))
+        commit.write_all(**{BLOCKERS: blockers, "dim_model_version": inputs.models})
+    return load_outcomes(_judged(store), store.read(SNAPSHOTS).unionByName(_geographic(store)))

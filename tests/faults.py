@@ -1,10 +1,12 @@
 """Stop a job at the moments at which a crash does the most harm."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
+from fairfunnel.sources import store
 from fairfunnel.sources.filesystem import Location
 
 
@@ -23,3 +25,22 @@ def crash_at_commit(number: int, published: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Location, "move_to", move_or_crash)
         yield
+
+
+def start_another_run() -> None:
+    """Make what has been written so far look like the work of an earlier application."""
+    store._made_here.clear()
+
+
+@contextmanager
+def unreadable(files: Collection[Path]) -> Iterator[None]:
+    """Corrupt some files for the length of the block, so that a job which reads any of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -113,6 +113,11 @@ def read_table(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def files_under(folder: str | Path) -> set[Path]:
+    """The Parquet files anywhere under a folder, hidden subfolders included."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def dicts(result: DataFrame) -> list[dict]:
     """A result's rows, with times that know their zone."""
     return result.toArrow().to_pylist()

@@ -6,7 +6,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from fairfunnel.cli import GATE_FAILED, main
 from fairfunnel.jobs import fairness
+from fairfunnel.operators.assessment import METRIC_TYPES
+from fairfunnel.plans.frames import literal_frame
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.store import Store
 from tests.faults import crash_at_commit
@@ -18,6 +21,7 @@ from tests.tables import (
     event,
     location,
     model,
+    read_table,
     recommendation,
     session,
     snapshots,
@@ -108,8 +112,57 @@ def test_the_quarterly_audit_gathers_the_evidence_on_each_model(spark, two_model
         "adverse_impact,adverse_scoring,dearer_exposure,failed_weeks,geographic_features,proxy_features",
         "unmeasured_weeks",
     ]
-    (commit,) = Store(spark, out).commits
-    assert biased["findings"] in Path(f"{commit.location}/audit.md").read_text()
+    assert biased["findings"] in Path(out, "audit.md").read_text()
+
+
+def test_the_audit_reports_unregistered_models_and_tells_tiny_scores_apart(spark, make_shop, out):
+    served = [recommendation(user, user_id=user, model_version_id=9, score=user * 1e-7) for user in (HIGH, LOW)]
+    shop = make_shop(recommendation_log=served, user_location=[location(HIGH, 0.9), location(LOW, 0.1)])
+    summary = fairness.quarterly_bias_audit(spark, shop, out)
+    assert tuples(summary, "scoring_rate_ratio", "findings") == [(0.0, "adverse_scoring,unregistered_model")]
+    assert "| 2024-10-01 | 1 | 2 |" in Path(out, "audit.md").read_text().partition("## Unregistered models")[2]
+
+
+def test_the_ledger_gate_names_failed_and_missing_metrics_and_needs_no_events(spark, two_models, make_shop, out):
+    impact, opportunity, divergence, price = sorted(METRIC_TYPES)
+    expected = [
+        (FAIR, WEEK, 1.0, 1.0, 0.0, 1.0, [], False),
+        (BIASED, WEEK, 0.5, 3.0, pytest.approx(20 / 80 * np.log(21)), 1.0, [impact, divergence, price], True),
+        (IDLE, WEEK, None, None, None, None, [impact, opportunity, divergence, price], True),
+    ]
+    no_events = make_shop(ecommerce_events=None, model_versions=read_table(two_models, "model_versions"))
+    for data_dir in (two_models, two_models, no_events):
+        assert tuples(fairness.fairness_ledger_gate(spark, data_dir, out)) == expected
+    store = Store(spark, out)
+    assert (store.read(fairness.SCORECARD).count(), store.read("fairness_scorecard_alerts").count()) == (8, 3)
+    causes = store.read("gate_causes").where(f"metric_type = '{price}'")
+    assert tuples(causes, "model_version_id", "metric_value", "threshold") == [(BIASED, 3.0, 1.15), (IDLE, None, None)]
+
+
+def test_any_one_metric_blocks_by_its_latest_evaluation_in_any_week(spark, make_shop, out):
+    weeks = [WEEK, WEEK + timedelta(weeks=1)]
+    failing = {**dict(enumerate(METRIC_TYPES)), 4: None}
+    entries = [
+        (0, version, week, kind, 1.0, 1.0, at(days=night), (night == 2) != (kind == failure and week == WEEK))
+        for version, failure in failing.items()
+        for week in weeks
+        for kind in METRIC_TYPES
+        for night in (1, 2)
+    ]
+    schema = (
+        "metric_id long, model_version_id long, week_start date, metric_type string, metric_value double, "
+        "threshold double, evaluated_at timestamp, passed boolean"
+    )
+    Store(spark, out).publish(fairness.SCORECARD, literal_frame(spark, entries, schema))
+    shop = make_shop(ecommerce_events=None)
+    decisions = fairness.fairness_ledger_gate(spark, shop, out)
+    assert tuples(decisions, "model_version_id", "week_start", "causes", "blocked") == [
+        (version, week, [failure] if failure and week == WEEK else [], bool(failure))
+        for version, failure in failing.items()
+        for week in weeks
+    ]
+    command = ["fairness_ledger_gate", "--data", shop, "--out", out, "--model"]
+    assert [main([*command, version], spark) for version in ("3", "4")] == [GATE_FAILED, 0]
 
 
 def test_the_demographic_view_shows_unmatched_facts_with_zero_and_logs_each_use(spark, make_shop, out):

@@ -1,17 +1,33 @@
 """Consent is judged at the right moment, and a data subject's requests reach all their rows and no others."""
 
 import json
+import stat
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from fairfunnel.jobs import governance
+from fairfunnel.jobs import governance, maintenance
 from fairfunnel.operators.governance import Subjects
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Store
 from fairfunnel.warehouse.consent_table import REWRITTEN
-from tests.faults import crash_at_commit
-from tests.tables import at, bag, change, column, event, location, recommendation, snapshots, tuples
+from fairfunnel.warehouse.privacy import EarlierCopiesRemain
+from tests.faults import crash_at_commit, start_another_run
+from tests.tables import (
+    at,
+    bag,
+    change,
+    column,
+    event,
+    files_under,
+    location,
+    model,
+    recommendation,
+    session,
+    snapshots,
+    tuples,
+)
 
 
 def answer(consent_id, user_id, granted, ts):
@@ -86,3 +102,77 @@ def test_the_access_export_hands_out_one_users_rows_in_full(strained, shop_with_
     assert records["ecommerce_events"]["event_time"] == "2024-12-02T00:00:00.000001Z"
     assert records["feature_log"] == {"snapshot_id": 1, "rec_id": 10, "feature_name": "a", "feature_value": None}
     assert governance.subject_records(strained, out, 2).isEmpty()
+
+
+def tables_holding(folder, user_id):
+    """The tables, in any copy under a folder, whose files have a row of the user."""
+    holding = (
+        file for file in files_under(folder) if user_id in pq.ParquetFile(file).read().to_pydict().get("user_id", [])
+    )
+    return {next(part for part in file.parts if part.endswith(".parquet")).removesuffix(".parquet") for file in holding}
+
+
+def test_a_further_erasure_leaves_no_file_with_the_user_or_fails(spark, make_shop, out):
+    changes = [change(user, user, at()) for user in (1, 2, 3)]
+    for user in (0, 1):
+        changes.append(change(10 + user, user, at(), change_type="erase_request"))
+        governance.erase_users(spark, make_shop(account_changes=changes), out)
+    assert (tables_holding(out, 1), tables_holding(out, 2)) == (set(), {"account_changes"})
+    assert files_under(out) == files_under(f"{out}/restricted")
+    assert stat.S_IMODE(Path(out, "restricted").stat().st_mode) == 0o700
+
+    start_another_run()
+    shop = make_shop(account_changes=[*changes, change(12, 2, at(), change_type="erase_request")])
+    with pytest.raises(EarlierCopiesRemain, match="account_changes.*_superseded"):
+        governance.erase_users(spark, shop, out)
+    assert column(Inputs(spark, out).account_changes, "user_id") == [3]
+
+
+def test_the_warehouse_exports_and_erases_users_and_keeps_its_keys(spark, make_shop, out):
+    # User 1 began a session that user 2 carried on, and had another one in which user 2 got a recommendation.
+    requests = [(1, "access_request"), (1, "erase_request"), (2, "access_request")]
+    shop = make_shop(
+        account_changes=[
+            *(change(n, user, at(), change_type=kind) for n, (user, kind) in enumerate(requests)),
+            *(change(10 + user, user, at(), zip="01234", email="made.up@example.org") for user in (1, 2)),
+        ],
+        ecommerce_events=[
+            event(),
+            event(user_id=2, received_at=at(9)),
+            event(user_id=2, event_time=at(days=8)),
+            event(user_session=session(2)),
+            event(price=-1),
+        ],
+        user_location=[location(1, 0.5), location(3, 0.5)],
+        zip_reference=[{"zip": "01234", "city": "Exampleton", "state_code": "ZZ"}],
+        recommendation_log=[
+            recommendation(10),
+            recommendation(11, rank=0),
+            recommendation(20, user_id=2),
+            recommendation(21, user_id=2, session_uuid=session(2)),
+        ],
+        feature_log=snapshots((rec_id, "affinity", "1") for rec_id in (10, 11, 20, 21)),
+        product_catalogue=[{"product_id": 1}],
+        model_versions=[model(1)],
+        consent_log=[answer(1, 1, True, at())],
+    )
+    with crash_at_commit(3, published=True):
+        governance.warehouse_privacy_requests(spark, shop, out)
+    assert tuples(governance.warehouse_privacy_requests(spark, shop, out)) == [
+        (1, True, True, 2, 2, 0, 0, 0),
+        (2, True, False, 1, 0, 1, 1, 1),
+        (3, False, False, 0, 0, 0, 0, 0),
+    ]
+    store = Store(spark, out)
+    assert tables_holding(out, 1) == {"consent_event", "served_requests", "subject_records"}
+    assert tuples(store.read("dim_session")) == [(session(1), 2, at(days=8), at(days=8), 1, 1)]
+    assert column(
+        store.read("recommendation_event"), "rec_id"
+    ) == column(store.read("ml_feature_snapshot"), "rec_id") == [20]
+    assert tuples(store.read("quarantined_recommendation_event"), "rec_id", "reasons") == [(21, "unknown_session")]
+    assert tuples(store.read("quarantined_ml_feature_snapshot"), "rec_id", "reasons") == [(21, "no_recommendation")]
+    assert column(store.read("audit_log"), "action") == ["READ_PII"] and store.read("email_issues").isEmpty()
+    assert {"user_pii", "user_address", "consent_event"} < set(
+        column(governance.subject_records(spark, out, 1), "table_name")
+    )
+    assert all(column(maintenance.warehouse_integrity(spark, out), "passed"))

@@ -121,7 +121,7 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
 @pytest.mark.parametrize("n_keys", [3, skew.MAX_BROADCAST_KEYS + 1])
 def test_key_sets_are_only_broadcast_within_their_limit(strained, n_keys):
     rows, keys = strained.range(10), strained.range(7, 12)
-    kept, others = skew.restrict(rows, keys, n_keys), skew.exclude(rows, keys, F.col("id") > 6, n_keys)
+    kept, others = skew.restrict(rows, keys, n_keys), skew.without(rows, keys, n_keys)
     assert (column(kept, "id"), column(others, "id")) == ([7, 8, 9], [*range(7)])
     for result in (kept, others):
         assert ("Broadcast" in result._jdf.queryExecution().executedPlan().toString()) == (n_keys == 3)

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from fairfunnel.jobs import quality
+from fairfunnel.jobs import maintenance, quality
 from fairfunnel.operators.rules import Catalogue, Rule
 from fairfunnel.sources.store import Store
 from tests.faults import crash_at_commit
-from tests.tables import at, change, column, dicts, event, location, session, tuples
+from tests.tables import at, change, column, dicts, event, location, recommendation, session, tuples
 
 FREE = Rule("free", "Validity", "Low", "price = 0", 0.1)
 
@@ -21,10 +21,9 @@ def test_each_check_finds_its_fault_and_the_report_ranks_them(either_session, te
     ranking = [13, 6, 7, 11, 1, 3, 4, 8, 12, 2, 5, 9, 14, 10]
     assert tuples(issues, "position", "rule_no") == list(enumerate(ranking, start=1))
     assert "ratio is 1.000" in issues.where("rule_no = 13").first().description
-    (commit,) = Store(either_session, out).commits
-    assert commit.notes["rules_per_severity"] == {"Critical": 3, "High": 5, "Medium": 5, "Low": 1}
-    assert "14 of 14 rules found something" in Path(f"{commit.location}/report.md").read_text()
-    (exported,) = Path(f"{commit.location}/issues.csv").glob("*.csv")
+    assert Store(either_session, out).notes["rules_per_severity"] == {"Critical": 3, "High": 5, "Medium": 5, "Low": 1}
+    assert "14 of 14 rules found something" in Path(f"{out}/report.md").read_text()
+    (exported,) = Path(f"{out}/issues.csv").glob("*.csv")
     assert [line.split(",")[0] for line in exported.read_text().splitlines()] == ["rule_no", *map(str, ranking)]
 
 
@@ -116,3 +115,34 @@ def test_the_ledger_closes_and_reopens_entries_across_stops_and_repeats(spark, m
     assert tuples(ledger.drop("violation_id")) == expected
     assert len({row["violation_id"] for row in dicts(ledger)}) == 2
     assert tuples(quality.violation_ledger(spark, shop, out, runs=runs[1:])) == tuples(ledger)
+
+
+def test_one_ledger_opens_and_closes_entries_of_several_tables(spark, make_shop, out):
+    shop = make_shop(
+        ecommerce_events=[
+            event(user_id=7),
+            event(user_id=7, brand=None),
+            event(user_session=session(2), user_id=None, received_at=at(days=2)),
+        ],
+        account_changes=[change(1, 7, at(days=2), zip="junk")],
+        recommendation_log=[recommendation(5, session_uuid=session(2).upper()), recommendation(6, rank=201)] * 2,
+    )
+    first, second = runs = [at(days=1), at(days=2)]
+    quality.violation_ledger(spark, shop, out, runs=runs)
+    event_key = f"1733097600000000|{session(1)}|1|view"
+    for _ in range(2):
+        assert tuples(quality.cross_table_violation_ledger(spark, shop, out, runs=runs).drop("violation_id")) == [
+            ("null_brand", "ecommerce_events", event_key, first, None),
+            ("rank_range", "recommendation_log", "6", first, None),
+            ("unknown_session", "recommendation_log", "5", first, second),
+            ("unknown_user", "ecommerce_events", event_key, first, second),
+        ]
+    assert tuples(quality.violation_ledger(spark, shop, out, runs=runs), "user_id", "resolved_at") == [(7, None)]
+    assert all(column(maintenance.warehouse_integrity(spark, out), "passed"))
+
+
+def test_another_table_enters_the_ledger_by_a_rule_alone(spark, make_shop):
+    rule = Rule("short_zip", "Validity", "Low", "zip RLIKE '^[0-9]{3}$'", table_name="zip_reference", row_key="city")
+    shop = make_shop(zip_reference=[{"zip": "501", "city": "Exampleton"}, {"zip": "90210", "city": "Sampleville"}])
+    ledger = quality.cross_table_violation_ledger(spark, shop, rules=[rule], runs=[at()])
+    assert tuples(ledger, "table_name", "row_pk") == [("zip_reference", "Exampleton")]

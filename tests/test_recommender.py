@@ -1,19 +1,30 @@
 """The recommender's logs load cleanly, replay faithfully and train a model without geography."""
 
-import json
 import math
-from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 
+from fairfunnel.cli import main
 from fairfunnel.jobs import recommender
-from fairfunnel.operators import geography
-from fairfunnel.operators.scoring import Model, Term
+from fairfunnel.operators import geography, scoring
 from fairfunnel.sources.store import Store
 from fairfunnel.warehouse.provenance_tables import BLOCKERS, RECOMMENDATIONS, SNAPSHOTS
-from tests.tables import at, column, dicts, event, model, read_table, recommendation, session, snapshots, tuples
+from tests.tables import (
+    at,
+    column,
+    dicts,
+    event,
+    frame,
+    model,
+    read_table,
+    recommendation,
+    session,
+    snapshots,
+    tuples,
+    write_table,
+)
 
 
 def area_under_curve(labels, scores):
@@ -40,6 +51,7 @@ def test_loading_again_only_adds_what_has_become_valid(spark, make_shop, out):
         "recommendation_log": [recommendation(1), recommendation(2, model_version_id=2), recommendation(3, rank=0)] * 2,
         "feature_log": snapshots([(1, "affinity", "1"), (1, "zip", "01234"), (2, "affinity", "2"), (9, "x", "")]) * 2,
         "product_catalogue": [{"product_id": 1}],
+        "ecommerce_events": [event()],
     }
     first, later = (make_shop(**logs, model_versions=known) for known in ([model(1)], [model(1), model(2)]))
     outcomes = [(1, True, "", 1, 1), (2, False, "unknown_model", 0, 0), (3, False, "bad_rank", 0, 0)]
@@ -55,6 +67,18 @@ def test_loading_again_only_adds_what_has_become_valid(spark, make_shop, out):
     assert tuples(store.read(BLOCKERS), "model_version_id", "feature_name") == [(1, "zip")]
 
 
+def test_recommendations_without_a_parent_in_the_warehouse_are_refused(spark, make_shop):
+    strays = [{"product_id": 2}, {"product_id": 3}, {"session_uuid": session(2)}, {"user_id": 9}, {"session_uuid": "x"}]
+    shop = make_shop(
+        recommendation_log=[recommendation(number, **values) for number, values in enumerate(strays)],
+        ecommerce_events=[event(), event(product_id=3, user_session=session(2), price=-1)],
+        product_catalogue=[{"product_id": 1}, {"product_id": 2}],
+        model_versions=[model(1)],
+    )
+    reasons = ["unknown_product", "unknown_product", "unknown_session", "unknown_user", "bad_session"]
+    assert tuples(recommender.recommendation_log_load(spark, shop), "rec_id", "reasons") == list(enumerate(reasons))
+
+
 def test_geography_is_stripped_from_long_and_wide_feature_tables(spark, make_shop, out):
     names = ["lat", "Zip_Prefix", "latency_ms"]
     shop = make_shop(recommendation_log=[recommendation(1)], feature_log=snapshots((1, name, "1") for name in names))
@@ -83,22 +107,50 @@ def test_replay_reproduces_a_logged_model_and_exposes_one_with_a_hidden_input(ei
     )
     replayed = recommender.replay_recommendations(either_session, shop, out)
     statuses = tuples(replayed.where("rec_id < 0"), "rec_id", "status")
-    assert statuses == [(-3, "no_model"), (-2, "no_features"), (-1, "replayed")]
-    logged, hidden, _ = dicts(Store(either_session, out).read("replay_fidelity").orderBy("model_version_id"))
+    assert statuses == [(-3, "no_model"), (-2, "no_features"), (-1, "stand_in_fitted")]
+    held_out = Store(either_session, out).read("replay_fidelity").where("status = 'stand_in'")
+    logged, hidden = dicts(held_out.orderBy("model_version_id"))
     assert logged["mean_score_error"] < 0.01 and logged["same_rank_share"] == 1
     assert hidden["mean_score_error"] > 0.1 and hidden["same_rank_share"] < 0.7
 
 
-def test_a_saved_model_replays_one_very_long_list(strained, make_shop):
+def test_a_saved_model_replays_one_very_long_list(strained, make_shop, tmp_path, out):
     devices = ["phone", "desk"] * 50
     served = [recommendation(number, rank=number + 1) for number in range(100)]
     shop = make_shop(recommendation_log=served, feature_log=snapshots((n, "device", d) for n, d in enumerate(devices)))
-    saved = Model(0.0, (Term("device", "=phone", weight=-1.0), Term("device", "=desk", weight=1.0)))
-    replayed = recommender.replay_recommendations(strained, shop, models={1: Model.from_json(saved.to_json())})
+    terms = [{"feature_value": "phone", "weight": -1}, {"feature_value": "desk", "weight": 1}]
+    saved = tmp_path / "saved.parquet"
+    write_table(saved, "model_weights", [term | {"model_version_id": 1, "feature_name": "device"} for term in terms])
+    assert main(["replay_recommendations", "--data", shop, "--out", out, "--weights", str(saved)], strained) == 0
+    replayed = Store(strained, out).read("replayed_recommendations")
     in_new_order = [rec_id for _, rec_id in tuples(replayed, "replayed_rank", "rec_id")]
     assert in_new_order == [*range(1, 100, 2), *range(0, 100, 2)]
 
 
+def test_saved_weights_and_logged_noise_reproduce_the_served_scores(spark, shop):
+    replayed = recommender.replay_recommendations(spark, shop).where("status = 'replayed' AND served_score IS NOT NULL")
+    assert np.mean(np.abs(column(replayed, "score_error")) < 1e-4) > 0.9
+
+
+def test_one_telling_feature_is_found_among_six_hundred(spark, make_shop):
+    dice = np.random.default_rng(0)
+    values = dice.random((1_600, 601)).round(2)
+    is_viewed = dice.random(1_600) < values[:, 0]
+    names = ["affinity", *(f"noise_{number}" for number in range(600))]
+    shop = make_shop(
+        recommendation_log=[
+            recommendation(n, product_id=n, rec_timestamp=at(days=28 * (n >= 600))) for n in range(1_600)
+        ],
+        feature_log=snapshots(
+            (n, name, str(value)) for n, row in enumerate(values) for name, value in zip(names, row, strict=True)
+        ),
+        ecommerce_events=[event(product_id=n, event_time=at(days=30)) for n in np.flatnonzero(is_viewed)],
+    )
+    scored = dict(tuples(recommender.retrain_without_geo_features(spark, shop), "rec_id", "probability"))
+    baseline = area_under_curve(is_viewed[600:], values[600:, 0])
+    assert area_under_curve(is_viewed[600:], list(scored.values())) >= baseline - 0.03 > 0.75
+
+
 def test_the_retrained_model_ranks_held_out_rows_about_as_well_as_affinity(spark, shop, out):
     scored = dicts(recommender.retrain_without_geo_features(spark, shop, out))
     affinity = {}
@@ -109,8 +161,7 @@ def test_the_retrained_model_ranks_held_out_rows_about_as_well_as_affinity(spark
     labels = [row["viewed"] for row in scored]
     baseline = area_under_curve(labels, [affinity.get(row["rec_id"], 0) for row in scored])
     assert area_under_curve(labels, [row["probability"] for row in scored]) >= baseline - 0.03 > 0.5
-    (commit,) = Store(spark, out).commits
-    names = json.loads(Path(f"{commit.location}/{recommender.MODEL_FILE}").read_text())["feature_names"]
+    names = column(Store(spark, out).read(recommender.MODEL_FEATURES), "feature_name")
     assert "affinity" in names and "zip_code" not in names
 
 
@@ -132,6 +183,6 @@ def test_neither_geography_nor_held_out_labels_change_a_probability(spark, make_
     assert len(set(first.values())) > 20
 
 
-def test_a_model_that_uses_geography_cannot_be_saved():
+def test_a_model_that_uses_geography_cannot_be_saved(spark):
     with pytest.raises(ValueError, match="Zip_Prefix"):
-        Model(0.0, (Term("Zip_Prefix", "=012"),)).to_json()
+        scoring.require_no_geography(frame(spark, "model_weights", [{"feature_name": "Zip_Prefix"}]))

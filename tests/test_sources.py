@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from fairfunnel.jobs import acquisition, analysis
-from fairfunnel.schemas import EVENT_COLUMNS
-from fairfunnel.sources import event_exports, feeds
+from fairfunnel.schemas import EVENT, EVENT_COLUMNS
+from fairfunnel.sources import csv_files, event_exports, feeds
 from fairfunnel.sources.inputs import EXPORT_FOLDER, Inputs
 from fairfunnel.sources.store import Store
+from tests.faults import start_another_run
 from tests.tables import at, bag, column, dicts, event, frame, read_table, tuples
 
 HEADER = ",".join(EVENT_COLUMNS)
@@ -69,10 +70,31 @@ def test_the_export_format_has_a_header_utc_times_and_empty_nulls(strained, make
     second = make_shop(ecommerce_events=[event(event_time=at(1.9), brand=None, user_session="a,b")])
     for data_dir in (first, second):
         acquisition.export_events_csv(strained, data_dir, out)
-    written = csv_lines(f"{Inputs(strained, out).folder}/ecommerce_events.csv")
+        start_another_run()
+    assert strained.read.csv(out, header=True, recursiveFileLookup=True).count() == 1
+    written = csv_lines(f"{out}/ecommerce_events.csv")
     assert written == [HEADER, '2024-12-02 00:00:01 UTC,view,1,10,home.audio,,10.00,1,"a,b"']
 
 
+def test_tables_of_different_jobs_are_found_in_one_folder(spark, make_shop, out):
+    shop = make_shop(ecommerce_events=[event(brand='two\n"lines"')])
+    acquisition.export_events_csv(spark, shop, out)
+    acquisition.flatten_census(spark, shop, out)
+    assert column(Inputs(spark, out).events, "brand") == ['two\n"lines"']
+
+
+def test_a_large_csv_file_is_read_in_splits_and_parsed_once(spark, tmp_path):
+    session, file = spark.newSession(), tmp_path / "ecommerce_events.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    file.write_text("user_id,brand\n" + "".join(f'{user},"a, ""b"""\n' for user in range(1_000)))
+    assert csv_files.read_csv(session, str(file), EVENT).rdd.getNumPartitions() > 5
+    events = Inputs(session, str(tmp_path)).events
+    assert tuples(events, "user_id", "brand") == [(user, 'a, "b"') for user in range(1_000)]
+    assert all(name.endswith(".parquet") for name in events.inputFiles())
+    session.conf.set(csv_files.MULTI_LINE, "true")
+    assert csv_files.read_csv(session, str(file), EVENT).rdd.getNumPartitions() == 1
+
+
 def test_csv_times_are_utc_unless_they_say_otherwise(strained, tmp_path):
     times = ["2024-12-02 00:00:01", "2024-12-02 00:00:01 UTC", "2024-12-02T02:00:01+02:00", "soon"]
     (tmp_path / "ecommerce_events.csv").write_text("user_id,event_time\n" + "".join(f"1,{time}\n" for time in times))
@@ -111,7 +133,7 @@ def test_census_values_are_found_by_header_and_failed_responses_are_listed(spark
     assert tuples(areas, "position", "zcta", "total_pop") == [(1, "00501", "-666"), (2, "90210", None)]
     skipped = feeds.skipped_responses(frame(spark, "api_responses", responses), "census")
     assert tuples(skipped, "response_id", "reason") == [(1, "unusable_body"), (2, "error_status"), (3, "unusable_body")]
-    assert len(csv_lines(f"{Inputs(spark, out).folder}/skipped_census.csv")) == 1 + 3
+    assert len(csv_lines(f"{out}/skipped_census.csv")) == 1 + 3
 
 
 def test_acquisition_is_repeatable_and_feeds_the_other_jobs(spark, shop, out):
@@ -121,7 +143,7 @@ def test_acquisition_is_repeatable_and_feeds_the_other_jobs(spark, shop, out):
         written = Inputs(spark, out)
         runs.append((counts, bag(written.events), bag(written.locations)))
     assert runs[0] == runs[1]
-    assert len(Store(spark, out).commits) == 2
+    assert Store(spark, out).n_commits == 2
     assert bag(written.events, *EVENT_COLUMNS) <= bag(acquisition.read_event_files(spark, shop), *EVENT_COLUMNS)
     assert column(written.locations, "user_id") == column(analysis.distinct_users(spark, out), "user_id")
     assert dicts(analysis.dataset_overview(spark, out))[0]["n_events"] == counts["ecommerce_events"] == 500

@@ -1,19 +1,19 @@
 """Output folders change by whole commits, and working files stay on shared storage."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fairfunnel.jobs.maintenance import compact_store
+from fairfunnel.functions.clock import utc_day
 from fairfunnel.plans.frames import literal_frame
-from fairfunnel.plans.layout import cluster_by_day, rows_per_day
+from fairfunnel.plans.layout import in_day_folders
 from fairfunnel.sources import scratch
-from fairfunnel.sources.store import APPEND, DELETED, REPLACE, Store
-from tests.faults import crash_at_commit
-from tests.tables import at, column, tuples
+from fairfunnel.sources.filesystem import Location
+from fairfunnel.sources.store import APPEND, REPLACE, SUPERSEDED, Store
+from tests.faults import crash_at_commit, start_another_run
+from tests.tables import at, column, files_under, tuples
 
 
 def publish(store, rows, mode):
@@ -51,21 +51,50 @@ def test_what_was_in_the_folder_before_is_left_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_upserts_by_day_read_the_same_before_and_after_compaction(spark, out):
-    batches = [
-        [(at(), "old", False), (at(days=1), "kept", False), (at(days=2), "gone", False)],
-        [(at(), "new", False), (at(days=2), None, True)],
-    ]
-    for batch in batches:
-        rows = literal_frame(spark, batch, f"time timestamp, state string, {DELETED} boolean")
-        with Store(spark, out).commit("test") as commit:
-            commit.upsert("table", cluster_by_day(rows, "time", ["time"], rows_per_day(rows, "time")), ["time"], "time")
-    before = tuples(Store(spark, out).read("table"))
-    superseded = column(compact_store(spark, out), "superseded_folder")
-    assert before == tuples(Store(spark, out).read("table")) == [(at(), "new"), (at(days=1), "kept")]
-    assert len(superseded) == 2 and all(Path(folder).exists() for folder in superseded)
-    one_day = Store(spark, out).read("table", days=[date(2024, 12, 3)])
-    assert (column(one_day, "state"), len(one_day.inputFiles())) == (["kept"], 1)
+def write_days(spark, out, rows, replacing=()):
+    with Store(spark, out).commit("test") as commit:
+        dated = in_day_folders(literal_frame(spark, rows, "time timestamp, state string"), utc_day("time"))
+        commit.write("table", dated, APPEND, replacing=replacing)
+
+
+@pytest.mark.parametrize("n_renames", range(1, 5))
+def test_a_stop_between_renames_is_finished_by_whoever_opens_the_folder(spark, out, monkeypatch, n_renames):
+    write_days(spark, out, [(at(), "old"), (at(days=1), "kept"), (at(days=2), "gone")])
+    untouched, move, moves = files_under(f"{out}/table.parquet/utc_day=2024-12-03"), Location.move_to, []
+
+    def move_or_crash(source, target):
+        moves.append(target)
+        if len(moves) > n_renames:
+            raise OSError("simulated crash")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Location, "move_to", move_or_crash)
+        write_days(spark, out, [(at(), "new"), (at(days=1), "more")], [date(2024, 12, 2), date(2024, 12, 4)])
+    assert tuples(Store(spark, out).read("table")) == [(at(), "new"), (at(days=1), "kept"), (at(days=1), "more")]
+    assert column(spark.read.parquet(f"{out}/table.parquet"), "state") == ["kept", "more", "new"]
+    assert untouched < files_under(f"{out}/table.parquet")
+    assert len(Store(spark, out).read("table", days=[date(2024, 12, 2)]).inputFiles()) == 1
+
+
+def test_only_what_the_same_run_wrote_is_deleted_when_it_is_replaced(spark, out):
+    publish(Store(spark, out), spark.range(1), REPLACE)
+    start_another_run()
+    for start, mode in [(1, APPEND), (2, REPLACE), (3, REPLACE)]:
+        publish(Store(spark, out), spark.range(start, start + 1), mode)
+    assert column(spark.read.parquet(f"{out}/table.parquet"), "id") == [3]
+    assert column(Store(spark, out).read_leftovers("table"), "id") == [0, 1]
+    assert files_under(out) == files_under(f"{out}/table.parquet") | files_under(f"{out}/{SUPERSEDED}")
+
+
+def test_opening_a_folder_reads_one_marker_however_many_there_are(spark, out, monkeypatch):
+    store = Store(spark, out)
+    for number in range(11):
+        with store.commit("test") as commit:
+            commit.notes["last"] = number
+    read, markers = Location.read_text, []
+    monkeypatch.setattr(Location, "read_text", lambda marker: markers.append(marker) or read(marker))
+    assert Store(spark, out).notes == {"last": 10} and len(markers) == 1
 
 
 def test_sifting_publishes_both_tables_even_if_one_is_empty(spark, out):

@@ -4,21 +4,22 @@ import hashlib
 import stat
 from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from fairfunnel.jobs import maintenance, warehouse
-from fairfunnel.operators import dimensions, history
+from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import ConstraintError, count_offenders
-from fairfunnel.plans import layout, skew
+from fairfunnel.plans import layout, ranking, skew
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import TABLES
+from fairfunnel.session import with_shuffle_partitions
 from fairfunnel.sources.store import APPEND, Store
 from fairfunnel.warehouse import model
 from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS
-from fairfunnel.warehouse.history_table import HistoryTable
-from tests.faults import crash_at_commit
-from tests.tables import at, bag, change, column, dicts, event, location, read_table, tuples
+from tests.faults import crash_at_commit, unreadable
+from tests.tables import at, bag, change, column, dicts, event, files_under, location, read_table, session, tuples
 
 
 def test_products_refer_to_the_dimensions_that_are_built_on_their_own(spark, odd_shop, make_shop):
@@ -54,7 +55,7 @@ def test_facts_are_unique_and_add_up_with_the_rest_to_the_input(strained, odd_sh
     facts = dicts(warehouse.fact_event_load(strained, odd_shop, out))
     assert len(bag(facts, "event_id")) == len(bag(facts, "event_hash")) == len(facts)
     store = Store(strained, out)
-    (counts,) = store.noted("load")
+    counts = store.notes["load"]
     assert (counts["n_inserted"], counts["n_rejected"]) == (len(facts), store.read(INVALID_EVENTS).count())
     assert len(facts) + counts["n_duplicates"] + counts["n_rejected"] == len(read_table(odd_shop, "ecommerce_events"))
     assert "" not in column(store.read(INVALID_EVENTS), "reasons")
@@ -89,8 +90,31 @@ def test_a_week_that_was_loaded_before_it_ended_is_continued(spark, make_shop, o
     warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS[:1]), out)
     report = warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS), out)
     assert tuples(report) == WEEKLY_REPORT
-    with pytest.raises(RuntimeError, match="has gained rows"):
-        warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=[*WEEKLY_ARRIVALS, event()]), out)
+    grown = make_shop(ecommerce_events=[*WEEKLY_ARRIVALS, event(), event(product_id=2)])
+    report = warehouse.fact_event_incremental_load(spark, grown, out)
+    assert tuples(report) == [(date(2024, 12, 2), 5, 1, 2, 2, 4), WEEKLY_REPORT[1]]
+
+
+def test_a_new_week_reads_nothing_that_was_stored_for_other_days(spark, make_shop, out):
+    warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS[:3]), out)
+    with unreadable(files_under(out)):
+        report = warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=WEEKLY_ARRIVALS[-1:]), out)
+    assert tuples(report) == [WEEKLY_REPORT[0], (date(2024, 12, 9), 1, 0, 0, 1, 2)]
+
+
+def test_fact_ids_depend_neither_on_copies_nor_on_the_shuffle_width_nor_on_earlier_loads(spark, make_shop, out):
+    events = [event(event_time=at(second), product_id=second % 7) for second in range(60_000)]
+    facts = bag(warehouse.fact_event_load(spark, make_shop(ecommerce_events=events), out))
+    doubled = make_shop(ecommerce_events=events * 2)
+    assert bag(warehouse.fact_event_load(with_shuffle_partitions(spark, 3), doubled, out)) == facts
+    assert len({event_id for event_id, *_ in facts}) == len(events)
+
+
+def test_facts_that_share_a_hash_cell_get_their_own_ids_across_loads(spark, make_shop, out, monkeypatch):
+    monkeypatch.setattr(ranking, "_CELL_BITS", 1)
+    events = [event(product_id=product, received_at=at(days=7 * (product % 2))) for product in range(20)]
+    warehouse.fact_event_incremental_load(spark, make_shop(ecommerce_events=events), out)
+    assert len(bag(Store(spark, out).read(FACTS), "event_id")) == 20
 
 
 def test_a_late_price_splits_an_interval_and_a_stop_leaves_the_old_history(spark, make_shop, out):
@@ -99,7 +123,7 @@ def test_a_late_price_splits_an_interval_and_a_stop_leaves_the_old_history(spark
     shop = make_shop(ecommerce_events=punctual + late)
 
     def stored():
-        return tuples(HistoryTable(Store(spark, out), "price_history", history.PRICE).read(), "valid_from", "price")
+        return tuples(Store(spark, out).read("price_history"), "valid_from", "price")
 
     with crash_at_commit(1):
         warehouse.merge_late_prices(spark, shop, out)
@@ -120,13 +144,98 @@ def test_a_late_price_splits_an_interval_and_a_stop_leaves_the_old_history(spark
 
 def test_merged_addresses_equal_a_rebuild_and_leave_one_current_per_user(spark, odd_shop, out):
     warehouse.merge_address_changes(spark, odd_shop, out)
-    merged = HistoryTable(Store(spark, out), "address_history", history.ADDRESS).read()
+    merged = Store(spark, out).read("address_history")
     rebuilt = warehouse.build_address_history(spark, odd_shop)
     assert bag(merged) == bag(rebuilt, *merged.columns)
     assert column(merged.where("is_current"), "user_id") == sorted(set(column(merged, "user_id")))
     assert len(bag(rebuilt, "address_id")) == rebuilt.count()
 
 
+def test_later_merges_equal_a_rebuild_however_old_their_arrival_stamps(spark, make_shop, out):
+    dice = Random(3)
+    stamps = [(at(days=dice.randrange(-400, 40, 5)), dice.choice([at(), at(days=1)])) for _ in range(90)]
+    events = [
+        event(event_time=t, received_at=r, product_id=dice.randint(1, 2), price=dice.randint(1, 2)) for t, r in stamps
+    ]
+    moves = [
+        change(-n * (-1) ** n, n % 2, t, received_at=r, zip=dice.choice(["501", "502"]))
+        for n, (t, r) in enumerate(stamps)
+    ]
+    for n_rows in (60, 87, 90):
+        shop = make_shop(ecommerce_events=events[:n_rows], account_changes=moves[:n_rows])
+        warehouse.merge_late_prices(spark, shop, out)
+        warehouse.merge_address_changes(spark, shop, out)
+    for table, rebuild in [
+        ("price_history", warehouse.build_price_history),
+        ("address_history", warehouse.build_address_history),
+    ]:
+        merged = Store(spark, out).read(table).drop("is_current")
+        assert bag(merged) == bag(rebuild(spark, shop), *merged.columns)
+
+
+def test_a_price_merge_reads_nothing_from_the_weeks_before_its_earliest_event(spark, make_shop, out):
+    events = [event(event_time=at(days=day), price=price) for day, price in [(0, 1), (1, 2), (15, 2)]]
+    warehouse.merge_late_prices(spark, make_shop(ecommerce_events=events), out)
+    with unreadable([file for file in files_under(out) if file.parent.name == "utc_day=2024-12-02"]):
+        changes = warehouse.merge_late_prices(spark, make_shop(ecommerce_events=[event(event_time=at(days=14))]), out)
+    expected = [(at(days=1), "update", 2), (at(days=14), "insert", 10), (at(days=15), "insert", 2)]
+    assert tuples(changes, "valid_from", "action", "price") == expected
+
+
+def in_natural_keys(store):
+    """Every table of the model, with each surrogate id replaced by what it stands for."""
+    tables = {table: dicts(store.read(table)) for table in (*model.CORE_MODEL, INVALID_EVENTS, "set_aside_addresses")}
+    brands = {row["brand_id"]: row["brand_name"] for row in tables["dim_brand"]}
+    paths = {row["category_id"]: row["full_path"] for row in tables["dim_category"]}
+    stays = {row["address_id"]: (row["user_id"], row["valid_from"]) for row in tables["user_address"]}
+    facts = {row["event_id"]: row["event_hash"] for row in tables[FACTS]}
+    meanings = {"brand_id": brands, "category_id": paths, "parent_id": paths, "event_id": facts}
+    meanings |= {"address_id": stays, "current_address_id": stays}
+    resolved = {
+        table: bag(
+            {name: meanings[name].get(row[name]) if name in meanings else row[name] for name in sorted(row)}
+            for row in rows
+        )
+        for table, rows in tables.items()
+    }
+    return resolved, meanings
+
+
+def test_batches_give_the_warehouse_of_a_migration_and_keep_surrogate_ids(spark, make_shop, tmp_path, out):
+    # These people and their addresses are made up for the test.
+    sides = {
+        "zip_reference": [{"zip": code, "city": "Exampleton", "state_code": "ZZ"} for code in ("01234", "90210")],
+        "user_location": [location(2, 0), location(8, 0, "junk")],
+        "product_catalogue": [{"product_id": 2, "sku": "A", "base_price": 20}],
+    }
+    events = [event(event_time=at(10), received_at=at(50), user_id=5), event(event_time=at(30), price=12)]
+    changes = [change(1, 5, at(), zip="90210", email="ada@example.org")]
+    first = make_shop(ecommerce_events=events, account_changes=changes, **sides)
+    warehouse.warehouse_migration(spark, first, out)
+    _, ids_before = in_natural_keys(Store(spark, out))
+
+    events += [
+        event(event_time=at(10), user_id=6),
+        *[event(event_time=at(20), price=12, brand="bolt", category_code="toys.cars", received_at=at(days=9))] * 4,
+        event(event_time=at(days=-9), user_id=7, product_id=2, received_at=at(days=9)),
+        event(user_session=session(2), price=-1),
+    ]
+    changes += [change(2, 2, at(-5), zip="90210", email="Ada@example.org"), change(3, 5, at(days=9), zip="77777")]
+    everything = make_shop(ecommerce_events=events, account_changes=changes, **sides)
+    with crash_at_commit(1, published=True):
+        warehouse.warehouse_incremental_load(spark, everything, out, cutoffs=[at(days=7)])
+    for _ in range(2):
+        report = warehouse.warehouse_incremental_load(spark, everything, out, cutoffs=[at(days=7)])
+        prices = report.where("table_name = 'product_price_history'").drop("table_name")
+        assert tuples(prices) == [(0, 2, 0, 0), (1, 3, 2, 1)]
+
+    warehouse.warehouse_migration(spark, everything, str(tmp_path / "whole"))
+    tables, ids_after = in_natural_keys(Store(spark, out))
+    assert tables == in_natural_keys(Store(spark, str(tmp_path / "whole")))[0]
+    lost = {meaning for name, ids in ids_before.items() for _, meaning in ids.items() - ids_after[name].items()}
+    assert lost == {(2, AS_OF)}, "only the overlay's address goes, now that the user has stated one"
+
+
 @pytest.fixture(scope="module")
 def migrated(spark, odd_shop, tmp_path_factory):
     """A warehouse whose first migration was stopped."""
