@@ -95,8 +95,10 @@ class LineIndex:
         return highest.groupBy("hash").agg(F.sort_array(F.collect_set("doc_id"), asc=False).alias("holders"))
 
     def _merged(self, runs: Sequence[_Run]) -> DataFrame:
-        holders = F.sort_array(F.array_distinct(F.flatten(F.collect_list("holders"))), asc=False)
-        entries = union_all(run.rows for run in runs)
+        # The runs are exploded before their union, which Spark 4.1 merges bucket by bucket only if it is not
+        # directly on the scans. There it would still skip the shuffle, and leave a hash in several rows.
+        entries = union_all(run.rows.select("hash", F.explode("holders").alias("holder")) for run in runs)
+        holders = F.sort_array(F.collect_set("holder"), asc=False)
         return entries.groupBy("hash").agg(F.slice(holders, 1, self.rule.min_docs).alias("holders"))
 
     def _compact(self) -> None:
