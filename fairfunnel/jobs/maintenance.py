@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairfunnel.operators.constraints import count_offenders
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.store import Store
@@ -18,6 +17,6 @@ def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime =
     such as recommendations that were loaded before the warehouse was migrated from other input.
     """
     store = Store(spark, data_dir)
-    counts = count_offenders(model.offenders({table: store.read(table) for table in store.tables()}, as_of))
+    counts = model.violations({table: store.read(table) for table in store.tables()}, as_of)
     rows = [(name, n_offenders, n_offenders == 0) for name, n_offenders in counts.items()]
     return literal_frame(spark, rows, "constraint_name string, n_offenders bigint, passed boolean")

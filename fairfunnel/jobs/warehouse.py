@@ -200,7 +200,10 @@ def fact_event_load(
     """
     store = Store(spark, out_dir)
     with store.commit("full-load") as commit:
-        commit.drop(FACTS, INVALID_EVENTS, migration.EVENT_ARRIVALS.table)
+        commit.drop(FACTS, INVALID_EVENTS)
+        if not migration.is_migrated(commit):
+            commit.drop(migration.EVENT_ARRIVALS.table)
+            commit.notes.pop("weekly_loads", None)
         load_facts(commit, Inputs(spark, data_dir).events, as_of)
     return store.read(FACTS).drop("received_at")
 

@@ -4,15 +4,17 @@ Each kind finds its ``offenders`` among named tables and condenses them in a ``s
 behave as in SQL: they pass a CHECK, a UNIQUE constraint and a foreign key, but not a primary key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from fairfunnel.functions.arithmetic import total
 from fairfunnel.functions.validation import all_of, all_present
-from fairfunnel.plans.frames import concurrently
+from fairfunnel.plans.frames import concurrently, union_all
 
 Tables = Mapping[str, DataFrame]
 PRIMARY, UNIQUE = "primary", "unique"
@@ -30,12 +32,27 @@ def count_offenders(offenders: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict(zip(offenders, concurrently(spark, *(rows.count for rows in offenders.values())), strict=True))
 
 
-def require_none(offenders: Mapping[str, DataFrame]) -> None:
+def require_zero(counts: Mapping[str, int]) -> None:
     """Raise :class:`ConstraintError`, naming every rule that has an offender."""
-    if broken := [f"{name}: {n}" for name, n in count_offenders(offenders).items() if n]:
+    if broken := [f"{name}: {n}" for name, n in counts.items() if n]:
         raise ConstraintError("; ".join(broken))
 
 
+def require_none(offenders: Mapping[str, DataFrame]) -> None:
+    """Like :func:`require_zero`, for the offending rows of each rule."""
+    require_zero(count_offenders(offenders))
+
+
+@dataclass(frozen=True)
+class _Use:
+    """The values that a constraint looks at in one table: ``columns`` of the rows ``where`` a condition holds."""
+
+    table: str
+    columns: Sequence[str]
+    where: Column
+    as_parent: bool = False
+
+
 @dataclass(frozen=True)
 class Checks:
     """The CHECK and NOT NULL conditions of one table, by name."""
@@ -53,6 +70,12 @@ class Checks:
         rows = tables[self.table].where(~all_of(self.conditions.values()))
         return rows.withColumn("broken_constraints", F.array_compact(broken))
 
+    def uses(self) -> Iterator[_Use]:
+        yield _Use(self.table, [], ~all_of(self.conditions.values()))
+
+    def offences(self, value: Column, n_rows: Column, n_parents: Column) -> Column:
+        return n_rows
+
     def summary(self, offenders: DataFrame) -> DataFrame:
         """One row per condition with its ``n_violations`` and whether it ``passed``."""
         counts = (F.count_if(~holds).alias(name) for name, holds in self.conditions.items())
@@ -82,6 +105,12 @@ class Key:
         irregular = self.irregular(tables)
         return irregular if self.kind == PRIMARY else irregular.where(all_present(*self.columns))
 
+    def uses(self) -> Iterator[_Use]:
+        yield _Use(self.table, self.columns, F.lit(True) if self.kind == PRIMARY else all_present(*self.columns))
+
+    def offences(self, value: Column, n_rows: Column, n_parents: Column) -> Column:
+        return (n_rows > 1) | F.exists(value, F.isnull)
+
     def summary(self, irregular: DataFrame) -> DataFrame:
         """One row that counts the irregular keys and says whether the constraint ``passed``."""
         is_complete = all_present(*self.columns)
@@ -123,6 +152,13 @@ class ForeignKey:
         parents = tables[self.parent].select(parent_value).distinct().withColumn("_found", F.lit(True))
         return children.join(parents, self.column, "left").where(F.isnull("_found")).drop("_found")
 
+    def uses(self) -> Iterator[_Use]:
+        yield _Use(self.table, [self.column], F.isnotnull(self.column))
+        yield _Use(self.parent, [self.parent_column or self.column], F.lit(True), as_parent=True)
+
+    def offences(self, value: Column, n_rows: Column, n_parents: Column) -> Column:
+        return n_parents == 0
+
     def summary(self, offenders: DataFrame) -> DataFrame:
         """One row that counts the offenders and says whether the constraint ``passed``."""
         return offenders.agg(
@@ -130,3 +166,34 @@ class ForeignKey:
             F.count("*").alias("n_missing_keys"),
             (F.count("*") == 0).alias("passed"),
         )
+
+
+def count_violations(constraints: Sequence[Checks | Key | ForeignKey], tables: Tables) -> dict[str, int]:
+    """The number of ``offenders`` of each constraint, from one scan per table and one shuffle for all.
+
+    Each row yields the values that the constraints use. Equal values are counted, and each constraint says
+    how many ``offences`` a value with those counts is.
+    """
+    if not constraints:
+        return {}
+    by_table = defaultdict(list)
+    for number, constraint in enumerate(constraints):
+        for use in constraint.uses():
+            value = F.array(*(_as_text(tables[use.table], name) for name in use.columns)).cast("array<string>")
+            entry = F.struct(F.lit(number).alias("number"), value.alias("value"), F.lit(use.as_parent).alias("parent"))
+            by_table[use.table].append(F.when(use.where, entry))
+    values = union_all(tables[table].select(F.inline(F.array(*entries))) for table, entries in by_table.items())
+    counted = values.dropna(subset="number").groupBy("number", "value")
+    tallies = counted.agg(F.count("*").alias("n_rows"), F.count_if("parent").alias("n_parents"))
+    figures = F.col("value"), F.col("n_rows"), F.col("n_parents")
+    offences = (
+        F.when(F.col("number") == number, constraint.offences(*figures).cast("bigint"))
+        for number, constraint in enumerate(constraints)
+    )
+    found = dict(tallies.groupBy("number").agg(F.sum(F.coalesce(*offences))).collect())
+    return {constraint.name: found.get(number, 0) for number, constraint in enumerate(constraints)}
+
+
+def _as_text(rows: DataFrame, column: str) -> Column:
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    return (F.unix_micros(column) if is_time else F.col(column)).cast("string")

@@ -98,6 +98,11 @@ class Subjects:
         per_key = table.groupBy(key).count().join(theirs.select(key, F.lit(True).alias("_theirs")), key, "left")
         return tuple(per_key.agg(total("count"), total("count", F.col("_theirs"))).first())
 
+    def count_in(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """The number of the subjects' rows in each table that has any."""
+        theirs = union_all(self.rows_in(table).select(F.lit(name).alias("name")) for name, table in tables.items())
+        return dict(theirs.groupBy("name").count().collect())
+
     def records(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Every row that the tables hold about the subjects, as ``user_id, table_name, record``."""
         return union_all(

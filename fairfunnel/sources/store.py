@@ -189,9 +189,12 @@ class Store:
         self._state, staging = state, self.root / f"{STAGED}/{state['id']}"
         if not staging.exists():
             return
-        for path in state["leaving"]:
-            if not (kept := (self.root / SUPERSEDED).make_private_folder() / f"{state['id']}/{path}").exists():
-                (self.root / path).move_to(kept)
+        if state["leaving"] and not (cleared := self.root / f"_commits/{state['id']}.cleared").exists():
+            kept = (self.root / SUPERSEDED).make_private_folder() / state["id"]
+            for path in state["leaving"]:
+                if (self.root / path).exists():
+                    (self.root / path).move_to(kept / path)
+            cleared.write_text("")
         for path in state["arriving"]:
             if path.startswith(f"{RESTRICTED}/"):
                 (self.root / RESTRICTED).make_private_folder()
@@ -199,9 +202,9 @@ class Store:
                 (staging / path).move_to(self.root / path)
         if (owned := _made_here.get(state["id"])) is not None:
             own = [path for path in state["leaving"] if path in owned or path.rpartition("/")[0] in owned]
-            staging.remove()
             for path in [""] if own == state["leaving"] else own:
                 (self.root / f"{SUPERSEDED}/{state['id']}/{path}").remove()
+            staging.remove()
 
     @property
     def catalogue(self) -> dict[str, dict]:

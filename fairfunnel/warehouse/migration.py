@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.validation import refusal_reasons
 from fairfunnel.operators import dimensions, history
-from fairfunnel.operators.constraints import require_none
+from fairfunnel.operators.constraints import require_zero
 from fairfunnel.operators.enrichment import distinct_users, overlay_homes
 from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.plans.frames import concurrently
@@ -179,7 +179,7 @@ def apply_batch(commit: Commit, events: DataFrame, changes: DataFrame | None, as
         lambda: _update_products(commit, events, as_of),
     )
     tables = {table: commit.read(table) for table in model.CORE_MODEL} | {FACTS: commit.read(FACTS, days)}
-    require_none(model.offenders(tables, as_of))
+    require_zero(model.violations(tables, as_of))
     return price_changes
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.formats import EMAIL, ZIP5, is_banned_feature, matches
 from fairfunnel.functions.validation import all_present
-from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables
+from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables, count_violations
 from fairfunnel.operators.facts import FACT_COLUMNS, with_demographics
 from fairfunnel.operators.funnels import user_funnels
 from fairfunnel.operators.provenance import LIST_KEY
@@ -198,15 +198,19 @@ def checks(as_of: datetime) -> list[Checks]:
     return [Checks(table, named) for table, named in conditions.items()]
 
 
-def dangling_keys(tables: Tables) -> dict[str, DataFrame]:
-    """The missing parents of every foreign key between the given tables."""
-    return {key.name: key.offenders(tables) for key in FOREIGN_KEYS if key.table in tables and key.parent in tables}
+def _links(tables: Tables) -> list[ForeignKey]:
+    return [key for key in FOREIGN_KEYS if key.table in tables and key.parent in tables]
 
 
-def offenders(tables: Tables, as_of: datetime) -> dict[str, DataFrame]:
-    """The offending rows or keys of every constraint that concerns only the given tables."""
+def dangling_keys(tables: Tables) -> dict[str, int]:
+    """The number of missing parents of every foreign key between the given tables."""
+    return count_violations(_links(tables), tables)
+
+
+def violations(tables: Tables, as_of: datetime) -> dict[str, int]:
+    """The number of offending rows or keys of every constraint that concerns only the given tables."""
     within = (constraint for constraint in (*KEYS, *checks(as_of)) if constraint.table in tables)
-    return {constraint.name: constraint.offenders(tables) for constraint in within} | dangling_keys(tables)
+    return count_violations([*within, *_links(tables)], tables)
 
 
 def lineage(spark: SparkSession, captured_at: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import utc_day
 from fairfunnel.operators import dimensions
-from fairfunnel.operators.constraints import count_offenders, require_none
+from fairfunnel.operators.constraints import require_zero
 from fairfunnel.operators.governance import ACCESS_REQUEST, ERASE_REQUEST, READ_PII, Subjects
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import in_day_folders, rows_per_day
@@ -34,8 +34,7 @@ class EarlierCopiesRemain(Exception):
 
 def require_no_leftovers(store: Store, tables: Iterable[str], erased: Subjects) -> None:
     """The library never deletes what another run wrote, so the folder's owner has to finish such an erasure."""
-    found = count_offenders({table: erased.rows_in(store.read_leftovers(table)) for table in tables})
-    if holding := [table for table, n_rows in found.items() if n_rows]:
+    if holding := sorted(erased.count_in({table: store.read_leftovers(table) for table in tables})):
         raise EarlierCopiesRemain(
             f"earlier copies of {', '.join(holding)} still hold erased users; "
             f"delete {store.root / SUPERSEDED} and {store.root / STAGED}, then run the job again"
@@ -64,8 +63,8 @@ def serve_requests(store: Store, account_changes: DataFrame, as_of: datetime) ->
             _erase(commit, erased, erasable)
             commit.write(SERVED_REQUESTS, new, APPEND, restricted=True)
             tables = {table: commit.read(table) for table in commit.tables}
-            missed = {f"erased users in {table}": erased.rows_in(tables[table]) for table in erasable}
-            require_none(model.dangling_keys(tables) | missed)
+            missed = erased.count_in({f"erased users in {table}": tables[table] for table in erasable})
+            require_zero(model.dangling_keys(tables) | missed)
     require_no_leftovers(store, erasable, erased)
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from fairfunnel.jobs import maintenance, warehouse
 from fairfunnel.operators import dimensions
-from fairfunnel.operators.constraints import ConstraintError, count_offenders
+from fairfunnel.operators.constraints import ConstraintError
 from fairfunnel.plans import layout, ranking, skew
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import TABLES
@@ -266,7 +266,7 @@ def test_each_kind_of_broken_constraint_is_found(migrated):
     tables = {table: migrated.read(table) for table in (FACTS, "product", "dim_session")}
     stray = tables[FACTS].limit(1).selectExpr("* EXCEPT (product_id, price_at_event)", "404L AS product_id")
     tables[FACTS] = tables[FACTS].unionByName(stray, allowMissingColumns=True)
-    broken = {name: n for name, n in count_offenders(model.offenders(tables, AS_OF)).items() if n}
+    broken = {name: n for name, n in model.violations(tables, AS_OF).items() if n}
     assert broken == {
         "primary key of fact_event (event_id)": 1,
         "unique key of fact_event (event_hash)": 1,
