@@ -23,12 +23,12 @@ _SCORES = "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_s
 
 
 def score_documents(
-    docs: DataFrame, reference: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
     """Give each row of ``docs`` its ``log10_score``, summed over its words, and its ``perplexity``.
 
     Words are split at ASCII white space, with A to Z lower-cased. The counts come from all of
-    ``reference``, or else from all *other* rows of ``docs``: a document does not vouch for itself, but a
+    ``corpus``, or else from all *other* rows of ``docs``: a document does not vouch for itself, but a
     copy or a repeated row does. ``n_unknown`` words have no count, and ``n_backed_off`` words, the unknown
     included, were not seen in their full context. A text without words scores 0 and has no perplexity.
     ``doc_id`` is only handed on, so it may be null.
@@ -37,8 +37,8 @@ def score_documents(
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     with scratch_folder(docs.sparkSession) as folder:
         scored = store_corpus(docs, folder)
-        counted = scored if reference is None else store_corpus(reference, folder)
-        score = partial(_score, order=order, backoff=backoff, total=counted.n_words, leave_out=reference is None)
+        counted = scored if corpus is None else store_corpus(corpus, folder)
+        score = partial(_score, order=order, backoff=backoff, total=counted.n_words, leave_out=corpus is None)
         grams_of = partial(_grams, order=order)
         scores = checkpoint(join_counts(scored, counted, grams_of, score, _SCORES, grams_per_word=order, folder=folder))
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))

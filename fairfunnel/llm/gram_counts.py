@@ -15,7 +15,6 @@ have a fixed size; it is their number that grows with the corpus.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,9 @@ from fairfunnel.plans.frames import union_all
 from fairfunnel.sources.filesystem import Location
 
 GRAMS_PER_PARTITION = 1_500_000
+# The commonest n-grams are in every block. Beyond this many words, even one run per block is too much for a
+# task, so each partition is salted by block and counted in two steps.
+WORDS_PER_SALT = 10**11
 
 _BLOCKS = "n_words long, doc_ids array<long>, bounds binary, vocabulary binary, word_ids binary"
 _RUNS = "part long, block long, grams binary, counts binary, large_counts binary"
@@ -138,8 +140,8 @@ def _explode(blocks: DataFrame, grams_of: GramsOf, parts: range, n_parts: int) -
     return blocks.mapInArrow(runs, _RUNS)
 
 
-def _count_table(runs: DataFrame, min_count: int) -> DataFrame:
-    """One sorted run per partition, with the total of each n-gram that reaches ``min_count``."""
+def _count_table(runs: DataFrame, by: list[str], min_count: int) -> DataFrame:
+    """One sorted run per group, with the total of each n-gram that reaches ``min_count``."""
 
     def add_up(group: pa.Table) -> pa.Table:
         grams, counts = from_binary(group["grams"], np.uint64)[0], _counts_in(group)
@@ -152,7 +154,7 @@ def _count_table(runs: DataFrame, min_count: int) -> DataFrame:
         run = {"grams": to_binary(grams[firsts[listed]], bounds), **_count_columns(totals[listed], bounds)}
         return pa.table({"part": group["part"][:1], **run})
 
-    return runs.groupBy("part").applyInArrow(add_up, _COUNTS)
+    return runs.groupBy(*by).applyInArrow(add_up, _COUNTS)
 
 
 def _merge_join(runs: pa.Table, table: pa.Table) -> pa.Table:
@@ -182,18 +184,26 @@ def join_counts(
     covered in ``grams_per_word`` sweeps, each of which frees its shuffle, so that no more than about one
     n-gram per word is on disk at a time.
     """
-    n_sweeps, per_sweep = grams_per_word, math.ceil(max(docs.n_words, counted.n_words, 1) / GRAMS_PER_PARTITION)
+    n_words = max(docs.n_words, counted.n_words, 1)
+    n_sweeps, per_sweep = grams_per_word, math.ceil(n_words / GRAMS_PER_PARTITION)
     # Most n-grams occur once. If a corpus is joined with its own counts, those need not be listed.
     unlisted = int(docs is counted)
+    n_salts = math.ceil(n_words / WORDS_PER_SALT)
 
     def sweep(number: int) -> DataFrame:
-        parts = range(number * per_sweep, (number + 1) * per_sweep)
-        explode = partial(_explode, grams_of=grams_of, parts=parts, n_parts=per_sweep * n_sweeps)
-        runs = explode(docs.blocks)
-        table = _count_table(runs if docs is counted else explode(counted.blocks), unlisted + 1)
-        return checkpoint(
-            runs.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(_merge_join, _ANSWERS), folder
-        )
+        def salted_runs(corpus: Corpus) -> DataFrame:
+            parts = range(number * per_sweep, (number + 1) * per_sweep)
+            exploded = _explode(corpus.blocks, grams_of, parts, per_sweep * n_sweeps)
+            return exploded.withColumn("salt", F.pmod(F.hash("block"), F.lit(n_salts)))
+
+        runs, key = salted_runs(docs), ["part", "salt"]
+        source = runs if docs is counted else salted_runs(counted)
+        if n_salts == 1:
+            table = _count_table(source, key, unlisted + 1)
+        else:
+            table = _count_table(_count_table(source, key, 1), ["part"], unlisted + 1)
+        table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+        return checkpoint(runs.groupBy(*key).cogroup(table.groupBy(*key)).applyInArrow(_merge_join, _ANSWERS), folder)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         return summarise(_unpack(block, 0), np.maximum(_counts_in(answers.sort_by("part")), unlisted))

@@ -55,8 +55,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8,
         described = described.withColumn("digest", F.when(F.isnotnull("doc_id"), F.col("digest")))
         sets = checkpoint(_distinct_sets(described), folder)
         findings = checkpoint(_find_links(sets, threshold, count_links, folder), folder)
-        classes = _classes(sets, findings)
-        result = lookup(described.select("doc_id", "size", "digest"), classes, ["digest"]).select(
+        classed = lookup(described.where(F.isnotnull("digest")), _classes(sets, findings), ["digest"])
+        result = classed.unionByName(described.where(F.isnull("digest")), allowMissingColumns=True).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component", "doc_id").alias("component_id"),

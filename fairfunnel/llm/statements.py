@@ -32,10 +32,15 @@ WITH texts AS (
             FROM places WINDOW before AS (PARTITION BY doc_id ORDER BY place)
         )
     ) WHERE gram IS NOT NULL
+), corpus_counts AS (
+    SELECT gram, count(*) AS in_corpus FROM grams GROUP BY gram
+), own_counts AS (
+    SELECT gram, doc_id, count(*) AS in_own FROM grams GROUP BY gram, doc_id
+), totals AS (
+    SELECT doc_id, greatest(sum(len(words)) OVER () - len(words), 1)::BIGINT AS total FROM texts
 ), counted AS (
-    SELECT *, count(*) OVER (PARTITION BY gram) - count(*) OVER (PARTITION BY gram, doc_id) AS elsewhere,
-        greatest(count(*) FILTER (n = 1) OVER () - count(*) FILTER (n = 1) OVER (PARTITION BY doc_id), 1) AS total
-    FROM grams
+    SELECT doc_id, place, n, in_corpus - in_own AS elsewhere, total
+    FROM grams JOIN corpus_counts USING (gram) JOIN own_counts USING (gram, doc_id) JOIN totals USING (doc_id)
 ), scored AS (
     SELECT g.doc_id, coalesce(max(g.n) FILTER (g.elsewhere > 0), 0) AS matched, max(g.n) - matched AS steps,
         coalesce(

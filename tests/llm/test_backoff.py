@@ -47,8 +47,9 @@ def test_scores_worked_by_hand(spark):
     assert tuples(scores) == [(1, *scored), (2, *scored), (3, 0, 0, 0, 0.0, None)]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "words_per_salt"), [(1, 5_000), (4, 10**9)])
+def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order, words_per_salt):
+    monkeypatch.setattr(gram_counts, "WORDS_PER_SALT", words_per_salt)
     monkeypatch.setattr(gram_counts, "GRAMS_PER_PARTITION", 1_000)
     rows = odd_rows()
     counts = count((text for _, text in rows), order)
@@ -57,12 +58,12 @@ def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch,
     assert len(scores) == len(rows) and dict(scores) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("n_reference_rows", [0, 30])
-def test_documents_can_be_scored_by_another_corpus(spark, n_reference_rows):
+@pytest.mark.parametrize("n_counted_rows", [0, 30])
+def test_documents_can_be_scored_by_another_corpus(spark, n_counted_rows):
     rows = odd_rows()
-    reference = rows[:n_reference_rows]
-    counts = count((text for _, text in reference), 3)
-    scores = tuples(score_documents(documents(spark, rows), documents(spark, reference)), "doc_id", "log10_score")
+    counted = rows[:n_counted_rows]
+    counts = count((text for _, text in counted), 3)
+    scores = tuples(score_documents(documents(spark, rows), documents(spark, counted)), "doc_id", "log10_score")
     assert dict(scores) == pytest.approx({doc_id: log10_score(text, counts, 3) for doc_id, text in rows})
 
 
