@@ -1,8 +1,8 @@
-"""Choose decision thresholds for a score from labelled rows."""
+"""Work with labelled rows: draw a sample to fit on, and choose decision thresholds from all of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 SCORE_STEPS = 1000
@@ -16,6 +16,16 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return agreed.select("doc_id", (F.col("highest") == 1).alias("label"))
 
 
+def fitting_sample(labelled: DataFrame, max_rows: int, seed: int) -> list[Row]:
+    """The ``max_rows`` rows of a stored table that come first by a seeded hash of ``doc_id``.
+
+    A limit alone would fetch that many rows from every partition, so all that are far from first go before it.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1) / 2.0**63
+    early = labelled.where(draw * labelled.count() < 1.2 * max_rows + 100)
+    return early.orderBy(draw, *labelled.columns).limit(max_rows).collect()
+
+
 def best_thresholds(scored: DataFrame, by: Sequence[str] = (), min_positives: int = 1) -> DataFrame:
     """Per group, the ``threshold`` for which "``score`` is at least this" predicts ``label`` with fewest errors.
 

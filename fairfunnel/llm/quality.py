@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.arrays import from_lists
-from fairfunnel.llm.calibration import best_thresholds, binary_labels
+from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample
 from fairfunnel.llm.execution import attach, checkpoint, map_texts, wrapped
 from fairfunnel.llm.isolation_forest import IsolationForest
 from fairfunnel.llm.text_statistics import STATISTICS, count_statistics
@@ -109,8 +109,7 @@ def _verdicts(docs: DataFrame, labels: DataFrame, features: Mapping[str, str], s
 
 
 def _grow_forest(good: DataFrame, settings: ForestSettings) -> IsolationForest | None:
-    sample = good.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "point").limit(settings.max_fit_rows)
-    points = np.array([row.point for row in sample.select("point").collect()])
+    points = np.array([row.point for row in fitting_sample(good, settings.max_fit_rows, settings.seed)])
     if len(points) < 2:
         return None
     return IsolationForest.fit(points, settings.n_trees, settings.points_per_tree, settings.seed)
