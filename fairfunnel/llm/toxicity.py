@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairfunnel.llm.calibration import best_thresholds, binary_labels
+from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample
 from fairfunnel.llm.execution import attach, checkpoint, map_texts, slices, text_of
 from fairfunnel.llm.text_cnn import HashedTexts, TextCnn, train
 from fairfunnel.plans.frames import literal_frame
@@ -67,7 +67,7 @@ def _training_sample(
 ) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The sample is chosen from ids and sizes alone, so that only its own texts are ever moved."""
     sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length(text_of()) + 1).alias("size")).join(known, "doc_id")
-    candidates = sizes.orderBy(F.xxhash64("doc_id", F.lit(settings.seed))).limit(settings.max_fit_rows).collect()
+    candidates = fitting_sample(checkpoint(sizes), settings.max_fit_rows, settings.seed)
     chosen, room = [], settings.max_fit_bytes
     for doc_id, size, label in candidates:
         if size <= room:
