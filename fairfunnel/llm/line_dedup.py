@@ -186,8 +186,9 @@ def _drops(lines: DataFrame, common: DataFrame) -> DataFrame:
 
 def _with_kept_text(docs: DataFrame, drops: DataFrame) -> DataFrame:
     texts = wrapped(docs).withColumn("version", F.xxhash64("doc.text"))
-    joined = texts.join(drops, ["doc_id", "version"], "left").withColumn("lines", F.split(text_of("doc.text"), "\n"))
-    return joined.select(
+    # The drops grow with the corpus, and their files are far smaller than their rows, so never broadcast them.
+    joined = texts.join(drops.hint("merge"), ["doc_id", "version"], "left")
+    return joined.withColumn("lines", F.split(text_of("doc.text"), "\n")).select(
         "doc_id",
         "doc",
         F.size("lines").cast("long").alias("n_lines"),
