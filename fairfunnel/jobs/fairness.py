@@ -247,8 +247,9 @@ def model_deployment_gate(
     """
     inputs = Inputs(spark, data_dir)
     weeks = fairness.judge_weeks(inputs.models, _weekly_impact(inputs, as_of), as_of)
-    with Store(spark, out_dir).commit("deployment-gate") as commit:
-        decisions = commit.write("deployment_decisions", fairness.deployment_decisions(inputs.models, weeks))
+    decisions = Store(spark, out_dir).publish(
+        "deployment_decisions", fairness.deployment_decisions(inputs.models, weeks)
+    )
     return decisions.drop("blocking_weeks")
 
 

@@ -211,15 +211,19 @@ def check_constraint_violations(
     It shows before a load what the warehouse would refuse. Returns one row per constraint. As in SQL, a
     null passes every CHECK.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
 
-    def test(commit: Commit, checks: Checks) -> DataFrame:
+    def test(commit: Commit, checks: Checks) -> None:
         found = checks.offenders(inputs).hint("rebalance")
-        offenders = commit.write(f"{checks.table}_offenders", found, restricted="email" in found.columns)
-        return checks.summary(offenders).withColumn("n_rows", F.lit(inputs[checks.table].count()).cast("bigint"))
+        commit.write(f"{checks.table}_offenders", found, restricted="email" in found.columns)
+
+    def summary(checks: Checks) -> DataFrame:
+        n_rows = F.lit(inputs[checks.table].count()).cast("bigint")
+        return checks.summary(store.read(f"{checks.table}_offenders")).withColumn("n_rows", n_rows)
 
-    with Store(spark, out_dir).commit("checks") as commit:
-        summaries = concurrently(spark, *(partial(test, commit, checks) for checks in raw_checks(as_of)))
+    with store.commit("checks") as commit:
+        concurrently(spark, *(partial(test, commit, checks) for checks in raw_checks(as_of)))
+    summaries = concurrently(spark, *(partial(summary, checks) for checks in raw_checks(as_of)))
     return union_all(summaries).select("constraint_name", "table_name", "n_rows", "n_violations", "passed")
 
 
@@ -228,13 +232,10 @@ def unique_key_violations(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Returns one row per table. A null breaks a primary key but not a unique one.
     """
-    inputs = Inputs(spark, data_dir)
-
-    def test(commit: Commit, key: Key) -> DataFrame:
-        return key.summary(commit.write(f"{key.table}_keys", key.irregular(inputs)))
-
-    with Store(spark, out_dir).commit("keys") as commit:
-        return union_all(concurrently(spark, *(partial(test, commit, key) for key in RAW_KEYS)))
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    with store.commit("keys") as commit:
+        commit.write_all(**{f"{key.table}_keys": key.irregular(inputs) for key in RAW_KEYS})
+    return union_all(key.summary(store.read(f"{key.table}_keys")) for key in RAW_KEYS)
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -243,15 +244,15 @@ def foreign_key_violations(spark: SparkSession, data_dir: str, out_dir: str | No
     It checks products, users, areas, sessions, models and recommendations on their raw values, and
     returns one row per foreign key. A null refers to nothing and passes.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
 
-    def test(commit: Commit, name: str, key: ForeignKey) -> DataFrame:
-        summary = key.summary(commit.write(f"{name}_missing", key.offenders(inputs)))
-        n_checked = F.lit(key.checked(inputs).count()).cast("bigint")
-        return summary.select(F.lit(name).alias("constraint_name"), n_checked.alias("n_checked"), "*")
+    def summary(name: str, key: ForeignKey) -> DataFrame:
+        n_checked = F.lit(key.checked(inputs).count()).cast("bigint").alias("n_checked")
+        return key.summary(store.read(f"{name}_missing")).select(F.lit(name).alias("constraint_name"), n_checked, "*")
 
-    with Store(spark, out_dir).commit("foreign-keys") as commit:
-        return union_all(concurrently(spark, *(partial(test, commit, *key) for key in RAW_FOREIGN_KEYS.items())))
+    with store.commit("foreign-keys") as commit:
+        commit.write_all(**{f"{name}_missing": key.offenders(inputs) for name, key in RAW_FOREIGN_KEYS.items()})
+    return union_all(concurrently(spark, *(partial(summary, *key) for key in RAW_FOREIGN_KEYS.items())))
 
 
 def rule_catalogue_gate(
