@@ -1,3 +1,3 @@
 """Clickstream funnels, data quality, warehousing and fairness audits on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,16 @@ from fairfunnel.sources.scratch import scratch_location
 REPLACE, APPEND = "replace", "append"
 RESTRICTED, STAGED, SUPERSEDED = "restricted", "_staged", "_superseded"
 
-# By the id of a folder's latest commit, if this process made it: the paths that, before the commit, held
-# nothing from other runs.
-_made_here: dict[str, set[str]] = {}
+
+class _OwnWork(NamedTuple):
+    """Of a commit that this process made: the paths that now hold only its files, and those it replaced."""
+
+    paths: set[str]
+    replaced: list[str]
+
+
+# By the id of each folder's latest commit. It is kept in memory so that nothing stored decides a deletion.
+_made_here: dict[str, _OwnWork] = {}
 
 
 def _day_folder(path: str, day: date) -> str:
@@ -101,6 +109,8 @@ class Commit:
         if mode == REPLACE or not self.has(table):
             self.drop(table)
             self.retired.add(path)
+        elif self.tables[table]["by_day"] != by_day:
+            raise ValueError(f"cannot append to {table}, which another job has written in a different layout")
         self.tables[table] = {"path": path, "schema": schema.jsonValue(), "by_day": by_day}
         self.written.add(path)
         return self.staging / path
@@ -200,9 +210,8 @@ class Store:
                 (self.root / RESTRICTED).make_private_folder()
             if (staging / path).exists():
                 (staging / path).move_to(self.root / path)
-        if (owned := _made_here.get(state["id"])) is not None:
-            own = [path for path in state["leaving"] if path in owned or path.rpartition("/")[0] in owned]
-            for path in [""] if own == state["leaving"] else own:
+        if own := _made_here.get(state["id"]):
+            for path in [""] if own.replaced == state["leaving"] else own.replaced:
                 (self.root / f"{SUPERSEDED}/{state['id']}/{path}").remove()
             staging.remove()
 
@@ -229,7 +238,6 @@ class Store:
         marker = {
             "id": commit.id,
             "label": label,
-            "renewed": sorted(commit.retired),
             "leaving": sorted(path for path in commit.retired if (self.root / path).exists()),
             "arriving": [found for path in sorted(commit.written) for found in commit.arrivals(path)],
             "notes": commit.notes,
@@ -237,8 +245,9 @@ class Store:
         }
         draft = commit.staging / "_marker.json"
         draft.write_text(json.dumps(marker))
-        owned = _made_here.get(self._state["id"])
-        _made_here[commit.id] = set() if owned is None else owned | set(self._state["renewed"])
+        owned = _made_here.get(self._state["id"], _OwnWork(set(), [])).paths
+        replaced = [path for path in marker["leaving"] if path in owned or path.rpartition("/")[0] in owned]
+        _made_here[commit.id] = _OwnWork(owned | commit.retired, replaced)
         draft.move_to(self._marker(commit.number))
         _made_here.pop(self._state["id"], None)
         self.n_commits += 1

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant, week_start
+from fairfunnel.functions.validation import holds
 from fairfunnel.plans.frames import count_tables, literal_frame
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize, scratch_folder
@@ -29,16 +30,16 @@ def load_weekly(store: Store, log: DataFrame, as_of: datetime) -> DataFrame:
     with scratch_folder(store.spark) as work:
         unseen = EVENT_ARRIVALS.unseen(store, log).withColumn("week", week_start("received_at"))
         pending = materialize(unseen, split_by=["week"], into=work)
-        for (week,) in sorted(pending.select("week").distinct().collect()):
+        for week in sorted((week for (week,) in pending.select("week").distinct().collect()), key=str):
             with store.commit(f"week-{week}") as commit:
-                migration.load_events(commit, pending.where(F.col("week") == week).drop("week"), as_of)
+                migration.load_events(commit, pending.where(F.col("week").eqNullSafe(week)).drop("week"), as_of)
                 load, noted = commit.notes["load"], commit.notes.setdefault(
                     "weekly_loads", {}
                 ).setdefault(str(week), {})
                 noted |= {name: noted.get(name, 0) + load[name] for name in flows} | {size: load[size]}
     rows = [(week, *(noted[name] for name in counts)) for week, noted in store.notes.get("weekly_loads", {}).items()]
     report = literal_frame(store.spark, rows, ", ".join(["batch_week string", *(f"{name} bigint" for name in counts)]))
-    return report.withColumn("batch_week", F.to_date("batch_week"))
+    return report.withColumn("batch_week", F.col("batch_week").try_cast("date"))
 
 
 def load_warehouse(store: Store, inputs: Inputs, cutoffs: Sequence[datetime], as_of: datetime) -> DataFrame:
@@ -49,7 +50,7 @@ def load_warehouse(store: Store, inputs: Inputs, cutoffs: Sequence[datetime], as
     """
     finished = [load["until"] for load in store.notes.get("warehouse_loads", [])]
     waiting = [cutoff for cutoff in sorted(cutoffs) if cutoff.isoformat() not in finished]
-    batch = sum(((F.col("received_at") >= instant(cutoff)).cast("int") for cutoff in waiting), F.lit(0))
+    batch = sum((holds(F.col("received_at") >= instant(cutoff)).cast("int") for cutoff in waiting), F.lit(0))
     logs = inputs.events, inputs.account_changes
     if migration.is_migrated(store):
         logs = EVENT_ARRIVALS.unseen(store, logs[0]), CHANGE_ARRIVALS.unseen(store, logs[1])

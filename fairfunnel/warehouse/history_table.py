@@ -1,12 +1,13 @@
 """A stored history that can absorb backdated observations."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.operators.history import Tracked
-from fairfunnel.plans.layout import DAY, in_day_folders, period_start
+from fairfunnel.plans.layout import in_day_folders, period_start
 from fairfunnel.plans.ranking import latest_per_key
 from fairfunnel.plans.skew import Step, lookup
 from fairfunnel.sources.scratch import materialize, scratch_folder
@@ -36,21 +37,17 @@ class HistoryTable:
         """Take in observations, and return the intervals that change. Those that are stored change nothing."""
         key, time = self.tracked.key, self.tracked.time
         with scratch_folder(observations.sparkSession) as work:
-            batch = materialize(
-                self._news(commit, latest_per_key(observations, [key, time], [self.tracked.precedence])), into=work
-            )
+            best = latest_per_key(self._news(commit, observations), [key, time], [self.tracked.precedence])
+            batch = materialize(best, into=work)
             changes = materialize(self._changes(commit, batch))
             commit.write(self.observations, in_day_folders(batch, period_start(time, self.period)), APPEND)
-        folder = period_start("valid_to", self.period)
-        rows = self.describe(
-            changes.where("action != 'delete'").select(key, self.tracked.value, "valid_from", "valid_to")
-        )
-        stale = changes.where("action != 'insert'")
-        if rewritten := [
-            day for (day,) in stale.select(period_start("old_valid_to", self.period)).distinct().collect()
-        ]:
+        stale, valid = changes.where("action != 'insert'"), changes.where("action != 'delete'")
+        rows = self.describe(valid.select(key, self.tracked.value, "valid_from", "valid_to"))
+        if rewritten := self._periods(stale, "old_valid_to"):
             rows = rows.unionByName(commit.read(self.name, rewritten).join(stale, [key, "valid_from"], "left_anti"))
-        commit.write(self.name, in_day_folders(rows, folder), APPEND, replacing=rewritten)
+        commit.write(
+            self.name, in_day_folders(rows, period_start("valid_to", self.period)), APPEND, replacing=rewritten
+        )
         return changes.drop("old_valid_to")
 
     def catch_up(self, store: Store, log: DataFrame, observe: Step, first_batch: Column) -> DataFrame:
@@ -65,16 +62,15 @@ class HistoryTable:
         with store.commit(f"merge-{self.name}") as commit:
             return self.merge(commit, observe(log))
 
-    def _periods(self, observations: DataFrame) -> set:
-        periods = observations.select(period_start(self.tracked.time, self.period).alias(DAY)).distinct()
-        return {period for (period,) in periods.collect()}
+    def _periods(self, rows: DataFrame, time: str) -> set[date]:
+        return {period for (period,) in rows.select(period_start(time, self.period)).distinct().collect()}
 
     def _news(self, commit: Commit, observations: DataFrame) -> DataFrame:
         """The observations that no stored one of the same key and instant equals or outranks."""
         if not commit.has(self.name):
             return observations
         key, time, precedence = self.tracked.key, self.tracked.time, self.tracked.precedence
-        stored = commit.read(self.observations, self._periods(observations)).select(key, time, precedence)
+        stored = commit.read(self.observations, self._periods(observations, time)).select(key, time, precedence)
         known = (F.col(key) == F.col("_key")) & (F.col(time) == F.col("_time")) & (F.col(precedence) <= F.col("_rank"))
         return observations.join(stored.toDF("_key", "_time", "_rank"), known, "left_anti")
 
@@ -84,7 +80,7 @@ class HistoryTable:
         if not commit.has(self.name):
             first = self.tracked.intervals(batch)
             return self.tracked.changes(first.limit(0), first)
-        since, touched = batch.groupBy(key).agg(F.min(time).alias("_since")), self._periods(batch)
+        since, touched = batch.groupBy(key).agg(F.min(time).alias("_since")), self._periods(batch, time)
 
         def from_then_on(table: str, column: str) -> DataFrame:
             recent = commit.read(table, [day for day in commit.days(table) if touched and day >= min(touched)])
