@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that three or more documents have in only one of them."""
-    return drop_common_lines(docs)
+    """Leave each long line that three or more documents have in only one, and drop what is left blank."""
+    return drop_common_lines(docs).where(F.col("text").rlike(r"\S"))
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

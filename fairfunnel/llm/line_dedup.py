@@ -198,8 +198,12 @@ def _with_kept_text(docs: DataFrame, drops: DataFrame) -> DataFrame:
 
 
 def _without(lines: Column, dropped: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+    def joined(split: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda line_no: split[line_no]), "\n")
+
+    # As a lambda variable the lines are split once, even where Spark copies this expression into a filter.
+    return F.transform(F.array(lines), joined)[0]
 
 
 def _rewritten(deduplicated: DataFrame, docs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def test_every_stage_takes_effect(spark, out):
     dice = Random(0)
     clean, original, question, footer, *bodies = (" ".join(prose(dice, n)) for n in (30_000, 200, 20, 10, 50, 50, 50))
     rows = [
+        (0, footer),
         *[(1, clean)] * 2,
         (2, "too short"),
         (3, None),
