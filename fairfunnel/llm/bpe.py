@@ -2,7 +2,8 @@
 
 The symbols of a batch's distinct words lie in one flat array. In each round, every word merges its pair
 of lowest rank, and only the pairs next to a merge are looked up again, by binary search over the sorted
-pair keys. Finished words leave the array.
+pair keys. Finished words leave the array. A word that is longer than any token merges in many places
+per round, as long as they are too far apart to affect each other.
 """
 
 import json
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from fairfunnel.functions import ColumnOrName
-from fairfunnel.llm.arrays import bounds_of, changes, from_binary, from_lists, owners, to_binary, to_lists
+from fairfunnel.llm.arrays import bounds_of, changes, from_binary, from_lists, owners, ranges, to_binary, to_lists
 from fairfunnel.llm.execution import map_slices, map_texts
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -65,6 +66,18 @@ def _require_plain_byte_level(spec: dict) -> None:
         raise ValueError("only byte-level BPE without normalisation or other options is supported")
 
 
+def _reach(keys: np.ndarray, merged_ids: np.ndarray, spelled: dict[int, bytes]) -> int:
+    """From how many symbols away a pair of lower rank can still take one of a pair's symbols.
+
+    That takes a token which spans both, so the longest token bounds it. If a vocabulary uses a token at a
+    lower rank than it makes it, the order of merges matters at any distance.
+    """
+    ranks, made_at = np.arange(len(keys)), np.full(max(spelled) + 1, -1)
+    np.maximum.at(made_at, merged_ids, ranks)
+    is_ordered = (np.maximum(made_at[keys >> 32], made_at[keys & 0xFFFFFFFF]) < ranks).all()
+    return max(map(len, spelled.values())) if is_ordered else sys.maxsize
+
+
 @dataclass(frozen=True)
 class BytePairCodec:
     """A byte-level BPE vocabulary as arrays."""
@@ -76,6 +89,7 @@ class BytePairCodec:
     token_bytes: pa.BinaryArray
     special_ids: dict[str, int]
     classes: np.ndarray
+    reach: int
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairCodec":
@@ -85,6 +99,7 @@ class BytePairCodec:
         vocabulary, alphabet = spec["model"]["vocab"], _byte_alphabet()
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
+        merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int64)
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         spelled = {
             number: bytes(map(alphabet.get, token)) for token, number in vocabulary.items() if token not in special_ids
@@ -94,10 +109,11 @@ class BytePairCodec:
             byte_ids=np.array([vocabulary[character] for character in alphabet], np.int64),
             pair_keys=np.append(np.sort(keys), np.iinfo(np.int64).max),
             pair_ranks=np.append(np.argsort(keys), _NO_MERGE).astype(np.int32),
-            merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int64),
+            merged_ids=merged_ids,
             token_bytes=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)]),
             special_ids=special_ids,
             classes=_character_classes(),
+            reach=_reach(keys, merged_ids, spelled),
         )
 
     def encode(self, texts: pa.Array, match_special: bool = True) -> pa.ListArray:
@@ -158,11 +174,16 @@ class BytePairCodec:
         done_symbols, done_words = [symbols[:0]], [word[:0]]
         while len(symbols):
             firsts = np.flatnonzero(changes(word))
-            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(word)))
+            lengths = np.diff(firsts, append=len(word))
+            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), lengths)
             stays = lowest != _NO_MERGE
             done_symbols.append(symbols[~stays])
             done_words.append(word[~stays])
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = stays & (ranks == lowest)
+            if (is_long := lengths > self.reach).any():
+                long = ranges(firsts[is_long], lengths[is_long])
+                is_due[long] |= _unrivalled(ranks[long], self.reach)
+            at = _without_overlaps(np.flatnonzero(is_due))
             symbols[at] = self.merged_ids[ranks[at]]
             stays[at + 1], ranks[at] = False, -1
             symbols, word, ranks = symbols[stays], word[stays], ranks[stays]
@@ -174,6 +195,18 @@ class BytePairCodec:
         return ids.astype(np.int32), bounds_of(np.bincount(word, minlength=len(bounds) - 1))
 
 
+def _unrivalled(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Mark pairs that are sure to be merged, because none of lower rank is within ``reach``.
+
+    A run of equal pairs, as in "aaaa", is paired off from its start, so a pair also waits for those before it.
+    """
+    stretches = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, mode="edge")
+    nearby = np.minimum.reduce([stretches[:-2], stretches[1:-1], stretches[2:]])
+    waits = (ranks > np.repeat(nearby, reach)[: len(ranks)]) | (ranks == _NO_MERGE)
+    run = np.cumsum(changes(ranks))
+    return np.maximum.accumulate(run * waits) < run
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """Of consecutive pairs, as in "aaaa", keep the first and then every second."""
     index = np.arange(len(positions))

@@ -1,6 +1,8 @@
 """Encoding and decoding agree with the ``tokenizers`` library on any text."""
 
 import hashlib
+import json
+import string
 import sys
 from random import Random
 
@@ -71,6 +73,22 @@ def test_every_kind_of_character_is_split_like_in_the_library(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
 
 
+@pytest.mark.parametrize("pieces", [string.ascii_letters, "ab", "-=_.*", "01", ["ÃÂ", "the", "語", "a"]])
+def test_words_longer_than_any_token_merge_like_in_the_library(codec, library, pieces):
+    dice, repeats = Random(0), [1] * 12 + [2, 3, 7, 64, 129, 500]
+    words = [
+        "".join(dice.choice(pieces) * dice.choice(repeats) for _ in range(dice.randint(1, 300))) for _ in range(60)
+    ]
+    assert codec.encode(pa.array(words)).to_pylist() == ids_of(library, words)
+
+
+def test_a_vocabulary_with_merges_out_of_order_has_no_bounded_reach(codec, tmp_path):
+    spec = json.loads(jobs.default_tokenizer().read_bytes())
+    spec["model"]["merges"].reverse()
+    (tmp_path / "reversed.json").write_text(json.dumps(spec))
+    assert (codec.reach, BytePairCodec.from_file(tmp_path / "reversed.json").reach) == (128, sys.maxsize)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 400) | st.integers(50_250, 50_260)))
 def test_any_ids_decode_like_in_the_library(codec, library, ids):
