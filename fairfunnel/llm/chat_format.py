@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.execution import text_of
+from fairfunnel.plans.ranking import with_position
+from fairfunnel.plans.skew import route_by_load
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
@@ -21,6 +23,9 @@ PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height:
 # What follows the opening bracket of a control string.
 _CONTROL = r"(?:\||/?s>|/?INST\]|</?SYS>>)"
 
+_SEGMENT = ("conv_id", "segment")
+_ROW = (*_SEGMENT, "continuation")
+
 
 def escape(text: Column) -> Column:
     """Break up every control string. One that is broken up already gets one more backslash."""
@@ -94,11 +99,13 @@ def format_chats(
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
     turns_per_segment: int = 512,
+    keep_together: bool = False,
 ) -> DataFrame:
     """Render turns (``conv_id``, ``turn``, ``role``) whose content is ``parts``, or else their ``text``.
 
-    There is one row per conversation and ``segment``, which is the turn number divided by
-    ``turns_per_segment``, so an endless conversation is spread over many rows and tasks. A row has:
+    A conversation is cut by ``segment``, which is the turn number divided by ``turns_per_segment``, so an
+    endless one is spread over many rows and tasks. No row has more turns than that: a segment that repeated or
+    missing numbers overfill goes on in further rows, counted from 0 by ``continuation``. A row has:
 
     - ``text`` and ``n_turns``;
     - ``loss_spans``: the ``start`` and ``length``, in code points from 0, of each text part of ``trained_role``;
@@ -107,8 +114,11 @@ def format_chats(
 
     A null role, text or list of parts is empty. Turns without a number come last, in a null segment. Equal
     numbers are ordered by role and content, and repeated rows are all rendered. Rows without a ``conv_id``
-    form one conversation.
+    form one conversation. ``keep_together`` leaves all rows of a conversation in one task, which saves a
+    shuffle for a caller that has to gather them anyway.
     """
+    if turns_per_segment < 1:
+        raise ValueError("a segment must hold at least one turn")
     role = text_of("role")
     flattened = turns.select(
         "conv_id",
@@ -118,11 +128,29 @@ def format_chats(
         F.concat(F.lit(TURN), escape(role), F.lit(SAYS)).alias("opening"),
         F.transform(F.coalesce(text_parts() if parts is None else parts, F.array()), visitor.visit).alias("pieces"),
     )
-    in_order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "opening", "pieces")
-    pieces = flattened.withColumn("place", F.row_number().over(in_order)).select(
-        "conv_id",
-        "segment",
-        "place",
+    order = ["turn", "opening", "pieces"]
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*_SEGMENT).orderBy(*order))
+        return _rendered(rows.withColumn("position", position), turns_per_segment)
+
+    def by_range_sort(rows: DataFrame, _: int) -> DataFrame:
+        # Identical turns are interchangeable, so the partition that they come from may decide their order.
+        keyed = rows.withColumns({"key": F.struct(*_SEGMENT), "origin": F.spark_partition_id()})
+        return _rendered(with_position(keyed, [*order, "origin"], within=["key"]), turns_per_segment)
+
+    if keep_together:
+        return in_one_task(flattened.repartition("conv_id"))
+    return route_by_load(flattened, _SEGMENT, ordinary=in_one_task, hot=by_range_sort)
+
+
+def _rendered(numbered: DataFrame, turns_per_row: int) -> DataFrame:
+    """Join turns that know their ``position`` in their segment into rows of bounded length."""
+    earlier = F.col("position").cast("long") - 1
+    pieces = numbered.select(
+        *_SEGMENT,
+        F.floor(earlier / turns_per_row).alias("continuation"),
+        (earlier % turns_per_row + 1).alias("place"),
         "trained",
         "opening",
         F.size("pieces").alias("n_pieces"),
@@ -132,11 +160,11 @@ def format_chats(
 
 
 def _positioned(pieces: DataFrame) -> DataFrame:
-    """Wrap each piece in its markers, and find where in its segment the piece itself starts."""
+    """Wrap each piece in its markers, and find where in its row the piece itself starts."""
     piece_no, rendered = F.zeroifnull("piece_no"), F.coalesce("piece.rendered", F.lit(""))
     before = F.when(piece_no == 0, F.col("opening")).otherwise("\n")
     after = F.when(piece_no + 1 >= F.col("n_pieces"), END).otherwise("")
-    so_far = Window.partitionBy("conv_id", "segment").orderBy("place", "piece_no")
+    so_far = Window.partitionBy(*_ROW).orderBy("place", "piece_no")
     framed = pieces.withColumns(
         {"framed": F.concat(before, rendered, after), "length": F.length(rendered).cast("long")}
     )
@@ -149,7 +177,7 @@ def _assembled(pieces: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(where, F.struct("start", *fields))))
 
     is_text = F.isnotnull("piece") & F.isnull("piece.kind")
-    return pieces.groupBy("conv_id", "segment").agg(
+    return pieces.groupBy(*_ROW).agg(
         F.array_join(in_order("framed", where=F.lit(True)).framed, "").alias("text"),
         F.max("place").cast("long").alias("n_turns"),
         in_order("length", where=F.col("trained") & is_text).alias("loss_spans"),
@@ -186,10 +214,11 @@ def read_back_digests(turns: DataFrame) -> DataFrame:
     segment = F.struct(
         F.isnull("segment").alias("unnumbered"),
         "segment",
+        "continuation",
         F.array_join(lines, "").alias("turns"),
         trained_text(F.col("text"), F.col("loss_spans")).alias("trained"),
     )
-    formatted = format_chats(turns.repartition("conv_id")).withColumn("turns", parsed)
+    formatted = format_chats(turns, keep_together=True).withColumn("turns", parsed)
     conversations = formatted.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(segment)).alias("segments"),

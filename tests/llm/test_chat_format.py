@@ -5,7 +5,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from fairfunnel.llm.chat_format import PART_TYPE, escape, format_chats, read_back_digests, unescape
+from fairfunnel.llm.chat_format import PART_TYPE, escape, format_chats, read_back_digests, trained_text, unescape
 from fairfunnel.plans.frames import literal_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.tables import dicts, tuples
@@ -82,6 +82,23 @@ def test_a_long_conversation_is_cut_into_segments(spark):
     assert tuples(chats, "segment", "n_turns") == [(0, 2), (1, 2), (2, 1)]
 
 
+def test_repeated_and_missing_turn_numbers_never_overfill_a_row(either_session):
+    unnumbered = [f"{number:03}" for number in range(250)]
+    rows = [(None, None, "assistant", text) for text in unnumbered] + [(1, 0, "user", "again")] * 210
+    table = turns(either_session, Random(2).sample(rows, len(rows)) + [(2, 0, "user", "once")])
+    chats = format_chats(table, turns_per_segment=100)
+    learnt = chats.select("conv_id", "continuation", "n_turns", trained_text(F.col("text"), F.col("loss_spans")))
+    assert tuples(learnt) == [
+        (None, 0, 100, "".join(unnumbered[:100])),
+        (None, 1, 100, "".join(unnumbered[100:200])),
+        (None, 2, 50, "".join(unnumbered[200:])),
+        (1, 0, 100, ""),
+        (1, 1, 100, ""),
+        (1, 2, 10, ""),
+        (2, 0, 1, ""),
+    ]
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, shop):
     digests = read_back_digests(spark.read.parquet(f"{shop}/conversations.parquet"))
     plan = digests._jdf.queryExecution().executedPlan().toString()
