@@ -2,6 +2,77 @@
 
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')".format
 
+SIMILARITY_CLASSES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWER("coalesce(text, '')")}, '[^ \t-\r]+') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))])
+            AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), in_common AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT c.doc_id, c.other FROM in_common c JOIN sizes a ON a.doc_id = c.doc_id JOIN sizes b ON b.doc_id = c.other
+    WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)
+), reached(doc_id, source) AS (
+    SELECT doc_id, doc_id FROM texts
+    UNION
+    SELECT other, source FROM reached JOIN links USING (doc_id) WHERE source < other
+)
+SELECT doc_id, n_shingles, (SELECT min(source) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
+_ALPHANUMERIC_WORDS = rf"""regexp_extract_all({_LOWER("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+CONTAMINATION_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents
+), items AS (
+    SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark
+), item_windows AS (
+    SELECT DISTINCT item,
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN generate_series(1, len(words) - n + 1)]) AS passage
+    FROM items WHERE n > 0
+), text_windows AS (
+    SELECT doc_id, n, unnest(generate_series(1, len(words) - n + 1)) AS place,
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN generate_series(1, len(words) - n + 1)]) AS passage
+    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM items WHERE n > 0)) AS n FROM texts)
+), hits AS (
+    SELECT doc_id, item, unnest(range(place, place + n)) AS hit FROM text_windows JOIN item_windows USING (passage)
+)
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+# The columns of the quality job that do not depend on the forest.
+RULE_STATISTICS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+    FROM documents
+), passages AS (
+    SELECT doc_id, unnest(generate_series(1, len(words) - 4)) AS place,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, len(words) - 4)]) AS passage
+    FROM texts
+), repeated AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 5))
+    FROM (SELECT * FROM passages QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1)
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN (SELECT doc_id, count(*) AS n FROM repeated GROUP BY doc_id) USING (doc_id)
+"""
+
 KEPT_LINES_SQL = rf"""
 WITH lines AS (
     SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
