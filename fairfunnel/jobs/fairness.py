@@ -22,10 +22,10 @@ from fairfunnel.policy import AS_OF, SEED
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import APPEND, Store
+from fairfunnel.sources.store import APPEND, Commit, Store
 from fairfunnel.warehouse.audit_trail import record_access
+from fairfunnel.warehouse.weekly_impact import LEDGER, current_impact
 
-LEDGER = "fairness_metric"
 SCORECARD = "fairness_scorecard"
 _ENTRY = ("metric_id", *MODEL_WEEK, "metric_type", "metric_value", "threshold", "evaluated_at")
 
@@ -161,7 +161,7 @@ def _weekly_impact(inputs: Inputs, as_of: datetime) -> DataFrame:
     return fairness.weekly_model_impact(_recommended_facts(inputs, as_of))
 
 
-def _record_once(store: Store, ledger: str, evaluate: Callable[[], DataFrame], as_of: datetime) -> DataFrame:
+def _record_once(store: Store, ledger: str, evaluate: Callable[[Commit], DataFrame], as_of: datetime) -> DataFrame:
     """Append a night's judged metrics to a ledger unless it has them, and return them as recorded.
 
     An alert for each metric that failed, and the audit entry, are part of the same commit.
@@ -169,7 +169,7 @@ def _record_once(store: Store, ledger: str, evaluate: Callable[[], DataFrame], a
     night, nights = to_utc(as_of).date(), store.notes.get(f"{ledger}_nights", [])
     if str(night) not in nights:
         with store.commit(f"{ledger}-{night}") as commit:
-            keyed = with_surrogate_key(evaluate(), "metric_id", [*MODEL_WEEK, "metric_type"], commit.number)
+            keyed = with_surrogate_key(evaluate(commit), "metric_id", [*MODEL_WEEK, "metric_type"], commit.number)
             written, _ = concurrently(
                 store.spark,
                 lambda: commit.write(ledger, keyed.withColumn("evaluated_at", instant(as_of)), APPEND),
@@ -185,19 +185,20 @@ def nightly_fairness_ledger(
 ) -> DataFrame:
     """Record disparate impact per model version and week in the ledger, and alert below 0.85.
 
-    Each UTC date of ``as_of`` is evaluated once. Running it again returns the recorded rows.
+    Each UTC date of ``as_of`` is evaluated once. Running it again returns the recorded rows. Every night
+    records all weeks, but those whose inputs are as they were the night before keep their figures.
     """
 
-    def evaluate() -> DataFrame:
-        defined = _weekly_impact(Inputs(spark, data_dir), as_of).where(F.isnotnull("metric_value"))
-        return assessment.ledger_entries(defined, assessment.DISPARATE_IMPACT)
+    def evaluate(commit: Commit) -> DataFrame:
+        impact = current_impact(commit, Inputs(spark, data_dir), as_of)
+        return assessment.ledger_entries(impact, assessment.DISPARATE_IMPACT)
 
     recorded = _record_once(Store(spark, out_dir), LEDGER, evaluate, as_of)
     return recorded.select(*MODEL_WEEK, *COHORT_COUNTS, "metric_value", "passed")
 
 
 def _record_scorecard(store: Store, inputs: Inputs, as_of: datetime) -> DataFrame:
-    def evaluate() -> DataFrame:
+    def evaluate(_: Commit) -> DataFrame:
         facts = materialize(_recommended_facts(inputs, as_of))
         purchases = assessment.purchase_facts(inputs.events, inputs.locations, as_of)
         return assessment.scorecard(facts, purchases, inputs.recommendations)
