@@ -1,14 +1,16 @@
 """Deal documents into shards of near-equal size, keeping groups together.
 
 This is longest-processing-time scheduling (Graham, 1969): groups are taken from the largest down, and a
-heap gives each to the least-loaded shard. No one task can take all groups. So the few that are large
-enough to upset the balance are scheduled first, together. The rest are split by hash into *lanes*, and
-each lane is scheduled in parallel on top of its share of the large groups' loads.
+heap gives each to the least-loaded shard. No one task can take all groups. So they are split by hash into
+*lanes*, each lane is scheduled in parallel into even *bins*, and the bins count as groups in turn, until
+few are left. One heap then puts those on the shards, along with what was left loose on the way: all that
+is large enough to upset the balance, and some lanes whose small groups fill the gaps between whole bins.
 """
 
 import heapq
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ from fairfunnel.plans.skew import lookup
 # A group is large from this fraction of a shard, so there are at most this many large groups per shard.
 LARGE_GROUPS_PER_SHARD = 64
 LANE_GROUPS_PER_SHARD = 128
+# Whole bins leave each shard at most one bin short, which one lane about makes up for. The second is a margin.
+_LOOSE_LANES = 2
 
 
 def schedule(sizes: Sequence[int], loads: Sequence[float], first_shard: int = 0) -> list[int]:
@@ -76,25 +80,39 @@ def _place_groups(rows: DataFrame, n_shards: int) -> DataFrame:
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     ship_package(rows.sparkSession)
-    groups = checkpoint(rows.groupBy("group").agg(F.sum("size").alias("size")))
-    n_groups, total = groups.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    is_large = F.col("size") * (n_shards * LARGE_GROUPS_PER_SHARD) > total
-    large = checkpoint(_schedule_lanes(groups.where(is_large), 1, [0] * n_shards, total))
-    by_shard = dict(large.groupBy("shard").sum("size").collect())
-    loads = [by_shard.get(shard, 0) for shard in range(n_shards)]
-    n_lanes = math.ceil((n_groups + 1) / (n_shards * LANE_GROUPS_PER_SHARD))
-    return large.unionByName(_schedule_lanes(groups.where(~is_large), n_lanes, loads, total - sum(loads))).drop("size")
-
-
-def _schedule_lanes(groups: DataFrame, n_lanes: int, loads: Sequence[int], total: int) -> DataFrame:
-    """Schedule groups of ``total`` size on shards that carry ``loads`` already."""
+    loose, levels = _pack(rows, n_shards)
+    scheduled = checkpoint(_schedule_lanes(loose.withColumn("lane", F.lit(0)), n_shards).select("group", "shard"))
+    placed = scheduled
+    for packed in reversed(levels):
+        unpacked = lookup(packed, placed.withColumnRenamed("group", "bin"), ["bin"])
+        placed = scheduled.unionByName(unpacked.select("group", "shard"))
+    return placed
+
+
+def _pack(rows: DataFrame, n_shards: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The few groups and bins that together hold all rows, and level by level the ``bin`` of every other."""
+    loose, levels = [], []
+    while True:
+        groups = checkpoint(rows.groupBy("group").agg(F.sum("size").alias("size")))
+        n_groups, total = groups.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        n_lanes = math.ceil(n_groups / (n_shards * LANE_GROUPS_PER_SHARD))
+        if n_lanes <= _LOOSE_LANES:
+            return reduce(DataFrame.unionByName, loose, groups), levels
+        groups = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(n_lanes)).cast("int"))
+        is_loose = (F.col("size") * (n_shards * LARGE_GROUPS_PER_SHARD) > total) | (F.col("lane") < _LOOSE_LANES)
+        loose.append(groups.where(is_loose).drop("lane"))
+        # A bin's name is longer than a digest, so it is never that of a group.
+        name = F.format_string("%08d/%08d/%d", F.lit(len(levels)), "lane", "shard").cast("binary").alias("bin")
+        levels.append(checkpoint(_schedule_lanes(groups.where(~is_loose), n_shards).select("group", "size", name)))
+        rows = levels[-1].select(F.col("bin").alias("group"), "size")
+
+
+def _schedule_lanes(groups: DataFrame, n_shards: int) -> DataFrame:
+    """Schedule the groups of each ``lane`` on empty shards of its own."""
 
     def schedule_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("size", "descending"), ("group", "ascending")])
-        sizes = lane["size"].to_pylist()
-        share = sum(sizes) / total
-        shards = schedule(sizes, [load * share for load in loads], first_shard=lane["lane"][0].as_py())
-        return lane.drop_columns("lane").append_column("shard", pa.array(shards, pa.int32()))
+        shards = schedule(lane["size"].to_pylist(), [0] * n_shards)
+        return lane.append_column("shard", pa.array(shards, pa.int32()))
 
-    lanes = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(n_lanes))).groupBy("lane")
-    return lanes.applyInArrow(schedule_lane, "group binary, size long, shard int")
+    return groups.groupBy("lane").applyInArrow(schedule_lane, "group binary, size long, lane int, shard int")

@@ -37,6 +37,17 @@ def test_lanes_make_up_for_large_groups_and_a_hot_group_gets_a_shard_alone(strai
     assert bag(assign_shards(reordered, n_shards=5)) == bag(rows)
 
 
+def test_middling_groups_of_hundreds_of_lanes_do_not_pile_up_on_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LANE_GROUPS_PER_SHARD", 8)
+    large = [f"{n:02}" * (500 + 5 * n) for n in range(16)] * 200
+    middling = [f"{n:04}" * 100 for n in range(300)] * 10
+    texts = [*large, *middling, *map(str, range(30_000))]
+    rows = dicts(assign_shards(documents(spark, enumerate(texts))))
+    loads = loads_of(rows)
+    assert len(loads) == 16 and loads[-1] / loads[0] < 1.001
+    assert len(rows) == len(texts) and len({(texts[row["doc_id"]], row["shard"]) for row in rows}) == len(set(texts))
+
+
 def test_odd_rows_each_get_a_slot_and_are_written_to_their_shards(spark, out):
     docs = documents(spark, [(1, "é"), (1, "é"), (2, None), (3, ""), (None, "abc")])
     placed = assign_shards(docs, n_shards=2)
