@@ -1,0 +1,74 @@
+"""Count on how many pages of a host each window of tokens occurs, when no task can hold all those pages.
+
+Each group of pages hashes its windows and sends them, in packed runs, to the buckets that the hashes
+fall into. A bucket adds up the counts of all groups, and tells each group which of its windows recur.
+"""
+
+from collections import deque
+
+import numpy as np
+import pyarrow as pa
+
+from fairfunnel.llm.arrays import changes, from_binary, hash_order, owners, to_binary
+from fairfunnel.llm.suffix_array import most_covering
+from fairfunnel.llm.words import growing_grams, words_left
+
+RUNS = "host long, group long, bucket long, hashes binary, counts binary"
+
+
+class PageWindows:
+    """The windows of ``length`` hashed tokens on the pages of one group, or one ``part`` of them by hash."""
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, length: int, part: int = 0, n_parts: int = 1):
+        (hashes,) = deque(growing_grams(tokens, length), maxlen=1)
+        starts = np.flatnonzero((words_left(bounds) >= length) & (hashes % n_parts == part))
+        self.bounds, self.length = bounds, length
+        self.starts = starts[hash_order(hashes[starts])]
+        self.hashes = hashes[self.starts]
+
+    def runs(self, host: int, group: int, n_buckets: int) -> pa.Table:
+        """Each distinct window with the number of these pages that have it, as one row of ``RUNS`` per bucket."""
+        is_new = changes(self.hashes)
+        counts = np.bincount((np.cumsum(is_new) - 1)[is_new | changes(owners(self.bounds)[self.starts])])
+        hashes = self.hashes[is_new]
+        buckets = ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+        return _packed(host, np.full(len(hashes), group), buckets, hashes, counts)
+
+    def pages_covering(self, recurring: pa.Table) -> np.ndarray:
+        """For each token, the most pages of the host that share a window around it."""
+        hashes, _ = from_binary(recurring["hashes"], np.uint64)
+        counts, _ = from_binary(recurring["counts"], np.uint32)
+        is_new = changes(self.hashes)
+        totals = np.ones(is_new.sum(), np.int64)
+        totals[np.searchsorted(self.hashes[is_new], hashes)] = counts
+        starting_here = np.ones(self.bounds[-1], np.int64)
+        starting_here[self.starts] = totals[np.cumsum(is_new) - 1]
+        return most_covering(starting_here, self.length)
+
+
+def recurring_windows(bucket: pa.Table) -> pa.Table:
+    """The runs of one bucket with the counts of the whole host. A window that is left out is on one page only."""
+    hashes, bounds = from_binary(bucket["hashes"], np.uint64)
+    counts, _ = from_binary(bucket["counts"], np.uint32)
+    order = hash_order(hashes)
+    is_new = changes(hashes[order])
+    totals = np.empty_like(counts)
+    totals[order] = np.add.reduceat(counts[order], np.flatnonzero(is_new))[np.cumsum(is_new) - 1]
+    recurs = totals > 1
+    run = owners(bounds)[recurs]
+    groups, buckets = (bucket[name].to_numpy()[run] for name in ("group", "bucket"))
+    return _packed(bucket["host"][0].as_py(), groups, buckets, hashes[recurs], totals[recurs])
+
+
+def _packed(host: int, groups: np.ndarray, buckets: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    firsts = np.flatnonzero(changes(groups, buckets))
+    bounds = np.append(firsts, len(hashes))
+    return pa.table(
+        {
+            "host": np.full(len(firsts), host),
+            "group": groups[firsts],
+            "bucket": buckets[firsts],
+            "hashes": to_binary(hashes, bounds),
+            "counts": to_binary(counts.astype(np.uint32), bounds),
+        }
+    )
