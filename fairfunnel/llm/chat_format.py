@@ -207,8 +207,18 @@ def read_back_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what can be read back from the output alone, per ``conv_id``.
 
     Equal digests of the input prove that the template lost nothing and let no text pose as a marker. A digest
-    takes a whole conversation, so here its segments are kept together, which also saves a shuffle.
+    takes a whole conversation, so the segments of an ordinary one are kept together, which saves a shuffle. Those
+    of a hot one are formatted and read back in many tasks, and meet only to be joined and digested.
     """
+    return route_by_load(
+        turns,
+        ["conv_id"],
+        ordinary=lambda rows: _digested(format_chats(rows, keep_together=True)),
+        hot=lambda rows, _: _digested(format_chats(rows)),
+    )
+
+
+def _digested(chats: DataFrame) -> DataFrame:
     parsed = parse_turns(F.col("text"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.content, F.lit("\n")))
     segment = F.struct(
@@ -218,7 +228,7 @@ def read_back_digests(turns: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("turns"),
         trained_text(F.col("text"), F.col("loss_spans")).alias("trained"),
     )
-    formatted = format_chats(turns, keep_together=True).withColumn("turns", parsed)
+    formatted = chats.withColumn("turns", parsed)
     conversations = formatted.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(segment)).alias("segments"),

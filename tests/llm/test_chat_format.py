@@ -5,8 +5,10 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from fairfunnel.llm import chat_format
 from fairfunnel.llm.chat_format import PART_TYPE, escape, format_chats, read_back_digests, trained_text, unescape
 from fairfunnel.plans.frames import literal_frame
+from fairfunnel.plans.skew import HOT_KEY_ROWS
 from tests.llm.corpus import with_clashing_columns
 from tests.tables import dicts, tuples
 
@@ -77,6 +79,24 @@ def test_odd_conversations_are_read_back_as_they_were_given(spark):
     assert tuples(digests, *digests.columns[:5]) == expected
 
 
+def test_a_hot_conversation_is_read_back_in_many_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "2000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [*hostile_texts(16 * 512), "last"]
+    rows = [(1, turn, "assistant", text) for turn, text in zip([*range(16 * 512), None], texts, strict=True)]
+    table = turns(session, [*rows[::-1], (2, 0, "user", "hi")])
+    assert tuples(read_back_digests(table), "conv_id", "n_turns", "turns_sha256", "loss_sha256") == [
+        (1, len(texts), sha256("".join(f"assistant\n{text}\n" for text in texts)), sha256("".join(texts))),
+        (2, 1, sha256("user\nhi\n"), sha256("")),
+    ]
+    # Each of the 17 segments now counts its task's number, so one task alone would give a multiple of 17.
+    monkeypatch.setattr(chat_format, "trained_text", lambda *_: F.repeat(F.lit("x"), F.col("task")))
+    marked = {"task": F.spark_partition_id()}
+    monkeypatch.setattr(chat_format, "format_chats", lambda rows, **how: format_chats(rows, **how).withColumns(marked))
+    assert dict(tuples(read_back_digests(table), "conv_id", "loss_chars"))[1] % 17 != 0
+
+
 def test_a_long_conversation_is_cut_into_segments(spark):
     chats = format_chats(turns(spark, [(1, turn, "user", "hi") for turn in range(5)]), turns_per_segment=2)
     assert tuples(chats, "segment", "n_turns") == [(0, 2), (1, 2), (2, 1)]
