@@ -5,21 +5,26 @@ up in it. A hit counts only after its words have been compared, so hash collisio
 Documents are never shuffled.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.arrays import changes, covered, owners, ranges, to_lists
-from fairfunnel.llm.execution import checkpoint, map_texts, text_of, with_text, wrapped
+from fairfunnel.llm.execution import SLICE_BYTES, checkpoint, map_texts, ship_package, text_of, with_text, wrapped
 from fairfunnel.llm.words import NON_ALPHANUMERIC, Words, growing_grams, split_words, words_left
+from fairfunnel.plans.skew import shuffle_partitions
+from fairfunnel.sources.filesystem import Location
+from fairfunnel.sources.scratch import scratch_folder
 
-# The most benchmark text in one broadcast, whose index takes about five times as many bytes.
+# The most benchmark text in one broadcast, but for its last item. The index takes about five times as many bytes.
 MAX_SHARE_BYTES = 16 << 20
 
 _FILTER_BITS = 22
@@ -141,17 +146,36 @@ def decontaminate(
 
 
 def _shares(benchmark: DataFrame, window: int) -> Iterator[BenchmarkIndex]:
-    """Index the benchmark in shares of at most ``MAX_SHARE_BYTES``, or of one item that is longer."""
-    item_ids, texts, n_bytes = [], [], 0
-    items = benchmark.select(F.col("item_id").cast("string"), text_of(), F.octet_length(text_of()) + 1)
-    for item_id, text, size in items.toLocalIterator():
-        if texts and n_bytes + size > MAX_SHARE_BYTES:
-            yield BenchmarkIndex(item_ids, texts, window)
-            item_ids, texts, n_bytes = [], [], 0
-        item_ids.append(item_id)
-        texts.append(text)
-        n_bytes += size
-    yield BenchmarkIndex(item_ids, texts, window)
+    """Have the executors index the benchmark's shares, and fetch the finished indexes one at a time."""
+    ship_package(benchmark.sparkSession)
+
+    def build(items: pa.Table) -> pa.Table:
+        packed = pickle.dumps(BenchmarkIndex(items["item_id"].to_pylist(), items["text"].to_pylist(), window))
+        starts = list(range(0, len(packed), SLICE_BYTES))
+        pieces = [packed[start : start + SLICE_BYTES] for start in starts]
+        return pa.table({"share": pa.repeat(items["share"][0], len(starts)), "start": starts, "piece": pieces})
+
+    with scratch_folder(benchmark.sparkSession) as folder:
+        by_share = _in_shares(benchmark, folder).groupBy("share")
+        built = checkpoint(by_share.applyInArrow(build, "share long, start long, piece binary"), folder, ["share"])
+        shares = sorted(row.share for row in built.where("start = 0").select("share").collect())
+        for share in shares:
+            pieces = sorted(built.where(F.col("share") == share).select("start", "piece").collect())
+            yield pickle.loads(b"".join(piece for _, piece in pieces))
+    if not shares:
+        yield BenchmarkIndex([], [], window)
+
+
+def _in_shares(benchmark: DataFrame, folder: Location) -> DataFrame:
+    """Lay the distinct items end to end. An item's ``share`` is the stretch of ``MAX_SHARE_BYTES`` it starts in."""
+    n_cells, size = shuffle_partitions(benchmark.sparkSession), F.octet_length("text").cast("long") + 1
+    items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
+    items = checkpoint(items.withColumn("cell", F.pmod(F.hash("item_id", "text"), F.lit(n_cells))), folder)
+    sizes = dict(items.groupBy("cell").agg(F.sum(size)).collect())
+    cell_starts = accumulate((sizes.get(cell, 0) for cell in range(n_cells)), initial=0)
+    cell_start = F.get(F.array(*(F.lit(start).cast("long") for start in cell_starts)), F.col("cell"))
+    start = cell_start + F.sum(size).over(Window.partitionBy("cell").orderBy("item_id", "text")) - size
+    return items.select("item_id", "text", F.floor(start / MAX_SHARE_BYTES).alias("share"))
 
 
 def _scanned(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:

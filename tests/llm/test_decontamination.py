@@ -52,6 +52,17 @@ def test_hits_equal_brute_force_in_one_share_or_in_several(spark, monkeypatch, s
     assert tuples(found.drop("spans")) == list(brute_force(rows, items, 4))
 
 
+def test_the_executors_index_the_benchmark_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_SHARE_BYTES", 100)
+    # Executors import the module anew, so this holds only in the process that plans the job.
+    monkeypatch.setattr(BenchmarkIndex, "__init__", lambda *_: pytest.fail("indexed outside a task"))
+    items = benchmark(spark, [(number, f"answer {number}") for number in range(10, 40)])
+    shares = [index.item_ids.to_pylist() for index in decontamination._shares(items, window=2)]
+    assert list(map(len, shares)) == [10] * 3 and set().union(*shares) == set(map(str, range(10, 40)))
+    found = find_contamination(documents(spark, [(1, "answer 12 or answer 39"), (2, "answer 40")]), items)
+    assert tuples(found, "doc_id", "item_ids") == [(1, ["12", "39"]), (2, [])]
+
+
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, shop):
     rows = sorted((row["doc_id"], row["text"]) for row in read_table(shop, "documents"))
     items = [tuple(row.values()) for row in read_table(shop, "benchmark")]
