@@ -5,6 +5,7 @@ Sequence ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,3 +76,14 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> t
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Non-negative integers, compressed in the narrowest type that holds them."""
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return bytes([narrow.itemsize]) + zstandard.compress(narrow.tobytes(), 1)
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    """The integers that :func:`pack_counts` was given."""
+    return np.frombuffer(zstandard.decompress(packed[1:]), f"u{packed[0]}").astype(np.int64)

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
@@ -11,18 +11,27 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions import ColumnOrName
-from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, lookup
+from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, lookup, shuffle_partitions
 from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import scratch_location
 
 # A task works on this much text at a time, or on one text that is longer.
 SLICE_BYTES = 2 << 20
 
+# Parquet options for tables of few, long rows. Small row groups keep a reader's batches small.
+LONG_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LANES_PER_MERGE = 256
 
 Compute = Callable[[pa.Array], pa.Array]
 
@@ -55,6 +64,23 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
+def text_shards(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that have a non-null ``text`` into shards of about ``n_bytes`` of it, or of one longer text."""
+    held, room = [], n_bytes
+    for batch in batches:
+        ends, start = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64), 0
+        while start < len(batch):
+            used = ends[start - 1] if start else 0
+            stop = min(int(np.searchsorted(ends, used + room)) + 1, len(batch))
+            held.append(batch[start:stop])
+            room, start = room - (ends[stop - 1] - used), stop
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], n_bytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_slices(spark: SparkSession, compute: Compute, result_type: str, values: Column) -> Column:
     """The column that ``compute`` makes from slices of a non-null column, value for value."""
     ship_package(spark)
@@ -104,6 +130,20 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return lookup(rows, table, on, how)
 
 
+def top_ranks(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``rank`` from 1.
+
+    A group is first dealt into lanes, whose winners meet in ever fewer lanes, so no task sorts all of it.
+    """
+    n_lanes, draw = shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns)
+    while True:
+        lane = Window.partitionBy(*groups, F.pmod(draw, F.lit(n_lanes))).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(lane)).where(F.col("rank") <= limit)
+        if n_lanes == 1:
+            return rows
+        n_lanes = -(-n_lanes // _LANES_PER_MERGE)
+
+
 def wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` beside the whole row as the struct ``doc``, where no working column can clash with it."""
     return docs.select("doc_id", F.struct("*").alias("doc"))

@@ -14,6 +14,7 @@ WHITESPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,16 @@ class Words:
         """The hash of each word in turn."""
         return self.vocabulary_hashes()[self.ids]
 
+    def per_label(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number the words anew, so that texts with different ``labels``, such as languages, share none.
+
+        Returns the new id of each word in turn, and the label and the old id behind each new id.
+        """
+        labelled = pa.array(np.repeat(labels.astype(np.int64), np.diff(self.bounds)) << 32 | self.ids)
+        encoded = labelled.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        return encoded.indices.to_numpy(), distinct >> 32, distinct & 0xFFFFFFFF
+
 
 def hash_each(values: pa.BinaryArray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each value."""
@@ -42,6 +53,29 @@ def hash_each(values: pa.BinaryArray, seed: int = 0) -> np.ndarray:
     return np.fromiter(digests, np.uint64, len(values))
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A bijection of 64-bit integers under which every output bit depends on every input bit."""
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(32)) * _MULTIPLIER
+    return values ^ values >> np.uint64(32)
+
+
+def hash_bytes(values: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each non-null string or binary. For millions of short ones it is faster than ``hash_each``."""
+    data, offsets = from_binary(values)
+    lengths, padded = np.diff(offsets), np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    hashes = scramble(lengths.astype(np.uint64) + np.uint64(seed << 32))
+    reading = np.flatnonzero(lengths <= _SHORT_BYTES)
+    for done in range(0, _SHORT_BYTES, 8):
+        reading = reading[lengths[reading] > done]
+        excess_bits = (8 * np.maximum(done + 8 - lengths[reading], 0)).astype(np.uint64)
+        hashes[reading] = scramble(hashes[reading] + (eight_bytes_at[offsets[reading] + done] << excess_bits))
+    long = np.flatnonzero(lengths > _SHORT_BYTES)
+    hashes[long] = hash_each(values.take(long), seed)
+    return hashes
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = False) -> Words:
     """Split non-null texts at runs of the given ASCII bytes. ``lower`` folds A to Z and nothing else."""
     data, offsets = from_binary(texts)

@@ -15,6 +15,7 @@ CLASHING = (
     "doc version size group shard lines dropped hash batch hits more n_words n_hit kept score label threshold "
     "is_copy n_rows block counts coded host n_groups segment place pieces"
 ).split()
+_CLASHING_WITH_COUNTS = "count phrase rank part term wave queue ids lane start length draw".split()
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -47,3 +48,9 @@ def words_of(text: str | None) -> list[str]:
 
 def windows(words: list[str], width: int) -> list[tuple[str, ...]]:
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+
+
+def sourced_documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of id, text, language and source, in a table that also has a column of every clashing name."""
+    table = literal_frame(spark, rows, "doc_id long, text string, lang string, source string")
+    return with_clashing_columns(table).withColumns({name: F.lit(name) for name in _CLASHING_WITH_COUNTS})
