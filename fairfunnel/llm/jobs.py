@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 
 from fairfunnel.llm.backoff import score_documents
 from fairfunnel.llm.bpe import encode_documents
+from fairfunnel.llm.collocations import mine_collocations
 from fairfunnel.llm.decontamination import find_contamination
 from fairfunnel.llm.html_extraction import extract_main_text
 from fairfunnel.llm.jaccard_join import similarity_classes
 from fairfunnel.llm.line_dedup import dedup_lines
+from fairfunnel.llm.packing import ID_TYPE, pack_documents
 from fairfunnel.llm.quality import judge_quality
 from fairfunnel.llm.sharding import assign_shards
+from fairfunnel.llm.source_divergence import audit_sources
 from fairfunnel.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 N_FOLDS = 5
 
+# The tokenizer of packed sequences, and the id that ends each document in them.
+PACKING_TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def default_tokenizer() -> Path:
-    """The tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
+def default_tokenizer(file_name: str = TOKENIZER_FILE) -> Path:
+    """A tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"]) / file_name
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +106,40 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"))
 
 
+def packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens that all mirror the corpus's sources.
+
+    The checksum of a piece is taken from the finished sequence.
+    """
+    tokenizer = tokenizer_path or default_tokenizer(PACKING_TOKENIZER_FILE)
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT)
+
+    def with_checksum(piece: Column) -> Column:
+        ids = F.substring("tokens", piece["offset"] * ID_TYPE.itemsize + 1, piece["length"] * ID_TYPE.itemsize)
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 tightest phrases of two or three words in each language.
+
+    A phrase occurs ``a`` times, and its two parts ``l`` and ``r`` times, among the language's ``n`` words.
+    """
+    mined = mine_collocations(read_table(spark, data_dir, "documents"))
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "n_words AS n")
+    extensions = ("n_left_extensions", "n_right_extensions")
+    return mined.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score", *extensions)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance from every other, and its 200 most typical terms."""
+    pairs, terms = audit_sources(read_table(spark, data_dir, "documents"))
+    return pairs.selectExpr("lang", "source", "'pair' AS part", "other AS item", "divergence AS value", "rank").union(
+        terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    )
+
+
 def _list_digest(column: str) -> Column:
     return F.sha2(F.array_join(F.col(column).cast("array<string>"), ","), 256)

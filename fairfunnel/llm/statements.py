@@ -127,3 +127,76 @@ SELECT doc_id, count(matched) AS n_words, count(*) FILTER (matched = 0) AS n_unk
 FROM texts LEFT JOIN scored USING (doc_id)
 GROUP BY doc_id
 """
+
+_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_FOLDED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, gram, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[place:place + width - 1] FOR place IN range(1, len(words) - width + 2)]) AS gram
+        FROM (SELECT *, unnest([1, 2, 3]) AS width FROM pieces)
+    )
+    GROUP BY ALL HAVING f >= 10
+), absorbed AS (
+    SELECT inner_gram.lang, inner_gram.gram
+    FROM (SELECT lang, f, unnest([gram[1:2], gram[2:3]]) AS gram FROM counts WHERE len(gram) = 3) longer
+    JOIN counts inner_gram USING (lang, gram)
+    WHERE 100 * longer.f >= 50 * inner_gram.f
+), scored AS (
+    SELECT c.lang, array_to_string(c.gram, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(gram))) AS cut FROM counts ANTI JOIN absorbed USING (lang, gram)) c
+    JOIN counts head ON head.lang = c.lang AND head.gram = c.gram[1:cut]
+    JOIN counts tail ON tail.lang = c.lang AND tail.gram = c.gram[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH texts AS (
+    SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_FOLDED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), kept AS (
+    SELECT lang, term FROM (SELECT lang, unnest(list_distinct(terms)) AS term FROM texts)
+    GROUP BY ALL HAVING count(*) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, coalesce(n, 0)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (
+        SELECT lang, source, term, count(*) AS n
+        FROM (SELECT lang, source, unnest(terms) AS term FROM texts) GROUP BY ALL
+    ) USING (lang, source, term)
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counts
+), language_shares AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), sums AS (
+    SELECT lang, own.source, other.source AS item, sum((own.p - other.p) * (own.p - other.p) // other.p) AS value
+    FROM shares own JOIN shares other USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE item != source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM shares JOIN language_shares USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -8,8 +8,12 @@ from tests.comparison import assert_matches_sql
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.jaccard_join, statements.SIMILARITY_CLASSES_SQL), (jobs.decontamination, statements.CONTAMINATION_SQL)],
-    ids=["similarity_classes", "contamination"],
+    [
+        (jobs.jaccard_join, statements.SIMILARITY_CLASSES_SQL),
+        (jobs.decontamination, statements.CONTAMINATION_SQL),
+        (jobs.source_divergence, statements.SOURCE_DIVERGENCE_SQL),
+    ],
+    ids=["similarity_classes", "contamination", "source_divergence"],
 )
 def test_the_whole_result_is_as_stated(spark, shop, job, statement):
     assert_matches_sql(job(spark, shop), statement, shop)
@@ -18,3 +22,8 @@ def test_the_whole_result_is_as_stated(spark, shop, job, statement):
 def test_the_rule_statistics_are_as_stated(spark, shop):
     statistics = jobs.quality_rules(spark, shop).drop("kept", "anomaly_score")
     assert_matches_sql(statistics, statements.RULE_STATISTICS_SQL, shop)
+
+
+def test_the_collocations_are_as_stated(spark, shop):
+    mined = jobs.collocations(spark, shop).drop("n_left_extensions", "n_right_extensions")
+    assert_matches_sql(mined, statements.COLLOCATIONS_SQL, shop)
