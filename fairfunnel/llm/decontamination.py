@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.arrays import changes, covered, owners, ranges, to_lists
-from fairfunnel.llm.execution import SLICE_BYTES, checkpoint, map_texts, ship_package, text_of, with_text, wrapped
+from fairfunnel.llm.execution import SLICE_BYTES, checkpoint, map_texts, text_of, with_text, wrapped
 from fairfunnel.llm.words import NON_ALPHANUMERIC, Words, growing_grams, split_words, words_left
 from fairfunnel.plans.skew import shuffle_partitions
+from fairfunnel.plans.workers import ship_package
 from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import scratch_folder
 

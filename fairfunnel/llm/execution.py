@@ -1,11 +1,8 @@
 """What the text operators need from Spark: Python tasks of bounded size, checkpoints and side tables."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
-from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions import ColumnOrName
 from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, lookup, shuffle_partitions
+from fairfunnel.plans.workers import ship_package
 from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import scratch_location
 
@@ -41,21 +39,6 @@ def text_of(column: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library even if it is not installed on them."""
-    package = Path(__file__).resolve().parents[1]
-    name = f"{package.name}-sources.zip"
-    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in package.rglob("*.py"):
-            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = scratch_location(spark) / name
-    target.write_bytes(archive.getvalue())
-    spark.sparkContext.addPyFile(target.uri)
-
-
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut a batch of non-null texts or lists of integers into stretches of about ``SLICE_BYTES``."""
     sizes = pc.multiply(values.value_lengths(), 4) if pa.types.is_list(values.type) else pc.binary_length(values)

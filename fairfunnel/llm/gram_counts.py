@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.arrays import changes, from_binary, to_binary
-from fairfunnel.llm.execution import checkpoint, ship_package, slices, text_of
+from fairfunnel.llm.execution import checkpoint, slices, text_of
 from fairfunnel.llm.words import split_words
 from fairfunnel.plans.frames import union_all
+from fairfunnel.plans.workers import ship_package
 from fairfunnel.sources.filesystem import Location
 
 GRAMS_PER_PARTITION = 1_500_000

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import total, whole_quotient
 from fairfunnel.llm.arrays import bounds_of, changes, from_binary, owners, pack_counts, to_binary, unpack_counts
-from fairfunnel.llm.execution import ship_package, text_of, text_shards
+from fairfunnel.llm.execution import text_of, text_shards
 from fairfunnel.llm.fm_index import SEPARATOR, BidirectionalIndex
 from fairfunnel.llm.words import hash_bytes, split_words
+from fairfunnel.plans.workers import ship_package
 
 # No phrase runs across one of the first bytes. The second separate its words.
 PHRASE_BREAKS, WORD_BREAKS = b".,;:!?\n\v\f\r", b" \t"

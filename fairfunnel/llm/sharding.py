@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions import ColumnOrName
-from fairfunnel.llm.execution import checkpoint, ship_package, text_of
+from fairfunnel.llm.execution import checkpoint, text_of
 from fairfunnel.plans.ranking import with_position
 from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.workers import ship_package
 
 # A group is large from this fraction of a shard, so there are at most this many large groups per shard.
 LARGE_GROUPS_PER_SHARD = 64

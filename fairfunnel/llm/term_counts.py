@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import total
 from fairfunnel.llm.arrays import changes, owners, pack_counts, ranges, to_lists, unpack_counts
-from fairfunnel.llm.execution import LONG_ROWS, attach, checkpoint, ship_package, text_of, text_shards
+from fairfunnel.llm.execution import LONG_ROWS, attach, checkpoint, text_of, text_shards
 from fairfunnel.llm.perfect_hash import STORED_AS, PerfectHash
 from fairfunnel.llm.words import Words, hash_bytes, split_words
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.workers import ship_package
 from fairfunnel.sources.filesystem import Location
 
 # The bytes that separate terms: all of ASCII but the letters.
