@@ -46,3 +46,8 @@ def cents(amount: ColumnOrName) -> Column:
 def whole_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Integer division that never passes through floating point."""
     return F.call_function("div", as_column(numerator), as_column(denominator))
+
+
+def logistic(log_odds: ColumnOrName) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-as_column(log_odds)))

@@ -12,6 +12,7 @@ EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 ZIP5 = r"[0-9]{5}"
 CATEGORY_PATH = r"[a-z0-9_]+(?:\.[a-z0-9_]+){1,4}"
 INTEGER = r"-?[0-9]+"
+PLAIN_NUMBER = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

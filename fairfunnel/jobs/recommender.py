@@ -1,21 +1,23 @@
 """Make the recommender accountable: provenance, the ban on geography, replay and retraining."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.arithmetic import logistic
 from fairfunnel.functions.clock import instant
 from fairfunnel.functions.formats import is_geographic_feature
-from fairfunnel.operators import geography, provenance, scoring
+from fairfunnel.operators import geography, leakage, provenance, reranking, scoring
+from fairfunnel.operators.enrichment import with_cohort
+from fairfunnel.operators.governance import JOIN_DEMOGRAPHIC
 from fairfunnel.operators.provenance import served_once
-from fairfunnel.plans.frames import concurrently, literal_frame, union_all
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import Store
+from fairfunnel.warehouse.audit_trail import record_access
 from fairfunnel.warehouse.provenance_tables import load_logs
 
 MODEL_TERMS, MODEL_FEATURES = "model_terms", "model_features"
@@ -23,9 +25,6 @@ MODEL_TERMS, MODEL_FEATURES = "model_terms", "model_features"
 # Recommendations from this long before a run are scored; older ones are trained on.
 HOLDOUT = timedelta(weeks=2)
 
-# One in this many lists is kept from a stand-in model, to measure it on.
-STAND_IN_FOLDS = 5
-
 
 def attribute_events_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each event to the recommendation and model version that led to it.
@@ -104,36 +103,62 @@ def replay_recommendations(
 ) -> DataFrame:
     """Replay past predictions from their logged features, and compare scores and ranks with those served.
 
-    The saved models are the table ``model_weights``, or the Parquet table of terms at the path ``weights``. The
-    offsets in ``exploration_log`` are added back. A registered version without weights gets a stand-in that is
-    fitted to most of its own scores: those rows are marked ``stand_in_fitted``, and only the others, marked
-    ``stand_in``, show how much the logged features explain. Publishes the replay and its fidelity.
+    The saved models are the table ``model_weights``, or the Parquet table of terms at the path ``weights``; those
+    of unregistered versions are ignored. The offsets in ``exploration_log`` are added back. A score is faithful
+    within 0.0001. Publishes the replay and its fidelity per model.
     """
-    inputs, version = Inputs(spark, data_dir), F.col("model_version_id")
-    saved = spark.read.parquet(weights) if weights else inputs.or_empty("model_weights")
-    no_terms = literal_frame(spark, [], f"model_version_id bigint, {scoring.TERM_SCHEMA}")
-    saved = no_terms.unionByName(saved, allowMissingColumns=True).select(*no_terms.columns)
-    unsaved = [row.model_version_id for row in inputs.models.join(saved, "model_version_id", "left_anti").collect()]
-    is_held_out = F.pmod(F.xxhash64("rec_timestamp", F.lower("session_uuid")), F.lit(STAND_IN_FOLDS)) == 0
-    basis = F.when(~version.isin(unsaved), "replayed").when(is_held_out, "stand_in").otherwise("stand_in_fitted")
-    explored = served_once(inputs.recommendations).join(
-        served_once(inputs.or_empty("exploration_log")), "rec_id", "left"
-    )
-    served = materialize(explored.withColumn("basis", basis), split_by=["model_version_id"])
+    inputs = Inputs(spark, data_dir)
+    saved = scoring.saved_terms(spark.read.parquet(weights) if weights else inputs.or_empty("model_weights"))
+    terms = saved.join(inputs.models, "model_version_id", "left_semi")
+    noise = served_once(inputs.or_empty("exploration_log"))
+    served = materialize(served_once(inputs.recommendations).join(noise, "rec_id", "left"))
     encoded = scoring.encode(inputs.features, served, "model_version_id")
-
-    def stand_in(number: int) -> DataFrame:
-        fitted_to = served.where((version == number) & (F.col("basis") == "stand_in_fitted"))
-        terms = scoring.fit_stand_in(fitted_to, encoded.where(version == number))
-        return terms.withColumn("model_version_id", F.lit(number))
-
-    terms = union_all([saved, *concurrently(spark, *(partial(stand_in, number) for number in unsaved))])
     with Store(spark, out_dir).commit("replay") as commit:
         replayed = commit.write("replayed_recommendations", scoring.replay(served, encoded, terms))
         commit.write("replay_fidelity", scoring.replay_fidelity(replayed))
     return commit.store.read("replayed_recommendations")
 
 
+def score_gap_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the gap between the cohorts' model scores into the part that each feature contributes.
+
+    Returns, per model version and feature with a saved weight, its mean contribution to the log odds in either
+    cohort. The feature with the largest ``gap`` is the first place to look for the cause of a disparity.
+    """
+    inputs = Inputs(spark, data_dir)
+    served = served_once(inputs.recommendations).select("rec_id", "user_id", "model_version_id")
+    located = materialize(with_cohort(served, inputs.locations))
+    encoded = scoring.encode(inputs.features, located, "model_version_id")
+    return scoring.gap_by_feature(located, encoded, scoring.saved_terms(inputs["model_weights"]))
+
+
+def joint_geo_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find permitted features, numeric or text, that together reveal a user's cohort.
+
+    Each model's features are ordered by how much they add to what is known of the cohort, starting with the most
+    telling pair. Those up to the first ``position`` that ``leaks`` defeat the ban on geography together, even if
+    each has an ``entropy_alone`` as high as the ``base_entropy``.
+    """
+    inputs = Inputs(spark, data_dir)
+    profiles = leakage.feature_profiles(served_once(inputs.recommendations), inputs.features, inputs.locations)
+    return leakage.leakage_report(profiles)
+
+
+def fair_rerank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reorder the logged lists until each model's price exposure is fair, and report the score that this costs.
+
+    Only the high cohort's lists change, and only as far as is needed to bring their attention-weighted mean price
+    down to 1.15 times the low cohort's. This is an audit's estimate of the price of fairness: the recommender
+    itself must never see cohorts, so the demographic join is logged.
+    """
+    inputs = Inputs(spark, data_dir)
+    offers = reranking.ranked_offers(served_once(inputs.recommendations), inputs.locations, inputs.catalogue)
+    with Store(spark, out_dir).commit("fair-rerank") as commit:
+        commit.write("fair_ranks", reranking.fair_ranks(offers), restricted=True)
+        record_access(commit, JOIN_DEMOGRAPHIC, "user_location", "re-ranking for fair price exposure")
+    return commit.store.read("fair_ranks")
+
+
 def retrain_without_geo_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -148,11 +173,11 @@ def retrain_without_geo_features(
         "held_out", F.col("rec_timestamp") >= instant(as_of - HOLDOUT)
     )
     labelled, held_out = materialize(dated.select("rec_id", "held_out", "viewed")), F.col("held_out")
-    encoded = scoring.encode(permitted, labelled, "held_out")
+    encoded = scoring.encode(permitted, labelled, "held_out", scoring.LENIENT_NUMBER)
     terms = scoring.fit_relevance(labelled.where(~held_out), encoded.where(~held_out))
     scoring.require_no_geography(terms)
     with Store(spark, out_dir).commit("retraining") as commit:
         commit.write(MODEL_FEATURES, commit.write(MODEL_TERMS, terms).select("feature_name").dropna().distinct())
     saved = materialize(commit.store.read(MODEL_TERMS).withColumn("held_out", F.lit(True)))
     scored = scoring.score(labelled.where(held_out), encoded.where(held_out), saved, "held_out")
-    return scored.select("rec_id", "viewed", scoring.probability(F.col("log_odds")).alias("probability"))
+    return scored.select("rec_id", "viewed", logistic("log_odds").alias("probability"))

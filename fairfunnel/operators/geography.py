@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.formats import is_banned_feature, is_geographic_feature, parse_if
+from fairfunnel.functions.formats import PLAIN_NUMBER, is_banned_feature, is_geographic_feature, parse_if
 from fairfunnel.functions.validation import holds
 from fairfunnel.operators.provenance import effective_features
 from fairfunnel.plans.skew import lookup
@@ -13,7 +13,6 @@ from fairfunnel.policy import is_geographic_name
 
 ALLOWED = "allowed"
 PROXY_CORRELATION = 0.5
-_PLAIN_NUMBER = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
 
 
 def feature_verdict(name: str = "feature_name") -> Column:
@@ -61,7 +60,7 @@ def proxy_features(
     anyone lives. ``recommendations`` must be free of redeliveries.
     """
     permitted = effective_features(features.where(~is_geographic_feature("feature_name")))
-    value = parse_if("feature_value", _PLAIN_NUMBER, "double").alias("value")
+    value = parse_if("feature_value", PLAIN_NUMBER, "double").alias("value")
     numbers = permitted.select("rec_id", "feature_name", value).where(F.isnotnull("value"))
     shares = locations.groupBy("user_id").agg(F.max("pct_minority").cast("double").alias("share")).dropna()
     located = lookup(recommendations.select("rec_id", "user_id", *groups), shares, ["user_id"], "inner")

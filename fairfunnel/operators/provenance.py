@@ -7,7 +7,7 @@ that return a row per recommendation expect them to have been through :func:`ser
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant, seconds_between
@@ -82,6 +82,11 @@ def with_provenance(recommendations: DataFrame, features: DataFrame, models: Dat
     )
 
 
+def list_id() -> Column:
+    """One value, never null, for all that the members of a list share. Nulls within it are equal."""
+    return F.struct(*(F.lower(name).alias(name) if name == "session_uuid" else name for name in LIST_KEY))
+
+
 def list_members(recommendations: DataFrame) -> DataFrame:
     """The recommendations that have a place in a list, with their session in comparable form."""
     members = recommendations.withColumn("session_uuid", session_key("session_uuid"))

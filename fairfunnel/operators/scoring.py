@@ -1,4 +1,4 @@
-"""Linear models over logged features: retrain one, or replay the scores that were served.
+"""Linear models over logged features: retrain one, replay the scores that were served, or explain their gap.
 
 A model is a table of terms, so it can be as wide as the feature log. A term with a ``feature_value``
 applies where a feature has exactly that text. One without multiplies the feature's number, which is first
@@ -7,41 +7,45 @@ damped and standardised if the term has a ``centre`` and ``scale``. The term wit
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fairfunnel.functions.formats import is_geographic_feature, parse_if
-from fairfunnel.operators.provenance import LIST_KEY, effective_features, list_members
+from fairfunnel.functions.arithmetic import logistic, ratio, total
+from fairfunnel.functions.formats import PLAIN_NUMBER, is_geographic_feature, parse_if
+from fairfunnel.operators.lasso import OPTIMISER_SLOTS, Lasso
+from fairfunnel.operators.provenance import effective_features, list_id
 from fairfunnel.plans.frames import literal_frame
-from fairfunnel.plans.ranking import with_position
-from fairfunnel.plans.skew import lookup, route_by_load
+from fairfunnel.plans.ranking import with_position, with_rank
+from fairfunnel.plans.skew import lookup
 from fairfunnel.sources.scratch import materialize
 
 TERM_SCHEMA = "feature_name string, feature_value string, centre double, scale double, weight double"
 
-# The optimiser holds one weight per slot. Beyond this many terms, the rarer ones share slots; none is dropped.
-MAX_SLOTS = 1 << 20
+# What retraining takes for a number. The serving layer only knows plain ones.
+LENIENT_NUMBER = r"\s*[-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?\s*"
 
-_RIDGE_PENALTY, _PENALTY_HALVINGS = 0.001, 3
-_DECIMALS = 8
-_NUMBER = r"\s*[-+]?[0-9.]+(?:[eE][-+]?[0-9]+)?\s*"
+# A replayed score is faithful if it is at most this far from the served one.
+SCORE_TOLERANCE = 0.0001
+
+_PENALTY_HALVINGS = 3
+_DECIMALS, _RANKING_DECIMALS = 8, 9
 _TERM = ["feature_name", "_level"]
 
 
-def encode(features: DataFrame, recommendations: DataFrame, group: str) -> DataFrame:
+def encode(features: DataFrame, recommendations: DataFrame, group: str, numbers: str = PLAIN_NUMBER) -> DataFrame:
     """Store each recommendation's features with their finite ``number``, if any, split by its ``group``."""
-    number = parse_if("feature_value", _NUMBER, "double")
+    number = parse_if("feature_value", numbers, "double")
     logged = effective_features(features).where(F.isnotnull("feature_value")).drop("snapshot_id")
     encoded = logged.withColumn("number", F.when(F.abs(number) < math.inf, number))
     return materialize(lookup(encoded, recommendations.select("rec_id", group), ["rec_id"], "inner"), split_by=[group])
 
 
+def saved_terms(weights: DataFrame) -> DataFrame:
+    """A table of weights by model version, with all the columns of ``TERM_SCHEMA``."""
+    no_terms = literal_frame(weights.sparkSession, [], f"model_version_id bigint, {TERM_SCHEMA}")
+    return no_terms.unionByName(weights, allowMissingColumns=True).select(*no_terms.columns)
+
+
 def _damped() -> Column:
     """Nearly linear near zero and logarithmic far from it, so that one absurd value cannot flatten all others."""
     return F.signum("number") * F.log1p(F.abs("number") / 100)
@@ -60,46 +64,24 @@ def _constant(spark: SparkSession, intercept: float) -> DataFrame:
     return literal_frame(spark, [(None, None, None, None, round(intercept, _DECIMALS))], TERM_SCHEMA)
 
 
-class _Design:
-    """Labelled recommendations as sparse vectors over every term that occurs in them."""
-
-    def __init__(self, labelled: DataFrame, encoded: DataFrame):
-        value = F.when(F.isnull("number"), F.col("feature_value"))
-        rows = lookup(encoded, labelled, ["rec_id"], "left_semi").withColumn("feature_value", value)
-        rows = rows.withColumn("_level", _level(F.col("feature_value")))
-        spread = F.round(F.stddev_pop(_damped()), 2 * _DECIMALS)
-        terms = rows.groupBy(*_TERM, "feature_value").agg(
-            F.count("*").alias("n"),
-            F.avg(_damped()).cast("float").cast("double").alias("centre"),
-            F.when(spread == 0, 1.0).otherwise(spread).cast("float").cast("double").alias("scale"),
-        )
-        slot = ((F.col("position") - 1) % MAX_SLOTS).cast("int")
-        self.terms = materialize(with_position(terms, [F.desc("n"), *_TERM]).withColumn("slot", slot))
-        self.n_slots = min(self.terms.count(), MAX_SLOTS)
-        entries = (
-            lookup(rows.drop("feature_value"), self.terms, _TERM, "inner")
-            .groupBy("rec_id", "slot")
-            .agg(F.sum(F.coalesce(_standardised(), F.lit(1.0))).alias("amount"))
-            .groupBy("rec_id")
-            .agg(F.sort_array(F.collect_list(F.struct("slot", "amount"))).alias("entries"))
-        )
-        stored = materialize(labelled.join(entries, "rec_id", "left"))
-        self.examples = stored.select("label", self._vector(F.coalesce("entries", F.array())).alias("features"))
-
-    def _vector(self, entries: Column) -> Column:
-        """JSON is the one way to make a sparse vector without leaving the JVM."""
-        fields = {"type": F.lit(0), "size": F.lit(self.n_slots), "indices": entries.slot, "values": entries.amount}
-        vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-        return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
-
-    def terms_of(self, fitted: LogisticRegressionModel | LinearRegressionModel) -> DataFrame:
-        spark, weights = self.terms.sparkSession, fitted.coefficients.toArray().round(_DECIMALS)
-        by_slot = spark.createDataFrame(pa.table({"slot": np.arange(self.n_slots, dtype=np.int32), "weight": weights}))
-        intercept = _constant(spark, fitted.intercept)
-        return self.terms.join(by_slot, "slot").select(*intercept.columns).unionByName(intercept)
-
-
-def fit_relevance(recommendations: DataFrame, encoded: DataFrame) -> DataFrame:
+def _design(labelled: DataFrame, encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number every term that occurs in some recommendations, and give its ``amount`` in each of them."""
+    value = F.when(F.isnull("number"), F.col("feature_value"))
+    rows = lookup(encoded, labelled, ["rec_id"], "left_semi").withColumn("feature_value", value)
+    rows = rows.withColumn("_level", _level(F.col("feature_value")))
+    spread = F.round(F.stddev_pop(_damped()), 2 * _DECIMALS)
+    terms = rows.groupBy(*_TERM, "feature_value").agg(
+        F.avg(_damped()).cast("float").cast("double").alias("centre"),
+        F.when(spread == 0, 1.0).otherwise(spread).cast("float").cast("double").alias("scale"),
+    )
+    numbered = materialize(with_position(terms, _TERM).withColumn("term", F.col("position") - 1))
+    entries = lookup(rows.drop("feature_value"), numbered, _TERM, "inner").select(
+        F.col("rec_id").alias("example"), "term", F.coalesce(_standardised(), F.lit(1.0)).alias("amount")
+    )
+    return numbered, materialize(entries)
+
+
+def fit_relevance(recommendations: DataFrame, encoded: DataFrame, n_slots: int = OPTIMISER_SLOTS) -> DataFrame:
     """Learn the chance that a recommendation is ``viewed``, from the features of just these ones.
 
     The lasso penalty is the correlation with the label that the luckiest of so many useless terms would show,
@@ -107,29 +89,16 @@ def fit_relevance(recommendations: DataFrame, encoded: DataFrame) -> DataFrame:
     """
     viewed, spark = F.col("viewed"), recommendations.sparkSession
     n_viewed, n_passed = recommendations.agg(F.count_if(viewed), F.count_if(~viewed)).first()
-    design = _Design(recommendations.select("rec_id", viewed.cast("double").alias("label")), encoded)
-    if not (n_viewed and n_passed and design.n_slots):
+    terms, entries = _design(recommendations.select("rec_id"), encoded)
+    if not (n_viewed and n_passed and (n_terms := terms.count())):
         return _constant(spark, math.log((n_viewed + 1) / (n_passed + 1)))
-    by_chance = math.sqrt(2 * math.log(design.n_slots + 1) * n_viewed * n_passed / (n_viewed + n_passed) ** 3)
+    lasso = Lasso(recommendations.selectExpr("rec_id AS example", "double(viewed) AS label"), entries, n_terms, n_slots)
+    by_chance = math.sqrt(2 * math.log(n_terms + 1) * n_viewed * n_passed / (n_viewed + n_passed) ** 3)
     for halvings in range(_PENALTY_HALVINGS + 1):
-        lasso = LogisticRegression(regParam=by_chance / 2**halvings, elasticNetParam=1.0, standardization=False)
-        if (fitted := lasso.fit(design.examples)).coefficients.numNonzeros():
+        if not (fit := lasso.fit(by_chance / 2**halvings)).weights.isEmpty():
             break
-    return design.terms_of(fitted)
-
-
-def fit_stand_in(recommendations: DataFrame, encoded: DataFrame) -> DataFrame:
-    """Reconstruct a model by least squares on the log odds of its scores. Without scores it has no terms."""
-    served, spark = F.col("score").cast("double"), recommendations.sparkSession
-    scored = recommendations.where((served > 0) & (served < 1))
-    labelled = scored.select("rec_id", (F.ln(served / (1 - served)) - F.zeroifnull("noise")).alias("label"))
-    (mean,) = labelled.agg(F.avg("label")).first()
-    if mean is None:
-        return literal_frame(spark, [], TERM_SCHEMA)
-    design = _Design(labelled, encoded)
-    if not design.n_slots:
-        return _constant(spark, mean)
-    return design.terms_of(LinearRegression(solver="l-bfgs", regParam=_RIDGE_PENALTY).fit(design.examples))
+    intercept = _constant(spark, fit.intercept)
+    return terms.join(fit.weights, "term", "left").fillna(0, "weight").select(*intercept.columns).unionByName(intercept)
 
 
 def require_no_geography(terms: DataFrame) -> None:
@@ -138,72 +107,59 @@ def require_no_geography(terms: DataFrame) -> None:
         raise ValueError(f"refusing to save a model that uses {found.feature_name}")
 
 
+def _contributions(encoded: DataFrame, terms: DataFrame, model: str) -> DataFrame:
+    """One row per logged feature and term of its ``model`` that applies, with its ``contribution`` to the log odds."""
+    weights = terms.withColumn("_level", _level(F.col("feature_value"))).drop("feature_value")
+    readings = F.array_compact(F.array(_level(F.col("feature_value")), F.when(F.isnotnull("number"), "")))
+    amount = F.when(F.col("_level") == "", F.coalesce(_standardised(), "number")).otherwise(1.0)
+    matched = lookup(encoded.withColumn("_level", F.explode(readings)), weights, [model, *_TERM], "inner")
+    return matched.withColumn("contribution", F.col("weight") * amount)
+
+
+def _stable_sum(amount: Column) -> Column:
+    """Amounts are added as decimals where they fit, so that the sum does not depend on their order."""
+    exact = amount.try_cast("decimal(28,14)")
+    return total(exact).cast("double") + total(amount, exact.isNull())
+
+
 def score(recommendations: DataFrame, encoded: DataFrame, terms: DataFrame, model: str) -> DataFrame:
-    """Add ``log_odds`` and the ``n_terms`` behind them. The column ``model`` says whose terms apply.
+    """Add ``log_odds``. The column ``model`` says whose terms apply.
 
     A missing feature adds nothing, which for a standardised term means that it counts as average. The log odds
     are null where the model has no terms.
     """
-    is_intercept, is_numeric = F.isnull("feature_name"), F.col("_level") == ""
-    weights = terms.where(~is_intercept).withColumn("_level", _level(F.col("feature_value"))).drop("feature_value")
-    readings = F.array_compact(F.array(_level(F.col("feature_value")), F.when(F.isnotnull("number"), "")))
-    contribution = F.col("weight") * F.when(is_numeric, F.coalesce(_standardised(), "number")).otherwise(1.0)
-    # Contributions are added as decimals where they fit, so that a score does not depend on their order.
-    exact = contribution.try_cast("decimal(28,10)")
-    total = F.zeroifnull(F.sum(exact).cast("double")) + F.zeroifnull(F.sum(F.when(exact.isNull(), contribution)))
-    sums = (
-        lookup(encoded.withColumn("_level", F.explode(readings)), weights, [model, *_TERM], "inner")
-        .groupBy("rec_id")
-        .agg(total.alias("_sum"), F.count("*").alias("n_terms"))
-    )
-    intercepts = terms.groupBy(model).agg(
-        F.zeroifnull(F.sum(F.when(is_intercept, F.col("weight")))).alias("_intercept")
-    )
-    combined = lookup(recommendations.join(sums, "rec_id", "left").fillna(0, ["_sum", "n_terms"]), intercepts, [model])
-    return combined.select(*recommendations.columns, (F.col("_intercept") + F.col("_sum")).alias("log_odds"), "n_terms")
-
-
-def probability(log_odds: Column) -> Column:
-    """The logistic function."""
-    return 1 / (1 + F.exp(-log_odds))
+    sums = _contributions(encoded, terms, model).groupBy("rec_id").agg(_stable_sum(F.col("contribution")).alias("_sum"))
+    intercepts = terms.groupBy(model).agg(total("weight", F.isnull("feature_name")).alias("_intercept"))
+    combined = lookup(recommendations.join(sums, "rec_id", "left"), intercepts, [model])
+    return combined.select(*recommendations.columns, (F.col("_intercept") + F.zeroifnull("_sum")).alias("log_odds"))
 
 
 def replay(recommendations: DataFrame, encoded: DataFrame, terms: DataFrame) -> DataFrame:
     """Score each recommendation again from its logged features and ``noise``, and rank each list again.
 
-    ``status`` is the recommendation's ``basis``, or says why it could not be replayed; it then has no replayed
-    values.
+    ``status`` says whether the score is ``faithful`` or ``differs``, or else what is missing. A list is ranked
+    only if all its members could be replayed.
     """
-    obstacle = F.when(F.isnull("log_odds"), "no_model").when(F.col("n_terms") == 0, "no_features")
-    explored = F.col("log_odds") + F.zeroifnull("noise")
-    rescored = materialize(
-        score(recommendations, encoded, terms, "model_version_id").withColumns(
-            {
-                "status": obstacle.otherwise(F.col("basis")),
-                "replayed_score": F.when(obstacle.isNull(), probability(explored)),
-                "log_odds": explored,
-            }
-        )
+    log_odds, replayed = F.col("log_odds") + F.col("noise"), F.col("replayed_score")
+    rescored = score(recommendations, encoded, terms, "model_version_id").withColumns(
+        {"replayed_score": logistic(log_odds), "merit": F.round(log_odds, _RANKING_DECIMALS), "list": list_id()}
     )
-    best_first = [F.desc("log_odds"), "rank", "rec_id"]
-    in_list = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy(*best_first))
-    ranks = route_by_load(
-        list_members(rescored.where(F.isnotnull("log_odds"))),
-        LIST_KEY,
-        ordinary=lambda part: part.select("rec_id", in_list.cast("bigint").alias("position")),
-        hot=lambda part, _: with_position(part, best_first, LIST_KEY).select("rec_id", "position"),
+    rescored = materialize(rescored)
+    incomplete = rescored.where(replayed.isNull()).select("list", F.lit(True).alias("incomplete")).distinct()
+    ranked = lookup(with_rank(rescored, ["list"], [F.desc("merit"), "rec_id"], "place"), incomplete, ["list"])
+    status = (
+        F.when(F.isnull("log_odds"), "no_model")
+        .when(F.isnull("noise"), "no_noise")
+        .when(F.isnull("score"), "no_score")
+        .when(F.abs(replayed - F.col("score")) <= SCORE_TOLERANCE, "faithful")
+        .otherwise("differs")
     )
-    replayed_rank = F.when(F.isnotnull("replayed_score"), F.col("position"))
-    return rescored.join(ranks, "rec_id", "left").select(
-        "rec_id",
-        "model_version_id",
-        "status",
-        F.col("score").alias("served_score"),
-        "replayed_score",
-        (F.col("replayed_score") - F.col("score")).alias("score_error"),
-        F.col("rank").alias("served_rank"),
+    replayed_rank = F.when(F.isnull("incomplete"), F.col("place"))
+    return ranked.select(
+        *("rec_id", "model_version_id", "score", "rank", replayed),
+        status.alias("status"),
         replayed_rank.alias("replayed_rank"),
-        (replayed_rank - F.col("rank")).alias("rank_shift"),
+        (replayed_rank == F.col("rank")).alias("rank_faithful"),
     )
 
 
@@ -211,7 +167,27 @@ def replay_fidelity(replayed: DataFrame) -> DataFrame:
     """Per model and status, how much of what was served the logs account for."""
     return replayed.groupBy("model_version_id", "status").agg(
         F.count("*").alias("n_recommendations"),
-        F.avg(F.abs("score_error")).alias("mean_score_error"),
-        F.avg(F.abs("rank_shift")).alias("mean_rank_shift"),
-        F.avg((F.col("rank_shift") == 0).cast("int")).alias("same_rank_share"),
+        F.avg(F.abs(F.col("replayed_score") - F.col("score"))).alias("mean_score_error"),
+        F.avg(F.abs(F.col("replayed_rank") - F.col("rank"))).alias("mean_rank_shift"),
+        F.avg(F.col("rank_faithful").cast("int")).alias("same_rank_share"),
+    )
+
+
+def gap_by_feature(located: DataFrame, encoded: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each weighted feature's mean contribution in either cohort, over stored recommendations with ``is_high``.
+
+    The models are linear, so the ``gap`` of their features adds up to the gap between the cohorts' mean log odds,
+    exploration noise apart.
+    """
+    model, sides = "model_version_id", {"high": F.col("is_high"), "low": ~F.col("is_high")}
+    sizes = located.groupBy(model).agg(*(F.count_if(side).alias(f"n_{name}") for name, side in sides.items()))
+    sums = (
+        _contributions(encoded.join(located.select("rec_id", "is_high"), "rec_id"), terms, model)
+        .groupBy(model, "feature_name")
+        .agg(*(_stable_sum(F.when(side, F.col("contribution"))).alias(name) for name, side in sides.items()))
+    )
+    weighted = terms.select(model, "feature_name").dropna().distinct().join(sizes, model)
+    high, low = (ratio(F.zeroifnull(name), f"n_{name}") for name in sides)
+    return weighted.join(sums, [model, "feature_name"], "left").select(
+        *weighted.columns, high.alias("mean_high"), low.alias("mean_low"), (high - low).alias("gap")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions import ColumnOrName
+from fairfunnel.plans.skew import route_by_load
 from fairfunnel.sources.scratch import materialize
 
 _CELL_BITS = 28
@@ -66,6 +67,34 @@ def with_position(
     return numbered.join(offsets, [*within, "_range"]).select(*rows.columns, position, "n_positions")
 
 
+def with_rank(
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    each: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Number stored rows from 1 in a total ``order`` per non-null group, by a range sort where a group is hot.
+
+    ``each`` may name a new column and an array column: the rows are then ranked once for each of its elements.
+    Ordinary groups are shuffled before they are multiplied.
+    """
+    groups = [*within, each[0]] if each else within
+
+    def multiplied(part: DataFrame) -> DataFrame:
+        return part.withColumn(each[0], F.explode(each[1])).drop(each[1]) if each else part
+
+    def in_one_window(part: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return multiplied(part.repartition(*within)).withColumn(name, place)
+
+    def in_ranges(part: DataFrame, _: int) -> DataFrame:
+        placed = with_position(multiplied(part), order, groups)
+        return placed.withColumn(name, F.col("position").cast("int")).drop("position", "n_positions")
+
+    return route_by_load(rows, within, ordinary=in_one_window, hot=in_ranges)
+
+
 def with_surrogate_key(
     rows: DataFrame, name: str, natural_key: Sequence[str], generation: int = 0
 ) -> DataFrame:

@@ -9,10 +9,14 @@ import pytest
 from fairfunnel.cli import main
 from fairfunnel.jobs import recommender
 from fairfunnel.operators import geography, scoring
+from fairfunnel.operators.lasso import Lasso
+from fairfunnel.plans.frames import literal_frame
+from fairfunnel.schemas import TABLES
 from fairfunnel.sources.store import Store
 from fairfunnel.warehouse.provenance_tables import BLOCKERS, RECOMMENDATIONS, SNAPSHOTS
 from tests.tables import (
     at,
+    bag,
     column,
     dicts,
     event,
@@ -89,35 +93,43 @@ def test_geography_is_stripped_from_long_and_wide_feature_tables(spark, make_sho
     assert geography.without_geographic_columns(wide).columns == ["latency_ms"]
 
 
-def test_replay_reproduces_a_logged_model_and_exposes_one_with_a_hidden_input(either_session, make_shop, out):
-    dice, served, features = Random(1), [], []
-    for visit in range(120):
-        version, affinities = 1 + visit % 2, dice.sample([-1.5, -1, -0.5, 0, 0.5, 1, 1.5], 4)
-        logits = {affinity: affinity + (version - 1) * dice.gauss(0, 2) for affinity in affinities}
-        for rank, affinity in enumerate(sorted(logits, key=logits.get, reverse=True), start=1):
-            shown = {"model_version_id": version, "rank": rank, "score": 1 / (1 + math.exp(-logits[affinity]))}
-            features.append((len(served), "affinity", str(affinity)))
-            served.append(recommendation(len(served), session_uuid=session(visit), **shown))
-    served += [recommendation(-1, user_id=7, score=None), recommendation(-2, user_id=8)]
-    served += [recommendation(-3, model_version_id=99)]
+def test_a_replay_names_what_is_missing_and_ranks_only_whole_lists(either_session, make_shop):
+    served = [
+        recommendation(1, score=1 / (1 + math.exp(-1.25)), rank=2),
+        recommendation(2, score=0.9, session_uuid=session(1).upper()),
+        recommendation(3, score=None, user_id=None),
+        recommendation(4, user_id=None),
+        recommendation(5, model_version_id=2),
+        recommendation(6, model_version_id=99),
+    ]
+    terms = [(1, None, None, -1), (1, "affinity", None, 2), (1, "affinity", "1e3", 0.5), (99, None, None, 1)]
     shop = make_shop(
-        recommendation_log=served,
-        feature_log=snapshots([*features, (-1, "affinity", "0"), (-3, "affinity", "0")]),
-        model_versions=[model(1), model(2), model(3)],
+        recommendation_log=served * 2,
+        feature_log=snapshots([(1, "affinity", "9"), (1, "affinity", "1"), (2, "affinity", "1e3")]),
+        exploration_log=[{"rec_id": rec_id, "noise": 0.25} for rec_id in (1, 1, 2, 3, 5, 6)],
+        model_versions=[model(1), model(2)],
+        model_weights=[dict(zip(TABLES["model_weights"].names, (0, *term), strict=True)) for term in terms],
     )
-    replayed = recommender.replay_recommendations(either_session, shop, out)
-    statuses = tuples(replayed.where("rec_id < 0"), "rec_id", "status")
-    assert statuses == [(-3, "no_model"), (-2, "no_features"), (-1, "stand_in_fitted")]
-    held_out = Store(either_session, out).read("replay_fidelity").where("status = 'stand_in'")
-    logged, hidden = dicts(held_out.orderBy("model_version_id"))
-    assert logged["mean_score_error"] < 0.01 and logged["same_rank_share"] == 1
-    assert hidden["mean_score_error"] > 0.1 and hidden["same_rank_share"] < 0.7
+    replayed = recommender.replay_recommendations(either_session, shop)
+    assert tuples(replayed, "rec_id", "status", "replayed_rank", "rank_faithful") == [
+        (1, "faithful", 1, False),
+        (2, "differs", 2, False),
+        (3, "no_score", None, None),
+        (4, "no_noise", None, None),
+        (5, "no_model", None, None),
+        (6, "no_model", None, None),
+    ]
 
 
 def test_a_saved_model_replays_one_very_long_list(strained, make_shop, tmp_path, out):
     devices = ["phone", "desk"] * 50
     served = [recommendation(number, rank=number + 1) for number in range(100)]
-    shop = make_shop(recommendation_log=served, feature_log=snapshots((n, "device", d) for n, d in enumerate(devices)))
+    shop = make_shop(
+        recommendation_log=served,
+        feature_log=snapshots((n, "device", d) for n, d in enumerate(devices)),
+        exploration_log=[{"rec_id": number, "noise": 0} for number in range(100)],
+        model_versions=[model(1)],
+    )
     terms = [{"feature_value": "phone", "weight": -1}, {"feature_value": "desk", "weight": 1}]
     saved = tmp_path / "saved.parquet"
     write_table(saved, "model_weights", [term | {"model_version_id": 1, "feature_name": "device"} for term in terms])
@@ -128,8 +140,20 @@ def test_a_saved_model_replays_one_very_long_list(strained, make_shop, tmp_path,
 
 
 def test_saved_weights_and_logged_noise_reproduce_the_served_scores(spark, shop):
-    replayed = recommender.replay_recommendations(spark, shop).where("status = 'replayed' AND served_score IS NOT NULL")
-    assert np.mean(np.abs(column(replayed, "score_error")) < 1e-4) > 0.9
+    statuses = bag(recommender.replay_recommendations(spark, shop), "status")
+    assert statuses["faithful",] > 9 * statuses["differs",]
+
+
+def test_more_terms_than_the_optimiser_holds_get_the_weights_of_one_joint_fit(spark):
+    dice = np.random.default_rng(1)
+    amounts = dice.normal(size=(600, 5))
+    is_hit = dice.random(600) < 1 / (1 + np.exp(-amounts @ [2, -1.5, 1, 1, 0]))
+    labels = literal_frame(spark, enumerate(is_hit.astype(float)), "example long, label double")
+    # Every example also has a term of its own, as a text feature with a value per user would give it.
+    cells = [(*place, amount) for place, amount in np.ndenumerate(amounts)] + [(n, 5 + n, 1.0) for n in range(600)]
+    entries = literal_frame(spark, cells, "example long, term long, amount double")
+    joint, in_passes = (dict(tuples(Lasso(labels, entries, 605, n_slots).fit(0.03).weights)) for n_slots in (605, 4))
+    assert joint.keys() == {0, 1, 2, 3} and in_passes == pytest.approx(joint, abs=0.01)
 
 
 def test_one_telling_feature_is_found_among_six_hundred(spark, make_shop):
