@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.validation import event_requirements, holds
-from fairfunnel.operators import cleansing, duplicates, quality
+from fairfunnel.operators import cleansing, duplicates, quality, taxonomy
 from fairfunnel.operators.constraints import Key, require_none
 from fairfunnel.operators.facts import first_deliveries, in_event_terms, in_fact_terms
 from fairfunnel.plans.frames import concurrently, literal_frame
@@ -69,6 +69,25 @@ def taxonomy_curation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.uncatalogued_codes(inputs.events, inputs.catalogue)
 
 
+def suggest_canonical_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the nearest path of the catalogue's tree for each code in the curation queue.
+
+    Paths within three edits are candidates. A code without any is more likely a new category than a typing error,
+    and an ``ambiguous`` suggestion needs a steward's choice.
+    """
+    inputs = Inputs(spark, data_dir)
+    return taxonomy.suggest_paths(inputs.events, inputs.catalogue)
+
+
+def product_retag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell real re-tags of a product's category or brand from stray values, and date each one.
+
+    Returns one row per period in which a product had a value. A change is believed only if it explains more than
+    two observations; what remains unexplained is the period's ``n_noise``.
+    """
+    return taxonomy.retag_history(Inputs(spark, data_dir).events)
+
+
 def quarantine_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.formats import CATEGORY_PATH, category_ancestry, category_or_unmapped, matches
+from fairfunnel.functions.formats import CATEGORY_PATH, category_or_unmapped, matches
 from fairfunnel.functions.validation import event_requirements, holds, refusal_reasons
+from fairfunnel.operators.taxonomy import canonical_paths
 from fairfunnel.plans.ranking import most_frequent
 from fairfunnel.plans.skew import MAX_BROADCAST_KEYS, lookup
 from fairfunnel.policy import UNMAPPED
@@ -86,10 +87,8 @@ def attach_catalogue(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 def uncatalogued_codes(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The category codes on events that are no node of the catalogue's tree, with their reach."""
     well_formed = matches("category_code", CATEGORY_PATH)
-    codes = catalogue.select("category_code").where(well_formed).distinct()
-    tree = materialize(codes.select(F.explode(category_ancestry("category_code")).alias("category_code")).distinct())
     return (
-        lookup(events.where(F.isnotnull("category_code")), tree, ["category_code"], "left_anti")
+        lookup(events.where(F.isnotnull("category_code")), canonical_paths(catalogue), ["category_code"], "left_anti")
         .groupBy("category_code")
         .agg(
             well_formed.alias("well_formed"),
