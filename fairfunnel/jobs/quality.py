@@ -12,7 +12,7 @@ from fairfunnel import reports
 from fairfunnel.functions.clock import instant, to_utc, utc_day
 from fairfunnel.functions.formats import EMAIL, ZIP5, is_banned_feature, matches
 from fairfunnel.functions.validation import all_present
-from fairfunnel.operators import duplicates, enrichment, quality
+from fairfunnel.operators import dependencies, duplicates, enrichment, quality
 from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables
 from fairfunnel.operators.dimensions import current_profiles
 from fairfunnel.operators.funnels import duplicate_inflation
@@ -20,7 +20,7 @@ from fairfunnel.operators.identity import linked_users
 from fairfunnel.operators.rules import Catalogue, Rule
 from fairfunnel.plans.frames import concurrently, records, union_all
 from fairfunnel.policy import AS_OF, CLOCK_TOLERANCE, EVENT_TYPES, MAX_RANK
-from fairfunnel.schemas import ACTION_COLUMNS, TABLES
+from fairfunnel.schemas import ACTION_COLUMNS, EVENT_COLUMNS, TABLES
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Commit, Store
 from fairfunnel.warehouse.violation_ledger import record_runs
@@ -319,3 +319,12 @@ def cross_table_violation_ledger(
         }
 
     return record_runs(Store(spark, out_dir), catalogue, runs or _backfill_runs(as_of), seen_at)
+
+
+def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover which event columns almost determine others, such as the product its brand.
+
+    Returns each smallest set of up to three columns that determines another in at least 95% of the rows. These
+    are candidates for quality rules, and show which attributes belong in a dimension instead of on every event.
+    """
+    return dependencies.minimal_dependencies(Inputs(spark, data_dir).events.select(*EVENT_COLUMNS))
