@@ -50,13 +50,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # Jobs that guard a release or a load, and the result rows that make them fail.
-GATES = {
+MODEL_GATES = {
     "model_deployment_gate": "blocked",
     "fairness_ledger_gate": "blocked",
+    "sequential_fairness_gate": "decision = 'block'",
     "screen_geo_features": "model_blocked",
-    "rule_catalogue_gate": "NOT passed",
-    "warehouse_integrity": "NOT passed",
 }
+GATES = {**MODEL_GATES, "rule_catalogue_gate": "NOT passed", "warehouse_integrity": "NOT passed"}
 GATE_FAILED = 3
 
 
@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--rules", help=f"CSV file with the columns {', '.join(RULE.names)}")
         if "weights" in accepted:
             command.add_argument("--weights", help="Parquet table of saved terms; default model_weights in --data")
-        if name in ("model_deployment_gate", "fairness_ledger_gate", "screen_geo_features"):
+        if name in MODEL_GATES:
             command.add_argument("--model", type=int, help="fail only if this model version is not cleared")
     return parser
 

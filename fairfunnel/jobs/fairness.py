@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fairfunnel import reports
 from fairfunnel.functions.clock import instant, quarter_start, to_utc, utc_day
 from fairfunnel.functions.conversion import COHORT_COUNTS
-from fairfunnel.operators import assessment, dimensions, exposure, fairness, geography, inference
+from fairfunnel.operators import anonymity, assessment, dimensions, exposure, fairness, geography, inference, sequential
 from fairfunnel.operators.assessment import MODEL_QUARTER
 from fairfunnel.operators.facts import FACT_KEY, distinct_facts, with_demographics
 from fairfunnel.operators.fairness import MODEL_WEEK
@@ -254,6 +254,44 @@ def model_deployment_gate(
     return decisions.drop("blocking_weeks")
 
 
+def sequential_fairness_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Bound each model's disparate impact with a 95% confidence sequence, and block it once it is surely too low.
+
+    Returns each model's running counts, bounds and decision per day. Unlike a weekly ratio, this gate can be read
+    every night without piling up false blocks. On the command line a blocked model makes the job fail.
+    """
+    counts = sequential.running_counts(_recommended_facts(Inputs(spark, data_dir), as_of))
+    with Store(spark, out_dir).commit("sequential-gate") as commit:
+        commit.write("sequential_decisions", sequential.with_decisions(counts))
+        record_access(commit, JOIN_DEMOGRAPHIC, "user_location", "sequential fairness gate")
+    return commit.store.read("sequential_decisions")
+
+
+def anonymous_audit_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Release funnel figures with demographics to outside auditors, in classes of at least ten users.
+
+    ``audit_release`` has each class's bounds, size and figures, and nothing that points to a person.
+    ``release_coverage`` accounts for the withheld facts, and ``release_detail_lost`` for the precision given up.
+    Nothing is published unless every class is large enough and the facts add up. Returns the restricted table
+    that says which user is in which class.
+    """
+    inputs = Inputs(spark, data_dir)
+    users = materialize(anonymity.user_activity(distinct_facts(inputs.events, as_of), inputs.locations))
+    classed = materialize(anonymity.anonymous_classes(users))
+    with Store(spark, out_dir).commit("audit-release") as commit:
+        released = commit.write("audit_release", anonymity.release(classed))
+        anonymity.require_sound(released, commit.write("release_coverage", anonymity.coverage(classed)), users)
+        commit.write("release_detail_lost", anonymity.detail_lost(released))
+        members = classed.select("user_id", "n_facts", "released", "class_id", "class_size", *anonymity.BOUNDS)
+        commit.write("release_members", members, restricted=True)
+        record_access(commit, JOIN_DEMOGRAPHIC, "user_location", "anonymous release to outside auditors")
+    return commit.store.read("release_members")
+
+
 def quarterly_bias_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
