@@ -25,7 +25,8 @@ from fairfunnel.operators.rules import Catalogue
 from fairfunnel.schemas import RULE
 from fairfunnel.session import build_session
 from fairfunnel.sources.csv_files import read_csv
-from fairfunnel.sources.store import SUPERSEDED, Store
+from fairfunnel.sources.store import SUPERSEDED, Outputs, Store
+from fairfunnel.warehouse import nightly_audit
 
 _MODULES = (
     acquisition,
@@ -53,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 MODEL_GATES = {
     "model_deployment_gate": "blocked",
     "fairness_ledger_gate": "blocked",
+    "warehouse_nightly_audit": "blocked",
     "sequential_fairness_gate": "decision = 'block'",
     "screen_geo_features": "model_blocked",
 }
@@ -82,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--rules", help=f"CSV file with the columns {', '.join(RULE.names)}")
         if "weights" in accepted:
             command.add_argument("--weights", help="Parquet table of saved terms; default model_weights in --data")
+        if "keys_dir" in accepted:
+            needs_keys = job is governance.erase_by_key_withdrawal
+            command.add_argument("--keys", dest="keys_dir", required=needs_keys, help="folder of the users' keys")
         if name in MODEL_GATES:
             command.add_argument("--model", type=int, help="fail only if this model version is not cleared")
     return parser
@@ -114,10 +119,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = Store(spark, out_dir).publish(name, result)
     result.show(truncate=40)
     if out_dir:
-        store = Store(spark, out_dir)
+        store = Outputs(spark, out_dir)
         print(f"Tables in {store.root}: {', '.join(store.tables())}")
         if (store.root / SUPERSEDED).names():
             print(f"Outputs of earlier runs can be deleted: {store.root / SUPERSEDED}")
+    if JOBS[name] is fairness.warehouse_nightly_audit:
+        result = nightly_audit.of_night(Outputs(spark, out_dir).read(nightly_audit.DECISIONS), given["as_of"])
     if name in GATES and _gate_fails(name, result, given.get("model")):
         print(f"{name} failed")
         return GATE_FAILED

@@ -1,33 +1,33 @@
 """Audit whether shoppers in high-minority areas see dearer products or convert less often."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel import reports
-from fairfunnel.functions.clock import instant, quarter_start, to_utc, utc_day
+from fairfunnel.functions.clock import instant, quarter_start
 from fairfunnel.functions.conversion import COHORT_COUNTS
 from fairfunnel.operators import anonymity, assessment, dimensions, exposure, fairness, geography, inference, sequential
 from fairfunnel.operators.assessment import MODEL_QUARTER
 from fairfunnel.operators.facts import FACT_KEY, distinct_facts, with_demographics
 from fairfunnel.operators.fairness import MODEL_WEEK
 from fairfunnel.operators.funnels import address_funnels
-from fairfunnel.operators.governance import JOIN_DEMOGRAPHIC
+from fairfunnel.operators.governance import JOIN_DEMOGRAPHIC, erasure_requests
 from fairfunnel.operators.provenance import served_once
 from fairfunnel.plans.frames import concurrently, records, union_all
-from fairfunnel.plans.ranking import with_surrogate_key
 from fairfunnel.policy import AS_OF, SEED
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import APPEND, Commit, Store
-from fairfunnel.warehouse.audit_trail import record_access
+from fairfunnel.sources.store import Commit, Store
+from fairfunnel.warehouse import nightly_audit, privacy
+from fairfunnel.warehouse.audit_trail import record_access, record_decisions
+from fairfunnel.warehouse.nightly_audit import ENTRY, record_once
+from fairfunnel.warehouse.provenance_tables import provide_warehouse
 from fairfunnel.warehouse.weekly_impact import LEDGER, current_impact
 
 SCORECARD = "fairness_scorecard"
-_ENTRY = ("metric_id", *MODEL_WEEK, "metric_type", "metric_value", "threshold", "evaluated_at")
 
 
 def disparate_impact_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,25 +161,6 @@ def _weekly_impact(inputs: Inputs, as_of: datetime) -> DataFrame:
     return fairness.weekly_model_impact(_recommended_facts(inputs, as_of))
 
 
-def _record_once(store: Store, ledger: str, evaluate: Callable[[Commit], DataFrame], as_of: datetime) -> DataFrame:
-    """Append a night's judged metrics to a ledger unless it has them, and return them as recorded.
-
-    An alert for each metric that failed, and the audit entry, are part of the same commit.
-    """
-    night, nights = to_utc(as_of).date(), store.notes.get(f"{ledger}_nights", [])
-    if str(night) not in nights:
-        with store.commit(f"{ledger}-{night}") as commit:
-            keyed = with_surrogate_key(evaluate(commit), "metric_id", [*MODEL_WEEK, "metric_type"], commit.number)
-            written, _ = concurrently(
-                store.spark,
-                lambda: commit.write(ledger, keyed.withColumn("evaluated_at", instant(as_of)), APPEND),
-                lambda: record_access(commit, JOIN_DEMOGRAPHIC, "user_location", f"evaluation of {ledger}"),
-            )
-            commit.write(f"{ledger}_alerts", written.where(~F.col("passed")).select(*_ENTRY), APPEND)
-            commit.notes[f"{ledger}_nights"] = [*nights, str(night)]
-    return store.read(ledger).where(utc_day("evaluated_at") == night)
-
-
 def nightly_fairness_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -193,7 +174,7 @@ def nightly_fairness_ledger(
         impact = current_impact(commit, Inputs(spark, data_dir), as_of)
         return assessment.ledger_entries(impact, assessment.DISPARATE_IMPACT)
 
-    recorded = _record_once(Store(spark, out_dir), LEDGER, evaluate, as_of)
+    recorded = record_once(Store(spark, out_dir), LEDGER, evaluate, as_of)
     return recorded.select(*MODEL_WEEK, *COHORT_COUNTS, "metric_value", "passed")
 
 
@@ -203,7 +184,7 @@ def _record_scorecard(store: Store, inputs: Inputs, as_of: datetime) -> DataFram
         purchases = assessment.purchase_facts(inputs.events, inputs.locations, as_of)
         return assessment.scorecard(facts, purchases, inputs.recommendations)
 
-    return _record_once(store, SCORECARD, evaluate, as_of)
+    return record_once(store, SCORECARD, evaluate, as_of)
 
 
 def fairness_scorecard(
@@ -227,14 +208,17 @@ def fairness_ledger_gate(
     ledgers and ``model_versions``; of several evaluations of a metric the latest counts. ``gate_causes`` lists
     each value and threshold that blocks. On the command line a blocked model makes the job fail.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    store, inputs = Store(spark, out_dir), Inputs(spark, data_dir)
     if inputs.has("ecommerce_events") or not (store.has(SCORECARD) or store.has(LEDGER)):
         _record_scorecard(store, inputs, as_of)
-    ledger = union_all(store.read(table).select(*_ENTRY, "passed") for table in (SCORECARD, LEDGER) if store.has(table))
+    ledger = union_all(store.read(table).select(*ENTRY, "passed") for table in (SCORECARD, LEDGER) if store.has(table))
     evidence = assessment.gate_evidence(ledger, inputs.models, as_of)
     with store.commit("ledger-gate") as commit:
         causes = evidence.where("passed IS NOT TRUE").drop("passed")
-        commit.write_all(gate_decisions=assessment.gate_decisions(evidence), gate_causes=causes)
+        written = commit.write_all(gate_decisions=assessment.gate_decisions(evidence), gate_causes=causes)
+        blocking = F.collect_list(F.when(F.size("causes") > 0, F.struct("week_start", "causes")))
+        models = written["gate_decisions"].groupBy("model_version_id", "blocked")
+        record_decisions(commit, models.agg(F.sort_array(blocking).alias("blocking_weeks")))
     return store.read("gate_decisions")
 
 
@@ -243,15 +227,32 @@ def model_deployment_gate(
 ) -> DataFrame:
     """Block model versions with a week below the fairness threshold or without a measurement.
 
-    The published decisions list the weeks that caused them. On the command line a blocked model
-    makes the job fail.
+    The published decisions list the weeks that caused them, and each is logged. On the command line a
+    blocked model makes the job fail.
     """
     inputs = Inputs(spark, data_dir)
     weeks = fairness.judge_weeks(inputs.models, _weekly_impact(inputs, as_of), as_of)
-    decisions = Store(spark, out_dir).publish(
-        "deployment_decisions", fairness.deployment_decisions(inputs.models, weeks)
-    )
-    return decisions.drop("blocking_weeks")
+    decisions = fairness.deployment_decisions(inputs.models, weeks)
+    with Store(spark, out_dir).commit("deployment-gate") as commit:
+        record_decisions(commit, commit.write("deployment_decisions", decisions))
+    return commit.store.read("deployment_decisions").drop("blocking_weeks")
+
+
+def warehouse_nightly_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Audit the stored warehouse: record all four fairness metrics, decide on each model and log the decisions.
+
+    A folder without a warehouse gets one first, and requests for erasure in the data folder are served. The audit
+    itself reads the warehouse alone, so the data folder may be empty. A failed metric, or a deployed week without one,
+    blocks a model, which on the command line makes the job fail. Each UTC date of ``as_of`` is audited once. Returns
+    each model's weekly conversion by census cohort.
+    """
+    store, inputs = Store(spark, out_dir), Inputs(spark, data_dir)
+    provide_warehouse(inputs, store, as_of)
+    if inputs.has("account_changes"):
+        privacy.serve_requests(store, erasure_requests(inputs.account_changes))
+    return nightly_audit.audit(store, as_of)
 
 
 def sequential_fairness_gate(

@@ -1,19 +1,24 @@
 """Honour consent and the requests of data subjects, and review who accessed what."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.clock import instant
 from fairfunnel.operators import governance
 from fairfunnel.plans.frames import concurrently, literal_frame
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.inputs import Inputs
-from fairfunnel.sources.store import Commit, Store
-from fairfunnel.warehouse import migration, privacy
+from fairfunnel.sources.store import Commit, Outputs, Store
+from fairfunnel.warehouse import batches, erasures, privacy, profile_copies
 from fairfunnel.warehouse.consent_table import CONSENTS, load_consents
-from fairfunnel.warehouse.provenance_tables import RECOMMENDATIONS, load_logs
+from fairfunnel.warehouse.key_vault import KeyVault
+from fairfunnel.warehouse.provenance_tables import load_logs, provide_warehouse
+
+# A job that builds on an earlier state, and finds none, starts from the input as it was this long before.
+EARLIER_STATE = timedelta(weeks=2)
 
 # The consent and audit logs are immutable evidence and are never erased from.
 ERASABLE_TABLES = ("ecommerce_events", "user_location", "account_changes", "recommendation_log", "feature_log")
@@ -96,7 +101,7 @@ def erase_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     with Store(spark, out_dir).commit("erasure") as commit:
         counts = concurrently(spark, *(partial(erase, commit, name) for name in ERASABLE_TABLES))
-    privacy.require_no_leftovers(commit.store, ERASABLE_TABLES, subjects)
+    erasures.require_no_leftovers(commit.store, ERASABLE_TABLES, subjects)
     return literal_frame(spark, counts, "table_name string, n_before bigint, n_erased bigint, n_after bigint")
 
 
@@ -126,17 +131,57 @@ def warehouse_privacy_requests(
     wrote still hold such rows, the job fails until they are deleted. Returns one row per user.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    if not migration.is_migrated(store):
-        with store.commit("migration") as commit:
-            migration.migrate(commit, inputs, inputs.events, inputs.account_changes, as_of)
-    if not store.has(RECOMMENDATIONS):
-        load_logs(inputs, store, as_of)
+    provide_warehouse(inputs, store, as_of)
     if not store.has(CONSENTS):
         load_consents(store, inputs.consents)
-    privacy.serve_requests(store, inputs.account_changes, as_of)
+    privacy.serve_requests(store, inputs.account_changes)
     return privacy.outcomes(store)
 
 
+def warehouse_load_after_erasure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Deliver all logs, old rows included, to a warehouse that has served erasures, and bring no one back.
+
+    A folder without such a warehouse first gets the one of two weeks before ``as_of``, with the erasures requested
+    until then. Later requests wait for the next privacy run. Erased users' rows are stored nowhere, and the job fails
+    if any table holds one afterwards. Returns, per user, what the warehouse holds and how many rows it refused.
+    """
+    inputs, store, cutoff = Inputs(spark, data_dir), Store(spark, out_dir), as_of - EARLIER_STATE
+    provide_warehouse(inputs, store, as_of, cutoff)
+    if not store.has(erasures.SERVED_REQUESTS):
+        requests = governance.erasure_requests(inputs.account_changes)
+        privacy.serve_requests(store, requests.where(F.col("received_at") < instant(cutoff)))
+    batches.load_warehouse(store, inputs, [], as_of)
+    load_logs(inputs, store, as_of)
+    privacy.verify_erasures(store)
+    return privacy.refusals(store, inputs)
+
+
+def erase_by_key_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    keys_dir: str | None = None,
+) -> DataFrame:
+    """Store the users' profiles encrypted per user, and erase from all copies by withdrawing keys.
+
+    Each ``as_of`` adds one copy of everyone's email, name and phone; the first run also stores the copy of two
+    weeks before. The keys go to ``keys_dir``, apart from the copies. Those of users who asked to be erased are then
+    withdrawn for good, and no copy is touched. Returns all copies as the remaining keys read them.
+    """
+    if out_dir and not keys_dir:
+        raise ValueError("copies that are to last need a folder for their keys")
+    changes, store, vault = Inputs(spark, data_dir).account_changes, Store(spark, out_dir), KeyVault(spark, keys_dir)
+    states, cutoff = {as_of.isoformat(): changes}, as_of - EARLIER_STATE
+    if not store.has(profile_copies.PROFILE_COPIES):
+        states = {cutoff.isoformat(): changes.where(F.col("received_at") < instant(cutoff))} | states
+    profile_copies.store_copies(store, vault, states)
+    return profile_copies.erase_requesters(store, vault, changes)
+
+
 def subject_records(spark: SparkSession, out_dir: str, user_id: int) -> DataFrame:
     """The part of a published access export that is to be handed to one user."""
-    return Store(spark, out_dir).read(privacy.SUBJECT_RECORDS).where(F.col("user_id") == user_id)
+    return privacy.read_subject_records(Outputs(spark, out_dir), user_id)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.policy import AS_OF
-from fairfunnel.sources.store import Store
+from fairfunnel.sources.store import Outputs
 from fairfunnel.warehouse import model
+from fairfunnel.warehouse.key_vault import in_clear
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -16,7 +17,7 @@ def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime =
     Loads validate their own rows; this finds what has drifted between tables that load separately,
     such as recommendations that were loaded before the warehouse was migrated from other input.
     """
-    store = Store(spark, data_dir)
-    counts = model.violations({table: store.read(table) for table in store.tables()}, as_of)
+    store = Outputs(spark, data_dir)
+    counts = model.violations({table: in_clear(store, store.read(table)) for table in store.tables()}, as_of)
     rows = [(name, n_offenders, n_offenders == 0) for name, n_offenders in counts.items()]
     return literal_frame(spark, rows, "constraint_name string, n_offenders bigint, passed boolean")

@@ -19,9 +19,11 @@ from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import Store
-from fairfunnel.warehouse import batches, migration, model
+from fairfunnel.warehouse import batches, masters, migration, model
+from fairfunnel.warehouse.erasures import without_erased
 from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS, load_facts
 from fairfunnel.warehouse.history_table import HistoryTable
+from fairfunnel.warehouse.key_vault import KeyVault
 
 # Account changes received within this time before the first merge make up its batch.
 ADDRESS_BATCH_AGE = timedelta(weeks=4)
@@ -86,8 +88,9 @@ def build_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     user_ids = distinct_users(inputs.events, inputs.locations, changes)
     homes = dimensions.current_homes(changes).withColumnRenamed("zip5", "current_zip5")
     with Store(spark, out_dir).commit("user") as commit:
-        users = dimensions.users(user_ids, migration.write_personal_data(commit, changes), changes)
-        commit.write("user", users.join(homes, "user_id", "left"))
+        user_pii = commit.write("user_pii", dimensions.personal_data(changes), restricted=True)
+        users = dimensions.users(user_ids, user_pii, changes).join(homes, "user_id", "left")
+        commit.write_all(user=users, email_issues=dimensions.email_issues(user_pii))
     return commit.store.read("user")
 
 
@@ -99,7 +102,7 @@ def build_products(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     sightings = materialize(dimensions.product_sightings(Inputs(spark, data_dir).events))
     with Store(spark, out_dir).commit("product") as commit:
-        commit.write("product", migration.product_master(commit, sightings))
+        commit.write("product", masters.product_master(commit, sightings, sightings))
     return commit.store.read("product")
 
 
@@ -204,7 +207,7 @@ def fact_event_load(
         if not migration.is_migrated(commit):
             commit.drop(migration.EVENT_ARRIVALS.table)
             commit.notes.pop("weekly_loads", None)
-        load_facts(commit, Inputs(spark, data_dir).events, as_of)
+        load_facts(commit, without_erased(commit, Inputs(spark, data_dir).events), as_of)
     return store.read(FACTS).drop("received_at")
 
 
@@ -221,16 +224,26 @@ def fact_event_incremental_load(
 
 
 def warehouse_migration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    keys_dir: str | None = None,
 ) -> DataFrame:
     """Migrate the wide event log and its side inputs into the normalised warehouse.
 
     Rows that break a constraint are set aside with their reasons, and all tables are validated and
     then published together with their lineage. The views ``v_user_funnel`` and
     ``v_event_with_demographics`` are registered in the session. Returns the core tables' sizes.
+
+    With ``keys_dir``, this and every later load store emails, names and phones encrypted under a key per user,
+    which is kept in that folder. An erasure then withdraws the key, and so reaches backups and superseded files.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     with store.commit("migration") as commit:
+        if keys_dir:
+            KeyVault(spark, keys_dir).protect(commit)
         migration.migrate(commit, inputs, inputs.events, inputs.account_changes, as_of)
     model.register_views(store)
     return count_tables({table: store.read(table) for table in CORE_TABLES})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import ratio, total
-from fairfunnel.functions.clock import quarter_start, week_start
+from fairfunnel.functions.clock import quarter_start, utc_day, week_start
 from fairfunnel.functions.conversion import (
     COHORT_COUNTS,
     cohort_counts,
@@ -26,7 +26,7 @@ from fairfunnel.operators.provenance import attribute
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.quantiles import cumulate
 from fairfunnel.plans.ranking import latest_per_key
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.skew import Step, lookup
 from fairfunnel.policy import DEPLOYMENT_THRESHOLD, FOUR_FIFTHS
 from fairfunnel.sources.scratch import materialize
 
@@ -56,11 +56,35 @@ def recommended_facts(
     Most events are of products that their session was never offered. All copies of a fact agree in
     that, so those are dropped first and only the rest is deduplicated and put in time order.
     """
-    offered = recommendations.select("product_id", F.lower("session_uuid").alias("session_uuid")).distinct()
     deliveries = valid_deliveries(events.where(is_view_or_purchase()), as_of)
-    facts = first_deliveries(lookup(deliveries, offered, offered.columns, "left_semi")).select(*FACT_COLUMNS)
+    return with_cohort(after_recommendation(deliveries, recommendations, first_deliveries), locations)
+
+
+def after_recommendation(rows: DataFrame, recommendations: DataFrame, to_facts: Step = lambda rows: rows) -> DataFrame:
+    """The facts that followed a recommendation, with its ``model_version_id``."""
+    offered = recommendations.select("product_id", F.lower("session_uuid").alias("session_uuid")).distinct()
+    facts = to_facts(lookup(rows, offered, offered.columns, "left_semi")).select(*FACT_COLUMNS)
     attributed = attribute(materialize(facts), recommendations, "session_uuid").where(F.isnotnull("rec_id"))
-    return with_cohort(attributed.select(*FACT_COLUMNS, "model_version_id"), locations)
+    return attributed.select(*FACT_COLUMNS, "model_version_id")
+
+
+def with_census_cohort(facts: DataFrame, homes: DataFrame, census_profile: DataFrame) -> DataFrame:
+    """Add ``is_high`` from the census of the user's home in the fact's year; null if a share is missing."""
+    areas = census_profile.select("zip5", "year", (F.col("pct_black") + F.col("pct_hispanic") > 50).alias("is_high"))
+    housed = lookup(facts, homes.select("user_id", "zip5"), ["user_id"])
+    dated = housed.withColumn("year", F.year(utc_day("event_time")))
+    return lookup(dated, areas, ["zip5", "year"]).select(*facts.columns, "is_high")
+
+
+def weekly_outcomes(facts: DataFrame) -> DataFrame:
+    """Per model and week, all views and purchases, those of each cohort, and whether their ratio ``passed``."""
+    kind = F.col("event_type_code")
+    weeks = facts.groupBy("model_version_id", week_start("event_time").alias("week_start")).agg(
+        F.count_if(kind == "view").alias("n_views"),
+        F.count_if(kind == "purchase").alias("n_purchases"),
+        *cohort_counts("event_type_code"),
+    )
+    return weeks.withColumns({"di_ratio": impact_ratio(), "passed": holds(impact_ratio() >= DEPLOYMENT_THRESHOLD)})
 
 
 def purchase_facts(events: DataFrame, locations: DataFrame, as_of: datetime) -> DataFrame:
@@ -137,6 +161,19 @@ def gate_decisions(evidence: DataFrame) -> DataFrame:
     return weeks.withColumn("blocked", F.bool_or(F.size("causes") > 0).over(Window.partitionBy("model_version_id")))
 
 
+def model_decisions(metrics: DataFrame, models: DataFrame, as_of: datetime) -> DataFrame:
+    """Per model, whether one night's ``metrics`` leave it ``blocked``, and the ``causes``.
+
+    A cause is a metric that failed, or that is missing for a week in which the model was deployed.
+    """
+    required = deployed_weeks(models, as_of).withColumn("metric_type", F.explode(F.lit(list(METRIC_TYPES))))
+    evidence = metrics.join(required, [*MODEL_WEEK, "metric_type"], "full").where(~holds(F.col("passed")))
+    cause = F.struct("week_start", "metric_type", "metric_value", "threshold")
+    causes = evidence.groupBy("model_version_id").agg(F.sort_array(F.collect_list(cause)).alias("causes"))
+    decided = models.select("model_version_id", "version_string").join(causes, "model_version_id", "full")
+    return decided.withColumns({"blocked": F.isnotnull("causes"), "causes": F.coalesce("causes", F.array())})
+
+
 def quarterly_outcomes(facts: DataFrame) -> DataFrame:
     """Per model and quarter: each cohort's selection rate, and how rates and viewed prices compare."""
     dated = facts.withColumn("quarter_start", quarter_start("event_time"))

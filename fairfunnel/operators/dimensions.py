@@ -202,14 +202,15 @@ def personal_data(account_changes: DataFrame) -> DataFrame:
     )
 
 
-def _email_hashes(user_pii: DataFrame) -> DataFrame:
+def email_hashes(user_pii: DataFrame) -> DataFrame:
+    """The ``email_hash`` of each user who has an email."""
     with_email = user_pii.where(F.isnotnull("email"))
     return with_email.select("user_id", F.sha2(F.lower("email"), 256).alias("email_hash"))
 
 
 def email_issues(user_pii: DataFrame) -> DataFrame:
     """The users whose email is malformed or shared, by id only, and who keeps a shared hash."""
-    hashes = _email_hashes(user_pii)
+    hashes = email_hashes(user_pii)
     shared = hashes.groupBy("email_hash").agg(F.min("user_id").alias("kept_by"), F.count("*").alias("n"))
     sharing = lookup(hashes, shared.where(F.col("n") > 1), ["email_hash"], "inner")
     malformed = user_pii.where(F.col("email_malformed")).withColumn("kept_by", F.lit(None))
@@ -229,5 +230,5 @@ def users(user_ids: DataFrame, user_pii: DataFrame, account_changes: DataFrame)
         .groupBy("user_id")
         .agg(utc_day(F.min("changed_at")).alias("signup_date"))
     )
-    hashes = _email_hashes(user_pii).groupBy("email_hash").agg(F.min("user_id").alias("user_id"))
+    hashes = email_hashes(user_pii).groupBy("email_hash").agg(F.min("user_id").alias("user_id"))
     return user_ids.join(hashes, "user_id", "left").join(signups, "user_id", "left")

@@ -61,6 +61,11 @@ def unconsented(recommendations: DataFrame, consents: DataFrame) -> DataFrame:
     )
 
 
+def erasure_requests(account_changes: DataFrame) -> DataFrame:
+    """The changes by which a user asks to be erased."""
+    return account_changes.where(F.col("change_type") == ERASE_REQUEST)
+
+
 class Subjects:
     """The users who made one type of request, and the means to find their rows in any table.
 

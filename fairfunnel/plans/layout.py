@@ -1,7 +1,7 @@
-"""Arrange rows for a table that has a folder per day."""
+"""Arrange rows for a table that has a folder per day or per bucket of keys."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 
@@ -13,10 +13,36 @@ from fairfunnel.functions.clock import utc_day
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.skew import hot_key_rows, shuffle_partitions
 
-DAY, CELL = "utc_day", "_cell"
+FOLDER_COLUMNS = DAY, BUCKET = "utc_day", "key_bucket"
+CELL = "_cell"
 ROWS_PER_CELL = 750_000
 
 
+def folder_columns(rows: DataFrame) -> list[str]:
+    """The columns by which some rows are laid out in folders."""
+    return [name for name in FOLDER_COLUMNS if name in rows.columns]
+
+
+def _folder_name(rows: DataFrame) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in folder_columns(rows)))
+
+
+def folders_of(rows: DataFrame) -> list[str]:
+    """The folders in which some rows lie, relative to their table's."""
+    return sorted(name for (name,) in rows.select(_folder_name(rows)).distinct().collect())
+
+
+def in_folders(rows: DataFrame, folders: Iterable[str]) -> Column:
+    """Whether a row that is laid out like ``rows`` lies in one of these folders."""
+    return _folder_name(rows).isin(list(folders))
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """Whether ``DAY`` is one of these."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{DAY} IN ({listed})" if listed else "false")
+
+
 def rows_per_day(rows: DataFrame, time: ColumnOrName) -> dict[date | None, int]:
     """Count rows by UTC day. The answer grows with the calendar and not with the data."""
     return dict(rows.groupBy(utc_day(time)).count().collect())

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike Spark's default type, this one has the statistics by which readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few hundred folders are listed sooner by the driver than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,3 +35,11 @@ def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSessio
             session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return session
+
+
+def for_keyed_state(spark: SparkSession) -> SparkSession:
+    """A session for streams that keep state per key. Every batch saves every state store, so there is one per core."""
+    session = with_shuffle_partitions(spark, spark.sparkContext.defaultParallelism)
+    # A hot key's events are then chained before they are shuffled.
+    session.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    return session

@@ -33,8 +33,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_written_csv(rows.sparkSession, [path], rows.schema)
 
 
-def read_written_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote."""
+def read_written_csv(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Without a schema all columns are text."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(paths, schema=schema, lineSep="\n")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, for the few operations that the DataFrame API does not offer."""
 
-    def __init__(self, spark: SparkSession, path: str | PathLike):
+    def __init__(self, spark: SparkSession, path: str | PathLike | Location):
         self.spark = spark
         self._text = str(path).rstrip("/")
 
@@ -62,12 +62,12 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(text.encode(), overwrite)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create this file. An existing one is an error."""
-        stream = self.file_system.create(self.hadoop_path, False)
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        """Create this file. By default an existing one is an error."""
+        stream = self.file_system.create(self.hadoop_path, overwrite)
         try:
             stream.write(content)
         finally:

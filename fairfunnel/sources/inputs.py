@@ -7,10 +7,10 @@ from fairfunnel.schemas import TABLES
 from fairfunnel.sources.csv_files import read_csv, read_mixed_csv
 from fairfunnel.sources.event_exports import read_lines
 from fairfunnel.sources.scratch import materialize
-from fairfunnel.sources.store import RESTRICTED, Store
+from fairfunnel.sources.store import RESTRICTED, Outputs
 
-# Where raw CSV exports and the Parquet files of the live feed land, within a data folder.
-EXPORT_FOLDER, FEED_FOLDER = "event_files", "event_feed"
+# Where raw CSV exports and the Parquet files of the live feeds land, within a data folder.
+EXPORT_FOLDER, FEED_FOLDER, RECOMMENDATION_FEED_FOLDER = "event_files", "event_feed", "recommendation_feed"
 
 
 class Inputs:
@@ -22,7 +22,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folder = Store(spark, data_dir).root
+        self.folder = Outputs(spark, data_dir).root
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

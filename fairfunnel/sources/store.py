@@ -1,8 +1,8 @@
 """A job's output folder: plain Parquet, CSV and text at fixed paths, which change together or not at all.
 
-A commit writes into ``_staged``, then publishes one small marker that lists the renames which put its
-outputs in place. Whoever opens the folder next finishes those renames, so a stop at any point leaves
-either the old state or the new one. One writer at a time is assumed.
+A commit writes into ``_staged``, then puts down one marker that lists the renames which bring its outputs into
+place. The next writer finishes those renames if they were cut off, so a stop at any point leaves either the old
+state or the new one. One writer at a time is assumed. Spark finds the tables' schemas and prunes their folders.
 
 What a commit replaces is deleted only if the running application wrote it. The outputs of earlier runs
 are kept under ``_superseded`` until their owner deletes them.
@@ -19,18 +19,29 @@ from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairfunnel.plans.frames import concurrently, literal_frame
-from fairfunnel.plans.layout import CELL, DAY
+from fairfunnel.plans.frames import concurrently, union_all
+from fairfunnel.plans.layout import CELL, DAY, FOLDER_COLUMNS, folder_columns, in_folders, on_days
 from fairfunnel.sources.csv_files import read_written_csv, write_csv
 from fairfunnel.sources.filesystem import Location
-from fairfunnel.sources.scratch import scratch_location
+from fairfunnel.sources.scratch import scratch_folder, scratch_location
 
 REPLACE, APPEND = "replace", "append"
 RESTRICTED, STAGED, SUPERSEDED = "restricted", "_staged", "_superseded"
+MARKER, _NOTES = "_publishing.json", "_notes.json"
+
+# Some of a table's folders: its days, or a condition on its folder columns. None is all of them.
+Folders = Iterable[date] | Column | None
+
+
+class PublicationPending(Exception):
+    """A writer is moving its outputs into place, or was stopped while it did."""
 
 
 class _OwnWork(NamedTuple):
@@ -44,98 +55,166 @@ class _OwnWork(NamedTuple):
 _made_here: dict[str, _OwnWork] = {}
 
 
-def _day_folder(path: str, day: date) -> str:
-    return f"{path}/{DAY}={day}"
+def _open(folder: Location, schema: StructType | None) -> DataFrame:
+    if str(folder).endswith(".csv"):
+        return read_written_csv(folder.spark, [str(folder)], schema)
+    return (folder.spark.read.schema(schema) if schema else folder.spark.read).parquet(str(folder))
+
+
+class TableSource:
+    """Named tables, which may be laid out in folders by day or by key."""
+
+    notes: dict
+
+    def has(self, table: str) -> bool:
+        """Whether there is such a table."""
+        return self.path_of(table) is not None
+
+    def path_of(self, table: str) -> str | None:
+        """Where a table lies within the output folder."""
+        raise NotImplementedError
+
+    def scan(self, table: str) -> DataFrame:
+        """A table with its folder columns. The result is good until its files are replaced."""
+        raise NotImplementedError
+
+    def read(self, table: str, only: Folders = None) -> DataFrame:
+        """The rows of a table, or of some of its folders."""
+        rows = self.scan(table)
+        if only is not None:
+            rows = rows.where(only if isinstance(only, Column) else on_days(only))
+        return rows.drop(*FOLDER_COLUMNS)
+
+    def days(self, table: str, among: Iterable[date]) -> set[date]:
+        """Those of some days on which a table has rows; none if there is no such table."""
+        if not self.has(table):
+            return set()
+        return {day for (day,) in self.scan(table).where(on_days(among)).select(DAY).distinct().collect()}
+
+
+class Outputs(TableSource):
+    """An output folder for reading. It changes nothing, and refuses a folder that is between two states."""
 
+    def __init__(self, spark: SparkSession, path: str | Location):
+        self.spark, self.root = spark, Location(spark, path)
+        self._schemas: dict[str, StructType] = {}
+        self._opened: dict[str, DataFrame] = {}
+        if (self.root / MARKER).exists():
+            self._on_pending_publication()
+        self._state = self._read_state()
 
-def _days_in(folder: Location) -> set[date]:
-    return {date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folder.names() if name.startswith(DAY)}
+    def _on_pending_publication(self) -> None:
+        raise PublicationPending(f"{self.root} is being published; if its job has stopped, run it again")
 
+    def _read_state(self) -> dict:
+        stored = self.root / _NOTES
+        return json.loads(stored.read_text()) if stored.exists() else {"id": "", "n_commits": 0, "notes": {}}
 
-def _scan(spark: SparkSession, table: dict, folders: Iterable[Location]) -> DataFrame:
-    schema, paths = StructType.fromJson(table["schema"]), [str(folder) for folder in folders if folder.exists()]
-    if not paths:
-        return literal_frame(spark, [], schema)
-    if table["path"].endswith(".csv"):
-        return read_written_csv(spark, paths, schema)
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    @property
+    def notes(self) -> dict:
+        """What the jobs have noted about their progress."""
+        return self._state["notes"]
+
+    @property
+    def n_commits(self) -> int:
+        return self._state["n_commits"]
+
+    def path_of(self, table: str) -> str | None:
+        paths = [table] if table.endswith(".csv") else [f"{table}.parquet", f"{RESTRICTED}/{table}.parquet"]
+        return next((path for path in paths if (self.root / path).exists()), None)
+
+    def tables(self) -> list[str]:
+        """The names of all published Parquet tables."""
+        names = [*self.root.names(), *(self.root / RESTRICTED).names()]
+        return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+
+    def scan(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            if (path := self.path_of(table)) is None:
+                raise FileNotFoundError(f"{self.root} has no table {table}")
+            self._opened[table] = _open(self.root / path, self._schemas.get(table))
+        return self._opened[table]
+
+    def read_leftovers(self, table: str) -> DataFrame:
+        """The rows of a table that earlier runs wrote and that were superseded or never published."""
+        commits = (self.root / f"{area}/{name}" for area in (SUPERSEDED, STAGED) for name in (self.root / area).names())
+        copies, rows = (folder / self.path_of(table) for folder in commits), self.read(table)
+        paths = [str(copy) for copy in copies if copy.exists()]
+        return self.spark.read.schema(rows.schema).parquet(*paths, recursiveFileLookup=True) if paths else rows.limit(0)
 
 
-class Commit:
-    """The outputs of one run or batch, and the folder's ``notes`` as they will be afterwards.
+class Commit(TableSource):
+    """The outputs of one run or batch. Its tables and ``notes`` are the folder's as they will be afterwards.
 
-    A write returns its rows as read back from where they are staged, so they are of use only until the
-    commit ends. From then on, read them from the store.
+    What is read from it, or stored in its scratch folder ``work``, is of use only until the commit ends.
     """
 
-    def __init__(self, store: Store, label: str):
-        self.store, self.label, self.number, self.id = store, label, store.n_commits, uuid4().hex
-        self.staging = store.root / f"{STAGED}/{self.id}"
-        self.tables, self.notes = dict(store.catalogue), deepcopy(store.notes)
-        self.written: set[str] = set()
+    def __init__(self, store: Store, label: str, work: Location):
+        self.store, self.label, self.work, self.number, self.id = store, label, work, store.n_commits, uuid4().hex
+        self.staging, self.notes = store.root / f"{STAGED}/{self.id}", deepcopy(store.notes)
+        self.written: dict[str, str] = {}
+        self.schemas: dict[str, StructType] = {}
         self.retired: set[str] = set()
 
-    def has(self, table: str) -> bool:
-        """Whether the table is stored or has been written."""
-        return table in self.tables
+    def _kept_path(self, table: str) -> str | None:
+        return None if (path := self.store.path_of(table)) in self.retired else path
 
-    def _stored_days(self, path: str) -> set[date]:
-        kept = set() if path in self.retired else _days_in(self.store.root / path)
-        return {day for day in kept if _day_folder(path, day) not in self.retired}
+    def path_of(self, table: str) -> str | None:
+        return self.written.get(table) or self._kept_path(table)
 
-    def days(self, table: str) -> set[date]:
-        """The days that a table which is laid out by day will have; none if there is no such table."""
-        if not self.has(table):
-            return set()
-        path = self.tables[table]["path"]
-        return self._stored_days(path) | _days_in(self.staging / path)
-
-    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """A table as it will be after this commit, or only some of its ``days``."""
-        root, path = self.store.root, self.tables[table]["path"]
-        if self.tables[table]["by_day"] and not (path in self.retired and days is None):
-            wanted = self.days(table) if days is None else set(days)
-            folders = [root / _day_folder(path, day) for day in sorted(wanted & self._stored_days(path))]
-            folders += [self.staging / _day_folder(path, day) for day in sorted(wanted & _days_in(self.staging / path))]
-        else:
-            folders = [self.staging / path, *([] if path in self.retired else [root / path])]
-        return _scan(root.spark, self.tables[table], folders)
+    def scan(self, table: str) -> DataFrame:
+        if table not in self.written:
+            return self.store.scan(table)
+        staged = _open(self.staging / self.written[table], self.schemas[table])
+        if not (path := self._kept_path(table)):
+            return staged
+        kept = self.store.scan(table)
+        replaced = [old.removeprefix(f"{path}/") for old in list(self.retired) if old.startswith(f"{path}/")]
+        return union_all([kept.where(~in_folders(kept, replaced)) if replaced else kept, staged])
 
     def drop(self, *tables: str) -> None:
         """Let these tables start anew, if there are any."""
-        self.retired.update(self.tables.pop(table)["path"] for table in tables if self.has(table))
+        self.retired.update([path for table in tables if (path := self.store.path_of(table))])
 
-    def _claim(self, table: str, path: str, schema: StructType, mode: str, by_day: bool = False) -> Location:
+    def _claim(self, table: str, path: str, rows: DataFrame, mode: str) -> Location:
         if mode == REPLACE or not self.has(table):
             self.drop(table)
             self.retired.add(path)
-        elif self.tables[table]["by_day"] != by_day:
+        elif self._kept_path(table) and folder_columns(self.store.scan(table)) != folder_columns(rows):
             raise ValueError(f"cannot append to {table}, which another job has written in a different layout")
-        self.tables[table] = {"path": path, "schema": schema.jsonValue(), "by_day": by_day}
-        self.written.add(path)
+        self.written[table], self.schemas[table] = path, rows.schema
         return self.staging / path
 
+    def _describe(self, table: str) -> None:
+        """Give a new table Parquet's summary file, so that it has a schema even without rows."""
+        summary = self.staging / f"{self.written[table]}/_common_metadata"
+        if self.written[table] in self.retired and not summary.exists():
+            content = pa.BufferOutputStream()
+            pq.write_metadata(to_arrow_schema(self.schemas[table].toNullable()), content)
+            summary.write_bytes(content.getvalue().to_pybytes())
+
     def write(
         self,
         table: str,
         rows: DataFrame,
         mode: str = REPLACE,
         *,
-        replacing: Iterable[date] = (),
+        replacing: Iterable[date | str] = (),
         restricted: bool = False,
     ) -> DataFrame:
-        """Replace a table or append to it.
+        """Replace a table or append to it, and return the rows as read back from where they are staged.
 
-        Rows that have the column ``DAY`` get a folder per day, and an append can be ``replacing`` some of the
-        stored days. A table that was once ``restricted`` stays under ``restricted/``, which only the owner
+        Rows are laid out by the folder columns that they have, and an append can be ``replacing`` some stored
+        days or folders. A table that was once ``restricted`` stays under ``restricted/``, which only the owner
         may enter; on an object store, attach an access policy to that prefix and to the hidden ones.
         """
-        restricted = restricted or self.has(table) and self.tables[table]["path"].startswith(f"{RESTRICTED}/")
-        path, by_day = f"{RESTRICTED}/{table}.parquet" if restricted else f"{table}.parquet", DAY in rows.columns
-        target = self._claim(table, path, rows.drop(DAY, CELL).schema, mode, by_day)
-        rows.drop(CELL).write.parquet(str(target), mode="append", partitionBy=DAY if by_day else None)
-        self.retired.update([_day_folder(path, day) for day in replacing])
-        return _scan(rows.sparkSession, self.tables[table], [target])
+        restricted, rows = restricted or (self.path_of(table) or "").startswith(f"{RESTRICTED}/"), rows.drop(CELL)
+        path = f"{RESTRICTED}/{table}.parquet" if restricted else f"{table}.parquet"
+        target = self._claim(table, path, rows, mode)
+        rows.write.parquet(str(target), mode="append", partitionBy=folder_columns(rows) or None)
+        self._describe(table)
+        self.retired.update([f"{path}/{old if isinstance(old, str) else f'{DAY}={old}'}" for old in replacing])
+        return _open(target, rows.schema).drop(*FOLDER_COLUMNS)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -147,19 +226,19 @@ class Commit:
         sifted = self.staging / f"sifted-{accepted}"
         destination = F.when(F.col("reasons") == "", accepted).otherwise(refused)
         rows.withColumn("table", destination).write.parquet(str(sifted), partitionBy="table")
-        schemas = (rows.drop("reasons").schema, rows.schema)
-        for table, mode, schema in zip((accepted, refused), modes, schemas, strict=True):
-            (sifted / f"table={table}").make_folder().move_to(self._claim(table, f"{table}.parquet", schema, mode))
+        for table, mode, part in zip((accepted, refused), modes, (rows.drop("reasons"), rows), strict=True):
+            (sifted / f"table={table}").make_folder().move_to(self._claim(table, f"{table}.parquet", part, mode))
+            self._describe(table)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``NAME.csv``, a folder of files in the hand-off format."""
-        return write_csv(rows, str(self._claim(f"{name}.csv", f"{name}.csv", rows.schema, REPLACE)))
+        return write_csv(rows, str(self._claim(f"{name}.csv", f"{name}.csv", rows, REPLACE)))
 
     def write_text(self, file_name: str, text: str) -> None:
         """Replace a report or another small document."""
         (self.staging / file_name).write_text(text)
         self.retired.add(file_name)
-        self.written.add(file_name)
+        self.written[file_name] = file_name
 
     def arrivals(self, path: str) -> Iterator[str]:
         """The staged files and folders under a path that have to be renamed into place."""
@@ -170,114 +249,74 @@ class Commit:
                 yield from self.arrivals(f"{path}/{name}")
 
 
-class Store:
-    """An output folder. Without a path it is a temporary one on the cluster's shared storage."""
+class Store(Outputs):
+    """An output folder for its one writer. Without a path it is a temporary one on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark, self.is_temporary = spark, path is None
-        self.root = scratch_location(spark) if self.is_temporary else Location(spark, path)
-        self.n_commits = self._count_markers()
-        self._state = {"id": "", "tables": {}, "notes": {}}
-        if self.n_commits:
-            self._adopt(json.loads(self._marker(self.n_commits - 1).read_text()))
-
-    def _marker(self, number: int) -> Location:
-        return self.root / f"_commits/{number:08d}.json"
-
-    def _count_markers(self) -> int:
-        """They are numbered without gaps, so a few probes do what a listing of all of them would."""
-        count, step = 0, 1
-        while step:
-            if self._marker(count + step - 1).exists():
-                count, step = count + step, step * 2
-            else:
-                step //= 2
-        return count
-
-    def _adopt(self, state: dict) -> None:
-        """Take on a published state, and finish its renames. Each can be seen to be done or not."""
-        self._state, staging = state, self.root / f"{STAGED}/{state['id']}"
-        if not staging.exists():
-            return
-        if state["leaving"] and not (cleared := self.root / f"_commits/{state['id']}.cleared").exists():
-            kept = (self.root / SUPERSEDED).make_private_folder() / state["id"]
-            for path in state["leaving"]:
+        self.is_temporary = path is None
+        super().__init__(spark, scratch_location(spark) if self.is_temporary else path)
+
+    def _on_pending_publication(self) -> None:
+        self._finish(json.loads((self.root / MARKER).read_text()))
+
+    def _finish(self, marker: dict) -> None:
+        """Carry out a marker's renames and take it away. Each step can be seen to be done or not."""
+        commit_id = marker["state"]["id"]
+        staging, kept = (self.root / f"{area}/{commit_id}" for area in (STAGED, SUPERSEDED))
+        if marker["leaving"] and not (cleared := staging / "_cleared").exists():
+            (self.root / SUPERSEDED).make_private_folder()
+            for path in marker["leaving"]:
                 if (self.root / path).exists():
                     (self.root / path).move_to(kept / path)
             cleared.write_text("")
-        for path in state["arriving"]:
-            if path.startswith(f"{RESTRICTED}/"):
-                (self.root / RESTRICTED).make_private_folder()
+        if any(path.startswith(f"{RESTRICTED}/") for path in marker["arriving"]):
+            (self.root / RESTRICTED).make_private_folder()
+        for path in marker["arriving"]:
             if (staging / path).exists():
                 (staging / path).move_to(self.root / path)
-        if own := _made_here.get(state["id"]):
-            for path in [""] if own.replaced == state["leaving"] else own.replaced:
-                (self.root / f"{SUPERSEDED}/{state['id']}/{path}").remove()
+        (self.root / _NOTES).write_text(json.dumps(marker["state"]), overwrite=True)
+        if own := _made_here.get(commit_id):
+            for path in [""] if own.replaced == marker["leaving"] else own.replaced:
+                (kept / path).remove()
+        (self.root / MARKER).move_to(staging / "_published.json")
+        if own:
             staging.remove()
 
-    @property
-    def catalogue(self) -> dict[str, dict]:
-        """The path, schema and layout of each published table."""
-        return self._state["tables"]
-
-    @property
-    def notes(self) -> dict:
-        """What the jobs have noted about their progress."""
-        return self._state["notes"]
-
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Collect writes and publish them together, unless the block raises."""
-        commit = Commit(self, label)
         (self.root / STAGED).make_private_folder()
-        try:
-            yield commit
-        except Exception:
-            commit.staging.remove()
-            raise
+        with scratch_folder(self.spark) as work:
+            commit = Commit(self, label, work)
+            try:
+                yield commit
+                if self._read_state()["id"] != self._state["id"]:
+                    raise FileExistsError(f"another writer has published to {self.root} in the meantime")
+            except Exception:
+                commit.staging.remove()
+                raise
+        self._publish(commit)
+
+    def _publish(self, commit: Commit) -> None:
         marker = {
-            "id": commit.id,
-            "label": label,
+            "state": {"id": commit.id, "n_commits": commit.number + 1, "notes": commit.notes},
             "leaving": sorted(path for path in commit.retired if (self.root / path).exists()),
-            "arriving": [found for path in sorted(commit.written) for found in commit.arrivals(path)],
-            "notes": commit.notes,
-            "tables": commit.tables,
+            "arriving": [found for path in sorted(commit.written.values()) for found in commit.arrivals(path)],
         }
-        draft = commit.staging / "_marker.json"
+        draft = commit.staging / MARKER
         draft.write_text(json.dumps(marker))
         owned = _made_here.get(self._state["id"], _OwnWork(set(), [])).paths
-        replaced = [path for path in marker["leaving"] if path in owned or path.rpartition("/")[0] in owned]
+        table_of = {path: "".join(path.partition(".parquet")[:2]) for path in marker["leaving"]}
+        replaced = [path for path in marker["leaving"] if path in owned or table_of[path] in owned]
         _made_here[commit.id] = _OwnWork(owned | commit.retired, replaced)
-        draft.move_to(self._marker(commit.number))
+        draft.move_to(self.root / MARKER)
         _made_here.pop(self._state["id"], None)
-        self.n_commits += 1
-        self._adopt(marker)
+        self._state, self._schemas = marker["state"], self._schemas | commit.schemas
+        self._opened = {table: rows for table, rows in self._opened.items() if table not in commit.written}
+        self._finish(marker)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return it as read back."""
         with self.commit(table) as commit:
             commit.write(table, rows)
         return self.read(table)
-
-    def tables(self) -> list[str]:
-        """The names of all published tables."""
-        return sorted(self.catalogue)
-
-    def has(self, table: str) -> bool:
-        """Whether the table has been published."""
-        return table in self.catalogue
-
-    def days(self, table: str) -> set[date]:
-        """The days of a table that is laid out by day; none if there is no such table."""
-        return _days_in(self.root / self.catalogue[table]["path"]) if self.has(table) else set()
-
-    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of a table or of some of its ``days``. The result is good until those files are replaced."""
-        path = self.catalogue[table]["path"]
-        folders = [path] if days is None else [_day_folder(path, day) for day in sorted(days)]
-        return _scan(self.spark, self.catalogue[table], (self.root / folder for folder in folders))
-
-    def read_leftovers(self, table: str) -> DataFrame:
-        """The rows of a table that earlier runs wrote and that were superseded or never published."""
-        commits = (self.root / f"{area}/{name}" for area in (SUPERSEDED, STAGED) for name in (self.root / area).names())
-        return _scan(self.spark, self.catalogue[table], (folder / self.catalogue[table]["path"] for folder in commits))

@@ -34,11 +34,11 @@ class Arrivals:
         The log may be cumulative or hold just a batch. Only the periods in which it has other rows than
         were loaded are compared row by row.
         """
-        if not (loaded_periods := store.days(self.table)):
+        if not store.has(self.table):
             return log
         marked = log.withColumn("fingerprint", fingerprint(log.columns))
         offered = self._digests(marked)
-        loaded = self._digests(store.read(self.table, loaded_periods & offered.keys()))
+        loaded = self._digests(store.read(self.table, offered))
         changed = [period for period in loaded if loaded[period] != offered[period]]
         fresh = log.where(self._period.isin(sorted(offered.keys() - loaded.keys())))
         if not changed:

@@ -1,19 +1,40 @@
-"""Jobs that read personal data or join behaviour to demographics leave a trace of having done so."""
+"""Jobs that read personal data, join behaviour to demographics or decide on a model leave a trace of it."""
 
 import json
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.schemas import TABLES
 from fairfunnel.sources.store import APPEND, Commit
 
 AUDIT_LOG = "audit_log"
+APPROVE_MODEL, BLOCK_MODEL = "APPROVE_MODEL", "BLOCK_MODEL"
+
+
+def _append(commit: Commit, entries: list[tuple[str, str, str, Mapping]]) -> None:
+    """Number entries of an action, an object type, an object and details, in the name of the Spark user."""
+    context, first = commit.store.spark.sparkContext, commit.notes.get("n_audit_entries", 0)
+    origin, now = {"application": context.applicationId}, datetime.now(UTC)
+    rows = [
+        (number, context.sparkUser(), *what, json.dumps({**details, **origin}, default=str), now)
+        for number, (*what, details) in enumerate(entries, start=first)
+    ]
+    commit.notes["n_audit_entries"] = first + len(rows)
+    commit.write(AUDIT_LOG, literal_frame(commit.store.spark, rows, TABLES[AUDIT_LOG]).coalesce(1), APPEND)
 
 
 def record_access(commit: Commit, action: str, object_type: str, reason: str) -> None:
-    """Append an entry, in the name of the Spark user, to the output's own audit log."""
-    spark = commit.store.spark
-    payload = json.dumps({"reason": reason, "application": spark.sparkContext.applicationId})
-    actor = spark.sparkContext.sparkUser()
-    entry = (commit.number, actor, action, object_type, commit.label, payload, datetime.now(UTC))
-    commit.write(AUDIT_LOG, literal_frame(spark, [entry], TABLES[AUDIT_LOG]), APPEND)
+    """Append an entry to the output's own audit log."""
+    _append(commit, [(action, object_type, commit.label, {"reason": reason})])
+
+
+def record_decisions(commit: Commit, decisions: DataFrame) -> None:
+    """Append an entry for each model version of a table that says whether it is ``blocked``, with all its columns."""
+    entries = [
+        (BLOCK_MODEL if row.blocked else APPROVE_MODEL, "model_version", str(row.model_version_id), row.asDict(True))
+        for row in sorted(decisions.collect(), key=lambda row: row.model_version_id)
+    ]
+    _append(commit, entries)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,20 @@ from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import materialize, scratch_folder
 from fairfunnel.sources.store import Commit, Store
 from fairfunnel.warehouse import migration
-from fairfunnel.warehouse.fact_table import FACTS, LoadCounts
+from fairfunnel.warehouse.erasures import without_erased
+from fairfunnel.warehouse.fact_table import FACTS, VACATED_DAYS, LoadCounts, unrepresented
 from fairfunnel.warehouse.migration import CHANGE_ARRIVALS, EVENT_ARRIVALS, PRICES
 from fairfunnel.warehouse.session_table import SESSIONS
 
 GROWING_TABLES = (FACTS, SESSIONS, "dim_brand", "dim_category", "product", PRICES, "user")
 
 
+class _Batch(NamedTuple):
+    events: DataFrame
+    changes: DataFrame
+    redelivered: DataFrame | None
+
+
 def load_weekly(store: Store, log: DataFrame, as_of: datetime) -> DataFrame:
     """Load a log's new events week by week of arrival, and return the :class:`LoadCounts` of each ``batch_week``.
 
@@ -51,17 +59,21 @@ def load_warehouse(store: Store, inputs: Inputs, cutoffs: Sequence[datetime], as
     finished = [load["until"] for load in store.notes.get("warehouse_loads", [])]
     waiting = [cutoff for cutoff in sorted(cutoffs) if cutoff.isoformat() not in finished]
     batch = sum((holds(F.col("received_at") >= instant(cutoff)).cast("int") for cutoff in waiting), F.lit(0))
-    logs = inputs.events, inputs.account_changes
-    if migration.is_migrated(store):
-        logs = EVENT_ARRIVALS.unseen(store, logs[0]), CHANGE_ARRIVALS.unseen(store, logs[1])
+    log, changes = without_erased(store, inputs.events), without_erased(store, inputs.account_changes)
     with scratch_folder(store.spark) as work:
-        logs = [materialize(log.withColumn("batch", batch), split_by=["batch"], into=work) for log in logs]
+        events, redelivered = log, None
+        if migration.is_migrated(store):
+            events, changes = EVENT_ARRIVALS.unseen(store, log), CHANGE_ARRIVALS.unseen(store, changes)
+        events = materialize(events.withColumn("batch", batch), split_by=["batch"], into=work)
+        if store.notes.get(VACATED_DAYS):
+            redelivered = materialize(unrepresented(store, log, as_of).subtract(events.drop("batch")), into=work)
         for number, until in enumerate([*(cutoff.isoformat() for cutoff in waiting), None]):
-            events, changes = (log.where(F.col("batch") == number).drop("batch") for log in logs)
-            if until in finished and events.isEmpty() and changes.isEmpty():
-                continue
-            with store.commit("warehouse-load") as commit:
-                _load(commit, inputs, events, changes, until, as_of)
+            own_events = events.where(F.col("batch") == number).drop("batch")
+            part = _Batch(own_events, changes.where(batch == number), redelivered)
+            if until not in finished or not all(rows is None or rows.isEmpty() for rows in part):
+                with store.commit("warehouse-load") as commit:
+                    _load(commit, inputs, part, until, as_of)
+            redelivered = None
     rows = [
         (number, table, *figures)
         for number, load in enumerate(store.notes["warehouse_loads"])
@@ -74,15 +86,14 @@ def _sizes(commit: Commit) -> dict[str, int]:
     return dict(count_tables({table: commit.read(table) for table in GROWING_TABLES}).collect())
 
 
-def _load(
-    commit: Commit, inputs: Inputs, events: DataFrame, changes: DataFrame, until: str | None, as_of: datetime
-) -> None:
+def _load(commit: Commit, inputs: Inputs, batch: _Batch, until: str | None, as_of: datetime) -> None:
     """Apply one batch and note each table's rows, gains and losses. Only price intervals can be lost."""
     before, removed = dict.fromkeys(GROWING_TABLES, 0), dict.fromkeys(GROWING_TABLES, 0)
     if migration.is_migrated(commit):
         before = _sizes(commit)
-        removed[PRICES] = migration.apply_batch(commit, events, changes, as_of).where("action = 'delete'").count()
+        price_changes = migration.apply_batch(commit, batch.events, batch.changes, as_of, batch.redelivered)
+        removed[PRICES] = price_changes.where("action = 'delete'").count()
     else:
-        migration.migrate(commit, inputs, events, changes, as_of)
+        migration.migrate(commit, inputs, batch.events, batch.changes, as_of)
     figures = {table: [n, n - before[table] + removed[table], removed[table]] for table, n in _sizes(commit).items()}
     commit.notes.setdefault("warehouse_loads", []).append({"until": until, "tables": figures})

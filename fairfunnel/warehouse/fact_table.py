@@ -13,11 +13,14 @@ from fairfunnel.operators.cleansing import screen_events
 from fairfunnel.operators.facts import FACT_KEY, id_cell, in_fact_terms, is_valid_event, keyed_facts, thin_floods
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import DAY, in_day_folders, rows_per_day
-from fairfunnel.plans.skew import restrict
-from fairfunnel.sources.store import APPEND, Commit
+from fairfunnel.plans.skew import lookup, restrict
+from fairfunnel.sources.store import APPEND, Commit, TableSource
 
 FACTS, INVALID_EVENTS = "fact_event", "invalid_events"
 
+# The note that lists the days from which an erasure has removed facts.
+VACATED_DAYS = "vacated_days"
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -49,7 +52,7 @@ def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> set[date]:
 
     deliveries = thin_floods(in_fact_terms(events.where(is_valid)), events, n_valid)
     # A redelivery has the event time of its original, however late it comes, so no other day is read.
-    shared = commit.days(FACTS) & days.keys()
+    shared = commit.days(FACTS, days)
     facts = keyed_facts(deliveries, days, _stored_neighbours(commit, deliveries, days, shared) if shared else None)
     out_of_order = any(tally.day in shared and tally.first <= before["last_arrival"] for tally in tallies)
     n_inserted, n_rejected = concurrently(
@@ -67,6 +70,17 @@ def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> set[date]:
     return set(days)
 
 
+def unrepresented(tables: TableSource, events: DataFrame, as_of: datetime) -> DataFrame:
+    """The valid events that have no fact on a day from which facts were erased.
+
+    A copy that once lost to an erased user's is among them, and becomes a fact if it is delivered again.
+    """
+    days = [date.fromisoformat(day) for day in tables.notes.get(VACATED_DAYS, [])]
+    candidates = events.where(falls_on("event_time", days) & is_valid_event(as_of))
+    keyed = candidates.withColumns({"session_uuid": F.lower("user_session"), "event_type_code": F.col("event_type")})
+    return lookup(keyed, tables.read(FACTS, days).select(*FACT_KEY), FACT_KEY, "left_anti").select(*events.columns)
+
+
 def _stored_neighbours(
     commit: Commit, deliveries: DataFrame, days: Mapping[date, int], shared: Iterable[date]
 ) -> DataFrame:

@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.operators.history import Tracked
-from fairfunnel.plans.layout import in_day_folders, period_start
+from fairfunnel.plans.layout import BUCKET, DAY, folders_of, in_day_folders, in_folders, on_days, period_start
 from fairfunnel.plans.ranking import latest_per_key
 from fairfunnel.plans.skew import Step, lookup
 from fairfunnel.sources.scratch import materialize, scratch_folder
 from fairfunnel.sources.store import APPEND, Commit, Store
+from fairfunnel.sources.upserts import key_bucket
 
 
 @dataclass(frozen=True)
 class HistoryTable:
     """The validity intervals of one tracked attribute, in a folder per ``period`` in which they end.
 
+    Those that are still open, one per key, are dealt into folders by key.
+
     Intervals forget the observations inside them, yet a late one that splits an interval must know
     whether the old value was seen again afterwards. The observations are therefore stored too, in a folder
     per period. A merge reads neither of them from before its earliest observation. ``describe`` adds the
@@ -43,13 +46,22 @@ class HistoryTable:
             commit.write(self.observations, in_day_folders(batch, period_start(time, self.period)), APPEND)
         stale, valid = changes.where("action != 'insert'"), changes.where("action != 'delete'")
         rows = self.describe(valid.select(key, self.tracked.value, "valid_from", "valid_to"))
-        if rewritten := self._periods(stale, "old_valid_to"):
-            rows = rows.unionByName(commit.read(self.name, rewritten).join(stale, [key, "valid_from"], "left_anti"))
-        commit.write(
-            self.name, in_day_folders(rows, period_start("valid_to", self.period)), APPEND, replacing=rewritten
-        )
+        formerly = self._filed(commit, stale.withColumn("valid_to", F.col("old_valid_to")))
+        if rewritten := folders_of(formerly):
+            neighbours = commit.read(self.name, in_folders(formerly, rewritten))
+            rows = rows.unionByName(neighbours.join(stale, [key, "valid_from"], "left_anti"))
+        commit.write(self.name, self._filed(commit, rows).hint("rebalance", DAY, BUCKET), APPEND, replacing=rewritten)
         return changes.drop("old_valid_to")
 
+    def around(self, commit: Commit, changes: DataFrame) -> DataFrame:
+        """The stored intervals of the keys that a merge changed, from the folders that it wrote to."""
+        filed = self._filed(commit, changes)
+        return commit.read(self.name, in_folders(filed, folders_of(filed))).join(changes, self.tracked.key, "left_semi")
+
+    def _filed(self, commit: Commit, intervals: DataFrame) -> DataFrame:
+        bucket = F.when(F.isnull("valid_to"), key_bucket(commit, self.tracked.key)).otherwise(0)
+        return intervals.withColumns({DAY: period_start("valid_to", self.period), BUCKET: bucket})
+
     def catch_up(self, store: Store, log: DataFrame, observe: Step, first_batch: Column) -> DataFrame:
         """Merge whatever a log has that the history lacks, whenever it arrived, and return what changed.
 
@@ -80,13 +92,16 @@ class HistoryTable:
         if not commit.has(self.name):
             first = self.tracked.intervals(batch)
             return self.tracked.changes(first.limit(0), first)
-        since, touched = batch.groupBy(key).agg(F.min(time).alias("_since")), self._periods(batch, time)
+        since = batch.groupBy(key).agg(F.min(time).alias("_since"))
+        extent = F.min(period_start(time, self.period)), F.collect_set(key_bucket(commit, key))
+        first, buckets = batch.agg(*extent).first()
+        is_recent = F.col(DAY) >= F.lit(str(first or date.max)).cast("date")
 
-        def from_then_on(table: str, column: str) -> DataFrame:
-            recent = commit.read(table, [day for day in commit.days(table) if touched and day >= min(touched)])
-            return lookup(recent, since, [key], "inner").where(F.isnull(column) | (F.col(column) >= F.col("_since")))
+        def from_then_on(table: str, column: str, folders: Column = is_recent) -> DataFrame:
+            recent = lookup(commit.read(table, folders), since, [key], "inner")
+            return recent.where(F.isnull(column) | (F.col(column) >= F.col("_since")))
 
-        before = from_then_on(self.name, "valid_to")
+        before = from_then_on(self.name, "valid_to", is_recent & (~on_days([date.max]) | F.col(BUCKET).isin(buckets)))
         in_force = before.where("valid_from < _since").select(key, self.tracked.value, F.col("valid_from").alias(time))
         everything = batch.unionByName(from_then_on(self.observations, time).drop("_since"))
         seeded = everything.unionByName(in_force, allowMissingColumns=True).fillna(0, [self.tracked.precedence])

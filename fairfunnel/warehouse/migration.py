@@ -1,185 +1,126 @@
 """Build the normalised model from the raw inputs, and keep it complete as further batches arrive.
 
-A migration is the first batch applied to empty tables. Facts, sessions and prices, which are as large
-as the event log, change only where a batch touches them. The product and user tables are derived anew
-from two summaries that grow with each batch: attribute counts per product, and the account changes.
-
-The three subject areas do not depend on each other and are built side by side. Within an area each
-table is built from the written copy of its parents, so nothing is computed twice.
+A migration is the first batch applied to empty tables, and is validated whole. A later batch derives, rewrites and
+validates only the facts, sessions, prices, products and users that it touches. These subject areas do not depend on
+each other and are built side by side. Rows of erased users are refused before anything else is done with them.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant
-from fairfunnel.functions.validation import refusal_reasons
 from fairfunnel.operators import dimensions, history
-from fairfunnel.operators.constraints import require_zero
+from fairfunnel.operators.constraints import Tables, require_zero
 from fairfunnel.operators.enrichment import distinct_users, overlay_homes
-from fairfunnel.operators.facts import valid_deliveries
+from fairfunnel.operators.facts import FACT_KEY, valid_deliveries
 from fairfunnel.plans.frames import concurrently
-from fairfunnel.plans.ranking import with_surrogate_key
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.skew import restrict
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
-from fairfunnel.sources.store import APPEND, Commit, Store
-from fairfunnel.warehouse import model
+from fairfunnel.sources.store import Commit, TableSource
+from fairfunnel.sources.upserts import Keys
+from fairfunnel.warehouse import masters, model
 from fairfunnel.warehouse.arrivals import Arrivals
+from fairfunnel.warehouse.erasures import without_erased
 from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS, load_facts
 from fairfunnel.warehouse.history_table import HistoryTable
-from fairfunnel.warehouse.session_table import SESSIONS, restate_sessions
+from fairfunnel.warehouse.key_vault import in_clear
+from fairfunnel.warehouse.session_table import SESSION_WEEKS, SESSIONS, restate_sessions
 
-PRICES, ACCOUNT_LOG, SIGHTINGS = "product_price_history", "account_log", "product_sightings"
+PRICES = "product_price_history"
 EVENT_ARRIVALS, CHANGE_ARRIVALS = Arrivals("event_arrivals", "week"), Arrivals("change_arrivals", "year")
 
 # The tables that a load builds on, and that a migration therefore starts anew.
 _CUMULATIVE = (
-    *(FACTS, INVALID_EVENTS, SESSIONS, EVENT_ARRIVALS.table),
-    *("dim_brand", "dim_category", "product", SIGHTINGS, PRICES, f"{PRICES}_observations"),
-    *("user", "user_address", ACCOUNT_LOG, CHANGE_ARRIVALS.table),
+    *(FACTS, INVALID_EVENTS, SESSIONS, SESSION_WEEKS, EVENT_ARRIVALS.table),
+    *(*masters.PRODUCTS, PRICES, f"{PRICES}_observations"),
+    *(*masters.PEOPLE, CHANGE_ARRIVALS.table),
 )
+_VOCABULARIES = ("dim_zip", "dim_brand", "dim_category", "dim_event_type")
 
 
-def is_migrated(tables: Store | Commit) -> bool:
+def is_migrated(tables: TableSource) -> bool:
     """Whether a folder holds the whole model, and not just some tables that were loaded on their own."""
-    return tables.has(SIGHTINGS)
-
-
-def _keeping_ids(commit: Commit, table: str, rows: DataFrame, name: str, natural_key: Sequence[str]) -> DataFrame:
-    """Prepend a surrogate key. Rows that the table has already keep theirs."""
-    if not commit.has(table):
-        return with_surrogate_key(rows, name, natural_key)
-    keyed = with_surrogate_key(rows, name, natural_key, commit.number)
-    return _keeping(name, keyed, commit.read(table), natural_key)
-
-
-def _keeping(column: str, rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    earlier = rows.join(stored.select(*key, F.col(column).alias("_stored")), list(key), "left")
-    return earlier.withColumn(column, F.coalesce("_stored", column)).select(*rows.columns)
-
-
-def _write_master(commit: Commit, table: str, rows: DataFrame, key: str, as_of: datetime) -> None:
-    dated = rows.withColumn("created_at", instant(as_of))
-    commit.write(table, _keeping("created_at", dated, commit.read(table), [key]) if commit.has(table) else dated)
+    return tables.has(masters.SIGHTINGS)
 
 
 def write_zip_codes(commit: Commit, areas: DataFrame) -> DataFrame:
     """Write ``dim_zip`` and set aside the unusable rows."""
-    unusable = dimensions.screen_areas(areas).where(F.col("reasons") != "")
+    unusable = dimensions.screen_areas(areas).where("reasons != ''")
     return commit.write_all(dim_zip=dimensions.zip_codes(areas), set_aside_zips=unusable)["dim_zip"]
 
 
-def write_personal_data(commit: Commit, account_changes: DataFrame) -> DataFrame:
-    """Write ``user_pii`` for its owner's eyes only, and report the emails that break a constraint."""
-    user_pii = commit.write("user_pii", dimensions.personal_data(account_changes), restricted=True)
-    commit.write("email_issues", dimensions.email_issues(user_pii))
-    return user_pii
-
-
-def product_master(commit: Commit, sightings: DataFrame) -> DataFrame:
-    """Write ``dim_brand`` and ``dim_category`` from stored sightings, and return the products keyed by them."""
-    dim_brand, dim_category = concurrently(
-        sightings.sparkSession,
-        lambda: commit.write("dim_brand", dimensions.brands(sightings, partial(_keeping_ids, commit, "dim_brand"))),
-        lambda: commit.write(
-            "dim_category",
-            dimensions.categories(sightings, partial(_keeping_ids, commit, "dim_category")).drop("parent_path"),
-        ),
-    )
-    return dimensions.products(sightings, dim_brand, dim_category)
-
-
-def _with_known_zip(rows: DataFrame, dim_zip: DataFrame) -> DataFrame:
-    checked = lookup(rows, dim_zip.select("zip5", F.lit(True).alias("_known")), ["zip5"])
-    return checked.select(*rows.columns, refusal_reasons({"unknown_zip": F.col("_known")}).alias("reasons"))
-
-
 def _write_references(commit: Commit, inputs: Inputs, as_of: datetime) -> None:
     """Write what comes from the side inputs. Later batches are judged against these copies."""
-    catalogue = inputs.or_empty("product_catalogue")
+    catalogue, locations = inputs.or_empty("product_catalogue"), without_erased(commit, inputs.locations)
     census = dimensions.census_profile(dimensions.census_counts(current_census(inputs.responses)))
+    products, skus = Keys(commit, "product_id"), dimensions.screen_skus(catalogue)
     # The overlay has no dates, so it places its users from the day of the migration on.
-    homes = distinct_users(inputs.locations).join(overlay_homes(inputs.locations), "user_id", "left")
+    homes = distinct_users(locations).join(overlay_homes(locations), "user_id", "left")
     concurrently(
         inputs.spark,
         lambda: commit.sift(
-            _with_known_zip(census, write_zip_codes(commit, inputs.areas)), "ref_census_acs", "set_aside_census"
+            masters.with_known_zip(census, write_zip_codes(commit, inputs.areas)), "ref_census_acs", "set_aside_census"
         ),
-        lambda: commit.sift(dimensions.screen_skus(catalogue), "catalogue_skus", "set_aside_skus"),
-        lambda: commit.write("catalogue_prices", catalogue.select("product_id", "base_price")),
-        lambda: commit.write("overlay_homes", homes.withColumn("valid_from", instant(as_of))),
+        lambda: products.replace("catalogue_skus", skus.where("reasons = ''").drop("reasons")),
+        lambda: commit.write("set_aside_skus", skus.where("reasons != ''")),
+        lambda: products.replace("catalogue_prices", catalogue.select("product_id", "base_price")),
+        lambda: Keys(commit, "user_id").replace("overlay_homes", homes.withColumn("valid_from", instant(as_of))),
         lambda: commit.write("dim_event_type", dimensions.event_types(inputs.spark).coalesce(1)),
         lambda: commit.write("data_lineage", model.lineage(inputs.spark, as_of)),
     )
 
 
-def _write_addresses(commit: Commit, changes: DataFrame) -> None:
-    """The overlay only places the users whose account does not."""
-    stated = dimensions.stated_addresses(changes)
-    unstated = commit.read("overlay_homes").dropna().join(distinct_users(stated), "user_id", "left_anti")
-    stays = history.address_history(stated, unstated, partial(_keeping_ids, commit, "user_address"))
-    commit.sift(_with_known_zip(stays, commit.read("dim_zip")), "user_address", "set_aside_addresses")
-
-
-def _update_people(commit: Commit, events: DataFrame, new_changes: DataFrame | None, as_of: datetime) -> None:
-    if new_changes is not None:
-        commit.write(ACCOUNT_LOG, new_changes, APPEND, restricted=True)
-        concurrently(
-            events.sparkSession,
-            lambda: CHANGE_ARRIVALS.record(commit, new_changes),
-            lambda: write_personal_data(commit, commit.read(ACCOUNT_LOG)),
-            lambda: _write_addresses(commit, commit.read(ACCOUNT_LOG)),
-        )
-    changes = commit.read(ACCOUNT_LOG)
-    user_ids = distinct_users(events, changes, commit.read("user" if commit.has("user") else "overlay_homes"))
-    current = commit.read("user_address").where("is_current").selectExpr("user_id", "address_id AS current_address_id")
-    users = dimensions.users(user_ids, commit.read("user_pii"), changes).join(current, "user_id", "left")
-    _write_master(commit, "user", users, "user_id", as_of)
+def _update_prices(commit: Commit, events: DataFrame) -> tuple[DataFrame, HistoryTable]:
+    offered = history.offered_prices(events)
+    list_prices = Keys(commit, "product_id", offered if commit.has(PRICES) else None).rows_in("catalogue_prices")
+    prices = HistoryTable(PRICES, history.PRICE, "week", partial(history.with_list_price, catalogue=list_prices))
+    return prices.merge(commit, offered), prices
 
 
-def _update_products(commit: Commit, events: DataFrame, as_of: datetime) -> None:
-    """The events say which products there are. A catalogue only adds SKUs and list prices."""
-    sightings = dimensions.product_sightings(events)
-    if commit.has(SIGHTINGS):
-        together = sightings.unionByName(commit.read(SIGHTINGS))
-        sightings = together.groupBy(*sightings.drop("n").columns).agg(F.sum("n").alias("n"))
-    products = product_master(commit, commit.write(SIGHTINGS, sightings)).drop("brand_name", "category_path")
-    with_skus = products.join(commit.read("catalogue_skus"), "product_id", "left")
-    _write_master(commit, "product", with_skus, "product_id", as_of)
-
-
-def _update_prices(commit: Commit, events: DataFrame) -> DataFrame:
-    describe = partial(history.with_list_price, catalogue=commit.read("catalogue_prices"))
-    return HistoryTable(PRICES, history.PRICE, "week", describe).merge(commit, history.offered_prices(events))
-
-
-def _update_activity(commit: Commit, events: DataFrame, as_of: datetime, sessions: bool = True) -> set[date]:
+def _update_activity(
+    commit: Commit, events: DataFrame, as_of: datetime, sessions: bool = True, redelivered: DataFrame | None = None
+) -> Tables:
+    """Returns the stored facts that the events are copies of, and their sessions."""
+    offered = events if redelivered is None else events.unionByName(redelivered)
     days, _ = concurrently(
-        events.sparkSession, lambda: load_facts(commit, events, as_of), lambda: EVENT_ARRIVALS.record(commit, events)
+        events.sparkSession, lambda: load_facts(commit, offered, as_of), lambda: EVENT_ARRIVALS.record(commit, events)
     )
-    if sessions:
-        restate_sessions(commit, valid_deliveries(events, as_of), days)
-    return days
+    deliveries = valid_deliveries(offered, as_of).select(*FACT_KEY)
+    touched = {FACTS: restrict(commit.read(FACTS, days), deliveries, commit.notes["load"]["n_received"])}
+    return touched | {SESSIONS: restate_sessions(commit, deliveries, days)} if sessions else touched
 
 
-def apply_batch(commit: Commit, events: DataFrame, changes: DataFrame | None, as_of: datetime) -> DataFrame:
-    """Bring every table of the model up to date with new events and account changes, and validate it.
+def apply_batch(
+    commit: Commit, events: DataFrame, changes: DataFrame | None, as_of: datetime, redelivered: DataFrame | None = None
+) -> DataFrame:
+    """Bring every table of the model up to date with new events and account changes, and validate what that touches.
 
-    Of the facts only the days that the batch touches are validated. Returns the changes of the price history.
+    ``redelivered`` events were loaded before and are only offered to the fact table once more. Returns the changes of
+    the price history.
     """
-    days, price_changes, *_ = concurrently(
+    is_first, events = not is_migrated(commit), without_erased(commit, events)
+    changes = None if changes is None else without_erased(commit, changes)
+    activity, (price_changes, prices), people, *_ = concurrently(
         events.sparkSession,
-        lambda: _update_activity(commit, events, as_of),
+        lambda: _update_activity(commit, events, as_of, redelivered=redelivered),
         lambda: _update_prices(commit, events),
-        lambda: _update_people(commit, events, changes, as_of),
-        lambda: _update_products(commit, events, as_of),
+        lambda: masters.update_people(commit, events, changes, as_of),
+        lambda: masters.update_products(commit, events, as_of),
+        lambda: changes is None or CHANGE_ARRIVALS.record(commit, changes),
     )
-    tables = {table: commit.read(table) for table in model.CORE_MODEL} | {FACTS: commit.read(FACTS, days)}
-    require_zero(model.violations(tables, as_of))
+    if is_first:
+        tables = {table: commit.read(table) for table in model.CORE_MODEL}
+    else:
+        # Every parent of a touched row counts as touched too, so that foreign keys can be tested among these rows.
+        users = Keys(commit, "user_id", distinct_users(people.values, *activity.values()))
+        products = Keys(commit, "product_id", events.select("product_id").union(activity[FACTS].select("product_id")))
+        tables = {**activity, "product": products.rows_in("product"), PRICES: prices.around(commit, price_changes)}
+        tables |= {table: users.rows_in(table) for table in ("user", "user_pii", "user_address")}
+        tables |= {table: commit.read(table) for table in _VOCABULARIES}
+    require_zero(model.violations(tables | {"user_pii": in_clear(commit, tables["user_pii"])}, as_of))
     return price_changes
 
 

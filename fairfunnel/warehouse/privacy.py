@@ -1,44 +1,38 @@
 """Serve access and erasure requests on the stored warehouse."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import utc_day
 from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import require_zero
+from fairfunnel.operators.enrichment import distinct_users
 from fairfunnel.operators.governance import ACCESS_REQUEST, ERASE_REQUEST, READ_PII, Subjects
 from fairfunnel.plans.frames import concurrently
-from fairfunnel.plans.layout import in_day_folders, rows_per_day
+from fairfunnel.plans.layout import folder_columns, folders_of, in_day_folders, in_folders, rows_per_day
 from fairfunnel.plans.skew import lookup
-from fairfunnel.sources.store import APPEND, STAGED, SUPERSEDED, Commit, Store
-from fairfunnel.warehouse import model
+from fairfunnel.sources.inputs import Inputs
+from fairfunnel.sources.store import APPEND, Commit, Outputs, Store, TableSource
+from fairfunnel.sources.upserts import Keys
+from fairfunnel.warehouse import erasures, model
 from fairfunnel.warehouse.audit_trail import record_access
 from fairfunnel.warehouse.consent_table import CONSENTS, REWRITTEN
-from fairfunnel.warehouse.fact_table import FACTS
+from fairfunnel.warehouse.erasures import ERASED_RECOMMENDATIONS, SERVED_REQUESTS
+from fairfunnel.warehouse.fact_table import FACTS, VACATED_DAYS
+from fairfunnel.warehouse.key_vault import KeyVault, in_clear
 from fairfunnel.warehouse.provenance_tables import RECOMMENDATIONS, SNAPSHOTS
 from fairfunnel.warehouse.session_table import SESSIONS, restate_sessions
 
-SUBJECT_RECORDS, SERVED_REQUESTS = "subject_records", "served_requests"
-
-# Evidence that outlives an erasure: what a user agreed to and asked for, and what they are to be handed.
-_EVIDENCE = (CONSENTS, REWRITTEN, SERVED_REQUESTS, SUBJECT_RECORDS)
-
-
-class EarlierCopiesRemain(Exception):
-    """An erasure is published, but files that an earlier run wrote still hold erased users."""
+SUBJECT_RECORDS = "subject_records"
 
+# An export has to stay readable after its user's erasure, until it is handed over, so it has keys of its own.
+EXPORT_KEYS = "exports"
 
-def require_no_leftovers(store: Store, tables: Iterable[str], erased: Subjects) -> None:
-    """The library never deletes what another run wrote, so the folder's owner has to finish such an erasure."""
-    if holding := sorted(erased.count_in({table: store.read_leftovers(table) for table in tables})):
-        raise EarlierCopiesRemain(
-            f"earlier copies of {', '.join(holding)} still hold erased users; "
-            f"delete {store.root / SUPERSEDED} and {store.root / STAGED}, then run the job again"
-        )
+# Evidence that outlives an erasure: what a user agreed to and asked for, and what they are to be handed.
+_EVIDENCE = (CONSENTS, REWRITTEN, SERVED_REQUESTS, ERASED_RECOMMENDATIONS, SUBJECT_RECORDS)
 
 
 def write_subject_records(commit: Commit, records: DataFrame) -> None:
@@ -47,58 +41,104 @@ def write_subject_records(commit: Commit, records: DataFrame) -> None:
     commit.write(SUBJECT_RECORDS, by_user, restricted=True)
 
 
-def serve_requests(store: Store, account_changes: DataFrame, as_of: datetime) -> None:
-    """Export and then erase in one commit. Requests that have been served are not served again."""
+def read_subject_records(folder: Outputs, user_id: int) -> DataFrame:
+    """The part of a published export that is to be handed to one user."""
+    records, vault = folder.read(SUBJECT_RECORDS).where(F.col("user_id") == user_id), KeyVault.of(folder, EXPORT_KEYS)
+    return vault.unseal(records, ["record"]).drop("readable") if vault else records
+
+
+def _personal_tables(store: Store) -> list[str]:
+    columns = concurrently(store.spark, *(partial(lambda name: store.scan(name).columns, t) for t in store.tables()))
+    return [table for table, own in zip(store.tables(), columns, strict=True) if {"user_id", "rec_id"} & set(own)]
+
+
+def _remnants(tables: TableSource, names: Iterable[str], erased: Subjects) -> dict[str, int]:
+    return erased.count_in({name: tables.read(name) for name in names if name not in _EVIDENCE})
+
+
+def _require_clean(tables: TableSource, personal: Iterable[str], erased: Subjects) -> None:
+    linked = {name for key in model.FOREIGN_KEYS for name in (key.table, key.parent) if tables.has(name)}
+    dangling, remnants = concurrently(
+        erased.requests.sparkSession,
+        lambda: model.dangling_keys({name: tables.read(name) for name in linked}),
+        lambda: _remnants(tables, personal, erased),
+    )
+    require_zero(dangling | {f"erased users in {name}": n for name, n in remnants.items()})
+
+
+def verify_erasures(store: Store) -> None:
+    """Fail if any table but the evidence has a row of an erased user, or if a foreign key dangles."""
+    _require_clean(store, _personal_tables(store), erasures.erased_subjects(store))
+
+
+def serve_requests(store: Store, account_changes: DataFrame) -> None:
+    """Export and then erase in one commit. Access requests that have been served are not served again.
+
+    Every run searches all tables for everyone who was ever erased, whether or not the feed still has their request.
+    """
     requests = account_changes.where(F.col("change_type").isin(ACCESS_REQUEST, ERASE_REQUEST))
     new = requests = requests.select("change_id", "user_id", "change_type", "changed_at").distinct()
+    served = store.read(RECOMMENDATIONS).unionByName(store.read(f"quarantined_{RECOMMENDATIONS}").drop("reasons"))
+    served = served.select("rec_id", "user_id")
     if store.has(SERVED_REQUESTS):
         new = requests.join(store.read(SERVED_REQUESTS), "change_id", "left_anti")
-    served = store.read(RECOMMENDATIONS).unionByName(store.read(f"quarantined_{RECOMMENDATIONS}").drop("reasons"))
-    erased = Subjects(requests, ERASE_REQUEST, served)
-    personal = [table for table in store.tables() if {"user_id", "rec_id"} & set(store.read(table).columns)]
-    erasable = [table for table in personal if table not in _EVIDENCE]
-    if not (store.has(SERVED_REQUESTS) and new.isEmpty() and erased.rows_in(store.read("user")).isEmpty()):
+        requests = new.unionByName(store.read(SERVED_REQUESTS))
+        served = served.unionByName(store.read(ERASED_RECOMMENDATIONS))
+    erased, personal = Subjects(requests, ERASE_REQUEST, served), _personal_tables(store)
+    holding = _remnants(store, personal, erased)
+    if holding or not (store.has(SERVED_REQUESTS) and new.isEmpty()):
         with store.commit("privacy-requests") as commit:
             _export(commit, Subjects(new, ACCESS_REQUEST, served), [t for t in personal if t != SUBJECT_RECORDS])
-            _erase(commit, erased, erasable)
             commit.write(SERVED_REQUESTS, new, APPEND, restricted=True)
-            tables = {table: commit.read(table) for table in commit.tables}
-            missed = erased.count_in({f"erased users in {table}": tables[table] for table in erasable})
-            require_zero(model.dangling_keys(tables) | missed)
-    require_no_leftovers(store, erasable, erased)
+            erasures.note_recommendations(commit, served)
+            _erase(commit, erased, holding)
+            _require_clean(commit, personal, erased)
+    if vault := KeyVault.of(store):
+        vault.withdraw(erased.requests)
+    erasures.require_no_leftovers(store, [table for table in personal if table not in _EVIDENCE], erased)
 
 
 def _export(commit: Commit, requesters: Subjects, tables: Iterable[str]) -> None:
-    records = requesters.records({table: commit.read(table) for table in tables})
+    records = requesters.records({table: in_clear(commit, commit.read(table)) for table in tables})
+    if vault := KeyVault.of(commit, EXPORT_KEYS):
+        records = vault.seal(records, ["record"])
     if commit.has(SUBJECT_RECORDS):
         records = records.unionByName(requesters.erased_from(commit.read(SUBJECT_RECORDS)))
     write_subject_records(commit, records)
     record_access(commit, READ_PII, "user_pii", "subject access requests")
 
 
-def _erase(commit: Commit, erased: Subjects, tables: Iterable[str]) -> None:
+def _erase(commit: Commit, erased: Subjects, holding: Collection[str]) -> None:
+    if not holding:
+        return
     provenance = [name for table in (RECOMMENDATIONS, SNAPSHOTS) for name in (table, f"quarantined_{table}")]
+    plain = (table for table in holding if table not in (FACTS, SESSIONS, "email_issues", *provenance))
+    steps = (partial(_erase_from, commit, erased, table) for table in plain)
+    concurrently(commit.store.spark, partial(_erase_activity, commit, erased), *steps)
+    Keys(commit, "user_id").replace("email_issues", dimensions.email_issues(in_clear(commit, commit.read("user_pii"))))
 
-    def erase_plainly(table: str) -> None:
-        commit.write(table, erased.erased_from(commit.read(table)))
 
-    plain = (table for table in tables if table not in (FACTS, SESSIONS, "email_issues", *provenance))
-    concurrently(
-        commit.store.spark, partial(_erase_activity, commit, erased), *(partial(erase_plainly, t) for t in plain)
-    )
-    commit.write("email_issues", dimensions.email_issues(commit.read("user_pii")))
-    _erase_or_set_aside(commit, erased, RECOMMENDATIONS, SESSIONS, "session_uuid", "unknown_session")
-    _erase_or_set_aside(commit, erased, SNAPSHOTS, RECOMMENDATIONS, "rec_id", "no_recommendation")
+def _erase_from(commit: Commit, erased: Subjects, table: str) -> None:
+    """Rewrite the folders of a table in which the users have rows."""
+    rows = commit.scan(table)
+    if folder_columns(rows):
+        folders = folders_of(erased.rows_in(rows))
+        commit.write(table, erased.erased_from(rows.where(in_folders(rows, folders))), APPEND, replacing=folders)
+    else:
+        commit.write(table, erased.erased_from(rows))
 
 
 def _erase_activity(commit: Commit, erased: Subjects) -> None:
-    """Rewrite the days on which the users have facts, and restate their sessions from what others did in them."""
+    """Rewrite the days on which the users have facts, restate their sessions, and follow up what refers to those."""
     theirs = erased.rows_in(commit.read(FACTS))
     days = rows_per_day(theirs, "event_time")
     remaining = in_day_folders(erased.erased_from(commit.read(FACTS, days)), utc_day("event_time"))
     commit.write(FACTS, remaining, APPEND, replacing=days)
     commit.notes["load"]["n_facts_after"] -= sum(days.values())
+    commit.notes[VACATED_DAYS] = sorted({*commit.notes.get(VACATED_DAYS, []), *map(str, days)})
     restate_sessions(commit, theirs, days)
+    _erase_or_set_aside(commit, erased, RECOMMENDATIONS, SESSIONS, "session_uuid", "unknown_session")
+    _erase_or_set_aside(commit, erased, SNAPSHOTS, RECOMMENDATIONS, "rec_id", "no_recommendation")
 
 
 def _erase_or_set_aside(commit: Commit, erased: Subjects, table: str, parent: str, key: str, reason: str) -> None:
@@ -108,20 +148,37 @@ def _erase_or_set_aside(commit: Commit, erased: Subjects, table: str, parent: st
     commit.sift(erased.erased_from(judged.unionByName(commit.read(quarantine))), table, quarantine)
 
 
+def _per_user(users: DataFrame, *sources: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
+    """Sum named amounts of several tables for each user who is in any of them. A missing sum is 0."""
+    rows = users.select("user_id")
+    for source, amounts in sources:
+        counted = source.select("user_id", *(value.cast("long").alias(name) for name, value in amounts.items()))
+        rows = rows.unionByName(counted, allowMissingColumns=True)
+    return rows.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
+
+
 def outcomes(store: Store) -> DataFrame:
     """One row per present or erased user: what was exported, and what the warehouse holds of them now."""
     kind, table = F.col("change_type"), F.col("table_name")
-    figures = {
-        SERVED_REQUESTS: {"exported": kind == ACCESS_REQUEST, "erased": kind == ERASE_REQUEST},
-        SUBJECT_RECORDS: {"n_facts_exported": table == FACTS, "n_sessions_exported": table == SESSIONS},
-        FACTS: {"n_facts_after": F.lit(1)},
-        SESSIONS: {"n_sessions_after": F.lit(1), "n_session_events_after": F.col("n_events")},
-    }
-    rows = store.read("user").select("user_id")
-    for source, columns in figures.items():
-        counted = store.read(source).select(
-            "user_id", *(value.cast("long").alias(name) for name, value in columns.items())
-        )
-        rows = rows.unionByName(counted, allowMissingColumns=True)
-    totals = rows.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
-    return totals.withColumns({flag: F.col(flag) > 0 for flag in figures[SERVED_REQUESTS]})
+    totals = _per_user(
+        store.read("user"),
+        (store.read(SERVED_REQUESTS), {"exported": kind == ACCESS_REQUEST, "erased": kind == ERASE_REQUEST}),
+        (store.read(SUBJECT_RECORDS), {"n_facts_exported": table == FACTS, "n_sessions_exported": table == SESSIONS}),
+        (store.read(FACTS), {"n_facts_after": F.lit(1)}),
+        (store.read(SESSIONS), {"n_sessions_after": F.lit(1), "n_session_events_after": F.col("n_events")}),
+    )
+    return totals.withColumns({flag: F.col(flag) > 0 for flag in ("exported", "erased")})
+
+
+def refusals(store: Store, delivery: Inputs) -> DataFrame:
+    """One row per user after a delivery: what the warehouse holds of them, and how many of their rows it refused."""
+    erased, one = erasures.erased_subjects(store), F.lit(1)
+    delivered = delivery.events, delivery.account_changes, delivery.recommendations, delivery.features
+    totals = _per_user(
+        distinct_users(delivery.events, delivery.locations, delivery.account_changes),
+        (erased.requests, {"erased": one}),
+        (store.read("user"), {"in_warehouse": one}),
+        (store.read(FACTS), {"n_facts": one}),
+        *((erased.rows_in(rows), {"n_refused": one}) for rows in delivered),
+    )
+    return totals.withColumns({flag: F.col(flag) > 0 for flag in ("erased", "in_warehouse")})

@@ -1,7 +1,7 @@
 """Load the recommender's raw logs so that each recommendation and snapshot is stored exactly once.
 
 Refused rows are not remembered. Every load judges them afresh, so a recommendation gets in as soon
-as its model, product, user and session are known.
+as its model, product, user and session are known. The rows of erased users are not even quarantined.
 """
 
 from datetime import datetime
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.clock import instant
 from fairfunnel.functions.formats import is_banned_feature
 from fairfunnel.operators.enrichment import distinct_users
 from fairfunnel.operators.facts import valid_deliveries
@@ -18,7 +19,8 @@ from fairfunnel.operators.provenance import load_outcomes, screen_recommendation
 from fairfunnel.plans.skew import Step
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import APPEND, REPLACE, Commit, Store
-from fairfunnel.warehouse.migration import is_migrated
+from fairfunnel.warehouse.erasures import note_recommendations, without_erased
+from fairfunnel.warehouse.migration import is_migrated, migrate
 from fairfunnel.warehouse.session_table import SESSIONS
 
 RECOMMENDATIONS, SNAPSHOTS, BLOCKERS = "recommendation_event", "ml_feature_snapshot", "deployment_blockers"
@@ -38,7 +40,7 @@ def _parents(inputs: Inputs, store: Store, as_of: datetime) -> dict[str, DataFra
 def _append_new(commit: Commit, table: str, log: DataFrame, key: str, screen: Step) -> None:
     """Append the acceptable rows that the table lacks. Quarantine the others."""
     stored = commit.read(table) if commit.has(table) else log.limit(0)
-    new_rows = log.dropDuplicates([key]).join(stored, key, "left_anti")
+    new_rows = without_erased(commit, log).dropDuplicates([key]).join(stored, key, "left_anti")
     commit.sift(screen(new_rows), table, f"quarantined_{table}", (APPEND, REPLACE))
 
 
@@ -51,14 +53,28 @@ def _geographic(tables: Store | Commit) -> DataFrame:
     return tables.read(f"quarantined_{SNAPSHOTS}").where(is_banned_feature("feature_name")).drop("reasons")
 
 
-def load_logs(inputs: Inputs, store: Store, as_of: datetime) -> DataFrame:
-    """Load both logs in one commit, and return what became of each recommendation."""
-    served = inputs.recommendations.withColumn("session_uuid", F.lower("session_uuid"))
+def load_logs(inputs: Inputs, store: Store, as_of: datetime, made_before: datetime | None = None) -> DataFrame:
+    """Load both logs, or their part up to some time, in one commit, and return what became of each recommendation."""
+    served, features = inputs.recommendations.withColumn("session_uuid", F.lower("session_uuid")), inputs.features
+    if made_before:
+        served = served.where(F.col("rec_timestamp") < instant(made_before))
+        features = features.join(served, "rec_id", "left_semi").select(*features.columns)
     screen = partial(screen_recommendations, parents=_parents(inputs, store, as_of), as_of=as_of)
     with store.commit("recommendation-load") as commit:
+        note_recommendations(commit, served)
         _append_new(commit, RECOMMENDATIONS, served, "rec_id", screen)
         screen = partial(screen_snapshots, loaded_recommendations=commit.read(RECOMMENDATIONS))
-        _append_new(commit, SNAPSHOTS, inputs.features, "snapshot_id", screen)
+        _append_new(commit, SNAPSHOTS, features, "snapshot_id", screen)
         blockers = feature_usage(_geographic(commit), _judged(commit))
         commit.write_all(**{BLOCKERS: blockers, "dim_model_version": inputs.models})
     return load_outcomes(_judged(store), store.read(SNAPSHOTS).unionByName(_geographic(store)))
+
+
+def provide_warehouse(inputs: Inputs, store: Store, as_of: datetime, until: datetime | None = None) -> None:
+    """Give a folder the migrated model and the recommendations, if it lacks them, from the input ``until`` a time."""
+    if not is_migrated(store):
+        arrived = F.col("received_at") < instant(until) if until else F.lit(True)
+        with store.commit("migration") as commit:
+            migrate(commit, inputs, inputs.events.where(arrived), inputs.account_changes.where(arrived), as_of)
+    if not store.has(RECOMMENDATIONS):
+        load_logs(inputs, store, as_of, until)

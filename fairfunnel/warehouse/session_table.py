@@ -1,37 +1,63 @@
-"""Keep the session dimension in step with the fact table. It has a folder per week in which sessions start."""
+"""Keep the session dimension in step with the fact table. It has a folder per week in which sessions start.
+
+An id says nothing about its session's time, so a narrow table that is dealt by id gives the week of each.
+"""
 
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import utc_day, week_start
 from fairfunnel.operators import dimensions
-from fairfunnel.plans.layout import in_day_folders
-from fairfunnel.plans.skew import restrict, without
-from fairfunnel.sources.scratch import materialize, scratch_folder
-from fairfunnel.sources.store import APPEND, Commit
+from fairfunnel.plans.frames import concurrently
+from fairfunnel.plans.layout import DAY, in_day_folders, on_days
+from fairfunnel.sources.scratch import materialize
+from fairfunnel.sources.store import Commit
+from fairfunnel.sources.upserts import Keys, replace_rows
 from fairfunnel.warehouse.fact_table import FACTS
 
-SESSIONS = "dim_session"
+SESSIONS, SESSION_WEEKS = "dim_session", "session_weeks"
+
+
+def _by_week(sessions: DataFrame) -> DataFrame:
+    return in_day_folders(sessions, week_start("started_at"))
+
+
+def _weeks(sessions: DataFrame) -> DataFrame:
+    return sessions.select("session_uuid", week_start("started_at").alias("week_start"))
+
+
+def _spanned(sessions: DataFrame) -> Column:
+    """Whether one of the sessions was under way on ``DAY``."""
+    spans: list[list[date]] = []
+    for first, last in sorted(sessions.groupBy(utc_day("started_at")).agg(F.max(utc_day("last_event_at"))).collect()):
+        if spans and (first - spans[-1][1]).days <= 1:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+    return F.expr(" OR ".join(["false", *(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans)]))
 
 
-def restate_sessions(commit: Commit, touched: DataFrame, changed_days: Iterable[date]) -> None:
+def restate_sessions(commit: Commit, touched: DataFrame, changed_days: Iterable[date]) -> DataFrame:
     """Recompute the sessions in ``touched`` from their facts, which have changed only on ``changed_days``.
 
-    The stored sessions are searched by id. Of the facts, only the days that those sessions span are read,
-    and only the weeks in which they started are rewritten. A session that has no facts left vanishes.
+    Of the sessions, only the weeks in which these started are read, and of the facts only the days that they span.
+    A session that has no facts left vanishes. Returns the others as they now are.
     """
-    if not commit.days(SESSIONS):
-        commit.write(SESSIONS, in_day_folders(dimensions.sessions(commit.read(FACTS)), week_start("started_at")))
-        return
-    with scratch_folder(touched.sparkSession) as work:
-        ids = materialize(touched.select("session_uuid").distinct(), into=work)
-        n_ids = ids.count()
-        bounds = week_start("started_at"), utc_day("started_at"), utc_day("last_event_at")
-        spans = restrict(commit.read(SESSIONS), ids, n_ids).select(*bounds).distinct().collect()
-        weeks = {week for week, _, _ in spans}
-        spanned = {day for day in commit.days(FACTS) if any(first <= day <= last for _, first, last in spans)}
-        restated = dimensions.sessions(restrict(commit.read(FACTS, spanned | set(changed_days)), ids, n_ids))
-        rows = without(commit.read(SESSIONS, weeks), ids, n_ids).unionByName(restated)
-        commit.write(SESSIONS, in_day_folders(rows, week_start("started_at")), APPEND, replacing=weeks)
+    if not commit.has(SESSION_WEEKS):
+        sessions = commit.write(SESSIONS, _by_week(dimensions.sessions(commit.read(FACTS))))
+        Keys(commit, "session_uuid").replace(SESSION_WEEKS, _weeks(sessions))
+        return sessions
+    ids = Keys(commit, "session_uuid", touched)
+    weeks = [week for (week,) in ids.rows_in(SESSION_WEEKS).select("week_start").distinct().collect()]
+    stored = ids.among(commit.read(SESSIONS, weeks))
+    facts = ids.among(commit.read(FACTS, on_days(changed_days) | _spanned(stored)))
+    restated = materialize(dimensions.sessions(facts), into=commit.work)
+    concurrently(
+        commit.store.spark,
+        lambda: replace_rows(commit, SESSIONS, stored, restated, _by_week),
+        lambda: ids.replace(SESSION_WEEKS, _weeks(restated)),
+    )
+    return restated

@@ -1,5 +1,6 @@
 """Stop a job at the moments at which a crash does the most harm."""
 
+import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,13 +11,17 @@ from fairfunnel.sources import store
 from fairfunnel.sources.filesystem import Location
 
 
+def _number_of(marker: Location) -> int:
+    return json.loads(marker.read_text())["state"]["n_commits"] - 1
+
+
 @contextmanager
 def crash_at_commit(number: int, published: bool = False) -> Iterator[None]:
     """Expect the block to die with that commit's files written, just before or after it is published."""
     move = Location.move_to
 
     def move_or_crash(source: Location, target: Location) -> None:
-        is_record = str(target).endswith(f"/_commits/{number:08d}.json")
+        is_record = str(target).endswith(store.MARKER) and _number_of(source) == number
         if published or not is_record:
             move(source, target)
         if is_record:
@@ -27,9 +32,12 @@ def crash_at_commit(number: int, published: bool = False) -> Iterator[None]:
         yield
 
 
-def start_another_run() -> None:
-    """Make what has been written so far look like the work of an earlier application."""
-    store._made_here.clear()
+def start_another_run(folder: str | None = None) -> None:
+    """Make what has been written so far, to one folder or to any, look like the work of an earlier application."""
+    if folder:
+        del store._made_here[json.loads(Path(folder, "_notes.json").read_text())["id"]]
+    else:
+        store._made_here.clear()
 
 
 @contextmanager

@@ -118,6 +118,14 @@ def files_under(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def tables_holding(folder: str, user_id: int) -> set[str]:
+    """The tables, in any copy under a folder, whose files have a row of the user."""
+    holding = (
+        file for file in files_under(folder) if user_id in pq.ParquetFile(file).read().to_pydict().get("user_id", [])
+    )
+    return {next(part for part in file.parts if part.endswith(".parquet")).removesuffix(".parquet") for file in holding}
+
+
 def dicts(result: DataFrame) -> list[dict]:
     """A result's rows, with times that know their zone."""
     return result.toArrow().to_pylist()

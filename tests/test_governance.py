@@ -4,7 +4,6 @@ import json
 import stat
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from fairfunnel.jobs import governance, maintenance
@@ -12,7 +11,7 @@ from fairfunnel.operators.governance import Subjects
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Store
 from fairfunnel.warehouse.consent_table import REWRITTEN
-from fairfunnel.warehouse.privacy import EarlierCopiesRemain
+from fairfunnel.warehouse.erasures import EarlierCopiesRemain
 from tests.faults import crash_at_commit, start_another_run
 from tests.tables import (
     at,
@@ -26,6 +25,7 @@ from tests.tables import (
     recommendation,
     session,
     snapshots,
+    tables_holding,
     tuples,
 )
 
@@ -104,14 +104,6 @@ def test_the_access_export_hands_out_one_users_rows_in_full(strained, shop_with_
     assert governance.subject_records(strained, out, 2).isEmpty()
 
 
-def tables_holding(folder, user_id):
-    """The tables, in any copy under a folder, whose files have a row of the user."""
-    holding = (
-        file for file in files_under(folder) if user_id in pq.ParquetFile(file).read().to_pydict().get("user_id", [])
-    )
-    return {next(part for part in file.parts if part.endswith(".parquet")).removesuffix(".parquet") for file in holding}
-
-
 def test_a_further_erasure_leaves_no_file_with_the_user_or_fails(spark, make_shop, out):
     changes = [change(user, user, at()) for user in (1, 2, 3)]
     for user in (0, 1):
@@ -164,7 +156,7 @@ def test_the_warehouse_exports_and_erases_users_and_keeps_its_keys(spark, make_s
         (3, False, False, 0, 0, 0, 0, 0),
     ]
     store = Store(spark, out)
-    assert tables_holding(out, 1) == {"consent_event", "served_requests", "subject_records"}
+    assert tables_holding(out, 1) == {"consent_event", "served_requests", "erased_recommendations", "subject_records"}
     assert tuples(store.read("dim_session")) == [(session(1), 2, at(days=8), at(days=8), 1, 1)]
     assert column(
         store.read("recommendation_event"), "rec_id"

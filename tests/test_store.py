@@ -1,6 +1,7 @@
 """Output folders change by whole commits, and working files stay on shared storage."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +12,9 @@ from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.layout import in_day_folders
 from fairfunnel.sources import scratch
 from fairfunnel.sources.filesystem import Location
-from fairfunnel.sources.store import APPEND, REPLACE, SUPERSEDED, Store
-from tests.faults import crash_at_commit, start_another_run
+from fairfunnel.sources.inputs import Inputs
+from fairfunnel.sources.store import APPEND, REPLACE, SUPERSEDED, Outputs, PublicationPending, Store
+from tests.faults import crash_at_commit, start_another_run, unreadable
 from tests.tables import at, column, files_under, tuples
 
 
@@ -57,8 +59,8 @@ def write_days(spark, out, rows, replacing=()):
         commit.write("table", dated, APPEND, replacing=replacing)
 
 
-@pytest.mark.parametrize("n_renames", range(1, 5))
-def test_a_stop_between_renames_is_finished_by_whoever_opens_the_folder(spark, out, monkeypatch, n_renames):
+@pytest.mark.parametrize("n_renames", range(1, 6))
+def test_a_stop_between_renames_is_finished_by_the_next_writer_alone(spark, out, monkeypatch, n_renames):
     write_days(spark, out, [(at(), "old"), (at(days=1), "kept"), (at(days=2), "gone")])
     untouched, move, moves = files_under(f"{out}/table.parquet/utc_day=2024-12-03"), Location.move_to, []
 
@@ -71,10 +73,16 @@ def test_a_stop_between_renames_is_finished_by_whoever_opens_the_folder(spark, o
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
         patch.setattr(Location, "move_to", move_or_crash)
         write_days(spark, out, [(at(), "new"), (at(days=1), "more")], [date(2024, 12, 2), date(2024, 12, 4)])
+    as_stopped = files_under(out)
+    for reader in (Outputs, Inputs):
+        with pytest.raises(PublicationPending):
+            reader(spark, out)
+    assert files_under(out) == as_stopped
     assert tuples(Store(spark, out).read("table")) == [(at(), "new"), (at(days=1), "kept"), (at(days=1), "more")]
     assert column(spark.read.parquet(f"{out}/table.parquet"), "state") == ["kept", "more", "new"]
     assert untouched < files_under(f"{out}/table.parquet")
-    assert len(Store(spark, out).read("table", days=[date(2024, 12, 2)]).inputFiles()) == 1
+    with unreadable(untouched):
+        assert column(Outputs(spark, out).read("table", [date(2024, 12, 2)]), "state") == ["new"]
 
 
 def test_only_what_the_same_run_wrote_is_deleted_when_it_is_replaced(spark, out):
@@ -87,14 +95,13 @@ def test_only_what_the_same_run_wrote_is_deleted_when_it_is_replaced(spark, out)
     assert files_under(out) == files_under(f"{out}/table.parquet") | files_under(f"{out}/{SUPERSEDED}")
 
 
-def test_opening_a_folder_reads_one_marker_however_many_there_are(spark, out, monkeypatch):
+def test_commits_leave_nothing_behind_but_the_latest_notes(spark, out):
     store = Store(spark, out)
     for number in range(11):
         with store.commit("test") as commit:
             commit.notes["last"] = number
-    read, markers = Location.read_text, []
-    monkeypatch.setattr(Location, "read_text", lambda marker: markers.append(marker) or read(marker))
-    assert Store(spark, out).notes == {"last": 10} and len(markers) == 1
+    assert Outputs(spark, out).notes == {"last": 10}
+    assert [path.name for path in Path(out).rglob("[!.]*") if path.is_file()] == ["_notes.json"]
 
 
 def test_sifting_publishes_both_tables_even_if_one_is_empty(spark, out):

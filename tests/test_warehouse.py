@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from fairfunnel.jobs import maintenance, warehouse
@@ -16,10 +17,25 @@ from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import TABLES
 from fairfunnel.session import with_shuffle_partitions
 from fairfunnel.sources.store import APPEND, Store
+from fairfunnel.sources.upserts import KEY_BUCKETS
 from fairfunnel.warehouse import model
 from fairfunnel.warehouse.fact_table import FACTS, INVALID_EVENTS
+from fairfunnel.warehouse.migration import apply_batch
 from tests.faults import crash_at_commit, unreadable
-from tests.tables import at, bag, change, column, dicts, event, files_under, location, read_table, session, tuples
+from tests.tables import (
+    at,
+    bag,
+    change,
+    column,
+    dicts,
+    event,
+    files_under,
+    frame,
+    location,
+    read_table,
+    session,
+    tuples,
+)
 
 
 def test_products_refer_to_the_dimensions_that_are_built_on_their_own(spark, odd_shop, make_shop):
@@ -176,7 +192,7 @@ def test_later_merges_equal_a_rebuild_however_old_their_arrival_stamps(spark, ma
 def test_a_price_merge_reads_nothing_from_the_weeks_before_its_earliest_event(spark, make_shop, out):
     events = [event(event_time=at(days=day), price=price) for day, price in [(0, 1), (1, 2), (15, 2)]]
     warehouse.merge_late_prices(spark, make_shop(ecommerce_events=events), out)
-    with unreadable([file for file in files_under(out) if file.parent.name == "utc_day=2024-12-02"]):
+    with unreadable([file for file in files_under(out) if "utc_day=2024-12-02" in file.parts]):
         changes = warehouse.merge_late_prices(spark, make_shop(ecommerce_events=[event(event_time=at(days=14))]), out)
     expected = [(at(days=1), "update", 2), (at(days=14), "insert", 10), (at(days=15), "insert", 2)]
     assert tuples(changes, "valid_from", "action", "price") == expected
@@ -184,7 +200,8 @@ def test_a_price_merge_reads_nothing_from_the_weeks_before_its_earliest_event(sp
 
 def in_natural_keys(store):
     """Every table of the model, with each surrogate id replaced by what it stands for."""
-    tables = {table: dicts(store.read(table)) for table in (*model.CORE_MODEL, INVALID_EVENTS, "set_aside_addresses")}
+    names = (*model.CORE_MODEL, INVALID_EVENTS, "set_aside_addresses", "email_issues", "session_weeks")
+    tables = {table: dicts(store.read(table)) for table in names}
     brands = {row["brand_id"]: row["brand_name"] for row in tables["dim_brand"]}
     paths = {row["category_id"]: row["full_path"] for row in tables["dim_category"]}
     stays = {row["address_id"]: (row["user_id"], row["valid_from"]) for row in tables["user_address"]}
@@ -210,6 +227,7 @@ def test_batches_give_the_warehouse_of_a_migration_and_keep_surrogate_ids(spark,
     }
     events = [event(event_time=at(10), received_at=at(50), user_id=5), event(event_time=at(30), price=12)]
     changes = [change(1, 5, at(), zip="90210", email="ada@example.org")]
+    changes += [change(user, user, at(), email="shared@example.org") for user in (11, 12, 13)]
     first = make_shop(ecommerce_events=events, account_changes=changes, **sides)
     warehouse.warehouse_migration(spark, first, out)
     _, ids_before = in_natural_keys(Store(spark, out))
@@ -221,6 +239,7 @@ def test_batches_give_the_warehouse_of_a_migration_and_keep_surrogate_ids(spark,
         event(user_session=session(2), price=-1),
     ]
     changes += [change(2, 2, at(-5), zip="90210", email="Ada@example.org"), change(3, 5, at(days=9), zip="77777")]
+    changes += [change(4, 11, at(1), email="moved@example.org")]
     everything = make_shop(ecommerce_events=events, account_changes=changes, **sides)
     with crash_at_commit(1, published=True):
         warehouse.warehouse_incremental_load(spark, everything, out, cutoffs=[at(days=7)])
@@ -236,6 +255,41 @@ def test_batches_give_the_warehouse_of_a_migration_and_keep_surrogate_ids(spark,
     assert lost == {(2, AS_OF)}, "only the overlay's address goes, now that the user has stated one"
 
 
+def test_a_small_batch_leaves_the_files_of_other_users_products_sessions_and_prices_alone(spark, make_shop, out):
+    session_with_buckets = spark.newSession()
+    session_with_buckets.conf.set(KEY_BUCKETS, "16")
+    visits = [event(user_id=n, product_id=n, user_session=session(n), event_time=at(days=-7 * n)) for n in range(12)]
+    sides = {
+        "account_changes": [change(n, n, at(), zip="01234", email=f"made.up.{n}@example.org") for n in range(12)],
+        "product_catalogue": [{"product_id": n, "sku": f"S{n}", "base_price": 9} for n in range(12)],
+        "zip_reference": [{"zip": "01234", "city": "Exampleton", "state_code": "ZZ"}],
+    }
+    warehouse.warehouse_migration(session_with_buckets, make_shop(ecommerce_events=visits, **sides), out)
+
+    def is_about_others(file):
+        rows = pq.ParquetFile(file).read().to_pydict()
+        keys = {*rows.get("user_id", []), *rows.get("product_id", []), *rows.get("session_uuid", [])}
+        return keys and not keys & {0, session(0)}
+
+    others, store = set(filter(is_about_others, files_under(out))), Store(spark, out)
+    spared = {next(part for part in file.parts if part.endswith(".parquet")) for file in others}
+    assert {f"{table}.parquet" for table in ("user", "product", "dim_session", "product_price_history")} < spared
+    batch = [event(user_id=0, product_id=0, user_session=session(0), event_time=at(5), price=11)]
+    renamed = [change(99, 0, at(5), full_name="Made Up", email="made.up.0@example.org")]
+    with unreadable(others), store.commit("batch") as commit:
+        apply_batch(commit, frame(spark, "ecommerce_events", batch), frame(spark, "account_changes", renamed), AS_OF)
+    assert others < files_under(out)
+    assert column(store.read("dim_session"), "n_events") == [1] * 11 + [2]
+    assert column(store.read("user_pii"), "full_name") == [None] * 11 + ["Made Up"]
+    assert all(column(maintenance.warehouse_integrity(spark, out), "passed"))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConstraintError, match=r"fact_event \(user_id\): 1"):
+        build = dimensions.users
+        patch.setattr(dimensions, "users", lambda *sources: build(*sources).limit(0))
+        with store.commit("batch") as commit:
+            apply_batch(commit, frame(spark, "ecommerce_events", [event(user_id=404)]), None, AS_OF)
+
+
 @pytest.fixture(scope="module")
 def migrated(spark, odd_shop, tmp_path_factory):
     """A warehouse whose first migration was stopped."""
