@@ -1,12 +1,17 @@
-"""Work with labelled rows: draw a sample to fit on, and choose decision thresholds from all of them."""
+"""Work with labelled rows: draw a sample to fit on, and choose decision thresholds from all the others."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from fairfunnel.plans.frames import literal_frame
+
 SCORE_STEPS = 1000
 
+# At least one labelled row in this many is kept from fitting.
+_HELD_BACK = 4
+
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One boolean ``label`` per ``doc_id``. Ids with no label of 0 or 1, or with both, are left out."""
@@ -19,11 +24,19 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def fitting_sample(labelled: DataFrame, max_rows: int, seed: int) -> list[Row]:
     """The ``max_rows`` rows of a stored table that come first by a seeded hash of ``doc_id``.
 
+    A quarter of the rows is always left over, since a model scores the rows that it was fitted on too well.
     A limit alone would fetch that many rows from every partition, so all that are far from first go before it.
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1) / 2.0**63
-    early = labelled.where(draw * labelled.count() < 1.2 * max_rows + 100)
-    return early.orderBy(draw, *labelled.columns).limit(max_rows).collect()
+    n_rows = labelled.count()
+    early = labelled.where(draw * n_rows < 1.2 * max_rows + 100)
+    return early.orderBy(draw, *labelled.columns).limit(min(max_rows, n_rows - n_rows // _HELD_BACK)).collect()
+
+
+def not_among(labelled: DataFrame, sample: Sequence[Row]) -> DataFrame:
+    """The rows whose ``doc_id`` is not in a :func:`fitting_sample`."""
+    fitted = literal_frame(labelled.sparkSession, ([row.doc_id] for row in sample), "doc_id long")
+    return labelled.join(F.broadcast(fitted), "doc_id", "left_anti")
 
 
 def best_thresholds(scored: DataFrame, by: Sequence[str] = (), min_positives: int = 1) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.arrays import from_lists
-from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample
+from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample, not_among
 from fairfunnel.llm.execution import attach, checkpoint, map_texts, wrapped
 from fairfunnel.llm.isolation_forest import IsolationForest
 from fairfunnel.llm.text_statistics import STATISTICS, count_statistics
@@ -97,9 +97,11 @@ def _verdicts(docs: DataFrame, labels: DataFrame, features: Mapping[str, str], s
     labelled = checkpoint(labelled.select("doc_id", F.col("label").alias("good"), point.alias("point")))
 
     score, threshold = F.lit(None).cast("double"), float("inf")
-    if forest := _grow_forest(labelled.where("good"), settings):
+    if len(sample := fitting_sample(labelled.where("good"), settings.max_fit_rows, settings.seed)) > 1:
+        points = np.array([row.point for row in sample])
+        forest = IsolationForest.fit(points, settings.n_trees, settings.points_per_tree, settings.seed)
         score = _anomaly_score(spark, forest, point)
-        examples = labelled.select(
+        examples = not_among(labelled, sample).select(
             _anomaly_score(spark, forest, F.col("point")).alias("score"), F.expr("NOT good AS label")
         )
         if calibrated := best_thresholds(examples).first():
@@ -108,13 +110,6 @@ def _verdicts(docs: DataFrame, labels: DataFrame, features: Mapping[str, str], s
     return scored.withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("anomaly_score") < threshold))
 
 
-def _grow_forest(good: DataFrame, settings: ForestSettings) -> IsolationForest | None:
-    points = np.array([row.point for row in fitting_sample(good, settings.max_fit_rows, settings.seed)])
-    if len(points) < 2:
-        return None
-    return IsolationForest.fit(points, settings.n_trees, settings.points_per_tree, settings.seed)
-
-
 def _anomaly_score(spark: SparkSession, forest: IsolationForest, point: Column) -> Column:
     shared = spark.sparkContext.broadcast(forest)
 

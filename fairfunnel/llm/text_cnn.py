@@ -17,6 +17,7 @@ from fairfunnel.llm.words import NON_ALPHANUMERIC, hash_each, split_words
 STEM_BYTES = (4, 6)
 N_ROWS, DIMENSIONS = 1 << 19, 8
 WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
+CHUNK_WORDS = 1 << 16
 
 # Row 0 of the embeddings stays zero. Each text is followed by enough of it that no window reaches the next.
 _PADDING = max(WIDTHS) - 1
@@ -67,15 +68,20 @@ class TextCnn:
     bias: np.ndarray
 
     def scores(self, texts: HashedTexts) -> np.ndarray:
-        """The probability of the positive class for each text."""
-        _, responses = self._convolve(texts)
-        return self._classify(np.maximum.reduceat(responses, texts.bounds[:-1], axis=1))[1]
-
-    def _convolve(self, texts: HashedTexts) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of the positive class for each text. A long one is pooled over overlapping chunks."""
+        pooled = np.full((len(self.filter_biases), len(texts.bounds) - 1), -np.inf, self.embeddings.dtype)
+        for start in range(0, len(texts.rows), CHUNK_WORDS):
+            responses = self._convolve(texts.rows[start : start + CHUNK_WORDS + _PADDING])[1][:, :CHUNK_WORDS]
+            first, last = np.searchsorted(texts.bounds, [start, start + responses.shape[1] - 1], "right") - 1
+            own = pooled[:, first : last + 1]
+            np.maximum(own, np.maximum.reduceat(responses, (texts.bounds[first : last + 1] - start).clip(0), 1), own)
+        return self._classify(pooled)[1]
+
+    def _convolve(self, word_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word vectors, and each filter's response to the window that starts at each word."""
-        n_words = len(texts.rows)
+        n_words = len(word_rows)
         vectors = np.zeros((n_words + _PADDING, DIMENSIONS), self.embeddings.dtype)
-        for rows in texts.rows.T:
+        for rows in word_rows.T:
             vectors[:n_words] += self.embeddings.take(rows, axis=0)
         return vectors, sum(taps @ vectors[place : place + n_words].T for place, taps in enumerate(self.filters))
 
@@ -89,7 +95,7 @@ class TextCnn:
 
         Only the window that wins the pooling gets a gradient.
         """
-        vectors, responses = self._convolve(texts)
+        vectors, responses = self._convolve(texts.rows)
         spans = zip(texts.bounds[:-1], texts.bounds[1:], strict=True)
         winners = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in spans])
         hidden, scores = self._classify(np.take_along_axis(responses, winners.T, axis=1))

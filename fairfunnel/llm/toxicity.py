@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample
+from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample, not_among
 from fairfunnel.llm.execution import attach, checkpoint, map_texts, slices, text_of
 from fairfunnel.llm.text_cnn import HashedTexts, TextCnn, train
 from fairfunnel.plans.frames import literal_frame
@@ -36,11 +36,15 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); null and contradictory labels are ignored. Unless both
     kinds occur there is nothing to learn, and every text scores the share of toxic labels, or 0. A null text
-    scores like an empty one. A null language, and one with fewer than ``min_toxic_labels``, gets the default
-    threshold. Every row is scored on its own, so ids may be null or repeated.
+    scores like an empty one. Thresholds come from the labelled rows that the network was not fitted on. A null
+    language, and one with fewer than ``min_toxic_labels`` among those, gets the default threshold.
+    Every row is scored on its own, so ids may be null or repeated.
     """
     known = checkpoint(binary_labels(labels, "toxic"))
-    texts, is_toxic = _training_sample(docs, known, settings)
+    # The sample is chosen from ids and sizes alone, so that only its own texts are ever moved.
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length(text_of()) + 1).alias("size")).join(known, "doc_id")
+    sample = fitting_sample(checkpoint(sizes), settings.max_fit_rows, settings.seed)
+    texts, is_toxic = _training_texts(docs, sample, settings.max_fit_bytes)
     if 0 < is_toxic.sum() < len(is_toxic):
         hashed = HashedTexts.concatenate(
             [HashedTexts.of(chunk[part]) for chunk in texts.chunks for part in slices(chunk)]
@@ -49,7 +53,7 @@ def score_toxicity(
     else:
         score = F.lit(float(is_toxic.any()))
     scored = checkpoint(docs.select("doc_id", "lang", score.alias("score")))
-    thresholds = best_thresholds(scored.join(known, "doc_id"), ["lang"], min_toxic_labels)
+    thresholds = best_thresholds(scored.join(not_among(known, sample), "doc_id"), ["lang"], min_toxic_labels)
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return attach(scored, thresholds, ["lang"]).select(
         "doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
@@ -62,13 +66,8 @@ def toxicity_score(spark: SparkSession, model: TextCnn, text: str = "text") -> C
     return map_texts(spark, lambda texts: pa.array(shared.value.scores(HashedTexts.of(texts))), "double", text)
 
 
-def _training_sample(
-    docs: DataFrame, known: DataFrame, settings: TrainingSettings
-) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The sample is chosen from ids and sizes alone, so that only its own texts are ever moved."""
-    sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length(text_of()) + 1).alias("size")).join(known, "doc_id")
-    candidates = fitting_sample(checkpoint(sizes), settings.max_fit_rows, settings.seed)
-    chosen, room = [], settings.max_fit_bytes
+def _training_texts(docs: DataFrame, candidates: list[Row], max_bytes: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    chosen, room = [], max_bytes
     for doc_id, size, label in candidates:
         if size <= room:
             chosen.append((doc_id, float(label)))

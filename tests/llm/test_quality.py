@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fairfunnel.llm.calibration import best_thresholds, binary_labels
-from fairfunnel.llm.isolation_forest import IsolationForest
+from fairfunnel.llm import quality
+from fairfunnel.llm.calibration import best_thresholds, binary_labels, fitting_sample
+from fairfunnel.llm.isolation_forest import IsolationForest, expected_depth
 from fairfunnel.llm.jobs import read_table
 from fairfunnel.llm.quality import drop_low_quality, judge_quality
 from fairfunnel.llm.text_statistics import count_statistics
@@ -51,6 +52,34 @@ def test_the_forest_scores_outliers_highest_and_cannot_tell_equal_points_apart()
     assert IsolationForest.fit(np.ones((9, 3))).anomaly_scores(points) == pytest.approx(0.5)
 
 
+def test_scores_equal_path_lengths_that_are_walked_split_by_split():
+    dice = np.random.default_rng(7)
+    points, probes = dice.integers(0, 9, (40, 3)).astype(float), dice.normal(4, 5, (30, 3))
+    forest = IsolationForest.fit(points, n_trees=12, points_per_tree=40)
+
+    def path_length(probe, features, cuts):
+        node, inside = 1, points
+        while node < len(cuts) and cuts[node] < np.inf:
+            goes_right = probe[features[node]] > cuts[node]
+            node, inside = 2 * node + int(goes_right), inside[(inside[:, features[node]] > cuts[node]) == goes_right]
+        return node.bit_length() - 1 + expected_depth(len(inside))
+
+    trees = list(zip(forest.features, forest.cuts, strict=True))
+    walked = [2 ** (-np.mean([path_length(probe, *tree) for tree in trees]) / expected_depth(40)) for probe in probes]
+    assert forest.anomaly_scores(probes) == pytest.approx(walked)
+
+
+def test_the_verdict_is_the_best_cut_among_the_labels_that_were_not_fitted_on(spark, shop, monkeypatch):
+    samples = []
+    monkeypatch.setattr(quality, "fitting_sample", lambda *given: samples.append(fitting_sample(*given)) or samples[0])
+    known = read_table(spark, shop, "labels")
+    judged = judge_quality(read_table(spark, shop, "documents"), known).where("NOT base_failed").join(known, "doc_id")
+    fitted = {row.doc_id for row in samples[0]}
+    unseen = [row[1:] for row in tuples(judged, "doc_id", "anomaly_score", "quality", "kept") if row[0] not in fitted]
+    fewest = min(sum((score < cut / 1000) != good for score, good, _ in unseen) for cut in range(1002))
+    assert sum(kept != good for _, good, kept in unseen) == fewest and any(good for _, good, _ in unseen)
+
+
 def test_thresholds_lie_in_the_gap_with_the_fewest_errors(spark):
     rows = [
         ("a", 0.1, False),

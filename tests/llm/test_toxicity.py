@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import asdict
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fairfunnel.llm import jobs
+from fairfunnel.llm import jobs, text_cnn
 from fairfunnel.llm.text_cnn import HashedTexts, TextCnn, train
 from fairfunnel.llm.toxicity import TrainingSettings, score_toxicity
 from fairfunnel.plans.frames import literal_frame
@@ -49,6 +50,21 @@ def test_gradients_equal_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(slopes[steepest], rel=1e-3)
 
 
+def test_scores_equal_a_window_by_window_convolution_wherever_chunks_end(monkeypatch):
+    texts, is_toxic = zip(*examples(40), strict=True)
+    hashed = HashedTexts.of(pa.array(["", *texts[:8], "one"]))
+    model, expected = train(HashedTexts.of(pa.array(texts)), np.array(is_toxic, float), 1, 0), []
+    for start, stop in pairwise(hashed.bounds):
+        vectors = [model.embeddings[rows].sum(axis=0) for rows in hashed.rows[start:stop]]
+        windows = (zip(model.filters, vectors[at:], strict=False) for at in range(len(vectors)))
+        pooled = np.max([sum(taps @ vector for taps, vector in window) for window in windows], axis=0)
+        logit = np.maximum(pooled + model.filter_biases, 0) @ model.weights + model.bias
+        expected.append(1 / (1 + np.exp(-logit.item())))
+    for chunk_words in (1, 7, 10_000):
+        monkeypatch.setattr(text_cnn, "CHUNK_WORDS", chunk_words)
+        assert model.scores(hashed) == pytest.approx(expected, abs=1e-5)
+
+
 def test_wide_filters_learn_word_order():
     dice = Random(1)
     is_toxic = np.arange(400) % 2
@@ -76,7 +92,7 @@ def test_unseen_forms_are_found_anywhere_and_each_language_gets_its_threshold(sp
     lang = F.when(F.col("doc_id") < 200, "en").when(F.col("doc_id") < 210, "de")
     docs = documents(spark, [*enumerate(texts), *odd]).withColumn("lang", lang)
     known = labels(spark, [*enumerate(is_toxic[:300]), (None, 1), (400, None)])
-    rows = dicts(score_toxicity(docs, known, TrainingSettings(max_fit_rows=250)))
+    rows = dicts(score_toxicity(docs, known, TrainingSettings(max_fit_rows=250), min_toxic_labels=5))
     by_id = {row["doc_id"]: row for row in rows}
     assert len(rows) == 406 and all(0 <= row["score"] <= 1 for row in rows)
     assert [by_id[doc_id]["flagged"] for doc_id in range(300, 404)] == [*is_toxic[300:], False, False, False, True]
