@@ -6,6 +6,7 @@ line: a text stands for itself, and an image, audio clip or document becomes a p
 common ``<s>[INST]`` one, gets a backslash after its first character, which ``unescape`` takes out again.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -197,10 +198,20 @@ def parse_turns(text: Column) -> Column:
 
 
 def trained_text(text: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped and with nothing between the spans."""
-    return F.array_join(
-        F.transform(loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span.length))), ""
-    )
+    """All text under the loss mask, unescaped and with nothing between the spans.
+
+    In UTF-8, finding a span means walking the text from its start, so the text is first put in a fixed width.
+    """
+
+    def spans_of(wide: Column) -> Column:
+        def cut(span: Column) -> Column:
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            content = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * span.start + 1, 4 * span.length))
+            return unescape(F.decode(content, "UTF-32"))
+
+        return F.array_join(F.transform(loss_spans, cut), "")
+
+    return F.transform(F.array(F.encode(text, "UTF-32")), spans_of)[0]
 
 
 def read_back_digests(turns: DataFrame) -> DataFrame:

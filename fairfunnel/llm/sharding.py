@@ -29,14 +29,14 @@ LANE_GROUPS_PER_SHARD = 128
 _LOOSE_LANES = 2
 
 
-def schedule(sizes: Sequence[int], loads: Sequence[float], first_shard: int = 0) -> list[int]:
-    """Give each size in turn to the shard with the least load, on ties the next from ``first_shard``."""
-    heap = [(load, (shard - first_shard) % len(loads), shard) for shard, load in enumerate(loads)]
+def schedule(sizes: Sequence[int], loads: Sequence[float]) -> list[int]:
+    """Give each size in turn to the shard with the least load, on ties to the lowest."""
+    heap = [(load, shard) for shard, load in enumerate(loads)]
     heapq.heapify(heap)
     shards = []
     for size in sizes:
-        load, turn, shard = heap[0]
-        heapq.heapreplace(heap, (load + size, turn, shard))
+        load, shard = heap[0]
+        heapq.heapreplace(heap, (load + size, shard))
         shards.append(shard)
     return shards
 

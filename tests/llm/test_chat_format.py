@@ -127,3 +127,8 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, shop):
 
 def test_an_empty_table_has_no_chats(spark):
     assert read_back_digests(turns(spark, [])).collect() == []
+
+
+def test_trained_text_counts_code_points_and_keeps_a_byte_order_mark(spark):
+    spans = F.expr("array(named_struct('start', 2, 'length', 3), named_struct('start', 6, 'length', 0))")
+    assert spark.range(1).select(trained_text(F.lit("😀a\ufeff😀bc"), spans)).first()[0] == "\ufeff😀b"

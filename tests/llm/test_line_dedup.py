@@ -1,6 +1,8 @@
 """A common line stays in one document, however the corpus is cut into batches."""
 
+from collections import defaultdict
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from fairfunnel.llm import jobs
 from fairfunnel.llm.line_dedup import LineIndex, LineRule, dedup_lines, drop_common_lines
 from fairfunnel.llm.statements import KEPT_LINES_SQL
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import assert_same_columns, documents
+from tests.llm.corpus import ascii_lower, assert_same_columns, documents, prose
 from tests.tables import column, tuples
 
 COMMON, SHORT, RARE = "twenty code points é", "nineteen points: éé", "a line that only two documents have"
@@ -43,6 +45,23 @@ def test_lines_worked_by_hand(strained):
     ]
 
 
+def test_random_documents_lose_the_lines_that_counting_all_of_them_finds(spark):
+    dice, holders = Random(3), defaultdict(set)
+    stock = [" ".join(prose(dice, dice.randint(2, 6))) for _ in range(150)]
+    spellings = [str, str.upper, " {}\t".format, "É{}".format]
+    texts = [[dice.choice(spellings)(line) for line in dice.choices(stock, k=dice.randint(1, 8))] for _ in range(120)]
+
+    def key(line):
+        return ascii_lower(line).strip(" \t")
+
+    for doc_id, line in ((doc_id, line) for doc_id, lines in enumerate(texts) for line in lines):
+        holders[key(line)].add(doc_id)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    expected = [(n, "\n".join(line for line in own if keepers.get(key(line), n) == n)) for n, own in enumerate(texts)]
+    kept = dedup_lines(documents(spark, enumerate(map("\n".join, texts))))
+    assert tuples(kept, "doc_id", "kept_text") == expected and keepers
+
+
 def test_rewritten_documents_keep_their_columns_and_get_a_new_length(spark):
     rows = [*((doc_id, f"{COMMON}\nrest") for doc_id in range(3)), (3, None)]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))

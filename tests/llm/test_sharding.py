@@ -22,7 +22,16 @@ def loads_of(rows):
 
 def test_the_heap_gives_each_size_to_the_least_loaded_shard():
     assert schedule([7, 6, 5, 4, 3], [0, 0, 0]) == [0, 1, 2, 2, 1]
-    assert schedule([2, 2, 2], [5, 0, 0], first_shard=2) == [2, 1, 2]
+    assert schedule([2, 2, 2], [5, 0, 0]) == [1, 2, 1]
+
+
+def test_the_loads_are_those_of_placing_all_groups_one_by_one_largest_first(spark):
+    dice, loads = Random(6), [0] * 5
+    texts = [f"{n} " * dice.randint(1, 300) for n in range(200)]
+    texts += dice.choices(texts[:10], k=60)
+    for size in sorted((n * (len(text) + 1) for text, n in Counter(texts).items()), reverse=True):
+        loads[loads.index(min(loads))] += size
+    assert loads_of(dicts(assign_shards(documents(spark, enumerate(texts)), 5))) == sorted(loads)
 
 
 def test_lanes_make_up_for_large_groups_and_a_hot_group_gets_a_shard_alone(strained, monkeypatch):
