@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfunnel.llm.arrays import changes, from_binary, to_binary
-from fairfunnel.llm.execution import checkpoint, slices, text_of
+from fairfunnel.llm.execution import LONG_ROWS, checkpoint, slices, text_of
 from fairfunnel.llm.words import split_words
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.workers import ship_package
@@ -41,15 +41,6 @@ _ANSWERS = "block long, part long, counts binary, large_counts binary"
 
 _LARGE = 255
 
-# A block is a compressed row of about a megabyte, so Parquet must check its row group's size after every row.
-_BLOCK_FILES = {
-    "compression": "none",
-    "parquet.block.size": 8 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 1,
-    "parquet.enable.dictionary": False,
-}
-
 
 @dataclass(frozen=True)
 class Block:
@@ -75,7 +66,8 @@ def store_corpus(docs: DataFrame, folder: Location) -> Corpus:
     """Split the texts at white space once, so that every later pass sees the same blocks."""
     ship_package(docs.sparkSession)
     packed = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(_pack, _BLOCKS)
-    blocks = checkpoint(packed.withColumn("block", F.monotonically_increasing_id()), folder, **_BLOCK_FILES)
+    numbered = packed.withColumn("block", F.monotonically_increasing_id())
+    blocks = checkpoint(numbered, folder, compression="none", **LONG_ROWS)
     return Corpus(blocks, blocks.agg(F.sum("n_words")).first()[0] or 0)
 
 

@@ -31,6 +31,8 @@ from fairfunnel.sources.scratch import scratch_folder
 BLOCK_ENTRIES = 256
 # A family is compared in tiles of about this many sets, or of this many differing shingles.
 TILE_SETS, TILE_SHINGLES = 512, 250_000
+# When only components are wanted, each tile of a large family first meets this many.
+SCOUTED_TILES = 6
 
 _FINDINGS = "set_id long, linked_set_id long, n_links long"
 
@@ -44,8 +46,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     row is a copy like any other. Shingles are compared by 64-bit hashes.
 
     With ``count_links``, ``n_links`` is the number of other rows that a row is linked with. Loosely similar
-    members of one family then have to be compared with each other, tile by tile. Without it, a set that is
-    linked with its anchor needs no such comparison, and a family of any size takes linear work.
+    members of one family then have to be compared with each other, tile by tile. Without it, sets that are
+    known to be connected are not compared, and a family that hangs together takes linear work.
     """
     if width < 1:
         raise ValueError("a shingle needs at least one word")
@@ -79,6 +81,24 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return judged.where("is_copy IS NULL").unionByName(repeated).select("doc.*")
 
 
+def drop_former_duplicates(docs: DataFrame, originals: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Of the documents whose ``originals`` are near duplicates, keep the one that has lost least of its text.
+
+    Removing shared lines reduces all but one of some near copies to scraps, which no longer resemble each other.
+    Ties go to the lowest ``doc_id``. Rows without an id, an original or any words in it all stay.
+    """
+
+    def lengths(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("doc_id").agg(F.zeroifnull(F.max(F.octet_length("text"))).alias(name))
+
+    losses = checkpoint(lengths(docs, "now").join(lengths(originals, "before"), "doc_id"))
+    as_they_were = lookup(originals.select("doc_id", "text"), losses.hint("merge"), ["doc_id"], "left_semi")
+    members = similarity_classes(as_they_were, width, similarity, count_links=False).join(losses, "doc_id")
+    most_intact = first_per_key(members, ["component_id"], [F.col("before") - F.col("now"), "doc_id"])
+    scraps = members.select("doc_id").subtract(most_intact.select("doc_id"))
+    return attach(wrapped(docs), scraps, ["doc_id"], "left_anti").select("doc.*")
+
+
 def _distinct_sets(described: DataFrame) -> DataFrame:
     """One row for all the copies of a set that can have a link, under their lowest ``doc_id``."""
     alike = (F.any_value(name).alias(name) for name in ("size", "shared", "bands", "typicality"))
@@ -100,17 +120,59 @@ def _classes(sets: DataFrame, findings: DataFrame) -> DataFrame:
 def _find_links(sets: DataFrame, threshold: Threshold, count_links: bool, folder: Location) -> DataFrame:
     """Rows whose pairs of sets span every component, and whose ``n_links`` add up to each set's links."""
     members = checkpoint(_join_families(sets, threshold, count_links), folder)
+    placed = _placed(members.drop("prefix"))
+    if not count_links:
+        placed = _with_grown_cores(placed, sets, threshold, folder)
+    tiles = checkpoint(_tiles(placed, sets), folder)
+    pairs = _tile_pairs(tiles, _candidate_families(members, threshold))
+    return _within_cores(placed).unionByName(_verified(pairs, threshold))
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Add the number of tiles, the lowest set and the number of rows of each member's core or fringe."""
     weight = F.greatest(F.count("*") / TILE_SETS, F.sum(F.size("added") + F.size("removed")) / TILE_SHINGLES)
     groups = members.groupBy("family", "in_core").agg(
         F.ceil(weight).alias("n_tiles"), F.min("set_id").alias("linked_set_id"), F.sum("n_copies").alias("n_rows")
     )
-    placed = attach(members.drop("prefix"), groups, ["family", "in_core"])
-    within_cores = placed.where("in_core").select(
-        "set_id", "linked_set_id", (F.col("n_rows") - F.col("n_copies")).alias("n_links")
+    return attach(members, groups, ["family", "in_core"])
+
+
+def _within_cores(placed: DataFrame) -> DataFrame:
+    return placed.where("in_core").selectExpr("set_id", "linked_set_id", "n_rows - n_copies AS n_links")
+
+
+def _verified(tile_pairs: DataFrame, threshold: Threshold) -> DataFrame:
+    return tile_pairs.hint("rebalance").mapInArrow(lambda batches: _verify(batches, threshold), _FINDINGS)
+
+
+def _with_grown_cores(placed: DataFrame, sets: DataFrame, threshold: Threshold, folder: Location) -> DataFrame:
+    """In a family with a large fringe, let the core be the largest component that a linear number of comparisons finds.
+
+    Copies of a template that is not in the corpus are mostly too far from each other to link, yet nearly all are
+    connected. Each tile meets only the next few and one of the core. Whatever stays outside the new core is afterwards
+    compared with everything, so no link between two components is lost.
+    """
+    crowded = placed.where(f"NOT in_core AND n_tiles > {2 * SCOUTED_TILES}").select("family").distinct()
+    if crowded.isEmpty():
+        return placed
+    members = checkpoint(lookup(placed, crowded, ["family"], "left_semi"), folder)
+    tiles = checkpoint(_tiles(members, sets), folder)
+    # Number -1 stands for the first tile of the core.
+    ahead = ", ".join(f"(place.number + {step}) % n_tiles" for step in range(SCOUTED_TILES))
+    scouts = tiles.where("NOT place.in_core").selectExpr("*", f"explode(array(-1, {ahead})) AS number")
+    others = tiles.where("NOT place.in_core OR place.number = 0").selectExpr(
+        "family", "if(place.in_core, -1, place.number) AS number", "place AS other_place", "tile AS other_tile"
     )
-    tiles = checkpoint(_tiles(placed, sets), folder)
-    pairs = _tile_pairs(tiles, _candidate_families(members, threshold))
-    return within_cores.unionByName(pairs.mapInArrow(lambda batches: _verify(batches, threshold), _FINDINGS))
+    pairs = lookup(scouts, others, ["family", "number"], "inner")
+    scouted = _verified(pairs.selectExpr("tile", "other_tile", "place = other_place"), threshold)
+    links = checkpoint(scouted.unionByName(_within_cores(members)), folder)
+    roots = connected_components(links, "set_id", "linked_set_id").toDF("set_id", "root")
+    rooted = checkpoint(members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), folder)
+    sizes = rooted.groupBy("family", "root").count()
+    largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root")).root.alias("largest"))
+    regrouped = attach(rooted, largest, ["family"]).withColumn("in_core", F.col("root") == F.col("largest"))
+    grown = _placed(regrouped.drop("root", "largest", "n_tiles", "linked_set_id", "n_rows"))
+    return lookup(placed, crowded, ["family"], "left_anti").unionByName(grown)
 
 
 def _choose_anchors(sets: DataFrame) -> DataFrame:
@@ -206,22 +268,19 @@ def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows of bounded size, each with some members of a family and its anchor."""
     member = F.struct("set_id", "n_copies", "size", "added", "removed")
     number = F.pmod(F.xxhash64("set_id"), "n_tiles").alias("number")
-    tiles = placed.groupBy("family", "in_core", number).agg(F.collect_list(member).alias("members"))
-    return lookup(tiles, _anchors(sets), ["family"], "inner").select(
-        "family", F.struct("in_core", "number").alias("place"), F.struct("anchor", "members").alias("tile")
-    )
+    tiles = placed.groupBy("family", "in_core", "n_tiles", number).agg(F.collect_list(member).alias("members"))
+    anchored = lookup(tiles, _anchors(sets), ["family"], "inner")
+    return anchored.selectExpr("family", "n_tiles", "struct(in_core, number) place", "struct(anchor, members) tile")
 
 
 def _tile_pairs(tiles: DataFrame, candidates: DataFrame) -> DataFrame:
     """The tiles to compare: across candidate families, and within a family unless both are of its core."""
     with_fringe = tiles.where("NOT place.in_core").select("family", F.col("family").alias("other"))
     families = candidates.unionByName(with_fringe).distinct()
-    others = tiles.toDF("other", "other_place", "other_tile")
+    others = tiles.drop("n_tiles").toDF("other", "other_place", "other_tile")
     pairs = lookup(lookup(families, tiles, ["family"], "inner"), others, ["other"], "inner")
     needed = pairs.where("family != other OR (NOT place.in_core AND place <= other_place)")
-    return needed.select(
-        "tile", "other_tile", F.expr("family = other AND place = other_place AS same")
-    ).hint("rebalance")
+    return needed.selectExpr("tile", "other_tile", "family = other AND place = other_place AS same")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,7 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that are linked by a Jaccard similarity of 0.85 in four-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"), width=4, similarity=0.85)
+    return similarity_classes(read_table(spark, data_dir, "documents"), width=4, similarity=0.85, count_links=False)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

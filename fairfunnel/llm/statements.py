@@ -23,8 +23,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT other, source FROM reached JOIN links USING (doc_id) WHERE source < other
 )
-SELECT doc_id, n_shingles, (SELECT min(source) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(source) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 
@@ -128,7 +127,7 @@ FROM texts LEFT JOIN scored USING (doc_id)
 GROUP BY doc_id
 """
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_FOLDED = _LOWER("coalesce(text, '')")
 
 COLLOCATIONS_SQL = rf"""
 WITH pieces AS (

@@ -3,10 +3,12 @@
 import hashlib
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from fairfunnel.plans.frames import literal_frame
-from tests.llm.corpus import documents, prose
-from tests.tables import tuples
+from tests.llm.corpus import assert_same_columns, documents, prose
+from tests.tables import column, tuples
 
 
 def write_folder(spark, folder, texts, benchmark):
@@ -36,6 +38,35 @@ def test_every_stage_takes_effect(spark, out):
     assert tuples(corpus_pipeline.run(spark, out), "doc_id", "decoded_sha256") == digests
 
 
+def test_one_of_six_near_copies_survives_although_line_dedup_makes_scraps_of_the_others(spark, out):
+    dice = Random(1)
+    lines = [" ".join(prose(dice, 40)) for _ in range(10)]
+    copies = ["\n".join([*lines[:n], f"{lines[n]} edited", *lines[n + 1 :]]) for n in range(6)]
+    write_folder(spark, out, enumerate(copies), [])
+    survivors = tuples(corpus_pipeline.run(spark, out), "doc_id", "decoded_sha256")
+    assert survivors == [(5, hashlib.sha256(copies[5].encode()).hexdigest())]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 1, 1]),
+        ("line_dedup", [None, 1, 1]),
+        ("jaccard_join", [None, 1, 2, 3]),
+        ("decontamination", [None, 1, 1, 2, 3]),
+        ("bpe_encoding", [None, 1, 1, 2, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, out, name, kept):
+    long_text, other = (" ".join(prose(Random(n), n)) for n in (30_000, 20))
+    rows = [(1, long_text), (1, long_text), (2, None), (3, ""), (None, other)]
+    write_folder(spark, out, rows, [])
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), out)
+    assert column(result, "doc_id") == kept
+    if name != "bpe_encoding":
+        assert_same_columns(result, documents(spark, rows))
+
+
 def test_an_empty_corpus_passes_through(spark, out):
     write_folder(spark, out, [], [])
     assert corpus_pipeline.run(spark, out).collect() == []

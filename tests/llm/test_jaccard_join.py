@@ -23,8 +23,9 @@ def brute_force(rows, width, similarity):
         if overlap and overlap >= least * (len(sets[one]) + len(sets[other]) - overlap):
             n_links[one] += 1
             n_links[other] += 1
-            united = members[one] | members[other]
-            members.update(dict.fromkeys(united, united))
+            if members[one] is not members[other]:
+                united = members[one] | members[other]
+                members.update(dict.fromkeys(united, united))
     lowest = [min(rows[member][0] for member in members[at]) for at in range(len(rows))]
     return [
         {"doc_id": doc_id, "n_shingles": len(sets[at]), "component_id": lowest[at], "n_links": n_links[at]}
@@ -62,6 +63,7 @@ def tangled_corpus():
 def test_links_and_components_equal_brute_force(strained, monkeypatch, width, similarity, count_links):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 7)
     monkeypatch.setattr(jaccard_join, "BLOCK_ENTRIES", 2)
+    monkeypatch.setattr(jaccard_join, "SCOUTED_TILES", 1)
     rows = tangled_corpus()
     classes = similarity_classes(documents(strained, rows), width, similarity, count_links)
     assert bag(classes) == bag(brute_force(rows, width, similarity), *classes.columns)
@@ -69,7 +71,28 @@ def test_links_and_components_equal_brute_force(strained, monkeypatch, width, si
 
 def test_the_job_equals_brute_force_on_the_sample_corpus(spark, shop):
     rows = [(row["doc_id"], row["text"]) for row in read_table(shop, "documents")]
-    assert bag(jobs.jaccard_join(spark, shop)) == bag(brute_force(rows, 4, 0.85))
+    classes = jobs.jaccard_join(spark, shop)
+    assert bag(classes) == bag(brute_force(rows, 4, 0.85), "doc_id", "n_shingles", "component_id")
+
+
+def test_four_times_the_copies_of_a_template_take_about_four_times_the_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 24)
+    dice, verify, n_tile_pairs = Random(2), jaccard_join._verified, []
+
+    def counted(pairs, threshold):
+        n_tile_pairs[-1] += pairs.count()
+        return verify(pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    template = prose(dice, 50)
+    for n_copies in (400, 1_600):
+        edits = [dice.sample(range(1, 49, 2), 2) for _ in range(n_copies)]
+        copies = ([f"{n}" * (at in own) + word for at, word in enumerate(template)] for n, own in enumerate(edits))
+        rows = list(enumerate(map(" ".join, copies)))
+        n_tile_pairs.append(0)
+        classes = similarity_classes(documents(spark, rows), 2, 0.75, count_links=False)
+        assert bag(classes) == bag(brute_force(rows, 2, 0.75), *classes.columns)
+    assert n_tile_pairs[1] < 6 * n_tile_pairs[0]
 
 
 def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
