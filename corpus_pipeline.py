@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and tokenise a training corpus.
 
-Each stage takes all that the stage before it kept. All but the last return the columns of ``documents``.
+Each stage takes all that the stage before it kept. All but the last return the columns of ``documents``, and hand
+any others on untouched, whatever their names. All read texts of any length whole, and let an empty table through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from fairfunnel.llm.bpe import encode_documents
 from fairfunnel.llm.decontamination import decontaminate
 from fairfunnel.llm.execution import checkpoint
-from fairfunnel.llm.jaccard_join import drop_near_duplicates
+from fairfunnel.llm.jaccard_join import drop_former_duplicates, drop_near_duplicates
 from fairfunnel.llm.jobs import default_tokenizer, read_table
 from fairfunnel.llm.line_dedup import drop_common_lines
 from fairfunnel.llm.quality import drop_low_quality
@@ -17,27 +18,46 @@ from fairfunnel.sources.scratch import scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or are unlike those labelled good."""
+    """Drop the documents that fail the base rules or are unlike those labelled good.
+
+    Null and empty texts fail. Each row is judged by its own text, so null and repeated ids do not matter.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that three or more documents have in only one, and drop what is left blank."""
-    return drop_common_lines(docs).where(F.col("text").rlike(r"\S"))
+    """Leave each long line that three or more documents have in only one, that with the highest id.
+
+    What is then shorter than the ten words of the base rules goes, and so do null and empty texts. Repeated rows
+    stay repeated.
+    """
+    return drop_common_lines(docs).where(F.col("text").rlike(r"\A(?:\s*+\S++){10}"))
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs, width=5, similarity=0.8)
+    """Keep one document of each group of near duplicates.
+
+    The groups are first those of the texts as they were before they lost any lines, where the most intact one
+    stays, and then those of the texts as they are. Ties go to the lowest id, and one of some repeated rows stays.
+    Rows without an id or without words all stay.
+    """
+    whole = drop_former_duplicates(docs, read_table(spark, sf_dir, "documents"), width=5, similarity=0.8)
+    return drop_near_duplicates(whole, width=5, similarity=0.8)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Each row is judged by its own text, so null and repeated ids do not matter.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into its token ids, with a digest of the text that they decode to."""
+    """Turn each document into its token ids, with a digest of the text that they decode to.
+
+    A null or empty text has no tokens. Every row gives one row, whatever its id.
+    """
     coded = encode_documents(docs, default_tokenizer())
     return coded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
