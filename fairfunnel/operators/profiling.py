@@ -8,13 +8,16 @@ from pyspark.sql import types as T
 
 from fairfunnel.functions.arithmetic import rounded_ratio
 from fairfunnel.functions.clock import week_start
-from fairfunnel.plans.frames import union_all
+from fairfunnel.plans.frames import literal_frame, union_all
 from fairfunnel.plans.ranking import with_position
 from fairfunnel.plans.skew import task_group
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
 _SKETCH_PRECISION = 14
 
+_FLOATING = T.FloatType | T.DoubleType
+_COLUMN_LABELS = "column_no int, table_name string, column_name string, dtype string"
+
 
 def overview(events: DataFrame) -> DataFrame:
     """One row with the number of events and of distinct users and products."""
@@ -25,23 +28,16 @@ def overview(events: DataFrame) -> DataFrame:
     )
 
 
-def _column_totals(table: DataFrame, field: T.StructField) -> DataFrame:
-    """One row of totals for a column, in terms that are the same for every type."""
-    value = F.col(f"`{field.name}`")
-    is_floating = isinstance(field.dataType, T.FloatType | T.DoubleType)
-    tally = table.groupBy((F.nanvl(value, F.lit(None)) if is_floating else value).alias("value")).count()
-    number = "value" if isinstance(field.dataType, T.NumericType) else "int(NULL)"
-    exact, floating = ("int(NULL)", number) if is_floating else (number, "int(NULL)")
-    totals = tally.selectExpr(
-        "coalesce(sum(count), 0) AS n_rows",
-        "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS n_null",
-        "count(value) AS n_unique",
-        f"double(min({number})) AS min_value",
-        f"double(max({number})) AS max_value",
-        f"sum({exact} * count::decimal(15,0))::decimal(38,4) AS exact_sum",
-        f"sum(double({floating}) * count) AS floating_sum",
-    )
-    return totals.withColumns({"column_name": F.lit(field.name), "dtype": F.lit(field.dataType.simpleString())})
+def _value_counts(columns: Sequence[tuple[DataFrame, T.StructField]], slots: Mapping[T.DataType, str]) -> DataFrame:
+    """Count the values of all columns in one shuffle. A value lies in the slot for its type; the others are null."""
+
+    def slotted(number: int, table: DataFrame, field: T.StructField) -> DataFrame:
+        value = f"nanvl(`{field.name}`, NULL)" if isinstance(field.dataType, _FLOATING) else f"`{field.name}`"
+        held = (f"{value if kind == field.dataType else 'NULL'} AS {slot}" for kind, slot in slots.items())
+        return table.selectExpr(f"{number} AS column_no", *held)
+
+    values = union_all(slotted(number, *column) for number, column in enumerate(columns))
+    return values.groupBy(*values.columns).count()
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,11 +46,29 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each column is read once and on its own, and all measures follow from the counts of its values.
     NaN counts as null.
     """
-    totals = union_all(
-        _column_totals(table, field).withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-        for field in table.schema
+    fields = [(name, field) for name, table in tables.items() for field in table.schema]
+    slots = {field.dataType: f"slot_{number}" for number, (_, field) in enumerate(fields)}
+    floating = [slot for kind, slot in slots.items() if isinstance(kind, _FLOATING)]
+    exact = [slot for kind, slot in slots.items() if isinstance(kind, T.NumericType) and slot not in floating]
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+
+    def of_any(measure: str, held_in: Sequence[str]) -> str:
+        return f"coalesce({', '.join(map(measure.format, held_in or ['int(NULL)']))})"
+
+    measures = (
+        "sum(count) AS n_rows",
+        f"sum(count) FILTER (WHERE {is_null}) AS n_null",
+        f"count_if(NOT ({is_null})) AS n_unique",
+        f"{of_any('double(min({}))', exact + floating)} AS min_value",
+        f"{of_any('double(max({}))', exact + floating)} AS max_value",
+        f"{of_any('sum({} * count::decimal(15,0))::decimal(38,4)', exact)} AS exact_sum",
+        f"{of_any('sum(double({}) * count)', floating)} AS floating_sum",
     )
+    counts = _value_counts([(tables[name], field) for name, field in fields], slots)
+    labels = ((number, name, field.name, field.dataType.simpleString()) for number, (name, field) in enumerate(fields))
+    named = literal_frame(counts.sparkSession, labels, _COLUMN_LABELS)
+    measured = counts.groupBy("column_no").agg(*map(F.expr, measures))
+    totals = named.join(F.broadcast(measured), "column_no", "left").fillna(0, ["n_rows", "n_null", "n_unique"])
     n_values = F.col("n_rows") - F.col("n_null")
     floating_mean = F.bround(F.try_divide("floating_sum", n_values), 2)
     return totals.select(
