@@ -119,7 +119,8 @@ def update_people(commit: Commit, events: DataFrame, changes: DataFrame | None,
     )
     user_ids = distinct_users(newcomers, *affected)
     people = _touched(commit, "user", "user_id", user_ids)
-    user_ids, user_pii = people.values or user_ids, in_clear(commit, people.rows_in("user_pii"))
+    user_ids = user_ids if people.values is None else people.values
+    user_pii = in_clear(commit, people.rows_in("user_pii"))
     current = people.rows_in("user_address").where("is_current").selectExpr("user_id", "address_id current_address_id")
     users = dimensions.users(user_ids, user_pii, people.rows_in(ACCOUNT_LOG)).join(current, "user_id", "left")
     writes = [partial(_write_master, people, "user", users, as_of)]

@@ -35,8 +35,14 @@ EXPORT_KEYS = "exports"
 _EVIDENCE = (CONSENTS, REWRITTEN, SERVED_REQUESTS, ERASED_RECOMMENDATIONS, SUBJECT_RECORDS)
 
 
-def write_subject_records(commit: Commit, records: DataFrame) -> None:
-    """Write a restricted export that is clustered and sorted by user, so that one user's part is cheap to read."""
+def write_subject_records(commit: Commit, records: DataFrame, earlier: DataFrame | None = None) -> None:
+    """Write a restricted export that is clustered and sorted by user, so that one user's part is cheap to read.
+
+    ``earlier`` may have stored records that are to stay in it.
+    """
+    if vault := KeyVault.of(commit, EXPORT_KEYS):
+        records = vault.seal(records, ["record"])
+    records = records if earlier is None else records.unionByName(earlier)
     by_user = records.hint("rebalance", "user_id").sortWithinPartitions("user_id", "table_name")
     commit.write(SUBJECT_RECORDS, by_user, restricted=True)
 
@@ -48,8 +54,9 @@ def read_subject_records(folder: Outputs, user_id: int) -> DataFrame:
 
 
 def _personal_tables(store: Store) -> list[str]:
-    columns = concurrently(store.spark, *(partial(lambda name: store.scan(name).columns, t) for t in store.tables()))
-    return [table for table, own in zip(store.tables(), columns, strict=True) if {"user_id", "rec_id"} & set(own)]
+    names = store.tables()
+    tables = concurrently(store.spark, *(partial(store.scan, name) for name in names))
+    return [name for name, rows in zip(names, tables, strict=True) if {"user_id", "rec_id"} & set(rows.columns)]
 
 
 def _remnants(tables: TableSource, names: Iterable[str], erased: Subjects) -> dict[str, int]:
@@ -100,11 +107,8 @@ def serve_requests(store: Store, account_changes: DataFrame) -> None:
 
 def _export(commit: Commit, requesters: Subjects, tables: Iterable[str]) -> None:
     records = requesters.records({table: in_clear(commit, commit.read(table)) for table in tables})
-    if vault := KeyVault.of(commit, EXPORT_KEYS):
-        records = vault.seal(records, ["record"])
-    if commit.has(SUBJECT_RECORDS):
-        records = records.unionByName(requesters.erased_from(commit.read(SUBJECT_RECORDS)))
-    write_subject_records(commit, records)
+    earlier = requesters.erased_from(commit.read(SUBJECT_RECORDS)) if commit.has(SUBJECT_RECORDS) else None
+    write_subject_records(commit, records, earlier)
     record_access(commit, READ_PII, "user_pii", "subject access requests")
 
 
