@@ -132,8 +132,9 @@ def count_phrases(
         keys, sums = _add_up(rows)
         return pa.table({"key": keys.cast(pa.string()), "count": sums}).filter(sums >= min_count)
 
-    # Shards are dealt to merges by their first row's number, which also spreads shards with equal texts.
-    drawn = texts.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    # All shards of a task go to the same merges, so a task that is run again sends each merge the same sums,
+    # even if its rows come in another order.
+    drawn = texts.withColumn("draw", F.xxhash64(F.spark_partition_id()))
     parts = drawn.mapInArrow(partial(_index_shards, longest, shard_bytes, fan_out, n_levels), _PARTS)
     for level in range(1, n_levels):
         parts = merge(level, parts)
