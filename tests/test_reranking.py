@@ -71,6 +71,13 @@ def test_of_many_equal_lists_only_as_many_change_as_must(either_session, make_sh
     assert column(Store(either_session, out).read("audit_log"), "action") == ["JOIN_DEMOGRAPHIC"]
 
 
+def test_the_sample_shop_is_repaired_no_further_than_the_limit(spark, shop):
+    result = recommender.fair_rerank(spark, shop)
+    repaired = column(result.where("status = 'repaired'").select("ratio_after").distinct(), "ratio_after")
+    assert repaired and all(1.13 < ratio <= 1.15 for ratio in repaired)
+    assert result.where("base_rank != new_rank AND (cohort = 'low' OR status = 'unchanged')").isEmpty()
+
+
 def test_ratios_on_the_limit_or_without_a_value_leave_the_ranks_alone(spark, make_shop):
     unusable = [(None, 1), (1.5, 1), (float("nan"), 1), (0.5, None), (0.5, -1)]
     shop, _, _ = shop_of(make_shop, [([[(0.9, 130), (0.1, 85), *unusable]], 100), ([[(0.9, 9), (0.1, 1)]], 0)])

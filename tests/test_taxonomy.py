@@ -1,5 +1,6 @@
 """Suggested paths equal an all-pairs search, and re-tags equal an exhaustive one."""
 
+from collections import defaultdict
 from itertools import groupby, pairwise, product
 from random import Random
 
@@ -8,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairfunnel.jobs import cleansing
-from fairfunnel.operators.taxonomy import retag_history
+from fairfunnel.operators.taxonomy import TAGS, retag_history
 from fairfunnel.plans.edit_distance import candidate_pairs, within_distance
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.segmentation import Step, solve_slice
-from tests.tables import at, event, frame, tuples
+from tests.tables import at, event, frame, read_table, tuples
 
 
 def edit_distance(a, b):
@@ -81,6 +82,32 @@ def test_short_series_get_the_best_of_all_assignments(stretches):
     assert [(run["since"], run["value"]) for run in solved] == [next(run) for _, run in best]
 
 
+def best_by_forward_search(instants):
+    """A plain forward search. A history is its cost, its changes, and its labels as one character each."""
+    names = sorted(set().union(*instants))
+    histories = dict.fromkeys(names, (0, 0, ""))
+    for seen in instants:
+        cost, n_changes, labels = min(histories.values())
+        best = {name: min(own, (cost + 2, n_changes + 1, labels)) for name, own in histories.items()}
+        histories = {n: (c + len(seen - {n}), k, past + chr(names.index(n))) for n, (c, k, past) in best.items()}
+    return [names[ord(label)] for label in min(histories.values())[2]]
+
+
+def test_the_sample_shop_gets_the_history_of_a_plain_search(spark, shop):
+    series, expected = defaultdict(lambda: defaultdict(set)), []
+    for row, tag in product(read_table(shop, "ecommerce_events"), TAGS):
+        if None not in (row["product_id"], row["event_time"], row[tag]):
+            series[row["product_id"], tag][row["event_time"]].add(row[tag])
+    for key, seen in series.items():
+        assigned = zip(sorted(seen), best_by_forward_search([*map(seen.get, sorted(seen))]), strict=True)
+        for label, run in groupby(assigned, key=lambda pair: pair[1]):
+            times = [time for time, _ in run]
+            expected.append((*key, times[0], label, sum(len(seen[time] - {label}) for time in times)))
+    history = cleansing.product_retag_history(spark, shop)
+    assert tuples(history, "product_id", "attribute", "valid_from", "value", "n_noise") == sorted(expected)
+    assert len(expected) > len(series)
+
+
 def test_a_planted_retag_is_dated_and_stray_values_are_not(spark, make_shop):
     brands = ["acme"] * 4 + ["Acme"] * 2 + ["acme"] * 3 + ["bolt"] * 3 + ["", "bolt", None, "acme"]
     events = [event(event_time=at(second), brand=brand) for second, brand in enumerate(brands)]
