@@ -10,6 +10,11 @@ A row per n-gram would shuffle many times the size of the corpus. Instead a row
 the n-grams of one block that fall into one hash partition, and the join merges sorted runs. An n-gram
 occurs once per block however frequent it is, which keeps the partitions even. Blocks and partitions
 have a fixed size; it is their number that grows with the corpus.
+
+A run for every block and partition would end up with one n-gram in it. So a block is dealt into at most
+``MAX_FAN_OUT`` ranges. If there are more partitions, a task merges one range of a *bundle* of blocks and deals the
+sums into finer ranges, level by level, and the answers travel back the same way. Runs thus stay long at any corpus
+size, and even an n-gram of every block reaches a task a bounded number of times.
 """
 
 import math
@@ -19,9 +24,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.arithmetic import whole_quotient
 from fairfunnel.llm.arrays import changes, from_binary, to_binary
 from fairfunnel.llm.execution import LONG_ROWS, checkpoint, slices, text_of
 from fairfunnel.llm.words import split_words
@@ -30,9 +36,7 @@ from fairfunnel.plans.workers import ship_package
 from fairfunnel.sources.filesystem import Location
 
 GRAMS_PER_PARTITION = 1_500_000
-# The commonest n-grams are in every block. Beyond this many words, even one run per block is too much for a
-# task, so each partition is salted by block and counted in two steps.
-WORDS_PER_SALT = 10**11
+MAX_FAN_OUT = 8192
 
 _BLOCKS = "n_words long, doc_ids array<long>, bounds binary, vocabulary binary, word_ids binary"
 _RUNS = "part long, block long, grams binary, counts binary, large_counts binary"
@@ -110,44 +114,98 @@ def _counts_in(runs: pa.Table) -> np.ndarray:
     return counts
 
 
-def _explode(blocks: DataFrame, grams_of: GramsOf, parts: range, n_parts: int) -> DataFrame:
-    """One run per block for each of the given partitions, which are equal ranges of the hash space."""
-    width = np.uint64((1 << 63) // n_parts + 1)
+def _add_up(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some runs in ascending order, and their totals."""
+    grams = from_binary(runs["grams"], np.uint64)[0]
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    firsts = np.flatnonzero(changes(grams))
+    return grams[firsts], np.add.reduceat(_counts_in(runs)[order], firsts)
+
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                grams = grams_of(_unpack(batch, at))
-                part = (grams >> 1) // width
-                grams, counts = np.unique(grams[(part >= parts.start) & (part < parts.stop)], return_counts=True)
-                part = ((grams >> 1) // width).astype(np.int64)
-                bounds = np.append(np.flatnonzero(changes(part)), len(grams))
-                columns = {
-                    "part": part[bounds[:-1]],
-                    "block": pa.repeat(batch["block"][at], len(bounds) - 1),
-                    "grams": to_binary(grams, bounds),
-                    **_count_columns(counts, bounds),
-                }
-                yield pa.record_batch(columns)
+def _hand_back(runs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer the runs of a bundle from the answers to their sum."""
+    asked, bounds = from_binary(runs["grams"], np.uint64)
+    found = _counts_in(answers.sort_by("finer_part"))[np.unique(asked, return_inverse=True)[1]]
+    return pa.table({"block": runs["block"], "part": runs["part"], **_count_columns(found, bounds)})
 
-    return blocks.mapInArrow(runs, _RUNS)
 
+@dataclass(frozen=True)
+class MergeTree:
+    """The way from blocks to partitions, which are equal ranges of the hash space.
+
+    At a given ``height``, a ``part`` spans ``fan_out ** height`` partitions.
+    """
 
-def _count_table(runs: DataFrame, by: list[str], min_count: int) -> DataFrame:
-    """One sorted run per group, with the total of each n-gram that reaches ``min_count``."""
+    n_sweeps: int
+    n_levels: int
+    fan_out: int
+
+    @classmethod
+    def for_corpus(cls, n_words: int, grams_per_word: int) -> "MergeTree":
+        """The flattest tree that will do. Each level is another shuffle, which smaller sweeps make up for."""
+        n_partitions, n_levels = max(n_words, 1) / GRAMS_PER_PARTITION, 1
+        while n_levels * MAX_FAN_OUT**n_levels < n_partitions:
+            n_levels += 1
+        return cls(grams_per_word * n_levels, n_levels, math.ceil((n_partitions / n_levels) ** (1 / n_levels)))
+
+    def _part_of(self, grams: np.ndarray, height: int) -> np.ndarray:
+        width = (1 << 63) // (self.n_sweeps * self.fan_out**self.n_levels) + 1
+        return ((grams >> 1) // np.uint64(width * self.fan_out**height)).view(np.int64)
+
+    def _deal(self, grams: np.ndarray, counts: np.ndarray, block: pa.Scalar, height: int) -> pa.RecordBatch:
+        part = self._part_of(grams, height)
+        bounds = np.append(np.flatnonzero(changes(part)), len(grams))
+        labels = {"part": part[bounds[:-1]], "block": pa.repeat(block, len(bounds) - 1)}
+        return pa.record_batch({**labels, "grams": to_binary(grams, bounds), **_count_columns(counts, bounds)})
+
+    def _bundled(self, runs: DataFrame, height: int) -> GroupedData:
+        block = F.xxhash64("block") if height == self.n_levels - 1 else F.col("block")
+        return runs.withColumn("bundle", F.pmod(block, F.lit(self.fan_out**height))).groupBy("part", "bundle")
+
+    def _merged(self, runs: DataFrame, height: int) -> DataFrame:
+        def merge(bundle: pa.Table) -> pa.Table:
+            return pa.table(self._deal(*_add_up(bundle), bundle["bundle"][0], height - 1))
+
+        return self._bundled(runs, height).applyInArrow(merge, _RUNS)
+
+    def explode(self, blocks: DataFrame, grams_of: GramsOf, sweep: int) -> list[DataFrame]:
+        """One sweep's runs by height. The last are those of the blocks; below, a ``block`` is a bundle."""
+
+        def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(len(batch)):
+                    grams = grams_of(_unpack(batch, at))
+                    distinct = np.unique(grams[self._part_of(grams, self.n_levels) == sweep], return_counts=True)
+                    yield self._deal(*distinct, batch["block"][at], self.n_levels - 1)
+
+        levels = [blocks.mapInArrow(runs, _RUNS)]
+        for height in range(self.n_levels - 1, 0, -1):
+            levels.insert(0, self._merged(levels[0], height))
+        return levels
+
+    def look_up(self, levels: list[DataFrame], table: DataFrame) -> DataFrame:
+        """Join the result of :meth:`explode` with a count table, and carry the answers back to the blocks."""
+        answers = levels[0].groupBy("part").cogroup(table.groupBy("part")).applyInArrow(_merge_join, _ANSWERS)
+        for height in range(1, self.n_levels):
+            answered = answers.withColumnsRenamed({"block": "bundle", "part": "finer_part"})
+            answered = answered.withColumn("part", whole_quotient("finer_part", F.lit(self.fan_out)))
+            bundles = self._bundled(levels[height], height).cogroup(answered.groupBy("part", "bundle"))
+            answers = bundles.applyInArrow(_hand_back, _ANSWERS)
+        return answers
+
+
+def _count_table(runs: DataFrame, min_count: int) -> DataFrame:
+    """One sorted run per partition, with the total of each n-gram that reaches ``min_count``."""
 
     def add_up(group: pa.Table) -> pa.Table:
-        grams, counts = from_binary(group["grams"], np.uint64)[0], _counts_in(group)
-        order = np.argsort(grams, kind="stable")
-        grams = grams[order]
-        firsts = np.flatnonzero(changes(grams))
-        totals = np.add.reduceat(counts[order], firsts)
+        grams, totals = _add_up(group)
         listed = totals >= min_count
         bounds = np.array([0, listed.sum()])
-        run = {"grams": to_binary(grams[firsts[listed]], bounds), **_count_columns(totals[listed], bounds)}
+        run = {"grams": to_binary(grams[listed], bounds), **_count_columns(totals[listed], bounds)}
         return pa.table({"part": group["part"][:1], **run})
 
-    return runs.groupBy(*by).applyInArrow(add_up, _COUNTS)
+    return runs.groupBy("part").applyInArrow(add_up, _COUNTS)
 
 
 def _merge_join(runs: pa.Table, table: pa.Table) -> pa.Table:
@@ -174,32 +232,20 @@ def join_counts(
     """Call ``summarise`` on each block of ``docs`` with how often its n-grams occur in ``counted``.
 
     The counts belong to the distinct values of ``grams_of(block)`` in ascending order. The hash space is
-    covered in ``grams_per_word`` sweeps, each of which frees its shuffle, so that no more than about one
-    n-gram per word is on disk at a time.
+    covered in sweeps, each of which frees its shuffles, so that no more than about one n-gram per word is on
+    disk at a time.
     """
-    n_words = max(docs.n_words, counted.n_words, 1)
-    n_sweeps, per_sweep = grams_per_word, math.ceil(n_words / GRAMS_PER_PARTITION)
+    tree = MergeTree.for_corpus(max(docs.n_words, counted.n_words), grams_per_word)
     # Most n-grams occur once. If a corpus is joined with its own counts, those need not be listed.
     unlisted = int(docs is counted)
-    n_salts = math.ceil(n_words / WORDS_PER_SALT)
 
     def sweep(number: int) -> DataFrame:
-        def salted_runs(corpus: Corpus) -> DataFrame:
-            parts = range(number * per_sweep, (number + 1) * per_sweep)
-            exploded = _explode(corpus.blocks, grams_of, parts, per_sweep * n_sweeps)
-            return exploded.withColumn("salt", F.pmod(F.hash("block"), F.lit(n_salts)))
-
-        runs, key = salted_runs(docs), ["part", "salt"]
-        source = runs if docs is counted else salted_runs(counted)
-        if n_salts == 1:
-            table = _count_table(source, key, unlisted + 1)
-        else:
-            table = _count_table(_count_table(source, key, 1), ["part"], unlisted + 1)
-        table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-        return checkpoint(runs.groupBy(*key).cogroup(table.groupBy(*key)).applyInArrow(_merge_join, _ANSWERS), folder)
+        levels = tree.explode(docs.blocks, grams_of, number)
+        source = levels if docs is counted else tree.explode(counted.blocks, grams_of, number)
+        return checkpoint(tree.look_up(levels, _count_table(source[0], unlisted + 1)), folder)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         return summarise(_unpack(block, 0), np.maximum(_counts_in(answers.sort_by("part")), unlisted))
 
-    answers = union_all([sweep(number) for number in range(n_sweeps)])
+    answers = union_all([sweep(number) for number in range(tree.n_sweeps)])
     return docs.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)

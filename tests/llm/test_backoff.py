@@ -47,9 +47,9 @@ def test_scores_worked_by_hand(spark):
     assert tuples(scores) == [(1, *scored), (2, *scored), (3, 0, 0, 0, 0.0, None)]
 
 
-@pytest.mark.parametrize(("order", "words_per_salt"), [(1, 5_000), (4, 10**9)])
-def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order, words_per_salt):
-    monkeypatch.setattr(gram_counts, "WORDS_PER_SALT", words_per_salt)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 4), (4, 1_000)])
+def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(gram_counts, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(gram_counts, "GRAMS_PER_PARTITION", 1_000)
     rows = odd_rows()
     counts = count((text for _, text in rows), order)
