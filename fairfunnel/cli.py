@@ -58,7 +58,12 @@ MODEL_GATES = {
     "sequential_fairness_gate": "decision = 'block'",
     "screen_geo_features": "model_blocked",
 }
-GATES = {**MODEL_GATES, "rule_catalogue_gate": "NOT passed", "warehouse_integrity": "NOT passed"}
+GATES = {
+    **MODEL_GATES,
+    "rule_catalogue_gate": "NOT passed",
+    "warehouse_integrity": "NOT passed",
+    "master_key_status": "action != 'none'",
+}
 GATE_FAILED = 3
 
 

@@ -8,7 +8,7 @@ from fairfunnel.plans.frames import literal_frame
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.store import Outputs
 from fairfunnel.warehouse import model
-from fairfunnel.warehouse.key_vault import in_clear
+from fairfunnel.warehouse.key_vault import KeyVault, in_clear, master_key_report, vaults_in
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -21,3 +21,24 @@ def warehouse_integrity(spark: SparkSession, data_dir: str, *, as_of: datetime =
     counts = model.violations({table: in_clear(store, store.read(table)) for table in store.tables()}, as_of)
     rows = [(name, n_offenders, n_offenders == 0) for name, n_offenders in counts.items()]
     return literal_frame(spark, rows, "constraint_name string, n_offenders bigint, passed boolean")
+
+
+def master_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each master key of a key folder what it still opens, and which ``action`` finishes the erasures.
+
+    ``replace``: the current key opens old copies of withdrawn keys, so put a new one before it. ``rotate``: an
+    earlier key is still needed, so run ``rotate_master_key``. ``destroy``: this folder no longer needs it.
+    ``restore``: it is needed but not held. ``delete_old_copies``: withdrawn keys were once stored in clear.
+    """
+    return master_key_report(spark, data_dir)
+
+
+def rotate_master_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrap all keys of a key folder under the current master key, so that the earlier ones can be destroyed.
+
+    That ends every backup of the folder, and with it every key withdrawn so far. No data is rewritten, and a
+    stopped run can be repeated. Returns the ``master_key_status`` afterwards.
+    """
+    for vault in vaults_in(spark, data_dir):
+        KeyVault(spark, str(vault.root)).rewrap()
+    return master_key_report(spark, data_dir)

@@ -2,17 +2,22 @@
 
 Backups and superseded files cannot be edited. If all their personal values are sealed, they need not be: once a
 user's key is withdrawn, no copy anywhere can be read. The key folder is then the one small thing to keep clean.
+With :mod:`~fairfunnel.operators.master_keys` even that may be backed up: rewrap the remaining keys after a withdrawal,
+and destroy the earlier master key.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairfunnel.operators import encryption
+from fairfunnel.operators.constraints import require_none
 from fairfunnel.operators.encryption import PERSONAL_COLUMNS
 from fairfunnel.operators.enrichment import distinct_users
+from fairfunnel.operators.master_keys import MASTER_KEY_FILE, UNWRAPPED, MasterKeys, master_id
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import APPEND, Commit, Outputs, Store
@@ -20,8 +25,23 @@ from fairfunnel.warehouse.erasures import EarlierCopiesRemain
 
 KEYS, WITHDRAWN = "user_keys", "withdrawn_users"
 
+# An export has to stay readable after its user's erasure, until it is handed over, so it has keys of its own.
+EXPORT_KEYS = "exports"
+
 # The note in which a sealed output folder names its key folder.
 _KEY_FOLDER = "key_folder"
+# The note in which a vault lists the master keys that its live keys need.
+_MASTER_IDS = "master_ids"
+
+
+class MasterKeysRemain(Exception):
+    """A withdrawal is published, but master keys that are still held open earlier copies of the withdrawn keys."""
+
+    def __init__(self, master_ids: Iterable[str]):
+        super().__init__(
+            f"withdrawn keys can still be unwrapped with {', '.join(sorted(master_ids))}; put a new master key first "
+            f"in {MASTER_KEY_FILE}, run rotate_master_key, destroy the earlier ones, then run the job again"
+        )
 
 
 class KeyVault:
@@ -47,11 +67,23 @@ class KeyVault:
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.store.read(name) if self.store.has(name) else literal_frame(self.store.spark, [], schema)
 
+    def _masters(self) -> MasterKeys:
+        """A session without the vault's master keys must neither add keys in clear nor take old ones for dead."""
+        masters = MasterKeys.of(self.store.spark)
+        if missing := sorted({*self.store.notes.get(_MASTER_IDS, ())} - masters.held):
+            raise PermissionError(f"{self.store.root} needs master key {', '.join(missing)} in {MASTER_KEY_FILE}")
+        return masters
+
     @property
-    def keys(self) -> DataFrame:
-        """The ``secret_key`` of every ``user_id`` that has one."""
+    def _stored_keys(self) -> DataFrame:
         return self._table(KEYS, "user_id long, secret_key binary")
 
+    @property
+    def keys(self) -> DataFrame:
+        """The ``secret_key`` of every ``user_id`` that has one, in clear."""
+        masters = self._masters()
+        return self._stored_keys if masters.current == UNWRAPPED else masters.unwrap(self._stored_keys)
+
     def _never_withdrawn(self, users: DataFrame) -> DataFrame:
         return distinct_users(users).join(self._table(WITHDRAWN, "user_id long"), "user_id", "left_anti")
 
@@ -60,9 +92,11 @@ class KeyVault:
 
         A user whose key was withdrawn gets no new one, and their values are dropped.
         """
+        masters = self._masters()
         with self.store.commit("key-issue") as commit:
-            keyless = self._never_withdrawn(rows).join(self.keys, "user_id", "left_anti")
-            commit.write(KEYS, encryption.with_new_keys(keyless), APPEND, restricted=True)
+            keyless = self._never_withdrawn(rows).join(self._stored_keys, "user_id", "left_anti")
+            commit.write(KEYS, masters.wrap(encryption.with_new_keys(keyless)), APPEND, restricted=True)
+            commit.notes[_MASTER_IDS] = sorted({*commit.notes.get(_MASTER_IDS, ()), masters.current})
         return encryption.seal(rows, self.keys, columns)
 
     def unseal(self, rows: DataFrame, columns: Iterable[str] = PERSONAL_COLUMNS) -> DataFrame:
@@ -73,17 +107,74 @@ class KeyVault:
         """Give up the keys of some users for ever, and return the key table without them.
 
         The library never deletes what another run wrote. If an earlier version of the key table still holds one of
-        those keys, this fails until its holder has deleted that version.
+        those keys, this fails until its holder has destroyed the master key that wraps it, or deleted that version.
         """
+        masters = self._masters()
         with self.store.commit("key-withdrawal") as commit:
             leaving = materialize(self._never_withdrawn(users), into=commit.work)
             commit.write(WITHDRAWN, leaving, APPEND)
-            if not (self.store.has(KEYS) and self.keys.join(leaving, "user_id", "left_semi").isEmpty()):
-                commit.write(KEYS, self.keys.join(leaving, "user_id", "left_anti"), restricted=True)
-        if not self.store.read_leftovers(KEYS).join(self.store.read(WITHDRAWN), "user_id", "left_semi").isEmpty():
+            if not (self.store.has(KEYS) and self._stored_keys.join(leaving, "user_id", "left_semi").isEmpty()):
+                commit.write(KEYS, self._stored_keys.join(leaving, "user_id", "left_anti"), restricted=True)
+        exposing = masters.held & _count_per_master(_withdrawn_leftovers(self.store)).keys()
+        if UNWRAPPED in exposing:
             raise EarlierCopiesRemain(self.store, [KEYS])
+        if exposing:
+            raise MasterKeysRemain(exposing)
         return self.keys
 
+    def rewrap(self) -> None:
+        """Put all keys under the current master key. No sealed value changes, and a second call writes nothing.
+
+        The earlier master keys are about to be destroyed, so the new table must read back before it is published.
+        """
+        masters = self._masters()
+        if self._stored_keys.where(master_id() != masters.current).isEmpty():
+            return
+        with self.store.commit("key-rotation") as commit:
+            keys = self.keys
+            written = commit.write(KEYS, masters.wrap(keys), restricted=True)
+            require_none({"keys that do not read back": keys.exceptAll(masters.unwrap(written))})
+            commit.notes[_MASTER_IDS] = [masters.current]
+
+
+def _count_per_master(stored_keys: DataFrame) -> dict[str, int]:
+    return dict(stored_keys.groupBy(master_id()).count().collect())
+
+
+def _withdrawn_leftovers(vault: Outputs) -> DataFrame:
+    return vault.read_leftovers(KEYS).join(vault.read(WITHDRAWN), "user_id", "left_semi")
+
+
+def vaults_in(spark: SparkSession, key_folder: str) -> list[Outputs]:
+    """For reading, the vault of each purpose that a key folder has keys for."""
+    vaults = (Outputs(spark, path) for path in (key_folder, f"{key_folder}/{EXPORT_KEYS}"))
+    if not (found := [vault for vault in vaults if vault.has(KEYS)]):
+        raise FileNotFoundError(f"{key_folder} is not a key folder")
+    return found
+
+
+def master_key_report(spark: SparkSession, key_folder: str) -> DataFrame:
+    """Per master key: the live keys and the old copies of withdrawn ones that it wraps, and what to do with it."""
+    masters, live, withdrawn = MasterKeys.of(spark), Counter(), Counter()
+    for vault in vaults_in(spark, key_folder):
+        live.update(_count_per_master(vault.read(KEYS)))
+        if vault.has(WITHDRAWN):
+            withdrawn.update(_count_per_master(_withdrawn_leftovers(vault)))
+
+    def action(key_id: str) -> str:
+        if key_id not in masters.held:
+            return "restore" if live[key_id] else "none"
+        if key_id == UNWRAPPED and withdrawn[key_id]:
+            return "delete_old_copies"
+        if key_id == masters.current:
+            return "replace" if withdrawn[key_id] else "none"
+        return "rotate" if live[key_id] else "destroy"
+
+    ids = sorted({*live, *withdrawn, *masters.held - {UNWRAPPED}})
+    rows = [(key_id, key_id == masters.current, live[key_id], withdrawn[key_id], action(key_id)) for key_id in ids]
+    columns = "master_id string, is_current boolean, n_keys long, n_withdrawn_copies long, action string"
+    return literal_frame(spark, rows, columns)
+
 
 def sealed(commit: Commit, rows: DataFrame) -> DataFrame:
     """Rows with personal columns as an output folder stores them: encrypted if it has a vault."""

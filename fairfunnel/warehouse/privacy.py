@@ -22,15 +22,12 @@ from fairfunnel.warehouse.audit_trail import record_access
 from fairfunnel.warehouse.consent_table import CONSENTS, REWRITTEN
 from fairfunnel.warehouse.erasures import ERASED_RECOMMENDATIONS, SERVED_REQUESTS
 from fairfunnel.warehouse.fact_table import FACTS, VACATED_DAYS
-from fairfunnel.warehouse.key_vault import KeyVault, in_clear
+from fairfunnel.warehouse.key_vault import EXPORT_KEYS, KeyVault, in_clear
 from fairfunnel.warehouse.provenance_tables import RECOMMENDATIONS, SNAPSHOTS
 from fairfunnel.warehouse.session_table import SESSIONS, restate_sessions
 
 SUBJECT_RECORDS = "subject_records"
 
-# An export has to stay readable after its user's erasure, until it is handed over, so it has keys of its own.
-EXPORT_KEYS = "exports"
-
 # Evidence that outlives an erasure: what a user agreed to and asked for, and what they are to be handed.
 _EVIDENCE = (CONSENTS, REWRITTEN, SERVED_REQUESTS, ERASED_RECOMMENDATIONS, SUBJECT_RECORDS)
 
