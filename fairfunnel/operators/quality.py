@@ -153,8 +153,34 @@ def _tally(rows: DataFrame, counts: Mapping[str, tuple[Column, Column]]) -> Data
     return rows.agg(findings.alias("findings")).select(F.inline("findings"))
 
 
+def _per_product(events: DataFrame, faults: Mapping[str, Column], *extras: Column) -> DataFrame:
+    """Per product: its ``n`` events, those with each fault, and whether its category or brand varies.
+
+    ``extras`` aggregate over a product's distinct ``category_code`` values, each with its own ``n``.
+    """
+    # Spark would sort all events to find the extremes of a text, but not those of a number.
+    brand = F.when(F.isnotnull("brand"), F.xxhash64("brand"))
+    per_code = events.groupBy("product_id", "category_code").agg(
+        F.count("*").alias("n"),
+        F.min(brand).alias("lowest_brand"),
+        F.max(brand).alias("highest_brand"),
+        *(F.count_if(fault).alias(check) for check, fault in faults.items()),
+    )
+    return per_code.groupBy("product_id").agg(
+        (F.count("category_code") > 1).alias("category_conflicts"),
+        (F.min("lowest_brand") != F.max("highest_brand")).alias("brand_conflicts"),
+        *(F.sum(name).alias(name) for name in ("n", *faults)),
+        *extras,
+    )
+
+
+def _conflict_counts() -> dict[str, tuple[Column, Column]]:
+    is_product, checks = F.isnotnull("product_id"), ("category_conflicts", "brand_conflicts")
+    return {check: (F.count_if(is_product & F.col(check)), F.count_if(is_product)) for check in checks}
+
+
 def value_findings(events: DataFrame, as_of: datetime) -> DataFrame:
-    """The eight checks that look at one event at a time, in one pass."""
+    """The eight checks that look at one event at a time and the :func:`conflict_findings`, in one pass."""
     faults = {
         "null_category": F.isnull("category_code"),
         "null_brand": F.isnull("brand"),
@@ -164,14 +190,11 @@ def value_findings(events: DataFrame, as_of: datetime) -> DataFrame:
         "zero_price": F.col("price") == 0,
         "future_events": F.col("event_time") > instant(as_of),
     }
-    # Grouping by code first runs the pattern once per distinct code instead of once per event.
-    per_code = events.groupBy("category_code").agg(
-        F.count("*").alias("n"), *(F.count_if(fault).alias(check) for check, fault in faults.items())
-    )
+    malformed, coded = ~matches("category_code", _DOTTED_CODE), F.isnotnull("category_code")
+    by_code = total("n", malformed).alias("n_malformed"), total("n", coded).alias("n_coded")
     counts = {check: (total(check), total("n")) for check in faults}
-    malformed = ~matches("category_code", _DOTTED_CODE)
-    counts["category_format"] = (total("n", malformed), total("n", F.isnotnull("category_code")))
-    return _tally(per_code, counts)
+    counts["category_format"] = (total("n_malformed"), total("n_coded"))
+    return _tally(_per_product(events, faults, *by_code), counts | _conflict_counts())
 
 
 def repeat_findings(events: DataFrame) -> DataFrame:
@@ -182,16 +205,7 @@ def repeat_findings(events: DataFrame) -> DataFrame:
 
 def conflict_findings(events: DataFrame) -> DataFrame:
     """Products with more than one category code, and with more than one brand."""
-    attributes = {"category_conflicts": "category_code", "brand_conflicts": "brand"}
-
-    def varies(column: str) -> Column:
-        # Spark would sort all events to find the extremes of a text, but not those of a number.
-        code = F.when(F.isnotnull(column), F.xxhash64(column))
-        return F.min(code) != F.max(code)
-
-    by_product = events.where(F.isnotnull("product_id")).groupBy("product_id")
-    products = by_product.agg(*(varies(column).alias(check) for check, column in attributes.items()))
-    return _tally(products, {check: (F.count_if(check), F.count("*")) for check in attributes})
+    return _tally(_per_product(events, {}), _conflict_counts())
 
 
 def location_findings(events: DataFrame, locations: DataFrame) -> DataFrame:
@@ -222,14 +236,7 @@ def rank_issues(issues: DataFrame) -> DataFrame:
 
 def quality_issues(events: DataFrame, locations: DataFrame, as_of: datetime) -> DataFrame:
     """Run all checks and rank them. A check without violations still has its row."""
-    findings = union_all(
-        [
-            value_findings(events, as_of),
-            repeat_findings(events),
-            conflict_findings(events),
-            location_findings(events, locations),
-        ]
-    )
+    findings = union_all([value_findings(events, as_of), repeat_findings(events), location_findings(events, locations)])
     labels = literal_frame(
         events.sparkSession,
         [(number, name, *astuple(check)) for number, (name, check) in enumerate(CHECKS.items(), start=1)],
