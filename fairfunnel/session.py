@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No job adds classes to a session. With isolation, compiling a query asks the driver for every unknown name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The larger jobs compile more than the default hundred classes, and streams need theirs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike Spark's default type, this one has the statistics by which readers skip row groups.
