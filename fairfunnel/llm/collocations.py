@@ -70,6 +70,7 @@ def mine_collocations(docs: DataFrame, longest: int = 3, min_count: int = 10, to
 
     Only ``lang`` and ``text`` are read. A null language is ``und``, null and empty texts add nothing, a repeated
     row counts again, and a text of any length is read whole. A language without such phrases has no rows, and
-    neither has an empty table. :func:`rank_collocations` describes the score and its ties.
+    neither has an empty table. :func:`rank_collocations` describes the score and its ties. Extensions are counted
+    among the same phrases, so one of ``longest`` words has none.
     """
     return rank_collocations(checkpoint(count_phrases(docs, longest, min_count)), top)

@@ -8,8 +8,10 @@ and even the commonest phrase reaches it only once per row.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,53 +34,74 @@ UNKNOWN_LANGUAGE = "und"
 SHARD_BYTES = 6 << 20
 MAX_FAN_OUT = 1024
 
+_IS_BREAK = bytes(code in PHRASE_BREAKS for code in range(256))
 _PARTS = "part long, shard long, keys binary, counts binary"
 
 
-def count_shard(shard: pa.RecordBatch, longest: int) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The phrases of up to ``longest`` words in a shard's ``text``, and their counts.
+class _Dealt(NamedTuple):
+    """Phrases and their counts. Those of part ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    keys: pa.BinaryArray
+    counts: np.ndarray
+    bounds: np.ndarray
+
+
+def _part_order(draws: np.ndarray, fan_out: int) -> tuple[np.ndarray, np.ndarray]:
+    parts = (draws % fan_out).astype(np.uint16)
+    return np.argsort(parts, kind="stable"), bounds_of(np.bincount(parts, minlength=fan_out))
+
+
+def _count_shard(shard: pa.RecordBatch, longest: int, fan_out: int) -> Iterator[_Dealt]:
+    """For each length from 0 to ``longest``, the phrases in a shard's ``text``, dealt into ``fan_out`` parts.
 
     A phrase is keyed as its ``lang``, a space before each word, and a line feed. The phrase of no words counts
-    all words of its language.
+    all words of its language. A phrase's part follows from the hashes of its words, so it is only spelled out once,
+    in the place from which it is sent.
     """
     words, languages = split_words(shard["text"], PHRASE_BREAKS + WORD_BREAKS, lower=True), shard["lang"]
     languages = languages.cast(pa.binary()).dictionary_encode()
     ids, language_of, spelling_of = words.per_label(languages.indices.to_numpy())
 
-    raw, text_starts = from_binary(shard["text"])
-    breaks, text_numbers = np.flatnonzero(np.isin(raw, list(PHRASE_BREAKS), kind="table")), owners(words.bounds)
-    n_breaks_before = np.searchsorted(breaks, words.starts + text_starts[text_numbers])
-    piece_starts = np.flatnonzero(changes(text_numbers, n_breaks_before))
-    index = BidirectionalIndex(np.insert(ids + 1, np.append(piece_starts[1:], len(ids)), SEPARATOR), longest)
-
-    spaced = pc.binary_join_element_wise(b"", words.vocabulary, b" ")
-    fragments = pa.concat_arrays([spaced, languages.dictionary, pa.array([b"\n"])])
-
-    def spell(language: np.ndarray, spellings: np.ndarray) -> pa.BinaryArray:
-        picks = np.column_stack([len(spaced) + language, spellings, np.full(len(language), len(fragments) - 1)])
-        data, bounds = from_binary(fragments.take(picks.ravel()))
-        return to_binary(data, bounds[:: picks.shape[1]])
-
-    n_words = np.bincount(language_of[ids], minlength=len(languages.dictionary))
-    keys, counts = [spell(np.arange(len(n_words)), np.empty((len(n_words), 0), np.int64))], [n_words]
-    for grams in index.levels():
-        keys.append(spell(language_of[grams.symbols[:, 0] - 1], spelling_of[grams.symbols - 1]))
-        counts.append(grams.counts)
-    return pa.concat_arrays(keys), np.concatenate(counts)
-
-
-def _deal(keys: pa.BinaryArray, counts: np.ndarray, part: int, shard: int, level: int, fan_out: int) -> pa.RecordBatch:
-    """Divide the counts of one part into the rows of its finer parts."""
-    finer = (hash_bytes(keys, seed=level) % np.uint64(fan_out)).astype(np.uint16)
-    order, bounds = np.argsort(finer, kind="stable"), bounds_of(np.bincount(finer, minlength=fan_out))
-    (data, offsets), counts, filled = from_binary(keys.take(order)), counts[order], np.flatnonzero(np.diff(bounds))
-    packed = [zstandard.compress(data[offsets[bounds[at]] : offsets[bounds[at + 1]]], 1) for at in filled]
+    (raw, text_starts), text_numbers = from_binary(shard["text"]), owners(words.bounds)
+    breaks = np.flatnonzero(np.frombuffer(raw.tobytes().translate(_IS_BREAK), bool))
+    opens_piece = np.append(changes(text_numbers), True)
+    opens_piece[np.searchsorted(words.starts + text_starts[text_numbers], breaks)] = True
+    index = BidirectionalIndex(np.insert(ids + 1, np.flatnonzero(opens_piece), SEPARATOR), longest)
+
+    spaced = pc.binary_join_element_wise(b"", words.vocabulary, b" ").take(spelling_of)
+    opening = pc.binary_join_element_wise(languages.dictionary.take(language_of), spaced, b"")
+    draws = [(hash_bytes(spaced, seed=place) % fan_out).astype(np.int32) for place in range(longest)]
+
+    def closed(keys: pa.BinaryArray) -> pa.BinaryArray:
+        return pc.binary_join_element_wise(keys, b"\n", b"")
+
+    order, bounds = _part_order(hash_bytes(languages.dictionary), fan_out)
+    n_words = np.bincount(language_of[ids], minlength=len(order))
+    yield _Dealt(closed(languages.dictionary.take(order)), n_words[order], bounds)
+    for length, grams in enumerate(index.levels(), 1):
+        symbols, spellings = grams.symbols - 1, [opening, *[spaced] * (length - 1)]
+        order, bounds = _part_order(sum(draws[place].take(symbols[:, place]) for place in range(length)), fan_out)
+        fragments = pa.concat_arrays([*spellings[:-1], closed(spellings[-1])])
+        picks = symbols.take(order, axis=0) + np.arange(length, dtype=np.int32) * len(spaced)
+        data, offsets = from_binary(fragments.take(picks.ravel()))
+        yield _Dealt(to_binary(data, offsets[::length]), grams.counts.take(order), bounds)
+
+
+def _as_rows(dealt: Iterable[_Dealt], first_part: int, shard: int) -> pa.RecordBatch:
+    """One compressed row for each part that has any phrase."""
+    keys, counts = defaultdict(list), defaultdict(list)
+    for some in dealt:
+        (data, offsets), bounds = from_binary(some.keys), some.bounds
+        for part in np.flatnonzero(np.diff(bounds)).tolist():
+            keys[part].append(data[offsets[bounds[part]] : offsets[bounds[part + 1]]])
+            counts[part].append(some.counts[bounds[part] : bounds[part + 1]])
+    compress = zstandard.ZstdCompressor(level=1).compress
     return pa.record_batch(
         {
-            "part": part * fan_out + filled,
-            "shard": np.full(len(filled), shard),
-            "keys": pa.array(packed, pa.binary()),
-            "counts": pa.array([pack_counts(counts[bounds[at] : bounds[at + 1]]) for at in filled], pa.binary()),
+            "part": first_part + np.fromiter(keys, np.int64),
+            "shard": np.full(len(keys), shard),
+            "keys": pa.array([compress(b"".join(pieces)) for pieces in keys.values()], pa.binary()),
+            "counts": pa.array([pack_counts(np.concatenate(pieces)) for pieces in counts.values()], pa.binary()),
         }
     )
 
@@ -96,7 +119,7 @@ def _index_shards(
 ) -> Iterator[pa.RecordBatch]:
     for shard in text_shards(batches, shard_bytes):
         place = shard["draw"][0].as_py() % fan_out**n_levels
-        yield _deal(*count_shard(shard, longest), 0, place, 0, fan_out)
+        yield _as_rows(_count_shard(shard, longest, fan_out), 0, place)
 
 
 def count_phrases(
@@ -123,7 +146,10 @@ def count_phrases(
 
     def merge(level: int, parts: DataFrame) -> DataFrame:
         def add_and_deal(key: tuple, rows: pa.Table) -> pa.Table:
-            return pa.table(_deal(*_add_up(rows), key[0].as_py(), key[1].as_py(), level, fan_out))
+            keys, sums = _add_up(rows)
+            order, bounds = _part_order(hash_bytes(keys, seed=level), fan_out)
+            dealt = _Dealt(keys.take(order), sums[order], bounds)
+            return pa.table(_as_rows([dealt], key[0].as_py() * fan_out, key[1].as_py()))
 
         merging = parts.withColumn("shard", whole_quotient("shard", F.lit(fan_out)))
         return merging.groupBy("part", "shard").applyInArrow(add_and_deal, _PARTS)
