@@ -2,24 +2,30 @@
 
 A word scores the relative frequency of the longest known n-gram that ends in it, times ``backoff`` for
 every word of context that had to be given up. An unknown word backs off once more, to a count of one.
-The model is nothing but count tables, which ``gram_counts`` builds and joins; no task ever holds them.
+
+The model is a count table partitioned by hash, which is joined to the exploded n-grams. Whatever ends a known
+n-gram is known too, so a word's log score is that of an unknown word plus one *gain* for each known n-gram that ends
+in it: that n-gram's log score less its tail's. The gains are summed per document straight from the join, and
+no n-gram has to find its way back to its place in the text.
+
+N-gram rows take many times the bytes of their texts. They are shuffled in *sweeps*, one range of hashes at a time,
+and each sweep frees its shuffle files before the next one starts.
 """
 
 import math
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.llm.arrays import changes, hash_order, owners
 from fairfunnel.llm.execution import checkpoint
-from fairfunnel.llm.gram_counts import Block, join_counts, store_corpus
-from fairfunnel.llm.words import growing_grams, words_left
+from fairfunnel.llm.gram_rows import ALL_HASHES, GramRows, HashRange, hash_ranges
+from fairfunnel.plans.frames import union_all
+from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import scratch_folder
 
-_SCORES = "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_score double"
+GRAMS_PER_PARTITION = 1_000_000
+MAX_FREQUENT_GRAMS = 1_000_000
+MAX_SWEEPS = 8
 
 
 def score_documents(
@@ -31,62 +37,98 @@ def score_documents(
     ``corpus``, or else from all *other* rows of ``docs``: a document does not vouch for itself, but a
     copy or a repeated row does. ``n_unknown`` words have no count, and ``n_backed_off`` words, the unknown
     included, were not seen in their full context. A text without words scores 0 and has no perplexity.
-    ``doc_id`` is only handed on, so it may be null.
+    ``doc_id`` is only handed on, so it may be null. Other columns are ignored.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     with scratch_folder(docs.sparkSession) as folder:
-        scored = store_corpus(docs, folder)
-        counted = scored if corpus is None else store_corpus(corpus, folder)
-        score = partial(_score, order=order, backoff=backoff, total=counted.n_words, leave_out=corpus is None)
-        grams_of = partial(_grams, order=order)
-        scores = checkpoint(join_counts(scored, counted, grams_of, score, _SCORES, grams_per_word=order, folder=folder))
+        scored, leave_out = GramRows.store(docs, order, folder), corpus is None
+        counted = scored if leave_out else GramRows.store(corpus, order, folder)
+        # An n-gram that occurs once is known to no document but its own.
+        table = count_table(counted, 2 if leave_out else 1, folder)
+        joined = join_counts(scored, table, counted.most_grams // MAX_FREQUENT_GRAMS, folder)
+        gains = union_all([checkpoint(sum_gains(part, backoff, leave_out), folder) for part in joined])
+        unknown = _as_if_unknown(scored.documents(), counted.n_words, order, backoff, leave_out)
+        sums = (F.sum(name).alias(name) for name in ("n_words", "n_unknown", "n_backed_off", "log10_score"))
+        by_row = unknown.unionByName(gains, allowMissingColumns=True).groupBy("row")
+        scores = checkpoint(by_row.agg(F.max("doc_id").alias("doc_id"), *sums).drop("row"))
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
-def _grams(block: Block, order: int) -> np.ndarray:
-    """All n-grams of the block: first by length, then by position."""
-    left = words_left(block.bounds)
-    return np.concatenate([grams[left >= n] for n, grams in enumerate(growing_grams(block.words, order), 1)])
-
-
-def _counts_by_start(block: Block, counts: np.ndarray, order: int, leave_out: bool) -> np.ndarray:
-    """Row ``n - 1`` has the count of the n-gram that starts at each word, and 0 where its text ends before."""
-    fits = words_left(block.bounds) > np.arange(order)[:, None]
-    grams = _grams(block, order)
-    by_gram = hash_order(grams)
-    new_gram = changes(grams[by_gram])
-    found = counts[np.cumsum(new_gram) - 1]
-    if leave_out:
-        doc = np.broadcast_to(owners(block.bounds), fits.shape)[fits][by_gram]
-        in_own_doc = np.diff(np.flatnonzero(new_gram | changes(doc)), append=len(grams))
-        found -= np.repeat(in_own_doc, in_own_doc)
-    table = np.zeros(fits.shape, np.int64)
-    table.ravel()[np.flatnonzero(fits)[by_gram]] = found
-    return table
-
-
-def _score(block: Block, counts: np.ndarray, order: int, backoff: float, total: int, leave_out: bool) -> pa.Table:
-    by_start = _counts_by_start(block, counts, order, leave_out)
-    doc, n_words = owners(block.bounds), np.diff(block.bounds)
-    corpus_size = np.maximum(total - n_words * leave_out, 1)[doc]
-    frequency = np.maximum(by_start[0], 1) / corpus_size
-    matched = np.minimum(by_start[0], 1)
-    for context in range(1, order):
-        starts = np.flatnonzero(by_start[context])
-        frequency[starts + context] = by_start[context, starts] / np.maximum(by_start[context - 1, starts], 1)
-        matched[starts + context] = context + 1
-    steps_back = np.minimum(np.arange(len(doc)) - block.bounds[doc] + 1, order) - matched
-
-    def per_doc(values: np.ndarray, dtype: type) -> np.ndarray:
-        return np.bincount(doc, values, len(n_words)).astype(dtype)
-
-    return pa.table(
-        {
-            "doc_id": block.doc_ids,
-            "n_words": n_words,
-            "n_unknown": per_doc(matched == 0, np.int64),
-            "n_backed_off": per_doc(steps_back > 0, np.int64),
-            "log10_score": per_doc(np.log10(frequency) + steps_back * math.log10(backoff), np.float64),
-        }
+def _sweeps(grams: GramRows) -> tuple[list[HashRange], int]:
+    """The hash range of each sweep, and the number of partitions in one."""
+    n_partitions = grams.most_grams // GRAMS_PER_PARTITION + 1
+    n_sweeps = min(MAX_SWEEPS, -(-n_partitions // MAX_SWEEPS))
+    return hash_ranges(n_sweeps), -(-n_partitions // n_sweeps)
+
+
+def count_table(grams: GramRows, min_count: int, folder: Location) -> DataFrame:
+    """Each ``gram`` of at least ``min_count`` occurrences, with its count ``n`` and the counts of its three parts.
+
+    Blocks are tallied before the shuffle, so even the commonest word sends only one row per block.
+    """
+    ranges, n_partitions = _sweeps(grams)
+
+    def counts_in(hashes: HashRange) -> DataFrame:
+        by_gram = grams.tallies(hashes).repartition(n_partitions, "gram").groupBy("gram")
+        summed = by_gram.agg(F.max("head").alias("head"), F.max("tail").alias("tail"), F.sum("n").alias("n"))
+        return summed.where(F.col("n") >= min_count)
+
+    with scratch_folder(grams.blocks.sparkSession) as unlinked:
+        counts = union_all([checkpoint(counts_in(hashes), unlinked) for hashes in ranges])
+        total = F.lit(grams.n_words).cast("long")
+        words = counts.where("head IS NULL").select("gram", "n", total.alias("n_head"))
+        heads = counts.selectExpr("gram AS head", "n AS n_head").hint("merge")
+        longer = checkpoint(counts.join(heads, "head").drop("head"), unlinked)
+        tails = words.unionByName(longer.drop("tail")).toDF("tail", "n_tail", "n_middle").hint("merge")
+        words = words.withColumns({"n_tail": F.lit(0).cast("long"), "n_middle": total})
+        return checkpoint(words.unionByName(longer.join(tails, "tail").drop("tail")), folder)
+
+
+def join_counts(grams: GramRows, table: DataFrame, most_shuffled: int, folder: Location) -> list[DataFrame]:
+    """The inner join of the documents' n-grams with a count table, in parts that are to be computed in turn.
+
+    N-grams with a count above ``most_shuffled`` would crowd their partitions, and are joined by broadcast.
+    There can be no more of them than that number goes into the sum of all counts.
+    """
+    ranges, n_partitions = _sweeps(grams)
+    frequent = F.broadcast(checkpoint(table.where(F.col("n") > most_shuffled), folder))
+
+    def rare_in(hashes: HashRange) -> DataFrame:
+        rows = grams.occurrences(hashes).join(frequent, "gram", "anti").repartition(n_partitions, "gram")
+        counts = table.where(F.col("gram").between(*hashes)).repartition(n_partitions, "gram")
+        return rows.join(counts.hint("shuffle_hash"), "gram")
+
+    n_partitions = max(n_partitions, table.count() // (len(ranges) * GRAMS_PER_PARTITION) + 1)
+    return [grams.occurrences(ALL_HASHES).join(frequent, "gram"), *map(rare_in, ranges)]
+
+
+def _count_elsewhere(n: Column, own: Column, leave_out: bool) -> Column:
+    """A count as the model uses it for one document: at least one, and without its own share if that is left out."""
+    return F.greatest(n - own if leave_out else n, F.lit(1))
+
+
+def _as_if_unknown(documents: DataFrame, total: int, order: int, backoff: float, leave_out: bool) -> DataFrame:
+    """The scores under a model that knows no word, where each gives up its whole context and one step more."""
+    n_words = F.col("n_words")
+    steps = sum(F.greatest(n_words - context, F.lit(0)) for context in range(order))
+    score = steps * math.log10(backoff) - n_words * F.log10(_count_elsewhere(F.lit(total), n_words, leave_out))
+    return documents.withColumns({"n_unknown": n_words, "n_backed_off": n_words, "log10_score": score})
+
+
+def sum_gains(joined: DataFrame, backoff: float, leave_out: bool) -> DataFrame:
+    """By how much the known ones among some joined n-grams change each document's figures."""
+    n, head, tail, middle = (
+        _count_elsewhere(F.col(f"n{part}"), F.col(f"own{part}"), leave_out)
+        for part in ("", "_head", "_tail", "_middle")
+    )
+    gain = F.log10((n / head) / (backoff * tail / middle))
+    return (
+        (joined.where("n > own") if leave_out else joined)
+        .groupBy("row")
+        .agg(
+            (-F.sum(F.when(F.col("n_tail") == 0, F.col("own")))).alias("n_unknown"),
+            (-F.sum("n_whole")).alias("n_backed_off"),
+            F.sum(F.col("own") * gain).alias("log10_score"),
+        )
     )

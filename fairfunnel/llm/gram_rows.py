@@ -1,0 +1,162 @@
+"""Explode documents into rows of hashed n-grams, one range of hashes at a time.
+
+An n-gram's *head* lacks its last word, its *tail* its first, and its *middle* both. The texts are split once and
+stored as blocks of word ids, so that every later pass is cheap and numbers the documents alike.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairfunnel.llm.arrays import changes, hash_order, owners
+from fairfunnel.llm.execution import LONG_ROWS, checkpoint, slices, text_of
+from fairfunnel.llm.words import growing_grams, split_words, words_left
+from fairfunnel.plans.workers import ship_package
+from fairfunnel.sources.filesystem import Location
+
+HashRange = tuple[int, int]
+ALL_HASHES = (-(2**63), 2**63 - 1)
+
+_BLOCKS = "first_row long, doc_ids array<long>, lengths array<long>, vocabulary binary, word_ids binary, own binary"
+_TALLIES = "gram long, head long, tail long, n long"
+_OCCURRENCES = "gram long, row long, n_whole int, own int, own_head int, own_tail int, own_middle int"
+
+
+def hash_ranges(n: int) -> list[HashRange]:
+    """``n`` equal ranges that cover all hashes, each with both its ends."""
+    return [((at << 64) // n - 2**63, (at + 1 << 64) // n - 2**63 - 1) for at in range(n)]
+
+
+@dataclass(frozen=True)
+class GramRows:
+    """Stored documents, from which the n-grams of up to ``order`` words can be read as rows."""
+
+    blocks: DataFrame
+    order: int
+    n_words: int
+
+    @classmethod
+    def store(cls, docs: DataFrame, order: int, folder: Location) -> "GramRows":
+        ship_package(docs.sparkSession)
+        row = F.monotonically_increasing_id().alias("row")
+        texts = docs.select(row, F.col("doc_id").cast("long"), text_of().alias("text"))
+        packed = texts.mapInArrow(partial(_pack, order=order), _BLOCKS)
+        blocks = checkpoint(packed, folder, compression="none", **LONG_ROWS)
+        return cls(blocks, order, blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0)
+
+    @property
+    def most_grams(self) -> int:
+        """An upper bound on the occurrences of all n-grams together."""
+        return self.order * self.n_words
+
+    def documents(self) -> DataFrame:
+        """Each document's ``doc_id`` and ``n_words``, under a ``row`` number that is unique where ids are not."""
+        listed = self.blocks.select("first_row", F.posexplode(F.arrays_zip("doc_ids", "lengths")))
+        return listed.selectExpr("first_row + pos AS row", "col.doc_ids AS doc_id", "col.lengths AS n_words")
+
+    def tallies(self, hashes: HashRange) -> DataFrame:
+        """Each n-gram once per block, with its count ``n`` there. A single word has a null ``head`` and ``tail``."""
+        return self._explode(_Block.tallies, _TALLIES, hashes)
+
+    def occurrences(self, hashes: HashRange) -> DataFrame:
+        """Each n-gram once per document, with that document's ``own`` counts of it and of its parts.
+
+        ``n_whole`` of its occurrences are all the context that their last word has. The empty n-gram occurs once
+        per word, and is the head and the middle of a single word, which has no tail.
+        """
+        return self._explode(_Block.occurrences, _OCCURRENCES, hashes)
+
+    def _explode(self, rows_of: Callable[..., pa.RecordBatch], schema: str, hashes: HashRange) -> DataFrame:
+        order = self.order
+
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for stored in batch.to_struct_array():
+                    block = _Block(stored, order)
+                    yield from (rows_of(block, n, hashes) for n in range(1, order + 1))
+
+        return self.blocks.drop("doc_ids").mapInArrow(explode, schema)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for docs in (batch[part] for part in slices(batch["text"])):
+            words, ends = split_words(docs["text"], lower=True), [0, len(docs)]
+            block = {
+                "first_row": docs["row"][:1],
+                "doc_ids": pa.ListArray.from_arrays(ends, docs["doc_id"]),
+                "lengths": pa.ListArray.from_arrays(ends, np.diff(words.bounds)),
+                "vocabulary": [words.vocabulary_hashes().tobytes()],
+                "word_ids": [_compress(words.ids)],
+                "own": [_compress(_own_counts(words.hashes(), words.bounds, order))],
+            }
+            yield pa.record_batch(block)
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """Store 32-bit numbers with their low halves apart from the high ones, which are nearly all zero."""
+    return zstandard.compress(values.view(np.uint16).reshape(-1, 2).T.tobytes(), 1)
+
+
+def _decompress(stored: pa.Scalar) -> np.ndarray:
+    low, high = np.split(np.frombuffer(zstandard.decompress(stored.as_py()), np.uint16), 2)
+    return (high.astype(np.uint32) << 16) | low if high.any() else low
+
+
+def _own_counts(words: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """By length and first word, twice an n-gram's count in its document, plus one at its first occurrence there."""
+    doc, left = owners(bounds), words_left(bounds)
+    own = np.zeros((order, len(words)), np.uint32)
+    for n, grams in enumerate(growing_grams(words, order), 1):
+        starts = np.flatnonzero(left >= n)
+        starts = starts[hash_order(grams[starts])]
+        is_first = changes(grams[starts]) | changes(doc[starts])
+        counts = np.diff(np.flatnonzero(is_first), append=len(starts))
+        own[n - 1, starts] = 2 * np.repeat(counts, counts) + is_first
+    return own
+
+
+class _Block:
+    """The hash and the own count of the n-gram of each length that starts at each word of some documents."""
+
+    def __init__(self, stored: pa.StructScalar, order: int):
+        words = np.frombuffer(stored["vocabulary"].as_py(), np.uint64).take(_decompress(stored["word_ids"]))
+        self.first_row, self.lengths = stored["first_row"].as_py(), stored["lengths"].values.to_numpy()
+        self.grams = dict(enumerate((grams.view(np.int64) for grams in growing_grams(words, order)), 1))
+        self.own = dict(enumerate(np.split(_decompress(stored["own"]), order), 1))
+
+    def _firsts(self, n: int, hashes: HashRange) -> np.ndarray:
+        """Where the n-grams of a hash range first occur in each document."""
+        return np.flatnonzero((self.grams[n] >= hashes[0]) & (self.grams[n] <= hashes[1]) & (self.own[n] & 1 == 1))
+
+    def _own(self, n: int, starts: np.ndarray) -> np.ndarray:
+        return (self.own[n][starts] >> 1).astype(np.int32)
+
+    def tallies(self, n: int, hashes: HashRange) -> pa.RecordBatch:
+        starts = self._firsts(n, hashes)
+        starts = starts[hash_order(self.grams[n][starts].view(np.uint64))]
+        firsts = np.flatnonzero(changes(self.grams[n][starts]))
+        counts, starts = np.add.reduceat(self._own(n, starts), firsts, dtype=np.int64), starts[firsts]
+        head, tail = (self.grams[n - 1][starts + at] if n > 1 else pa.nulls(len(starts), pa.int64()) for at in (0, 1))
+        return pa.record_batch({"gram": self.grams[n][starts], "head": head, "tail": tail, "n": counts})
+
+    def occurrences(self, n: int, hashes: HashRange) -> pa.RecordBatch:
+        starts, bounds = self._firsts(n, hashes), np.append(0, np.cumsum(self.lengths))
+        doc, own = owners(np.searchsorted(starts, bounds)).astype(np.int64), self._own(n, starts)
+        n_words = self.lengths[doc].astype(np.int32)
+        columns = {
+            "gram": self.grams[n][starts],
+            "row": self.first_row + doc,
+            "n_whole": own if n == len(self.grams) else (starts == bounds[doc]).astype(np.int32),
+            "own": own,
+            "own_head": self._own(n - 1, starts) if n > 1 else n_words,
+            "own_tail": self._own(n - 1, starts + 1) if n > 1 else np.zeros_like(own),
+            "own_middle": self._own(n - 2, starts + 1) if n > 2 else n_words,
+        }
+        return pa.record_batch(columns)

@@ -6,9 +6,11 @@ from random import Random
 
 import pytest
 
-from fairfunnel.llm import gram_counts, jobs
+from fairfunnel.llm import backoff, jobs
 from fairfunnel.llm.backoff import score_documents
+from fairfunnel.llm.gram_rows import GramRows
 from fairfunnel.llm.statements import BACKOFF_SCORES_SQL
+from fairfunnel.sources.scratch import scratch_folder
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ascii_lower, documents, windows, words_of
 from tests.tables import tuples
@@ -47,10 +49,10 @@ def test_scores_worked_by_hand(spark):
     assert tuples(scores) == [(1, *scored), (2, *scored), (3, 0, 0, 0, 0.0, None)]
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 4), (4, 1_000)])
-def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order, fan_out):
-    monkeypatch.setattr(gram_counts, "MAX_FAN_OUT", fan_out)
-    monkeypatch.setattr(gram_counts, "GRAMS_PER_PARTITION", 1_000)
+@pytest.mark.parametrize(("order", "n_frequent"), [(1, 4), (4, 1_000)])
+def test_each_document_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order, n_frequent):
+    monkeypatch.setattr(backoff, "MAX_FREQUENT_GRAMS", n_frequent)
+    monkeypatch.setattr(backoff, "GRAMS_PER_PARTITION", 1_000)
     rows = odd_rows()
     counts = count((text for _, text in rows), order)
     expected = {doc_id: log10_score(text, counts - count([text], order), order) for doc_id, text in rows}
@@ -67,6 +69,24 @@ def test_documents_can_be_scored_by_another_corpus(spark, n_counted_rows):
     assert dict(scores) == pytest.approx({doc_id: log10_score(text, counts, 3) for doc_id, text in rows})
 
 
+def test_a_text_with_very_many_words_and_repeats_is_scored_whole(spark):
+    texts = ["w0 " * 70_000 + " ".join(f"w{number}" for number in range(70_000)), "w0 w0 w0 w69998 w69999"]
+    docs = documents(spark, list(enumerate(texts))).selectExpr("*", "7 AS row", "'x' AS gram", "0 AS n_words")
+    expected = {at: log10_score(texts[at], count([texts[1 - at]], 3), 3) for at in (0, 1)}
+    assert dict(tuples(score_documents(docs), "doc_id", "log10_score")) == pytest.approx(expected)
+
+
+def test_frequent_grams_are_joined_without_a_shuffle_and_the_others_by_hash(spark):
+    docs = documents(spark, [(at, f"the w{at // 2}") for at in range(20)])
+    with scratch_folder(spark) as folder:
+        grams = GramRows.store(docs, 2, folder)
+        frequent, rare = backoff.join_counts(grams, backoff.count_table(grams, 2, folder), 10, folder)
+        assert Counter(tuples(frequent, "n", "n_head", "n_tail")) == {(20, 40, 0): 20}
+        assert Counter(tuples(rare, "n", "n_head", "n_tail")) == {(2, 40, 0): 20, (2, 20, 2): 20}
+        broadcast, shuffled = (part._jdf.queryExecution().executedPlan().toString() for part in (frequent, rare))
+    assert "hashpartitioning" not in broadcast and "ShuffledHashJoin" in shuffled
+
+
 def test_the_job_equals_the_same_model_in_sql(spark, shop):
     assert_matches_sql(jobs.backoff_scores(spark, shop), BACKOFF_SCORES_SQL, shop)
 
