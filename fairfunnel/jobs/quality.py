@@ -12,7 +12,7 @@ from fairfunnel import reports
 from fairfunnel.functions.clock import instant, to_utc, utc_day
 from fairfunnel.functions.formats import EMAIL, ZIP5, is_banned_feature, matches
 from fairfunnel.functions.validation import all_present
-from fairfunnel.operators import dependencies, duplicates, enrichment, quality
+from fairfunnel.operators import dependencies, duplicates, enrichment, learned_rules, quality
 from fairfunnel.operators.constraints import UNIQUE, Checks, ForeignKey, Key, Tables
 from fairfunnel.operators.dimensions import current_profiles
 from fairfunnel.operators.funnels import duplicate_inflation
@@ -26,6 +26,7 @@ from fairfunnel.sources.store import Commit, Store
 from fairfunnel.warehouse.violation_ledger import record_runs
 
 LEDGER_RUNS, LEDGER_INTERVAL = 4, timedelta(weeks=2)
+DRIFT_PERIOD = timedelta(weeks=4)
 
 # The warehouse's keys, in terms of the raw columns that will fill them.
 RAW_KEYS = (
@@ -328,3 +329,17 @@ def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     are candidates for quality rules, and show which attributes belong in a dimension instead of on every event.
     """
     return dependencies.minimal_dependencies(Inputs(spark, data_dir).events.select(*EVENT_COLUMNS))
+
+
+def dependency_drift(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Learn quality rules from older events, and report for each recent day of arrivals whether they still hold.
+
+    Events that arrived more than four weeks before ``as_of`` show which columns determine others, and the value
+    that each key should have. A rule is ``broken`` on a later UTC day if over 5% of the rows that it can judge
+    contradict it. This catches a changed mapping upstream, which leaves every single row valid.
+    """
+    events = Inputs(spark, data_dir).events
+    is_recent = F.col("received_at") >= instant(as_of - DRIFT_PERIOD)
+    history = events.where(~is_recent).select(*EVENT_COLUMNS)
+    rules = learned_rules.learn_rules(history)
+    return learned_rules.daily_drift(history, events.where(is_recent), utc_day("received_at"), rules)
