@@ -335,8 +335,8 @@ def dependency_drift(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
     """Learn quality rules from older events, and report for each recent day of arrivals whether they still hold.
 
     Events that arrived more than four weeks before ``as_of`` show which columns determine others, and the value
-    that each key should have. A rule is ``broken`` on a later UTC day if over 5% of the rows that it can judge
-    contradict it. This catches a changed mapping upstream, which leaves every single row valid.
+    that each key should have. A rule is ``broken`` on a later UTC day if it can judge 20 rows or more and
+    over 5% of them contradict it. This catches a changed mapping upstream, which leaves every single row valid.
     """
     events = Inputs(spark, data_dir).events
     is_recent = F.col("received_at") >= instant(as_of - DRIFT_PERIOD)

@@ -27,5 +27,5 @@ WITH numbered AS MATERIALIZED (
     GROUP BY ALL
 )
 SELECT daily.*, n_violations / nullif(n_rows - n_unsettled, 0) AS error_rate, usual_error_rate,
-    20 * n_violations > n_rows - n_unsettled AS broken
+    20 * n_violations > n_rows - n_unsettled AND n_rows - n_unsettled >= 20 AS broken
 FROM daily JOIN rules USING (determinant, dependent)

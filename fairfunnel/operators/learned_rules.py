@@ -22,6 +22,9 @@ from fairfunnel.plans.skew import lookup
 # A column whose values hardly repeat determines everything, and says nothing about later rows.
 MIN_ROWS_PER_KEY = 2
 
+# Short-lived keys, such as sessions, leave a day with few rows to judge. One stray among them must not raise an alarm.
+MIN_JUDGED_ROWS = 20
+
 _RULES = "rule int, determinant string, dependent string, usual_error_rate double"
 _DRIFT = (
     "determinant string, dependent string, day date, n_rows long, n_unsettled long, n_violations long, "
@@ -77,7 +80,7 @@ def daily_drift(
 
     Rows with a null in a rule's columns are left out of that rule, and repeated rows count each time. Rows whose key
     is new or has no majority are ``n_unsettled``; ``error_rate`` is taken over the others, and is null if there are
-    none. A rule is ``broken`` on a day when that rate is above ``max_error``.
+    none. A rule is ``broken`` on a day when that rate is above ``max_error`` on at least ``MIN_JUDGED_ROWS``.
     """
     if not rules:
         return literal_frame(recent.sparkSession, [], _DRIFT)
@@ -93,11 +96,12 @@ def daily_drift(
         for number, (rule, seen) in enumerate(rules.items())
     ]
     n_violations, n_judged = F.col("n_violations"), F.col("n_rows") - F.col("n_unsettled")
+    is_too_high = n_violations * max_error.denominator > n_judged * max_error.numerator
     return counts.join(F.broadcast(literal_frame(recent.sparkSession, described, _RULES)), "rule").select(
         "determinant",
         "dependent",
         *counts.drop("rule").columns,
         F.try_divide(n_violations, n_judged).alias("error_rate"),
         "usual_error_rate",
-        (n_violations * max_error.denominator > n_judged * max_error.numerator).alias("broken"),
+        (is_too_high & (n_judged >= MIN_JUDGED_ROWS)).alias("broken"),
     )

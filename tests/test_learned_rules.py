@@ -9,7 +9,7 @@ from fairfunnel.operators.learned_rules import daily_drift, learn_rules
 from fairfunnel.plans.frames import literal_frame
 from tests.tables import tuples
 
-MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
+MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2025, 1, day) for day in (6, 7, 8, 9))
 FIGURES = ("day", "n_rows", "n_unsettled", "n_violations", "error_rate", "broken")
 
 
@@ -23,14 +23,17 @@ def test_a_swap_breaks_the_rule_although_it_is_consistent_within_its_day(either_
     schema = "product int, brand string, arrived date"
     past = [(1, "a", None), (2, "b", None)] * 20 + [(3, "a", None), (3, "b", None)]
     noisy = [(1, "a", MONDAY)] * 19 + [(1, "A", MONDAY), (1, None, MONDAY), (None, "a", MONDAY)]
-    swapped = [(1, "b", TUESDAY), (2, "a", TUESDAY), (4, "a", TUESDAY)]
+    swapped = [(1, "b", TUESDAY), (2, "a", TUESDAY)] * 10 + [(4, "a", TUESDAY)]
     tied_or_new = [(3, "a", WEDNESDAY), (4, "b", WEDNESDAY)]
-    history, recent = (literal_frame(either_session, rows, schema) for rows in (past, noisy + swapped + tied_or_new))
+    lone_stray = [(1, "b", THURSDAY)] + [(4, "a", THURSDAY)] * 30
+    later = noisy + swapped + tied_or_new + lone_stray
+    history, recent = (literal_frame(either_session, rows, schema) for rows in (past, later))
     rules = {Dependency(("product",), "brand"): Evidence(42, 3, 1)}
     assert tuples(daily_drift(history, recent, F.col("arrived"), rules), *FIGURES) == [
         (MONDAY, 20, 0, 1, 0.05, False),
-        (TUESDAY, 3, 1, 2, 1.0, True),
+        (TUESDAY, 21, 1, 20, 1.0, True),
         (WEDNESDAY, 2, 2, 0, None, False),
+        (THURSDAY, 31, 30, 1, 1.0, False),
     ]
 
 
