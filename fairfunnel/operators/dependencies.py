@@ -1,25 +1,38 @@
 """Discover which columns of a table almost determine others.
 
-A dependency's error is the share of rows that would have to go for it to hold exactly. The search climbs the lattice
-of determinants level by level (Huhtala, Kärkkäinen, Porkka and Toivonen, 1999), and never measures a candidate that
-has a part which holds already, so only minimal dependencies come out.
+A dependency's error is the share of rows that would have to go for it to hold exactly (Huhtala, Kärkkäinen, Porkka and
+Toivonen, 1999). The rows that have to go from separate blocks of a table have to go from the whole at least, so one
+scan of all rows refutes most candidates without a shuffle. The others are measured exactly. All that have their most
+varied determining column in common share one shuffle by it, so the table moves at most once per column, and not
+once per candidate.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fairfunnel.plans.frames import literal_frame
+from fairfunnel.plans.majorities import COUNTS, count_minorities
+from fairfunnel.plans.skew import find_hot_keys
+from fairfunnel.plans.workers import in_blocks, ship_package
 
 MAX_ERROR = Fraction(1, 20)
 
 # One scan counts this many sets of columns, which bounds what it shuffles.
 _SETS_PER_SCAN = 48
+_BLOCK_BYTES, _ROWS_PER_TASK = 8 << 20, 500_000
+
+# Values of these types, like plain strings, are equal in Spark exactly if their bytes are.
+_BYTEWISE = (T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampType, T.BinaryType)
 
 
 class Dependency(NamedTuple):
@@ -43,9 +56,15 @@ class Evidence(NamedTuple):
     n_groups: int
     n_violations: int
 
+    def holds(self, max_error: Fraction) -> bool:
+        return self.n_rows > 0 and self.n_violations <= max_error * self.n_rows
+
 
 def measure(table: DataFrame, candidates: Iterable[Dependency]) -> dict[Dependency, Evidence]:
-    """The evidence on each candidate that has any rows. Candidates over the same columns share their counting."""
+    """The evidence on each candidate that has any rows. Candidates over the same columns share their counting.
+
+    Any value may be hot, but each candidate's distinct rows are shuffled, which suits few candidates or few values.
+    """
     by_columns = defaultdict(list)
     for candidate in candidates:
         by_columns[candidate.columns].append(candidate)
@@ -80,17 +99,83 @@ def _measure_in_one_scan(table: DataFrame, families: Sequence[Sequence[Dependenc
     return {by_id[row[:2]]: Evidence(*row[2:]) for row in totals.collect()}
 
 
+def _count_blocks(
+    candidates: Sequence[Dependency], n_bytes: int, key: str | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return count_minorities(candidates, in_blocks(batches, n_bytes, key))
+
+
+def _sum_over_blocks(
+    rows: DataFrame, candidates: Iterable[Dependency], sorted_by: str | None = None
+) -> dict[Dependency, Evidence]:
+    """Add up the evidence of blocks of rows. It is exact if the rows are dealt and sorted by a determining column."""
+    if not (candidates := sorted(candidates)):
+        return {}
+    ship_package(rows.sparkSession)
+    used = rows.select(*sorted(set().union(*(candidate.columns for candidate in candidates))))
+    counts = used.mapInArrow(partial(_count_blocks, candidates, _BLOCK_BYTES, sorted_by), COUNTS)
+    totals = counts.groupBy("number").sum(*counts.columns[1:])
+    return {candidates[number]: Evidence(*figures) for number, *figures in totals.collect()}
+
+
+def _not_implied(candidates: Iterable[Dependency], holding: Iterable[Dependency]) -> list[Dependency]:
+    return [candidate for candidate in candidates if not any(known.implies(candidate) for known in holding)]
+
+
+def _bytewise(table: DataFrame, candidates: Iterable[Dependency]) -> list[Dependency]:
+    """The candidates that can be counted in blocks. Floats, collated text and nested values are left to Spark."""
+    plain = {f.name for f in table.schema if isinstance(f.dataType, _BYTEWISE) or f.dataType == T.StringType()}
+    return [candidate for candidate in candidates if candidate.columns <= plain]
+
+
+def _holding_by_key(
+    table: DataFrame, key: str, candidates: Sequence[Dependency], n_tasks: int, max_error: Fraction
+) -> dict[Dependency, Evidence]:
+    """Judge candidates that all have ``key`` in their determinant. Its hot values are never gathered in a task."""
+    rows, holding = table.where(F.isnotnull(key)), {}
+    hot = find_hot_keys(rows, [key], n_tasks)
+    ordinary = (rows.where(~hot.covers) if hot else rows).repartition(n_tasks, key).sortWithinPartitions(key)
+    gathered = _sum_over_blocks(ordinary, _bytewise(table, candidates), key)
+    for width in sorted({len(candidate.determinant) for candidate in candidates}):
+        level = _not_implied((claim for claim in candidates if len(claim.determinant) == width), holding)
+        rest = measure(rows, (claim for claim in level if claim not in gathered))
+        if hot:
+            rest |= measure(rows.where(hot.covers), (claim for claim in level if claim in gathered))
+        for claim in level:
+            parts = (part.get(claim, Evidence(0, 0, 0)) for part in (gathered, rest))
+            if (seen := Evidence(*map(sum, zip(*parts, strict=True)))).holds(max_error):
+                holding[claim] = seen
+    return holding
+
+
+def holding_among(
+    table: DataFrame, candidates: Sequence[Dependency], max_error: Fraction = MAX_ERROR
+) -> dict[Dependency, Evidence]:
+    """The exact evidence on each candidate that holds while no candidate that is a part of it does."""
+    if not candidates:
+        return {}
+    at_least, holding = _sum_over_blocks(table, _bytewise(table, candidates)), {}
+    unrefuted = [claim for claim in candidates if claim not in at_least or at_least[claim].holds(max_error)]
+    # The estimates only choose the column that a candidate is shuffled by. A part never comes after its whole.
+    n_rows, *n_values = table.agg(F.count("*"), *map(F.approx_count_distinct, table.columns)).first()
+    by_variety = [name for _, name in sorted(zip(n_values, table.columns, strict=True))]
+    n_tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), table.sparkSession.sparkContext.defaultParallelism)
+    for key in by_variety:
+        own = (claim for claim in unrefuted if max(claim.determinant, key=by_variety.index) == key)
+        if open_questions := _not_implied(own, holding):
+            holding |= _holding_by_key(table, key, open_questions, n_tasks, max_error)
+    return holding
+
+
 def minimal_dependencies(table: DataFrame, max_width: int = 3, max_error: Fraction = MAX_ERROR) -> DataFrame:
     """Each dependency of up to ``max_width`` determining columns that holds while no part of it does.
 
     Each is judged on the rows that have no null in its own columns, repeats included, and values compare exactly.
     """
-    names, holding = sorted(table.columns), {}
-    for width in range(1, max_width + 1):
-        level = (Dependency(left, right) for left in combinations(names, width) for right in names if right not in left)
-        open_questions = [candidate for candidate in level if not any(known.implies(candidate) for known in holding)]
-        measured = measure(table, open_questions)
-        holding |= {claim: seen for claim, seen in measured.items() if seen.n_violations <= max_error * seen.n_rows}
+    names = sorted(table.columns)
+    determinants = (left for width in range(1, max_width + 1) for left in combinations(names, width))
+    candidates = [Dependency(left, right) for left in determinants for right in names if right not in left]
+    holding = holding_among(table, candidates, max_error)
     rows = [
         (",".join(claim.determinant), claim.dependent, *seen, seen.n_violations / seen.n_rows)
         for claim, seen in sorted(holding.items())

@@ -3,8 +3,10 @@
 import io
 import threading
 import zipfile
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from fairfunnel.sources.scratch import scratch_location
@@ -26,3 +28,19 @@ def ship_package(spark: SparkSession) -> None:
         target = scratch_location(spark) / name
         target.write_bytes(archive.getvalue())
         spark.sparkContext.addPyFile(target.uri)
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int, key: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Join batches into blocks of about ``n_bytes``. If they are sorted by a non-null ``key``, none divides a key."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        size += batch.nbytes
+        end = batch[key].index(batch[key][-1]).as_py() if key else len(batch)
+        if size >= n_bytes and (end or held and held[-1][key][-1] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:end]])
+            held, batch = [], batch[end:]
+            size = batch.nbytes
+        if len(batch):
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)

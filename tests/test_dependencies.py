@@ -7,8 +7,10 @@ from random import Random
 from fairfunnel.jobs import quality
 from fairfunnel.operators import dependencies
 from fairfunnel.plans.frames import literal_frame
+from fairfunnel.plans.skew import HOT_KEY_ROWS
 from fairfunnel.schemas import EVENT_COLUMNS
 from tests.tables import read_table, tuples
+from tests.traffic import shuffled_bytes
 
 
 def evidence(rows, left, right):
@@ -53,3 +55,22 @@ def test_the_product_almost_determines_the_brand_in_the_sample_shop(spark, shop)
     found = quality.discover_dependencies(spark, shop).where("determinant = 'product_id' AND dependent = 'brand'")
     n_rows, n_groups, n_violations = evidence(read_table(shop, "ecommerce_events"), ["product_id"], "brand")
     assert tuples(found, "n_rows", "n_groups", "error_rate") == [(n_rows, n_groups, n_violations / n_rows)]
+
+
+def test_the_search_shuffles_the_log_a_few_times_and_not_once_per_candidate(spark, shop):
+    n_events = len(read_table(shop, "ecommerce_events"))
+    assert 0 < shuffled_bytes(spark, lambda: quality.discover_dependencies(spark, shop)) < 400 * n_events
+
+
+def test_small_blocks_hot_values_and_floats_change_nothing(spark, monkeypatch):
+    session, dice, rows = spark.newSession(), Random(2), []
+    session.conf.set(HOT_KEY_ROWS, "20")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(dependencies, "_BLOCK_BYTES", 1)
+    monkeypatch.setattr(dependencies, "_ROWS_PER_TASK", 100)
+    for number in range(600):
+        key = dice.choice([0, dice.randrange(60), None])
+        label = None if number % 7 == 0 else str((key or 0) % 5 + (number % 40 == 0))
+        rows.append({"key": key, "label": label, "noise": dice.randrange(3), "zero": dice.choice([0.0, -0.0])})
+    table = literal_frame(session, (row.values() for row in rows), "key int, label string, noise int, zero double")
+    assert tuples(dependencies.minimal_dependencies(table)) == found_by_testing_all(rows, table.columns)
