@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import total
 from fairfunnel.functions.validation import all_present
-from fairfunnel.operators.dependencies import MAX_ERROR, Dependency, Evidence, measure
+from fairfunnel.operators.dependencies import MAX_ERROR, Dependency, Evidence, holding_among
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.skew import lookup
 
@@ -34,12 +34,9 @@ _DRIFT = (
 
 def learn_rules(history: DataFrame, max_error: Fraction = MAX_ERROR) -> dict[Dependency, Evidence]:
     """The dependencies of one column on another that hold in ``history`` and whose keys repeat."""
-    measured = measure(history, (Dependency((left,), right) for left, right in permutations(history.columns, 2)))
-    return {
-        rule: seen
-        for rule, seen in sorted(measured.items())
-        if seen.n_violations <= max_error * seen.n_rows and seen.n_rows >= MIN_ROWS_PER_KEY * seen.n_groups
-    }
+    candidates = [Dependency((left,), right) for left, right in permutations(history.columns, 2)]
+    holding = holding_among(history, candidates, max_error)
+    return {rule: seen for rule, seen in sorted(holding.items()) if seen.n_rows >= MIN_ROWS_PER_KEY * seen.n_groups}
 
 
 def _observations(rows: DataFrame, rules: Sequence[Dependency], **kept: Column) -> DataFrame:

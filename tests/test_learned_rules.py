@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from fairfunnel.operators.dependencies import Dependency, Evidence, measure
 from fairfunnel.operators.learned_rules import daily_drift, learn_rules
 from fairfunnel.plans.frames import literal_frame
+from fairfunnel.schemas import EVENT_COLUMNS
+from fairfunnel.sources.inputs import Inputs
 from tests.tables import tuples
+from tests.traffic import shuffled_bytes
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2025, 1, day) for day in (6, 7, 8, 9))
 FIGURES = ("day", "n_rows", "n_unsettled", "n_violations", "error_rate", "broken")
@@ -46,3 +49,8 @@ def test_rules_of_any_width_and_column_names_are_judged_side_by_side(spark):
     assert tuples(drift, "determinant", "n_unsettled", "n_violations") == [("key,rule", 1, 1), ("rule", 0, 2)]
     without_rules = daily_drift(history, recent, F.lit(MONDAY), {})
     assert without_rules.isEmpty() and without_rules.dtypes == drift.dtypes
+
+
+def test_learning_does_not_shuffle_the_log_for_every_pair_of_columns(spark, shop):
+    history = Inputs(spark, shop).events.select(*EVENT_COLUMNS)
+    assert shuffled_bytes(spark, lambda: learn_rules(history)) < 150 * history.count()
