@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.hashing import fingerprint
 from fairfunnel.plans.layout import DAY, period_start
+from fairfunnel.plans.skew import pick
+from fairfunnel.sources.filesystem import Location
+from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import APPEND, Commit, Store
 
 _COPIES_AT_ONCE = 10_000
@@ -28,11 +31,11 @@ class Arrivals:
         totals = F.struct(F.count("*"), F.sum(F.col("fingerprint").cast("decimal(28,0)")))
         return dict(fingerprints.groupBy(self._period).agg(totals).collect())
 
-    def unseen(self, store: Store, log: DataFrame) -> DataFrame:
+    def unseen(self, store: Store, log: DataFrame, work: Location) -> DataFrame:
         """The rows that have not been loaded. Of equal rows, only as many as the log has gained.
 
         The log may be cumulative or hold just a batch. Only the periods in which it has other rows than
-        were loaded are compared row by row.
+        were loaded are compared, by fingerprint. The result lasts as long as the scratch folder ``work``.
         """
         if not store.has(self.table):
             return log
@@ -43,9 +46,12 @@ class Arrivals:
         fresh = log.where(self._period.isin(sorted(offered.keys() - loaded.keys())))
         if not changed:
             return fresh
-        identity = ["received_at", "fingerprint"]
-        n_loaded = store.read(self.table, changed).groupBy(*identity).agg(F.count("*").alias("n_loaded"))
-        counted = marked.where(self._period.isin(changed)).groupBy(*marked.columns).count()
+        identity, compared = ["received_at", "fingerprint"], marked.where(self._period.isin(changed))
+        stored = store.read(self.table, changed).withColumn("is_loaded", F.lit(True))
+        both = stored.unionByName(compared.select(*identity), allowMissingColumns=True)
+        balances = both.groupBy(*identity).agg(F.count("*").alias("n"), F.count("is_loaded").alias("n_loaded"))
+        n_loaded = materialize(balances.where("n > 2 * n_loaded").drop("n"), into=work)
+        counted = pick(compared, n_loaded.select("fingerprint"), n_loaded.count()).groupBy(*marked.columns).count()
         gained = counted.join(n_loaded, identity, "left")
         return fresh.unionByName(_repeated(gained, F.col("count") - F.zeroifnull("n_loaded")).select(*log.columns))
 

@@ -36,7 +36,7 @@ def load_weekly(store: Store, log: DataFrame, as_of: datetime) -> DataFrame:
     """
     *flows, size = counts = [field.name for field in fields(LoadCounts)]
     with scratch_folder(store.spark) as work:
-        unseen = EVENT_ARRIVALS.unseen(store, log).withColumn("week", week_start("received_at"))
+        unseen = EVENT_ARRIVALS.unseen(store, log, work).withColumn("week", week_start("received_at"))
         pending = materialize(unseen, split_by=["week"], into=work)
         for week in sorted((week for (week,) in pending.select("week").distinct().collect()), key=str):
             with store.commit(f"week-{week}") as commit:
@@ -63,10 +63,10 @@ def load_warehouse(store: Store, inputs: Inputs, cutoffs: Sequence[datetime], as
     with scratch_folder(store.spark) as work:
         events, redelivered = log, None
         if migration.is_migrated(store):
-            events, changes = EVENT_ARRIVALS.unseen(store, log), CHANGE_ARRIVALS.unseen(store, changes)
+            events, changes = EVENT_ARRIVALS.unseen(store, log, work), CHANGE_ARRIVALS.unseen(store, changes, work)
         events = materialize(events.withColumn("batch", batch), split_by=["batch"], into=work)
         if store.notes.get(VACATED_DAYS):
-            redelivered = materialize(unrepresented(store, log, as_of).subtract(events.drop("batch")), into=work)
+            redelivered = unrepresented(store, log, events.drop("batch"), as_of, work)
         for number, until in enumerate([*(cutoff.isoformat() for cutoff in waiting), None]):
             own_events = events.where(F.col("batch") == number).drop("batch")
             part = _Batch(own_events, changes.where(batch == number), redelivered)

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects, erasure_requests
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.skew import lookup, without
 from fairfunnel.sources.store import APPEND, STAGED, SUPERSEDED, Commit, Outputs, TableSource
 
 SERVED_REQUESTS, ERASED_RECOMMENDATIONS = "served_requests", "erased_recommendations"
@@ -43,10 +43,12 @@ def erased_subjects(tables: TableSource) -> Subjects:
 def without_erased(tables: TableSource, rows: DataFrame) -> DataFrame:
     """The delivered rows that may enter a folder: those of no erased user, by ``user_id`` or else by ``rec_id``."""
     if "user_id" in rows.columns and tables.has(SERVED_REQUESTS):
-        return lookup(rows, erased_users(tables), ["user_id"], "left_anti")
-    if "rec_id" in rows.columns and tables.has(ERASED_RECOMMENDATIONS):
-        return lookup(rows, tables.read(ERASED_RECOMMENDATIONS).select("rec_id"), ["rec_id"], "left_anti")
-    return rows
+        erased = erased_users(tables)
+    elif "rec_id" in rows.columns and tables.has(ERASED_RECOMMENDATIONS):
+        erased = tables.read(ERASED_RECOMMENDATIONS).select("rec_id")
+    else:
+        return rows
+    return without(rows, erased, erased.count())
 
 
 def note_recommendations(commit: Commit, recommendations: DataFrame) -> None:

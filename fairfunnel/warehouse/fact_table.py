@@ -13,7 +13,9 @@ from fairfunnel.operators.cleansing import screen_events
 from fairfunnel.operators.facts import FACT_KEY, id_cell, in_fact_terms, is_valid_event, keyed_facts, thin_floods
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import DAY, in_day_folders, rows_per_day
-from fairfunnel.plans.skew import lookup, restrict
+from fairfunnel.plans.skew import lookup, pick, restrict
+from fairfunnel.sources.filesystem import Location
+from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import APPEND, Commit, TableSource
 
 FACTS, INVALID_EVENTS = "fact_event", "invalid_events"
@@ -70,15 +72,18 @@ def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> set[date]:
     return set(days)
 
 
-def unrepresented(tables: TableSource, events: DataFrame, as_of: datetime) -> DataFrame:
-    """The valid events that have no fact on a day from which facts were erased.
+def unrepresented(tables: TableSource, log: DataFrame, new: DataFrame, as_of: datetime, work: Location) -> DataFrame:
+    """Store in ``work`` the valid events, other than ``new`` ones, that have no fact on a day with erased facts.
 
     A copy that once lost to an erased user's is among them, and becomes a fact if it is delivered again.
     """
     days = [date.fromisoformat(day) for day in tables.notes.get(VACATED_DAYS, [])]
-    candidates = events.where(falls_on("event_time", days) & is_valid_event(as_of))
+    candidates = log.where(falls_on("event_time", days) & is_valid_event(as_of))
     keyed = candidates.withColumns({"session_uuid": F.lower("user_session"), "event_type_code": F.col("event_type")})
-    return lookup(keyed, tables.read(FACTS, days).select(*FACT_KEY), FACT_KEY, "left_anti").select(*events.columns)
+    absent = lookup(keyed.select(*FACT_KEY), tables.read(FACTS, days).select(*FACT_KEY), FACT_KEY, "left_anti")
+    keys = materialize(absent.distinct(), into=work)
+    events = pick(keyed, keys, keys.count()).select(*log.columns)
+    return materialize(events.subtract(new.where(falls_on("event_time", days))), into=work)
 
 
 def _stored_neighbours(
