@@ -12,7 +12,7 @@ from fairfunnel.functions.formats import parse_json
 from fairfunnel.functions.validation import holds
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.ranking import latest_per_key
-from fairfunnel.plans.skew import lookup
+from fairfunnel.plans.skew import are_few, lookup
 from fairfunnel.plans.timeline import as_of_join
 from fairfunnel.sources.scratch import materialize
 
@@ -70,19 +70,21 @@ class Subjects:
     """The users who made one type of request, and the means to find their rows in any table.
 
     A table without ``user_id``, such as the feature log, is reached through ``rec_id``. Both sets
-    of keys are stored, which also tells Spark whether they are small enough to broadcast.
+    of keys are stored, and broadcast if their count allows. The users' is if they ``are_few``.
     """
 
     def __init__(self, account_changes: DataFrame, change_type: str, recommendations: DataFrame):
         requests = account_changes.where(F.col("change_type") == change_type)
         self.requests = materialize(requests.groupBy("user_id").agg(F.max("changed_at").alias("requested_at")))
-        theirs = lookup(recommendations.select("rec_id", "user_id"), self.requests, ["user_id"], "left_semi")
-        self._recommendations = materialize(theirs.distinct())
+        self.are_few, users = are_few(self.requests), self.requests.select("user_id")
+        self._users = F.broadcast(users) if self.are_few else users
+        theirs = materialize(self._match(recommendations.select("rec_id", "user_id"), "left_semi").distinct())
+        self._recommendations = F.broadcast(theirs) if are_few(theirs) else theirs
 
     def _keys_in(self, table: DataFrame) -> tuple[str, DataFrame]:
         """The column by which the subjects are found in a table, and their values of it."""
         if "user_id" in table.columns:
-            return "user_id", self.requests.select("user_id")
+            return "user_id", self._users
         return "rec_id", self._recommendations
 
     def _match(self, table: DataFrame, how: str) -> DataFrame:

@@ -6,13 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.clock import utc_day
 from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import require_zero
 from fairfunnel.operators.enrichment import distinct_users
 from fairfunnel.operators.governance import ACCESS_REQUEST, ERASE_REQUEST, READ_PII, Subjects
 from fairfunnel.plans.frames import concurrently
-from fairfunnel.plans.layout import folder_columns, folders_of, in_day_folders, in_folders, rows_per_day
+from fairfunnel.plans.layout import DAY, folder_columns, folders_of, in_folders, on_days, rows_per_day
 from fairfunnel.plans.skew import lookup
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import APPEND, Commit, Outputs, Store, TableSource
@@ -133,8 +132,9 @@ def _erase_activity(commit: Commit, erased: Subjects) -> None:
     """Rewrite the days on which the users have facts, restate their sessions, and follow up what refers to those."""
     theirs = erased.rows_in(commit.read(FACTS))
     days = rows_per_day(theirs, "event_time")
-    remaining = in_day_folders(erased.erased_from(commit.read(FACTS, days)), utc_day("event_time"))
-    commit.write(FACTS, remaining, APPEND, replacing=days)
+    remaining = erased.erased_from(commit.scan(FACTS).where(on_days(days)))
+    # Only a join with very many users scatters a day's facts.
+    commit.write(FACTS, remaining if erased.are_few else remaining.hint("rebalance", DAY), APPEND, replacing=days)
     commit.notes["load"]["n_facts_after"] -= sum(days.values())
     commit.notes[VACATED_DAYS] = sorted({*commit.notes.get(VACATED_DAYS, []), *map(str, days)})
     restate_sessions(commit, theirs, days)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
 from fairfunnel.plans import skew
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import scratch_folder
@@ -41,3 +42,10 @@ def test_a_redelivered_log_is_compared_by_its_fingerprints(large, events):
         size = shuffled_bytes(large, lambda: found.extend(EVENT_ARRIVALS.unseen(store, events, work).collect()))
     assert sorted(map(str, found)) == sorted(map(str, events.where(is_new).collect()))
     assert size < 60 * events.count()
+
+
+def test_erasing_some_users_shuffles_nothing(large, shop, events):
+    inputs = Inputs(large, shop)
+    remaining = Subjects(inputs.account_changes, ERASE_REQUEST, inputs.recommendations).erased_from(events)
+    assert shuffled_bytes(large, remaining.toArrow) == 0
+    assert 0 < remaining.count() < events.count()
