@@ -35,8 +35,8 @@ class LoadCounts:
     n_facts_after: int
 
 
-def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> set[date]:
-    """Append the new facts among ``events``, quarantine the invalid rows, and return the days touched.
+def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> tuple[set[date], DataFrame]:
+    """Append the new facts among ``events``, quarantine the invalid rows, and return the days and facts touched.
 
     A copy that was received before the stored one takes its place and keeps its id, so the table does not
     depend on the order of the batches. The :class:`LoadCounts` are noted under ``load``.
@@ -69,7 +69,10 @@ def load_facts(commit: Commit, events: DataFrame, as_of: datetime) -> set[date]:
         raise RuntimeError(f"the written rows do not add up to the input: {counts}")
     last_arrival = max([before["last_arrival"], *(tally.last for tally in tallies)])
     commit.notes["load"] = asdict(counts) | {"last_arrival": last_arrival}
-    return set(days)
+    # On a day that had no facts before, all are touched.
+    keys = deliveries.where(falls_on("event_time", shared)).select(*FACT_KEY)
+    among_earlier = pick(commit.read(FACTS, shared), keys, sum(days[day] for day in shared))
+    return set(days), commit.read(FACTS, days.keys() - shared).unionByName(among_earlier)
 
 
 def unrepresented(tables: TableSource, log: DataFrame, new: DataFrame, as_of: datetime, work: Location) -> DataFrame:

@@ -14,9 +14,8 @@ from fairfunnel.functions.clock import instant
 from fairfunnel.operators import dimensions, history
 from fairfunnel.operators.constraints import Tables, require_zero
 from fairfunnel.operators.enrichment import distinct_users, overlay_homes
-from fairfunnel.operators.facts import FACT_KEY, valid_deliveries
+from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.plans.frames import concurrently
-from fairfunnel.plans.skew import restrict
 from fairfunnel.sources.feeds import current_census
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.store import Commit, TableSource
@@ -85,11 +84,10 @@ def _update_activity(
 ) -> Tables:
     """Returns the stored facts that the events are copies of, and their sessions."""
     offered = events if redelivered is None else events.unionByName(redelivered)
-    days, _ = concurrently(
+    (days, facts), _ = concurrently(
         events.sparkSession, lambda: load_facts(commit, offered, as_of), lambda: EVENT_ARRIVALS.record(commit, events)
     )
-    deliveries = valid_deliveries(offered, as_of).select(*FACT_KEY)
-    touched = {FACTS: restrict(commit.read(FACTS, days), deliveries, commit.notes["load"]["n_received"])}
+    deliveries, touched = valid_deliveries(offered, as_of), {FACTS: facts}
     return touched | {SESSIONS: restate_sessions(commit, deliveries, days)} if sessions else touched
 
 

@@ -3,13 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fairfunnel.functions.clock import week_start
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
 from fairfunnel.plans import skew
+from fairfunnel.plans.layout import in_day_folders
+from fairfunnel.policy import AS_OF
 from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import scratch_folder
 from fairfunnel.sources.store import Store
+from fairfunnel.sources.upserts import replace_rows
+from fairfunnel.warehouse.fact_table import FACTS, load_facts
 from fairfunnel.warehouse.migration import EVENT_ARRIVALS
-from tests.tables import column
+from tests.tables import bag, column
 from tests.traffic import shuffled_bytes
 
 
@@ -49,3 +54,24 @@ def test_erasing_some_users_shuffles_nothing(large, shop, events):
     remaining = Subjects(inputs.account_changes, ERASE_REQUEST, inputs.recommendations).erased_from(events)
     assert shuffled_bytes(large, remaining.toArrow) == 0
     assert 0 < remaining.count() < events.count()
+
+
+def test_the_facts_of_new_days_are_known_to_be_touched_without_a_join(large, events, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 200)
+    with Store(large).commit("load") as commit:
+        _, touched = load_facts(commit, events, AS_OF)
+        assert shuffled_bytes(large, touched.toArrow) == 0
+        assert touched.count() == commit.read(FACTS).count() > 0
+
+
+def test_changing_a_few_rows_does_not_shuffle_the_rest_of_their_folders(large, events):
+    def by_week(rows):
+        return in_day_folders(rows, week_start("received_at"))
+
+    store, is_changed = Store(large), F.xxhash64("event_time") % 200 == 0
+    rows = store.publish("rows", by_week(events.distinct()))
+    stored, wanted = rows.where(is_changed), rows.where(is_changed).withColumn("user_id", -F.col("user_id"))
+    expected = bag(rows.where(~is_changed).union(wanted))
+    with store.commit("change") as commit:
+        assert shuffled_bytes(large, lambda: replace_rows(commit, "rows", stored, wanted, by_week)) < 20 * rows.count()
+    assert bag(store.read("rows")) == expected
