@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from fairfunnel.functions.arithmetic import total
 from fairfunnel.functions.validation import all_of, all_present
@@ -109,7 +109,7 @@ class Key:
         yield _Use(self.table, self.columns, F.lit(True) if self.kind == PRIMARY else all_present(*self.columns))
 
     def offences(self, value: Column, n_rows: Column, n_parents: Column) -> Column:
-        return (n_rows > 1) | F.exists(value, F.isnull)
+        return (n_rows > 1) | F.isnull(value)
 
     def summary(self, irregular: DataFrame) -> DataFrame:
         """One row that counts the irregular keys and says whether the constraint ``passed``."""
@@ -172,26 +172,40 @@ def count_violations(constraints: Sequence[Checks | Key | ForeignKey], tables: T
     """The number of ``offenders`` of each constraint, from one scan per table and one shuffle for all.
 
     Each row yields the values that the constraints use. Equal values are counted, and each constraint says
-    how many ``offences`` a value with those counts is.
+    how many ``offences`` a value with those counts is. Wide keys travel as hashes: a key whose hashes
+    all differ is unique, and any other is counted once more by its own values.
     """
     if not constraints:
         return {}
     by_table = defaultdict(list)
     for number, constraint in enumerate(constraints):
         for use in constraint.uses():
-            value = F.array(*(_as_text(tables[use.table], name) for name in use.columns)).cast("array<string>")
-            entry = F.struct(F.lit(number).alias("number"), value.alias("value"), F.lit(use.as_parent).alias("parent"))
+            code, text = _in_short(constraint, use, tables)
+            value = code.cast("long").alias("code"), text.cast("string").alias("text")
+            entry = F.struct(F.lit(number).alias("number"), *value, F.lit(use.as_parent).alias("parent"))
             by_table[use.table].append(F.when(use.where, entry))
     values = union_all(tables[table].select(F.inline(F.array(*entries))) for table, entries in by_table.items())
-    counted = values.dropna(subset="number").groupBy("number", "value")
+    counted = values.dropna(subset="number").groupBy("number", "code", "text")
     tallies = counted.agg(F.count("*").alias("n_rows"), F.count_if("parent").alias("n_parents"))
-    figures = F.col("value"), F.col("n_rows"), F.col("n_parents")
+    figures = F.col("code"), F.col("n_rows"), F.col("n_parents")
     offences = (
         F.when(F.col("number") == number, constraint.offences(*figures).cast("bigint"))
         for number, constraint in enumerate(constraints)
     )
     found = dict(tallies.groupBy("number").agg(F.sum(F.coalesce(*offences))).collect())
-    return {constraint.name: found.get(number, 0) for number, constraint in enumerate(constraints)}
+    counts = {constraint.name: found.get(number, 0) for number, constraint in enumerate(constraints)}
+    doubtful = (key for key in constraints if isinstance(key, Key) and counts[key.name])
+    return counts | count_offenders({key.name: key.offenders(tables) for key in doubtful})
+
+
+def _in_short(constraint: Checks | Key | ForeignKey, use: _Use, tables: Tables) -> tuple[Column, Column]:
+    """A used value as a number or else as text, beside a null. The number of a key that holds a null is null."""
+    types = (tables[side.table].schema[name].dataType for side in constraint.uses() for name in side.columns)
+    if len(use.columns) == 1 and all(isinstance(kind, IntegralType) for kind in types):
+        return F.col(use.columns[0]), F.lit(None)
+    if isinstance(constraint, Key):
+        return F.when(all_present(*use.columns), F.xxhash64(*use.columns)), F.lit(None)
+    return F.lit(None), _as_text(tables[use.table], use.columns[0]) if use.columns else F.lit(None)
 
 
 def _as_text(rows: DataFrame, column: str) -> Column:

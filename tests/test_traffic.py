@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import week_start
+from fairfunnel.operators.constraints import UNIQUE, ForeignKey, Key, count_violations
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
 from fairfunnel.plans import skew
+from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.layout import in_day_folders
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.inputs import Inputs
@@ -75,3 +77,16 @@ def test_changing_a_few_rows_does_not_shuffle_the_rest_of_their_folders(large, e
     with store.commit("change") as commit:
         assert shuffled_bytes(large, lambda: replace_rows(commit, "rows", stored, wanted, by_week)) < 20 * rows.count()
     assert bag(store.read("rows")) == expected
+
+
+def test_a_wide_key_is_validated_without_shuffling_it(large):
+    tables = {"facts": large.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))}
+    assert shuffled_bytes(large, lambda: count_violations([Key("facts", ["digest"])], tables)) < 25 * 20_000
+
+
+def test_violations_are_counted_exactly_even_if_all_hashes_collide(large, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    rows = [("a", 1, "b"), ("a", 2, "x"), ("b", 2, "y"), ("b", None, None), ("c", 3, "c"), (None, 4, None)]
+    tables = {"t": literal_frame(large, rows, "name string, id int, link string")}
+    keys = [Key("t", ["name"]), Key("t", ["name"], UNIQUE), Key("t", ["id"]), Key("t", ["name", "id"], UNIQUE)]
+    assert [*count_violations([*keys, ForeignKey("t", "link", "t", "name")], tables).values()] == [3, 2, 2, 0, 2]
