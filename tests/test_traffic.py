@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fairfunnel.functions.clock import week_start
+from fairfunnel.functions.clock import instant, week_start
 from fairfunnel.operators.constraints import UNIQUE, ForeignKey, Key, count_violations
+from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
 from fairfunnel.plans import skew
 from fairfunnel.plans.frames import literal_frame
@@ -14,9 +15,10 @@ from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import scratch_folder
 from fairfunnel.sources.store import Store
 from fairfunnel.sources.upserts import replace_rows
+from fairfunnel.streaming import attribution
 from fairfunnel.warehouse.fact_table import FACTS, load_facts
 from fairfunnel.warehouse.migration import EVENT_ARRIVALS
-from tests.tables import bag, column
+from tests.tables import at, bag, column
 from tests.traffic import shuffled_bytes
 
 
@@ -90,3 +92,16 @@ def test_violations_are_counted_exactly_even_if_all_hashes_collide(large, monkey
     tables = {"t": literal_frame(large, rows, "name string, id int, link string")}
     keys = [Key("t", ["name"]), Key("t", ["name"], UNIQUE), Key("t", ["id"]), Key("t", ["name", "id"], UNIQUE)]
     assert [*count_violations([*keys, ForeignKey("t", "link", "t", "name")], tables).values()] == [3, 2, 2, 0, 2]
+
+
+def test_attributed_events_of_new_days_are_not_compared_with_the_table(large, events, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 200)
+    unmatched = "bigint(NULL) AS rec_id", "bigint(NULL) AS model_version_id", "double(NULL) AS lag_seconds"
+    candidates = valid_deliveries(events, AS_OF).drop("price_at_event").selectExpr("*", *unmatched)
+    store, is_early = Store(large), F.col("received_at") < instant(at())
+    first, second = (candidates.where(part).drop("received_at") for part in (is_early, ~is_early))
+    with store.commit("first") as commit:
+        attribution._upsert(commit, first)
+    with store.commit("second") as commit:
+        assert shuffled_bytes(large, lambda: attribution._upsert(commit, second)) < 140 * second.count()
+    assert bag(store.read(attribution.ATTRIBUTED)) == bag(first.union(second).distinct())
