@@ -9,14 +9,15 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.arithmetic import ratio
 from fairfunnel.functions.clock import instant
 from fairfunnel.operators.constraints import Tables
 from fairfunnel.plans.frames import literal_frame, union_all
-from fairfunnel.plans.ranking import with_surrogate_key
+from fairfunnel.plans.ranking import key_cell, key_in_cell
+from fairfunnel.plans.skew import route_by_load
 from fairfunnel.policy import QUALITY_DIMENSIONS, SEVERITIES
 from fairfunnel.schemas import RULE
 
@@ -92,7 +93,7 @@ class Catalogue:
         return outcomes.select(*groups, F.inline("outcomes"))
 
     def offenders(self, tables: Tables) -> DataFrame:
-        """One row per ``rule_name`` and violating record, with its ``table_name`` and ``row_pk``.
+        """One row per ``rule_name`` and violating row, with its ``table_name`` and its record's ``row_pk``.
 
         A table's rules share one scan, but one with a subquery gets its own, which Spark can plan as a join.
         """
@@ -102,7 +103,7 @@ class Catalogue:
         for rule in self.rules:
             has_subquery = re.search(r"\bSELECT\b", rule.sql_test, re.IGNORECASE)
             scans[rule.table_name, rule.row_key, has_subquery and rule.name].append(rule)
-        return union_all(_scan_for_offenders(rules, tables) for rules in scans.values()).distinct()
+        return union_all(_scan_for_offenders(rules, tables) for rules in scans.values())
 
 
 def _scan_for_offenders(rules: Sequence[Rule], tables: Tables) -> DataFrame:
@@ -123,15 +124,27 @@ def advance_ledger(
     """The open entries after a run, together with those that it opens.
 
     An offender without an open entry gets a new one, and an open entry whose record now passes is resolved.
+    Offenders may repeat. One shuffle and one sort serve to drop the repeats, find the entries and number the new
+    ones. Both inputs should be stored.
     """
-    identity, offenders = offenders.columns, offenders.fillna("")
-    still_open = {"captured_at": instant(run_at), "resolved_at": F.lit(None).cast("timestamp")}
-
-    def opened(new_offenders: DataFrame) -> DataFrame:
-        return with_surrogate_key(new_offenders, "violation_id", identity, run_number).withColumns(still_open)
-
-    if open_entries is None:
-        return opened(offenders)
-    retested = open_entries.join(offenders.withColumn("_fails", F.lit(True)), identity, "left")
-    carried = retested.withColumn("resolved_at", F.when(F.isnull("_fails"), instant(run_at))).drop("_fails")
-    return opened(offenders.join(open_entries, identity, "left_anti")).unionByName(carried)
+    identity, no_time = offenders.columns, F.lit(None).cast("timestamp")
+    rows = offenders.fillna("").withColumns({"violation_id": F.lit(None).cast("bigint"), "captured_at": no_time})
+    if open_entries is not None:
+        rows = rows.unionByName(open_entries.select(*rows.columns))
+    in_cell = Window.partitionBy("_cell").orderBy(*identity, F.asc_nulls_last("violation_id"))
+    record, so_far = F.struct(*identity), in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_new = F.isnull("violation_id")
+    neighbours = {"_is_repeat": F.lag(record).over(in_cell), "_is_repeated": F.lead(record).over(in_cell)}
+
+    def advance(part: DataFrame) -> DataFrame:
+        compared = part.withColumns({name: other.eqNullSafe(record) for name, other in neighbours.items()})
+        entries = compared.where("NOT _is_repeat").withColumn("_rank", F.count_if(is_new).over(so_far))
+        return entries.select(
+            F.coalesce("violation_id", key_in_cell(F.col("_cell"), F.col("_rank"))).alias("violation_id"),
+            *identity,
+            F.coalesce("captured_at", instant(run_at)).alias("captured_at"),
+            F.when(~is_new & ~F.col("_is_repeated"), instant(run_at)).alias("resolved_at"),
+        )
+
+    placed = rows.withColumn("_cell", key_cell(identity, F.lit(run_number)))
+    return route_by_load(placed, ["_cell"], ordinary=advance, hot=lambda part, _: advance(part.distinct()))

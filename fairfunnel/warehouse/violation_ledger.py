@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fairfunnel.functions.clock import to_utc
 from fairfunnel.operators.constraints import Tables
 from fairfunnel.operators.rules import Catalogue, advance_ledger
-from fairfunnel.plans.layout import in_day_folders, period_start
+from fairfunnel.plans.layout import DAY, period_start
 from fairfunnel.sources.scratch import materialize, scratch_folder
 from fairfunnel.sources.store import APPEND, Store
 
@@ -41,7 +41,8 @@ def record_runs(
                 rules = rules.unionByName(commit.read(RULES).where(~F.col("name").isin(names)))
             else:
                 entries = advance_ledger(None, offenders, run_at, commit.number)
-            filed = in_day_folders(entries, period_start("resolved_at", "week"))
+            # A run writes to two folders at most, so its rows need not be gathered by folder.
+            filed = entries.withColumn(DAY, period_start("resolved_at", "week"))
             commit.write(VIOLATIONS, filed, APPEND, replacing=[date.max])
             commit.write(RULES, rules)
             commit.notes["rules_tested_at"] = tested | dict.fromkeys(names, run_at.isoformat())

@@ -7,6 +7,7 @@ from fairfunnel.functions.clock import instant, week_start
 from fairfunnel.operators.constraints import UNIQUE, ForeignKey, Key, count_violations
 from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
+from fairfunnel.operators.rules import Catalogue, Rule
 from fairfunnel.plans import skew
 from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.layout import in_day_folders
@@ -18,6 +19,7 @@ from fairfunnel.sources.upserts import replace_rows
 from fairfunnel.streaming import attribution
 from fairfunnel.warehouse.fact_table import FACTS, load_facts
 from fairfunnel.warehouse.migration import EVENT_ARRIVALS
+from fairfunnel.warehouse.violation_ledger import VIOLATIONS, record_runs
 from tests.tables import at, bag, column
 from tests.traffic import shuffled_bytes
 
@@ -105,3 +107,17 @@ def test_attributed_events_of_new_days_are_not_compared_with_the_table(large, ev
     with store.commit("second") as commit:
         assert shuffled_bytes(large, lambda: attribution._upsert(commit, second)) < 140 * second.count()
     assert bag(store.read(attribution.ATTRIBUTED)) == bag(first.union(second).distinct())
+
+
+def test_a_quality_run_shuffles_offenders_and_open_entries_once(large):
+    rules = Catalogue([Rule("any", "Validity", "Low", "id >= 0", table_name="things", row_key="md5(string(id))")])
+    store, seen = Store(large), {at(): large.range(10_000), at(days=1): large.range(1_000, 11_000)}
+
+    def run(time):
+        return record_runs(store, rules, [time], lambda _: {"things": seen[time].union(large.range(5_000, 5_010))})
+
+    run(at())
+    assert shuffled_bytes(large, lambda: run(at(days=1))) < 140 * 10_000
+    ledger = store.read(VIOLATIONS)
+    expected = {(at(), at(days=1)): 1_000, (at(), None): 9_000, (at(days=1), None): 1_000}
+    assert bag(ledger, "captured_at", "resolved_at") == expected and len(bag(ledger, "violation_id")) == 11_000
