@@ -13,7 +13,7 @@ from fairfunnel.operators.cleansing import screen_events
 from fairfunnel.operators.facts import FACT_KEY, id_cell, in_fact_terms, is_valid_event, keyed_facts, thin_floods
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import DAY, in_day_folders, rows_per_day
-from fairfunnel.plans.skew import lookup, pick, restrict
+from fairfunnel.plans.skew import lookup, pick
 from fairfunnel.sources.filesystem import Location
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import APPEND, Commit, TableSource
@@ -95,7 +95,7 @@ def _stored_neighbours(
     """The stored facts that a delivery could be a copy of, or could compete with for an id."""
     cells = deliveries.where(falls_on("event_time", shared)).select(id_cell().alias("id_cell"))
     stored = commit.read(FACTS, shared).withColumn("id_cell", id_cell())
-    return restrict(stored, cells, sum(days[day] for day in shared)).drop("id_cell")
+    return pick(stored, cells, sum(days[day] for day in shared)).drop("id_cell")
 
 
 def _write_facts(commit: Commit, facts: DataFrame, out_of_order: bool) -> int:

@@ -13,6 +13,7 @@ from fairfunnel.functions.clock import utc_day, week_start
 from fairfunnel.operators import dimensions
 from fairfunnel.plans.frames import concurrently
 from fairfunnel.plans.layout import DAY, in_day_folders, on_days
+from fairfunnel.plans.skew import pick
 from fairfunnel.sources.scratch import materialize
 from fairfunnel.sources.store import Commit
 from fairfunnel.sources.upserts import Keys, replace_rows
@@ -51,13 +52,15 @@ def restate_sessions(commit: Commit, touched: DataFrame, changed_days: Iterable[
         Keys(commit, "session_uuid").replace(SESSION_WEEKS, _weeks(sessions))
         return sessions
     ids = Keys(commit, "session_uuid", touched)
-    weeks = [week for (week,) in ids.rows_in(SESSION_WEEKS).select("week_start").distinct().collect()]
-    stored = ids.among(commit.read(SESSIONS, weeks))
-    facts = ids.among(commit.read(FACTS, on_days(changed_days) | _spanned(stored)))
+    known = materialize(ids.rows_in(SESSION_WEEKS), into=commit.work)
+    weeks = dict(known.groupBy("week_start").count().collect())
+    earlier = pick(commit.read(SESSIONS, weeks), known.select("session_uuid"), sum(weeks.values()))
+    stored = materialize(earlier, into=commit.work)
+    facts = ids.pick_from(commit.read(FACTS, on_days(changed_days) | _spanned(stored)))
     restated = materialize(dimensions.sessions(facts), into=commit.work)
     concurrently(
         commit.store.spark,
         lambda: replace_rows(commit, SESSIONS, stored, restated, _by_week),
-        lambda: ids.replace(SESSION_WEEKS, _weeks(restated)),
+        lambda: ids.replace(SESSION_WEEKS, _weeks(restated), stored=known),
     )
     return restated

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant, week_start
+from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import UNIQUE, ForeignKey, Key, count_violations
 from fairfunnel.operators.facts import valid_deliveries
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
@@ -18,7 +19,7 @@ from fairfunnel.sources.store import Store
 from fairfunnel.sources.upserts import replace_rows
 from fairfunnel.streaming import attribution
 from fairfunnel.warehouse.fact_table import FACTS, load_facts
-from fairfunnel.warehouse.migration import EVENT_ARRIVALS
+from fairfunnel.warehouse.migration import EVENT_ARRIVALS, load_events
 from fairfunnel.warehouse.violation_ledger import VIOLATIONS, record_runs
 from tests.tables import at, bag, column
 from tests.traffic import shuffled_bytes
@@ -121,3 +122,14 @@ def test_a_quality_run_shuffles_offenders_and_open_entries_once(large):
     ledger = store.read(VIOLATIONS)
     expected = {(at(), at(days=1)): 1_000, (at(), None): 9_000, (at(days=1), None): 1_000}
     assert bag(ledger, "captured_at", "resolved_at") == expected and len(bag(ledger, "violation_id")) == 11_000
+
+
+def test_late_events_on_every_day_do_not_shuffle_the_stored_facts(large, events, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 100)
+    store, is_late = Store(large), F.xxhash64("event_time") % 100 == 0
+    with store.commit("first") as commit:
+        load_events(commit, events.where(~is_late), AS_OF, sessions=True)
+    with store.commit("late") as commit:
+        size = shuffled_bytes(large, lambda: load_events(commit, events.where(is_late), AS_OF, sessions=True))
+    assert size < 60 * events.count()
+    assert bag(store.read("dim_session")) == bag(dimensions.sessions(store.read(FACTS)))
