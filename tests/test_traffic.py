@@ -21,7 +21,7 @@ from fairfunnel.streaming import attribution
 from fairfunnel.warehouse.fact_table import FACTS, load_facts
 from fairfunnel.warehouse.migration import EVENT_ARRIVALS, load_events
 from fairfunnel.warehouse.violation_ledger import VIOLATIONS, record_runs
-from tests.tables import at, bag, column
+from tests.tables import at, bag, column, files_under
 from tests.traffic import shuffled_bytes
 
 
@@ -133,3 +133,8 @@ def test_late_events_on_every_day_do_not_shuffle_the_stored_facts(large, events,
         size = shuffled_bytes(large, lambda: load_events(commit, events.where(is_late), AS_OF, sessions=True))
     assert size < 60 * events.count()
     assert bag(store.read("dim_session")) == bag(dimensions.sessions(store.read(FACTS)))
+
+
+def test_hexadecimal_hashes_are_stored_in_little_more_than_their_bits(large, out):
+    Store(large, out).publish("hashes", large.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("h")))
+    assert sum(file.stat().st_size for file in files_under(out)) < 45 * 20_000
