@@ -1,12 +1,14 @@
 """Loads and checks shuffle what has changed, or short stand-ins, and not whole tables. Limits are bytes a row."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant, week_start
 from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import UNIQUE, ForeignKey, Key, count_violations
-from fairfunnel.operators.facts import valid_deliveries
+from fairfunnel.operators.facts import distinct_facts, valid_deliveries
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
 from fairfunnel.operators.rules import Catalogue, Rule
 from fairfunnel.plans import skew
@@ -17,7 +19,8 @@ from fairfunnel.sources.inputs import Inputs
 from fairfunnel.sources.scratch import scratch_folder
 from fairfunnel.sources.store import Store
 from fairfunnel.sources.upserts import replace_rows
-from fairfunnel.streaming import attribution
+from fairfunnel.streaming import attribution, late_rows
+from fairfunnel.streaming.replay import replay_events
 from fairfunnel.warehouse.fact_table import FACTS, load_facts
 from fairfunnel.warehouse.migration import EVENT_ARRIVALS, load_events
 from fairfunnel.warehouse.violation_ledger import VIOLATIONS, record_runs
@@ -138,3 +141,12 @@ def test_late_events_on_every_day_do_not_shuffle_the_stored_facts(large, events,
 def test_hexadecimal_hashes_are_stored_in_little_more_than_their_bits(large, out):
     Store(large, out).publish("hashes", large.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("h")))
     assert sum(file.stat().st_size for file in files_under(out)) < 45 * 20_000
+
+
+def test_a_repair_shuffles_only_the_deliveries_that_captured_rows_concern(large, events):
+    is_ahead, store = F.xxhash64("event_time") % 200 == 0, Store(large)
+    feed = events.withColumn("received_at", F.when(is_ahead, instant(at(days=-999))).otherwise(F.col("received_at")))
+    start = partial(late_rows.start_bounded_debounce, store=store, as_of=AS_OF)
+    replay_events(feed, store, late_rows.FACT_BURSTS, start, waves=1)
+    assert shuffled_bytes(large, lambda: late_rows.repair(store)) < 20 * events.count()
+    assert sum(column(late_rows.read_fact_bursts(store), "n_facts")) == distinct_facts(feed, AS_OF).count()
