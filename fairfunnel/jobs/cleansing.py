@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fairfunnel.functions.validation import event_requirements, holds
 from fairfunnel.operators import cleansing, duplicates, quality, taxonomy
-from fairfunnel.operators.constraints import Key, require_none
+from fairfunnel.operators.constraints import Key, count_violations, require_none
 from fairfunnel.operators.facts import first_deliveries, in_event_terms, in_fact_terms
 from fairfunnel.plans.frames import concurrently, literal_frame
 from fairfunnel.plans.layout import cluster_by_day, rows_per_day
+from fairfunnel.plans.skew import in_one_shuffle
 from fairfunnel.policy import AS_OF
 from fairfunnel.schemas import ACTION_COLUMNS
 from fairfunnel.sources.inputs import Inputs
@@ -110,9 +111,10 @@ def remaining_defects(history: DataFrame, catalogue: DataFrame, as_of: datetime)
     breaking = {reason: ~holds(requirement) for reason, requirement in event_requirements(as_of).items()}
     free_of_charge = cleansing.screen_events(history.where(F.col("price") == 0), as_of, catalogue)
     gaps = duplicates.with_gaps(history.select(*duplicates.BURST_KEY, "event_time"))
+    key, tables = Key(HISTORY, duplicates.IDEMPOTENCY_KEY), {HISTORY: history}
     return {
         "Completeness": history.where(breaking["missing_field"] | F.isnull("category_code")),
-        "Uniqueness": Key(HISTORY, duplicates.IDEMPOTENCY_KEY).offenders({HISTORY: history}),
+        "Uniqueness": key.offenders(tables) if count_violations([key], tables)[key.name] else history.limit(0),
         "Idempotency": gaps.where(F.col("near_duplicate")),
         "Validity": history.where(breaking["bad_type"] | breaking["bad_session"] | breaking["negative_price"]),
         "Consistency": quality.conflict_findings(history).where(F.col("n_violations") > 0),
@@ -133,9 +135,11 @@ def cleansed_history_backfill(
     events, catalogue = inputs.events, inputs.catalogue
     screened, is_clean = cleansing.screen_events(events, as_of, catalogue), F.col("reasons") == ""
     with scratch_folder(spark) as work, Store(spark, out_dir).commit("cleansed-history") as commit:
+        # A session's events stay together, so that its long id compresses well.
+        facts = in_one_shuffle(in_fact_terms(screened.where(is_clean)), ["session_uuid"], first_deliveries)
         distinct, quarantined = concurrently(
             spark,
-            lambda: materialize(in_event_terms(first_deliveries(in_fact_terms(screened.where(is_clean)))), into=work),
+            lambda: materialize(in_event_terms(facts).drop("received_at"), into=work),
             lambda: commit.write(cleansing.REJECTED, screened.where(~is_clean).hint("rebalance")),
         )
         described = cleansing.attach_catalogue(duplicates.debounce(distinct, ties=["user_session"]), catalogue)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairfunnel.functions.clock import instant, week_start
+from fairfunnel.jobs.cleansing import remaining_defects
 from fairfunnel.operators import dimensions
 from fairfunnel.operators.constraints import UNIQUE, ForeignKey, Key, count_violations
+from fairfunnel.operators.duplicates import IDEMPOTENCY_KEY
 from fairfunnel.operators.facts import distinct_facts, valid_deliveries
 from fairfunnel.operators.governance import ERASE_REQUEST, Subjects
 from fairfunnel.operators.rules import Catalogue, Rule
@@ -16,7 +18,7 @@ from fairfunnel.plans.frames import literal_frame
 from fairfunnel.plans.layout import in_day_folders
 from fairfunnel.policy import AS_OF
 from fairfunnel.sources.inputs import Inputs
-from fairfunnel.sources.scratch import scratch_folder
+from fairfunnel.sources.scratch import materialize, scratch_folder
 from fairfunnel.sources.store import Store
 from fairfunnel.sources.upserts import replace_rows
 from fairfunnel.streaming import attribution, late_rows
@@ -150,3 +152,12 @@ def test_a_repair_shuffles_only_the_deliveries_that_captured_rows_concern(large,
     replay_events(feed, store, late_rows.FACT_BURSTS, start, waves=1)
     assert shuffled_bytes(large, lambda: late_rows.repair(store)) < 20 * events.count()
     assert sum(column(late_rows.read_fact_bursts(store), "n_facts")) == distinct_facts(feed, AS_OF).count()
+
+
+def test_a_history_is_found_unique_without_shuffling_its_keys(large, shop, events):
+    def n_repeated(history):
+        return remaining_defects(history, Inputs(large, shop).catalogue, AS_OF)["Uniqueness"].count()
+
+    history = materialize(events.dropna(subset=IDEMPOTENCY_KEY).dropDuplicates(list(IDEMPOTENCY_KEY)))
+    assert shuffled_bytes(large, lambda: n_repeated(history)) < 20 * history.count()
+    assert (n_repeated(history), n_repeated(history.union(history))) == (0, history.count())
