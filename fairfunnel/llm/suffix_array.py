@@ -1,14 +1,12 @@
-"""Find the substrings that several pages of a host share, with a distributed sparse suffix array.
+"""Find the substrings that several pages of a host share, with a distributed suffix array.
 
-The token streams of a host's pages are concatenated. Suffixes are sampled at the start of every block, and within a
-block at places that only the neighbouring tokens decide, so two pages sample a shared passage at the same places.
-Each is kept up to the next sampled one; a long repeat is thus a chain of matches, and every token is shuffled once.
-A repeat inside a block may go unnoticed before its first sampled place and in its last few tokens.
+A suffix starts at every token that has ``min_length`` tokens left in its block. No substring is on more pages than
+its parts are, so suffixes are sorted to that depth only, and a long repeat is a chain of overlapping matches.
 
-Suffixes are partitioned by their first tokens. A task sorts its part and computes the longest common prefixes of
-neighbours. An interval in which those stay at or above some depth is one substring of that length, and the distinct
-pages in it are those that share it. A host of any size is spread over all tasks in this way. If even the suffixes
-with one beginning are too many, they are divided by page, and the counts of their intervals are added up.
+A suffix travels as its place and its beginning, a 63-bit hash of those tokens and the host, so each takes the same
+few bytes. A host's suffixes are dealt by beginning into as many lanes as its size needs. A task sorts its lanes, and
+an interval of neighbours with a common beginning is one substring; the distinct pages in it are those that share it.
+If even the suffixes with one beginning are too many, they are divided by page, and Spark counts their pages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,74 +15,75 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairfunnel.llm.arrays import bounds_of, changes, from_binary, owners, ranges, to_binary, to_lists
-from fairfunnel.llm.execution import checkpoint, slices
-from fairfunnel.llm.words import growing_grams, scramble, split_words, words_left
+from fairfunnel.llm.arrays import bounds_of, changes, from_binary, hash_order, owners, ranges, to_binary
+from fairfunnel.llm.execution import attach, checkpoint, slices
+from fairfunnel.llm.words import growing_grams, scramble, split_words
 from fairfunnel.plans.frames import union_all
 from fairfunnel.plans.skew import hot_key_rows, lookup, shuffle_partitions
+from fairfunnel.plans.workers import in_blocks
 from fairfunnel.sources.filesystem import Location
 
-# One token in this many may start a suffix, and one is started after this many tokens at the latest.
-_SAMPLING, _MAX_GAP = 16, 32
 # The suffixes are sorted in this many waves, each of which frees its disk space before the next.
-_WAVES = 3
+_WAVES = 7
+# A lane has the suffixes of this much text: the more, the larger the corpus. Smaller hosts' lanes are sorted together.
+_MIN_LANE_BYTES, _MAX_LANE_BYTES = 1 << 20, 4 << 20
 _SAMPLES_PER_HOT_BEGINNING = 200
 
-# Big-endian, so that bytes sort as the tokens do.
-_TOKEN = np.dtype(">u4")
-_SUFFIXES = "beginning long, tokens binary, page long, block int, start int"
-_MATCHES = (
-    "beginning long, tokens binary, is_partial boolean, n_pages array<long>, n_first array<long>, "
-    "places array<struct<page long, block int, start int>>"
-)
-
-
-def sampled_starts(tokens: np.ndarray, bounds: np.ndarray, min_length: int) -> np.ndarray:
-    """Where suffixes start in blocks of at least ``min_length`` tokens. No two are closer than that."""
-    left, is_eligible = words_left(bounds), tokens % _SAMPLING == 0
-    is_start = is_eligible & (left >= min_length) & (np.diff(bounds)[owners(bounds)] - left >= min_length)
-    for step in range(1, min_length):
-        is_start[step:] &= ~is_eligible[:-step]
-    is_start[bounds[:-1]] = True
-    starts, gap = np.flatnonzero(is_start), max(_MAX_GAP, min_length)
-    n_parts = (np.diff(starts, append=len(tokens)) - min_length) // gap + 1
-    return np.repeat(starts, n_parts) + ranges(np.zeros_like(starts), n_parts) * gap
-
-
-def _suffixes_of(pages: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """A block that is too short to count as a repeat is filled up with its ``mark``, which stands for its markup."""
+_SUFFIX = np.dtype([("beginning", "<i8"), ("block", "<i4"), ("start", "<i4")])
+_DEALT = "lane long, host long, page long, suffixes binary"
+_MATCHES = "page long, block int, start int, n_suffixes long, n_pages long, hot_beginning long"
+
+
+def _suffixes_of(pages: pa.RecordBatch, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every suffix of some pages, and the row of each.
+
+    A block that is too short to count as a repeat is filled up with its ``mark``, which stands for its markup.
+    """
     lines = pc.split_pattern(pages["text"], "\n")
     words, block_bounds = split_words(lines.flatten()), bounds_of(lines.value_lengths().to_numpy())
     n_words = np.diff(words.bounds)
     bounds = bounds_of(np.maximum(n_words, min_length))
-    tokens = np.repeat(pages["marks"].flatten().to_numpy().view(np.uint32), np.diff(bounds))
-    tokens[ranges(bounds[:-1], n_words)] = words.vocabulary_hashes().astype(np.uint32)[words.ids]
-
-    starts = sampled_starts(tokens, bounds, min_length)
-    block = owners(bounds)[starts]
-    page = owners(block_bounds)[block]
-    *_, beginnings = growing_grams(tokens.astype(np.uint64), min_length)
-    return pa.record_batch(
-        {
-            "beginning": scramble(beginnings[starts] + pages["host"].to_numpy().view(np.uint64)[page]).view(np.int64),
-            "tokens": to_binary(tokens.astype(_TOKEN), np.append(starts, len(tokens))),
-            "page": pages["page"].take(page),
-            "block": (block - block_bounds[page]).astype(np.int32),
-            "start": (starts - bounds[block]).astype(np.int32),
-        }
-    )
+    tokens = np.repeat(pages["marks"].flatten().to_numpy().astype(np.uint64), np.diff(bounds))
+    tokens[ranges(bounds[:-1], n_words)] = words.hashes()
+
+    *_, grams = growing_grams(tokens, min_length)
+    n_suffixes, block_rows = np.diff(bounds) - min_length + 1, owners(block_bounds)
+    at, rows = ranges(bounds[:-1], n_suffixes), np.repeat(block_rows, n_suffixes)
+    suffixes = np.empty(len(at), _SUFFIX)
+    suffixes["beginning"] = scramble(grams[at] + pages["host"].to_numpy().view(np.uint64)[rows]) >> np.uint64(1)
+    suffixes["block"] = np.repeat(np.arange(len(block_rows)) - block_bounds[block_rows], n_suffixes)
+    suffixes["start"] = at - np.repeat(bounds[:-1], n_suffixes)
+    return suffixes, rows
 
 
-def _sample_suffixes(min_length: int, wave: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of a flood of copies, one per batch is enough."""
     for batch in batches:
         distinct = batch.take(np.unique(batch["version"].to_numpy(), return_index=True)[1])
-        for part in slices(distinct["text"]):
-            suffixes = _suffixes_of(distinct[part], min_length)
-            yield suffixes if wave is None else suffixes.filter(suffixes["beginning"].to_numpy() % _WAVES == wave)
+        yield from (distinct[part] for part in slices(distinct["text"]))
+
+
+def _deal(min_length: int, hot: list[int], wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per page and lane of a wave, with its suffixes in the order of the text."""
+    for pages in _distinct_pages(batches):
+        suffixes, rows = _suffixes_of(pages, min_length)
+        draws, is_hot = suffixes["beginning"].copy(), np.isin(suffixes["beginning"], hot)
+        draws[is_hot] = pages["page"].to_numpy()[rows[is_hot]]
+        lanes = pages["first_lane"].to_numpy()[rows] + draws % pages["n_lanes"].to_numpy()[rows]
+        due = np.flatnonzero(lanes % _WAVES == wave)
+        due = due[np.argsort(lanes[due], kind="stable")]
+        firsts = np.flatnonzero(changes(lanes[due], rows[due]))
+        yield pa.record_batch(
+            {
+                "lane": lanes[due[firsts]],
+                "host": pages["host"].take(rows[due[firsts]]),
+                "page": pages["page"].take(rows[due[firsts]]),
+                "suffixes": to_binary(suffixes.take(due), np.append(firsts, len(due))),
+            }
+        )
 
 
 def sort_suffixes(beginnings: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,89 +97,96 @@ def sort_suffixes(beginnings: np.ndarray, tokens: np.ndarray, bounds: np.ndarray
     return order, np.where(changes(beginnings[order]), 0, common)
 
 
-def _matches(suffixes: pa.RecordBatch, is_partial: np.ndarray, min_length: int) -> pa.RecordBatch:
-    """For each distinct suffix and each of its tokens, the ``n_pages`` that share it from its start through there.
-
-    ``n_first`` counts those that no earlier suffix of the interval has, so it adds up over parts with other pages.
-    """
-    tokens, bounds = from_binary(suffixes["tokens"], _TOKEN)
-    order, common = sort_suffixes(suffixes["beginning"].to_numpy(), tokens, bounds)
-    suffixes, lengths = suffixes.take(order), np.diff(bounds)[order]
-    pages, distinct = suffixes["page"].dictionary_encode().indices.to_numpy(), np.flatnonzero(common < lengths)
-    n_pages, n_first = np.zeros((2, len(distinct), lengths.max()), np.int64)
-    for token in range(lengths.max()):
-        interval = np.cumsum(common < max(token + 1, min_length)) - 1
-        _, firsts = np.unique(interval << 32 | pages, return_index=True)
-        n_pages[:, token] = np.bincount(interval[firsts])[interval[distinct]]
-        n_first[:, token] = np.add.reduceat(np.bincount(firsts, minlength=len(pages)), distinct)
-    within, lists = np.arange(lengths.max()) < lengths[distinct, None], bounds_of(lengths[distinct])
-    places = suffixes.select(["page", "block", "start"]).to_struct_array()
-    found = {
-        "beginning": suffixes["beginning"].take(distinct),
-        "tokens": suffixes["tokens"].take(distinct),
-        "is_partial": is_partial[order][distinct],
-        "n_pages": to_lists(n_pages[within], lists),
-        "n_first": to_lists(n_first[within], lists),
-        "places": to_lists(places, np.append(distinct, len(places))),
-    }
-    return pa.record_batch(found).filter(found["is_partial"] | (n_pages[:, 0] > 1))
-
-
-def _whole_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the ends of sorted batches so that a page's suffixes with one beginning stay together."""
-    held = []
-    for batch in batches:
-        batch = pa.concat_batches([*held, batch])
-        last = np.flatnonzero(changes(batch["beginning"].to_numpy(), batch["page"].to_numpy()))[-1]
-        held = [batch[last:]]
-        if last:
-            yield batch[:last]
-    yield from held
+def _sharing_pages(hosts: np.ndarray, beginnings: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """For each suffix, the number of ``pages`` in its interval of its host's suffix array."""
+    order, common = sort_suffixes(hosts, beginnings, np.arange(len(beginnings) + 1))
+    intervals = np.empty_like(order)
+    intervals[order] = np.cumsum(common == 0)
+    holdings = np.sort(intervals << 32 | pages)
+    return np.bincount(holdings[changes(holdings)] >> 32)[intervals]
+
+
+def _find_matches(hot: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of suffixes that equally many pages share. A hot suffix is a run of its own, and keeps its beginning."""
+    parts = (batch[part] for batch in batches for part in slices(batch["suffixes"]))
+    for dealt in in_blocks(parts, _MIN_LANE_BYTES, "lane"):
+        suffixes, bounds = from_binary(dealt["suffixes"], _SUFFIX)
+        beginnings = np.ascontiguousarray(suffixes["beginning"])
+        order, may_repeat = hash_order(beginnings.view(np.uint64)), np.isin(beginnings, hot)
+        is_first = changes(beginnings[order])
+        may_repeat[order[~(is_first & np.roll(is_first, -1))]] = True
+        if not may_repeat.any():
+            continue
+        suffixes, beginnings, rows = suffixes[may_repeat], beginnings[may_repeat], owners(bounds)[may_repeat]
+        pages = dealt["page"].dictionary_encode().indices.to_numpy()
+        n_pages = _sharing_pages(dealt["host"].to_numpy()[rows], beginnings, pages[rows])
+        is_hot, at = np.isin(beginnings, hot), np.arange(len(rows))
+        firsts = np.flatnonzero(changes(rows, suffixes["block"], suffixes["start"] - at, n_pages, is_hot) | is_hot)
+        found = {
+            "page": dealt["page"].take(rows[firsts]),
+            "block": suffixes["block"][firsts],
+            "start": suffixes["start"][firsts],
+            "n_suffixes": np.diff(firsts, append=len(rows)),
+            "n_pages": n_pages[firsts],
+            "hot_beginning": pa.array(beginnings[firsts], mask=~is_hot[firsts]),
+        }
+        yield pa.record_batch(found).filter((is_hot | (n_pages > 1))[firsts])
 
 
-def _find_matches(min_length: int, divided: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _whole_pages(batches):
-        beginnings = part["beginning"].to_numpy()
-        is_partial, is_first = np.isin(beginnings, [*divided, *beginnings[[0, -1]]]), changes(beginnings)
-        if (may_repeat := is_partial | ~(is_first & np.roll(is_first, -1))).any():
-            yield _matches(part.filter(may_repeat), is_partial[may_repeat], min_length)
+def _beginnings(min_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _distinct_pages(batches):
+        yield pa.record_batch({"beginning": np.ascontiguousarray(_suffixes_of(pages, min_length)[0]["beginning"])})
 
 
 def _hot_beginnings(pages: DataFrame, min_length: int) -> list[int]:
     """The commonest beginnings that a task could not take whole. The estimate only decides where they are sorted."""
     spark = pages.sparkSession
     share = min(_SAMPLES_PER_HOT_BEGINNING / hot_key_rows(spark), 1.0)
-    counts = pages.sample(share, 0).mapInArrow(partial(_sample_suffixes, min_length, None), _SUFFIXES)
+    counts = pages.sample(share, 0).mapInArrow(partial(_beginnings, min_length), "beginning long")
     hot = counts.groupBy("beginning").count().where(F.col("count") > share * hot_key_rows(spark))
     return [row.beginning for row in hot.orderBy(F.desc("count")).limit(_WAVES * shuffle_partitions(spark)).collect()]
 
 
-def _added_up(partial_matches: DataFrame, min_length: int) -> DataFrame:
-    suffix = ["beginning", "tokens"]
-    substring = F.substring("tokens", 1, F.greatest(F.col("pos") + 1, F.lit(min_length)) * _TOKEN.itemsize)
-    depths = partial_matches.select(*suffix, F.posexplode("n_first")).withColumn("substring", substring)
-    interval = ["beginning", "pos", "substring"]
-    totals = lookup(depths, depths.groupBy(*interval).agg(F.sum("col").alias("n")), interval)
-    n_pages = F.sort_array(F.collect_set(F.struct("pos", "n")))["n"].alias("n_pages")
-    return lookup(partial_matches.drop("n_pages"), totals.groupBy(*suffix).agg(n_pages), suffix)
+def _with_lanes(pages: DataFrame, folder: Location) -> DataFrame:
+    """Add the ``first_lane`` of each page's host, and the ``n_lanes`` that it has from there on."""
+    sizes = checkpoint(pages.groupBy("host").agg(F.sum(F.octet_length("text")).alias("size")), folder)
+    fair_share = (sizes.agg(F.sum("size")).first()[0] or 0) / shuffle_partitions(pages.sparkSession)
+    lane_bytes = min(max(fair_share, _MIN_LANE_BYTES), _MAX_LANE_BYTES)
+    lanes = sizes.select("host", F.ceil(F.col("size") / lane_bytes).alias("n_lanes"))
+    placed = attach(pages, lanes.where("n_lanes > 1"), ["host"]).fillna({"n_lanes": 1})
+    return placed.withColumn("first_lane", F.shiftrightunsigned("host", 2))
+
+
+def _joined_up(runs: DataFrame, min_length: int) -> DataFrame:
+    """Join the runs that lanes have cut apart. Between adjoining ones, the number of suffixes left out is equal."""
+    alike = ["page", "block", "n_pages"]
+    distinct = runs.select(*alike, "start", "n_suffixes").repartition("page").distinct()
+    n_so_far = F.sum("n_suffixes").over(Window.partitionBy(*alike).orderBy("start"))
+    chains = distinct.withColumn("left_out", F.col("start") + F.col("n_suffixes") - n_so_far)
+    length = (F.sum("n_suffixes") + min_length - 1).cast("int").alias("length")
+    whole = chains.groupBy(*alike, "left_out").agg(F.min("start").alias("start"), length)
+    return whole.select("page", "block", "start", F.array_repeat("n_pages", "length").alias("n_pages"))
 
 
 def repeated_stretches(pages: DataFrame, min_length: int, folder: Location) -> DataFrame:
-    """The stretches of pages that begin with ``min_length`` tokens which another page of their host has too.
+    """The stretches of pages in which any ``min_length`` tokens in a row are on equally many pages of their host.
 
     ``pages`` is a stored table with ``host``, ``page`` and a non-empty ``text`` of one block per line, the ``marks`` of
     those blocks, and a ``version`` that tells apart the rows of a page. A stretch has its ``page``, its ``block`` and
-    its ``start`` there, and for each of its tokens the ``n_pages`` that share the stretch up to that token.
+    its ``start`` there, and for each of its tokens that number, ``n_pages``. Every ``min_length`` tokens of a block
+    that another page has too lie within a stretch, and stretches may overlap.
     """
     pages = pages.select("host", "page", "version", "text", "marks")
-    divided = _hot_beginnings(pages, min_length)
-    lane = F.when(F.col("beginning").isin(divided), F.col("page"))
+    hot, placed = _hot_beginnings(pages, min_length), _with_lanes(pages, folder)
 
     def sort_wave(wave: int) -> DataFrame:
-        suffixes = pages.mapInArrow(partial(_sample_suffixes, min_length, wave), _SUFFIXES)
-        parts = suffixes.repartition("beginning", lane).sortWithinPartitions("beginning", "page")
-        return checkpoint(parts.mapInArrow(partial(_find_matches, min_length, divided), _MATCHES), folder)
+        due = placed.where(F.pmod(wave - F.col("first_lane"), F.lit(_WAVES)) < F.col("n_lanes"))
+        pieces = due.mapInArrow(partial(_deal, min_length, hot, wave), _DEALT)
+        lanes = pieces.repartition("lane").sortWithinPartitions("lane")
+        return checkpoint(lanes.mapInArrow(partial(_find_matches, hot), _MATCHES), folder)
 
     matches = union_all(map(sort_wave, range(_WAVES)))
-    counted = matches.where("NOT is_partial").unionByName(_added_up(matches.where("is_partial"), min_length))
-    return counted.where("n_pages[0] > 1").select(F.inline("places"), "n_pages")
+    divided = matches.where(F.isnotnull("hot_beginning")).drop("n_pages")
+    totals = divided.groupBy("hot_beginning").agg(F.count_distinct("page").alias("n_pages"))
+    counted = matches.where(F.isnull("hot_beginning")).unionByName(lookup(divided, totals, ["hot_beginning"]))
+    return _joined_up(counted.where("n_pages > 1"), min_length)

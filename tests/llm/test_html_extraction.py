@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fairfunnel.llm import html_extraction, jobs
+from fairfunnel.llm import html_extraction, jobs, suffix_array
 from fairfunnel.llm.arrays import bounds_of
 from fairfunnel.llm.html_blocks import read_blocks
 from fairfunnel.llm.html_extraction import extract_main_text
@@ -198,6 +198,37 @@ def test_stretches_are_shared_as_stated_however_the_suffixes_are_divided(spark):
             assert n_holders(pages[page][block][: end + 5]) <= n <= n_holders(pages[page][block][start:end])
 
 
+@pytest.mark.parametrize(("lane_bytes", "hot_rows"), [(1 << 20, "50000"), (100, "7")])
+def test_every_shared_run_of_five_words_is_found_wherever_it_starts(spark, monkeypatch, lane_bytes, hot_rows):
+    dice, spark = Random(5), spark.newSession()
+    spark.conf.set(HOT_KEY_ROWS, hot_rows)
+    monkeypatch.setattr(suffix_array, "_MAX_LANE_BYTES", lane_bytes)
+    phrases = [prose(dice, length) for length in (5, 5, 6, 9, 14, 40)]
+    pages = [
+        [word for phrase in dice.sample(phrases, 3) for word in prose(dice, dice.randrange(20)) + phrase]
+        for _ in range(30)
+    ]
+    rows = [(at % 2, at, at, " ".join(words), [0]) for at, words in enumerate(pages)]
+    table = literal_frame(spark, rows, "host long, page long, version long, text string, marks array<int>")
+    with scratch_folder(spark) as folder:
+        stretches = tuples(repeated_stretches(table, 5, folder))
+    found = {(page, start + step): n for page, _, start, n_pages in stretches for step, n in enumerate(n_pages[4:])}
+    windows = {
+        (at, start): (at % 2, *words[start : start + 5])
+        for at, words in enumerate(pages)
+        for start in range(len(words) - 4)
+    }
+    n_holders = Counter(window for _, window in {(at, window) for (at, _), window in windows.items()})
+    assert found == {place: n_holders[window] for place, window in windows.items() if n_holders[window] > 1}
+
+
+def test_a_notice_is_removed_even_if_its_first_word_differs_on_every_page(spark):
+    dice, notice = Random(6), "readers found this page helpful and signed up for our weekly letter"
+    pages = [row for count in range(9) for row in articles(dice, 1, "a", f"{count} {notice}")]
+    texts, expected = extracted(spark, {"host": pages})["host"]
+    assert texts == expected
+
+
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <nav> </nav> <a <![ <!-- <h1> <svg> &#x & > x é".split())))
 def test_broken_markup_never_fails(pieces):
     assert all(place.first <= place.number < place.end for place in places_of(read_blocks("".join(pieces))))
